@@ -29,11 +29,10 @@ from metercast.stores.models import DEFAULT_EXPERIMENT, ModelStore, with_test_re
 from metercast.streaming.batches import await_all, start, start_batches
 from metercast.streaming.watch import STATE_SCHEMA, Watch
 
-_DECISIONS = (
-    "property_id bigint, origin {0}, until_time {0}, judged_at {0}, n_pairs bigint, mae double, "
-    "mape double, fired boolean"
+DECISIONS_SCHEMA = (
+    "property_id bigint, origin timestamp_ntz, until_time timestamp_ntz, judged_at timestamp_ntz, "
+    "n_pairs bigint, mae double, mape double, fired boolean"
 )
-DECISIONS_SCHEMA = _DECISIONS.format("timestamp_ntz")
 
 _MILLISECOND = 1000
 _EVENT_KEY = ["property_id", "is_prediction", "ds", "time"]
@@ -104,7 +103,7 @@ def _advance(
     if (due := watch.next_due()) is not None:
         state.setTimeoutTimestamp(max(due // _MILLISECOND, 1))
     if decisions:
-        yield pd.DataFrame([(*key, *decision) for decision in decisions])
+        yield pd.DataFrame(decisions).assign(property_id=key[0])
 
 
 def start_monitor(
@@ -121,7 +120,7 @@ def start_monitor(
         .groupBy("property_id")
         .applyInPandasWithState(
             partial(_advance, rule),
-            _DECISIONS.format("bigint"),
+            DECISIONS_SCHEMA.replace("timestamp_ntz", "bigint"),
             STATE_SCHEMA,
             "append",
             GroupStateTimeout.EventTimeTimeout,

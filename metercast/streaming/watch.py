@@ -1,6 +1,7 @@
 """What the streaming monitor keeps for one property. Times are microseconds since 1970."""
 
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,18 @@ STATE_SCHEMA = (
 _VERSION = np.dtype([("ds", "i8"), ("seq", "i8"), ("time", "i8"), ("value", "f8")])
 
 
+class Decision(NamedTuple):
+    """The verdict on one forecast. The errors are NaN if there were too few pairs."""
+
+    origin: int
+    until_time: int
+    judged_at: int
+    n_pairs: int
+    mae: float
+    mape: float
+    fired: bool
+
+
 def _no_times() -> np.ndarray:
     return np.empty(0, "i8")
 
@@ -90,7 +103,7 @@ class Watch:
         arrivals = self.readings["time"][np.searchsorted(self.readings["ds"], until) :]
         return max(int(arrivals.min()), until) if len(arrivals) else None
 
-    def judge_before(self, now: int, rule: RetrainRule) -> list[tuple]:
+    def judge_before(self, now: int, rule: RetrainRule) -> list[Decision]:
         """Judge the forecasts due before ``now``, up to which nothing more can arrive."""
         decisions, judged_at = [], None
         while (due := self.next_due()) is not None and due < now:
@@ -111,7 +124,7 @@ class Watch:
         _, left, right = np.intersect1d(measured["ds"], predicted["ds"], True, return_indices=True)
         return measured[left], predicted[right], len(measured)
 
-    def _judge_next(self, judged_at: int, rule: RetrainRule) -> tuple:
+    def _judge_next(self, judged_at: int, rule: RetrainRule) -> Decision:
         self.last_origin, self.waiting = int(self.waiting[0]), self.waiting[1:]
         until = self.last_origin + HORIZON * HOUR
         measured, predicted, n_open_actuals = self._paired(judged_at)
@@ -124,7 +137,7 @@ class Watch:
         fired = rule.breached(mae, mape) and rule.covered(n_pairs, n_settled + n_open_actuals)
         if fired:
             self.cursor, self.settled = until, _no_times()
-        return self.last_origin, until, judged_at, n_pairs, mae, mape, bool(fired)
+        return Decision(self.last_origin, until, judged_at, n_pairs, mae, mape, bool(fired))
 
     def _forget(self, judged_at: int, rule: RetrainRule) -> None:
         """Settle old pairs, and drop the versions of judged hours that have been superseded."""
