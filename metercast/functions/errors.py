@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metercast.functions.numbers import ColumnOrName, as_column
+from metercast.functions.numbers import ColumnOrName, array_sum, as_column
 
 # The smallest divisor of a percentage error: the spacing of doubles at 1.
 EPSILON = 2.0**-52
@@ -68,7 +68,7 @@ def horizon_errors(y: ColumnOrName, yhat: ColumnOrName) -> dict[str, Column]:
         return F.array_compact(F.zip_with(y, yhat, measure))
 
     def mean(measure):
-        return F.try_divide(F.aggregate(paired(measure), F.lit(0.0), lambda a, b: a + b), n)
+        return F.try_divide(array_sum(paired(measure)), n)
 
     n = F.array_size(paired(absolute_error)).cast("long")
     return {

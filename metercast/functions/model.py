@@ -6,44 +6,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metercast.functions.clock import HOUR
-from metercast.functions.numbers import floor_div, total
 from metercast.settings import N_LAGS, SEASONS, Season
 
 
-def waves(time_micros: Column, season: Season) -> list[Column]:
-    """Sine, then cosine, of each harmonic of the season.
+def waves(time: str, per_hour: int, season: Season) -> list[str]:
+    """SQL for the sine, then the cosine, of each harmonic of a season.
 
-    Whole periods are taken off in integers first, so precision doesn't decay with the date.
+    ``time`` counts ``per_hour`` units an hour since 1970. Whole periods are taken off in integers
+    first, so precision doesn't decay with the date.
     """
-    period = season.period_hours * HOUR
-    phase = F.pmod(time_micros, F.lit(period))
-    angles = [phase * (2 * math.pi * k / period) for k in range(1, season.order + 1)]
-    return [wave(angle) for angle in angles for wave in (F.sin, F.cos)]
+    period = season.period_hours * per_hour
+    return [
+        f"{wave}(pmod({time}, {period}L) * {2 * math.pi * k / period}D)"
+        for k in range(1, season.order + 1)
+        for wave in ("sin", "cos")
+    ]
 
 
-def model_terms(step: Column, holidays: Sequence[int]) -> dict[str, Column]:
-    """The seven terms whose sum is the forecast for ``step`` hours after an origin.
+def _weighted_sum(weights: str, values: Sequence[str]) -> str:
+    """Written out in full, which is several times faster than a lambda per element."""
+    return " + ".join(f"get({weights}, {i}) * {value}" for i, value in enumerate(values))
 
-    Besides a model's weights, the row has to hold ``origin_hour`` (hours since 1970),
-    ``age_hours`` (from the end of training to the origin), ``lags`` (the 24 hours up to the
-    origin, oldest first) and ``temps`` (the 24 hours after it). ``holidays`` are day numbers.
+
+def lag_terms() -> Column:
+    """What ``lags``, the 24 hours up to an origin with the oldest first, add to each step."""
+    newest_first = [f"get(lags, {i})" for i in reversed(range(N_LAGS))]
+    return F.expr(f"transform(lag_weights, weights -> {_weighted_sum('weights', newest_first)})")
+
+
+def calendar_terms(holidays: Sequence[int]) -> dict[str, Column]:
+    """The other six terms of the forecast for an ``hour`` since 1970, ``step`` hours ahead.
+
+    Besides a model's weights, the row has to hold ``age_hours``, from the end of training to the
+    origin, and the ``temps`` of the 24 hours after it. ``holidays`` are days since 1970.
     """
-    hour = F.col("origin_hour") + step
-    is_holiday = floor_div(hour, 24).isin(list(holidays))
-    lag_weights, lags = F.col("lag_weights")[step - 1], F.col("lags")
-
-    def seasonal(season):
-        weights = F.col(f"{season.name}_weights")
-        return total(weights[i] * wave for i, wave in enumerate(waves(hour * HOUR, season)))
-
-    return {
-        "trend": F.col("base_level") + F.col("trend_slope") * ((F.col("age_hours") + step) / 24),
-        **{season.name: seasonal(season) for season in SEASONS},
-        "holiday": F.when(is_holiday, F.col("holiday_weight")).otherwise(0.0),
-        "weather": F.col("temp_weight") * F.col("temps")[step - 1],
-        "lags": total(lag_weights[k] * lags[N_LAGS - 1 - k] for k in range(N_LAGS)),
+    holiday_list = ", ".join(map(str, holidays)) or "NULL"
+    terms = {
+        "trend": "base_level + trend_slope * ((age_hours + step) / 24)",
+        **{s.name: _weighted_sum(f"{s.name}_weights", waves("hour", 1, s)) for s in SEASONS},
+        "holiday": f"if(floor(hour / 24) IN ({holiday_list}), holiday_weight, 0D)",
+        "weather": "temp_weight * get(temps, step - 1)",
     }
+    return {name: F.expr(term) for name, term in terms.items()}
 
 
 def interpolate(values: Column) -> Column:

@@ -47,11 +47,26 @@ def ceil_div(number: ColumnOrName, size: int) -> Column:
     return floor_div(as_column(number) + (size - 1), size)
 
 
+def bit(position: Column) -> Column:
+    """The integer with only this bit set, for collecting a day's hours with ``bit_or``."""
+    return F.call_function("shiftleft", F.lit(1), position.cast("int"))
+
+
 def total(terms: Iterable[Column]) -> Column:
     """The sum of a fixed list of columns."""
     return reduce(add, terms)
 
 
+def array_sum(values: ColumnOrName, data_type: str = "double") -> Column:
+    """The sum of an array's elements."""
+    return F.aggregate(values, F.lit(0).cast(data_type), lambda so_far, value: so_far + value)
+
+
+def per_slot(aggregate: str, n_slots: int = 24) -> Column:
+    """An array of a SQL aggregate for each slot, such as the hours of a day, named ``{slot}``."""
+    return F.expr(f"array({', '.join(aggregate.format(slot=slot) for slot in range(n_slots))})")
+
+
 def threshold_band(value: ColumnOrName, base: str, steps: Sequence[tuple[float, str]]) -> Column:
     """The name of the highest of the ascending ``steps`` that the value reaches, else ``base``."""
     value = as_column(value)

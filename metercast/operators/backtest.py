@@ -16,7 +16,7 @@ from metercast.functions.clock import HOUR
 from metercast.functions.errors import EPSILON, horizon_errors
 from metercast.operators.arrow_output import arrow_schema, to_table
 from metercast.operators.ridge import STEPS, Design, Measure, calendar_rows, solve
-from metercast.operators.training import DEFAULT_PENALTY, spread_series
+from metercast.operators.training import DEFAULT_PENALTY
 from metercast.settings import DAY_START_HOUR, DEFAULT_RULE, HORIZON, RetrainRule
 
 WARM_UP_HOURS = 336
@@ -63,7 +63,7 @@ def walk_forward(
             for i, origin in enumerate(origins):
                 if i == 0 or refit(i, fired):
                     gram = gram + design.gram(n_fitted, n_known[i])
-                    weights, n_fitted, fitted_at = solve(gram, penalty), n_known[i], origin
+                    (weights,), n_fitted, fitted_at = solve(gram, [penalty]), n_known[i], origin
                 yhat = weights.forecast(calendar[i], lags[i])
                 # A missing hour makes both errors NaN, which breaches nothing.
                 error = np.abs(yhat - measured[i])
@@ -84,7 +84,7 @@ def walk_forward(
 
     measures = horizon_errors("y", "yhat")
     return (
-        spread_series(days, ["property_id"])
+        days.groupBy("property_id")
         .applyInArrow(run, _COLUMNS)
         .withColumns({"n_pairs": measures["n"], "mae": measures["mae"], "mape": measures["mape"]})
     )

@@ -10,68 +10,97 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions import clock
-from metercast.functions.numbers import floor_div, is_finite
+from metercast.functions.numbers import is_finite, per_slot
 from metercast.operators.readings import floored, on_the_hour, usable
-from metercast.session import materialize
+from metercast.session import materialize, spread
 
-_RAW_MEASURES = {"y": "consumption", "temp": "temp_outside"}
+_MEASURES = {"y": "consumption", "temp": "temp_outside"}
 
 
 def with_day_and_slot(df: DataFrame, time: str) -> DataFrame:
     """Add the ``day`` since 1970 of a time, and its hour of that day as ``slot``."""
-    hour = clock.hour_number(time)
-    return df.withColumns({"day": floor_div(hour, 24), "slot": F.pmod(hour, F.lit(24)).cast("int")})
+    return df.withColumns({"day": clock.day_number(time).cast("long"), "slot": F.hour(time)})
 
 
-def per_slot(aggregate: str) -> Column:
-    """An array of a SQL aggregate for each hour of the day, which it refers to as ``{slot}``."""
-    return F.expr(f"array({', '.join(aggregate.format(slot=slot) for slot in range(24))})")
+def _last_per_slot(measure: str, slot: str, n_slots: int) -> Column:
+    return per_slot(f"max_by({measure}, if({slot} = {{slot}}, seq, null))", n_slots)
 
 
-def _pack(
-    slotted: DataFrame, keys: Sequence[str], measures: Sequence[str], *aggregates: Column
-) -> DataFrame:
-    known = {f"{name}_at": F.when(is_finite(_RAW_MEASURES[name]), F.col("slot")) for name in measures}
-    latest = [
-        per_slot(f"max_by({_RAW_MEASURES[name]}, if({name}_at = {{slot}}, seq, null))").alias(name)
-        for name in measures
-    ]
-    days = slotted.withColumns(known).groupBy(*keys, "day").agg(*latest, *aggregates)
-    return days.withColumn("y", F.transform("y", floored))
+def _no_values(n_slots: int) -> Column:
+    return F.array_repeat(F.lit(None).cast("double"), n_slots)
 
 
 def actual_days(readings: DataFrame) -> DataFrame:
     """Each hour's actual ``y``, packed by property and day."""
-    return _pack(with_day_and_slot(usable(readings), "ds"), ["property_id"], ["y"])
+    return (
+        with_day_and_slot(usable(readings), "ds")
+        .groupBy("property_id", "day")
+        .agg(F.transform(_last_per_slot("consumption", "slot", 24), floored).alias("y"))
+    )
+
+
+def _half_days(hourly_readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Both measures in arrays of 12; an aggregate twice as wide would be much slower per row."""
+    slot = F.col("slot")
+    return (
+        with_day_and_slot(hourly_readings, "ds")
+        .withColumns({name: F.when(is_finite(raw), slot % 12) for name, raw in _MEASURES.items()})
+        .groupBy(*keys, "day", (slot >= 12).alias("afternoon"))
+        .agg(
+            *(_last_per_slot(raw, name, 12).alias(name) for name, raw in _MEASURES.items()),
+            F.min("appended_at").alias("opened_at"),
+            F.max("appended_at").alias("closed_at"),
+        )
+    )
+
 
+def _whole_days(halves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the halves within each series' partition, where the work on it goes on."""
 
-def reading_days(readings: DataFrame) -> DataFrame:
-    """Each hour's actual ``y`` and last finite ``temp``, packed by property and day."""
-    return _pack(with_day_and_slot(on_the_hour(readings), "ds"), ["property_id"], ["y", "temp"])
+    def joined(name):
+        parts = (F.when(F.col("afternoon") == later, F.col(name)) for later in (False, True))
+        return F.concat(*(F.coalesce(F.first(part, True), _no_values(12)) for part in parts))
+
+    return (
+        spread(halves, keys)
+        .groupBy(*keys, "day")
+        .agg(F.transform(joined("y"), floored).alias("y"), joined("temp").alias("temp"))
+    )
+
+
+def _half_days_of(readings: DataFrame, properties: DataFrame | None) -> DataFrame:
+    # Spark applies the semi-join before the aggregate if it can broadcast the properties. If not,
+    # it stays behind it, where a hot property's raw readings have already been folded.
+    halves = _half_days(on_the_hour(readings), ["property_id"])
+    return halves if properties is None else halves.join(properties, "property_id", "left_semi")
+
+
+def reading_days(readings: DataFrame, properties: DataFrame | None = None) -> DataFrame:
+    """Each hour's actual ``y`` and last finite ``temp`` by day, of all or the given properties."""
+    return _whole_days(_half_days_of(readings, properties), ["property_id"])
 
 
 def reading_days_as_of(readings: DataFrame, moments: DataFrame, time: str) -> DataFrame:
     """The :func:`reading_days` as they stood at each (property, ``time``) in ``moments``.
 
-    A day is packed once for all moments by which its last reading had arrived. Only the few days
+    Hours are packed once for all moments by which their last reading had arrived. Only the few
     that were still incomplete at some moment are packed again from the raw readings.
     """
-    slotted = with_day_and_slot(on_the_hour(readings), "ds")
-    arrivals = F.min("appended_at").alias("opened_at"), F.max("appended_at").alias("closed_at")
     begun = (
-        materialize(_pack(slotted, ["property_id"], ["y", "temp"], *arrivals))
+        materialize(_half_days_of(readings, moments))
         .join(moments, "property_id")
         .where(F.col("opened_at") <= F.col(time))
     )
     complete = F.col("closed_at") <= F.col(time)
-    arrived = slotted.join(
-        begun.where(~complete).select(*moments.columns, "day"), ["property_id", "day"]
-    ).where(F.col("appended_at") <= F.col(time))
-    return (
-        begun.where(complete)
-        .drop("opened_at", "closed_at")
-        .unionByName(_pack(arrived, moments.columns, ["y", "temp"]))
+    incomplete = begun.where(~complete).select(*moments.columns, "day", "afternoon")
+    arrived = (
+        with_day_and_slot(on_the_hour(readings), "ds")
+        .withColumn("afternoon", F.col("slot") >= 12)
+        .join(materialize(incomplete), ["property_id", "day", "afternoon"])
+        .where(F.col("appended_at") <= F.col(time))
     )
+    halves = begun.where(complete).unionByName(_half_days(arrived, moments.columns))
+    return _whole_days(halves, moments.columns)
 
 
 def adjacent_days(column: str, keys: Sequence[str], first: int, last: int) -> Column:
@@ -80,10 +109,9 @@ def adjacent_days(column: str, keys: Sequence[str], first: int, last: int) -> Co
     A day without a row contributes 24 nulls, so gaps never shift values.
     """
     by_day = Window.partitionBy(*keys).orderBy("day")
-    no_values = F.array_repeat(F.lit(None).cast("double"), 24)
     return F.concat(
         *(
-            F.coalesce(F.first(column, True).over(by_day.rangeBetween(away, away)), no_values)
+            F.coalesce(F.first(column, True).over(by_day.rangeBetween(away, away)), _no_values(24))
             for away in range(first, last + 1)
         )
     )

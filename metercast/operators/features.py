@@ -1,5 +1,7 @@
 """The forecaster's inputs as tables, for analysis and for training other models on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,14 +43,15 @@ def lag_samples(days: DataFrame) -> DataFrame:
 def with_seasonal_terms(df: DataFrame, time: str = "ds") -> DataFrame:
     """Add the ``yearly``, ``weekly`` and ``daily`` waves of a time, as arrays."""
     terms = {
-        season.name: F.array(*(_snap(wave, 1e-8) for wave in waves(F.col("_micros"), season)))
-        for season in SEASONS
+        season.name: _snapped_array(waves("_micros", clock.HOUR, season), 1e-8) for season in SEASONS
     }
     return df.withColumn("_micros", clock.micros(time)).withColumns(terms).drop("_micros")
 
 
-def _snap(value: Column, tolerance: float) -> Column:
-    return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)
+def _snapped_array(values: Sequence[str], tolerance: float) -> Column:
+    """An array of SQL expressions, with rounding noise around zero taken off."""
+    snapped = (f"if(abs({value}) <= {tolerance}D, 0D, {value})" for value in values)
+    return F.expr(f"array({', '.join(snapped)})")
 
 
 def with_holidays(df: DataFrame, calendar: DataFrame, country: str = HOLIDAY_COUNTRY) -> DataFrame:
@@ -81,10 +84,7 @@ def trend_terms(
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     start, end = F.col("start"), F.col("end")
-    hinges = [
-        _snap(F.greatest(F.col("t") - j / (n_changepoints + 1), F.lit(0.0)), 1e-12)
-        for j in range(1, n_changepoints + 1)
-    ]
+    hinges = [f"greatest(t - {j + 1} / {n_changepoints + 1}, 0D)" for j in range(n_changepoints)]
     return (
         actuals.withColumn("hour", clock.hour_number("ds"))
         .withColumns(
@@ -95,5 +95,5 @@ def trend_terms(
         )
         .where(end > start)
         .withColumn("t", (F.col("hour") - start) / (end - start))
-        .select("property_id", "ds", "t", F.array(*hinges).alias("hinges"))
+        .select("property_id", "ds", "t", _snapped_array(hinges, 1e-12).alias("hinges"))
     )

@@ -63,7 +63,8 @@ def pair_by_position(cleaned: DataFrame, log: DataFrame, n: int) -> DataFrame:
 
 def audit_alignment(readings: DataFrame, log: DataFrame, n: int = HORIZON) -> DataFrame:
     """The pairs by position at the end of each log, and the hours by which their sides differ."""
-    reached = within_bounds(readings, "reading_time", log_bounds(log), until="last_ds")
+    bounds = log_bounds(log)
+    reached = within_bounds(readings, "reading_time", bounds, until="last_ds", last_times=n)
     return pair_by_position(clean(reached), log, n).withColumn(
         "shift_hours", clock.hours_between("actual_ds", "predicted_ds")
     )

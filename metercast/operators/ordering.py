@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions.clock import HOUR, ceil_time, day_number
-from metercast.functions.numbers import ColumnOrName
+from metercast.functions.numbers import ColumnOrName, bit
 from metercast.session import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lowest 33 bits.
@@ -125,8 +125,11 @@ def as_of_origin(
     ``order`` starts with the event's time; its columns and those in ``carry`` are attached. Only
     the last event of each hour can be the answer, so the timeline has at most two rows per hour.
     """
-    hourly = events.groupBy("property_id", ceil_time(order[0], HOUR).alias("origin")).agg(
-        F.max(F.struct(*order, *carry)).alias("_event")
+    time, *others = *order, *carry
+    # The maximum of a plain column is found by hashing, that of a struct by sorting.
+    last = F.max(F.struct(time, *others)) if others else F.struct(F.max(time).alias(time))
+    hourly = events.groupBy("property_id", ceil_time(time, HOUR).alias("origin")).agg(
+        last.alias("_event")
     )
     so_far = (
         Window.partitionBy("property_id")
@@ -141,13 +144,28 @@ def as_of_origin(
     )
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may have very many, to a ``table`` grouped by those keys.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which a
+    table that is already partitioned by the keys would skip.
+    """
+    return rows.join(table.hint("rebalance"), list(keys), how)
+
+
 def within_bounds(
-    df: DataFrame, time: str, bounds: DataFrame, after: str | None = None, until: str | None = None
+    df: DataFrame,
+    time: str,
+    bounds: DataFrame,
+    after: str | None = None,
+    until: str | None = None,
+    last_times: int | None = None,
 ) -> DataFrame:
     """Keep the rows whose ``time`` lies in their property's range (after, until].
 
     ``bounds`` has one row per property. It is repeated for each of the property's days in range,
-    which spreads a hot property over many tasks and drops all other days in the join.
+    which spreads a hot property over many tasks and drops all other days in the join. With
+    ``last_times``, days are also dropped once later ones have that many distinct times in range.
     """
 
     def in_range(value, convert, strictly_after):
@@ -160,11 +178,16 @@ def within_bounds(
 
     dated = df.withColumn("_day", day_number(time))
     days = (
-        dated.select("property_id", "_day")
-        .distinct()
+        dated.groupBy("property_id", "_day")
+        .agg(F.bit_count(F.bit_or(bit(F.hour(time)))).alias("_n_hours"))
         .join(bounds.select("property_id", *filter(None, (after, until))), "property_id")
         .where(in_range(F.col("_day"), day_number, strictly_after=False))
     )
+    if last_times:
+        newest_first = Window.partitionBy("property_id").orderBy(F.desc("_day"))
+        # The newest day may reach beyond the range, so its hours aren't relied on.
+        n_later = F.sum("_n_hours").over(newest_first) - F.first("_n_hours").over(newest_first)
+        days = days.withColumn("_needed", n_later - F.col("_n_hours") < last_times).where("_needed")
     return (
         dated.join(days, ["property_id", "_day"])
         .where(in_range(F.col(time), F.col, strictly_after=True))

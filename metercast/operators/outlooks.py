@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metercast.functions import clock, errors
-from metercast.functions.numbers import ceil_div, finite, is_finite
-from metercast.operators.days import adjacent_days, per_slot, with_day_and_slot
+from metercast.functions.numbers import ceil_div, finite, is_finite, per_slot
+from metercast.operators.days import adjacent_days, with_day_and_slot
 from metercast.operators.grid import fill_with_mean, regular_grid
-from metercast.operators.ordering import as_of_origin
+from metercast.operators.ordering import as_of_origin, look_up
 from metercast.operators.readings import identified
 from metercast.settings import HORIZON
 
@@ -21,9 +21,9 @@ def _distinct_rows(outlooks: DataFrame) -> DataFrame:
 def newest_issues(outlooks: DataFrame) -> DataFrame:
     """Each property's newest issue, and whether it has ``enough`` temperatures for a forecast."""
     newest = outlooks.groupBy("property_id").agg(F.max("issued_at").alias("issued_at"))
-    rows = _distinct_rows(outlooks.join(newest, _ISSUE, "left_semi"))
+    rows = _distinct_rows(outlooks).join(newest, _ISSUE, "left_semi")
     sizes = rows.groupBy("property_id").agg(F.count("temp").alias("n_hours"))
-    return rows.join(sizes, "property_id").select(
+    return look_up(rows, sizes, ["property_id"]).select(
         "property_id",
         "ds",
         "issued_at",
@@ -36,11 +36,12 @@ def newest_issues(outlooks: DataFrame) -> DataFrame:
 def with_outlook(origins: DataFrame, outlooks: DataFrame) -> DataFrame:
     """Add to distinct (property, origin) rows the issue then in force and its next 24 ``temps``."""
     issue_days = (
-        with_day_and_slot(outlooks.where(clock.is_whole_hour("ds") & is_finite("temp_outside")), "ds")
+        with_day_and_slot(outlooks, "ds")
+        .where(clock.is_whole_hour("ds") & is_finite("temp_outside"))
         .groupBy(*_ISSUE, "day")
         .agg(per_slot("max(if(slot = {slot}, temp_outside, null))").alias("temp"))
     )
-    asked = as_of_origin(origins, outlooks.select(*_ISSUE).distinct(), ["issued_at"])
+    asked = as_of_origin(origins, outlooks, ["issued_at"])
     return (
         with_day_and_slot(asked, "origin")
         .unionByName(issue_days, allowMissingColumns=True)

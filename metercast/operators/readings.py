@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from metercast.functions import clock
 from metercast.functions.numbers import (
+    array_sum,
+    bit,
+    ceil_div,
     finite,
     floor_div,
     floor_non_positive,
     is_finite,
     last_finite,
+    per_slot,
 )
 from metercast.operators.ordering import number_per_key
-from metercast.settings import READING_FLOOR, TEST_SIZE, VALID_SIZE
+from metercast.settings import DAY_START_HOUR, READING_FLOOR, TEST_SIZE, VALID_SIZE
 
 
 def floored(consumption: Column | str) -> Column:
@@ -132,8 +136,7 @@ def quality_report(readings: DataFrame) -> DataFrame:
     per_day = per_time.groupBy("property_id", floor_div("time", clock.DAY).alias("day")).agg(
         *(count.alias(name) for name, count in counts.items()),
         F.max(clock.micros("appended_at") - F.col("time")).alias("delay"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1), F.pmod(known_hour, F.lit(24)).cast("int")))
-        .alias("known_bits"),
+        F.bit_or(bit(F.pmod(known_hour, F.lit(24)))).alias("known_bits"),
     )
     return (
         _with_gaps(per_day)
@@ -141,9 +144,7 @@ def quality_report(readings: DataFrame) -> DataFrame:
         .agg(
             *(F.sum(name).alias(name) for name in counts),
             (F.max("delay") / clock.HOUR).alias("max_delay_hours"),
-            F.sum(F.aggregate("gaps", F.lit(0).cast("long"), lambda a, b: a + b)).alias(
-                "missing_hours"
-            ),
+            F.sum(array_sum("gaps", "long")).alias("missing_hours"),
             F.coalesce(F.max(F.array_max("gaps")), F.lit(0)).alias("longest_gap"),
         )
     )
@@ -168,28 +169,31 @@ def _with_gaps(per_day: DataFrame) -> DataFrame:
 
 def daily_slices(readings: DataFrame) -> DataFrame:
     """Count and total each forecast day. A 15:00 reading also opens the next closed slice."""
-    exact = clock.is_whole_hour("ds")
-    per_hour = (
+    time, day = F.col("time"), F.col("day")
+    slot = F.when((time % clock.HOUR == 0) & is_finite("consumption"), time / clock.HOUR - day * 24)
+    half_open = (
         identified(readings)
-        .groupBy("property_id", clock.ceil_time("ds", clock.HOUR).alias("hour"))
+        .withColumn("time", clock.micros("ds") - DAY_START_HOUR * clock.HOUR)
+        .withColumn("day", ceil_div(time, clock.DAY) - 1)
+        .withColumn("slot", slot.cast("int") - 1)
+        .groupBy("property_id", "day")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(exact).alias("n_exact"),
-            floored(last_finite(F.when(exact, F.col("consumption")))).alias("y"),
+            F.count_if(time % clock.DAY == 0).alias("n_at_end"),
+            per_slot("max_by(consumption, if(slot = {slot}, seq, null))").alias("y"),
         )
-        .withColumn("start", clock.forecast_day_start("hour"))
+        .withColumn("y", F.transform(F.array_compact("y"), floored))
     )
-    opens_next = (F.col("n_exact") > 0) & (F.col("hour") == clock.add_hours("start", 24))
-    slices = F.when(opens_next, F.array("start", "hour")).otherwise(F.array("start"))
-    inside = F.col("day_start") == F.col("start")
+    slices = F.when(F.col("n_at_end") > 0, F.array(day, day + 1)).otherwise(F.array(day))
+    own, start = F.col("slice") == day, F.col("slice") * 24 + DAY_START_HOUR
     return (
-        per_hour.withColumn("day_start", F.explode(slices))
-        .groupBy("property_id", "day_start")
+        half_open.withColumn("slice", F.explode(slices))
+        .groupBy("property_id", clock.from_hour_number(start).alias("day_start"))
         .agg(
-            F.sum(F.when(inside, F.col("n_rows")).otherwise(F.col("n_exact"))).alias("n_closed"),
-            F.sum(F.when(inside, F.col("n_rows")).otherwise(0)).alias("n_half_open"),
-            F.count(F.when(inside, F.col("y"))).alias("n_hours"),
-            F.sum(F.when(inside, F.col("y"))).alias("total_y"),
+            F.sum(F.when(own, F.col("n_rows")).otherwise(F.col("n_at_end"))).alias("n_closed"),
+            F.sum(F.when(own, F.col("n_rows")).otherwise(0)).alias("n_half_open"),
+            F.sum(F.when(own, F.size("y")).otherwise(0)).alias("n_hours"),
+            F.sum(F.when(own & (F.size("y") > 0), array_sum("y"))).alias("total_y"),
         )
     )
 

@@ -4,33 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metercast.functions.payloads import run_descriptor
-from metercast.operators.ordering import number_per_key, tail
-
-
-def with_next_versions(new: DataFrame, known: DataFrame) -> DataFrame:
-    """Turn ``place``, which counts a property's new models from 1, into ``model_version``."""
-    highest = known.groupBy("property_id").agg(F.max("model_version").alias("highest"))
-    version = F.coalesce("highest", F.lit(0)) + F.col("place")
-    return (
-        new.join(highest, "property_id", "left")
-        .withColumn("model_version", version.cast("int"))
-        .drop("highest", "place")
-    )
+from metercast.operators.ordering import running_sums, tail
 
 
 def register_runs(runs: DataFrame, known: DataFrame) -> DataFrame:
-    """A version and a descriptor for each successful run that isn't ``known``, by finishing time."""
+    """A version and a descriptor for each successful run that isn't ``known``, by finishing time.
+
+    Versions are a running sum that starts with the property's highest and adds one for every run.
+    """
     candidates = (
         runs.where(F.col("run_state") == "SUCCEEDED")
-        .select("run_id", "property_id", "model_uri", "finished_at")
+        .select("run_id", "property_id", "model_uri", "finished_at", F.lit(1).alias("increment"))
         .dropna(subset=["property_id", "model_uri"])
         .join(known, "run_id", "left_anti")
     )
-    order = [F.asc_nulls_last("finished_at"), "run_id"]
-    return with_next_versions(
-        number_per_key(candidates, ["property_id"], order, "place"), known
-    ).select(
-        "run_id", "property_id", "model_version", "model_uri", run_descriptor().alias("descriptor")
+    highest = known.groupBy("property_id").agg(F.max("model_version").alias("increment"))
+    steps = highest.unionByName(candidates, allowMissingColumns=True)
+    is_run = F.col("run_id").isNotNull()
+    order = [is_run, F.asc_nulls_last("finished_at"), "run_id"]
+    return (
+        running_sums(steps, ["property_id"], order, {"model_version": F.col("increment")})
+        .where(is_run)
+        .select("run_id", "property_id", F.col("model_version").cast("int"), "model_uri")
+        .withColumn("descriptor", run_descriptor())
     )
 
 
@@ -50,6 +46,9 @@ def live_entries(deployments: DataFrame) -> DataFrame:
     )
 
 
-def live_models(deployments: DataFrame) -> DataFrame:
-    """The :func:`live_entries` with their weights, which are too wide to be sorted along."""
-    return deployments.join(live_entries(deployments), ["property_id", "run_id"])
+def live_models(deployments: DataFrame, properties: DataFrame | None = None) -> DataFrame:
+    """The :func:`live_entries` of all or the given properties, with their weights."""
+    entries = live_entries(deployments)
+    if properties is not None:
+        entries = entries.join(properties, "property_id", "left_semi")
+    return deployments.join(entries, ["property_id", "run_id"])

@@ -7,6 +7,7 @@ So a single Gram matrix is all that a fit needs, and more history just adds to i
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ CALENDAR_TERMS = (
     ("holiday_weight", 1, 0.5),
     ("temp_weight", 1, 1.0),
 )
-_LAG_PULL = 5.0
+# Held-out errors hardly depend on the penalty of the lag weights, so it is not tuned.
+LAG_PENALTY = 50.0
 
 _NAMES, _WIDTHS, _PULLS = zip(*CALENDAR_TERMS, strict=True)
 _N_CALENDAR = sum(_WIDTHS)
@@ -108,8 +110,8 @@ class Weights:
 
     def to_model(self, trained_hours: int) -> dict:
         """Columns of the model table, for training that ended this long after the trend's start."""
-        parts = np.split(self.calendar, np.cumsum(_WIDTHS)[:-1])
-        model = {name: part.squeeze() for name, part in zip(_NAMES, parts, strict=True)}
+        spans = zip(_NAMES, _WIDTHS, accumulate(_WIDTHS), strict=True)
+        model = {name: self.calendar[end - width : end].squeeze() for name, width, end in spans}
         level = model["base_level"] + model["trend_slope"] * trained_hours / 24
         return model | {"base_level": level, "lag_weights": self.lags}
 
@@ -149,31 +151,35 @@ class Design:
 
     def daily_errors(self, fits: Sequence[Weights], origin_hour: int) -> np.ndarray:
         """Each fit's absolute error on every row, forecast from the last daily origin before it."""
-        predicted = self.calendar @ np.stack([fit.calendar for fit in fits], axis=1)
-        step_of_row = (self.y.hours - origin_hour - 1) % HORIZON
-        for step, weights in enumerate(np.stack([fit.lags for fit in fits], axis=2)):
-            rows = step_of_row == step
-            predicted[rows] += self.windows[rows, step + 1 : step + 1 + N_LAGS] @ weights
-        return np.abs(predicted.T - self.y.values)
+        step = (self.y.hours - origin_hour - 1) % HORIZON
+        lags = np.take_along_axis(self.windows[:, 1:], _STEP_LAGS[step], axis=1)
+        predicted = [
+            self.calendar @ fit.calendar + np.einsum("ij,ij->i", lags, fit.lags[step])
+            for fit in fits
+        ]
+        return np.abs(predicted - self.y.values)
 
 
-def solve(gram: np.ndarray, penalty: float) -> Weights:
-    """Ridge regression for all steps at once; ``penalty`` weighs about as much as that many rows.
+def solve(gram: np.ndarray, penalties: Sequence[float]) -> list[Weights]:
+    """Ridge regression for all steps at once, for each penalty on the calendar weights.
 
-    Each step's lag weights are eliminated first, which leaves one small system for the calendar
-    weights. Penalties scale with each term's variance, so units don't matter.
+    A penalty weighs about as much as that many rows, because it scales with each term's variance.
+    The lag weights of every step are eliminated first, which leaves one small system per penalty.
     """
     target = _N_CALENDAR
     mean = gram[0] / gram[0, 0]
     variance = np.maximum(gram.diagonal() / gram[0, 0] - mean**2, 1e-6 * mean**2 + 1e-24)
-    calendar_penalty = penalty * np.repeat(_PULLS, _WIDTHS) * variance[:target].clip(min=0.5)
-    lag_penalty = penalty * _LAG_PULL * variance[target:].max()
+    pulls = np.diag(np.repeat(_PULLS, _WIDTHS) * variance[:target].clip(min=0.5))
+    lag_pulls = LAG_PENALTY * variance[target:].max() * np.eye(N_LAGS)
 
     lags = _STEP_LAGS + target + 1
     coupling = gram[lags, : target + 1]
-    among_lags = gram[lags[:, :, None], lags[:, None, :]] + lag_penalty * np.eye(N_LAGS)
-    eliminated = np.linalg.solve(among_lags, coupling)
+    eliminated = np.linalg.solve(gram[lags[:, :, None], lags[:, None, :]] + lag_pulls, coupling)
     explained = np.tensordot(coupling, eliminated, axes=([0, 1], [0, 1])) / HORIZON
     reduced = gram[:target, : target + 1] - explained[:target]
-    calendar = np.linalg.solve(reduced[:, :target] + np.diag(calendar_penalty), reduced[:, target])
-    return Weights(calendar, eliminated[:, :, target] - eliminated[:, :, :target] @ calendar)
+
+    def fit(penalty):
+        calendar = np.linalg.solve(reduced[:, :target] + penalty * pulls, reduced[:, target])
+        return Weights(calendar, eliminated @ np.append(-calendar, 1.0))
+
+    return [fit(penalty) for penalty in penalties]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metercast.functions import payloads
-from metercast.functions.numbers import finite
+from metercast.functions.numbers import array_sum, finite
 from metercast.operators.arrow_output import arrow_schema, to_table
 
 
@@ -70,7 +70,7 @@ def score_linear(requests: DataFrame) -> DataFrame:
         terms = F.transform(
             vector, lambda value, i: model.weights[0][i] * (value - model.means[i]) / model.scales[i]
         )
-        return F.aggregate(terms, model.intercepts[0], lambda so_far, term: so_far + term)
+        return model.intercepts[0] + array_sum(terms)
 
     scored = _by_instance(_with_vectors(requests), F.transform("vectors", predict))
     return scored.withColumnRenamed("result", "prediction")

@@ -8,19 +8,22 @@ calendar-bounded windows, each forecast is computed once, and the answers are jo
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions import clock, payloads
-from metercast.functions.model import interpolate, model_terms
-from metercast.functions.numbers import floor_non_positive, total
+from metercast.functions.model import calendar_terms, interpolate, lag_terms
+from metercast.functions.numbers import floor_non_positive, per_slot, total
 from metercast.operators.days import adjacent_days, with_day_and_slot
 from metercast.operators.ordering import as_of_origin
 from metercast.operators.outlooks import with_outlook
+from metercast.session import spread
 from metercast.settings import HORIZON, N_LAGS
 
 QUESTION = ["property_id", "origin"]
 
+_MODEL = ["property_id", "run_id"]
+
 
 class ServingTables(NamedTuple):
     """What forecasts are made from.
@@ -116,38 +119,55 @@ def for_requests(parsed: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def model_inputs(origins: DataFrame, tables: ServingTables) -> DataFrame:
-    """Each question with its final ``status`` and, if that is ``ok``, all that the formula needs."""
+def gather(origins: DataFrame, tables: ServingTables) -> DataFrame:
+    """Each question with its history, its outlook, its live model and its final ``status``."""
     checked = with_live_model(check_inputs(origins, tables.days, tables.outlooks), tables.models)
     no_model = (F.col("status") == "ok") & F.col("run_id").isNull()
-    weights = tables.models.drop("model_version", "published_at", "trained_until")
-    return checked.join(weights, ["property_id", "run_id"], "left").withColumns(
-        {
-            "status": F.when(no_model, "no_model").otherwise(F.col("status")),
-            "origin_hour": clock.hour_number("origin"),
-            "lags": F.when(F.col("status") == "ok", interpolate(F.col("lags"))),
-        }
+    return checked.withColumn("status", F.when(no_model, "no_model").otherwise(F.col("status")))
+
+
+def with_weights(gathered: DataFrame, models: DataFrame) -> DataFrame:
+    """Add the model's weights to the questions that are ``ok``, and fill the gaps in their lags."""
+    served = F.col("status") == "ok"
+    chosen = {name: F.when(served, F.col(name)) for name in ("run_id", "model_version")}
+    weights = models.drop("model_version", "published_at", "trained_until")
+    has_gaps = served & (F.col("n_observed") < N_LAGS)
+    return (
+        spread(gathered.withColumns(chosen), _MODEL)
+        .join(weights, _MODEL, "left")
+        .withColumn("lags", F.when(has_gaps, interpolate(F.col("lags"))).otherwise(F.col("lags")))
     )
 
 
-def _steps() -> Column:
-    return F.sequence(F.lit(1), F.lit(HORIZON))
+def components(inputs: DataFrame, keys: Sequence[str], holidays: Sequence[int]) -> DataFrame:
+    """Each step's seven terms and their ``unfloored`` sum; one row of nulls without weights."""
+    terms = calendar_terms(holidays) | {"lags": F.col("lag_term")}
+    return (
+        inputs.withColumns({"origin_hour": clock.hour_number("origin"), "lag_terms": lag_terms()})
+        .select("*", F.posexplode_outer("lag_terms").alias("index", "lag_term"))
+        .selectExpr("*", "index + 1 AS step", "origin_hour + index + 1 AS hour")
+        .select(
+            *keys,
+            "step",
+            clock.from_hour_number(F.col("hour")).alias("ds"),
+            *(term.alias(name) for name, term in terms.items()),
+        )
+        .withColumn("unfloored", total(map(F.col, terms)))
+    )
 
 
 def answer(parsed: DataFrame, tables: ServingTables) -> DataFrame:
     """One row per request with its ``status`` and, if ``ok``, 24 ``yhat`` and a model version."""
-    served = F.col("status") == "ok"
-    unfloored = F.transform(
-        _steps(), lambda step: total(model_terms(step, tables.holidays).values())
-    )
-    yhat = F.transform(unfloored, lambda value: floor_non_positive(value, F.col("lowest")))
-    answers = model_inputs(questions(parsed), tables).select(
-        *QUESTION,
-        "status",
-        F.when(served, yhat).alias("yhat"),
-        F.when(served, F.col("model_version")).alias("model_version"),
+    keys = [*_MODEL, "origin", "status", "model_version"]
+    inputs = with_weights(gather(questions(parsed), tables), tables.models)
+    answers = (
+        components(inputs, [*keys, "lowest"], tables.holidays)
+        .withColumn("yhat", floor_non_positive("unfloored", F.col("lowest")))
+        .groupBy(*keys)
+        .agg(per_slot("max(if(step - 1 = {slot}, yhat, null))", HORIZON).alias("yhat"))
+        .withColumn("yhat", F.when(F.col("status") == "ok", F.col("yhat")))
     )
-    return for_requests(parsed, answers).drop("from_date")
+    return for_requests(parsed, answers).drop("from_date", "run_id")
 
 
 def by_step(answers: DataFrame, values: str = "yhat") -> DataFrame:
@@ -162,21 +182,6 @@ def by_step(answers: DataFrame, values: str = "yhat") -> DataFrame:
     )
 
 
-def components(inputs: DataFrame, keys: Sequence[str], holidays: Sequence[int]) -> DataFrame:
-    """Each step's seven terms and their ``unfloored`` sum, for rows like :func:`model_inputs`."""
-    terms = model_terms(F.col("step"), holidays)
-    return (
-        inputs.withColumn("step", F.explode(_steps()))
-        .select(
-            *keys,
-            "step",
-            clock.add_hours("origin", F.col("step")).alias("ds"),
-            *(term.alias(name) for name, term in terms.items()),
-        )
-        .withColumn("unfloored", total(map(F.col, terms)))
-    )
-
-
 def lookback_rows(origins: DataFrame, hourly: DataFrame) -> DataFrame:
     """Each question's past 24 hours, one per row, from its first to its last hour with a reading."""
     per_question = Window.partitionBy(*QUESTION)

@@ -45,8 +45,7 @@ _HOLDOUT_COLUMNS = (
 def _fit(y: Measure, temp: Measure, holidays, penalties) -> tuple[list[Weights], dict]:
     """One fit per penalty, and the columns that describe them."""
     design = Design(y, temp, holidays)
-    gram = design.gram()
-    fits = [solve(gram, penalty) for penalty in penalties]
+    fits = solve(design.gram(), penalties)
     errors = design.daily_errors(fits, DAY_START_HOUR)
     models = [fit.to_model(y.hours[-1] - y.hours[0]) for fit in fits]
     return fits, {
@@ -72,16 +71,7 @@ def _per_series(days: DataFrame, keys: Sequence[str], columns: str, work) -> Dat
         n_rows, result = work(y, Measure.from_days(series, "temp"))
         return to_table(schema, n_rows, {key: series[key].to_numpy()[0] for key in keys} | result)
 
-    return spread_series(days, keys).applyInArrow(run, ddl)
-
-
-def spread_series(days: DataFrame, keys: Sequence[str]):
-    """Group by series over all shuffle partitions.
-
-    Fitting costs far more per byte than adaptive execution assumes when it merges partitions.
-    """
-    n_partitions = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return days.select(*keys, "day", "y", "temp").repartition(n_partitions, *keys).groupBy(*keys)
+    return days.groupBy(*keys).applyInArrow(run, ddl)
 
 
 def fit_whole_history(
@@ -175,7 +165,7 @@ def score_history(days: DataFrame, models: DataFrame, holidays: Sequence[int]) -
         return to_table(schema, len(yhat), model | columns)
 
     numeric = models.withColumn("trained_until", clock.micros("trained_until")).drop("published_at")
-    grouped = spread_series(days, ["property_id"]).cogroup(numeric.groupBy("property_id"))
+    grouped = days.groupBy("property_id").cogroup(numeric.groupBy("property_id"))
     return grouped.applyInArrow(run, ddl)
 
 

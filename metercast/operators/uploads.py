@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from metercast.functions import delimited
 from metercast.functions.delimited import matches, parse_as, split_fields, split_lines
 from metercast.functions.numbers import finite, total
+from metercast.session import spread
 
 READINGS_FOLDER = "readings"
 
@@ -45,12 +46,12 @@ def _line_chunks(uploads: DataFrame) -> DataFrame:
             start.alias("first_line"), F.slice("lines", start, _LINES_PER_CHUNK).alias("lines")
         ),
     )
-    return (
+    cut = (
         uploads.select(*others, split_lines("csv_text").alias("lines"))
         .select(*others, F.col("lines")[0].alias("header"), chunks.alias("chunks"))
         .select(*others, "header", F.inline_outer("chunks"))
-        .repartition("upload_id", "first_line")
     )
+    return spread(cut, ["upload_id", "first_line"])
 
 
 def _non_empty_lines(chunks: DataFrame) -> DataFrame:
@@ -177,38 +178,45 @@ def delimited_rows(uploads: DataFrame, separators: Sequence[str] = SEPARATORS) -
     )
 
 
+def _field_kinds(field: Column) -> Column:
+    """Aggregate: a bit for each of the ``INFERRED_TYPES`` that every non-empty field fits."""
+    bits = {name: 2**i for i, name in enumerate(INFERRED_TYPES)}
+    return F.bit_and(
+        F.when(field == "", None)
+        .when(matches(field, delimited.INTEGER), bits["bigint"] | bits["double"])
+        .when(matches(field, f"{delimited.DECIMAL}|NaN"), bits["double"])
+        .when(matches(field, delimited.BOOLEAN), bits["boolean"])
+        .when(parse_as(field, delimited.TIMESTAMP, "timestamp_ntz").isNotNull(), bits["timestamp"])
+        .otherwise(0)
+    )
+
+
 def infer_columns(rows: DataFrame) -> DataFrame:
     """Name and type every column of every upload, from all of its :func:`delimited_rows`."""
     field, is_header = F.col("field"), F.col("line_no") == 1
-    has_value = ~is_header & (field != "")
-    fits = {
-        "bigint": matches(field, delimited.INTEGER),
-        "double": matches(field, f"{delimited.DECIMAL}|NaN"),
-        "boolean": matches(field, delimited.BOOLEAN),
-        "timestamp": parse_as(field, delimited.TIMESTAMP, "timestamp_ntz").isNotNull(),
-    }
-    fitting_types = total(fits[name].cast("int") * 2**i for i, name in enumerate(INFERRED_TYPES))
-    column_type = F.coalesce(
-        *(F.when(F.getbit("types", F.lit(i)) == 1, name) for i, name in enumerate(INFERRED_TYPES)),
-        F.lit("string"),
-    )
-    return (
-        rows.select("upload_id", "line_no", F.posexplode("fields").alias("index", "field"))
-        .groupBy("upload_id", (F.col("index") + 1).alias("pos"))
+    cells = rows.select("upload_id", "line_no", F.posexplode("fields").alias("index", "field"))
+    profiles = (
+        cells.where(~is_header)
+        .groupBy("upload_id", "index")
         .agg(
-            F.max(F.when(is_header, field)).alias("column_name"),
-            F.bit_and(F.when(has_value, fitting_types)).alias("types"),
-            F.count_if(has_value).alias("n_values"),
-            F.count_if(~is_header & (field == "")).alias("n_empty"),
+            _field_kinds(field).alias("kinds"),
+            F.count_if(field != "").alias("n_values"),
+            F.count_if(field == "").alias("n_empty"),
         )
+    )
+    fitting = [F.when(F.getbit("kinds", F.lit(i)) == 1, t) for i, t in enumerate(INFERRED_TYPES)]
+    return (
+        cells.where(is_header)
+        .join(profiles, ["upload_id", "index"], "left")
         .select(
             "upload_id",
-            "pos",
-            "column_name",
-            column_type.alias("column_type"),
+            (F.col("index") + 1).alias("pos"),
+            field.alias("column_name"),
+            F.coalesce(*fitting, F.lit("string")).alias("column_type"),
             "n_values",
             "n_empty",
         )
+        .fillna(0, ["n_values", "n_empty"])
     )
 
 

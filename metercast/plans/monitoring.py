@@ -52,8 +52,7 @@ def retrain_requested(
 ) -> DataFrame:
     """Train the properties of one pass's retraining requests, and no others."""
     causes = requests.select("property_id", "until_time")
-    own_readings = readings.join(causes, "property_id", "left_semi")
-    return train(reading_days(own_readings), holidays).join(causes, "property_id")
+    return train(reading_days(readings, causes), holidays).join(causes, "property_id")
 
 
 def monitor_and_retrain(

@@ -7,6 +7,7 @@ from metercast.functions.clock import add_hours
 from metercast.operators import outlooks, serving
 from metercast.operators.days import actual_days
 from metercast.operators.features import holiday_days
+from metercast.operators.ordering import look_up
 from metercast.operators.readings import hourly_values
 from metercast.operators.serving import QUESTION
 from metercast.session import materialize, output_folder
@@ -100,7 +101,8 @@ def lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the 24 hours of readings before each request's origin, on an hourly grid."""
     parsed = _parsed(spark, data_dir)
     hourly = hourly_values(read_input(spark, data_dir, "meter_readings"))
-    return parsed.join(serving.lookback_rows(serving.questions(parsed), hourly), QUESTION).select(
+    windows = serving.lookback_rows(serving.questions(parsed), hourly)
+    return look_up(parsed, windows, QUESTION).select(
         "request_id", "ds", "property_id", "hours_back", "y", "temp"
     )
 
@@ -128,8 +130,8 @@ def model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each served forecast as trend, seasons, holiday, weather and recent consumption."""
     parsed, tables = _parsed(spark, data_dir), serving_tables(spark, data_dir)
-    served = serving.model_inputs(serving.questions(parsed), tables).where(F.col("status") == "ok")
-    terms = serving.components(served, QUESTION, tables.holidays)
+    inputs = serving.with_weights(serving.gather(serving.questions(parsed), tables), tables.models)
+    terms = serving.components(inputs, QUESTION, tables.holidays).dropna(subset="step")
     parts = [name for name in terms.columns if name not in (*QUESTION, "step")]
     return parsed.join(terms, QUESTION).select("request_id", "step", "property_id", *parts)
 

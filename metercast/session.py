@@ -5,7 +5,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -60,6 +60,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash rows over all shuffle partitions, ahead of work that costs much per byte.
+
+    Adaptive execution sizes tasks by their bytes, and would merge these into too few.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side, and raise the first failure once all are done."""
     with ThreadPoolExecutor(len(actions)) as pool:

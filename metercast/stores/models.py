@@ -98,38 +98,34 @@ class ModelStore:
         return runs
 
     def _refresh_live(self, deployed: DataFrame, token: str | None = None) -> None:
-        history = self.all_models()
-        if self.live.tokens():
-            history = history.join(deployed.select("property_id").distinct(), "property_id")
-        self.live.append(registry.live_models(history), token)
+        changed = deployed if self.live.tokens() else None
+        self.live.append(registry.live_models(self.all_models(), changed), token)
 
     def _versioned(self, trained: DataFrame, experiment_name: str) -> DataFrame:
-        known = self.all_models().unionByName(self.versions.read(), allowMissingColumns=True)
-        last_published = known.groupBy("property_id").agg(F.max("published_at").alias("not_before"))
+        latest = (
+            self.all_models()
+            .unionByName(self.versions.read(), allowMissingColumns=True)
+            .groupBy("property_id")
+            .agg(F.max("model_version").alias("highest"), F.max("published_at").alias("not_before"))
+        )
         no_cause = {
             name: F.lit(None).cast("timestamp_ntz")
             for name in ("until_time", "judged_at")
             if name not in trained.columns
         }
-        in_order = Window.partitionBy("property_id").orderBy("until_time")
         fitted = F.col("trained_until").isNotNull()
-        placed = trained.withColumns(no_cause).withColumn(
-            "place", F.when(fitted, F.count_if(fitted).over(in_order))
-        )
+        place = F.count_if(fitted).over(Window.partitionBy("property_id").orderBy("until_time"))
+        version = (F.coalesce("highest", F.lit(0)) + place).cast("int")
         run_id = F.shiftrightunsigned(F.xxhash64("property_id", "model_version"), 1)
         # Time is taken from the data, so that reruns agree. The higher version wins a tie, so the
         # new model always supersedes the earlier ones.
         published_at = F.greatest("last_actual", "judged_at", "not_before")
         return (
-            registry.with_next_versions(placed, known)
-            .join(last_published, "property_id", "left")
-            .withColumns(
-                {
-                    "run_id": F.when(fitted, run_id),
-                    "experiment_name": F.lit(experiment_name),
-                    "published_at": F.when(fitted, published_at),
-                }
-            )
+            trained.withColumns(no_cause | {"experiment_name": F.lit(experiment_name)})
+            .join(latest, "property_id", "left")
+            .withColumn("model_version", F.when(fitted, version))
+            .withColumn("run_id", F.when(fitted, run_id))
+            .withColumn("published_at", F.when(fitted, published_at))
         )
 
 
@@ -138,7 +134,6 @@ def _explained(runs: DataFrame, holidays: Sequence[int]) -> DataFrame:
     inputs = runs.withColumns(
         {
             "origin": F.col("test_origin"),
-            "origin_hour": clock.hour_number("test_origin"),
             "age_hours": clock.hours_between("trained_until", "test_origin"),
             "lags": F.col("test_lags"),
             "temps": F.col("test_temps"),

@@ -9,6 +9,7 @@ from metercast.functions.labels import label
 from metercast.functions.numbers import floor_div
 from metercast.operators import telemetry
 from metercast.operators.dashboards import MODEL_MAE, MODEL_MAPE, RETRAINS, value_of
+from metercast.operators.ordering import look_up
 from metercast.operators.telemetry import MAX_AGE, SCRAPE_INTERVAL, SERIES
 from metercast.session import concurrently, materialize, output_folder
 from metercast.settings import DEFAULT_RULE, RetrainRule
@@ -147,10 +148,9 @@ class ErrorAlerts:
         reopened = materialize(self.current().where(touches))
         starts = reopened.groupBy("instance").agg(F.min(clock.micros("pending_at")).alias("start"))
         (earliest,) = starts.agg(F.least(F.min("start"), F.lit(since))).first()
+        recent = self.samples.read().where(F.col("hour") >= (earliest - MAX_AGE) // clock.HOUR)
         needed = (
-            self.samples.read()
-            .where(F.col("hour") >= (earliest - MAX_AGE) // clock.HOUR)
-            .join(starts, "instance", "left")
+            look_up(recent, starts, ["instance"], "left")
             .withColumn("start", F.least("start", F.lit(since)))
             .where(F.col("time") > F.col("start") - MAX_AGE)
         )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from metercast.functions import clock
 from metercast.operators.days import actual_days
 from metercast.operators.features import holiday_days
+from metercast.operators.ordering import look_up, within_bounds
 from metercast.operators.serving import ServingTables
 from metercast.plans.monitoring import monitor_store, retrain_requested
 from metercast.session import materialize, output_folder
@@ -75,9 +76,9 @@ class RetrainingLoop:
 
     def _measured_forecasts(self, readings: DataFrame) -> DataFrame:
         """The log without the forecasts that reach beyond the readings and can't be judged yet."""
-        newest = readings.groupBy("property_id").agg(F.max("reading_time").alias("newest"))
-        log = self.forecasts.log.read().join(newest, "property_id")
-        measured = log.where(clock.add_hours("origin", HORIZON) <= F.col("newest"))
+        last_origin = clock.add_hours(F.max("reading_time"), -HORIZON)
+        bounds = readings.groupBy("property_id").agg(last_origin.alias("last_origin"))
+        measured = within_bounds(self.forecasts.log.read(), "origin", bounds, until="last_origin")
         return materialize(measured.select("seq", "property_id", "ds", "yhat"))
 
     def history(self) -> DataFrame:
@@ -94,13 +95,14 @@ class RetrainingLoop:
         own = runs.select("property_id", "model_version", F.col("judged_at").alias("retrained_at"))
         successors = runs.select(*forecast, F.col("model_version").alias("next_version"))
         answer = ["origin", "status", "model_version", "retrained_at", "yhat"]
-        return (
+        answers = (
             self.forecasts.answers.read()
             .withColumn("until_time", clock.add_hours("origin", HORIZON))
             .join(own, ["property_id", "model_version"], "left")
-            .join(verdicts, forecast, "left")
-            .join(successors, forecast, "left")
-            .select("request_id", "property_id", *answer, "verdict.*", "next_version")
+        )
+        outcomes = verdicts.join(successors, forecast, "left")
+        return look_up(answers, outcomes, forecast, "left").select(
+            "request_id", "property_id", *answer, "verdict.*", "next_version"
         )
 
 

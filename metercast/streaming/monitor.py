@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +26,7 @@ from metercast.settings import DEFAULT_RULE, RetrainRule
 from metercast.sources.inputs import read_input, read_or_empty, stream_input
 from metercast.stores.models import DEFAULT_EXPERIMENT, ModelStore, with_test_results
 from metercast.streaming.batches import await_all, start, start_batches
-from metercast.streaming.watch import STATE_SCHEMA, Watch
+from metercast.streaming.watch import PACKED_SCHEMA, STATE_SCHEMA, Watch, pack, unpack
 
 DECISIONS_SCHEMA = (
     "property_id bigint, origin timestamp_ntz, until_time timestamp_ntz, judged_at timestamp_ntz, "
@@ -35,7 +34,7 @@ DECISIONS_SCHEMA = (
 )
 
 _MILLISECOND = 1000
-_EVENT_KEY = ["property_id", "is_prediction", "ds", "time"]
+_LOWEST_SEQ = -(2**63)
 
 
 def decisions_folder(folder: str) -> str:
@@ -51,7 +50,7 @@ def announce_complete(readings: DataFrame, folder: str) -> None:
 
 
 def _events(readings: DataFrame, log: DataFrame) -> DataFrame:
-    """Both streams as versions of an hour's value, with repeats folded before the shuffle."""
+    """Both streams as versions of an hour's value, folded and packed before the shuffle."""
 
     def versions(rows: DataFrame, is_prediction: bool, time: str, value: Column) -> DataFrame:
         return rows.select(
@@ -59,20 +58,15 @@ def _events(readings: DataFrame, log: DataFrame) -> DataFrame:
             F.lit(is_prediction).alias("is_prediction"),
             clock.micros("ds").alias("ds"),
             clock.micros(time).alias("time"),
-            F.when(value.isNotNull(), F.col("seq")).alias("seq"),
+            F.when(value.isNull(), _LOWEST_SEQ).otherwise(F.col("seq")).alias("seq"),
             value.alias("value"),
         )
 
-    def newest_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).sort_by("seq").group_by(_EVENT_KEY, use_threads=False)
-            newest = groups.aggregate([("seq", "last"), ("value", "last")])
-            yield from newest.rename_columns(batch.schema.names).to_batches()
-
     measured = versions(usable(readings), False, "appended_at", floored("consumption"))
     predicted = versions(log, True, "origin", F.when(clock.is_whole_hour("ds"), finite("yhat")))
-    events = measured.unionByName(predicted)
-    return events.mapInArrow(newest_of_each, events.schema).fillna(0, ["seq"])
+    return measured.unionByName(predicted).mapInArrow(
+        lambda batches: map(pack, filter(len, batches)), PACKED_SCHEMA
+    )
 
 
 def _with_clock(events: DataFrame, readings: DataFrame, folder: str) -> DataFrame:
@@ -96,8 +90,10 @@ def _advance(
     watch = Watch.from_state(state.get) if state.exists else Watch()
     now = state.getCurrentWatermarkMs() * _MILLISECOND
     for events in () if state.hasTimedOut else chunks:
-        watch.take_in(events)
-        now = events["time"].to_numpy().max(initial=now, where=~events["is_prediction"].to_numpy())
+        versions, is_prediction = events["versions"].to_numpy(), events["is_prediction"].to_numpy()
+        readings = unpack(versions[~is_prediction])
+        watch.take_in(readings, unpack(versions[is_prediction]))
+        now = readings["time"].max(initial=now)
     decisions = watch.judge_before(now, rule)
     state.update(watch.to_state())
     if (due := watch.next_due()) is not None:
@@ -167,8 +163,7 @@ def start_retraining(
 
     def retrain(batch: DataFrame, token: str) -> None:
         causes = materialize(batch)
-        own_readings = readings().join(causes.select("property_id").distinct(), "property_id")
-        days = reading_days_as_of(own_readings, causes, "judged_at")
+        days = reading_days_as_of(readings(), causes, "judged_at")
         store.publish(train(days, holidays, causes.columns), holidays, DEFAULT_EXPERIMENT, token)
 
     fired = decisions.where("fired").select("property_id", "until_time", "judged_at")

@@ -1,15 +1,17 @@
 """What the streaming monitor keeps for one property. Times are microseconds since 1970."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from metercast.functions.clock import HOUR
 from metercast.functions.errors import EPSILON
 from metercast.settings import HORIZON, RetrainRule
 
+PACKED_SCHEMA = "property_id bigint, is_prediction boolean, versions binary"
 STATE_SCHEMA = (
     "cursor bigint, last_origin bigint, waiting binary, readings binary, predictions binary, "
     "settled binary"
@@ -31,6 +33,27 @@ class Decision(NamedTuple):
     fired: bool
 
 
+def pack(events: pa.RecordBatch) -> pa.RecordBatch:
+    """Keep the last version of each hour and time, in one row per property and side."""
+    keys = ["property_id", "is_prediction", "ds", "time"]
+    events = events.sort_by([(name, "ascending") for name in (*keys, "seq")])
+    column = {name: events[name].to_numpy(zero_copy_only=False) for name in events.column_names}
+
+    def is_last_of(*names):
+        return np.append(np.any([np.diff(column[name]) for name in names], axis=0), True)
+
+    kept, ends = is_last_of(*keys), is_last_of(*keys[:2])
+    versions = np.rec.fromarrays([column[name][kept] for name in _VERSION.names], _VERSION)
+    parts = np.split(np.asarray(versions), kept.cumsum()[ends][:-1])
+    packed = pa.array([part.tobytes() for part in parts])
+    return events.select(keys[:2]).filter(ends).append_column("versions", packed)
+
+
+def unpack(packed: Iterable[bytes]) -> np.ndarray:
+    """All the versions in rows of :func:`pack`."""
+    return np.frombuffer(b"".join(packed), _VERSION)
+
+
 def _no_times() -> np.ndarray:
     return np.empty(0, "i8")
 
@@ -75,25 +98,21 @@ class Watch:
         arrays = (self.waiting, self.readings, self.predictions, self.settled)
         return (self.cursor, self.last_origin, *(array.tobytes() for array in arrays))
 
-    def take_in(self, events: pd.DataFrame) -> None:
-        """Add readings and log rows. A log row without a value still announces its origin."""
-        versions = np.empty(len(events), _VERSION)
-        for name in _VERSION.names:
-            versions[name] = events[name]
-        logged = events["is_prediction"].to_numpy()
-        origins = versions["time"][logged]
+    def take_in(self, readings: np.ndarray, logged: np.ndarray) -> None:
+        """Add versions of readings and log rows. One without a value still announces its origin."""
+        origins = logged["time"]
         if self.last_origin is not None:
             origins = origins[origins > self.last_origin]
         self.waiting = np.union1d(self.waiting, origins)
         if self.last_origin is None and len(self.waiting):
             self.cursor = int(self.waiting[0]) + HOUR
 
-        def added(stored, wanted):
-            both = np.concatenate([stored, versions[wanted]])
+        def merged(stored, new):
+            both = np.concatenate([stored, new])
             return self._open(both[np.lexsort([both["seq"], both["ds"]])])
 
-        self.readings = added(self.readings, ~logged)
-        self.predictions = added(self.predictions, logged & ~np.isnan(versions["value"]))
+        self.readings = merged(self.readings, readings)
+        self.predictions = merged(self.predictions, logged[~np.isnan(logged["value"])])
 
     def next_due(self) -> int | None:
         """When the oldest waiting forecast is judged; None until a reading has reached its end."""
