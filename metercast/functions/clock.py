@@ -4,8 +4,6 @@ Built-ins such as ``date_trunc`` and ``date_format`` pass through the session's
 move times that a clock change skips. These helpers count microseconds since 1970 instead.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,11 +35,6 @@ def from_micros(count: Column | int) -> Column:
     return shift(F.expr(_EPOCH), count)
 
 
-def time_literal(time: datetime | str) -> Column:
-    """A constant wall-clock time."""
-    return F.lit(str(time)).cast("timestamp_ntz")
-
-
 def add_hours(time: ColumnOrName, hours: Column | int) -> Column:
     """The time a whole number of hours later."""
     return as_column(time) + F.expr("INTERVAL '1' HOUR") * hours

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metercast.functions.numbers import ColumnOrName, as_column
+from metercast.functions.numbers import ColumnOrName, as_column, finite
 
 # The spellings of values that are accepted, as Java regular expressions.
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -13,9 +13,16 @@ TIMESTAMP = DATE + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
 INTEGER = r"[+-]?[0-9]{1,18}"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 BOOLEAN = r"(?i:true|false)"
+COUNT = r"[0-9]{1,18}(?:\.0)?"
+
+# How a readings file says that a measure is missing.
+MISSING_MEASURES = ("", "NA", "NaN")
+
+# The types that a column of unknown layout can be given, most specific first, before string.
+INFERRED_TYPES = ("bigint", "double", "boolean", "timestamp")
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -24,10 +31,47 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 
 
 def parse_as(text: Column, pattern: str, data_type: str) -> Column:
-    """The text as ``data_type`` if it is spelled like ``pattern`` and is a real value, else null."""
+    """The text as ``data_type`` if it is a real value spelled like ``pattern``, else null."""
     return F.when(matches(text, pattern), text.try_cast(data_type))
 
 
+def parse_field(text: Column, kind: str) -> Column:
+    """A readings file's ``time``, ``count`` or ``measure``; null if it is missing or bad."""
+    if kind == "time":
+        return parse_as(text, TIMESTAMP, "timestamp_ntz")
+    if kind == "count":
+        return F.when(matches(text, COUNT), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return finite(parse_as(text, DECIMAL, "double"))
+
+
+def is_readable(text: Column, value: Column, kind: str) -> Column:
+    """Whether :func:`parse_field` gave a ``value``, or was right to give none."""
+    if kind == "measure":
+        return value.isNotNull() | text.isin(*MISSING_MEASURES)
+    return value.isNotNull()
+
+
+def fitting_type(field: Column) -> Column:
+    """Aggregate: the name of the first type that every non-empty field fits."""
+    bits = {name: 2**i for i, name in enumerate(INFERRED_TYPES)}
+    fitting = F.bit_and(
+        F.when(field.isNull() | (field == ""), None)
+        .when(matches(field, INTEGER), bits["bigint"] | bits["double"])
+        .when(matches(field, f"{DECIMAL}|NaN"), bits["double"])
+        .when(matches(field, BOOLEAN), bits["boolean"])
+        .when(parse_field(field, "time").isNotNull(), bits["timestamp"])
+        .otherwise(0)
+    )
+    fits = (F.when(fitting.bitwiseAND(value) > 0, name) for name, value in bits.items())
+    return F.coalesce(*fits, F.lit("string"))
+
+
+def as_type(field: Column, type_name: str) -> Column:
+    """A field under its column's :func:`fitting_type`; an empty one is null."""
+    spark_type = "timestamp_ntz" if type_name == "timestamp" else type_name
+    return F.nullif(field, F.lit("")).cast(spark_type)
+
+
 def split_lines(text: ColumnOrName) -> Column:
     """The lines of a file that uses LF or CRLF, without a leading byte-order mark."""
     return F.split(F.regexp_replace(text, rf"\A{_BYTE_ORDER_MARK}", ""), "\r?\n")
@@ -47,7 +91,5 @@ def split_fields(line: ColumnOrName, separator: str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(matches(field, _QUOTED), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(
-        field
-    )
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(matches(field, _QUOTED), inside).otherwise(field)

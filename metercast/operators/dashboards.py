@@ -68,24 +68,30 @@ def _at_ticks(
     gauges: Sequence[str] = (),
     counters: Sequence[str] = (),
     step: int = MINUTE,
+    rate_ticks: int = 1,
     only: Column | None = None,
     **dimensions: Column,
 ) -> DataFrame:
     """The ``value`` of each gauge, and the rate of each counter, per series and ``tick``."""
     end = latest_time(samples)
     chosen = samples if only is None else samples.where(only)
-    columns = ["tick", "metric_name", *dimensions, "value"]
-    parts = [
-        evaluate(points(named(chosen, *names), **dimensions), step, end).select(*columns)
-        for names, evaluate in ((gauges, telemetry.held_values), (counters, telemetry.rates))
-        if names
-    ]
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    parts = []
+    if gauges:
+        parts.append(telemetry.held_values(points(named(chosen, *gauges), **dimensions), step, end))
+    if counters:
+        counted = points(named(chosen, *counters), **dimensions)
+        parts.append(telemetry.rates(counted, step, end, [rate_ticks]))
+    first, *others = (part.select("tick", "metric_name", *dimensions, "value") for part in parts)
+    return first.unionByName(others[0]) if others else first
 
 
-def _pods_at_ticks(samples: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
-    pod_name = label("pod_name")
-    return _at_ticks(samples, [WORKING_SET], counters, only=is_pod_container(), pod_name=pod_name)
+def _on_nodes(nodes: str | None) -> Column:
+    return F.lit(True) if nodes is None else label_matches(NODE_LABEL, nodes)
+
+
+def _pods_at_ticks(samples: DataFrame, nodes: str | None, **counters) -> DataFrame:
+    only = is_pod_container() & _on_nodes(nodes)
+    return _at_ticks(samples, [WORKING_SET], only=only, pod_name=label("pod_name"), **counters)
 
 
 def _lookup(mapping: Mapping, key: str) -> Column:
@@ -116,15 +122,15 @@ def forecast_health(samples: DataFrame, rule: RetrainRule = DEFAULT_RULE) -> Dat
     )
 
 
-def cluster_usage(samples: DataFrame) -> DataFrame:
-    """Use and capacity of each resource, over whole machines."""
+def machine_usage(samples: DataFrame, rate_minutes: int = 1, **by: Column) -> DataFrame:
+    """Use and capacity of whole machines, in total or ``by`` some of their labels."""
     resource_of = {metric: name for name, metrics in RESOURCES.items() for metric in metrics}
     used, capacity = zip(*RESOURCES.values(), strict=True)
     counts = ~F.col("metric_name").startswith("container_") | is_whole_node()
     gauges = [metric for metric in resource_of if metric != CPU_SECONDS]
     return (
-        _at_ticks(samples, gauges, [CPU_SECONDS], only=counts)
-        .groupBy("tick", _lookup(resource_of, "metric_name").alias("resource"))
+        _at_ticks(samples, gauges, [CPU_SECONDS], rate_ticks=rate_minutes, only=counts, **by)
+        .groupBy("tick", *by, _lookup(resource_of, "metric_name").alias("resource"))
         .agg(F.sum(value_of(*used)).alias("used"), F.sum(value_of(*capacity)).alias("total"))
         .withColumn("pct", F.try_divide(100 * F.col("used"), "total"))
         .withColumn("band", threshold_band("pct", "green", USAGE_BANDS))
@@ -136,10 +142,11 @@ def _traffic() -> dict[str, Column]:
     return {"received": F.sum(value_of(RECEIVED)), "sent": 0.0 - F.sum(value_of(TRANSMITTED))}
 
 
-def pod_usage(samples: DataFrame) -> DataFrame:
+def pod_usage(samples: DataFrame, nodes: str | None = None, rate_minutes: int = 1) -> DataFrame:
     """Each pod's memory, CPU cores and network traffic."""
+    counters = [CPU_SECONDS, RECEIVED, TRANSMITTED]
     return (
-        _pods_at_ticks(samples, [CPU_SECONDS, RECEIVED, TRANSMITTED])
+        _pods_at_ticks(samples, nodes, counters=counters, rate_ticks=rate_minutes)
         .groupBy("tick", "pod_name")
         .agg(
             F.sum(value_of(WORKING_SET)).alias("memory_bytes"),
@@ -149,16 +156,17 @@ def pod_usage(samples: DataFrame) -> DataFrame:
     )
 
 
-def network_traffic(samples: DataFrame) -> DataFrame:
+def network_traffic(samples: DataFrame, rate_minutes: int = 1) -> DataFrame:
     """Network traffic of each node and of the whole cluster."""
-    rates = _at_ticks(samples, counters=[RECEIVED, TRANSMITTED], node=label(NODE_LABEL))
+    counters = [RECEIVED, TRANSMITTED]
+    rates = _at_ticks(samples, counters=counters, rate_ticks=rate_minutes, node=label(NODE_LABEL))
     return _each_and_all(rates, "node", **_traffic())
 
 
-def pod_memory_ranking(samples: DataFrame) -> DataFrame:
+def pod_memory_ranking(samples: DataFrame, nodes: str | None = None) -> DataFrame:
     """All pods by the memory that they used last, also if they have stopped since."""
     pods = (
-        _pods_at_ticks(samples)
+        _pods_at_ticks(samples, nodes)
         .groupBy("pod_name", "tick")
         .agg(F.sum("value").alias("bytes"))
         .groupBy("pod_name")

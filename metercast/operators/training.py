@@ -15,6 +15,7 @@ from metercast.functions import clock
 from metercast.functions.errors import EPSILON, horizon_errors
 from metercast.functions.numbers import floor_non_positive
 from metercast.operators.arrow_output import arrow_schema, to_table
+from metercast.operators.days import reading_days
 from metercast.operators.ordering import head, tail
 from metercast.operators.ridge import REACH, STEPS, Design, Measure, Weights, calendar_rows, solve
 from metercast.settings import (
@@ -145,6 +146,12 @@ def train(
     return head(candidates, keys, _by_validation(), 1, "place").drop("place")
 
 
+def train_requested(readings: DataFrame, requests: DataFrame, holidays: Sequence[int]) -> DataFrame:
+    """Train the properties of one monitor pass's retraining requests, and no others."""
+    causes = requests.select("property_id", "until_time")
+    return train(reading_days(readings, causes), holidays).join(causes, "property_id")
+
+
 def score_history(days: DataFrame, models: DataFrame, holidays: Sequence[int]) -> DataFrame:
     """Predict every actual from each of the 24 origins before it, with one model per property.
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metercast.functions import delimited
-from metercast.functions.delimited import matches, parse_as, split_fields, split_lines
-from metercast.functions.numbers import finite, total
+from metercast.functions.delimited import split_fields, split_lines
 from metercast.session import spread
 
 READINGS_FOLDER = "readings"
@@ -25,14 +24,10 @@ READINGS_HEADER = (
     ("Day", "cal_day", "count"),
     ("Hour", "cal_hour", "count"),
 )
-MISSING_MEASURES = ("", "NA", "NaN")
 LINE_STATUSES = ("ok", "bad_header", "bad_shape", "bad_value")
 
 SEPARATORS = (",", ";")
 
-# The types that a column can be given, most specific first; anything else is a string.
-INFERRED_TYPES = ("bigint", "double", "boolean", "timestamp")
-
 _LINES_PER_CHUNK = 1024
 
 
@@ -63,13 +58,15 @@ def _non_empty_lines(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _typed_field(text: Column, kind: str) -> Column:
-    if kind == "time":
-        return parse_as(text, delimited.TIMESTAMP, "timestamp_ntz")
-    if kind == "measure":
-        return finite(parse_as(text, delimited.DECIMAL, "double"))
-    digits = F.substring_index(text, ".", 1).try_cast("bigint")
-    return F.when(matches(text, r"[0-9]{1,18}(?:\.0)?"), digits)
+def _with_layout(chunks: DataFrame) -> DataFrame:
+    """Read from the header where each field is, how many there are, and whether it is complete."""
+    header = F.col("header")
+    layout, named_once = {"width": F.size(header)}, []
+    for title, name, _ in READINGS_HEADER:
+        layout[f"{name}_at"] = (F.array_position(header, title) - 1).cast("int")
+        named_once.append(F.size(F.array_remove(header, title)) == F.size(header) - 1)
+    layout["header_ok"] = reduce(and_, named_once)
+    return chunks.withColumn("header", split_fields(header, ",")).withColumns(layout)
 
 
 def parse_readings(uploads: DataFrame) -> DataFrame:
@@ -78,30 +75,12 @@ def parse_readings(uploads: DataFrame) -> DataFrame:
     Columns bind by their names in each file's header. Values are null unless the line is ``ok``.
     """
     files = uploads.where(F.col("folder") == READINGS_FOLDER)
-    header = F.col("header")
-    named_once = [F.size(header) - F.size(F.array_remove(header, n)) == 1 for n, *_ in READINGS_HEADER]
-    chunks = (
-        _line_chunks(files.select("upload_id", "uploaded_at", "csv_text"))
-        .withColumn("header", split_fields("header", ","))
-        .withColumns(
-            {
-                "header_ok": reduce(and_, named_once),
-                "width": F.size(header),
-                **{
-                    f"{name}_at": (F.array_position(header, title) - 1).cast("int")
-                    for title, name, _ in READINGS_HEADER
-                },
-            }
-        )
-    )
-    texts = {f"{name}_text": F.trim(F.get("fields", f"{name}_at")) for _, name, _ in READINGS_HEADER}
-    values = {name: _typed_field(F.col(f"{name}_text"), kind) for _, name, kind in READINGS_HEADER}
-    readable = [
-        F.col(name).isNotNull() | F.col(f"{name}_text").isin(*MISSING_MEASURES)
-        if kind == "measure"
-        else F.col(name).isNotNull()
-        for _, name, kind in READINGS_HEADER
-    ]
+    chunks = _with_layout(_line_chunks(files.select("upload_id", "uploaded_at", "csv_text")))
+    texts, values, readable = {}, {}, []
+    for _, name, kind in READINGS_HEADER:
+        texts[f"{name}_text"] = F.trim(F.get("fields", f"{name}_at"))
+        values[name] = delimited.parse_field(F.col(f"{name}_text"), kind)
+        readable.append(delimited.is_readable(F.col(f"{name}_text"), F.col(name), kind))
     status = (
         F.when(~F.col("header_ok"), "bad_header")
         .when(F.size("fields") != F.col("width"), "bad_shape")
@@ -115,27 +94,24 @@ def parse_readings(uploads: DataFrame) -> DataFrame:
         .withColumns(texts)
         .withColumns(values)
         .withColumn("status", status)
-        .select(
-            "upload_id",
-            "uploaded_at",
-            "line_no",
-            "status",
-            "line",
-            *(F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in values),
-        )
+        .withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in values})
+        .select("upload_id", "uploaded_at", "line_no", "status", "line", *values)
     )
 
 
-def as_raw_readings(lines: DataFrame) -> DataFrame:
-    """Accepted lines under the column names of the raw readings, still without a ``seq``."""
-    return lines.withColumnsRenamed(
-        {
-            "ds": "reading_time",
-            "y": "consumption",
-            "temp": "temp_outside",
-            "uploaded_at": "appended_at",
-        }
-    ).drop("status", "line")
+def as_raw_readings(lines: DataFrame, *extra: str) -> DataFrame:
+    """Accepted lines that have been given a ``seq``, as rows of ``meter_readings``."""
+    calendar = [name for _, name, _ in READINGS_HEADER if name.startswith("cal_")]
+    return lines.selectExpr(
+        "seq",
+        "property_id",
+        "ds AS reading_time",
+        "y AS consumption",
+        "temp AS temp_outside",
+        *(f"try_cast({name} AS int) AS {name}" for name in calendar),
+        "uploaded_at AS appended_at",
+        *extra,
+    )
 
 
 def ledger(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -168,9 +144,8 @@ def delimited_rows(uploads: DataFrame, separators: Sequence[str] = SEPARATORS) -
             *(F.when(F.col("field_sep") == sep, split_fields(line, sep)) for sep in separators)
         )
 
-    chunks = (
-        _line_chunks(uploads.select("upload_id", "field_sep", "csv_text"))
-        .withColumn("width", F.when(F.col("header") != "", F.size(fields("header"))))
+    chunks = _line_chunks(uploads.select("upload_id", "field_sep", "csv_text")).withColumn(
+        "width", F.when(F.col("header") != "", F.size(fields("header")))
     )
     well_formed = F.filter(F.array(fields("line")), lambda row: F.size(row) == F.col("width"))
     return _non_empty_lines(chunks).select(
@@ -178,19 +153,6 @@ def delimited_rows(uploads: DataFrame, separators: Sequence[str] = SEPARATORS) -
     )
 
 
-def _field_kinds(field: Column) -> Column:
-    """Aggregate: a bit for each of the ``INFERRED_TYPES`` that every non-empty field fits."""
-    bits = {name: 2**i for i, name in enumerate(INFERRED_TYPES)}
-    return F.bit_and(
-        F.when(field == "", None)
-        .when(matches(field, delimited.INTEGER), bits["bigint"] | bits["double"])
-        .when(matches(field, f"{delimited.DECIMAL}|NaN"), bits["double"])
-        .when(matches(field, delimited.BOOLEAN), bits["boolean"])
-        .when(parse_as(field, delimited.TIMESTAMP, "timestamp_ntz").isNotNull(), bits["timestamp"])
-        .otherwise(0)
-    )
-
-
 def infer_columns(rows: DataFrame) -> DataFrame:
     """Name and type every column of every upload, from all of its :func:`delimited_rows`."""
     field, is_header = F.col("field"), F.col("line_no") == 1
@@ -199,12 +161,11 @@ def infer_columns(rows: DataFrame) -> DataFrame:
         cells.where(~is_header)
         .groupBy("upload_id", "index")
         .agg(
-            _field_kinds(field).alias("kinds"),
+            delimited.fitting_type(field).alias("column_type"),
             F.count_if(field != "").alias("n_values"),
             F.count_if(field == "").alias("n_empty"),
         )
     )
-    fitting = [F.when(F.getbit("kinds", F.lit(i)) == 1, t) for i, t in enumerate(INFERRED_TYPES)]
     return (
         cells.where(is_header)
         .join(profiles, ["upload_id", "index"], "left")
@@ -212,7 +173,7 @@ def infer_columns(rows: DataFrame) -> DataFrame:
             "upload_id",
             (F.col("index") + 1).alias("pos"),
             field.alias("column_name"),
-            F.coalesce(*fitting, F.lit("string")).alias("column_type"),
+            F.coalesce("column_type", F.lit("string")).alias("column_type"),
             "n_values",
             "n_empty",
         )
@@ -223,11 +184,10 @@ def infer_columns(rows: DataFrame) -> DataFrame:
 def typed_rows(rows: DataFrame, columns: DataFrame, upload_id: int) -> DataFrame:
     """One upload's data lines under its inferred ``columns``; only its header is collected."""
     this_upload = F.col("upload_id") == upload_id
-
-    def typed(column):
-        text = F.nullif(F.col("fields")[column.pos - 1], F.lit(""))
-        spark_type = "timestamp_ntz" if column.column_type == "timestamp" else column.column_type
-        return text.cast(spark_type).alias(column.column_name)
-
     header = sorted(columns.where(this_upload).collect(), key=lambda column: column.pos)
-    return rows.where(this_upload & (F.col("line_no") > 1)).select(*map(typed, header))
+    return rows.where(this_upload & (F.col("line_no") > 1)).select(
+        *(
+            delimited.as_type(F.get("fields", i), column.column_type).alias(column.column_name)
+            for i, column in enumerate(header)
+        )
+    )

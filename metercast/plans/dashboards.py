@@ -1,11 +1,12 @@
 """The monitoring dashboards and alerts, computed over the whole history of metric samples.
 
 A gauge's value at a tick is its latest sample of the last five minutes. A counter's rate is taken
-between its samples of the last minute.
+between its samples of the last ``rate_minutes``. ``nodes`` is a pattern for the nodes to include.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metercast.functions.labels import label
 from metercast.operators import dashboards
 from metercast.sources.inputs import read_input
 
@@ -19,24 +20,32 @@ def forecast_health_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.forecast_health(_samples(spark, data_dir))
 
 
-def cluster_usage_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_usage_dashboard(spark: SparkSession, data_dir: str, rate_minutes: int = 1) -> DataFrame:
     """Chart the cluster's memory, CPU and filesystem use per minute as a share of capacity."""
-    return dashboards.cluster_usage(_samples(spark, data_dir))
+    return dashboards.machine_usage(_samples(spark, data_dir), rate_minutes)
 
 
-def pod_usage_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_usage_dashboard(spark: SparkSession, data_dir: str, rate_minutes: int = 1) -> DataFrame:
+    """Chart each node's memory, CPU and filesystem use, to find those that the total hides."""
+    node = label(dashboards.NODE_LABEL)
+    return dashboards.machine_usage(_samples(spark, data_dir), rate_minutes, node=node)
+
+
+def pod_usage_dashboard(
+    spark: SparkSession, data_dir: str, nodes: str | None = None, rate_minutes: int = 1
+) -> DataFrame:
     """Chart each pod's memory, CPU and network traffic per minute."""
-    return dashboards.pod_usage(_samples(spark, data_dir))
+    return dashboards.pod_usage(_samples(spark, data_dir), nodes, rate_minutes)
 
 
-def network_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_pressure(spark: SparkSession, data_dir: str, rate_minutes: int = 1) -> DataFrame:
     """Chart the bytes received and sent per second, for each node and for the cluster."""
-    return dashboards.network_traffic(_samples(spark, data_dir))
+    return dashboards.network_traffic(_samples(spark, data_dir), rate_minutes)
 
 
-def rank_pods_by_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_pods_by_memory(spark: SparkSession, data_dir: str, nodes: str | None = None) -> DataFrame:
     """Rank all pods by their latest memory use, with their average beside it."""
-    return dashboards.pod_memory_ranking(_samples(spark, data_dir))
+    return dashboards.pod_memory_ranking(_samples(spark, data_dir), nodes)
 
 
 def data_drift_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,20 +30,32 @@ FROM (SELECT *, unnest(['all', 'instance']) AS scope FROM held)
 GROUP BY 1, 2, 3 HAVING coalesce(mae, mape, retrains) IS NOT NULL
 """
 
-CLUSTER_USAGE_DASHBOARD = f"""
+
+def _usage(dimensions: str) -> str:
+    return f"""
 WITH {_PER_MINUTE},
 feeds (metric_name, resource, is_use) AS (VALUES
-    ('container_memory_working_set_bytes', 'memory', true), ('machine_memory_bytes', 'memory', false),
-    ('container_cpu_usage_seconds_total', 'cpu', true), ('machine_cpu_cores', 'cpu', false),
-    ('container_fs_usage_bytes', 'filesystem', true), ('container_fs_limit_bytes', 'filesystem', false)
+    ('container_memory_working_set_bytes', 'memory', true),
+    ('machine_memory_bytes', 'memory', false),
+    ('container_cpu_usage_seconds_total', 'cpu', true),
+    ('machine_cpu_cores', 'cpu', false),
+    ('container_fs_usage_bytes', 'filesystem', true),
+    ('container_fs_limit_bytes', 'filesystem', false)
 )
-SELECT tick, resource, sum(v) FILTER (is_use) AS used, sum(v) FILTER (NOT is_use) AS total,
+SELECT {dimensions}, sum(v) FILTER (is_use) AS used, sum(v) FILTER (NOT is_use) AS total,
        100 * used / nullif(total, 0) AS pct,
-       CASE WHEN pct < 65 THEN 'green' WHEN pct < 90 THEN 'orange' WHEN pct >= 90 THEN 'red' END AS band
-FROM charted JOIN feeds USING (metric_name)
-WHERE starts_with(metric_name, 'machine_') OR {label("id")} = '/' GROUP BY tick, resource
+       CASE WHEN pct < 65 THEN 'green' WHEN pct < 90 THEN 'orange'
+            WHEN pct >= 90 THEN 'red' END AS band
+FROM (SELECT *, {label("kubernetes_io_hostname")} AS node FROM charted)
+JOIN feeds USING (metric_name)
+WHERE starts_with(metric_name, 'machine_') OR {label("id")} = '/' GROUP BY {dimensions}
 """
 
+
+CLUSTER_USAGE_DASHBOARD = _usage("tick, resource")
+
+NODE_USAGE_DASHBOARD = _usage("tick, node, resource")
+
 POD_USAGE_DASHBOARD = f"""
 WITH {_PER_MINUTE}
 SELECT tick, {label("pod_name")} AS pod_name,

@@ -7,19 +7,16 @@ from metercast.operators import readings, uploads
 from metercast.operators.ordering import number_all
 from metercast.session import materialize, output_folder
 from metercast.sources.inputs import read_input
-from metercast.sources.schemas import SCHEMAS
 from metercast.sources.tables import Table
 from metercast.stores.uploads import UploadStore
+from metercast.stores.workspace import Workspace
 
-STORED_READINGS_SCHEMA = f"{SCHEMAS['meter_readings']}, upload_id bigint"
 UPLOAD_ROWS_SCHEMA = "upload_id bigint, line_no int, fields array<string>"
 UPLOAD_COLUMNS_SCHEMA = (
     "upload_id bigint, pos int, column_name string, column_type string, n_values bigint, "
     "n_empty bigint"
 )
 
-_CALENDAR_FIELDS = ("cal_year", "cal_month", "cal_day", "cal_hour")
-
 
 def ingest_reading_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -35,11 +32,6 @@ def ingest_reading_uploads(
     return store.lines().select("upload_id", "line_no", "status", "property_id", "ds", "y", "temp")
 
 
-def stored_readings(spark: SparkSession, output_dir: str) -> Table:
-    """The table of raw readings that uploads are appended to."""
-    return Table(spark, f"{output_dir}/meter_readings", STORED_READINGS_SCHEMA)
-
-
 def append_daily_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -48,7 +40,7 @@ def append_daily_readings(
     ``meter_readings`` starts as a copy of the input table. Repeats are kept, because cleaning
     happens on reading, but an upload that is already stored is skipped.
     """
-    stored = stored_readings(spark, output_folder(spark, output_dir, "append"))
+    stored = Workspace(spark, data_dir, output_folder(spark, output_dir, "append")).stored_readings
     pending = read_input(spark, data_dir, "csv_uploads")
     if stored.tokens():
         loaded = stored.read().select("upload_id").dropna().distinct()
@@ -59,12 +51,9 @@ def append_daily_readings(
 
     accepted = materialize(uploads.parse_readings(pending)).where(F.col("status") == "ok")
     last_seq = stored.read().select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-    numbered = number_all(uploads.as_raw_readings(accepted), ["upload_id", "line_no"], "seq")
-    stored.append(
-        numbered.withColumn("seq", F.col("seq") + last_seq).withColumns(
-            {name: F.col(name).try_cast("int") for name in _CALENDAR_FIELDS}
-        )
-    )
+    numbered = number_all(accepted.drop("line"), ["upload_id", "line_no"], "place")
+    sequenced = numbered.withColumn("seq", F.col("place") + last_seq)
+    stored.append(uploads.as_raw_readings(sequenced, "upload_id"))
     return readings.append_report(stored.read())
 
 

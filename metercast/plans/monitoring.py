@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.operators import monitor
-from metercast.operators.days import reading_days
-from metercast.operators.features import holiday_days
-from metercast.operators.training import train
+from metercast.operators.training import train_requested
 from metercast.session import output_folder
 from metercast.settings import DEFAULT_RULE, RetrainRule
 from metercast.sources.inputs import read_input, read_or_empty
-from metercast.stores.models import DEFAULT_EXPERIMENT, ModelStore, with_test_results
-from metercast.stores.monitor import MonitorStore
+from metercast.stores.models import DEFAULT_EXPERIMENT, with_test_results
+from metercast.stores.workspace import Workspace
 
 
 def _readings_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -24,11 +22,6 @@ def _readings_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     )
 
 
-def monitor_store(spark: SparkSession, data_dir: str, output_dir: str) -> MonitorStore:
-    """The monitor's tables in ``output_dir``, continuing the input table of cursors."""
-    return MonitorStore(spark, output_dir, read_or_empty(spark, data_dir, "monitor_cursors"))
-
-
 def monitor_pass(
     spark: SparkSession,
     data_dir: str,
@@ -40,21 +33,13 @@ def monitor_pass(
     Appends to ``retrain_requests``, ``monitor_gauges`` and ``monitor_cursors``. The next pass
     starts from those cursors, so the same hours never fire twice.
     """
-    store = monitor_store(spark, data_dir, output_folder(spark, output_dir, "monitor"))
-    token = store.next_token()
-    store.judge(*_readings_and_log(spark, data_dir), rule, token)
+    workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "monitor"))
+    store, token = workspace.monitor, workspace.monitor.next_token()
+    store.judge(workspace.readings(), workspace.prediction_log(), rule, token)
     store.commit(token)
     return store.decisions.read_write(token)
 
 
-def retrain_requested(
-    readings: DataFrame, requests: DataFrame, holidays: Sequence[int]
-) -> DataFrame:
-    """Train the properties of one pass's retraining requests, and no others."""
-    causes = requests.select("property_id", "until_time")
-    return train(reading_days(readings, causes), holidays).join(causes, "property_id")
-
-
 def monitor_and_retrain(
     spark: SparkSession,
     data_dir: str,
@@ -67,17 +52,12 @@ def monitor_and_retrain(
     Cursors move only once the new models are live. A run that is cut short is therefore taken up
     again by the next one, which publishes no second version.
     """
-    folder = output_folder(spark, output_dir, "retrain")
-    readings, log = _readings_and_log(spark, data_dir)
-    holidays = holiday_days(read_input(spark, data_dir, "holiday_calendar"))
-    models = ModelStore(spark, folder, read_or_empty(spark, data_dir, "forecast_models"))
-    store = monitor_store(spark, data_dir, folder)
-
-    token = store.next_token()
-    requests = store.judge(readings, log, rule, token)
-    trained = retrain_requested(readings, requests, holidays)
-    runs = models.publish(trained, holidays, experiment_name, token)
-    store.commit(token)
+    workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "retrain"))
+    readings, token = workspace.readings(), workspace.monitor.next_token()
+    requests = workspace.monitor.judge(readings, workspace.prediction_log(), rule, token)
+    trained = train_requested(readings, requests, workspace.holidays)
+    runs = workspace.models.publish(trained, workspace.holidays, experiment_name, token)
+    workspace.monitor.commit(token)
 
     triggers = requests.select(
         "property_id",

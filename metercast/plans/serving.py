@@ -13,43 +13,19 @@ from metercast.operators.serving import QUESTION
 from metercast.session import materialize, output_folder
 from metercast.settings import HORIZON, N_LAGS
 from metercast.sources.inputs import read_input, read_or_empty
-from metercast.sources.tables import Table
-from metercast.stores.forecasts import ForecastStore
-from metercast.stores.models import ModelStore
-
-SNAPSHOT_SCHEMA = (
-    "property_id bigint, ds timestamp_ntz, issued_at timestamp_ntz, temp double, n_hours bigint, "
-    "enough boolean"
-)
-
-
-def serving_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> serving.ServingTables:
-    """The inputs of serving, with the models that have been published to ``output_dir``."""
-    models = read_or_empty(spark, data_dir, "forecast_models")
-    return serving.ServingTables(
-        days=actual_days(read_input(spark, data_dir, "meter_readings")),
-        outlooks=read_or_empty(spark, data_dir, "temp_outlooks"),
-        models=ModelStore(spark, output_dir, models).all_models() if output_dir else models,
-        holidays=holiday_days(read_input(spark, data_dir, "holiday_calendar")),
-    )
+from metercast.stores.workspace import Workspace
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(serving.parse(read_input(spark, data_dir, "forecast_requests")))
 
 
-def outlook_snapshot(spark: SparkSession, output_dir: str) -> Table:
-    """The table of each property's current temperature outlook."""
-    return Table(spark, f"{output_dir}/outlook_snapshot", SNAPSHOT_SCHEMA)
-
-
 def replace_outlook_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace ``outlook_snapshot`` with each property's newest temperature outlook."""
-    snapshot = outlook_snapshot(spark, output_folder(spark, output_dir, "outlook"))
+    folder = output_folder(spark, output_dir, "outlook")
+    snapshot = Workspace(spark, data_dir, folder).outlook_snapshot
     snapshot.replace(outlooks.newest_issues(read_input(spark, data_dir, "temp_outlooks")))
     return snapshot.read()
 
@@ -61,8 +37,9 @@ def serve_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None =
     once, however often it is delivered and however often the job runs.
     """
     requests = read_input(spark, data_dir, "forecast_requests")
-    store = ForecastStore(spark, output_folder(spark, output_dir, "serve"))
-    store.serve(requests, serving_tables(spark, data_dir, output_dir), store.next_token())
+    workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "serve"))
+    store = workspace.forecasts
+    store.serve(requests, workspace.serving_tables(), store.next_token())
     return serving.by_step(store.answers.read()).select(
         "request_id", "step", "property_id", "status", "ds", "yhat", "model_version"
     )
@@ -129,7 +106,13 @@ def model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each served forecast as trend, seasons, holiday, weather and recent consumption."""
-    parsed, tables = _parsed(spark, data_dir), serving_tables(spark, data_dir)
+    parsed = _parsed(spark, data_dir)
+    tables = serving.ServingTables(
+        days=actual_days(read_input(spark, data_dir, "meter_readings")),
+        outlooks=read_or_empty(spark, data_dir, "temp_outlooks"),
+        models=read_input(spark, data_dir, "forecast_models"),
+        holidays=holiday_days(read_input(spark, data_dir, "holiday_calendar")),
+    )
     inputs = serving.with_weights(serving.gather(serving.questions(parsed), tables), tables.models)
     terms = serving.components(inputs, QUESTION, tables.holidays).dropna(subset="step")
     parts = [name for name in terms.columns if name not in (*QUESTION, "step")]

@@ -1,7 +1,5 @@
 """Serving a stream of requests, and scoring forecasts as their ground truth arrives."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,13 +8,12 @@ from metercast.functions import errors
 from metercast.functions.clock import day_number
 from metercast.functions.numbers import finite, is_finite
 from metercast.operators.readings import floored, usable
-from metercast.operators.serving import ServingTables
-from metercast.plans.serving import serving_tables
 from metercast.session import concurrently, materialize, output_folder
 from metercast.settings import HORIZON
 from metercast.sources.inputs import stream_input
 from metercast.sources.tables import Table
 from metercast.stores.forecasts import ForecastStore
+from metercast.stores.workspace import Workspace
 from metercast.streaming.batches import in_same_periods, merge_into, start_batches
 
 ERRORS_SCHEMA = (
@@ -29,13 +26,14 @@ _HOUR = ["property_id", "ds"]
 
 
 def start_serving(
-    requests: DataFrame, tables: Callable[[], ServingTables], folder: str, follow: bool = False
+    requests: DataFrame, data_dir: str, folder: str, follow: bool = False
 ) -> StreamingQuery:
-    """Answer each request once. ``tables`` is called for every batch, so new data takes effect."""
-    store = ForecastStore(requests.sparkSession, folder)
+    """Answer each request once. Every batch reads the tables anew, so new models take effect."""
+    spark = requests.sparkSession
+    store = ForecastStore(spark, folder)
 
     def serve(batch: DataFrame, token: str) -> None:
-        store.serve(batch, tables(), token)
+        store.serve(batch, Workspace(spark, data_dir, folder).serving_tables(), token)
 
     return start_batches(requests, serve, folder, "serve", follow)
 
@@ -46,8 +44,7 @@ def stream_serve_forecasts(
     """Answer forecast requests as they arrive, and return the prediction log that results."""
     folder = output_folder(spark, output_dir, "stream-serve")
     requests = stream_input(spark, data_dir, "forecast_requests")
-    query = start_serving(requests, lambda: serving_tables(spark, data_dir, folder), folder, follow)
-    query.awaitTermination()
+    start_serving(requests, data_dir, folder, follow).awaitTermination()
     log = ForecastStore(spark, folder).log.read()
     return log.select("request_id", "step", *_FORECAST, "ds", "yhat", "model_version")
 

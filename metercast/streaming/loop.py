@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.functions import clock
-from metercast.operators.days import actual_days
-from metercast.operators.features import holiday_days
 from metercast.operators.ordering import look_up, within_bounds
-from metercast.operators.serving import ServingTables
-from metercast.plans.monitoring import monitor_store, retrain_requested
+from metercast.operators.training import train_requested
 from metercast.session import materialize, output_folder
 from metercast.settings import DEFAULT_RULE, HORIZON, RetrainRule
-from metercast.sources.inputs import read_input, read_or_empty, stream_input
-from metercast.stores.forecasts import ForecastStore
-from metercast.stores.models import DEFAULT_EXPERIMENT, ModelStore
+from metercast.sources.inputs import stream_input
+from metercast.stores.models import DEFAULT_EXPERIMENT
+from metercast.stores.workspace import Workspace
 from metercast.streaming.batches import start_batches
 
 
@@ -27,14 +24,11 @@ class RetrainingLoop:
     of the next, and its forecasts reach the monitor through the prediction log.
     """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, folder: str, rule: RetrainRule, max_cycles: int
-    ):
-        self.spark, self.data_dir, self.rule, self.max_cycles = spark, data_dir, rule, max_cycles
-        self.holidays = holiday_days(read_input(spark, data_dir, "holiday_calendar"))
-        self.forecasts = ForecastStore(spark, folder)
-        self.monitor = monitor_store(spark, data_dir, folder)
-        self.models = ModelStore(spark, folder, read_or_empty(spark, data_dir, "forecast_models"))
+    def __init__(self, workspace: Workspace, rule: RetrainRule, max_cycles: int):
+        self.workspace, self.rule, self.max_cycles = workspace, rule, max_cycles
+        self.forecasts = workspace.forecasts
+        self.monitor = workspace.monitor
+        self.models = workspace.models
 
     def advance(self, arrivals: DataFrame, token: str) -> None:
         """Work off a batch of requests and arrival times of readings, oldest first."""
@@ -56,22 +50,15 @@ class RetrainingLoop:
         return sorted({days[bisect_left(so_far, share)].end for share in shares} | {days[-1].end})
 
     def _cycle(self, requests: DataFrame, now: int, token: str) -> None:
-        readings = read_input(self.spark, self.data_dir, "meter_readings").where(
-            F.col("appended_at") <= clock.from_micros(now)
-        )
-        tables = ServingTables(
-            days=actual_days(readings),
-            outlooks=read_or_empty(self.spark, self.data_dir, "temp_outlooks"),
-            models=self.models.all_models(),
-            holidays=self.holidays,
-        )
+        readings = self.workspace.readings().where(F.col("appended_at") <= clock.from_micros(now))
+        tables = self.workspace.serving_tables(readings)
         self.forecasts.serve(requests, tables, token)
 
         fired = self.monitor.judge(readings, self._measured_forecasts(readings), self.rule, token)
         if not fired.isEmpty():
-            trained = retrain_requested(readings, fired, self.holidays)
+            trained = train_requested(readings, fired, tables.holidays)
             caused = trained.withColumn("judged_at", clock.from_micros(now))
-            self.models.publish(caused, self.holidays, DEFAULT_EXPERIMENT, token)
+            self.models.publish(caused, tables.holidays, DEFAULT_EXPERIMENT, token)
         self.monitor.commit(token)
 
     def _measured_forecasts(self, readings: DataFrame) -> DataFrame:
@@ -122,7 +109,7 @@ def continuous_retraining_loop(
     cycles, each of which judges a property's latest measured forecast.
     """
     folder = output_folder(spark, output_dir, "loop")
-    loop = RetrainingLoop(spark, data_dir, folder, rule, max_cycles)
+    loop = RetrainingLoop(Workspace(spark, data_dir, folder), rule, max_cycles)
     readings = stream_input(spark, data_dir, "meter_readings")
     arrivals = stream_input(spark, data_dir, "forecast_requests").unionByName(
         readings.select(F.col("appended_at").alias("received_at")), allowMissingColumns=True

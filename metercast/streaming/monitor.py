@@ -6,7 +6,7 @@ in the next batch, so the verdict waits until the stream's clock has passed it.
 decision final, and independent of batching.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import pandas as pd
@@ -18,13 +18,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from metercast.functions import clock
 from metercast.functions.numbers import finite
 from metercast.operators.days import reading_days_as_of
-from metercast.operators.features import holiday_days
 from metercast.operators.readings import floored, usable
 from metercast.operators.training import train
 from metercast.session import materialize, output_folder
 from metercast.settings import DEFAULT_RULE, RetrainRule
-from metercast.sources.inputs import read_input, read_or_empty, stream_input
-from metercast.stores.models import DEFAULT_EXPERIMENT, ModelStore, with_test_results
+from metercast.sources.inputs import read_input, stream_input
+from metercast.stores.models import DEFAULT_EXPERIMENT, with_test_results
+from metercast.stores.workspace import Workspace
 from metercast.streaming.batches import await_all, start, start_batches
 from metercast.streaming.watch import PACKED_SCHEMA, STATE_SCHEMA, Watch, pack, unpack
 
@@ -152,22 +152,19 @@ def stream_monitor(
 
 
 def start_retraining(
-    decisions: DataFrame,
-    readings: Callable[[], DataFrame],
-    holidays: Sequence[int],
-    store: ModelStore,
-    folder: str,
-    follow: bool = False,
+    decisions: DataFrame, workspace: Workspace, follow: bool = False
 ) -> StreamingQuery:
     """Publish a forecaster for each decision that fired, from the readings known when it did."""
 
     def retrain(batch: DataFrame, token: str) -> None:
         causes = materialize(batch)
-        days = reading_days_as_of(readings(), causes, "judged_at")
-        store.publish(train(days, holidays, causes.columns), holidays, DEFAULT_EXPERIMENT, token)
+        if not causes.isEmpty():
+            days = reading_days_as_of(workspace.readings(), causes, "judged_at")
+            trained = train(days, workspace.holidays, causes.columns)
+            workspace.models.publish(trained, workspace.holidays, DEFAULT_EXPERIMENT, token)
 
     fired = decisions.where("fired").select("property_id", "until_time", "judged_at")
-    return start_batches(fired, retrain, folder, "retrain", follow)
+    return start_batches(fired, retrain, workspace.folder, "retrain", follow)
 
 
 def stream_retrain(
@@ -179,14 +176,12 @@ def stream_retrain(
 ) -> DataFrame:
     """Run the streaming monitor, and retrain and republish a property whenever it fires."""
     folder = output_folder(spark, output_dir, "stream-retrain")
-    store = ModelStore(spark, folder, read_or_empty(spark, data_dir, "forecast_models"))
-    holidays = holiday_days(read_input(spark, data_dir, "holiday_calendar"))
+    workspace = Workspace(spark, data_dir, folder)
     monitor = _monitor_inputs(spark, data_dir, folder, follow, rule)
     if not follow:
         monitor.awaitTermination()
     decisions = spark.readStream.schema(DECISIONS_SCHEMA).parquet(decisions_folder(folder))
-    readings = partial(read_input, spark, data_dir, "meter_readings")
-    await_all(start_retraining(decisions, readings, holidays, store, folder, follow), monitor)
+    await_all(start_retraining(decisions, workspace, follow), monitor)
     results = ["n_train", "test_origin", "yhat", "n_test", "mae", "mape", "model_version"]
-    runs = with_test_results(store.runs.read().where(F.col("judged_at").isNotNull()))
+    runs = with_test_results(workspace.models.runs.read().where(F.col("judged_at").isNotNull()))
     return runs.select("property_id", "until_time", "judged_at", *results)

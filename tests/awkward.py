@@ -156,13 +156,13 @@ def _uploads(rng):
         return _mostly(rng, "8", *counts, chance=0.08)
 
     headers = [titles, titles[::-1], ["Note", *titles, "Note"], titles[1:], [*titles, "Day"]]
-    files = [("readings", ",", text) for text in ("", "\n", "﻿", "\na,b", ",".join(titles))]
+    files = [("readings", ",", text) for text in ("", "\n", "\ufeff", "\na,b", ",".join(titles))]
     for header in headers * 2:
         lines = [",".join(map(field, header)) for _ in range(1100 if len(files) == 5 else 30)]
         lines = [_mostly(rng, line, "", " ", line + ",", line[25:].replace('"', "")) for line in lines]
         first = ",".join(_mostly(rng, title, f'"{title}"') for title in header)
         text = rng.choice(["\n", "\r\n"]).join([first, *lines])
-        files.append(("readings", ",", rng.choice(["", "﻿"]) + text + rng.choice(["", "\n"])))
+        files.append(("readings", ",", rng.choice(["", "\ufeff"]) + text + rng.choice(["", "\n"])))
     files += [
         ("lab", ";", '"a;b";a;a;;t\r\n1;1.5;TRUE;;2024-03-31T03:00:00\r\n-2;NaN;false;"";\r\n1;2\r\n'),
         ("lab", ";", f"big;padded;late\n{'9' * 19}; 1;2024-01-01 24:00:00\n\n1e999;2;\n"),
