@@ -38,9 +38,8 @@ def serve_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     requests = read_input(spark, data_dir, "forecast_requests")
     workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "serve"))
-    store = workspace.forecasts
-    store.serve(requests, workspace.serving_tables(), store.next_token())
-    return serving.by_step(store.answers.read()).select(
+    workspace.forecasts.serve(requests, workspace.serving_tables())
+    return serving.by_step(workspace.forecasts.answers.read()).select(
         "request_id", "step", "property_id", "status", "ds", "yhat", "model_version"
     )
 

@@ -16,13 +16,14 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every successful, unregistered run its property's next version and a descriptor.
 
-    ``model_versions`` starts as a copy of the versions in ``forecast_models``. The result lists the
-    runs that have been added to it, so a rerun returns the same rows and registers nothing twice.
+    ``model_versions`` also keeps a copy of the versions in ``forecast_models``. The result lists
+    the runs added to those, so a rerun returns the same rows and registers nothing twice.
     """
     versions = ModelStore(spark, output_folder(spark, output_dir, "register")).versions
     unknown = F.lit(None).cast("string")
     inherited = read_or_empty(spark, data_dir, "forecast_models")
-    versions.append(inherited.withColumns({"model_uri": unknown, "descriptor": unknown}), "initial")
+    uncopied = inherited.join(versions.read(), "run_id", "left_anti")
+    versions.append(uncopied.withColumns({"model_uri": unknown, "descriptor": unknown}))
     versions.append(registry.register_runs(_runs(spark, data_dir), versions.read()))
     return versions.read().where(F.col("descriptor").isNotNull())
 

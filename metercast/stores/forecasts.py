@@ -30,15 +30,21 @@ class ForecastStore:
         self.rejected = Table(spark, f"{folder}/rejected_requests", f"{_REQUEST}, status string")
         self.replies = Table(spark, f"{folder}/replies", "request_id bigint, reply string")
 
-    def next_token(self) -> str:
-        """The token of the next batch run, or of the last one if that didn't finish."""
-        finished = min(len(table.tokens()) for table in (self.log, self.rejected, self.replies))
-        return f"serving-{finished + 1}"
+    def serve(
+        self, requests: DataFrame, tables: serving.ServingTables, token: str | None = None
+    ) -> None:
+        """Answer the requests that have no answer yet, and log them in the order received.
 
-    def serve(self, requests: DataFrame, tables: serving.ServingTables, token: str) -> None:
-        """Answer the requests that have no answer yet, and log them in the order received."""
+        Answers that an interrupted run has stored but not passed on are passed on first.
+        """
         if token not in self.answers.tokens():
             self.answers.append(serving.answer(self._unanswered(requests), tables), token)
+        passed_on = set(self.log.tokens()).intersection(self.rejected.tokens(), self.replies.tokens())
+        for stored in self.answers.tokens():
+            if stored not in passed_on:
+                self._pass_on(stored)
+
+    def _pass_on(self, token: str) -> None:
         answers, is_served = self.answers.read_write(token), F.col("status") == "ok"
         seq = (F.col("arrival_no") - 1) * HORIZON + F.col("step")
         predictions = serving.by_step(answers.where(is_served)).withColumn("seq", seq)

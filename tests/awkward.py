@@ -11,6 +11,7 @@ from tests.tables import INF, NAN, forecast, hour, model, outlook, reading, requ
 
 # Each property's first hour and the length of its history. One lies before 1970.
 HISTORIES = {1: (-400, 520), 2: (-90, 200), 3: (0, 30), 4: (-476_000, 420), 5: (-3000, 3100)}
+STATES = ["SUCCEEDED"] * 4 + ["RUNNING", "PENDING", "FAILED", "running"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:

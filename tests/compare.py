@@ -25,6 +25,12 @@ def records(result) -> list[dict]:
     return _arrow(result).to_pylist()
 
 
+def column(result, name: str, by: str | None = None) -> list:
+    """The values of one column, in the order of another if that is given."""
+    table = _arrow(result)
+    return (table.sort_by(by) if by else table)[name].to_pylist()
+
+
 def close(left, right) -> bool:
     """Equality that forgives the rounding of doubles, also inside lists."""
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
