@@ -29,7 +29,7 @@ def series_id() -> dict[str, Column]:
     }
 
 
-def series_text() -> Column:
-    """The labels as ``key=value``, sorted by key and joined by commas."""
-    pairs = F.transform(sorted_labels(), lambda entry: F.concat(entry.key, F.lit("="), entry.value))
+def series_text(entries: Column) -> Column:
+    """The :func:`sorted_labels` as ``key=value``, joined by commas."""
+    pairs = F.transform(entries, lambda entry: F.concat(entry.key, F.lit("="), entry.value))
     return F.array_join(pairs, ",")

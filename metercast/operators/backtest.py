@@ -34,6 +34,12 @@ _COLUMNS = (
 )
 
 
+def breaches(rule: RetrainRule, y: np.ndarray, yhat: np.ndarray) -> bool:
+    """Whether a forecast is beyond both limits. One with an hour missing (NaN) never is."""
+    error = np.abs(y - yhat)
+    return bool(rule.breached(error.mean(), 100 * (error / y.clip(min=EPSILON)).mean()))
+
+
 def walk_forward(
     days: DataFrame,
     holidays: Sequence[int],
@@ -65,9 +71,7 @@ def walk_forward(
                     gram = gram + design.gram(n_fitted, n_known[i])
                     (weights,), n_fitted, fitted_at = solve(gram, [penalty]), n_known[i], origin
                 yhat = weights.forecast(calendar[i], lags[i])
-                # A missing hour makes both errors NaN, which breaches nothing.
-                error = np.abs(yhat - measured[i])
-                fired = rule.breached(error.mean(), 100 * (error / measured[i].clip(EPSILON)).mean())
+                fired = breaches(rule, measured[i], yhat)
                 yield fitted_at * HOUR, yhat, fired
 
         shared = {

@@ -96,7 +96,7 @@ def reading_days_as_of(readings: DataFrame, moments: DataFrame, time: str) -> Da
     arrived = (
         with_day_and_slot(on_the_hour(readings), "ds")
         .withColumn("afternoon", F.col("slot") >= 12)
-        .join(materialize(incomplete), ["property_id", "day", "afternoon"])
+        .join(materialize(incomplete).hint("shuffle_hash"), ["property_id", "day", "afternoon"])
         .where(F.col("appended_at") <= F.col(time))
     )
     halves = begun.where(complete).unionByName(_half_days(arrived, moments.columns))

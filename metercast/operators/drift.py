@@ -78,7 +78,9 @@ def compare_features(
     counts = (
         _feature_values(samples, keys, features)
         .groupBy(*groups, "value")
-        .agg(_count_of(BASELINE_ROLE).alias("n_baseline"), _count_of(CURRENT_ROLE).alias("n_current"))
+        .agg(
+            _count_of(BASELINE_ROLE).alias("n_baseline"), _count_of(CURRENT_ROLE).alias("n_current")
+        )
     )
     sums = {"baseline": F.col("n_baseline"), "current": F.col("n_current")}
     return _test(running_sums(counts, groups, ["value"], sums), groups, significance)
@@ -100,8 +102,8 @@ def compare_weeks(
     dated = samples.withColumn("week_start", F.when(has_role(CURRENT_ROLE), monday))
     in_a_week = F.col("week_start").isNotNull()
     per_value = (
-        _feature_values(dated.where(in_a_week | has_role(BASELINE_ROLE)), [*keys, "week_start"], features)
-        .where(F.col("value").isNotNull())
+        _feature_values(dated, [*keys, "week_start"], features)
+        .where(F.col("value").isNotNull() & (in_a_week | has_role(BASELINE_ROLE)))
         .groupBy(*groups, "value", "week_start")
         .agg(F.count("*").alias("n"))
         .groupBy(*groups, "value")

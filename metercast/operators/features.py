@@ -42,9 +42,7 @@ def lag_samples(days: DataFrame) -> DataFrame:
 
 def with_seasonal_terms(df: DataFrame, time: str = "ds") -> DataFrame:
     """Add the ``yearly``, ``weekly`` and ``daily`` waves of a time, as arrays."""
-    terms = {
-        season.name: _snapped_array(waves("_micros", clock.HOUR, season), 1e-8) for season in SEASONS
-    }
+    terms = {s.name: _snapped_array(waves("_micros", clock.HOUR, s), 1e-8) for s in SEASONS}
     return df.withColumn("_micros", clock.micros(time)).withColumns(terms).drop("_micros")
 
 

@@ -1,0 +1,110 @@
+"""Letting a retrained model take over within a batch that spans several of its forecasts.
+
+Spark answers a batch with the models published before it. If one of those forecasts turns out
+bad, the later ones should have come from its successor, whose errors decide about the next
+retraining in turn. That chain is sequential, so it runs per property, on its hourly values.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metercast.functions.clock import HOUR, hour_number, micros
+from metercast.functions.errors import horizon_errors
+from metercast.operators.arrow_output import arrow_schema, to_table
+from metercast.operators.backtest import breaches
+from metercast.operators.ridge import STEPS, Measure, Weights, calendar_rows
+from metercast.operators.training import CANDIDATE_COLUMNS, best_candidate
+from metercast.session import spread
+from metercast.settings import HORIZON, RetrainRule
+
+_WALKED = (
+    "property_id bigint, origin timestamp_ntz, until_time timestamp_ntz, status string, "
+    f"model_version int, y array<double>, yhat array<double>, fired boolean, {CANDIDATE_COLUMNS}"
+)
+_OUTCOME = ("status", "model_version", "y", "yhat", "fired")
+
+
+class _Successor(NamedTuple):
+    """A model trained within the batch. Times are hours since 1970."""
+
+    live_from: int
+    version: int
+    trained_until: int
+    weights: Weights
+
+    def answer(self, forecast: dict, holidays: Sequence[int]) -> dict:
+        """The columns of the forecast that change when this model makes it."""
+        hours = forecast["origin"] + STEPS
+        calendar = calendar_rows(hours, forecast["temps"], self.trained_until, holidays)
+        yhat = self.weights.forecast(calendar, forecast["lags"], forecast["lowest"])
+        return {"model_version": self.version, "yhat": yhat}
+
+
+def _walk(
+    forecasts: list[dict], y: Measure, temp: Measure, holidays: Sequence[int], rule: RetrainRule
+) -> Iterator[dict]:
+    """Revise and judge the forecasts in place, and yield the trainings that they cause."""
+    cursor, highest = forecasts[0]["cursor"], forecasts[0]["highest_version"]
+    successors = []
+    for forecast in forecasts:
+        origin, until = forecast["origin"], forecast["origin"] + HORIZON
+        live = next((model for model in reversed(successors) if model.live_from <= origin), None)
+        if live and forecast["lags"] and live.live_from >= forecast["published"]:
+            forecast |= live.answer(forecast, holidays)
+        forecast |= {"y": y.exact(origin + STEPS), "fired": None}
+        if y.hours[-1] >= until:
+            forecast["fired"] = origin >= cursor and breaches(rule, forecast["y"], forecast["yhat"])
+        if forecast["fired"]:
+            cursor, run = until, best_candidate(y.until(until), temp.until(until), holidays)
+            yield run | {"until_time": until * HOUR}
+            if "trained_until" in run:
+                version, end = highest + len(successors) + 1, run["trained_until"] // HOUR
+                successors.append(_Successor(until, version, end, Weights.from_model(run)))
+
+
+def judge_and_retrain(
+    forecasts: DataFrame, days: DataFrame, holidays: Sequence[int], rule: RetrainRule
+) -> DataFrame:
+    """Judge each property's forecasts in order of origin, and retrain whenever one fires.
+
+    A forecast is judged once an actual has reached its ``until_time``. It fires if it starts at or
+    after the cursor, has all its actuals and breaches the limits. The model trained on the hours up
+    to then makes the later forecasts that come with their inputs, unless their own model has been
+    published later still.
+
+    Returns:
+        The forecasts, with ``fired`` null while they wait, and a row with ``n_train`` for each
+        training.
+    """
+    schema = arrow_schema(_WALKED)
+
+    def run(asked: pa.Table, series: pa.Table) -> pa.Table:
+        rows = asked.sort_by("origin").to_pylist()
+        y, temp = Measure.from_days(series, "y"), Measure.from_days(series, "temp")
+        if not rows or not len(y.hours):
+            return schema.empty_table()
+        owner = {"property_id": rows[0]["property_id"]}
+        tables = [to_table(schema, 1, owner | run) for run in _walk(rows, y, temp, holidays, rule)]
+        origins = np.array([row["origin"] for row in rows])
+        times = {"origin": origins * HOUR, "until_time": (origins + HORIZON) * HOUR}
+        outcomes = {name: [row[name] for row in rows] for name in _OUTCOME}
+        return pa.concat_tables([*tables, to_table(schema, len(rows), owner | times | outcomes)])
+
+    in_hours = forecasts.withColumns(
+        {
+            "origin": hour_number("origin"),
+            "published": micros("published_at") / HOUR,
+            "cursor": F.coalesce(micros("cursor_time") / HOUR, F.lit(-np.inf)),
+        }
+    ).drop("published_at", "cursor_time")
+    series = spread(days, ["property_id"]).groupBy("property_id")
+    grouped = in_hours.groupBy("property_id").cogroup(series)
+    measures = horizon_errors(F.when(F.col("fired").isNotNull(), F.col("y")), "yhat")
+    return grouped.applyInArrow(run, _WALKED).withColumns(
+        {"n_pairs": measures["n"], "mae": measures["mae"], "mape": measures["mape"]}
+    )

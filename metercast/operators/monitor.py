@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions import clock, errors
-from metercast.functions.numbers import finite
+from metercast.functions.numbers import bit, finite
 from metercast.operators.accuracy import is_pair, timeline
-from metercast.operators.ordering import tail, within_bounds
-from metercast.operators.readings import clean
+from metercast.operators.joins import within_bounds
+from metercast.operators.ordering import tail
+from metercast.operators.readings import clean, identified
 from metercast.session import materialize
 from metercast.settings import DEFAULT_RULE, HORIZON, RetrainRule
 
@@ -51,7 +52,7 @@ def _with_range(bounds: DataFrame, cursors: DataFrame) -> DataFrame:
 
 
 def pair_by_position(cleaned: DataFrame, log: DataFrame, n: int) -> DataFrame:
-    """Pair each property's last ``n`` readings with its last ``n`` log rows, whatever their hours."""
+    """Pair each property's last ``n`` readings and last ``n`` log rows, whatever their hours."""
     measured = tail(cleaned, _PROPERTY, ["ds", "seq"], n).select(
         "property_id", "from_end", F.col("ds").alias("actual_ds"), "y"
     )
@@ -61,10 +62,28 @@ def pair_by_position(cleaned: DataFrame, log: DataFrame, n: int) -> DataFrame:
     return measured.join(predicted, ["property_id", "from_end"])
 
 
+def _last_days(readings: DataFrame, ends: DataFrame, n_times: int) -> DataFrame:
+    """Per property, a short range (``start``, ``last_ds``] that has its last distinct times."""
+    newest_first = Window.partitionBy("property_id").orderBy(F.desc("day"))
+    # The newest day may reach beyond the range, so its hours aren't relied on.
+    n_since = F.sum("n_hours").over(newest_first) - F.first("n_hours").over(newest_first)
+    return (
+        identified(readings)
+        .groupBy("property_id", clock.day_number("ds").alias("day"))
+        .agg(F.bit_count(F.bit_or(bit(F.hour("ds")))).alias("n_hours"))
+        .join(ends, "property_id")
+        .where(F.col("day") <= clock.day_number("last_ds"))
+        .withColumn("n_later", n_since - F.col("n_hours"))
+        .where(F.col("n_later") < n_times)
+        .groupBy("property_id", "last_ds")
+        .agg(clock.from_micros(F.min("day") * clock.DAY - 1).alias("start"))
+    )
+
+
 def audit_alignment(readings: DataFrame, log: DataFrame, n: int = HORIZON) -> DataFrame:
     """The pairs by position at the end of each log, and the hours by which their sides differ."""
-    bounds = log_bounds(log)
-    reached = within_bounds(readings, "reading_time", bounds, until="last_ds", last_times=n)
+    ranges = materialize(_last_days(readings, log_bounds(log), n))
+    reached = within_bounds(readings, "reading_time", ranges, "start", "last_ds")
     return pair_by_position(clean(reached), log, n).withColumn(
         "shift_hours", clock.hours_between("actual_ds", "predicted_ds")
     )
@@ -100,10 +119,8 @@ def decide_by_position(
 ) -> DataFrame:
     """Judge each logged property on its last readings and log rows, paired by position."""
     ranges = materialize(_with_range(readiness(readings, log), cursors))
-    measured = materialize(
-        clean(within_bounds(readings, "reading_time", ranges, "cursor_time", "until_time"))
-        .drop("temp")
-    )
+    in_range = within_bounds(readings, "reading_time", ranges, "cursor_time", "until_time")
+    measured = materialize(clean(in_range).drop("temp"))
     predicted = within_bounds(log, "ds", ranges, after="cursor_time")
     gauges = (
         pair_by_position(measured, predicted, rule.window)
@@ -157,51 +174,43 @@ def decide_by_time(
     return _verdict(facts, "n_pairs", rule)
 
 
+def _events(readings: DataFrame, log: DataFrame) -> DataFrame:
+    """Each property's actuals and forecast ends from its ``first_cursor`` to its last actual."""
+    ends = log.select("property_id", "origin", clock.add_hours("origin", HORIZON).alias("ds"))
+    events = (
+        timeline(readings, log)
+        .where(F.col("y").isNotNull())
+        .select("property_id", "ds", "y", "yhat")
+        .unionByName(ends.distinct(), allowMissingColumns=True)
+    )
+    per_property = Window.partitionBy("property_id")
+    first_cursor = F.min(clock.add_hours("origin", 1)).over(per_property)
+    last_actual = F.max(F.when(F.col("y").isNotNull(), F.col("ds"))).over(per_property)
+    return events.withColumns({"first_cursor": first_cursor, "last_actual": last_actual}).where(
+        clock.in_slice("ds", F.col("first_cursor"), F.col("last_actual"))
+    )
+
+
 def forecast_outcomes(readings: DataFrame, log: DataFrame, window: int = HORIZON) -> DataFrame:
-    """For each logged origin whose day has been measured, all that no cursor can change.
+    """For each logged origin whose day has been measured, all that no later firing can change.
 
     That is ``mae`` and ``mape`` over the last ``window`` pairs up to its ``until_time``, and the
-    running ``pairs`` and ``actuals`` from the property's ``first_cursor`` to then. Counts since
-    any later cursor are differences of these.
+    running ``pairs`` and ``actuals`` since the property's ``first_cursor``, an hour after its first
+    origin. Counts since any later cursor are differences of these.
     """
-    ends = (
-        log.select("property_id", "origin")
-        .distinct()
-        .withColumn("ds", clock.add_hours("origin", HORIZON))
-    )
-    hours = timeline(readings, log).where(F.col("y").isNotNull())
-    events = (
-        hours.select("property_id", "ds", "y", "yhat")
-        .unionByName(ends, allowMissingColumns=True)
-        .withColumn("paired", is_pair())
-    )
     per_property = Window.partitionBy("property_id")
     so_far = per_property.orderBy("ds").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    measured, counts = F.col("y").isNotNull(), F.col("ds") > F.col("first_cursor")
-    counted = (
-        events.withColumns(
-            {
-                "first_cursor": F.min(clock.add_hours("origin", 1)).over(per_property),
-                "last_actual": F.max(F.when(measured, F.col("ds"))).over(per_property),
-            }
-        )
-        .where(counts & (F.col("ds") <= F.col("last_actual")))
-        .withColumns(
-            {
-                "actuals": F.count_if(measured).over(so_far),
-                "pairs": F.count_if("paired").over(so_far),
-            }
-        )
-        .where(F.col("paired") | F.col("origin").isNotNull())
-    )
     latest_pairs = per_property.orderBy("pairs").rangeBetween(1 - window, Window.currentRow)
+    counts = {"actuals": F.count("y").over(so_far), "pairs": errors.pair_count().over(so_far)}
+    gauges = {"mae": errors.mae().over(latest_pairs), "mape": errors.mape().over(latest_pairs)}
+    ends_forecast = F.col("origin").isNotNull()
     return (
-        counted.withColumns(
-            {"mae": errors.mae().over(latest_pairs), "mape": errors.mape().over(latest_pairs)}
-        )
-        .where(F.col("origin").isNotNull())
-        .withColumnRenamed("ds", "until_time")
-        .drop("y", "yhat", "paired", "last_actual")
+        _events(readings, log)
+        .withColumns(counts)
+        .where(is_pair() | ends_forecast)
+        .withColumns(gauges | {"until_time": F.col("ds")})
+        .where(ends_forecast)
+        .select("property_id", "origin", "until_time", "first_cursor", *counts, *gauges)
     )
 
 

@@ -7,7 +7,7 @@ from metercast.functions import clock, errors
 from metercast.functions.numbers import ceil_div, finite, is_finite, per_slot
 from metercast.operators.days import adjacent_days, with_day_and_slot
 from metercast.operators.grid import fill_with_mean, regular_grid
-from metercast.operators.ordering import as_of_origin, look_up
+from metercast.operators.joins import as_of_origin, look_up
 from metercast.operators.readings import identified
 from metercast.settings import HORIZON
 

@@ -47,12 +47,13 @@ def usable(readings: DataFrame) -> DataFrame:
 
 
 def first_arrivals(readings: DataFrame) -> DataFrame:
-    """The lowest ``seq`` of each property, time and raw consumption; non-finite measures are null."""
+    """The lowest ``seq`` of each property, time and raw consumption; non-finite counts as null."""
     return (
         identified(readings)
         .groupBy("property_id", "ds", finite("consumption").alias("consumption"))
         .agg(F.min("seq").alias("seq"), F.min_by(finite("temp_outside"), "seq").alias("temp"))
-        .select("seq", "property_id", "ds", floored("consumption").alias("y"), "temp", "consumption")
+        .withColumn("y", floored("consumption"))
+        .select("seq", "property_id", "ds", "y", "temp", "consumption")
     )
 
 

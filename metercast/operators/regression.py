@@ -24,7 +24,9 @@ _TOLERANCE = 1e-13
 _MAX_SWEEPS = 100_000
 
 
-def with_random_split(df: DataFrame, key: str, test_share: float = 0.25, seed: int = 0) -> DataFrame:
+def with_random_split(
+    df: DataFrame, key: str, test_share: float = 0.25, seed: int = 0
+) -> DataFrame:
     """Add ``split`` from a hash of the row's key, so that order and partitioning don't matter."""
     draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_SPLIT_RESOLUTION))
     is_test = draw < test_share * _SPLIT_RESOLUTION
@@ -61,7 +63,8 @@ def with_scaled(
         F.try_divide(finite(name) - F.col("centres")[i], F.col("spreads")[i])
         for i, name in enumerate(columns)
     ]
-    return df.join(scalers, list(keys), "left").select(*df.columns, F.array(*scaled).alias("scaled"))
+    joined = df.join(scalers, list(keys), "left")
+    return joined.select(*df.columns, F.array(*scaled).alias("scaled"))
 
 
 @dataclass(frozen=True)

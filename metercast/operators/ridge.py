@@ -40,6 +40,10 @@ _STEP_LAGS = np.arange(HORIZON)[:, None] + np.arange(N_LAGS)
 _LARGEST = 1e100
 
 
+def _among(values: np.ndarray, ascending: Sequence[int]) -> np.ndarray:
+    return np.searchsorted(ascending, values) < np.searchsorted(ascending, values, side="right")
+
+
 @dataclass(frozen=True)
 class Measure:
     """The known ``values`` of consumption or temperature at ascending ``hours`` since 1970."""
@@ -69,7 +73,7 @@ class Measure:
 
     def exact(self, hours: np.ndarray) -> np.ndarray:
         """Values at any hours, NaN where there is none."""
-        return np.where(np.isin(hours, self.hours), self.filled(hours), np.nan)
+        return np.where(_among(hours, self.hours), self.filled(hours), np.nan)
 
     def lags(self, origin: int) -> np.ndarray:
         """The 24 hours up to an origin, oldest first, with no look at later ones."""
@@ -86,13 +90,13 @@ class Measure:
 def calendar_rows(
     hours: np.ndarray, temps: np.ndarray, trend_start: float, holidays: Sequence[int]
 ) -> np.ndarray:
-    """The calendar terms of each hour, along a new last axis."""
+    """The calendar terms of each hour, along a new last axis. ``holidays`` have to ascend."""
     terms = [np.stack([np.ones(hours.shape), (hours - trend_start) / 24], axis=-1)]
     for _, period, order in SEASONS:
         turn = np.exp(2j * np.pi * (hours % period) / period)[..., None]
         # Read as pairs of floats, i·conj(turn^k) is the sine and the cosine of harmonic k.
         terms.append((1j * turn.repeat(order, axis=-1).cumprod(axis=-1).conj()).view(float))
-    terms.append(np.stack([np.isin(hours // 24, holidays), temps], axis=-1))
+    terms.append(np.stack([_among(hours // 24, holidays), temps], axis=-1))
     return np.concatenate(terms, axis=-1)
 
 
@@ -106,7 +110,8 @@ class Weights:
     @classmethod
     def from_model(cls, model: dict) -> "Weights":
         """Read a row of the model table, whose trend starts at ``trained_until``."""
-        return cls(np.hstack([model[name] for name in _NAMES]), np.array(model["lag_weights"]))
+        calendar = np.concatenate([model[name] for name in _NAMES], axis=None)
+        return cls(calendar, np.reshape(model["lag_weights"], (HORIZON, N_LAGS)))
 
     def to_model(self, trained_hours: int) -> dict:
         """Columns of the model table, for training that ended this long after the trend's start."""
@@ -115,10 +120,12 @@ class Weights:
         level = model["base_level"] + model["trend_slope"] * trained_hours / 24
         return model | {"base_level": level, "lag_weights": self.lags}
 
-    def forecast(self, calendar: np.ndarray, lags: np.ndarray) -> np.ndarray:
+    def forecast(
+        self, calendar: np.ndarray, lags: np.ndarray, floor: float = FORECAST_FLOOR
+    ) -> np.ndarray:
         """24 floored values from the hours' calendar rows and the origin's lags, oldest first."""
         values = calendar @ self.calendar + self.lags @ lags[::-1]
-        return np.where(values <= 0, FORECAST_FLOOR, values)
+        return np.where(values <= 0, floor, values)
 
     def from_every_origin(self, calendar: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """Each hour as predicted 1 to 24 hours ahead; NaN where one of a step's lags is."""

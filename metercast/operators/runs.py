@@ -27,7 +27,8 @@ def failed_metrics(
     """The sorted names of the metric columns that are null or beyond their threshold."""
 
     def holds(name):
-        return F.col(name) >= thresholds[name] if name in minima else F.col(name) <= thresholds[name]
+        value, threshold = F.col(name), thresholds[name]
+        return value >= threshold if name in minima else value <= threshold
 
     names = [F.when(holds(name), None).otherwise(F.lit(name)) for name in sorted(thresholds)]
     return F.array_compact(F.array(*names))
@@ -72,7 +73,7 @@ def final_epoch(runs: DataFrame) -> DataFrame:
     return (
         runs.select("run_id", "metrics", F.array_max(named.epoch_no).alias("epoch_no"))
         .select("run_id", "epoch_no", F.posexplode("metrics").alias("position", "entry"))
-        .where(F.col("entry.metric_name").isNotNull() & (F.col("entry.epoch_no") == F.col("epoch_no")))
+        .where("entry.metric_name IS NOT NULL AND entry.epoch_no = epoch_no")
         .groupBy(
             "run_id",
             F.concat(F.lit(TRAINING_PREFIX), "entry.metric_name").alias("metric_name"),

@@ -68,7 +68,7 @@ def score_linear(requests: DataFrame) -> DataFrame:
 
     def predict(vector):
         terms = F.transform(
-            vector, lambda value, i: model.weights[0][i] * (value - model.means[i]) / model.scales[i]
+            vector, lambda x, i: model.weights[0][i] * (x - model.means[i]) / model.scales[i]
         )
         return model.intercepts[0] + array_sum(terms)
 

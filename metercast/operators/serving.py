@@ -15,7 +15,7 @@ from metercast.functions import clock, payloads
 from metercast.functions.model import calendar_terms, interpolate, lag_terms
 from metercast.functions.numbers import floor_non_positive, per_slot, total
 from metercast.operators.days import adjacent_days, with_day_and_slot
-from metercast.operators.ordering import as_of_origin
+from metercast.operators.joins import as_of_origin
 from metercast.operators.outlooks import with_outlook
 from metercast.session import spread
 from metercast.settings import HORIZON, N_LAGS
@@ -85,14 +85,10 @@ def with_history(origins: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def with_live_model(origins: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``run_id``, ``model_version`` and ``age_hours`` of the model live at each origin."""
-    order, carry = ["published_at", "model_version", "run_id"], ["trained_until"]
-    return as_of_origin(origins, models, order, carry).select(
-        *origins.columns,
-        "run_id",
-        "model_version",
-        clock.hours_between("trained_until", "origin").alias("age_hours"),
-    )
+    """Add which model was live at each origin, and the ``age_hours`` of its training data."""
+    order = ["published_at", "model_version", "run_id"]
+    live = as_of_origin(origins, models, order, carry=["trained_until"])
+    return live.withColumn("age_hours", clock.hours_between("trained_until", "origin"))
 
 
 def check_inputs(origins: DataFrame, days: DataFrame, outlooks: DataFrame) -> DataFrame:
@@ -120,23 +116,20 @@ def for_requests(parsed: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def gather(origins: DataFrame, tables: ServingTables) -> DataFrame:
-    """Each question with its history, its outlook, its live model and its final ``status``."""
+    """Each question with its outlook, its live model, its final ``status`` and gapless ``lags``."""
     checked = with_live_model(check_inputs(origins, tables.days, tables.outlooks), tables.models)
-    no_model = (F.col("status") == "ok") & F.col("run_id").isNull()
-    return checked.withColumn("status", F.when(no_model, "no_model").otherwise(F.col("status")))
+    sufficient = F.col("status") == "ok"
+    status = F.when(sufficient & F.col("run_id").isNull(), "no_model").otherwise(F.col("status"))
+    filled = F.when(sufficient & (F.col("n_observed") < N_LAGS), interpolate(F.col("lags")))
+    return checked.withColumns({"status": status, "lags": F.coalesce(filled, "lags")})
 
 
 def with_weights(gathered: DataFrame, models: DataFrame) -> DataFrame:
-    """Add the model's weights to the questions that are ``ok``, and fill the gaps in their lags."""
+    """Add the model's weights to the questions that are ``ok``."""
     served = F.col("status") == "ok"
     chosen = {name: F.when(served, F.col(name)) for name in ("run_id", "model_version")}
     weights = models.drop("model_version", "published_at", "trained_until")
-    has_gaps = served & (F.col("n_observed") < N_LAGS)
-    return (
-        spread(gathered.withColumns(chosen), _MODEL)
-        .join(weights, _MODEL, "left")
-        .withColumn("lags", F.when(has_gaps, interpolate(F.col("lags"))).otherwise(F.col("lags")))
-    )
+    return spread(gathered.withColumns(chosen), _MODEL).join(weights, _MODEL, "left")
 
 
 def components(inputs: DataFrame, keys: Sequence[str], holidays: Sequence[int]) -> DataFrame:
@@ -156,18 +149,21 @@ def components(inputs: DataFrame, keys: Sequence[str], holidays: Sequence[int])
     )
 
 
-def answer(parsed: DataFrame, tables: ServingTables) -> DataFrame:
-    """One row per request with its ``status`` and, if ``ok``, 24 ``yhat`` and a model version."""
+def forecast(gathered: DataFrame, tables: ServingTables) -> DataFrame:
+    """Each gathered question's ``status`` and, if that is ``ok``, 24 ``yhat`` and their version."""
     keys = [*_MODEL, "origin", "status", "model_version"]
-    inputs = with_weights(gather(questions(parsed), tables), tables.models)
-    answers = (
-        components(inputs, [*keys, "lowest"], tables.holidays)
+    return (
+        components(with_weights(gathered, tables.models), [*keys, "lowest"], tables.holidays)
         .withColumn("yhat", floor_non_positive("unfloored", F.col("lowest")))
         .groupBy(*keys)
         .agg(per_slot("max(if(step - 1 = {slot}, yhat, null))", HORIZON).alias("yhat"))
         .withColumn("yhat", F.when(F.col("status") == "ok", F.col("yhat")))
     )
-    return for_requests(parsed, answers).drop("from_date", "run_id")
+
+
+def answer(origins: DataFrame, tables: ServingTables) -> DataFrame:
+    """Gather what the questions need, and forecast."""
+    return forecast(gather(origins, tables), tables)
 
 
 def by_step(answers: DataFrame, values: str = "yhat") -> DataFrame:
@@ -183,7 +179,7 @@ def by_step(answers: DataFrame, values: str = "yhat") -> DataFrame:
 
 
 def lookback_rows(origins: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Each question's past 24 hours, one per row, from its first to its last hour with a reading."""
+    """Each question's past 24 hours as rows, from its first to its last hour with a reading."""
     per_question = Window.partitionBy(*QUESTION)
     back = F.col("hours_back")
     read = F.when(F.col("n_rows").isNotNull(), back)
@@ -203,7 +199,7 @@ def with_reply(answers: DataFrame) -> DataFrame:
     """Add the JSON ``reply`` for the ``yhat`` of the hours after ``origin``."""
     points = F.transform(
         "yhat",
-        lambda value, i: F.struct(clock.add_hours("origin", i + 1).alias("ds"), value.alias("yhat")),
+        lambda y, i: F.struct(clock.add_hours("origin", i + 1).alias("ds"), y.alias("yhat")),
     )
     return answers.withColumn("reply", payloads.reply(points))
 

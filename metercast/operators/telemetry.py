@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions import clock
-from metercast.functions.labels import series_id, sorted_labels
+from metercast.functions.labels import series_id, series_text, sorted_labels
 from metercast.functions.numbers import ceil_div, floor_div, is_finite
 
 SCRAPE_INTERVAL = 15 * clock.SECOND
@@ -42,7 +42,7 @@ def latest_time(samples: DataFrame) -> Column:
 
 
 def points(samples: DataFrame, **dimensions: Column) -> DataFrame:
-    """The finite samples as series key, name, ``dimensions`` of the series, ``time`` and ``value``."""
+    """The finite samples as ``time`` and ``value``, with their series' key and ``dimensions``."""
     return samples.where(is_finite("sample_value")).select(
         *(column.alias(name) for name, column in (series_id() | dimensions).items()),
         "metric_name",
@@ -51,12 +51,23 @@ def points(samples: DataFrame, **dimensions: Column) -> DataFrame:
     )
 
 
+def with_series_text(df: DataFrame, samples: DataFrame) -> DataFrame:
+    """Add each row's labels as text, in ``series``. It is built just once per series."""
+    names = (
+        samples.select(*(key.alias(name) for name, key in series_id().items()), sorted_labels())
+        .toDF(*SERIES, "entries")
+        .distinct()
+        .select(*SERIES, series_text(F.col("entries")).alias("series"))
+    )
+    return df.join(names, SERIES)
+
+
 def _series_columns(series_points: DataFrame) -> list[str]:
     return [name for name in series_points.columns if name not in ("time", "value")]
 
 
 def _in_blocks(slots: DataFrame, last_slot: Column) -> DataFrame:
-    """Repeat each row for every ``block`` of ticks from its ``slot`` to the last that it affects."""
+    """Repeat each row for every ``block`` of ticks from its ``slot`` to the last it affects."""
     blocks = F.sequence(floor_div("slot", _TICKS_PER_BLOCK), floor_div(last_slot, _TICKS_PER_BLOCK))
     return slots.withColumn("block", F.explode(blocks))
 

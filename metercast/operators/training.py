@@ -4,7 +4,8 @@ The input is packed by day, so a task gets 365 short rows per year of a property
 many raw readings there were, and properties are fitted in parallel.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from metercast.functions.errors import EPSILON, horizon_errors
 from metercast.functions.numbers import floor_non_positive
 from metercast.operators.arrow_output import arrow_schema, to_table
 from metercast.operators.days import reading_days
-from metercast.operators.ordering import head, tail
+from metercast.operators.ordering import tail
 from metercast.operators.ridge import REACH, STEPS, Design, Measure, Weights, calendar_rows, solve
 from metercast.settings import (
     DAY_START_HOUR,
@@ -33,35 +34,72 @@ from metercast.sources.schemas import MODEL_WEIGHTS
 PENALTIES = (2.0, 5.0, 10.0, 25.0, 60.0)
 DEFAULT_PENALTY = 10.0
 
-_FIT_COLUMNS = (
-    "n_train bigint, candidate int, penalty double, trained_until timestamp_ntz, "
-    f"{MODEL_WEIGHTS}, train_mae double, train_mape double"
+# The held-out forecasts, and how many actuals after the training ones each may look back on.
+_HOLDOUTS = {"valid": N_LAGS, "test": VALID_SIZE}
+
+FIT_COLUMNS = (
+    f"n_train bigint, penalty double, trained_until timestamp_ntz, {MODEL_WEIGHTS}, "
+    "train_mae double, train_mape double"
 )
-_HOLDOUT_COLUMNS = (
-    "{0}_origin timestamp_ntz, {0}_lags array<double>, {0}_temps array<double>, "
-    "{0}_y array<double>, {0}_yhat array<double>"
+CANDIDATE_COLUMNS = f"{FIT_COLUMNS}, candidate int, last_actual timestamp_ntz" + "".join(
+    f", {part}_origin timestamp_ntz, {part}_lags array<double>, {part}_temps array<double>, "
+    f"{part}_y array<double>, {part}_yhat array<double>"
+    for part in _HOLDOUTS
 )
 
 
-def _fit(y: Measure, temp: Measure, holidays, penalties) -> tuple[list[Weights], dict]:
-    """One fit per penalty, and the columns that describe them."""
+def _fit(
+    y: Measure, temp: Measure, holidays: Sequence[int], penalties: Sequence[float]
+) -> tuple[list[Weights], dict]:
+    """One fit per penalty, and their ``FIT_COLUMNS``: a list with a value for each, or a scalar."""
     design = Design(y, temp, holidays)
     fits = solve(design.gram(), penalties)
     errors = design.daily_errors(fits, DAY_START_HOUR)
     models = [fit.to_model(y.hours[-1] - y.hours[0]) for fit in fits]
     return fits, {
-        "n_train": len(y.hours),
-        "candidate": np.arange(len(fits)) + 1,
-        "penalty": penalties,
+        "n_train": [len(y.hours)] * len(fits),
+        "penalty": list(penalties),
         "trained_until": y.hours[-1] * clock.HOUR,
         **{name: [model[name] for model in models] for name in models[0]},
-        "train_mae": errors.mean(axis=1),
-        "train_mape": 100 * (errors / y.values.clip(min=EPSILON)).mean(axis=1),
+        "train_mae": list(errors.mean(axis=1)),
+        "train_mape": list(100 * (errors / y.values.clip(min=EPSILON)).mean(axis=1)),
     }
 
 
-def _per_series(days: DataFrame, keys: Sequence[str], columns: str, work) -> DataFrame:
-    """Run ``work(y, temp) -> (n_rows, columns)`` on every series that has an actual."""
+def _candidates(y: Measure, temp: Measure, holidays: Sequence[int]) -> dict:
+    """The ``CANDIDATE_COLUMNS`` of one series."""
+    n_train = max(len(y.hours) - VALID_SIZE - TEST_SIZE, 0)
+    if n_train < MIN_TRAIN_SIZE:
+        return {"n_train": [n_train]}
+    fits, columns = _fit(y.until(y.hours[n_train - 1]), temp, holidays, PENALTIES)
+    for part, n_seen in _HOLDOUTS.items():
+        origin = y.hours[n_train + n_seen - 1]
+        lags, temps = y.lags(origin), temp.filled(origin + STEPS)
+        calendar = calendar_rows(origin + STEPS, temps, y.hours[0], holidays)
+        columns |= {
+            f"{part}_origin": origin * clock.HOUR,
+            f"{part}_lags": [lags] * len(fits),
+            f"{part}_temps": [temps] * len(fits),
+            f"{part}_y": [y.exact(origin + STEPS)] * len(fits),
+            f"{part}_yhat": [fit.forecast(calendar, lags) for fit in fits],
+        }
+    numbers = list(range(1, len(fits) + 1))
+    return columns | {"candidate": numbers, "last_actual": y.hours[-1] * clock.HOUR}
+
+
+def best_candidate(y: Measure, temp: Measure, holidays: Sequence[int]) -> dict:
+    """The ``CANDIDATE_COLUMNS`` of just the candidate that :func:`mark_chosen` would mark."""
+    columns, best = _candidates(y, temp, holidays), 0
+    if "valid_y" in columns:
+        errors = np.abs(np.subtract(columns["valid_y"], columns["valid_yhat"]))
+        best = np.nansum(errors, axis=1).argmin()
+    return {name: [v[best]] if isinstance(v, list) else v for name, v in columns.items()}
+
+
+def _per_series(
+    days: DataFrame, keys: Sequence[str], columns: str, work: Callable[[Measure, Measure], dict]
+) -> DataFrame:
+    """Run ``work`` on the consumption and temperature of every series that has an actual."""
     ddl = f"{days.select(*keys).schema.toNullable().toDDL()}, {columns}"
     schema = arrow_schema(ddl)
 
@@ -69,8 +107,9 @@ def _per_series(days: DataFrame, keys: Sequence[str], columns: str, work) -> Dat
         y = Measure.from_days(series, "y")
         if not len(y.hours):
             return schema.empty_table()
-        n_rows, result = work(y, Measure.from_days(series, "temp"))
-        return to_table(schema, n_rows, {key: series[key].to_numpy()[0] for key in keys} | result)
+        result = work(y, Measure.from_days(series, "temp"))
+        result |= {key: series[key].to_numpy()[0] for key in keys}
+        return to_table(schema, len(result["n_train"]), result)
 
     return days.groupBy(*keys).applyInArrow(run, ddl)
 
@@ -80,70 +119,46 @@ def fit_whole_history(
 ) -> DataFrame:
     """One model per property, fitted on all of its actuals, with its training errors."""
 
-    def work(y, temp):
-        return 1, _fit(y, temp, holidays, [penalty])[1]
+    def fit(y, temp):
+        return _fit(y, temp, holidays, [penalty])[1]
 
-    return _per_series(days, ["property_id"], _FIT_COLUMNS, work).drop("candidate")
+    return _per_series(days, ["property_id"], FIT_COLUMNS, fit)
 
 
-def fit_candidates(
-    days: DataFrame,
-    holidays: Sequence[int],
-    keys: Sequence[str] = ("property_id",),
-    penalties: Sequence[float] = PENALTIES,
-) -> DataFrame:
-    """Fit a model per penalty on each series' training actuals and forecast the held-out hours.
-
-    The last 24 actuals are for testing and the 48 before for validation. Each ``valid_`` and
-    ``test_`` forecast comes with its inputs, actuals and errors. A series that is too short to
-    train gives one row with nothing but ``n_train``.
-    """
-
-    def work(y, temp):
-        n_train = max(len(y.hours) - VALID_SIZE - TEST_SIZE, 0)
-        if n_train < MIN_TRAIN_SIZE:
-            return 1, {"n_train": n_train}
-        fits, columns = _fit(y.until(y.hours[n_train - 1]), temp, holidays, penalties)
-        for part, n_seen in (("valid", N_LAGS), ("test", VALID_SIZE)):
-            origin = y.hours[n_train + n_seen - 1]
-            lags, temps = y.lags(origin), temp.filled(origin + STEPS)
-            calendar = calendar_rows(origin + STEPS, temps, y.hours[0], holidays)
-            columns |= {
-                f"{part}_origin": origin * clock.HOUR,
-                f"{part}_lags": [lags] * len(fits),
-                f"{part}_temps": [temps] * len(fits),
-                f"{part}_y": [y.exact(origin + STEPS)] * len(fits),
-                f"{part}_yhat": [fit.forecast(calendar, lags) for fit in fits],
-            }
-        return len(fits), columns | {"last_actual": y.hours[-1] * clock.HOUR}
-
-    parts = ("valid", "test")
-    ddl = ", ".join([_FIT_COLUMNS, "last_actual timestamp_ntz", *map(_HOLDOUT_COLUMNS.format, parts)])
-    return _per_series(days, keys, ddl, work).withColumns(
+def with_holdout_errors(candidates: DataFrame) -> DataFrame:
+    """Add the count and the errors of the ``valid_`` and the ``test_`` forecast."""
+    return candidates.withColumns(
         {
             f"{part}_{name}": measure
-            for part in parts
+            for part in _HOLDOUTS
             for name, measure in horizon_errors(f"{part}_y", f"{part}_yhat").items()
         }
     )
 
 
-def _by_validation() -> list:
-    return [F.asc_nulls_last("valid_mae"), "candidate"]
+def fit_candidates(days: DataFrame, holidays: Sequence[int]) -> DataFrame:
+    """Fit a model per penalty on each property's training actuals and forecast the held-out hours.
+
+    The last 24 actuals are for testing and the 48 before for validation. Each ``valid_`` and
+    ``test_`` forecast comes with its inputs, actuals and errors. A series that is too short to
+    train gives one row with nothing but ``n_train``.
+    """
+    fit = partial(_candidates, holidays=holidays)
+    return with_holdout_errors(_per_series(days, ["property_id"], CANDIDATE_COLUMNS, fit))
 
 
-def mark_chosen(candidates: DataFrame, keys: Sequence[str] = ("property_id",)) -> DataFrame:
+def mark_chosen(candidates: DataFrame) -> DataFrame:
     """Add ``chosen``: true for the lowest validation error, then the least regularisation."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*_by_validation()))
-    return candidates.withColumn("chosen", place == 1)
+    ranking = Window.partitionBy("property_id").orderBy(F.asc_nulls_last("valid_mae"), "candidate")
+    return candidates.withColumn("chosen", F.row_number().over(ranking) == 1)
 
 
 def train(
     days: DataFrame, holidays: Sequence[int], keys: Sequence[str] = ("property_id",)
 ) -> DataFrame:
-    """Each series' best row of :func:`fit_candidates`."""
-    candidates = fit_candidates(days, holidays, keys)
-    return head(candidates, keys, _by_validation(), 1, "place").drop("place")
+    """Like :func:`fit_candidates`, but only each series' chosen candidate leaves its task."""
+    fit = partial(best_candidate, holidays=holidays)
+    return with_holdout_errors(_per_series(days, keys, CANDIDATE_COLUMNS, fit))
 
 
 def train_requested(readings: DataFrame, requests: DataFrame, holidays: Sequence[int]) -> DataFrame:

@@ -24,7 +24,8 @@ _TRAFFIC = f"""{_sum("container_network_receive_bytes_total")} AS received,
 FORECAST_HEALTH_DASHBOARD = f"""
 WITH {at_ticks(15)}
 SELECT tick, scope, if(scope = 'all', '', {label("instance")}) AS instance,
-       {_sum("model_mae")} AS mae, {_sum("model_mape")} AS mape, {_sum("retrain_total")} AS retrains,
+       {_sum("model_mae")} AS mae, {_sum("model_mape")} AS mape,
+       {_sum("retrain_total")} AS retrains,
        {_red_from("mae", 0.05)} AS mae_band, {_red_from("mape", 20)} AS mape_band
 FROM (SELECT *, unnest(['all', 'instance']) AS scope FROM held)
 GROUP BY 1, 2, 3 HAVING coalesce(mae, mape, retrains) IS NOT NULL

@@ -29,8 +29,8 @@ tests AS (
     SELECT {keys}, n AS n_reference, m AS n_current, ks_stat,
            CASE WHEN ks_stat = 0 THEN 1 WHEN p < 1e-12 THEN 0 ELSE p END AS p_value,
            p_value < 0.05 AS drifted
-    FROM (SELECT *, 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * pow(ks_stat, 2) * n * m / (n + m))
-                                  FOR k IN range(1, 5000)]) AS p
+    FROM (SELECT *, pow(ks_stat, 2) * n * m / (n + m) AS x,
+                 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * x) FOR k IN range(1, 5000)]) AS p
           FROM distances)
 )"""
 

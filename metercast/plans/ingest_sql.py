@@ -24,7 +24,9 @@ lines AS (
                  generate_subscripts(texts, 1) AS line_no FROM split)
 ),
 headers AS (SELECT upload_id, line AS header_line, fields AS header FROM lines WHERE line_no = 1),
-data_lines AS (SELECT * FROM lines JOIN headers USING (upload_id) WHERE line_no > 1 AND line <> '')"""
+data_lines AS (
+    SELECT * FROM lines JOIN headers USING (upload_id) WHERE line_no > 1 AND line <> ''
+)"""
 
 PARSED_LINES = rf"""{_LINES},
 bound AS (
@@ -35,11 +37,13 @@ bound AS (
 ),
 judged AS (
     SELECT *, CASE
-        WHEN list_bool_or([len([h FOR h IN header IF h = n]) <> 1 FOR n IN titles]) THEN 'bad_header'
+        WHEN list_bool_or([len([h FOR h IN header IF h = n]) <> 1 FOR n IN titles])
+        THEN 'bad_header'
         WHEN len(fields) <> len(header) THEN 'bad_shape'
         WHEN {_is_time("v[1]")}
              AND list_bool_and([m IN ('', 'NA', 'NaN') OR regexp_full_match(m, '{_DECIMAL}')
-                                AND coalesce(isfinite(try_cast(m AS DOUBLE)), false) FOR m IN v[2:3]])
+                                AND coalesce(isfinite(try_cast(m AS DOUBLE)), false)
+                                FOR m IN v[2:3]])
              AND list_bool_and([regexp_full_match(n, '[0-9]{{1,18}}(\.0)?') FOR n IN v[4:8]])
         THEN 'ok' ELSE 'bad_value' END AS status
     FROM bound
@@ -64,7 +68,8 @@ appended AS (SELECT property_id, ds, y FROM parsed_lines WHERE status = 'ok'),
 combined AS (SELECT *, false AS added FROM stored UNION ALL SELECT *, true FROM appended),
 unseen AS (SELECT * FROM appended EXCEPT SELECT * FROM stored),
 conflicts AS (
-    SELECT property_id, ds FROM combined GROUP BY ALL HAVING bool_or(added) AND count(DISTINCT y) > 1
+    SELECT property_id, ds FROM combined
+    GROUP BY ALL HAVING bool_or(added) AND count(DISTINCT y) > 1
 )
 SELECT property_id, count(*) FILTER (NOT added) AS n_stored, count(*) FILTER (added) AS n_appended,
        (SELECT count(*) FROM unseen u WHERE u.property_id = c.property_id) AS n_new,

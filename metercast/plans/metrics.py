@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.functions.clock import MINUTE
-from metercast.functions.labels import label, series_text
+from metercast.functions.labels import label, series_text, sorted_labels
 from metercast.operators import telemetry
 from metercast.operators.dashboards import WORKING_SET, is_pod_container, is_whole_node
 from metercast.sources.inputs import read_input
@@ -24,7 +24,7 @@ def select_metrics(spark: SparkSession, data_dir: str, metric: str = WORKING_SET
         "no_image": label("image") == "",
     }
     return telemetry.select(telemetry.named(_samples(spark, data_dir), metric), selectors).select(
-        "selector", series_text().alias("series"), "ts", "sample_value"
+        "selector", series_text(sorted_labels()).alias("series"), "ts", "sample_value"
     )
 
 
@@ -57,9 +57,9 @@ def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_and_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every series on a 15-second grid, holding its last value until that goes stale."""
     samples = _samples(spark, data_dir)
-    points = telemetry.points(samples, series=series_text())
+    points = telemetry.points(samples)
     held = telemetry.held_values(points, telemetry.SCRAPE_INTERVAL, telemetry.latest_time(samples))
-    return held.select(
+    return telemetry.with_series_text(held, samples).select(
         "metric_name", "series", "tick", F.col("value").alias("held_value"), "sample_ts"
     )
 
@@ -70,8 +70,9 @@ def counter_rates(
     """Compute every counter's rate over trailing windows each minute, allowing for resets."""
     samples = _samples(spark, data_dir)
     counters = samples.where(F.col("metric_name").endswith("_total"))
-    points = telemetry.points(counters, series=series_text())
-    return telemetry.rates(points, MINUTE, telemetry.latest_time(samples), window_minutes).select(
+    points = telemetry.points(counters)
+    rates = telemetry.rates(points, MINUTE, telemetry.latest_time(samples), window_minutes)
+    return telemetry.with_series_text(rates, counters).select(
         "metric_name",
         "series",
         F.col("window").alias("window_minutes"),

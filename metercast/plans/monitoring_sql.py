@@ -71,7 +71,8 @@ FROM (SELECT property_id, count(*) AS n_logged, arg_min(ds, seq) AS first_ds,
 
 ALIGNMENT_AUDIT = f"""
 WITH {CLEANED}, {_RANGES}
-SELECT property_id, from_end, a.ds AS actual_ds, y, p.ds AS predicted_ds, {finite("p.yhat")} AS yhat,
+SELECT property_id, from_end, a.ds AS actual_ds, y,
+       p.ds AS predicted_ds, {finite("p.yhat")} AS yhat,
        {hours("a.ds", "p.ds")} AS shift_hours
 FROM {_from_end("cleaned", "ds <= until_time", "ds DESC, seq DESC")} a
 JOIN {_from_end("prediction_log", "true", "seq DESC")} p USING (property_id, from_end)
@@ -110,7 +111,7 @@ walk AS (
     UNION ALL
     SELECT max_mae, max_mape, property_id, turn, origin, cursor_time, until_time, n_pairs,
            CASE WHEN n_pairs >= 24 THEN mae END, CASE WHEN n_pairs >= 24 THEN mape END,
-           n_pairs >= 24 AND mae > max_mae AND mape > max_mape AND n_pairs >= 0.01 * n_actuals AS hit,
+           n_pairs >= greatest(24, 0.01 * n_actuals) AND mae > max_mae AND mape > max_mape AS hit,
            retrains + hit::INT, CASE WHEN hit THEN until_time ELSE cursor_time END
     FROM (SELECT o.*, max_mae, max_mape, retrains, next_cursor AS cursor_time,
                  {since_cursor("pairs")} AS n_pairs, {since_cursor("actuals")} AS n_actuals
@@ -127,7 +128,8 @@ FROM walk WHERE turn > 0
 RETRAIN_LIMIT_SWEEP = f"""
 WITH {_replay("0.025, 0.05, 0.1", "10, 20, 30")}
 SELECT max_mae, max_mape, count(turn) AS n_origins, count(mae) AS n_judged,
-       count(*) FILTER (fired) AS n_fired, count(DISTINCT property_id) FILTER (fired) AS n_properties,
+       count(*) FILTER (fired) AS n_fired,
+       count(DISTINCT property_id) FILTER (fired) AS n_properties,
        coalesce(max(retrains), 0) AS max_retrains
 FROM limits LEFT JOIN (SELECT * FROM walk WHERE turn > 0) USING (max_mae, max_mape) GROUP BY ALL
 """

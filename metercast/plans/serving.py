@@ -1,5 +1,7 @@
 """The forecast service as a batch job, and reports on each of its steps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from metercast.functions.clock import add_hours
 from metercast.operators import outlooks, serving
 from metercast.operators.days import actual_days
 from metercast.operators.features import holiday_days
-from metercast.operators.ordering import look_up
+from metercast.operators.joins import look_up
 from metercast.operators.readings import hourly_values
 from metercast.operators.serving import QUESTION
 from metercast.session import materialize, output_folder
@@ -38,7 +40,7 @@ def serve_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     requests = read_input(spark, data_dir, "forecast_requests")
     workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "serve"))
-    workspace.forecasts.serve(requests, workspace.serving_tables())
+    workspace.forecasts.serve(requests, partial(serving.answer, tables=workspace.serving_tables()))
     return serving.by_step(workspace.forecasts.answers.read()).select(
         "request_id", "step", "property_id", "status", "ds", "yhat", "model_version"
     )

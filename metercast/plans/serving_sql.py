@@ -4,7 +4,7 @@ from metercast.plans.shared_sql import ACTUALS, MODEL_TERMS, MODEL_VALUE, finite
 
 _REQUESTS = r"""bodies AS (
     SELECT request_id, property_id,
-           CASE WHEN json_type(sent) = 'VARCHAR' THEN try_cast(sent ->> '$' AS JSON) ELSE sent END AS body
+           if(json_type(sent) = 'VARCHAR', try_cast(sent ->> '$' AS JSON), sent) AS body
     FROM (SELECT DISTINCT *, try_cast(payload AS JSON) AS sent FROM forecast_requests)
 ),
 dates AS (
@@ -45,7 +45,8 @@ validated AS (
                    WHEN n_outlook < 24 THEN 'no_regressor' ELSE 'ok' END AS status
     FROM (SELECT request_id, property_id, origin, count(ds)::INT AS n_observed,
                  coalesce({hours("min(ds)", "max(ds)")} + 1, 0)::INT AS span_hours,
-                 (SELECT count(temp)::INT FROM frames f WHERE f.request_id = r.request_id) AS n_outlook
+                 (SELECT count(temp)::INT FROM frames f WHERE f.request_id = r.request_id)
+                     AS n_outlook
           FROM requests r LEFT JOIN observed USING (request_id)
           GROUP BY request_id, property_id, origin)
 )"""

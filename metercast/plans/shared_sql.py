@@ -86,7 +86,8 @@ points AS (
     SELECT metric_name, labels, ts, max(sample_value) AS v
     FROM samples WHERE isfinite(sample_value) GROUP BY ALL
 )"""
-SERIES_TEXT = "coalesce(array_to_string([e.key || '=' || e.value FOR e IN map_entries(labels)], ','), '')"
+SERIES_TEXT = """coalesce(
+    array_to_string([e.key || '=' || e.value FOR e IN map_entries(labels)], ','), '')"""
 IS_POD = f"{label('image')} <> '' AND starts_with({label('name')}, 'k8s_')"
 
 
@@ -95,7 +96,7 @@ def at_ticks(seconds: int, window_minutes: str = "1") -> str:
     return f"""{SAMPLES},
 reached AS (
     SELECT *, time_bucket(INTERVAL {seconds} SECOND, ts)
-              + to_seconds({seconds} * unnest(range(greatest(5, {window_minutes}) * 60 // {seconds} + 1)))
+              + to_seconds(unnest(range(0, greatest(5, {window_minutes}) * 60 + 1, {seconds})))
               AS tick
     FROM points
 ),

@@ -51,7 +51,8 @@ SELECT request_id, pos, run_id, status, scores[1] AS prediction FROM scored WHER
 
 CLASSIFY_INSTANCES = f"""
 WITH {_SCORED}
-SELECT request_id, pos, run_id, status, list_position(scores, list_max(scores)) - 1 AS predicted_class,
+SELECT request_id, pos, run_id, status,
+       list_position(scores, list_max(scores)) - 1 AS predicted_class,
        list_max(scores) AS score
 FROM scored WHERE classifies
 """

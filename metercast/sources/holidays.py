@@ -36,7 +36,8 @@ def _easter(year: Column) -> Column:
     correction = century - floor_div(century, 4) - floor_div(8 * century + 13, 25)
     days = (19 * cycle + 15 + correction) % 30
     days -= ((days == 29) | ((days == 28) & (cycle > 10))).cast("int")
-    return F.next_day(F.date_add(F.make_date(year, F.lit(3), F.lit(21)), days.cast("int")), "Sunday")
+    full_moon = F.date_add(F.make_date(year, F.lit(3), F.lit(21)), days.cast("int"))
+    return F.next_day(full_moon, "Sunday")
 
 
 def finnish_holidays(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:

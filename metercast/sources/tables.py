@@ -62,8 +62,8 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table, for readers that don't use this class."""
-        last_replaced = max((i for i, write in enumerate(self._writes) if write.replaces), default=0)
-        return [write.folder for write in self._writes[last_replaced:]]
+        start = max((i for i, write in enumerate(self._writes) if write.replaces), default=0)
+        return [write.folder for write in self._writes[start:]]
 
     def read(self) -> DataFrame:
         """The table as it is now; empty if it is missing. Later writes don't change the result."""

@@ -1,5 +1,7 @@
 """What the forecast service has answered."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +33,21 @@ class ForecastStore:
         self.replies = Table(spark, f"{folder}/replies", "request_id bigint, reply string")
 
     def serve(
-        self, requests: DataFrame, tables: serving.ServingTables, token: str | None = None
+        self,
+        requests: DataFrame,
+        answer: Callable[[DataFrame], DataFrame],
+        token: str | None = None,
     ) -> None:
-        """Answer the requests that have no answer yet, and log them in the order received.
+        """Have the questions of new requests answered, and log the answers in the order received.
 
         Answers that an interrupted run has stored but not passed on are passed on first.
         """
         if token not in self.answers.tokens():
-            self.answers.append(serving.answer(self._unanswered(requests), tables), token)
-        passed_on = set(self.log.tokens()).intersection(self.rejected.tokens(), self.replies.tokens())
+            parsed = self._unanswered(requests)
+            answers = answer(serving.questions(parsed))
+            self.answers.append(serving.for_requests(parsed, answers), token)
+        derived = (self.log, self.rejected, self.replies)
+        passed_on = set.intersection(*(set(table.tokens()) for table in derived))
         for stored in self.answers.tokens():
             if stored not in passed_on:
                 self._pass_on(stored)

@@ -68,6 +68,11 @@ class ModelStore:
         """Every model deployed so far."""
         return self.inherited.unionByName(self.models.read())
 
+    def known_versions(self) -> DataFrame:
+        """The versions that are taken, with their ``published_at`` if they have been deployed."""
+        both = self.all_models().unionByName(self.versions.read(), allowMissingColumns=True)
+        return both.select("property_id", "model_version", "published_at")
+
     def deploy(self, models: DataFrame) -> None:
         """Store the models that are new, and bring their properties' live entries up to date."""
         self.models.append(models.join(self.all_models(), _RUN, "left_anti"))
@@ -78,8 +83,8 @@ class ModelStore:
     ) -> DataFrame:
         """Track, register and deploy freshly trained forecasters, and return their runs.
 
-        ``trained`` may say what caused each run in ``until_time`` and ``judged_at``. Series that
-        were too short to train are recorded as runs without a version.
+        ``trained`` may say what caused each run in ``until_time`` and ``judged_at``, and fix its
+        ``published_at``. Series too short to train are recorded as runs without a version.
         """
         self.runs.append(self._versioned(trained, experiment_name), token)
         runs = self.runs.read_write(token)
@@ -103,14 +108,13 @@ class ModelStore:
 
     def _versioned(self, trained: DataFrame, experiment_name: str) -> DataFrame:
         latest = (
-            self.all_models()
-            .unionByName(self.versions.read(), allowMissingColumns=True)
+            self.known_versions()
             .groupBy("property_id")
             .agg(F.max("model_version").alias("highest"), F.max("published_at").alias("not_before"))
         )
-        no_cause = {
+        unstated = {
             name: F.lit(None).cast("timestamp_ntz")
-            for name in ("until_time", "judged_at")
+            for name in ("until_time", "judged_at", "published_at")
             if name not in trained.columns
         }
         fitted = F.col("trained_until").isNotNull()
@@ -119,9 +123,11 @@ class ModelStore:
         run_id = F.shiftrightunsigned(F.xxhash64("property_id", "model_version"), 1)
         # Time is taken from the data, so that reruns agree. The higher version wins a tie, so the
         # new model always supersedes the earlier ones.
-        published_at = F.greatest("last_actual", "judged_at", "not_before")
+        published_at = F.coalesce(
+            "published_at", F.greatest("last_actual", "judged_at", "not_before")
+        )
         return (
-            trained.withColumns(no_cause | {"experiment_name": F.lit(experiment_name)})
+            trained.withColumns(unstated | {"experiment_name": F.lit(experiment_name)})
             .join(latest, "property_id", "left")
             .withColumn("model_version", F.when(fitted, version))
             .withColumn("run_id", F.when(fitted, run_id))

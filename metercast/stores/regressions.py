@@ -12,7 +12,7 @@ VERSIONS_SCHEMA = "model_version int, run_name string, model_uri string"
 
 
 class RegressionStore:
-    """Saved ``models`` with their scalers, their ``versions`` and ``metrics``, and the ``live`` one."""
+    """Saved ``models`` and scalers, their ``versions`` and ``metrics``, and the ``live`` one."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -50,11 +50,15 @@ class Workspace:
         """Public holidays, as days since 1970."""
         return holiday_days(read_input(self.spark, self.data_dir, "holiday_calendar"))
 
+    def input_readings(self) -> DataFrame:
+        """The input table of readings as it is now, which is what streams of readings follow."""
+        return read_input(self.spark, self.data_dir, "meter_readings")
+
     def readings(self) -> DataFrame:
         """The stored readings once uploads have been appended to them, else the input table."""
         if self.stored_readings.tokens():
             return self.stored_readings.read().drop("upload_id")
-        return read_input(self.spark, self.data_dir, "meter_readings")
+        return self.input_readings()
 
     def outlooks(self) -> DataFrame:
         """The issued outlooks and the snapshot; either may be missing."""
@@ -71,9 +75,11 @@ class Workspace:
         served = self.forecasts.log.read().withColumn("seq", F.col("seq") + last_seq)
         return inherited.unionByName(served.select(*inherited.columns))
 
-    def serving_tables(self, readings: DataFrame | None = None) -> ServingTables:
-        """What a forecast would be made from right now, with all or only the given readings."""
-        days = actual_days(self.readings() if readings is None else readings)
+    def serving_tables(self, properties: DataFrame | None = None) -> ServingTables:
+        """What forecasts would be made from right now, for all or only the given properties."""
+        days = actual_days(self.readings())
+        if properties is not None:
+            days = days.join(properties.select("property_id"), "property_id", "left_semi")
         return ServingTables(days, self.outlooks(), self.models.all_models(), self.holidays)
 
     def _optional(self, name: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Serving a stream of requests, and scoring forecasts as their ground truth arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from metercast.functions import errors
 from metercast.functions.clock import day_number
 from metercast.functions.numbers import finite, is_finite
 from metercast.operators.readings import floored, usable
+from metercast.operators.serving import answer
 from metercast.session import concurrently, materialize, output_folder
 from metercast.settings import HORIZON
 from metercast.sources.inputs import stream_input
@@ -33,7 +36,8 @@ def start_serving(
     store = ForecastStore(spark, folder)
 
     def serve(batch: DataFrame, token: str) -> None:
-        store.serve(batch, Workspace(spark, data_dir, folder).serving_tables(), token)
+        tables = Workspace(spark, data_dir, folder).serving_tables(properties=batch)
+        store.serve(batch, partial(answer, tables=tables), token)
 
     return start_batches(requests, serve, folder, "serve", follow)
 

@@ -9,6 +9,7 @@ STREAM_FORECAST_ERRORS = f"""
 WITH {ACTUALS}
 SELECT property_id, origin, count(yhat) AS n_points, count(y - yhat) AS n_pairs, {MAE} AS mae,
        {MAPE} AS mape, n_pairs >= 24 AS complete
-FROM (SELECT property_id, origin, ds, {last_finite("yhat")} AS yhat FROM prediction_log GROUP BY ALL)
+FROM (SELECT property_id, origin, ds, {last_finite("yhat")} AS yhat
+      FROM prediction_log GROUP BY ALL)
 LEFT JOIN actuals USING (property_id, ds) GROUP BY property_id, origin
 """

@@ -1,95 +1,117 @@
 """Serving, monitoring and retraining as one stream, in which each feeds the next."""
 
-from bisect import bisect_left
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metercast.functions import clock
-from metercast.operators.ordering import look_up, within_bounds
-from metercast.operators.training import train_requested
-from metercast.session import materialize, output_folder
-from metercast.settings import DEFAULT_RULE, HORIZON, RetrainRule
+from metercast.operators import serving
+from metercast.operators.days import reading_days
+from metercast.operators.feedback import judge_and_retrain
+from metercast.operators.joins import look_up
+from metercast.operators.monitor import current_cursors
+from metercast.operators.serving import QUESTION
+from metercast.operators.training import with_holdout_errors
+from metercast.session import concurrently, materialize, output_folder
+from metercast.settings import DEFAULT_RULE, RetrainRule
 from metercast.sources.inputs import stream_input
+from metercast.sources.tables import Table
 from metercast.stores.models import DEFAULT_EXPERIMENT
 from metercast.stores.workspace import Workspace
 from metercast.streaming.batches import start_batches
 
+VERDICTS_SCHEMA = (
+    "property_id bigint, origin timestamp_ntz, until_time timestamp_ntz, model_version int, "
+    "n_pairs bigint, mae double, mape double, fired boolean"
+)
+WAITING_SCHEMA = "property_id bigint, origin timestamp_ntz, model_version int, yhat array<double>"
+
+_FORECAST = [*QUESTION, "model_version"]
+
 
 class RetrainingLoop:
-    """Each cycle serves new requests, judges the measured forecasts and retrains who fired.
+    """Each batch answers its requests, judges the newly measured forecasts and retrains who fired.
 
-    The stores are those of the batch jobs, so a model published in one cycle answers the requests
-    of the next, and its forecasts reach the monitor through the prediction log.
+    All that a batch decides goes into one write of ``steps``. The new models, the ``verdicts``, the
+    forecasts still ``waiting`` for ground truth and, last, the answers are derived from it.
     """
 
-    def __init__(self, workspace: Workspace, rule: RetrainRule, max_cycles: int):
-        self.workspace, self.rule, self.max_cycles = workspace, rule, max_cycles
-        self.forecasts = workspace.forecasts
-        self.monitor = workspace.monitor
-        self.models = workspace.models
-
-    def advance(self, arrivals: DataFrame, token: str) -> None:
-        """Work off a batch of requests and arrival times of readings, oldest first."""
-        requests = arrivals.where(F.col("request_id").isNotNull())
-        for i, now in enumerate(self._cycle_ends(arrivals)):
-            self._cycle(requests.where(clock.micros("received_at") <= now), now, f"{token}-{i}")
-
-    def _cycle_ends(self, arrivals: DataFrame) -> list[int]:
-        """A live batch is one cycle. A backlog is cut between days, into equally many requests."""
-        days = sorted(
-            arrivals.groupBy(clock.day_number("received_at"))
-            .agg(clock.micros(F.max("received_at")).alias("end"), F.count("request_id").alias("n"))
-            .collect()
+    def __init__(self, workspace: Workspace, rule: RetrainRule = DEFAULT_RULE):
+        self.workspace, self.rule = workspace, rule
+        spark, folder = workspace.spark, workspace.folder
+        self.steps = Table(spark, f"{folder}/loop_steps")
+        self.verdicts = Table(spark, f"{folder}/loop_verdicts", VERDICTS_SCHEMA)
+        self.waiting = Table(spark, f"{folder}/loop_waiting", WAITING_SCHEMA)
+
+    def advance(self, requests: DataFrame, token: str) -> None:
+        """Handle a batch of requests, which is empty if only readings have arrived."""
+        self.workspace.forecasts.serve(requests, lambda asked: self._answer(asked, token), token)
+
+    def _answer(self, questions: DataFrame, token: str) -> DataFrame:
+        if token not in self.steps.tokens():
+            self.steps.append(self._decide(questions), token)
+        steps, fired = self.steps.read_write(token), F.col("fired")
+        trained = steps.where(F.col("n_train").isNotNull()).withColumn(
+            "published_at", F.col("until_time")
+        )
+        walked = steps.where(F.col("y").isNotNull())
+        models, holidays = self.workspace.models, self.workspace.holidays
+        concurrently(
+            self.workspace.spark,
+            lambda: models.publish(trained, holidays, DEFAULT_EXPERIMENT, token),
+            lambda: self.verdicts.append(walked.where(fired.isNotNull()), token),
+            lambda: self.waiting.replace(walked.where(fired.isNull()), token),
+        )
+        return steps.where(F.col("status").isNotNull())
+
+    def _decide(self, questions: DataFrame) -> DataFrame:
+        waiting = self.waiting.read()
+        involved = questions.select("property_id").union(waiting.select("property_id"))
+        days = materialize(reading_days(self.workspace.input_readings(), involved))
+        tables = self.workspace.serving_tables()._replace(days=days)
+        gathered = materialize(serving.gather(questions, tables))
+        served = gathered.where(F.col("status") == "ok")
+        inputs = served.select(*QUESTION, "published_at", "lags", "temps", "lowest")
+        forecasts = (
+            serving.forecast(served, tables)
+            .join(inputs, QUESTION)
+            .unionByName(waiting, allowMissingColumns=True)
+            .join(self._progress(), "property_id", "left")
+        )
+        walked = with_holdout_errors(judge_and_retrain(forecasts, days, tables.holidays, self.rule))
+        rejected = gathered.where(F.col("status") != "ok").select(*QUESTION, "status")
+        return walked.unionByName(rejected, allowMissingColumns=True)
+
+    def _progress(self) -> DataFrame:
+        """Each property's highest version, and its last firing or else its inherited cursor."""
+        firings = self.verdicts.read().where("fired").select("property_id", "until_time")
+        return (
+            current_cursors(self.workspace.monitor.cursor_lines())
+            .union(firings)
+            .unionByName(self.workspace.models.known_versions(), allowMissingColumns=True)
+            .groupBy("property_id")
+            .agg(
+                F.max("cursor_time").alias("cursor_time"),
+                F.max("model_version").alias("highest_version"),
+            )
         )
-        if not days:
-            return []
-        so_far = list(accumulate(day.n for day in days))
-        shares = [so_far[-1] * i / self.max_cycles for i in range(1, self.max_cycles) if so_far[-1]]
-        return sorted({days[bisect_left(so_far, share)].end for share in shares} | {days[-1].end})
-
-    def _cycle(self, requests: DataFrame, now: int, token: str) -> None:
-        readings = self.workspace.readings().where(F.col("appended_at") <= clock.from_micros(now))
-        tables = self.workspace.serving_tables(readings)
-        self.forecasts.serve(requests, tables, token)
-
-        fired = self.monitor.judge(readings, self._measured_forecasts(readings), self.rule, token)
-        if not fired.isEmpty():
-            trained = train_requested(readings, fired, tables.holidays)
-            caused = trained.withColumn("judged_at", clock.from_micros(now))
-            self.models.publish(caused, tables.holidays, DEFAULT_EXPERIMENT, token)
-        self.monitor.commit(token)
-
-    def _measured_forecasts(self, readings: DataFrame) -> DataFrame:
-        """The log without the forecasts that reach beyond the readings and can't be judged yet."""
-        last_origin = clock.add_hours(F.max("reading_time"), -HORIZON)
-        bounds = readings.groupBy("property_id").agg(last_origin.alias("last_origin"))
-        measured = within_bounds(self.forecasts.log.read(), "origin", bounds, until="last_origin")
-        return materialize(measured.select("seq", "property_id", "ds", "yhat"))
 
     def history(self) -> DataFrame:
-        """Every request with its answer, the monitor's verdict on it, and the model that led to."""
-        forecast = ["property_id", "until_time"]
-        verdict = F.struct((F.col("status") == "retrain").alias("fired"), "mae", "mape")
-        verdicts = (
-            self.monitor.decisions.read()
-            .where(F.col("mae").isNotNull())
-            .groupBy(*forecast)
-            .agg(F.max(verdict).alias("verdict"))
+        """Every request with its answer, the verdict on that, and the model which it led to."""
+        runs = self.workspace.models.runs.read().where(F.col("until_time").isNotNull())
+        own = runs.selectExpr("property_id", "model_version", "published_at AS retrained_at")
+        successors = runs.selectExpr(
+            "property_id", "until_time", "true AS fired", "model_version AS next_version"
         )
-        runs = self.models.runs.read().where(F.col("model_version").isNotNull())
-        own = runs.select("property_id", "model_version", F.col("judged_at").alias("retrained_at"))
-        successors = runs.select(*forecast, F.col("model_version").alias("next_version"))
-        answer = ["origin", "status", "model_version", "retrained_at", "yhat"]
-        answers = (
-            self.forecasts.answers.read()
-            .withColumn("until_time", clock.add_hours("origin", HORIZON))
-            .join(own, ["property_id", "model_version"], "left")
+        outcome = F.struct("fired", "n_pairs", "mae", "mape", "next_version")
+        outcomes = (
+            self.verdicts.read()
+            .join(successors, ["property_id", "until_time", "fired"], "left")
+            .groupBy(*_FORECAST)
+            .agg(F.max(outcome).alias("outcome"))
         )
-        outcomes = verdicts.join(successors, forecast, "left")
-        return look_up(answers, outcomes, forecast, "left").select(
-            "request_id", "property_id", *answer, "verdict.*", "next_version"
+        answers = self.workspace.forecasts.answers.read()
+        answers = answers.join(own, ["property_id", "model_version"], "left")
+        return look_up(answers, outcomes, _FORECAST, "left").select(
+            "request_id", *QUESTION, "status", "model_version", "retrained_at", "yhat", "outcome.*"
         )
 
 
@@ -99,20 +121,21 @@ def continuous_retraining_loop(
     output_dir: str | None = None,
     follow: bool = False,
     rule: RetrainRule = DEFAULT_RULE,
-    max_cycles: int = 3,
 ) -> DataFrame:
     """Serve, monitor and retrain together, so that new models answer and are judged in turn.
 
-    Returns one row per request. ``retrained_at`` is set if the loop trained the model that
-    answered; ``fired``, ``mae`` and ``mape`` if the monitor judged that forecast; ``next_version``
-    if this led to a new model. A backlog of several days is worked off in up to ``max_cycles``
-    cycles, each of which judges a property's latest measured forecast.
+    Returns one row per request. ``retrained_at`` is set if a retrained model answered, ``fired``
+    and the errors once the forecast has been judged, and ``next_version`` if that led to a new
+    model. A new model is live from the end of the forecast that fired, also within a backlog.
     """
     folder = output_folder(spark, output_dir, "loop")
-    loop = RetrainingLoop(Workspace(spark, data_dir, folder), rule, max_cycles)
-    readings = stream_input(spark, data_dir, "meter_readings")
-    arrivals = stream_input(spark, data_dir, "forecast_requests").unionByName(
-        readings.select(F.col("appended_at").alias("received_at")), allowMissingColumns=True
+    loop = RetrainingLoop(Workspace(spark, data_dir, folder), rule)
+    # New readings start a batch too. It reads them, with their history, from their table.
+    readings = stream_input(spark, data_dir, "meter_readings").select("property_id")
+    requests = (
+        stream_input(spark, data_dir, "forecast_requests")
+        .unionByName(readings, allowMissingColumns=True)
+        .where(F.col("request_id").isNotNull())
     )
-    start_batches(arrivals, loop.advance, folder, "loop", follow).awaitTermination()
+    start_batches(requests, loop.advance, folder, "loop", follow).awaitTermination()
     return loop.history()

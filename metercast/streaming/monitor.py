@@ -159,7 +159,7 @@ def start_retraining(
     def retrain(batch: DataFrame, token: str) -> None:
         causes = materialize(batch)
         if not causes.isEmpty():
-            days = reading_days_as_of(workspace.readings(), causes, "judged_at")
+            days = reading_days_as_of(workspace.input_readings(), causes, "judged_at")
             trained = train(days, workspace.holidays, causes.columns)
             workspace.models.publish(trained, workspace.holidays, DEFAULT_EXPERIMENT, token)
 

@@ -35,7 +35,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "metric_samples": _metric_samples(rng),
         "holiday_calendar": [
             {"holiday_date": date(2024, 3, day), "country": country, "holiday_name": name}
-            for day, country, name in [(31, "FI", "b"), (31, "FI", "A"), (30, "fi", "c"), (20, "FI", "d")]
+            for day, country, name in zip((31, 31, 30, 20), ("FI", "FI", "fi", "FI"), "bAcd")
         ],
     }
 
@@ -57,7 +57,8 @@ def _readings(rng):
         while at < first + length:
             for _ in range(_mostly(rng, 1, 2, 3)):
                 usual = round(1 + (at % 24) / 10 + rng.random() / 4, 2)
-                value = _mostly(rng, usual, 0.0, -0.0, -1.0, 1e-7, None, NAN, INF, -INF, chance=0.03)
+                odd = (0.0, -0.0, -1.0, 1e-7, None, NAN, INF, -INF)
+                value = _mostly(rng, usual, *odd, chance=0.03)
                 temp = _mostly(rng, round(rng.gauss(0, 5), 1), None, NAN, INF)
                 time = at + _mostly(rng, 0, 0.5, 1e-9, chance=0.02)
                 delay = _mostly(rng, -at % 24 + 1, 30, 200, -2, chance=0.04)
@@ -65,19 +66,21 @@ def _readings(rng):
                 rows += [row, row | {"temp_outside": 9.0}][: _mostly(rng, 1, 2)]
             at += _mostly(rng, 1, 2, 11, 12, 31, 32, 75, chance=0.012 if length < 1000 else 0.001)
     rows += [rows[70] | {"property_id": None}, rows[80] | {"reading_time": None}]
-    rows.sort(key=lambda row: row["appended_at"] + timedelta(hours=_mostly(rng, 0, 60, chance=0.02)))
+    rows.sort(key=lambda row: row["appended_at"] + timedelta(_mostly(rng, 0, 2.5, chance=0.02)))
     return rows
 
 
 def _predictions(rng):
-    issued = [forecast(at, 0.1, 8) for at in (0, 24, 48)] + [forecast(0, 1.0, 6), forecast(0, NAN, 9)]
+    issued = [forecast(at, 0.1, 8) for at in (0, 24, 48)]
+    issued += [forecast(0, 1.0, 6), forecast(0, NAN, 9)]
     for property_id in HISTORIES:
         origins = _origins(property_id)[-3:-2] if property_id == 5 else _origins(property_id)
         for at in origins + rng.sample(origins, len(origins) // 4):
             level = rng.choice([1.1, 1.1, 3.0])
 
             def yhat(ds, level=level):
-                return _mostly(rng, level + (ds % 24) / 10 + rng.random() / 9, None, NAN, chance=0.02)
+                usual = level + (ds % 24) / 10 + rng.random() / 9
+                return _mostly(rng, usual, None, NAN, chance=0.02)
 
             steps = _mostly(rng, range(1, 25), range(1, 9), range(-30, 40), [1, 1.5, 2], chance=0.2)
             rows = forecast(at, yhat, property_id, range(1, 25) if property_id == 5 else steps)
@@ -110,7 +113,8 @@ def _requests(rng):
     bodies = [json.dumps({"from_date": text}) for text in [*dates, None, 20240330, ["2024-03-30"]]]
     good = bodies[0]
     bodies += [good + " x", good + good, good + "]", f"{good},{good}", f"[{good}]", f"\n {good}\t"]
-    bodies += [good.replace('"', "'"), good.upper(), good[:-1], "", "null", "7", "{}", f'{{"a":{good}}}']
+    bodies += [good.replace('"', "'"), good.upper(), good[:-1]]
+    bodies += ["", "null", "7", "{}", f'{{"a":{good}}}']
     bodies += ['{"from_date": 1, "from_date": "2024-03-30"}', good[:-1] + ', "from_date": null}']
     payloads = [None, *bodies, *map(json.dumps, bodies), json.dumps(json.dumps(good))]
     rows += [request(len(rows) + i, 0) | {"payload": text} for i, text in enumerate(payloads)]
@@ -143,9 +147,11 @@ def _models(rng):
 
 def _uploads(rng):
     titles = ["Time", "Property_id", "Consumption", "Temp_outside", "Year", "Month", "Day", "Hour"]
-    times = ["2024-03-31T03:00:00", " 2024-03-29 15:00:00 ", "2024-02-30 00:00:00", "2024-03-29", ""]
+    times = ["2024-03-31T03:00:00", " 2024-03-29 15:00:00 "]
+    times += ["2024-02-30 00:00:00", "2024-03-29", ""]
     counts = ["1.0", " 2 ", '"3"', "1.00", "-1", "", "9" * 18, "9" * 19, "1\t", "١"]
-    measures = ["", "NA", "NaN", "nan", "-0", "+.5", "5.", "1e-3", "1e999", '"0,5"', '" 2 "', "1d", "."]
+    measures = ["", "NA", "NaN", "nan", "-0", "+.5", "5.", "1e-3", "1e999"]
+    measures += ['"0,5"', '" 2 "', "1d", "."]
 
     def field(title):
         if title == "Time":
@@ -160,12 +166,16 @@ def _uploads(rng):
     files = [("readings", ",", text) for text in ("", "\n", "\ufeff", "\na,b", ",".join(titles))]
     for header in headers * 2:
         lines = [",".join(map(field, header)) for _ in range(1100 if len(files) == 5 else 30)]
-        lines = [_mostly(rng, line, "", " ", line + ",", line[25:].replace('"', "")) for line in lines]
+        lines = [_mostly(rng, x, "", " ", x + ",", x[25:].replace('"', "")) for x in lines]
         first = ",".join(_mostly(rng, title, f'"{title}"') for title in header)
         text = rng.choice(["\n", "\r\n"]).join([first, *lines])
         files.append(("readings", ",", rng.choice(["", "\ufeff"]) + text + rng.choice(["", "\n"])))
     files += [
-        ("lab", ";", '"a;b";a;a;;t\r\n1;1.5;TRUE;;2024-03-31T03:00:00\r\n-2;NaN;false;"";\r\n1;2\r\n'),
+        (
+            "lab",
+            ";",
+            '"a;b";a;a;;t\r\n1;1.5;TRUE;;2024-03-31T03:00:00\r\n-2;NaN;false;"";\r\n1;2\r\n',
+        ),
         ("lab", ";", f"big;padded;late\n{'9' * 19}; 1;2024-01-01 24:00:00\n\n1e999;2;\n"),
         ("inventory", ",", 'only\n""\n\n+7\n'),
         ("Readings", ",", "a,b"),
@@ -205,7 +215,7 @@ def _training_runs(rng):
             "run_id": run_id,
             "experiment_name": rng.choice(["demo", "Demo", ""]),
             "property_id": rng.choice([None, None, 1, 1, 3]),
-            "run_state": rng.choice(["SUCCEEDED"] * 4 + ["RUNNING", "PENDING", "FAILED", "running"]),
+            "run_state": rng.choice(STATES),
             "created_at": hour(rng.randrange(3)),
             "finished_at": rng.choice([None, hour(4), hour(5)]),
             "model_uri": _mostly(rng, f'store://models.invalid/"ä"/{run_id}', None),
@@ -219,18 +229,22 @@ def _training_runs(rng):
 
 def _scoring_requests(rng, runs):
     vectors = ["[1, 2.5]", "[-3e2, 0]", "[1, -2]", "[null, 1]", "[1e999, 1]", "[]", "[1, 2, 3]"]
-    broken = [None, "", "{}", '{"instances": []}', '{"instances": [1]}', '{"instances": "[[1, 2]]"}']
-    broken += [f'{{"instances": [[1, 2], {odd}]}}' for odd in ('["1", 2]', "null", "[true]", "[[1]]")]
-    broken += ['{"instances": [[1, 2]]} x', '[{"instances": [[1, 2]]}]', '{"instances": [["NaN", 2]]}']
-    broken += ['{"Instances": [[1, 2]]}', json.dumps('{"instances": [[1, 2]]}'), '{"instances": [[1']
+    bad_lists = ["[]", "[1]", '"[[1, 2]]"', '[["NaN", 2]]']
+    bad_lists += [f"[[1, 2], {odd}]" for odd in ('["1", 2]', "null", "[true]", "[[1]]")]
+    good = '{"instances": [[1, 2]]}'
+    broken = [None, "", "{}", good + " x", f"[{good}]", good.upper(), json.dumps(good), good[:-4]]
+    broken += [f'{{"instances": {bad}}}' for bad in bad_lists]
+
+    def payload():
+        sound = f'{{"x": {{}}, "instances": [{",".join(rng.sample(vectors, 3))}]}}'
+        return _mostly(rng, sound, *broken, chance=0.5)
+
     rows = [
         {
             "request_id": request_id,
             "run_id": _mostly(rng, rng.choice(runs)["run_id"], None, -1),
             "received_at": hour(0),
-            "payload": _mostly(
-                rng, f'{{"x": {{}}, "instances": [{",".join(rng.sample(vectors, 3))}]}}', *broken, chance=0.5
-            ),
+            "payload": payload(),
         }
         for request_id in range(300)
     ]
@@ -252,7 +266,10 @@ def _lab_samples(rng):
                 "model_name": name,
                 "dataset_role": _mostly(rng, role, "Current", chance=0.03),
                 "sampled_at": _mostly(rng, hour(rng.uniform(-200, 200)), None),
-                **{f"f{i}": _mostly(rng, v, None, NAN, INF, chance=0.01) for i, v in enumerate(values, 1)},
+                **{
+                    f"f{i}": _mostly(rng, value, None, NAN, INF, chance=0.01)
+                    for i, value in enumerate(values, 1)
+                },
                 "quality": _mostly(rng, quality, None, chance=0.02),
             }
         )
@@ -263,11 +280,16 @@ def _metric_samples(rng):
     containers = [{"id": "/", "kubernetes_io_hostname": node} for node in ("a", "")]
     containers += [{"image": "i", "name": f"k8s_{i}\n", "pod_name": f"p{i // 2}"} for i in range(3)]
     containers += [{"image": "i", "name": "k8s_"}, {"image": "i", "name": "x_k8s_"}, {}]
-    monitors = [{"instance": "a"}, {"instance": "a", "app": "x"}, {"instance": "b"}, {"instance": ""}, {}]
+    monitors = [{"instance": "a"}, {"instance": "a", "app": "x"}, {"instance": "b"}]
+    monitors += [{"instance": ""}, {}]
     models = [{"model_name": "m"}, {"model_name": "m", "feature": "F", "kind": "target"}]
-    models += [{"dataset": "current", "kind": "prediction"}, {"dataset": "reference", "feature": "f"}]
+    models += [{"dataset": "current", "kind": "prediction"}]
+    models += [{"dataset": "reference", "feature": "f"}]
     families = {
-        "container_{}_bytes": (["memory_working_set", "memory_usage", "fs_usage", "fs_limit"], containers),
+        "container_{}_bytes": (
+            ["memory_working_set", "memory_usage", "fs_usage", "fs_limit"],
+            containers,
+        ),
         "container_{}_total": (
             ["cpu_usage_seconds", "network_receive_bytes", "network_transmit_bytes"],
             containers,

@@ -65,9 +65,9 @@ def test_a_fingerprint_changes_with_content_and_nothing_else(spark, data):
         "removed": [a],
     }
     rows = [row | {"model_name": name} for name, members in groups.items() for row in members]
-    stamps = [{"sample_id": i, "dataset_role": "current", "sampled_at": hour(i)} for i in range(len(rows))]
-    add_files(data, lab_samples=list(map(dict.__or__, rows, stamps)))
-    digests = dict(drift.dataset_fingerprint(spark, data).select("model_name", "fingerprint").collect())
+    stamped = [row | {"sample_id": i, "sampled_at": hour(i)} for i, row in enumerate(rows)]
+    result = drift.dataset_fingerprint(spark, add_files(data, lab_samples=stamped))
+    digests = dict(result.select("model_name", "fingerprint").collect())
     assert digests.pop("reordered") == digests["original"]
     assert len(set(digests.values())) == len(groups) - 1
     assert max(map(len, digests.values())) <= 64

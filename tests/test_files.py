@@ -33,14 +33,17 @@ def test_a_bad_value_fails_the_strict_reader(spark, tmp_path):
         files.read_readings_csv(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("read", [files.read_readings_csv, files.read_delimited, files.read_as_uploads])
+@pytest.mark.parametrize(
+    "read", [files.read_readings_csv, files.read_delimited, files.read_as_uploads]
+)
 def test_a_missing_location_is_an_error(spark, out, read):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read(spark, out)
 
 
 def test_a_delimited_file_gets_the_types_that_all_its_rows_fit(spark, tmp_path):
-    lines = ["n;x.y;ok;at;note;none", '1;2;TRUE;2024-03-31T03:00:00;"a;""b""";', "short;line", ";.5;;;7;"]
+    lines = ["n;x.y;ok;at;note;none", '1;2;TRUE;2024-03-31T03:00:00;"a;""b""";']
+    lines += ["short;line", ";.5;;;7;"]
     (tmp_path / "lab.csv").write_text("\ufeff" + "\r\n".join(lines), encoding="utf-8")
     table = files.read_delimited(spark, str(tmp_path / "lab.csv"), ";")
     assert table.columns == lines[0].split(";")

@@ -25,7 +25,8 @@ def evaluate(spark):
 
 
 def test_the_floor_replaces_and_does_not_clamp(evaluate):
-    floored = evaluate(lambda x: floor_non_positive(x, 1e-5), "double", [-1.0, 0.0, 1e-7, 0.5, None])
+    values = [-1.0, 0.0, 1e-7, 0.5, None]
+    floored = evaluate(lambda x: floor_non_positive(x, 1e-5), "double", values)
     assert floored == [1e-5, 1e-5, 1e-7, 0.5, None]
 
 
@@ -76,7 +77,8 @@ def test_interpolation_fills_inner_gaps_only(spark):
 def test_both_client_formats_give_the_same_time(evaluate):
     plain = json.dumps({"from_date": "2019-04-29T15:00:00"})
     wrapped = json.dumps(json.dumps({"from_date": "2019-04-29 15:00:00"}))
-    parsed = evaluate(payloads.from_date, "string", [plain, wrapped, json.dumps(wrapped), plain + "}"])
+    sent = [plain, wrapped, json.dumps(wrapped), plain + "}"]
+    parsed = evaluate(payloads.from_date, "string", sent)
     assert parsed == [datetime(2019, 4, 29, 15)] * 2 + [None] * 2
 
 

@@ -27,7 +27,8 @@ def test_lines_are_loaded_or_quarantined_once_however_often_the_job_runs(spark,
     texts = {row["upload_id"]: row["csv_text"] for row in records(load(awkward, "csv_uploads"))}
     for line in records(store.quarantine.read()):
         assert line["status"] != "ok"
-        assert texts[line["upload_id"]].split("\n")[line["line_no"] - 1].rstrip("\r") == line["line"]
+        in_file = texts[line["upload_id"]].split("\n")[line["line_no"] - 1]
+        assert line["line"] == in_file.rstrip("\r")
 
 
 def test_uploads_are_appended_in_order_and_never_twice(spark, awkward, data, out):
@@ -48,8 +49,13 @@ def test_splits_count_rows_and_replace_the_earlier_files(spark, awkward, data, o
     long, short = [reading(at, 1.0) for at in range(100)], [reading(at, 1.0, 2) for at in range(60)]
     ingest.preprocess_readings(spark, awkward, out)
     result = ingest.preprocess_readings(spark, add_files(data, meter_readings=long + short), out)
-    sizes = {(*row[:2],): row[2] for row in result.groupBy("property_id", "split").count().collect()}
-    assert sizes == {(1, "train"): 28, (1, "valid"): 48, (1, "test"): 24, (2, "valid"): 36, (2, "test"): 24}
+    assert sorted(result.groupBy("property_id", "split").count().collect()) == [
+        (1, "test", 24),
+        (1, "train", 28),
+        (1, "valid", 48),
+        (2, "test", 24),
+        (2, "valid", 36),
+    ]
     (folder,) = Table(spark, f"{out}/splits").current_folders()
     for split in ("train", "valid", "test"):
         expected = result.where(result.split == split).drop("split")

@@ -28,7 +28,7 @@ def test_a_sample_counts_from_its_tick_until_just_under_five_minutes(spark, data
 
 @pytest.mark.parametrize(("drops_at", "firing_at"), [(60, None), (61, second(60))])
 def test_an_alert_fires_once_it_has_held_for_a_minute(spark, data, drops_at, firing_at):
-    usage = [sample(at, MEMORY_USAGE, value) for at, value in [(0, 2.0), (drops_at, 1.0), (99, 0.0)]]
+    usage = [sample(at, MEMORY_USAGE, used) for at, used in [(0, 2.0), (drops_at, 1.0), (99, 0.0)]]
     (alert,) = dashboards.memory_alert(spark, add_files(data, metric_samples=usage)).collect()
     assert (alert.pending_at, alert.firing_at, alert.ongoing) == (START, firing_at, False)
 

@@ -2,10 +2,11 @@
 
 import pytest
 
+from metercast.operators import joins
 from metercast.plans import forecasting, ingest, monitoring, monitoring_sql, serving
 from metercast.settings import RetrainRule
 from metercast.stores.workspace import Workspace
-from tests.compare import close, column, records, run_sql
+from tests.compare import assert_same_rows, close, column, records, run_sql
 from tests.holdout import actuals_of, assert_sound_run, highest_versions
 from tests.tables import add_files, forecast, hour, load, outlook, reading, request
 
@@ -24,14 +25,11 @@ WITHOUT_CURSOR = 7
 
 @pytest.fixture
 def cases(data):
-    return add_files(
-        data,
-        meter_readings=[reading(at, y, owner) for owner, (hours, y, *_) in CASES.items() for at in hours],
-        prediction_log=[row for owner, case in CASES.items() for row in forecast(0, case[2], owner)],
-        monitor_cursors=[
-            {"property_id": owner, "cursor_time": hour(-9999)} for owner in CASES.keys() - {WITHOUT_CURSOR}
-        ],
-    )
+    readings = [reading(at, y, owner) for owner, (hours, y, *_) in CASES.items() for at in hours]
+    log = [row for owner, (_, _, yhat, _) in CASES.items() for row in forecast(0, yhat, owner)]
+    with_cursor = CASES.keys() - {WITHOUT_CURSOR}
+    cursors = [{"property_id": owner, "cursor_time": hour(-9999)} for owner in with_cursor]
+    return add_files(data, meter_readings=readings, prediction_log=log, monitor_cursors=cursors)
 
 
 @pytest.mark.parametrize("decide", [monitoring.monitor_pass, monitoring.retrain_decision])
@@ -55,6 +53,13 @@ def test_a_missing_hour_shifts_pairs_by_position_but_not_by_time(spark, data):
     assert column(monitoring.retrain_decision(spark, data), "mae") == [0]
 
 
+@pytest.mark.parametrize("job", [monitoring.monitor_pass, monitoring.alignment_audit])
+def test_too_many_ranges_to_broadcast_give_the_same_result(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_RANGES", 0)
+    statement = getattr(monitoring_sql, job.__name__.upper())
+    assert_same_rows(job(spark, awkward), run_sql(awkward, statement))
+
+
 def test_a_pass_without_a_log_decides_nothing(spark, data):
     add_files(data, meter_readings=[reading(0, 1.0)])
     assert monitoring.monitor_pass(spark, data).count() == 0
@@ -89,7 +94,8 @@ def test_a_restart_publishes_one_version_for_each_firing(spark, smallest, out, c
         assert_sound_run(actuals[run["property_id"]], run)
 
     highest = highest_versions(records(load(smallest, "forecast_models")))
-    new = {run["property_id"]: highest.get(run["property_id"], 0) + 1 for run in runs if run["yhat"]}
+    trained = [run["property_id"] for run in runs if run["yhat"]]
+    new = {owner: highest.get(owner, 0) + 1 for owner in trained}
     store = Workspace(spark, smallest, out).models
     for table in (store.models, store.versions):
         stored = table.read().select("property_id", "model_version").collect()
@@ -113,7 +119,9 @@ def test_jobs_in_one_output_folder_make_up_the_daily_cycle(spark, data, out):
         temp_outlooks=outlook(0) + outlook(24),
         forecast_requests=[request(1, 0)],
         monitor_cursors=[{"property_id": 1, "cursor_time": hour(0)}],
-        csv_uploads=[{"upload_id": 1, "folder": "readings", "uploaded_at": hour(24), "csv_text": tripled}],
+        csv_uploads=[
+            {"upload_id": 1, "folder": "readings", "uploaded_at": hour(24), "csv_text": tripled}
+        ],
     )
     forecasting.train_and_publish_forecasters(spark, data, out)
     serving.serve_forecasts(spark, data, out)

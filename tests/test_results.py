@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from operator import itemgetter
 
 import pytest
 
@@ -23,14 +24,14 @@ STATED = [name for name in JOBS if statement(name)]
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """The rows and executed plan of each selected case. The jobs are small, so several run at once."""
+    """The rows and executed plan of each selected case. Several of these small jobs run at once."""
 
     def run(name, data_dir):
         result = JOBS[name](spark, data_dir)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     selected = [item for item in request.session.items if item.module is request.module]
-    cases = dict.fromkeys((item.callspec.params["name"], item.callspec.params["tables"]) for item in selected)
+    cases = dict.fromkeys(itemgetter("name", "tables")(item.callspec.params) for item in selected)
     with ThreadPoolExecutor(4) as pool:
         yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
         pool.shutdown(cancel_futures=True)

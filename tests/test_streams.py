@@ -25,7 +25,7 @@ from tests.tables import add_files, forecast, hour, load, model, outlook, readin
 
 AT_REST = ["meter_readings", "temp_outlooks", "forecast_models", "holiday_calendar"]
 
-# Each job's statement, the order in which its inputs arrive (None: any), and a table it writes late.
+# Each job's statement, the order in which its inputs arrive (None: any), and a table it writes.
 STREAMS = {
     readings.stream_ingest_uploads: (
         readings_sql.STREAM_INGEST_UPLOADS,
@@ -76,7 +76,8 @@ def deliveries(source, orders, shares=(0.5, 0.8, 0.97)):
     ]
     arrivals.sort(key=itemgetter(0))
     for start, end in pairwise(int(share * len(arrivals)) for share in (0, *shares, 1)):
-        yield {name: [row for _, table, row in arrivals[start:end] if table == name] for name in orders}
+        part = arrivals[start:end]
+        yield {name: [row for _, table, row in part if table == name] for name in orders}
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -103,7 +104,8 @@ def test_a_batch_that_is_handled_twice_changes_nothing(spark, awkward, out):
 
 def test_a_following_stream_picks_up_new_files(spark, data, out):
     add_files(data, meter_readings=[reading(0, 1.0)])
-    query = readings.start_cleaning(stream_input(spark, data, "meter_readings", 1), out, follow=True)
+    arriving = stream_input(spark, data, "meter_readings", files_per_batch=1)
+    query = readings.start_cleaning(arriving, out, follow=True)
     try:
         add_files(data, meter_readings=[reading(0, 1.0) | {"seq": 5}, reading(1, 2.0) | {"seq": 6}])
         query.processAllAvailable()
@@ -114,7 +116,8 @@ def test_a_following_stream_picks_up_new_files(spark, data, out):
 
 def test_a_late_sample_joins_two_alerts(spark, data, out):
     gauged = [sample(at, "model_mae", value) for at, value in [(0, 1.0), (30, 0.0), (45, 1.0)]]
-    add_files(data, metric_samples=[*gauged, sample(0, "model_mape", 50.0), sample(90, "other", 0.0)])
+    gauged += [sample(0, "model_mape", 50.0), sample(90, "other", 0.0)]
+    add_files(data, metric_samples=gauged)
     assert column(gauges.stream_error_alerts(spark, data, out), "firing_at") == [None, None]
     add_files(data, metric_samples=[sample(30, "model_mae", 1.0)])
     assert column(gauges.stream_error_alerts(spark, data, out), "firing_at") == [hour(1 / 60)]
@@ -128,7 +131,7 @@ def run_monitor(spark, data, out):
     """Take in what has arrived, without claiming that nothing more will."""
     streams = [stream_input(spark, data, name) for name in MERGED_IN_TIME]
     monitor.start_monitor(*streams, out).awaitTermination()
-    return records(spark.read.schema(monitor.DECISIONS_SCHEMA).parquet(monitor.decisions_folder(out)))
+    return records(decisions_from(spark.read, out))
 
 
 def test_a_verdict_waits_until_the_clock_has_passed_its_moment(spark, data, out):
@@ -140,12 +143,12 @@ def test_a_verdict_waits_until_the_clock_has_passed_its_moment(spark, data, out)
     assert (decision["judged_at"], decision["n_pairs"]) == (hour(26), 23)
 
 
-def test_monitoring_and_retraining_do_not_depend_on_batching(spark, awkward, data, out, crash_before):
+def test_monitor_and_retraining_ignore_batching(spark, awkward, data, out, crash_before):
     add_files(data, forecast_models=load(awkward, "forecast_models"))
     first, second, last = deliveries(awkward, MERGED_IN_TIME, (0.8, 0.9))
     add_files(data, **first)
     assert any(decision["fired"] for decision in run_monitor(spark, data, out))
-    decisions = spark.readStream.schema(monitor.DECISIONS_SCHEMA).parquet(monitor.decisions_folder(out))
+    decisions = decisions_from(spark.readStream, out)
     with crash_before("live_models"):
         monitor.start_retraining(decisions, Workspace(spark, data, out)).awaitTermination()
     run_monitor(spark, add_files(data, **second), out)
@@ -168,24 +171,52 @@ def test_monitoring_and_retraining_do_not_depend_on_batching(spark, awkward, dat
         assert versions == list(range(highest.get(owner, 0) + 1, live[owner] + 1))
 
 
-def test_a_retrained_model_answers_later_requests_and_is_judged_in_turn(spark, data, out, crash_before):
-    def measured(hours):
-        return [reading(at, 2.0) | {"seq": at} for at in hours]
+@pytest.mark.parametrize("is_backlog", [False, True])
+def test_new_models_answer_and_are_judged_in_turn(spark, data, out, crash_before, is_backlog):
+    def measured(hours, level):
+        return [reading(at, level) | {"seq": at} for at in hours]
 
     add_files(
         data,
         forecast_models=[model(1, base_level=1.0)],
         monitor_cursors=[{"property_id": 1, "cursor_time": hour(0)}],
-        temp_outlooks=outlook(0) + outlook(24),
-        meter_readings=measured(range(-200, 25)),
-        forecast_requests=[request(1, 0)],
+        temp_outlooks=[row for issued in (-24, 0, 24, 48, 72) for row in outlook(issued)],
+        meter_readings=measured(range(-200, 1), 2.0),
+        forecast_requests=[request(1, -24), request(2, 0)],
     )
-    with crash_before("live_models"):
-        loop.continuous_retraining_loop(spark, data, out, max_cycles=1)
-    add_files(data, meter_readings=measured(range(25, 49)), forecast_requests=[request(2, 24, received=25)])
-    history = loop.continuous_retraining_loop(spark, data, out, max_cycles=1)
-
-    outcome = itemgetter("model_version", "retrained_at", "mae", "fired", "next_version")
-    first, second = map(outcome, sorted(records(history), key=itemgetter("request_id")))
-    assert first == (1, None, 1.0, True, 2)
-    assert second == (2, hour(24), pytest.approx(0, abs=1e-6), False, None)
+    if not is_backlog:
+        history = loop.continuous_retraining_loop(spark, data, out)
+        assert column(history, "fired", by="request_id") == [False, None]
+    add_files(data, meter_readings=measured(range(1, 25), 2.0))
+    if not is_backlog:
+        with crash_before("live_models"):
+            loop.continuous_retraining_loop(spark, data, out)
+    add_files(
+        data,
+        meter_readings=measured(range(25, 49), 2.0) + measured(range(49, 73), 5.0),
+        forecast_requests=[request(3, 24), request(4, 48), request(5, 72), request(6, 96)],
+    )
+    history = loop.continuous_retraining_loop(spark, data, out).toArrow().sort_by("request_id")
+
+    outcome = itemgetter("status", "model_version", "retrained_at", "mae", "fired", "next_version")
+    assert list(map(outcome, records(history))) == [
+        ("ok", 1, None, 1.0, False, None),
+        ("ok", 1, None, 1.0, True, 2),
+        ("ok", 2, hour(24), pytest.approx(0, abs=1e-6), False, None),
+        ("ok", 2, hour(24), pytest.approx(3), True, 3),
+        ("ok", 3, hour(72), None, None, None),
+        ("no_history", None, None, None, None, None),
+    ]
+    workspace = Workspace(spark, data, out)
+    assert column(workspace.models.live.read(), "model_version") == [3]
+    assert workspace.forecasts.log.read().count() == 5 * 24
+
+
+def test_the_loop_answers_as_serving_would_with_the_models_it_published(spark, small, data, out):
+    history = loop.continuous_retraining_loop(spark, small, out).where("status = 'ok'")
+    assert history.where("retrained_at IS NOT NULL AND next_version IS NOT NULL").count() > 0
+    workspace = Workspace(spark, small, out)
+    inputs = {name: load(small, name) for name in (*AT_REST, "forecast_requests")}
+    add_files(add_files(data, **inputs), forecast_models=workspace.models.models.read().toArrow())
+    expected = run_sql(data, forecasts_sql.STREAM_SERVE_FORECASTS)
+    assert_same_rows(workspace.forecasts.log.read().select(*expected.column_names), expected)

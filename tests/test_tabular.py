@@ -44,7 +44,8 @@ def proximal_descent(training: pd.DataFrame, alpha: float, l1_ratio: float):
 
 def measures(y, prediction):
     mse = ((y - prediction) ** 2).mean()
-    return pytest.approx([math.sqrt(mse), (y - prediction).abs().mean(), 1 - mse / y.var(ddof=0)], abs=1e-6)
+    expected = [math.sqrt(mse), (y - prediction).abs().mean(), 1 - mse / y.var(ddof=0)]
+    return pytest.approx(expected, abs=1e-6)
 
 
 def test_a_quarter_of_every_group_is_held_out_however_rows_are_stored(spark, tables, data, out):
@@ -55,9 +56,10 @@ def test_a_quarter_of_every_group_is_held_out_however_rows_are_stored(spark, tab
     assert_same_rows(tabular.random_split(spark, data), split)
 
     rows = samples.to_pandas().merge(split.to_pandas())
-    for key in (rows.sample_id * 0, "model_name", "quality", rows.sample_id > rows.sample_id.median()):
+    upper_half = rows.sample_id > rows.sample_id.median()
+    for key in (rows.sample_id * 0, "model_name", "quality", upper_half):
         for _, group in rows.groupby(key):
-            assert abs((group.split == "test").sum() - len(group) / 4) <= 2.5 * math.sqrt(len(group))
+            assert abs((group.split == "test").mean() - 0.25) <= 2.5 / math.sqrt(len(group))
     assert_same_rows(Table(spark, f"{out}/sample_splits").read().drop("split"), samples)
 
 
@@ -102,7 +104,8 @@ def test_the_gate_judges_the_held_out_rows(spark, tables):
     assert abs(held_out.sum() - len(result) / 4) <= 2 * math.sqrt(len(result))
     _, predict = proximal_descent(samples[~held_out], 0.5, 0.5)
     assert list(result.prediction) == pytest.approx(list(predict(samples)), abs=1e-6)
-    ((rmse, mae, r2, passed),) = result[["rmse", "mae", "r2", "passed"]].drop_duplicates().to_numpy()
+    verdicts = result[["rmse", "mae", "r2", "passed"]].drop_duplicates()
+    ((rmse, mae, r2, passed),) = verdicts.to_numpy()
     assert [rmse, mae, r2] == measures(samples.quality[held_out], result.prediction[held_out])
     assert passed == (rmse <= 0.9 and mae <= 0.8 and r2 <= 0.3)
 

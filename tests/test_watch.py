@@ -24,9 +24,9 @@ def replay(batches, rule):
     """The decisions and the final state, which is saved and restored between batches."""
     watch, decisions = Watch(), []
     for batch in filter(None, batches):
-        packed = pack(pa.RecordBatch.from_pylist(batch)).to_pylist()
-        sides = ([row["versions"] for row in packed if row["is_prediction"] == side] for side in (False, True))
-        watch.take_in(*map(unpack, sides))
+        packed = pack(pa.RecordBatch.from_pylist(batch)).to_pandas()
+        versions, logged = packed.versions, packed.is_prediction
+        watch.take_in(unpack(versions[~logged]), unpack(versions[logged]))
         decisions += watch.judge_before(batch[-1]["time"], rule)
         watch = Watch.from_state(watch.to_state())
     return decisions + watch.judge_before(END_OF_TIME, rule), watch
@@ -47,7 +47,8 @@ def decide_with_hindsight(events, rule):
         y = {r["ds"]: r["value"] for r in readings if r["time"] <= at and cursor < r["ds"] <= until}
         yhat = {r["ds"]: r["value"] for r in logged if r["time"] <= origin and r["value"] > 0}
         hours = sorted(y.keys() & yhat.keys())
-        errors = [(abs(y[h] - yhat[h]), 100 * abs(1 - yhat[h] / y[h])) for h in hours[-rule.window :]]
+        latest = hours[-rule.window :]
+        errors = [(abs(y[ds] - yhat[ds]), 100 * abs(1 - yhat[ds] / y[ds])) for ds in latest]
         mae, mape = np.mean(errors, axis=0) if len(hours) >= rule.window else (np.nan, np.nan)
         fired = bool(rule.breached(mae, mape) and rule.covered(len(hours), len(y)))
         cursor = until if fired else cursor
