@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from metercast.functions.numbers import ColumnOrName, array_sum, as_column
 
-# The smallest divisor of a percentage error: the spacing of doubles at 1.
+# The customary smallest divisor of a percentage error: the spacing of doubles at 1.
 EPSILON = 2.0**-52
 
 
@@ -20,9 +20,11 @@ def squared_error(y: ColumnOrName = "y", yhat: ColumnOrName = "yhat") -> Column:
     return error * error
 
 
-def percentage_error(y: ColumnOrName = "y", yhat: ColumnOrName = "yhat") -> Column:
-    """The absolute error in percent of the actual."""
-    return absolute_error(y, yhat) / F.greatest(F.abs(y), F.lit(EPSILON)) * 100
+def percentage_error(
+    y: ColumnOrName = "y", yhat: ColumnOrName = "yhat", smallest: float = 0.0
+) -> Column:
+    """The absolute error in percent of the actual, or of ``smallest`` if that is larger."""
+    return F.try_divide(absolute_error(y, yhat), F.greatest(F.abs(y), F.lit(smallest))) * 100
 
 
 def pair_count(y: ColumnOrName = "y", yhat: ColumnOrName = "yhat") -> Column:
@@ -45,9 +47,9 @@ def rmse(y: ColumnOrName = "y", yhat: ColumnOrName = "yhat") -> Column:
     return F.sqrt(mse(y, yhat))
 
 
-def mape(y: ColumnOrName = "y", yhat: ColumnOrName = "yhat") -> Column:
+def mape(y: ColumnOrName = "y", yhat: ColumnOrName = "yhat", smallest: float = 0.0) -> Column:
     """Aggregate: mean absolute error in percent of the actual."""
-    return F.avg(percentage_error(y, yhat))
+    return F.avg(percentage_error(y, yhat, smallest))
 
 
 def bias(y: ColumnOrName = "y", yhat: ColumnOrName = "yhat") -> Column:
@@ -65,7 +67,7 @@ def horizon_errors(y: ColumnOrName, yhat: ColumnOrName) -> dict[str, Column]:
     """``n`` pairs, ``mae``, ``mse`` and ``mape`` between two arrays that cover the same hours."""
 
     def paired(measure):
-        return F.array_compact(F.zip_with(y, yhat, measure))
+        return F.array_compact(F.zip_with(y, yhat, lambda left, right: measure(left, right)))
 
     def mean(measure):
         return F.try_divide(array_sum(paired(measure)), n)

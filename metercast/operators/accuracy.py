@@ -74,7 +74,7 @@ def per_property(hours: DataFrame) -> DataFrame:
             errors.mae().alias("mae"),
             errors.mse().alias("mse"),
             errors.rmse().alias("rmse"),
-            errors.mape().alias("mape"),
+            errors.mape(smallest=errors.EPSILON).alias("mape"),
             errors.r2().alias("r2"),
         )
     )
@@ -178,28 +178,20 @@ def naive_breaches(days: DataFrame, rule: RetrainRule = DEFAULT_RULE) -> DataFra
     )
 
 
-def with_trailing_errors(paired: DataFrame, size: int) -> DataFrame:
-    """Add ``window_start``, ``mae`` and ``mape`` over the last ``size`` pairs; null with fewer."""
-    in_order = Window.partitionBy("property_id").orderBy("ds")
-    trailing = in_order.rowsBetween(1 - size, Window.currentRow)
-    start = F.lag("ds", size - 1).over(in_order)
-    return paired.withColumns(
-        {
-            "window_start": start,
-            "mae": F.when(start.isNotNull(), errors.mae().over(trailing)),
-            "mape": F.when(start.isNotNull(), errors.mape().over(trailing)),
-        }
-    )
-
-
 def rolling(paired: DataFrame, rule: RetrainRule = DEFAULT_RULE) -> DataFrame:
     """The monitor's gauges at every pair that closes a full window."""
+    in_order = Window.partitionBy("property_id").orderBy("ds")
+    trailing = in_order.rowsBetween(1 - rule.window, Window.currentRow)
     return (
-        with_trailing_errors(paired, rule.window)
-        .where(F.col("window_start").isNotNull())
-        .select(
-            "property_id", "ds", "window_start", "mae", "mape", _breached(rule).alias("breached")
+        paired.select(
+            "property_id",
+            "ds",
+            F.lag("ds", rule.window - 1).over(in_order).alias("window_start"),
+            errors.mae().over(trailing).alias("mae"),
+            errors.mape().over(trailing).alias("mape"),
         )
+        .where(F.col("window_start").isNotNull())
+        .withColumn("breached", _breached(rule))
     )
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions.clock import HOUR
-from metercast.functions.errors import EPSILON, horizon_errors
+from metercast.functions.errors import horizon_errors
 from metercast.operators.arrow_output import arrow_schema, to_table
-from metercast.operators.ridge import STEPS, Design, Measure, calendar_rows, solve
+from metercast.operators.ridge import STEPS, Design, Measure, calendar_rows, mean_errors, solve
 from metercast.operators.training import DEFAULT_PENALTY
 from metercast.settings import DAY_START_HOUR, DEFAULT_RULE, HORIZON, RetrainRule
 
@@ -34,12 +34,6 @@ _COLUMNS = (
 )
 
 
-def breaches(rule: RetrainRule, y: np.ndarray, yhat: np.ndarray) -> bool:
-    """Whether a forecast is beyond both limits. One with an hour missing (NaN) never is."""
-    error = np.abs(y - yhat)
-    return bool(rule.breached(error.mean(), 100 * (error / y.clip(min=EPSILON)).mean()))
-
-
 def walk_forward(
     days: DataFrame,
     holidays: Sequence[int],
@@ -71,7 +65,7 @@ def walk_forward(
                     gram = gram + design.gram(n_fitted, n_known[i])
                     (weights,), n_fitted, fitted_at = solve(gram, [penalty]), n_known[i], origin
                 yhat = weights.forecast(calendar[i], lags[i])
-                fired = breaches(rule, measured[i], yhat)
+                fired = rule.breached(*mean_errors(measured[i], yhat))
                 yield fitted_at * HOUR, yhat, fired
 
         shared = {

@@ -1,17 +1,17 @@
 """The panels of the monitoring dashboards, as tables over time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metercast.functions.clock import MINUTE, floor_time
+from metercast.functions.clock import floor_time
 from metercast.functions.labels import label, label_matches
 from metercast.functions.numbers import threshold_band
 from metercast.operators import telemetry
 from metercast.operators.drift import BASELINE_ROLE, CURRENT_ROLE
 from metercast.operators.ordering import number_all
-from metercast.operators.telemetry import SCRAPE_INTERVAL, latest_time, named, points
+from metercast.operators.telemetry import SCRAPE_INTERVAL, at_ticks, value_of
 from metercast.settings import DEFAULT_RULE, RetrainRule
 
 # The metrics that machines, forecast monitors and drift monitors publish.
@@ -58,40 +58,13 @@ def is_pod_container() -> Column:
     return (label("image") != "") & label_matches("name", "k8s_.*")
 
 
-def value_of(*metrics: str) -> Column:
-    """The ``value`` in rows of these metrics, and null in others."""
-    return F.when(F.col("metric_name").isin(*metrics), F.col("value"))
-
-
-def _at_ticks(
-    samples: DataFrame,
-    gauges: Sequence[str] = (),
-    counters: Sequence[str] = (),
-    step: int = MINUTE,
-    rate_ticks: int = 1,
-    only: Column | None = None,
-    **dimensions: Column,
-) -> DataFrame:
-    """The ``value`` of each gauge, and the rate of each counter, per series and ``tick``."""
-    end = latest_time(samples)
-    chosen = samples if only is None else samples.where(only)
-    parts = []
-    if gauges:
-        parts.append(telemetry.held_values(points(named(chosen, *gauges), **dimensions), step, end))
-    if counters:
-        counted = points(named(chosen, *counters), **dimensions)
-        parts.append(telemetry.rates(counted, step, end, [rate_ticks]))
-    first, *others = (part.select("tick", "metric_name", *dimensions, "value") for part in parts)
-    return first.unionByName(others[0]) if others else first
-
-
 def _on_nodes(nodes: str | None) -> Column:
     return F.lit(True) if nodes is None else label_matches(NODE_LABEL, nodes)
 
 
 def _pods_at_ticks(samples: DataFrame, nodes: str | None, **counters) -> DataFrame:
     only = is_pod_container() & _on_nodes(nodes)
-    return _at_ticks(samples, [WORKING_SET], only=only, pod_name=label("pod_name"), **counters)
+    return at_ticks(samples, [WORKING_SET], only=only, pod_name=label("pod_name"), **counters)
 
 
 def _lookup(mapping: Mapping, key: str) -> Column:
@@ -112,7 +85,7 @@ def _each_and_all(values: DataFrame, dimension: str, **sums: Column) -> DataFram
 def forecast_health(samples: DataFrame, rule: RetrainRule = DEFAULT_RULE) -> DataFrame:
     """The monitors' error gauges and retrain counts, red from the retraining limits upward."""
     metrics = {MODEL_MAE: "mae", MODEL_MAPE: "mape", RETRAINS: "retrains"}
-    values = _at_ticks(samples, list(metrics), step=SCRAPE_INTERVAL, instance=label("instance"))
+    values = at_ticks(samples, list(metrics), step=SCRAPE_INTERVAL, instance=label("instance"))
     sums = {name: F.sum(value_of(metric)) for metric, name in metrics.items()}
     return _each_and_all(values, "instance", **sums).withColumns(
         {
@@ -129,7 +102,7 @@ def machine_usage(samples: DataFrame, rate_minutes: int = 1, **by: Column) -> Da
     counts = ~F.col("metric_name").startswith("container_") | is_whole_node()
     gauges = [metric for metric in resource_of if metric != CPU_SECONDS]
     return (
-        _at_ticks(samples, gauges, [CPU_SECONDS], rate_ticks=rate_minutes, only=counts, **by)
+        at_ticks(samples, gauges, [CPU_SECONDS], rate_ticks=rate_minutes, only=counts, **by)
         .groupBy("tick", *by, _lookup(resource_of, "metric_name").alias("resource"))
         .agg(F.sum(value_of(*used)).alias("used"), F.sum(value_of(*capacity)).alias("total"))
         .withColumn("pct", F.try_divide(100 * F.col("used"), "total"))
@@ -159,7 +132,7 @@ def pod_usage(samples: DataFrame, nodes: str | None = None, rate_minutes: int =
 def network_traffic(samples: DataFrame, rate_minutes: int = 1) -> DataFrame:
     """Network traffic of each node and of the whole cluster."""
     counters = [RECEIVED, TRANSMITTED]
-    rates = _at_ticks(samples, counters=counters, rate_ticks=rate_minutes, node=label(NODE_LABEL))
+    rates = at_ticks(samples, counters=counters, rate_ticks=rate_minutes, node=label(NODE_LABEL))
     return _each_and_all(rates, "node", **_traffic())
 
 
@@ -198,7 +171,7 @@ def data_drift(samples: DataFrame) -> DataFrame:
         for name, limit in DRIFT_LIMITS.items()
     }
     return (
-        _at_ticks(samples, [*DRIFT_PANELS.values()], model_name=label("model_name"), legend=legend)
+        at_ticks(samples, [*DRIFT_PANELS.values()], model_name=label("model_name"), legend=legend)
         .groupBy("tick", "model_name", "legend")
         .agg(*(F.sum(value_of(metric)).alias(name) for name, metric in DRIFT_PANELS.items()))
         .select("tick", "model_name", "legend", F.inline(F.array_compact(panels)))
@@ -221,7 +194,7 @@ def target_drift(samples: DataFrame) -> DataFrame:
             for name, (metric, key, value) in feeds.items()
         )
     )
-    values = _at_ticks(
+    values = at_ticks(
         samples,
         [TARGET_COUNT, TARGET_DRIFT],
         only=panel.isNotNull(),
@@ -236,7 +209,7 @@ def target_drift(samples: DataFrame) -> DataFrame:
 def drift_timeline(samples: DataFrame) -> DataFrame:
     """Each model's drift flag as intervals of one state that leave no holes."""
     states = (
-        points(named(samples, DATASET_DRIFT), model_name=label("model_name"))
+        telemetry.points(telemetry.named(samples, DATASET_DRIFT), model_name=label("model_name"))
         .groupBy("model_name", "time")
         .agg(F.max("value").alias("value"))
         .withColumn("state", F.col("value") >= DRIFT_LIMITS["dataset_drift"])
@@ -253,7 +226,7 @@ def drift_timeline(samples: DataFrame) -> DataFrame:
 def memory_alerts(samples: DataFrame, limit_bytes: float = 1.0) -> DataFrame:
     """Every period in which all containers together used more memory than the limit."""
     holding = (
-        _at_ticks(samples, [MEMORY_USAGE], step=SCRAPE_INTERVAL)
+        at_ticks(samples, [MEMORY_USAGE], step=SCRAPE_INTERVAL)
         .groupBy("tick")
         .agg(F.sum("value").alias("value"))
         .where(F.col("value") > limit_bytes)
@@ -261,7 +234,7 @@ def memory_alerts(samples: DataFrame, limit_bytes: float = 1.0) -> DataFrame:
     return (
         telemetry.alerts(holding, [])
         .withColumnRenamed("peak", "peak_bytes")
-        .withColumn("end", latest_time(samples))
+        .withColumn("end", telemetry.latest_time(samples))
         .withColumn("ongoing", F.col("last_tick") == floor_time("end", SCRAPE_INTERVAL))
         .drop("end")
     )

@@ -117,6 +117,11 @@ def adjacent_days(column: str, keys: Sequence[str], first: int, last: int) -> Co
     )
 
 
+def hours_from(values: str, slot: Column, length: int) -> Column:
+    """Part of :func:`adjacent_days`, starting ``slot`` hours after the first day's midnight."""
+    return F.slice(values, slot + 1, length)
+
+
 def known_hours(column: str) -> Column:
     """The hour numbers at which a day's array has a value."""
     hours = F.transform(column, lambda value, i: F.when(value.isNotNull(), F.col("day") * 24 + i))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metercast.functions import clock
 from metercast.functions.model import waves
-from metercast.operators.days import adjacent_days, known_hours
+from metercast.operators.days import adjacent_days, hours_from, known_hours
 from metercast.operators.grid import add_missing_steps
 from metercast.settings import HOLIDAY_COUNTRY, HORIZON, N_LAGS, SEASONS, TEST_SIZE, VALID_SIZE
 
@@ -17,7 +17,7 @@ def lag_samples(days: DataFrame) -> DataFrame:
     per_property = Window.partitionBy("property_id")
     slot = F.col("slot")
     hour = F.col("day") * 24 + slot
-    sample = F.slice("three_days", slot + (26 - N_LAGS), N_LAGS + HORIZON)
+    sample = hours_from("three_days", slot + 24 - (N_LAGS - 1), N_LAGS + HORIZON)
     return (
         add_missing_steps(days, ["property_id"], "day", ["y"])
         .select(

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from metercast.functions.clock import HOUR, hour_number, micros
 from metercast.functions.errors import horizon_errors
 from metercast.operators.arrow_output import arrow_schema, to_table
-from metercast.operators.backtest import breaches
-from metercast.operators.ridge import STEPS, Measure, Weights, calendar_rows
+from metercast.operators.ridge import STEPS, Measure, Weights, calendar_rows, mean_errors
 from metercast.operators.training import CANDIDATE_COLUMNS, best_candidate
 from metercast.session import spread
 from metercast.settings import HORIZON, RetrainRule
@@ -58,7 +57,8 @@ def _walk(
             forecast |= live.answer(forecast, holidays)
         forecast |= {"y": y.exact(origin + STEPS), "fired": None}
         if y.hours[-1] >= until:
-            forecast["fired"] = origin >= cursor and breaches(rule, forecast["y"], forecast["yhat"])
+            mae, mape = mean_errors(forecast["y"], forecast["yhat"])
+            forecast["fired"] = origin >= cursor and rule.breached(mae, mape)
         if forecast["fired"]:
             cursor, run = until, best_candidate(y.until(until), temp.until(until), holidays)
             yield run | {"until_time": until * HOUR}
@@ -89,7 +89,7 @@ def judge_and_retrain(
         if not rows or not len(y.hours):
             return schema.empty_table()
         owner = {"property_id": rows[0]["property_id"]}
-        tables = [to_table(schema, 1, owner | run) for run in _walk(rows, y, temp, holidays, rule)]
+        tables = [to_table(schema, 1, owner | fit) for fit in _walk(rows, y, temp, holidays, rule)]
         origins = np.array([row["origin"] for row in rows])
         times = {"origin": origins * HOUR, "until_time": (origins + HORIZON) * HOUR}
         outcomes = {name: [row[name] for row in rows] for name in _OUTCOME}

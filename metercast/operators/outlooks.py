@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from metercast.functions import clock, errors
 from metercast.functions.numbers import ceil_div, finite, is_finite, per_slot
-from metercast.operators.days import adjacent_days, with_day_and_slot
+from metercast.operators.days import adjacent_days, hours_from, with_day_and_slot
 from metercast.operators.grid import fill_with_mean, regular_grid
 from metercast.operators.joins import as_of_origin, look_up
 from metercast.operators.readings import identified
@@ -47,7 +47,7 @@ def with_outlook(origins: DataFrame, outlooks: DataFrame) -> DataFrame:
         .unionByName(issue_days, allowMissingColumns=True)
         .withColumn("two_days", adjacent_days("temp", _ISSUE, 0, 1))
         .where(F.col("origin").isNotNull())
-        .select(*asked.columns, F.slice("two_days", F.col("slot") + 2, HORIZON).alias("temps"))
+        .select(*asked.columns, hours_from("two_days", F.col("slot") + 1, HORIZON).alias("temps"))
     )
 
 

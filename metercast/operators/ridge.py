@@ -60,7 +60,7 @@ class Measure:
         values = values.reshape(-1, 24)[order]
         known = ~np.isnan(values)
         hours = day[order, None] * 24 + np.arange(24)
-        return cls(hours[known], values[known].clip(-_LARGEST, _LARGEST))
+        return cls(hours[known], values[known])
 
     def until(self, hour: int) -> "Measure":
         """What was known up to and including an hour."""
@@ -68,12 +68,16 @@ class Measure:
         return Measure(self.hours[:end], self.values[:end])
 
     def filled(self, hours: np.ndarray) -> np.ndarray:
-        """Values at any hours: interpolated in gaps, held beyond the ends, 0 without any."""
-        return np.interp(hours, self.hours, self.values) if len(self.hours) else hours * 0.0
+        """Model inputs at any hours: interpolated in gaps, held beyond the ends, 0 without any."""
+        if not len(self.hours):
+            return np.zeros(hours.shape)
+        return np.interp(hours, self.hours, self.values).clip(-_LARGEST, _LARGEST)
 
     def exact(self, hours: np.ndarray) -> np.ndarray:
         """Values at any hours, NaN where there is none."""
-        return np.where(_among(hours, self.hours), self.filled(hours), np.nan)
+        found, values = _among(hours, self.hours), np.full(hours.shape, np.nan)
+        values[found] = self.values[np.searchsorted(self.hours, hours[found])]
+        return values
 
     def lags(self, origin: int) -> np.ndarray:
         """The 24 hours up to an origin, oldest first, with no look at later ones."""
@@ -87,6 +91,12 @@ class Measure:
         return sliding_window_view(dense, REACH + 1)[position - REACH, ::-1]
 
 
+def mean_errors(y: np.ndarray, yhat: np.ndarray) -> tuple[float, float]:
+    """MAE and MAPE. A missing hour makes both NaN, which breaches no limit."""
+    error = np.abs(y - yhat)
+    return float(error.mean()), float(100 * (error / y).mean())
+
+
 def calendar_rows(
     hours: np.ndarray, temps: np.ndarray, trend_start: float, holidays: Sequence[int]
 ) -> np.ndarray:

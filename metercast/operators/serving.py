@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from metercast.functions import clock, payloads
 from metercast.functions.model import calendar_terms, interpolate, lag_terms
 from metercast.functions.numbers import floor_non_positive, per_slot, total
-from metercast.operators.days import adjacent_days, with_day_and_slot
+from metercast.operators.days import adjacent_days, hours_from, with_day_and_slot
 from metercast.operators.joins import as_of_origin
 from metercast.operators.outlooks import with_outlook
 from metercast.session import spread
@@ -65,7 +65,7 @@ def with_history(origins: DataFrame, days: DataFrame) -> DataFrame:
     earlier_days = (
         Window.partitionBy("property_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     )
-    lags = F.slice("two_days", F.col("slot") + (26 - N_LAGS), N_LAGS)
+    lags = hours_from("two_days", F.col("slot") + 24 - (N_LAGS - 1), N_LAGS)
     return (
         with_day_and_slot(origins, "origin")
         .unionByName(days.select("property_id", "day", "y"), allowMissingColumns=True)

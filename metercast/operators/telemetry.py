@@ -197,6 +197,35 @@ def rates(
     )
 
 
+def at_ticks(
+    samples: DataFrame,
+    gauges: Sequence[str] = (),
+    counters: Sequence[str] = (),
+    step: int = clock.MINUTE,
+    rate_ticks: int = 1,
+    only: Column | None = None,
+    **dimensions: Column,
+) -> DataFrame:
+    """The ``value`` of each named gauge, and the rate of each counter, per series and ``tick``.
+
+    Sums and ratios of metrics are one aggregate of :func:`value_of` by tick and ``dimensions``.
+    """
+    end = latest_time(samples)
+    chosen = samples if only is None else samples.where(only)
+    parts = []
+    if gauges:
+        parts.append(held_values(points(named(chosen, *gauges), **dimensions), step, end))
+    if counters:
+        parts.append(rates(points(named(chosen, *counters), **dimensions), step, end, [rate_ticks]))
+    first, *others = (part.select("tick", "metric_name", *dimensions, "value") for part in parts)
+    return first.unionByName(others[0]) if others else first
+
+
+def value_of(*metrics: str) -> Column:
+    """The ``value`` in rows of these metrics, and null in others."""
+    return F.when(F.col("metric_name").isin(*metrics), F.col("value"))
+
+
 def _join_pieces(pieces: DataFrame, keys: Sequence[str], max_gap: int | None) -> DataFrame:
     """Merge each key's neighbouring pieces of equal state; one with a ``next_time`` has ended."""
     in_order = Window.partitionBy(*keys).orderBy("first_time")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions import clock
-from metercast.functions.errors import EPSILON, horizon_errors
+from metercast.functions.errors import horizon_errors
 from metercast.functions.numbers import floor_non_positive
 from metercast.operators.arrow_output import arrow_schema, to_table
 from metercast.operators.days import reading_days
@@ -62,7 +62,7 @@ def _fit(
         "trained_until": y.hours[-1] * clock.HOUR,
         **{name: [model[name] for model in models] for name in models[0]},
         "train_mae": list(errors.mean(axis=1)),
-        "train_mape": list(100 * (errors / y.values.clip(min=EPSILON)).mean(axis=1)),
+        "train_mape": list(100 * (errors / y.values).mean(axis=1)),
     }
 
 

@@ -14,7 +14,7 @@ SELECT property_id, ds, origin, y, yhat, y - yhat AS residual, n_predictions FRO
 FORECAST_ACCURACY = f"""
 WITH {PAIRS}
 SELECT property_id, count(y) AS n_pairs, {MAE} AS mae, avg(pow(y - yhat, 2)) AS mse,
-       {_RMSE} AS rmse, {MAPE} AS mape,
+       {_RMSE} AS rmse, 100 * avg(abs(y - yhat) / greatest(y, pow(2, -52))) AS mape,
        CASE WHEN count(DISTINCT y) > 1 THEN 1 - mse / var_pop(y) END AS r2
 FROM (SELECT DISTINCT property_id FROM prediction_log) LEFT JOIN pairs USING (property_id)
 GROUP BY property_id

@@ -12,7 +12,10 @@ FEATURE_VALUES = f"""feature_values AS (
 
 
 def _tests(keys: str) -> str:
-    """Test each key's ``compared`` values ``v``, whose side is their ``dataset_role``."""
+    """Test each key's ``compared`` values ``v``, whose side is their ``dataset_role``.
+
+    Below x = 0.01 the p-value is 1 to double precision, and its series would need many more terms.
+    """
     return f"""cumulative AS (
     SELECT {keys},
            count(v) FILTER (dataset_role = 'reference') OVER (w ORDER BY v) AS i,
@@ -27,10 +30,10 @@ distances AS (
 ),
 tests AS (
     SELECT {keys}, n AS n_reference, m AS n_current, ks_stat,
-           CASE WHEN ks_stat = 0 THEN 1 WHEN p < 1e-12 THEN 0 ELSE p END AS p_value,
+           CASE WHEN x < 0.01 THEN 1 WHEN p < 1e-12 THEN 0 ELSE p END AS p_value,
            p_value < 0.05 AS drifted
     FROM (SELECT *, pow(ks_stat, 2) * n * m / (n + m) AS x,
-                 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * x) FOR k IN range(1, 5000)]) AS p
+                 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * x) FOR k IN range(1, 100)]) AS p
           FROM distances)
 )"""
 

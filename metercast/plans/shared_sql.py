@@ -22,7 +22,7 @@ def hours(start: str, end: str) -> str:
 
 
 MAE = "avg(abs(y - yhat))"
-MAPE = "100 * avg(abs(y - yhat) / greatest(y, pow(2, -52)))"
+MAPE = "100 * avg(abs(y - yhat) / y)"
 
 IDENTIFIED = """identified AS (
     SELECT * EXCLUDE (reading_time), reading_time AS ds FROM meter_readings

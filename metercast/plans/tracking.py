@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from metercast.operators import registry, runs
 from metercast.session import output_folder
 from metercast.sources.inputs import read_input, read_or_empty
-from metercast.stores.models import ModelStore
+from metercast.sources.tables import Table
+from metercast.stores.models import MODELS_SCHEMA, ModelStore
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +32,16 @@ def register_models(spark: SparkSession, data_dir: str, output_dir: str | None =
 def deploy_live_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Deploy the published models, so that ``live_models`` holds each property's latest one."""
-    store = ModelStore(spark, output_folder(spark, output_dir, "deploy"))
-    store.deploy(read_input(spark, data_dir, "forecast_models"))
+    """Deploy the published models, so that ``live_models`` holds each property's latest one.
+
+    ``deployments`` remembers each model once, so a run may bring old ones, new ones or both.
+    """
+    folder = output_folder(spark, output_dir, "deploy")
+    published = read_input(spark, data_dir, "forecast_models")
+    deployments = Table(spark, f"{folder}/deployments", MODELS_SCHEMA)
+    deployments.append(published.join(deployments.read(), "run_id", "left_anti"))
+    store = ModelStore(spark, folder, deployments.read())
+    store.make_live(published)
     entry = ["run_id", "model_version", "published_at", "previous_version", "n_deployments"]
     return store.live.read().select("property_id", *entry)
 

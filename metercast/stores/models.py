@@ -73,11 +73,6 @@ class ModelStore:
         both = self.all_models().unionByName(self.versions.read(), allowMissingColumns=True)
         return both.select("property_id", "model_version", "published_at")
 
-    def deploy(self, models: DataFrame) -> None:
-        """Store the models that are new, and bring their properties' live entries up to date."""
-        self.models.append(models.join(self.all_models(), _RUN, "left_anti"))
-        self._refresh_live(models)
-
     def publish(
         self, trained: DataFrame, holidays: Sequence[int], experiment_name: str, token: str
     ) -> DataFrame:
@@ -99,10 +94,11 @@ class ModelStore:
             lambda: self.versions.append(versions, token),
             lambda: self.models.append(fitted, token),
         )
-        self._refresh_live(fitted, token)
+        self.make_live(fitted, token)
         return runs
 
-    def _refresh_live(self, deployed: DataFrame, token: str | None = None) -> None:
+    def make_live(self, deployed: DataFrame, token: str | None = None) -> None:
+        """Bring the live entries of these models' properties up to date; at first, create all."""
         changed = deployed if self.live.tokens() else None
         self.live.append(registry.live_models(self.all_models(), changed), token)
 

@@ -8,9 +8,9 @@ from metercast.functions import clock
 from metercast.functions.labels import label
 from metercast.functions.numbers import floor_div
 from metercast.operators import telemetry
-from metercast.operators.dashboards import MODEL_MAE, MODEL_MAPE, RETRAINS, value_of
+from metercast.operators.dashboards import MODEL_MAE, MODEL_MAPE, RETRAINS
 from metercast.operators.joins import look_up
-from metercast.operators.telemetry import MAX_AGE, SCRAPE_INTERVAL, SERIES
+from metercast.operators.telemetry import MAX_AGE, SCRAPE_INTERVAL, SERIES, value_of
 from metercast.session import concurrently, materialize, output_folder
 from metercast.settings import DEFAULT_RULE, RetrainRule
 from metercast.sources.inputs import stream_input

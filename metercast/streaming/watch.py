@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from metercast.functions.clock import HOUR
-from metercast.functions.errors import EPSILON
+from metercast.operators.ridge import mean_errors
 from metercast.settings import HORIZON, RetrainRule
 
 PACKED_SCHEMA = "property_id bigint, is_prediction boolean, versions binary"
@@ -150,13 +150,12 @@ class Watch:
         n_settled = int((self.settled[1::2] - self.settled[::2]).sum()) // HOUR
         n_pairs, mae, mape = n_settled + len(measured), np.nan, np.nan
         if n_pairs >= rule.window:
-            y = measured["value"][-rule.window :]
-            error = np.abs(y - predicted["value"][-rule.window :])
-            mae, mape = error.mean(), 100 * (error / y.clip(min=EPSILON)).mean()
+            latest = slice(-rule.window, None)
+            mae, mape = mean_errors(measured["value"][latest], predicted["value"][latest])
         fired = rule.breached(mae, mape) and rule.covered(n_pairs, n_settled + n_open_actuals)
         if fired:
             self.cursor, self.settled = until, _no_times()
-        return Decision(self.last_origin, until, judged_at, n_pairs, mae, mape, bool(fired))
+        return Decision(self.last_origin, until, judged_at, n_pairs, mae, mape, fired)
 
     def _forget(self, judged_at: int, rule: RetrainRule) -> None:
         """Settle old pairs, and drop the versions of judged hours that have been superseded."""

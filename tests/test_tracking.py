@@ -25,10 +25,11 @@ def test_versions_count_on_from_models_published_in_the_meantime(spark, data, ou
     assert sorted(map(tuple, registered.collect())) == [(1, 1), (3, 3)]
 
 
-def test_deployments_may_come_in_any_order_and_again(spark, awkward, data, out):
+def test_deployments_may_come_in_any_order_and_again(spark, awkward, tmp_path, out):
     models = load(awkward, "forecast_models")
-    for part in (models.slice(2, 3), models.slice(5), models.slice(0, 2)):
-        live = tracking.deploy_live_models(spark, add_files(data, forecast_models=part), out)
+    for run, part in enumerate([models.slice(2, 3), models.slice(4), models.slice(0, 3)]):
+        data = add_files(tmp_path / str(run), forecast_models=part)
+        live = tracking.deploy_live_models(spark, data, out)
     assert_same_rows(live, run_sql(awkward, tracking_sql.DEPLOY_LIVE_MODELS))
     stored = ModelStore(spark, out).live.read().select(*models.column_names)
     assert all(row in records(models) for row in records(stored))
