@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from metercast.functions import clock
 from metercast.functions.numbers import is_finite, per_slot
+from metercast.operators.joins import broadcast_if_small
 from metercast.operators.readings import floored, on_the_hour, usable
 from metercast.session import materialize, spread
 
@@ -96,7 +97,7 @@ def reading_days_as_of(readings: DataFrame, moments: DataFrame, time: str) -> Da
     arrived = (
         with_day_and_slot(on_the_hour(readings), "ds")
         .withColumn("afternoon", F.col("slot") >= 12)
-        .join(materialize(incomplete).hint("shuffle_hash"), ["property_id", "day", "afternoon"])
+        .join(broadcast_if_small(incomplete), ["property_id", "day", "afternoon"])
         .where(F.col("appended_at") <= F.col(time))
     )
     halves = begun.where(complete).unionByName(_half_days(arrived, moments.columns))

@@ -68,7 +68,7 @@ def with_holidays(df: DataFrame, calendar: DataFrame, country: str = HOLIDAY_COU
 
 def holiday_days(calendar: DataFrame, country: str = HOLIDAY_COUNTRY) -> list[int]:
     """A country's holidays as days since 1970: at most one number per day of the calendar."""
-    dates = calendar.where(F.col("country") == country)
+    dates = calendar.where(F.col("country") == country).coalesce(1)
     return sorted(dates.agg(F.collect_set(F.unix_date("holiday_date"))).first()[0])
 
 

@@ -1,14 +1,17 @@
 """As-of, lookup and range joins that hold up when one property has a large share of the rows."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metercast.functions.clock import HOUR, ceil_time, day_number
+from metercast.functions.clock import HOUR, ceil_time, in_slice
+from metercast.functions.numbers import ColumnOrName
+from metercast.session import materialize
 
-# The most ranges that are broadcast. Each is an id and two times, so this is some tens of MB.
-MAX_BROADCAST_RANGES = 1_000_000
+# The most rows that are broadcast. Each has a few numbers, so this is some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def as_of_origin(
@@ -49,29 +52,47 @@ def look_up(
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
-def within_bounds(
-    df: DataFrame, time: str, bounds: DataFrame, after: str | None = None, until: str | None = None
-) -> DataFrame:
-    """Keep the rows whose ``time`` lies in their property's range (after, until].
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Materialize a table of a few fixed-width columns, and broadcast it if its count allows."""
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df.hint("merge")
+
 
-    ``bounds`` has one row per property. It is counted, so it should be materialized. Few bounds are
-    broadcast. Many are repeated for each of their property's days in range, which spreads a hot
-    property over many tasks.
+class Ranges:
+    """A range of time (``after``, ``until``] for each property. Without ``until`` it is open.
+
+    The bounds are columns of a table with one row per property, which is materialized as ``rows``.
     """
 
-    def in_range(value, convert, strictly_after):
-        keep = F.lit(True)
-        if after:
-            keep &= value > convert(after) if strictly_after else value >= convert(after)
-        if until:
-            keep &= value <= convert(until)
-        return keep
-
-    bounds = bounds.select("property_id", *filter(None, (after, until)))
-    if bounds.count() <= MAX_BROADCAST_RANGES:
-        joined = df.join(F.broadcast(bounds), "property_id")
-    else:
-        dated, keys = df.withColumn("_day", day_number(time)), ["property_id", "_day"]
-        days = dated.select(*keys).distinct().join(bounds, "property_id")
-        joined = dated.join(days.where(in_range(F.col("_day"), day_number, False)), keys)
-    return joined.where(in_range(F.col(time), F.col, True)).select(*df.columns)
+    def __init__(self, rows: DataFrame, after: ColumnOrName, until: ColumnOrName | None = None):
+        self.rows, self._after, self._until = materialize(rows), after, until
+        self._are_few = self.rows.count() <= MAX_BROADCAST_ROWS
+
+    def open_ended(self) -> "Ranges":
+        """The same ranges without their upper bound."""
+        ranges = copy(self)
+        ranges._until = None
+        return ranges
+
+    def select(self, df: DataFrame, time: str) -> DataFrame:
+        """The rows whose ``time`` lies in their property's range.
+
+        Few ranges are broadcast. Many are repeated for each of their property's days in range,
+        which spreads a hot property over many tasks.
+        """
+        until = F.lit(None).cast("timestamp_ntz") if self._until is None else self._until
+        bounds = self.rows.select("property_id", self._after, until)
+        bounds = bounds.toDF("property_id", "_after", "_until")
+        if self._are_few:
+            joined = df.join(F.broadcast(bounds), "property_id")
+        else:
+            dated, keys = df.withColumn("_day", F.col(time).cast("date")), ["property_id", "_day"]
+            days = dated.select(*keys).distinct().join(bounds, "property_id")
+            overlaps = "_day >= date(_after) AND (_until IS NULL OR _day <= date(_until))"
+            joined = dated.join(days.where(overlaps), keys)
+        inside = in_slice(time, F.col("_after"), F.coalesce("_until", time))
+        return joined.where(inside).select(*df.columns)
+
+    def prune(self, df: DataFrame, time: str) -> DataFrame:
+        """Like :meth:`select` if that needs no shuffle, else all rows: a shortcut, not a filter."""
+        return self.select(df, time) if self._are_few else df

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from metercast.functions import clock, errors
 from metercast.functions.numbers import bit, finite
 from metercast.operators.accuracy import is_pair, timeline
-from metercast.operators.joins import within_bounds
+from metercast.operators.joins import Ranges
 from metercast.operators.ordering import tail
 from metercast.operators.readings import clean, identified
 from metercast.session import materialize
@@ -82,8 +82,8 @@ def _last_days(readings: DataFrame, ends: DataFrame, n_times: int) -> DataFrame:
 
 def audit_alignment(readings: DataFrame, log: DataFrame, n: int = HORIZON) -> DataFrame:
     """The pairs by position at the end of each log, and the hours by which their sides differ."""
-    ranges = materialize(_last_days(readings, log_bounds(log), n))
-    reached = within_bounds(readings, "reading_time", ranges, "start", "last_ds")
+    last_days = Ranges(_last_days(readings, log_bounds(log), n), "start", "last_ds")
+    reached = last_days.select(readings, "reading_time")
     return pair_by_position(clean(reached), log, n).withColumn(
         "shift_hours", clock.hours_between("actual_ds", "predicted_ds")
     )
@@ -118,10 +118,9 @@ def decide_by_position(
     readings: DataFrame, log: DataFrame, cursors: DataFrame, rule: RetrainRule = DEFAULT_RULE
 ) -> DataFrame:
     """Judge each logged property on its last readings and log rows, paired by position."""
-    ranges = materialize(_with_range(readiness(readings, log), cursors))
-    in_range = within_bounds(readings, "reading_time", ranges, "cursor_time", "until_time")
-    measured = materialize(clean(in_range).drop("temp"))
-    predicted = within_bounds(log, "ds", ranges, after="cursor_time")
+    ranges = Ranges(_with_range(readiness(readings, log), cursors), "cursor_time", "until_time")
+    measured = materialize(clean(ranges.select(readings, "reading_time")).drop("temp"))
+    predicted = ranges.open_ended().select(log, "ds")
     gauges = (
         pair_by_position(measured, predicted, rule.window)
         .groupBy("property_id")
@@ -132,7 +131,7 @@ def decide_by_position(
         return rows.groupBy("property_id").agg(F.count("*").alias(name))
 
     facts = (
-        ranges.join(counted(measured, "n_actuals"), "property_id", "left")
+        ranges.rows.join(counted(measured, "n_actuals"), "property_id", "left")
         .join(counted(predicted, "n_preds"), "property_id", "left")
         .join(gauges, "property_id", "left")
         .fillna(0, ["n_actuals", "n_preds"])
@@ -144,7 +143,9 @@ def decide_by_time(
     readings: DataFrame, log: DataFrame, cursors: DataFrame, rule: RetrainRule = DEFAULT_RULE
 ) -> DataFrame:
     """Judge each logged property on its latest actuals and the predictions for the same hours."""
-    ranges = _with_range(log_bounds(log), cursors)
+    first_needed = F.least("cursor_time", clock.shift("until_time", -1))
+    ranges = Ranges(_with_range(log_bounds(log), cursors), first_needed)
+    readings = ranges.prune(readings, "reading_time")
     in_range = clock.in_slice("ds", F.col("cursor_time"), F.col("until_time"))
     reached = F.col("ds") >= F.col("until_time")
     newest_first = (
@@ -160,7 +161,7 @@ def decide_by_time(
     relevant = (F.col("property_id") == F.col("measured_id")) & (in_range | reached)
     recent_y = F.when(in_range & (F.col("pairs_from_end") <= rule.window), F.col("y"))
     facts = (
-        ranges.join(measured, relevant, "left")
+        ranges.rows.join(measured, relevant, "left")
         .withColumn("pairs_from_end", F.count_if(in_range & is_pair()).over(newest_first))
         .groupBy("property_id", "cursor_time", "until_time")
         .agg(
@@ -177,8 +178,9 @@ def decide_by_time(
 def _events(readings: DataFrame, log: DataFrame) -> DataFrame:
     """Each property's actuals and forecast ends from its ``first_cursor`` to its last actual."""
     ends = log.select("property_id", "origin", clock.add_hours("origin", HORIZON).alias("ds"))
+    starts = log.groupBy("property_id").agg(F.min("origin").alias("origin"))
     events = (
-        timeline(readings, log)
+        timeline(Ranges(starts, "origin").prune(readings, "reading_time"), log)
         .where(F.col("y").isNotNull())
         .select("property_id", "ds", "y", "yhat")
         .unionByName(ends.distinct(), allowMissingColumns=True)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions.numbers import ColumnOrName
+from metercast.operators.joins import broadcast_if_small
 from metercast.session import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lowest 33 bits.
@@ -58,25 +59,41 @@ def running_sums(
     )
 
 
+def _number_within_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Like :func:`_cut_into_slices`, with each row's place in its slice as ``_row``, from 0."""
+    row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_row": row}))
+
+
 def number_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
     """Add each row's position within its key, from 1, and the key's size as ``<name>_total``."""
-    return running_sums(df, keys, order, {name: F.lit(1)})
+    numbered = _number_within_slices(df, [*keys, *order])
+    per_key = Window.partitionBy(*keys)
+    offsets = broadcast_if_small(
+        numbered.groupBy("_slice", *keys)
+        .agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
+        .select(
+            "_slice",
+            *keys,
+            (F.sum("size").over(per_key.orderBy("_slice")) - F.col("last_row")).alias("_offset"),
+            F.sum("size").over(per_key).alias(f"{name}_total"),
+        )
+    )
+    return numbered.join(offsets, ["_slice", *keys]).select(
+        *df.columns, (F.col("_offset") + F.col("_row")).alias(name), f"{name}_total"
+    )
 
 
 def number_all(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Add each row's position in the whole table, from 1. One count per partition is collected."""
-    numbered = materialize(
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    """Add each row's position in the whole table, from 1. One count per slice is collected."""
+    numbered = _number_within_slices(df, order)
     sizes = dict(numbered.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col("_slice")]
-    position = start + F.col("_id").bitwiseAND(_ROW_IN_PARTITION)
-    return numbered.select(*df.columns, position.alias(name))
+    return numbered.select(*df.columns, (start + F.col("_row")).alias(name))
 
 
 def carry_forward(

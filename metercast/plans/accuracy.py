@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from metercast.operators import accuracy, outlooks
 from metercast.operators.days import actual_days
-from metercast.operators.readings import actuals
 from metercast.sources.inputs import read_input, read_inputs
 
 
@@ -27,7 +26,7 @@ def align_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each property's MAE, MSE, RMSE, MAPE and R² over its whole log."""
-    return accuracy.per_property(accuracy.timeline(*_readings_and_log(spark, data_dir)))
+    return accuracy.per_property(*_readings_and_log(spark, data_dir))
 
 
 def daily_error_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +36,7 @@ def daily_error_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the error of all forecasts grows with the hours ahead."""
-    readings, log = _readings_and_log(spark, data_dir)
-    return accuracy.per_step(actuals(readings), log)
+    return accuracy.per_step(*_readings_and_log(spark, data_dir))
 
 
 def accuracy_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +47,7 @@ def accuracy_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each property's forecasts beat repeating the same hour of the day before."""
-    return accuracy.skill(accuracy.timeline(*_readings_and_log(spark, data_dir)))
+    return accuracy.skill(*_readings_and_log(spark, data_dir))
 
 
 def rolling_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,15 +50,22 @@ class Table:
 
     def append(self, df: DataFrame, token: str | None = None) -> None:
         """Add rows, unless the write with this token has already succeeded."""
-        self._write(df, "append", token)
+        if token not in self.tokens():
+            self._write(df, "append", token or uuid.uuid4().hex)
 
     def replace(self, df: DataFrame, token: str | None = None) -> None:
-        """Make ``df`` the whole content. ``table.replace(table.read())`` compacts a table."""
-        self._write(df, "replace", token)
+        """Make ``df`` the whole content, unless the write with this token has already succeeded."""
+        if token not in self.tokens():
+            self._write(df, "replace", token or uuid.uuid4().hex)
+
+    def compact(self) -> None:
+        """Gather the content in one folder. Neither the rows nor the tokens change."""
+        if len(self.current_folders()) > 1:
+            self._write(self.read(), "replace", self.tokens()[-1])
 
     def tokens(self) -> list[str]:
         """The tokens of all successful writes, oldest first."""
-        return [write.token for write in self._writes]
+        return list(dict.fromkeys(write.token for write in self._writes))
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table, for readers that don't use this class."""
@@ -77,7 +84,7 @@ class Table:
 
     def read_write(self, token: str) -> DataFrame:
         """The rows of the write with this token."""
-        return self._load([w.folder for w in self._writes if w.token == token], self.schema)
+        return self._load([w.folder for w in self._writes if w.token == token][:1], self.schema)
 
     @cached_property
     def _columns(self) -> list[str]:
@@ -96,10 +103,7 @@ class Table:
             if folders.exists(self.spark, f"{self.path}/{match[0]}/_SUCCESS")
         ]
 
-    def _write(self, df: DataFrame, kind: str, token: str | None) -> None:
-        token = token or uuid.uuid4().hex
-        if token in self.tokens():
-            return
+    def _write(self, df: DataFrame, kind: str, token: str) -> None:
         number = int(self._attempts[-1][1]) + 1 if self._attempts else 1
         attempt = _WRITE_FOLDER.fullmatch(f"{number:08d}-{kind}-{token}")
         if not attempt:

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
@@ -33,19 +35,23 @@ class Decision(NamedTuple):
     fired: bool
 
 
+def _is_last(*keys: np.ndarray) -> np.ndarray:
+    """Whether each row is the last of its run of equal keys."""
+    continues = np.zeros(len(keys[0]), bool)
+    continues[:-1] = reduce(and_, (key[:-1] == key[1:] for key in keys))
+    return ~continues
+
+
 def pack(events: pa.RecordBatch) -> pa.RecordBatch:
     """Keep the last version of each hour and time, in one row per property and side."""
     keys = ["property_id", "is_prediction", "ds", "time"]
     events = events.sort_by([(name, "ascending") for name in (*keys, "seq")])
     column = {name: events[name].to_numpy(zero_copy_only=False) for name in events.column_names}
-
-    def is_last_of(*names):
-        return np.append(np.any([np.diff(column[name]) for name in names], axis=0), True)
-
-    kept, ends = is_last_of(*keys), is_last_of(*keys[:2])
+    kept, ends = _is_last(*map(column.get, keys)), _is_last(*map(column.get, keys[:2]))
     versions = np.rec.fromarrays([column[name][kept] for name in _VERSION.names], _VERSION)
-    parts = np.split(np.asarray(versions), kept.cumsum()[ends][:-1])
-    packed = pa.array([part.tobytes() for part in parts])
+    offsets = np.append(0, kept.cumsum()[ends]).astype("i4") * _VERSION.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(versions.tobytes())]
+    packed = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
     return events.select(keys[:2]).filter(ends).append_column("versions", packed)
 
 
@@ -69,7 +75,7 @@ def _between(versions: np.ndarray, after: int, until: int) -> np.ndarray:
 def _newest(versions: np.ndarray, time: int) -> np.ndarray:
     """The positions of each hour's highest ``seq`` among the versions known by ``time``."""
     known = np.flatnonzero(versions["time"] <= time)
-    return known[np.diff(versions["ds"][known], append=np.iinfo("i8").max) != 0]
+    return known[_is_last(versions["ds"][known])]
 
 
 @dataclass
@@ -109,7 +115,8 @@ class Watch:
 
         def merged(stored, new):
             both = np.concatenate([stored, new])
-            return self._open(both[np.lexsort([both["seq"], both["ds"]])])
+            both = both.take(np.lexsort([both["seq"], both["ds"]]))
+            return self._open(both.compress(_is_last(both["ds"], both["time"])))
 
         self.readings = merged(self.readings, readings)
         self.predictions = merged(self.predictions, logged[~np.isnan(logged["value"])])
@@ -138,10 +145,10 @@ class Watch:
         """Both sides of the open pairs up to the last judged hour, and the open actuals' count."""
         span = self.cursor, self.last_origin + HORIZON * HOUR
         measured, predicted = _between(self.readings, *span), _between(self.predictions, *span)
-        measured = measured[_newest(measured, judged_at)]
-        predicted = predicted[_newest(predicted, self.last_origin)]
+        measured = measured.take(_newest(measured, judged_at))
+        predicted = predicted.take(_newest(predicted, self.last_origin))
         _, left, right = np.intersect1d(measured["ds"], predicted["ds"], True, return_indices=True)
-        return measured[left], predicted[right], len(measured)
+        return measured.take(left), predicted.take(right), len(measured)
 
     def _judge_next(self, judged_at: int, rule: RetrainRule) -> Decision:
         self.last_origin, self.waiting = int(self.waiting[0]), self.waiting[1:]

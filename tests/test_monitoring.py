@@ -53,9 +53,11 @@ def test_a_missing_hour_shifts_pairs_by_position_but_not_by_time(spark, data):
     assert column(monitoring.retrain_decision(spark, data), "mae") == [0]
 
 
-@pytest.mark.parametrize("job", [monitoring.monitor_pass, monitoring.alignment_audit])
+@pytest.mark.parametrize(
+    "job", [monitoring.monitor_pass, monitoring.alignment_audit, monitoring.retrain_decision]
+)
 def test_too_many_ranges_to_broadcast_give_the_same_result(spark, awkward, monkeypatch, job):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_RANGES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     statement = getattr(monitoring_sql, job.__name__.upper())
     assert_same_rows(job(spark, awkward), run_sql(awkward, statement))
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from metercast.operators import ordering
+from metercast.operators import joins, ordering
 from tests.compare import records
 
 
@@ -47,7 +47,9 @@ def test_running_sums_continue_across_slices(frame, rows):
     assert all(row["so_far_total"] == sum(weights[row["key"]]) for row in result)
 
 
-def test_a_hot_key_is_numbered_by_many_tasks(frame):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_a_hot_key_is_numbered_by_many_tasks(frame, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     numbered = ordering.number_per_key(frame, ["key"], ["position"], "place")
     result = records(numbered.withColumn("task", F.spark_partition_id()))
     places = per_key(result, "place")[5]

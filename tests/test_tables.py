@@ -45,9 +45,10 @@ def test_the_newest_row_of_a_key_wins_and_survives_compaction(spark, out):
     table.append(literal_frame(spark, [(1, "new"), (3, None)], SCHEMA), "b")
     expected = [(1, "new"), (2, "kept"), (3, None)]
     assert content(spark, out, keys=["id"]) == expected
-    table.replace(table.read())
+    table.compact()
     table.append(literal_frame(spark, [(1, "replayed")], SCHEMA), "b")
     assert len(table.current_folders()) == 1
+    assert table.tokens() == ["a", "b"] and table.read_write("b").count() == 2
     assert content(spark, out, keys=["id"]) == expected
 
 
