@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from metercast.functions import clock, errors
 from metercast.functions.numbers import finite, is_finite
 from metercast.operators.days import adjacent_days
-from metercast.operators.joins import Ranges
 from metercast.operators.ordering import carry_forward, head
-from metercast.operators.readings import actuals, floored, usable
+from metercast.operators.readings import actuals, during, floored, usable
 from metercast.session import materialize
 from metercast.settings import DEFAULT_RULE, HORIZON, RetrainRule
 
@@ -46,13 +45,6 @@ def timeline(readings: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def around_log(readings: DataFrame, log: DataFrame, hours_before: int = 0) -> DataFrame:
-    """Drop, where that is cheap, the readings outside the period of their property's log."""
-    periods = log.groupBy("property_id").agg(F.min("ds").alias("start"), F.max("ds").alias("end"))
-    after = clock.shift("start", -hours_before * clock.HOUR - 1)
-    return Ranges(periods, after, "end").prune(readings, "reading_time")
-
-
 def is_pair() -> Column:
     """Whether a row of the timeline has both an actual and a prediction."""
     return F.col("y").isNotNull() & F.col("yhat").isNotNull()
@@ -60,7 +52,7 @@ def is_pair() -> Column:
 
 def pairs(readings: DataFrame, log: DataFrame) -> DataFrame:
     """Each actual with the newest finite prediction logged for its hour."""
-    return timeline(around_log(readings, log), log).where(is_pair()).drop("logged")
+    return timeline(during(readings, log), log).where(is_pair()).drop("logged")
 
 
 def latest_predictions(log: DataFrame, *keys: str) -> DataFrame:
@@ -75,7 +67,7 @@ def _breached(rule: RetrainRule) -> Column:
 def per_property(readings: DataFrame, log: DataFrame) -> DataFrame:
     """All error measures of every property in the log."""
     return (
-        timeline(around_log(readings, log), log)
+        timeline(during(readings, log), log)
         .where("logged")
         .groupBy("property_id")
         .agg(
@@ -96,7 +88,7 @@ def per_step(readings: DataFrame, log: DataFrame) -> DataFrame:
     stepped = log.where(on_horizon).withColumn("step", (ahead / clock.HOUR).cast("int"))
     return (
         latest_predictions(stepped, "property_id", "ds", "step")
-        .join(actuals(around_log(readings, log)), ["property_id", "ds"])
+        .join(actuals(during(readings, log)), ["property_id", "ds"])
         .groupBy("step")
         .agg(
             F.count("*").alias("n_pairs"),
@@ -157,7 +149,7 @@ def skill(readings: DataFrame, log: DataFrame) -> DataFrame:
     """Each property's error against that of repeating the same hour of the day before."""
     by_time = Window.partitionBy("property_id").orderBy(clock.micros("ds"))
     return (
-        timeline(around_log(readings, log, hours_before=24), log)
+        timeline(during(readings, log, hours_before=24), log)
         .where(F.col("y").isNotNull())
         .withColumn("baseline", F.first("y").over(by_time.rangeBetween(-clock.DAY, -clock.DAY)))
         .where(is_pair() & F.col("baseline").isNotNull())

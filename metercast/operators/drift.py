@@ -59,10 +59,11 @@ def _test(cumulative: DataFrame, keys: Sequence[str], significance: float) -> Da
 
 def _count_in_one_task(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The running counts that :func:`_test` needs, for keys whose size is known to be bounded."""
-    whole = Window.partitionBy(*keys)
+    by_value = Window.partitionBy(*keys).orderBy("value")
+    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sides = {"baseline": ~F.col("is_current"), "current": F.col("is_current")}
     return values.withColumns(
-        {name: F.count_if(side).over(whole.orderBy("value")) for name, side in sides.items()}
+        {name: F.count_if(side).over(by_value) for name, side in sides.items()}
         | {f"{name}_total": F.count_if(side).over(whole) for name, side in sides.items()}
     )
 

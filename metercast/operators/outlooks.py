@@ -8,7 +8,7 @@ from metercast.functions.numbers import ceil_div, finite, is_finite, per_slot
 from metercast.operators.days import adjacent_days, hours_from, with_day_and_slot
 from metercast.operators.grid import fill_with_mean, regular_grid
 from metercast.operators.joins import as_of_origin, look_up
-from metercast.operators.readings import identified
+from metercast.operators.readings import during, identified
 from metercast.settings import HORIZON
 
 _ISSUE = ["property_id", "issued_at"]
@@ -69,7 +69,7 @@ def from_recorded(hourly: DataFrame) -> DataFrame:
 def errors_by_lead_time(outlooks: DataFrame, readings: DataFrame) -> DataFrame:
     """How far issued temperatures were from recorded ones, by whole hours of lead."""
     recorded = (
-        identified(readings)
+        identified(during(readings, outlooks))
         .where(is_finite("temp_outside"))
         .groupBy("property_id", "ds")
         .agg(F.max_by("temp_outside", "seq").alias("recorded"))

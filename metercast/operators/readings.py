@@ -20,6 +20,7 @@ from metercast.functions.numbers import (
     last_finite,
     per_slot,
 )
+from metercast.operators.joins import Ranges
 from metercast.operators.ordering import number_per_key
 from metercast.settings import DAY_START_HOUR, READING_FLOOR, TEST_SIZE, VALID_SIZE
 
@@ -46,6 +47,17 @@ def usable(readings: DataFrame) -> DataFrame:
     return on_the_hour(readings).where(is_finite("consumption"))
 
 
+def during(
+    readings: DataFrame, events: DataFrame, time: str = "ds", hours_before: int = 0
+) -> DataFrame:
+    """Drop, where that is cheap, the readings outside the period of their property's events."""
+    periods = events.groupBy("property_id").agg(
+        F.min(time).alias("start"), F.max(time).alias("end")
+    )
+    after = clock.shift("start", -hours_before * clock.HOUR - 1)
+    return Ranges(periods, after, "end").prune(readings, "reading_time")
+
+
 def first_arrivals(readings: DataFrame) -> DataFrame:
     """The lowest ``seq`` of each property, time and raw consumption; non-finite counts as null."""
     return (
@@ -201,23 +213,28 @@ def daily_slices(readings: DataFrame) -> DataFrame:
 
 def append_report(readings: DataFrame) -> DataFrame:
     """Per property, what uploads added to the stored readings; uploaded rows have an upload_id."""
-    uploaded, appended = F.col("upload_id").isNotNull(), F.col("n_appended") > 0
-    sums = [F.sum(name).alias(name) for name in ("n_stored", "n_appended")]
-    return (
-        identified(readings)
+    uploaded = F.col("upload_id").isNotNull()
+    novelty = (
+        identified(during(readings, readings.where(uploaded), "reading_time"))
         .groupBy("property_id", "ds", finite("consumption").alias("consumption"))
-        .agg(F.count_if(~uploaded).alias("n_stored"), F.count_if(uploaded).alias("n_appended"))
+        .agg(F.bool_or(uploaded).alias("appended"), F.bool_and(uploaded).alias("new"))
         .groupBy("property_id", "ds")
         .agg(
-            *sums,
-            F.count_if(F.col("n_stored") == 0).alias("n_new"),
-            F.count("consumption").alias("n_values"),
+            F.count_if("new").alias("n_new"),
+            (F.bool_or("appended") & (F.count("consumption") > 1)).alias("conflicts"),
         )
         .groupBy("property_id")
+        .agg(F.sum("n_new").alias("n_new"), F.count_if("conflicts").alias("n_conflicts"))
+    )
+    return (
+        identified(readings)
+        .groupBy("property_id")
         .agg(
-            *sums,
-            F.sum("n_new").alias("n_new"),
-            F.count_if(appended & (F.col("n_values") > 1)).alias("n_conflicts"),
+            F.count_if(~uploaded).alias("n_stored"),
+            F.count_if(uploaded).alias("n_appended"),
             F.max("ds").alias("last_ds"),
         )
+        .join(novelty, "property_id", "left")
+        .select("property_id", "n_stored", "n_appended", "n_new", "n_conflicts", "last_ds")
+        .fillna(0, ["n_new", "n_conflicts"])
     )

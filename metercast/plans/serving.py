@@ -10,7 +10,7 @@ from metercast.operators import outlooks, serving
 from metercast.operators.days import actual_days
 from metercast.operators.features import holiday_days
 from metercast.operators.joins import look_up
-from metercast.operators.readings import hourly_values
+from metercast.operators.readings import during, hourly_values
 from metercast.operators.serving import QUESTION
 from metercast.session import materialize, output_folder
 from metercast.settings import HORIZON, N_LAGS
@@ -22,6 +22,10 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(serving.parse(read_input(spark, data_dir, "forecast_requests")))
 
 
+def _looked_back_on(spark: SparkSession, data_dir: str, parsed: DataFrame) -> DataFrame:
+    return during(read_input(spark, data_dir, "meter_readings"), parsed, "origin", N_LAGS)
+
+
 def replace_outlook_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -64,7 +68,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = _parsed(spark, data_dir)
     checked = serving.check_inputs(
         serving.questions(parsed),
-        actual_days(read_input(spark, data_dir, "meter_readings")),
+        actual_days(_looked_back_on(spark, data_dir, parsed)),
         read_or_empty(spark, data_dir, "temp_outlooks"),
     )
     counts = ["n_observed", "span_hours", "n_outlook"]
@@ -78,7 +82,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the 24 hours of readings before each request's origin, on an hourly grid."""
     parsed = _parsed(spark, data_dir)
-    hourly = hourly_values(read_input(spark, data_dir, "meter_readings"))
+    hourly = hourly_values(_looked_back_on(spark, data_dir, parsed))
     windows = serving.lookback_rows(serving.questions(parsed), hourly)
     return look_up(parsed, windows, QUESTION).select(
         "request_id", "ds", "property_id", "hours_back", "y", "temp"

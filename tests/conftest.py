@@ -18,7 +18,14 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Many tiny jobs gain more from a quick start than from fast code or large buffers.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+            "-XX:MetaspaceSize=512m"
+        ),
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # A zone with clock changes, which must not affect any result.
         "spark.sql.session.timeZone": "Europe/Helsinki",
         # Keep tiny inputs in several partitions, so that work across partitions is exercised.
