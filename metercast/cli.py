@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import fields
+from dataclasses import fields, is_dataclass
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,6 @@ from metercast.plans import (
     tracking,
 )
 from metercast.session import build_session
-from metercast.settings import RetrainRule
 from metercast.sources import files, holidays
 from metercast.streaming import forecasts, gauges, loop, monitor, readings
 
@@ -47,8 +46,8 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind, default) -> None:
-    if kind is RetrainRule:
-        for field in fields(RetrainRule):
+    if is_dataclass(kind):
+        for field in fields(kind):
             _add_option(parser, field.name, field.type, field.default)
         return
     if kind is bool:
@@ -85,8 +84,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     function, destination = options.pop("function"), options.pop("save")
-    if "rule" in function.__annotations__:
-        options["rule"] = RetrainRule(*(options.pop(field.name) for field in fields(RetrainRule)))
+    for name, kind in function.__annotations__.items():
+        if is_dataclass(kind):
+            options[name] = kind(*(options.pop(field.name) for field in fields(kind)))
     result = function(build_session(), **options)
     if destination:
         result.write.parquet(destination)

@@ -6,6 +6,7 @@ a whole backtest linear in the length of the history.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,30 @@ from metercast.operators.ridge import STEPS, Design, Measure, calendar_rows, mea
 from metercast.operators.training import DEFAULT_PENALTY
 from metercast.settings import DAY_START_HOUR, DEFAULT_RULE, HORIZON, RetrainRule
 
-WARM_UP_HOURS = 336
 
-# Whether to refit at the origin with this index, given whether the origin before it fired.
+@dataclass(frozen=True)
+class Schedule:
+    """When a backtest forecasts: from the first 15:00 after a warm-up, at even distances."""
+
+    warm_up_hours: int = 336
+    stride_hours: int = 24
+
+    def origins(self, hours: np.ndarray) -> np.ndarray:
+        """The origins of a series with these hours, up to a full horizon before its end."""
+        if not len(hours):
+            return hours
+        earliest = hours[0] + self.warm_up_hours
+        first = earliest + (DAY_START_HOUR - earliest) % 24
+        return np.arange(first, hours[-1] - HORIZON + 1, self.stride_hours)
+
+
+DAILY = Schedule()
+
+# Whether to refit at an origin, given the model's age in hours and whether the last forecast fired.
 POLICIES: dict[str, Callable[[int, bool], bool]] = {
-    "never": lambda index, fired: False,
-    "weekly": lambda index, fired: index % 7 == 0,
-    "on_error": lambda index, fired: fired,
+    "never": lambda age, fired: False,
+    "weekly": lambda age, fired: age >= 7 * 24,
+    "on_error": lambda age, fired: fired,
 }
 
 _COLUMNS = (
@@ -39,9 +57,10 @@ def walk_forward(
     holidays: Sequence[int],
     policies: Sequence[str] = tuple(POLICIES),
     rule: RetrainRule = DEFAULT_RULE,
+    schedule: Schedule = DAILY,
     penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
-    """A forecast and its errors for every property, policy and daily origin after the warm-up.
+    """A forecast and its errors for every property, policy and scheduled origin.
 
     Recorded temperatures stand in for the outlook, so the errors are somewhat optimistic.
     """
@@ -50,7 +69,7 @@ def walk_forward(
 
     def run(series: pa.Table) -> pa.Table:
         y, temp = Measure.from_days(series, "y"), Measure.from_days(series, "temp")
-        origins = _daily_origins(y.hours)
+        origins = schedule.origins(y.hours)
         if not len(origins):
             return schema.empty_table()
         design, ahead = Design(y, temp, holidays), origins[:, None] + STEPS
@@ -59,9 +78,9 @@ def walk_forward(
         n_known = np.searchsorted(y.hours, origins, side="right")
 
         def walk(refit):
-            gram, n_fitted, fired = 0.0, 0, False
+            gram, n_fitted, fitted_at, fired = 0.0, 0, None, False
             for i, origin in enumerate(origins):
-                if i == 0 or refit(i, fired):
+                if fitted_at is None or refit(origin - fitted_at, fired):
                     gram = gram + design.gram(n_fitted, n_known[i])
                     (weights,), n_fitted, fitted_at = solve(gram, [penalty]), n_known[i], origin
                 yhat = weights.forecast(calendar[i], lags[i])
@@ -88,13 +107,6 @@ def walk_forward(
     )
 
 
-def _daily_origins(hours: np.ndarray) -> np.ndarray:
-    if not len(hours):
-        return hours
-    earliest = hours[0] + WARM_UP_HOURS
-    return np.arange(earliest + (DAY_START_HOUR - earliest) % 24, hours[-1] - HORIZON + 1, 24)
-
-
 def compare_policies(forecasts: DataFrame) -> DataFrame:
     """Total :func:`walk_forward` per property and policy, and mark each property's ``best``."""
 

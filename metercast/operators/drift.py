@@ -159,46 +159,33 @@ def screen_features(samples: DataFrame, features: Sequence[str], n_points: int =
     by at most 1.1 / ``n_points``.
     """
     levels = F.expr(f"array({', '.join(f'{(i + 1) / n_points}D' for i in range(n_points))})")
-    sketches = (
+    compared = F.when(has_role(BASELINE_ROLE) | has_role(CURRENT_ROLE), F.col("value"))
+    points = (
         _feature_values(samples, [], features)
-        .groupBy("feature")
+        .groupBy("feature", has_role(CURRENT_ROLE).alias("is_current"))
         .agg(
-            *(
-                F.struct(
-                    F.lit(role == CURRENT_ROLE).alias("is_current"),
-                    _count_of(role).alias("n"),
-                    F.percentile_approx(
-                        F.when(has_role(role), F.col("value")), levels, 10 * n_points
-                    ).alias("points"),
-                ).alias(role)
-                for role in (BASELINE_ROLE, CURRENT_ROLE)
-            )
+            F.count(compared).alias("n"),
+            F.percentile_approx(compared, levels, 10 * n_points).alias("points"),
         )
-        .select("feature", F.inline(F.array(BASELINE_ROLE, CURRENT_ROLE)))
-    )
-    points = sketches.select(
-        "feature",
-        "is_current",
-        "n",
-        F.get("points", n_points // 2 - 1).alias("median"),
-        F.explode_outer("points").alias("value"),
+        .withColumn("median", F.get("points", n_points // 2 - 1))
+        .withColumn("value", F.explode_outer("points"))
     )
 
     def of(is_current, column):
         return F.max(F.when(F.col("is_current") == is_current, F.col(column)))
 
+    distance = F.max(F.abs(_share("baseline") - _share("current")))
     return (
         _count_in_one_task(points, ["feature"])
         .groupBy("feature")
         .agg(
             of(False, "n").alias("n_reference"),
             of(True, "n").alias("n_current"),
-            F.when(F.min("n") > 0, F.max(F.abs(_share("baseline") - _share("current")))).alias(
-                "ks_estimate"
-            ),
+            F.when(F.min("n") > 0, distance).alias("ks_estimate"),
             of(False, "median").alias("median_reference"),
             of(True, "median").alias("median_current"),
         )
+        .fillna(0, ["n_reference", "n_current"])
     )
 
 

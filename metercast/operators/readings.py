@@ -83,14 +83,29 @@ def actuals(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_values(readings: DataFrame) -> DataFrame:
-    """The last finite ``y`` and ``temp`` of every hour that has a reading, and its ``n_rows``."""
+def _agreed_value(measure: str) -> Column:
+    lowest, highest = F.min(finite(measure)), F.max(finite(measure))
+    where = F.concat_ws(" ", F.lit(f"conflicting {measure} for"), "property_id", "ds")
+    return F.when(lowest < highest, F.raise_error(where)).otherwise(lowest)
+
+
+# The ways to settle an hour that has several finite values.
+ON_CONFLICT = {
+    "last": last_finite,
+    "mean": lambda measure: F.avg(finite(measure)),
+    "error": _agreed_value,
+}
+
+
+def hourly_values(readings: DataFrame, on_conflict: str = "last") -> DataFrame:
+    """One finite ``y`` and ``temp`` for every hour that has a reading, and its ``n_rows``."""
+    settle = ON_CONFLICT[on_conflict]
     return (
         on_the_hour(readings)
         .groupBy("property_id", "ds")
         .agg(
-            floored(last_finite("consumption")).alias("y"),
-            last_finite("temp_outside").alias("temp"),
+            floored(settle("consumption")).alias("y"),
+            settle("temp_outside").alias("temp"),
             F.count("*").alias("n_rows"),
         )
     )

@@ -117,7 +117,7 @@ def for_requests(parsed: DataFrame, answers: DataFrame) -> DataFrame:
 
 def gather(origins: DataFrame, tables: ServingTables) -> DataFrame:
     """Each question with its outlook, its live model, its final ``status`` and gapless ``lags``."""
-    checked = with_live_model(check_inputs(origins, tables.days, tables.outlooks), tables.models)
+    checked = check_inputs(with_live_model(origins, tables.models), tables.days, tables.outlooks)
     sufficient = F.col("status") == "ok"
     status = F.when(sufficient & F.col("run_id").isNull(), "no_model").otherwise(F.col("status"))
     filled = F.when(sufficient & (F.col("n_observed") < N_LAGS), interpolate(F.col("lags")))

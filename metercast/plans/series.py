@@ -24,9 +24,12 @@ def daily_reading_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.daily_slices(_readings(spark, data_dir))
 
 
-def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each property one row per hour, so that gaps show as nulls."""
-    hourly = readings.hourly_values(_readings(spark, data_dir))
+def hourly_grid(spark: SparkSession, data_dir: str, on_conflict: str = "last") -> DataFrame:
+    """Give each property one row per hour, so that gaps show as nulls.
+
+    An hour with conflicting values gets the ``last`` or the ``mean``, or is an ``error``.
+    """
+    hourly = readings.hourly_values(_readings(spark, data_dir), on_conflict)
     return grid.regular_grid(hourly).fillna(0, ["n_rows"])
 
 

@@ -90,6 +90,14 @@ def test_gaps_are_shown_or_filled(spark, data, report, expected):
     assert column(report(spark, data), "y", by="ds") == expected
 
 
+def test_conflicting_values_are_settled_as_asked(spark, data):
+    add_files(data, meter_readings=[reading(0, 1.0), reading(0, 2.0), reading(0, None)])
+    assert column(series.hourly_grid(spark, data, "last"), "y") == [2.0]
+    assert column(series.hourly_grid(spark, data, "mean"), "y") == [1.5]
+    with pytest.raises(Exception, match="conflicting consumption for 1 2024-03-29 15:00"):
+        series.hourly_grid(spark, data, "error").collect()
+
+
 def test_the_grid_spans_a_gap_of_years(spark, data):
     add_files(data, meter_readings=[reading(0, 1.0), reading(20_000, 2.0)])
     hours = column(series.hourly_grid(spark, data), "ds")
