@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metercast.llm import language, packing, quality_classifier, quality_rules
+from metercast.llm import (
+    bpe,
+    jaccard,
+    language,
+    neighbours,
+    packing,
+    passages,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+)
+from metercast.llm.partenum import Similarity
 from metercast.llm.tables import read_table
 from metercast.llm.tokenizer import WORD_BPE, load_tokenizer
 
@@ -60,3 +71,55 @@ def packed_pieces(
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost"
     )
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class, where two link if their 3-word shingles are 90 % alike."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard.similarity_classes(docs, Similarity(shingle_words=3, threshold=0.9))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has too."""
+    return passages.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of the text they decode to."""
+    tokenizer = load_tokenizer(WORD_BPE, tokenizer_dir)
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
+        }
+    )
+    decoded = bpe.decode(encoded, tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    known = ("assign", "access", "hex")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return secret_scan.scan(docs).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known),
+        F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest rows found for every embedding whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"))
