@@ -27,5 +27,5 @@ def _to_array(values: np.ndarray, data_type: pa.DataType) -> pa.Array:
     if values.ndim == 1:
         return pa.array(values, data_type, from_pandas=True)
     offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-    items = _to_array(values.reshape(-1, *values.shape[2:]), data_type.value_type)
+    items = _to_array(values.reshape(offsets[-1], *values.shape[2:]), data_type.value_type)
     return pa.ListArray.from_arrays(offsets, items, data_type)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from metercast.functions.clock import HOUR
 from metercast.functions.errors import horizon_errors
 from metercast.operators.arrow_output import arrow_schema, to_table
-from metercast.operators.ridge import STEPS, Design, Measure, calendar_rows, mean_errors, solve
+from metercast.operators.ridge import STEPS, Design, Measure, calendar_rows, mean_errors
 from metercast.operators.training import DEFAULT_PENALTY
 from metercast.settings import DAY_START_HOUR, DEFAULT_RULE, HORIZON, RetrainRule
 
@@ -78,11 +78,10 @@ def walk_forward(
         n_known = np.searchsorted(y.hours, origins, side="right")
 
         def walk(refit):
-            gram, n_fitted, fitted_at, fired = 0.0, 0, None, False
+            fitted_at, fired = None, False
             for i, origin in enumerate(origins):
                 if fitted_at is None or refit(origin - fitted_at, fired):
-                    gram = gram + design.gram(n_fitted, n_known[i])
-                    (weights,), n_fitted, fitted_at = solve(gram, [penalty]), n_known[i], origin
+                    (weights,), fitted_at = design.fit([penalty], n_known[i]), origin
                 yhat = weights.forecast(calendar[i], lags[i])
                 fired = rule.breached(*mean_errors(measured[i], yhat))
                 yield fitted_at * HOUR, yhat, fired

@@ -95,11 +95,31 @@ def forecast_health(samples: DataFrame, rule: RetrainRule = DEFAULT_RULE) -> Dat
     )
 
 
-def machine_usage(samples: DataFrame, rate_minutes: int = 1, **by: Column) -> DataFrame:
+def monitor_samples(verdicts: DataFrame, time: str) -> DataFrame:
+    """Each property's ``mae``, ``mape`` and ``n_retrains`` at a time, as ``metric_samples``."""
+    metrics = {MODEL_MAE: "mae", MODEL_MAPE: "mape", RETRAINS: "n_retrains"}
+    values = [F.col(column).cast("double").alias(name) for name, column in metrics.items()]
+    return (
+        verdicts.unpivot(["property_id", time], values, "metric_name", "sample_value")
+        .dropna()
+        .select(
+            time,
+            "metric_name",
+            F.create_map(F.lit("instance"), F.concat(F.lit("property-"), "property_id")),
+            "sample_value",
+            time,
+        )
+        .toDF("ts", "metric_name", "labels", "sample_value", "received_at")
+    )
+
+
+def machine_usage(
+    samples: DataFrame, rate_minutes: int = 1, nodes: str | None = None, **by: Column
+) -> DataFrame:
     """Use and capacity of whole machines, in total or ``by`` some of their labels."""
     resource_of = {metric: name for name, metrics in RESOURCES.items() for metric in metrics}
     used, capacity = zip(*RESOURCES.values(), strict=True)
-    counts = ~F.col("metric_name").startswith("container_") | is_whole_node()
+    counts = (~F.col("metric_name").startswith("container_") | is_whole_node()) & _on_nodes(nodes)
     gauges = [metric for metric in resource_of if metric != CPU_SECONDS]
     return (
         at_ticks(samples, gauges, [CPU_SECONDS], rate_ticks=rate_minutes, only=counts, **by)
@@ -129,10 +149,17 @@ def pod_usage(samples: DataFrame, nodes: str | None = None, rate_minutes: int =
     )
 
 
-def network_traffic(samples: DataFrame, rate_minutes: int = 1) -> DataFrame:
-    """Network traffic of each node and of the whole cluster."""
-    counters = [RECEIVED, TRANSMITTED]
-    rates = at_ticks(samples, counters=counters, rate_ticks=rate_minutes, node=label(NODE_LABEL))
+def network_traffic(
+    samples: DataFrame, rate_minutes: int = 1, nodes: str | None = None
+) -> DataFrame:
+    """Network traffic of each node, and of all of them together."""
+    rates = at_ticks(
+        samples,
+        counters=[RECEIVED, TRANSMITTED],
+        rate_ticks=rate_minutes,
+        only=_on_nodes(nodes),
+        node=label(NODE_LABEL),
+    )
     return _each_and_all(rates, "node", **_traffic())
 
 

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from metercast.functions import clock
 from metercast.functions.numbers import is_finite, per_slot
-from metercast.operators.joins import broadcast_if_small
 from metercast.operators.readings import floored, on_the_hour, usable
-from metercast.session import materialize, spread
+from metercast.session import spread
 
-_MEASURES = {"y": "consumption", "temp": "temp_outside"}
+MEASURES = {"y": "consumption", "temp": "temp_outside"}
 
 
 def with_day_and_slot(df: DataFrame, time: str) -> DataFrame:
@@ -45,13 +44,9 @@ def _half_days(hourly_readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     slot = F.col("slot")
     return (
         with_day_and_slot(hourly_readings, "ds")
-        .withColumns({name: F.when(is_finite(raw), slot % 12) for name, raw in _MEASURES.items()})
+        .withColumns({name: F.when(is_finite(raw), slot % 12) for name, raw in MEASURES.items()})
         .groupBy(*keys, "day", (slot >= 12).alias("afternoon"))
-        .agg(
-            *(_last_per_slot(raw, name, 12).alias(name) for name, raw in _MEASURES.items()),
-            F.min("appended_at").alias("opened_at"),
-            F.max("appended_at").alias("closed_at"),
-        )
+        .agg(*(_last_per_slot(raw, name, 12).alias(name) for name, raw in MEASURES.items()))
     )
 
 
@@ -69,39 +64,14 @@ def _whole_days(halves: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _half_days_of(readings: DataFrame, properties: DataFrame | None) -> DataFrame:
-    # Spark applies the semi-join before the aggregate if it can broadcast the properties. If not,
-    # it stays behind it, where a hot property's raw readings have already been folded.
-    halves = _half_days(on_the_hour(readings), ["property_id"])
-    return halves if properties is None else halves.join(properties, "property_id", "left_semi")
-
-
 def reading_days(readings: DataFrame, properties: DataFrame | None = None) -> DataFrame:
     """Each hour's actual ``y`` and last finite ``temp`` by day, of all or the given properties."""
-    return _whole_days(_half_days_of(readings, properties), ["property_id"])
-
-
-def reading_days_as_of(readings: DataFrame, moments: DataFrame, time: str) -> DataFrame:
-    """The :func:`reading_days` as they stood at each (property, ``time``) in ``moments``.
-
-    Hours are packed once for all moments by which their last reading had arrived. Only the few
-    that were still incomplete at some moment are packed again from the raw readings.
-    """
-    begun = (
-        materialize(_half_days_of(readings, moments))
-        .join(moments, "property_id")
-        .where(F.col("opened_at") <= F.col(time))
-    )
-    complete = F.col("closed_at") <= F.col(time)
-    incomplete = begun.where(~complete).select(*moments.columns, "day", "afternoon")
-    arrived = (
-        with_day_and_slot(on_the_hour(readings), "ds")
-        .withColumn("afternoon", F.col("slot") >= 12)
-        .join(broadcast_if_small(incomplete), ["property_id", "day", "afternoon"])
-        .where(F.col("appended_at") <= F.col(time))
-    )
-    halves = begun.where(complete).unionByName(_half_days(arrived, moments.columns))
-    return _whole_days(halves, moments.columns)
+    halves = _half_days(on_the_hour(readings), ["property_id"])
+    if properties is not None:
+        # Spark applies the semi-join before the aggregate if it can broadcast the properties. If
+        # not, it stays behind it, where a hot property's raw readings have already been folded.
+        halves = halves.join(properties, "property_id", "left_semi")
+    return _whole_days(halves, ["property_id"])
 
 
 def adjacent_days(column: str, keys: Sequence[str], first: int, last: int) -> Column:

@@ -9,7 +9,15 @@ from metercast.functions import clock
 from metercast.functions.model import waves
 from metercast.operators.days import adjacent_days, hours_from, known_hours
 from metercast.operators.grid import add_missing_steps
-from metercast.settings import HOLIDAY_COUNTRY, HORIZON, N_LAGS, SEASONS, TEST_SIZE, VALID_SIZE
+from metercast.settings import (
+    HOLIDAY_COUNTRY,
+    HORIZON,
+    N_CHANGEPOINTS,
+    N_LAGS,
+    SEASONS,
+    TEST_SIZE,
+    VALID_SIZE,
+)
 
 
 def lag_samples(days: DataFrame) -> DataFrame:
@@ -72,8 +80,15 @@ def holiday_days(calendar: DataFrame, country: str = HOLIDAY_COUNTRY) -> list[in
     return sorted(dates.agg(F.collect_set(F.unix_date("holiday_date"))).first()[0])
 
 
+def days_by_holiday(calendar: DataFrame, country: str = HOLIDAY_COUNTRY) -> dict[str, list[int]]:
+    """The :func:`holiday_days` of each of a country's holidays, in the order of their names."""
+    named = calendar.where(F.col("country") == country).coalesce(1).groupBy("holiday_name")
+    days = F.sort_array(F.collect_set(F.unix_date("holiday_date")))
+    return dict(sorted(named.agg(days).collect()))
+
+
 def trend_terms(
-    actuals: DataFrame, n_changepoints: int = 10, held_out: int = TEST_SIZE + VALID_SIZE
+    actuals: DataFrame, n_changepoints: int = N_CHANGEPOINTS, held_out: int = TEST_SIZE + VALID_SIZE
 ) -> DataFrame:
     """Time ``t``, scaled to 0..1 over a property's training hours, and the changepoint hinges."""
     whole = (

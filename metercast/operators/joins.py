@@ -6,7 +6,7 @@ from copy import copy
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metercast.functions.clock import HOUR, ceil_time, in_slice
+from metercast.functions.clock import HOUR, ceil_time, from_micros, in_slice, micros
 from metercast.functions.numbers import ColumnOrName
 from metercast.session import materialize
 
@@ -66,7 +66,11 @@ class Ranges:
 
     def __init__(self, rows: DataFrame, after: ColumnOrName, until: ColumnOrName | None = None):
         self.rows, self._after, self._until = materialize(rows), after, until
-        self._are_few = self.rows.count() <= MAX_BROADCAST_ROWS
+        end = F.lit(None).cast("long") if until is None else micros(until)
+        n_rows, self._earliest, self._latest = self.rows.agg(
+            F.count("*"), F.min(micros(after)), F.when(F.count(end) == F.count("*"), F.max(end))
+        ).first()
+        self.are_few = n_rows <= MAX_BROADCAST_ROWS
 
     def open_ended(self) -> "Ranges":
         """The same ranges without their upper bound."""
@@ -83,7 +87,8 @@ class Ranges:
         until = F.lit(None).cast("timestamp_ntz") if self._until is None else self._until
         bounds = self.rows.select("property_id", self._after, until)
         bounds = bounds.toDF("property_id", "_after", "_until")
-        if self._are_few:
+        df = self._within_span(df, time)
+        if self.are_few:
             joined = df.join(F.broadcast(bounds), "property_id")
         else:
             dated, keys = df.withColumn("_day", F.col(time).cast("date")), ["property_id", "_day"]
@@ -94,5 +99,15 @@ class Ranges:
         return joined.where(inside).select(*df.columns)
 
     def prune(self, df: DataFrame, time: str) -> DataFrame:
-        """Like :meth:`select` if that needs no shuffle, else all rows: a shortcut, not a filter."""
-        return self.select(df, time) if self._are_few else df
+        """A shortcut, not a filter: drop what can be dropped without a shuffle.
+
+        The span of all ranges is pushed into the scan. Few ranges are also applied one by one.
+        """
+        return self.select(df, time) if self.are_few else self._within_span(df, time)
+
+    def _within_span(self, df: DataFrame, time: str) -> DataFrame:
+        if self._earliest is not None:
+            df = df.where(F.col(time) > from_micros(self._earliest))
+        if self._until is not None and self._latest is not None:
+            df = df.where(F.col(time) <= from_micros(self._latest))
+        return df

@@ -225,7 +225,7 @@ def _in_order(outcomes: DataFrame) -> DataFrame:
 
 
 def _walk(rule: RetrainRule) -> Column:
-    """Fold the rule over ``outcomes``: the origins that ``fired``, and how many were judged."""
+    """Fold the rule over ``outcomes``: the places that ``fired``, and how many were judged."""
 
     def state(pairs, actuals, n_judged, fired):
         return F.struct(
@@ -244,14 +244,15 @@ def _walk(rule: RetrainRule) -> Column:
             & rule.breached(outcome.mae, outcome.mape)
         )
         n_judged = cursor.n_judged + judged.cast("long")
-        fired = F.array_append(cursor.fired, outcome.origin)
+        fired = F.array_append(cursor.fired, outcome.place)
         return F.when(fires, state(outcome.pairs, outcome.actuals, n_judged, fired)).otherwise(
             state(cursor.pairs, cursor.actuals, n_judged, cursor.fired)
         )
 
     zero = F.lit(0).cast("long")
-    start = state(zero, zero, zero, F.array().cast("array<timestamp_ntz>"))
-    return F.aggregate("outcomes", start, step)
+    start = state(zero, zero, zero, F.array().cast("array<int>"))
+    placed = F.transform("outcomes", lambda outcome, place: outcome.withField("place", place))
+    return F.aggregate(placed, start, step)
 
 
 def replay(outcomes: DataFrame, rule: RetrainRule = DEFAULT_RULE) -> DataFrame:
@@ -263,11 +264,13 @@ def replay(outcomes: DataFrame, rule: RetrainRule = DEFAULT_RULE) -> DataFrame:
         return F.coalesce(F.max(F.when(F.col("fired"), F.col(column))).over(earlier), otherwise)
 
     n_pairs = F.col("pairs") - at_last_firing("pairs", F.lit(0))
+    # An outcome that fired is listed a second time, which a count then finds without a search.
+    again = F.transform(_walk(rule).fired, lambda place: F.get("outcomes", place))
     return (
         _in_order(outcomes)
-        .withColumn("firings", _walk(rule).fired)
-        .select("property_id", "first_cursor", "firings", F.inline("outcomes"))
-        .withColumn("fired", F.array_contains("firings", F.col("origin")))
+        .select("property_id", "first_cursor", F.inline(F.concat("outcomes", again)))
+        .groupBy(*outcomes.columns)
+        .agg((F.count("*") > 1).alias("fired"))
         .select(
             "property_id",
             "origin",

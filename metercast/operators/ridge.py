@@ -7,7 +7,9 @@ So a single Gram matrix is all that a fit needs, and more history just adds to i
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,10 @@ _NAMES, _WIDTHS, _PULLS = zip(*CALENDAR_TERMS, strict=True)
 _N_CALENDAR = sum(_WIDTHS)
 # For each step, where its 24 lags lie among the hours before the target, nearest first.
 _STEP_LAGS = np.arange(HORIZON)[:, None] + np.arange(N_LAGS)
-# Squares of larger measures would overflow.
-_LARGEST = 1e100
+# Measures above two to this power are fitted in a larger unit, or their squares would overflow.
+_LARGEST_EXPONENT = 300
+# A design keeps its Gram matrix after every so many rows, for a later design to go on from.
+_GRAM_ROWS = 256
 
 
 def _among(values: np.ndarray, ascending: Sequence[int]) -> np.ndarray:
@@ -71,7 +75,7 @@ class Measure:
         """Model inputs at any hours: interpolated in gaps, held beyond the ends, 0 without any."""
         if not len(self.hours):
             return np.zeros(hours.shape)
-        return np.interp(hours, self.hours, self.values).clip(-_LARGEST, _LARGEST)
+        return np.interp(hours, self.hours, self.values)
 
     def exact(self, hours: np.ndarray) -> np.ndarray:
         """Values at any hours, NaN where there is none."""
@@ -85,9 +89,11 @@ class Measure:
 
     def windows(self, fill: bool) -> np.ndarray:
         """A row per value: the value, then the 47 hours before it, nearest first."""
-        position = np.diff(self.hours, prepend=self.hours[:1]).clip(max=REACH + 1).cumsum() + REACH
-        packed, every = Measure(position, self.values), np.arange(position[-1] + 1)
-        dense = packed.filled(every) if fill else packed.exact(every)
+        n_new = np.diff(self.hours, prepend=self.hours[0] - REACH - 1).clip(max=REACH + 1)
+        position = n_new.cumsum() - 1
+        # Only the hours that some window holds are laid out, so a long gap takes no room.
+        hours = np.arange(position[-1] + 1) + np.repeat(self.hours - position, n_new)
+        dense = self.filled(hours) if fill else self.exact(hours)
         return sliding_window_view(dense, REACH + 1)[position - REACH, ::-1]
 
 
@@ -134,7 +140,7 @@ class Weights:
         self, calendar: np.ndarray, lags: np.ndarray, floor: float = FORECAST_FLOOR
     ) -> np.ndarray:
         """24 floored values from the hours' calendar rows and the origin's lags, oldest first."""
-        values = calendar @ self.calendar + self.lags @ lags[::-1]
+        values = np.nan_to_num(calendar @ self.calendar + self.lags @ lags[::-1])
         return np.where(values <= 0, floor, values)
 
     def from_every_origin(self, calendar: np.ndarray, earlier: np.ndarray) -> np.ndarray:
@@ -147,25 +153,75 @@ class Weights:
         return np.where(missing @ used.T > 0, np.nan, values)
 
 
+class ExtraTerms(NamedTuple):
+    """Calendar terms beyond the usual ones: a row for each actual, and the pull on each term."""
+
+    rows: np.ndarray
+    pulls: Sequence[float]
+
+
+def _unit(values: np.ndarray) -> float:
+    return 2.0 ** max(int(np.frexp(np.abs(values).max())[1]) - _LARGEST_EXPONENT, 0)
+
+
 class Design:
-    """The training rows of a series. A row never depends on consumption after its own hour."""
-
-    def __init__(self, y: Measure, temp: Measure, holidays: Sequence[int]):
-        self.y = y
-        self.calendar = calendar_rows(y.hours, temp.filled(y.hours), y.hours[0], holidays)
-        # A peak that doesn't recur within two days is a spike, and is cut down.
-        windows = y.windows(fill=True)
-        self.windows = np.minimum(windows, 2 * np.sort(windows, axis=1)[:, -2:-1])
-        # A row counts for less the more of its hours had to be filled in.
-        n_known = np.arange(len(y.hours)) + 1 - np.searchsorted(y.hours, y.hours - REACH)
-        self._weighted = np.hstack([self.calendar, self.windows])
-        self._weighted *= n_known[:, None] / (REACH + 1)
+    """The training rows of a series. A row never depends on consumption after its own hour.
+
+    Given an ``earlier`` design of the series, only what follows the first change is worked out.
+    """
 
-    def gram(self, start: int = 0, end: int | None = None) -> np.ndarray:
-        """The Gram matrix of a range of rows."""
-        rows = self._weighted[start:end]
+    def __init__(
+        self,
+        y: Measure,
+        temp: Measure,
+        holidays: Sequence[int],
+        extra: ExtraTerms | None = None,
+        earlier: "Design | None" = None,
+    ):
+        self.y, self.temps, self.windows = y, temp.filled(y.hours), y.windows(fill=True)
+        n_same = self._n_shared_rows(earlier) if earlier else 0
+        self.calendar = calendar_rows(y.hours[n_same:], self.temps[n_same:], y.hours[0], holidays)
+        self._extra_pulls = extra.pulls if extra else ()
+        if extra:
+            self.calendar = np.hstack([self.calendar, extra.rows[n_same:]])
+        self._grams = [0.0]
+        if n_same:
+            self.calendar = np.vstack([earlier.calendar[:n_same], self.calendar])
+            self._grams = earlier._grams[: n_same // _GRAM_ROWS + 1]
+
+    @cached_property
+    def _units(self) -> tuple[float, float]:
+        return _unit(self.y.values), _unit(self.temps)
+
+    def _n_shared_rows(self, other: "Design") -> int:
+        n = min(len(self.temps), len(other.temps)) if self._units == other._units else 0
+        pairs = zip(*((own.y.hours, own.y.values, own.temps) for own in (self, other)))
+        return int(np.append(np.any([a[:n] != b[:n] for a, b in pairs], axis=0), True).argmax())
+
+    def _gram_of(self, start: int, end: int) -> np.ndarray:
+        rows = np.hstack([self.calendar[start:end], self.windows[start:end] / self._units[0]])
+        rows[:, _N_CALENDAR - 1] /= self._units[1]
+        # A row counts for less the more of its hours had to be filled in.
+        hours = self.y.hours
+        n_known = np.arange(start, end) + 1 - np.searchsorted(hours, hours[start:end] - REACH)
+        rows *= n_known[:, None] / (REACH + 1)
         return rows.T @ rows
 
+    def gram(self, n_rows: int | None = None) -> np.ndarray:
+        """The Gram matrix of the first rows, by default of all."""
+        n_rows = len(self.temps) if n_rows is None else n_rows
+        for end in range(len(self._grams) * _GRAM_ROWS, n_rows + 1, _GRAM_ROWS):
+            self._grams.append(self._grams[-1] + self._gram_of(end - _GRAM_ROWS, end))
+        n_kept = n_rows // _GRAM_ROWS
+        return self._grams[n_kept] + self._gram_of(n_kept * _GRAM_ROWS, n_rows)
+
+    def fit(self, penalties: Sequence[float], n_rows: int | None = None) -> list[Weights]:
+        """The weights for each penalty, in the units of the series itself."""
+        units = np.full(self.calendar.shape[1], self._units[0])
+        units[_N_CALENDAR - 1] /= self._units[1]
+        fits = solve(self.gram(n_rows), penalties, self._extra_pulls)
+        return [Weights(fit.calendar * units, fit.lags) for fit in fits]
+
     def daily_errors(self, fits: Sequence[Weights], origin_hour: int) -> np.ndarray:
         """Each fit's absolute error on every row, forecast from the last daily origin before it."""
         step = (self.y.hours - origin_hour - 1) % HORIZON
@@ -177,16 +233,19 @@ class Design:
         return np.abs(predicted - self.y.values)
 
 
-def solve(gram: np.ndarray, penalties: Sequence[float]) -> list[Weights]:
+def solve(
+    gram: np.ndarray, penalties: Sequence[float], extra_pulls: Sequence[float] = ()
+) -> list[Weights]:
     """Ridge regression for all steps at once, for each penalty on the calendar weights.
 
     A penalty weighs about as much as that many rows, because it scales with each term's variance.
     The lag weights of every step are eliminated first, which leaves one small system per penalty.
     """
-    target = _N_CALENDAR
+    target = _N_CALENDAR + len(extra_pulls)
     mean = gram[0] / gram[0, 0]
     variance = np.maximum(gram.diagonal() / gram[0, 0] - mean**2, 1e-6 * mean**2 + 1e-24)
-    pulls = np.diag(np.repeat(_PULLS, _WIDTHS) * variance[:target].clip(min=0.5))
+    per_term = np.append(np.repeat(_PULLS, _WIDTHS), extra_pulls)
+    pulls = np.diag(per_term * variance[:target].clip(min=0.5))
     lag_pulls = LAG_PENALTY * variance[target:].max() * np.eye(N_LAGS)
 
     lags = _STEP_LAGS + target + 1

@@ -92,7 +92,12 @@ def with_live_model(origins: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def check_inputs(origins: DataFrame, days: DataFrame, outlooks: DataFrame) -> DataFrame:
-    """Add history and outlook to each question, count what they hold, and give it a ``status``."""
+    """Add history and outlook to each question, and say whether they suffice."""
+    return with_status(with_history(with_outlook(origins, outlooks), days))
+
+
+def with_status(gathered: DataFrame) -> DataFrame:
+    """Count what each question's ``lags`` and ``temps`` hold, and give it a ``status``."""
     observed = F.transform("lags", lambda value, i: F.when(value.isNotNull(), i))
     counts = {
         "n_observed": F.size(F.array_compact("lags")),
@@ -104,7 +109,6 @@ def check_inputs(origins: DataFrame, days: DataFrame, outlooks: DataFrame) -> Da
         .when(F.col("n_outlook") < HORIZON, "no_regressor")
         .otherwise("ok")
     )
-    gathered = with_history(with_outlook(origins, outlooks), days)
     return gathered.withColumns(counts).withColumn("status", status)
 
 
@@ -117,7 +121,12 @@ def for_requests(parsed: DataFrame, answers: DataFrame) -> DataFrame:
 
 def gather(origins: DataFrame, tables: ServingTables) -> DataFrame:
     """Each question with its outlook, its live model, its final ``status`` and gapless ``lags``."""
-    checked = check_inputs(with_live_model(origins, tables.models), tables.days, tables.outlooks)
+    asked = with_live_model(origins, tables.models)
+    return completed(check_inputs(asked, tables.days, tables.outlooks))
+
+
+def completed(checked: DataFrame) -> DataFrame:
+    """Reject the questions that have no model, and fill the gaps in the ``lags`` of the others."""
     sufficient = F.col("status") == "ok"
     status = F.when(sufficient & F.col("run_id").isNull(), "no_model").otherwise(F.col("status"))
     filled = F.when(sufficient & (F.col("n_observed") < N_LAGS), interpolate(F.col("lags")))
@@ -149,11 +158,11 @@ def components(inputs: DataFrame, keys: Sequence[str], holidays: Sequence[int])
     )
 
 
-def forecast(gathered: DataFrame, tables: ServingTables) -> DataFrame:
+def forecast(gathered: DataFrame, models: DataFrame, holidays: Sequence[int]) -> DataFrame:
     """Each gathered question's ``status`` and, if that is ``ok``, 24 ``yhat`` and their version."""
     keys = [*_MODEL, "origin", "status", "model_version"]
     return (
-        components(with_weights(gathered, tables.models), [*keys, "lowest"], tables.holidays)
+        components(with_weights(gathered, models), [*keys, "lowest"], holidays)
         .withColumn("yhat", floor_non_positive("unfloored", F.col("lowest")))
         .groupBy(*keys)
         .agg(per_slot("max(if(step - 1 = {slot}, yhat, null))", HORIZON).alias("yhat"))
@@ -163,7 +172,7 @@ def forecast(gathered: DataFrame, tables: ServingTables) -> DataFrame:
 
 def answer(origins: DataFrame, tables: ServingTables) -> DataFrame:
     """Gather what the questions need, and forecast."""
-    return forecast(gather(origins, tables), tables)
+    return forecast(gather(origins, tables), tables.models, tables.holidays)
 
 
 def by_step(answers: DataFrame, values: str = "yhat") -> DataFrame:

@@ -4,7 +4,7 @@ The input is packed by day, so a task gets 365 short rows per year of a property
 many raw readings there were, and properties are fitted in parallel.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,12 +18,23 @@ from metercast.functions.numbers import floor_non_positive
 from metercast.operators.arrow_output import arrow_schema, to_table
 from metercast.operators.days import reading_days
 from metercast.operators.ordering import tail
-from metercast.operators.ridge import REACH, STEPS, Design, Measure, Weights, calendar_rows, solve
+from metercast.operators.ridge import (
+    REACH,
+    STEPS,
+    Design,
+    ExtraTerms,
+    Measure,
+    Weights,
+    calendar_rows,
+)
+from metercast.operators.versions import History, reading_versions
+from metercast.session import spread
 from metercast.settings import (
     DAY_START_HOUR,
     FORECAST_FLOOR,
     HORIZON,
     MIN_TRAIN_SIZE,
+    N_CHANGEPOINTS,
     N_LAGS,
     TEST_SIZE,
     VALID_SIZE,
@@ -47,13 +58,18 @@ CANDIDATE_COLUMNS = f"{FIT_COLUMNS}, candidate int, last_actual timestamp_ntz" +
     for part in _HOLDOUTS
 )
 
+# The pulls on a change of slope, and on what sets one holiday apart from the others.
+_CHANGE_PULL = 1.0
+_HOLIDAY_PULL = 0.5
+_DETAIL_COLUMNS = (
+    "changepoints array<timestamp_ntz>, slope_changes array<double>, holiday_names array<string>, "
+    "holiday_weights array<double>"
+)
+
 
-def _fit(
-    y: Measure, temp: Measure, holidays: Sequence[int], penalties: Sequence[float]
-) -> tuple[list[Weights], dict]:
+def _fit(design: Design, penalties: Sequence[float]) -> tuple[list[Weights], dict]:
     """One fit per penalty, and their ``FIT_COLUMNS``: a list with a value for each, or a scalar."""
-    design = Design(y, temp, holidays)
-    fits = solve(design.gram(), penalties)
+    y, fits = design.y, design.fit(penalties)
     errors = design.daily_errors(fits, DAY_START_HOUR)
     models = [fit.to_model(y.hours[-1] - y.hours[0]) for fit in fits]
     return fits, {
@@ -66,12 +82,14 @@ def _fit(
     }
 
 
-def _candidates(y: Measure, temp: Measure, holidays: Sequence[int]) -> dict:
+def _candidates(
+    y: Measure, temp: Measure, holidays: Sequence[int], design: Callable = Design
+) -> dict:
     """The ``CANDIDATE_COLUMNS`` of one series."""
     n_train = max(len(y.hours) - VALID_SIZE - TEST_SIZE, 0)
     if n_train < MIN_TRAIN_SIZE:
         return {"n_train": [n_train]}
-    fits, columns = _fit(y.until(y.hours[n_train - 1]), temp, holidays, PENALTIES)
+    fits, columns = _fit(design(y.until(y.hours[n_train - 1]), temp, holidays), PENALTIES)
     for part, n_seen in _HOLDOUTS.items():
         origin = y.hours[n_train + n_seen - 1]
         lags, temps = y.lags(origin), temp.filled(origin + STEPS)
@@ -87,15 +105,32 @@ def _candidates(y: Measure, temp: Measure, holidays: Sequence[int]) -> dict:
     return columns | {"candidate": numbers, "last_actual": y.hours[-1] * clock.HOUR}
 
 
-def best_candidate(y: Measure, temp: Measure, holidays: Sequence[int]) -> dict:
+def best_candidate(
+    y: Measure, temp: Measure, holidays: Sequence[int], design: Callable = Design
+) -> dict:
     """The ``CANDIDATE_COLUMNS`` of just the candidate that :func:`mark_chosen` would mark."""
-    columns, best = _candidates(y, temp, holidays), 0
+    columns, best = _candidates(y, temp, holidays, design), 0
     if "valid_y" in columns:
         errors = np.abs(np.subtract(columns["valid_y"], columns["valid_yhat"]))
         best = np.nansum(errors, axis=1).argmin()
     return {name: [v[best]] if isinstance(v, list) else v for name, v in columns.items()}
 
 
+class Retrainer:
+    """Trains one property as of several moments. Each fit goes on from the one before."""
+
+    def __init__(self, versions: pa.Table, holidays: Sequence[int]):
+        self.history, self._holidays, self._last = History(versions), holidays, None
+
+    def train(self, moment: int) -> dict:
+        """The :func:`best_candidate` on the readings that had arrived by then."""
+        return best_candidate(*self.history.as_of(moment), self._holidays, self._next_design)
+
+    def _next_design(self, *series) -> Design:
+        self._last = Design(*series, earlier=self._last)
+        return self._last
+
+
 def _per_series(
     days: DataFrame, keys: Sequence[str], columns: str, work: Callable[[Measure, Measure], dict]
 ) -> DataFrame:
@@ -115,14 +150,34 @@ def _per_series(
 
 
 def fit_whole_history(
-    days: DataFrame, holidays: Sequence[int], penalty: float = DEFAULT_PENALTY
+    days: DataFrame,
+    holidays: Mapping[str, Sequence[int]],
+    penalty: float = DEFAULT_PENALTY,
+    n_changepoints: int = N_CHANGEPOINTS,
 ) -> DataFrame:
-    """One model per property, fitted on all of its actuals, with its training errors."""
+    """One model per property, fitted on all of its actuals, with its training errors.
+
+    The slope of the trend changes at the ``changepoints``, and ``trend_slope`` is the last. Each of
+    the ``holidays`` gets a weight, which stays near the common one unless its days say otherwise.
+    """
+    any_holiday = sorted(set().union(*holidays.values()))
+    pulls = [_CHANGE_PULL] * n_changepoints + [_HOLIDAY_PULL] * len(holidays)
 
     def fit(y, temp):
-        return _fit(y, temp, holidays, [penalty])[1]
+        points = np.linspace(y.hours[0], y.hours[-1], n_changepoints + 2)[1:-1].round().astype(int)
+        days_before = np.maximum(points - y.hours[:, None], 0) / 24
+        flags = (np.isin(y.hours // 24, own) for own in holidays.values())
+        extra = ExtraTerms(np.column_stack([days_before, *flags]), pulls)
+        (weights,), columns = _fit(Design(y, temp, any_holiday, extra), [penalty])
+        own = weights.calendar[len(weights.calendar) - len(pulls) :]
+        return columns | {
+            "changepoints": [points * clock.HOUR],
+            "slope_changes": [own[:n_changepoints]],
+            "holiday_names": [np.array(list(holidays), object)],
+            "holiday_weights": [columns["holiday_weight"][0] + own[n_changepoints:]],
+        }
 
-    return _per_series(days, ["property_id"], FIT_COLUMNS, fit)
+    return _per_series(days, ["property_id"], f"{FIT_COLUMNS}, {_DETAIL_COLUMNS}", fit)
 
 
 def with_holdout_errors(candidates: DataFrame) -> DataFrame:
@@ -167,6 +222,26 @@ def train_requested(readings: DataFrame, requests: DataFrame, holidays: Sequence
     return train(reading_days(readings, causes), holidays).join(causes, "property_id")
 
 
+def train_as_of(readings: DataFrame, causes: DataFrame, holidays: Sequence[int]) -> DataFrame:
+    """Train for each (property, ``until_time``, ``judged_at``) on the readings known by then.
+
+    A property's history is shuffled once, however many causes it has.
+    """
+    ddl = f"{causes.schema.toNullable().toDDL()}, {CANDIDATE_COLUMNS}"
+    schema = arrow_schema(ddl)
+
+    def run(own: pa.Table, versions: pa.Table) -> pa.Table:
+        own, retrainer, runs = own.sort_by("judged_at"), Retrainer(versions, holidays), []
+        for values in zip(*(column.cast(pa.int64()).to_numpy() for column in own.columns)):
+            cause = dict(zip(own.column_names, values))
+            runs.append(to_table(schema, 1, cause | retrainer.train(cause["judged_at"])))
+        return pa.concat_tables(runs).combine_chunks()
+
+    versions = spread(reading_versions(readings, causes, "judged_at"), ["property_id"])
+    grouped = causes.groupBy("property_id").cogroup(versions.groupBy("property_id"))
+    return with_holdout_errors(grouped.applyInArrow(run, ddl))
+
+
 def score_history(days: DataFrame, models: DataFrame, holidays: Sequence[int]) -> DataFrame:
     """Predict every actual from each of the 24 origins before it, with one model per property.
 

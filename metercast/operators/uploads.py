@@ -70,9 +70,10 @@ def _with_layout(chunks: DataFrame) -> DataFrame:
 
 
 def parse_readings(uploads: DataFrame) -> DataFrame:
-    """One row per data line of the readings uploads, with its ``status``, text and typed values.
+    """One row per data line of the readings uploads, with its ``status``.
 
-    Columns bind by their names in each file's header. Values are null unless the line is ``ok``.
+    Columns bind by their names in each file's header. A line that is ``ok`` has its typed values,
+    and any other its text.
     """
     files = uploads.where(F.col("folder") == READINGS_FOLDER)
     chunks = _with_layout(_line_chunks(files.select("upload_id", "uploaded_at", "csv_text")))
@@ -95,6 +96,7 @@ def parse_readings(uploads: DataFrame) -> DataFrame:
         .withColumns(values)
         .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in values})
+        .withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
         .select("upload_id", "uploaded_at", "line_no", "status", "line", *values)
     )
 

@@ -9,26 +9,38 @@ from pyspark.sql import DataFrame, SparkSession
 from metercast.functions.labels import label
 from metercast.operators import dashboards
 from metercast.sources.inputs import read_input
+from metercast.stores.workspace import Workspace
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "metric_samples")
 
 
-def forecast_health_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart MAE, MAPE and retrains every 15 seconds, per monitor and overall, with colours."""
-    return dashboards.forecast_health(_samples(spark, data_dir))
+def forecast_health_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Chart MAE, MAPE and retrains every 15 seconds, per monitor and overall, with colours.
+
+    With ``output_dir``, this includes what the monitors of that folder have published.
+    """
+    if output_dir is None:
+        return dashboards.forecast_health(_samples(spark, data_dir))
+    return dashboards.forecast_health(Workspace(spark, data_dir, output_dir).metric_samples())
 
 
-def cluster_usage_dashboard(spark: SparkSession, data_dir: str, rate_minutes: int = 1) -> DataFrame:
+def cluster_usage_dashboard(
+    spark: SparkSession, data_dir: str, rate_minutes: int = 1, nodes: str | None = None
+) -> DataFrame:
     """Chart the cluster's memory, CPU and filesystem use per minute as a share of capacity."""
-    return dashboards.machine_usage(_samples(spark, data_dir), rate_minutes)
+    return dashboards.machine_usage(_samples(spark, data_dir), rate_minutes, nodes)
 
 
-def node_usage_dashboard(spark: SparkSession, data_dir: str, rate_minutes: int = 1) -> DataFrame:
+def node_usage_dashboard(
+    spark: SparkSession, data_dir: str, rate_minutes: int = 1, nodes: str | None = None
+) -> DataFrame:
     """Chart each node's memory, CPU and filesystem use, to find those that the total hides."""
     node = label(dashboards.NODE_LABEL)
-    return dashboards.machine_usage(_samples(spark, data_dir), rate_minutes, node=node)
+    return dashboards.machine_usage(_samples(spark, data_dir), rate_minutes, nodes, node=node)
 
 
 def pod_usage_dashboard(
@@ -38,9 +50,11 @@ def pod_usage_dashboard(
     return dashboards.pod_usage(_samples(spark, data_dir), nodes, rate_minutes)
 
 
-def network_pressure(spark: SparkSession, data_dir: str, rate_minutes: int = 1) -> DataFrame:
+def network_pressure(
+    spark: SparkSession, data_dir: str, rate_minutes: int = 1, nodes: str | None = None
+) -> DataFrame:
     """Chart the bytes received and sent per second, for each node and for the cluster."""
-    return dashboards.network_traffic(_samples(spark, data_dir), rate_minutes)
+    return dashboards.network_traffic(_samples(spark, data_dir), rate_minutes, nodes)
 
 
 def rank_pods_by_memory(spark: SparkSession, data_dir: str, nodes: str | None = None) -> DataFrame:

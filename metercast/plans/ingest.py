@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.operators import readings, uploads
-from metercast.operators.ordering import number_all
 from metercast.session import materialize, output_folder
+from metercast.sources import folders
 from metercast.sources.inputs import read_input
-from metercast.sources.tables import Table
+from metercast.sources.tables import FORMAT_OPTIONS, Table
 from metercast.stores.uploads import UploadStore
-from metercast.stores.workspace import Workspace
+from metercast.stores.workspace import Workspace, continued
 
 UPLOAD_ROWS_SCHEMA = "upload_id bigint, line_no int, fields array<string>"
 UPLOAD_COLUMNS_SCHEMA = (
@@ -37,23 +37,15 @@ def append_daily_readings(
 ) -> DataFrame:
     """Append new uploads to the stored readings, and report what they added to each property.
 
-    ``meter_readings`` starts as a copy of the input table. Repeats are kept, because cleaning
-    happens on reading, but an upload that is already stored is skipped.
+    ``meter_readings`` first takes over the input rows that it doesn't have yet. Repeats are kept,
+    because cleaning happens on reading, but an upload that is already stored is skipped.
     """
-    stored = Workspace(spark, data_dir, output_folder(spark, output_dir, "append")).stored_readings
-    pending = read_input(spark, data_dir, "csv_uploads")
-    if stored.tokens():
-        loaded = stored.read().select("upload_id").dropna().distinct()
-        pending = pending.join(loaded, "upload_id", "left_anti")
-    else:
-        initial = read_input(spark, data_dir, "meter_readings")
-        stored.append(initial.withColumn("upload_id", F.lit(None).cast("long")), "initial")
-
-    accepted = materialize(uploads.parse_readings(pending)).where(F.col("status") == "ok")
-    last_seq = stored.read().select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-    numbered = number_all(accepted.drop("line"), ["upload_id", "line_no"], "place")
-    sequenced = numbered.withColumn("seq", F.col("place") + last_seq)
-    stored.append(uploads.as_raw_readings(sequenced, "upload_id"))
+    workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "append"))
+    stored, pending = workspace.stored_readings, read_input(spark, data_dir, "csv_uploads")
+    loaded = stored.read().select("upload_id").dropna().distinct()
+    stored.append(workspace.unstored_input())
+    lines = materialize(uploads.parse_readings(pending.join(loaded, "upload_id", "left_anti")))
+    stored.append(continued(stored.read(), lines.where(F.col("status") == "ok")))
     return readings.append_report(stored.read())
 
 
@@ -62,12 +54,14 @@ def preprocess_readings(
 ) -> DataFrame:
     """Clean the raw readings and split each property in time into train, valid and test.
 
-    Replaces ``splits``, which holds one headed CSV data set per split.
+    Replaces ``splits``, which holds a headed CSV data set in each of ``split=train``,
+    ``split=valid`` and ``split=test``.
     """
-    cleaned = readings.clean(read_input(spark, data_dir, "meter_readings"))
-    split = readings.chronological_split(cleaned)
     folder = output_folder(spark, output_dir, "preprocess")
-    Table(spark, f"{folder}/splits", file_format="csv", partition_by=["split"]).replace(split)
+    cleaned = readings.clean(Workspace(spark, data_dir, folder).readings())
+    split = readings.chronological_split(cleaned)
+    writer = split.write.options(**FORMAT_OPTIONS["csv"]).partitionBy("split")
+    folders.publish(spark, folder, "splits", writer.csv)
     return split
 
 

@@ -30,8 +30,8 @@ def monitor_pass(
 ) -> DataFrame:
     """Judge each property's last 24 readings and predictions by position, and move its cursor.
 
-    Appends to ``retrain_requests``, ``monitor_gauges`` and ``monitor_cursors``. The next pass
-    starts from those cursors, so the same hours never fire twice.
+    Appends to ``retrain_requests``, ``monitor_gauges``, ``metric_samples`` and ``monitor_cursors``.
+    The next pass starts from those cursors, so the same hours never fire twice.
     """
     workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "monitor"))
     store, token = workspace.monitor, workspace.monitor.next_token()
@@ -49,12 +49,14 @@ def monitor_and_retrain(
 ) -> DataFrame:
     """Run a monitor pass, then retrain and republish the properties that it fired for.
 
-    Cursors move only once the new models are live. A run that is cut short is therefore taken up
-    again by the next one, which publishes no second version.
+    Requests that earlier runs of :func:`monitor_pass` have left are trained too, once. Cursors move
+    only when the new models are live. A run that is cut short is therefore taken up again by the
+    next one, which publishes no second version.
     """
     workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "retrain"))
     readings, token = workspace.readings(), workspace.monitor.next_token()
-    requests = workspace.monitor.judge(readings, workspace.prediction_log(), rule, token)
+    workspace.monitor.judge(readings, workspace.prediction_log(), rule, token)
+    requests = workspace.monitor.pending_requests(set(workspace.models.runs.tokens()) - {token})
     trained = train_requested(readings, requests, workspace.holidays)
     runs = workspace.models.publish(trained, workspace.holidays, experiment_name, token)
     workspace.monitor.commit(token)

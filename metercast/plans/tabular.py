@@ -1,9 +1,10 @@
-"""Regression on the table of lab samples, and scoring with saved tabular models."""
+"""Regression on feature tables, and scoring with saved tabular models."""
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from metercast.operators import regression, scoring
 from metercast.operators.drift import BASELINE_ROLE, CURRENT_ROLE, has_role
@@ -116,14 +117,21 @@ def gated_regression(
     l1_ratio: float = 0.5,
     thresholds: Mapping[str, float] = GATE_THRESHOLDS,
     minima: Sequence[str] = (),
+    table: str | None = None,
+    key: str = "sample_id",
+    features: Sequence[str] = (),
 ) -> DataFrame:
     """Split, scale, fit and test an elastic net, and deploy it only if it passes the gate.
 
-    Every measured column but ``target`` is a feature. Thresholds are maxima, except those named in
-    ``minima``. A deployed model scores the unscaled test rows into ``live_scores``.
+    ``table`` is the location of any Parquet table with a ``key``, by default the lab samples.
+    Unless ``features`` are named, all other numeric columns but ``target`` are. Thresholds are
+    maxima, except those named in ``minima``. A deployed model scores the unscaled test rows into
+    ``live_scores``.
     """
-    features = [name for name in (*LAB_FEATURES, LABEL) if name != target]
-    samples = regression.with_random_split(_complete_samples(spark, data_dir), "sample_id")
+    rows = spark.read.parquet(table) if table else _samples(spark, data_dir)
+    numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+    features = list(features) or [name for name in numeric if name not in (key, target)]
+    samples = regression.with_random_split(regression.complete_rows(rows, [*features, target]), key)
     summary = regression.moments(samples.where(F.col("split") == "train"), features, target)
     if summary is None:
         predicted, verdict = samples.withColumn("prediction", F.lit(None)), {"passed": False}
@@ -134,9 +142,9 @@ def gated_regression(
         unmeasured = {name: F.lit(None) for name in thresholds if name not in errors.columns}
         gated = errors.withColumns(unmeasured).withColumn("passed", passes_gate(thresholds, minima))
         verdict = gated.first().asDict() | {"alpha": alpha, "l1_ratio": l1_ratio}
-        _record_run(output_folder(spark, output_dir, "regression"), predicted, model, verdict)
+        _record_run(output_folder(spark, output_dir, "regression"), predicted, key, model, verdict)
     return predicted.select(
-        "sample_id",
+        key,
         target,
         "split",
         F.col("prediction").cast("double"),
@@ -145,13 +153,13 @@ def gated_regression(
 
 
 def _record_run(
-    folder: str, predicted: DataFrame, model: regression.LinearModel, verdict: dict
+    folder: str, predicted: DataFrame, key: str, model: regression.LinearModel, verdict: dict
 ) -> None:
     spark = predicted.sparkSession
     store = RegressionStore(spark, folder)
     run_name = store.save(model)
     tested = predicted.where(F.col("split") == "test").withColumn("run_name", F.lit(run_name))
-    logged = ["run_name", "sample_id", "prediction"]
+    logged = ["run_name", key, "prediction"]
     scaled = predicted.drop("prediction").withColumns({f.name: f.scaled() for f in model.features})
     fit = spark.range(0, 1, 1, 1).select(
         *(F.lit(value).alias(name) for name, value in (verdict | {"run_name": run_name}).items())

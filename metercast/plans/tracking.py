@@ -18,7 +18,7 @@ def register_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Give every successful, unregistered run its property's next version and a descriptor.
 
     ``model_versions`` also keeps a copy of the versions in ``forecast_models``. The result lists
-    the runs added to those, so a rerun returns the same rows and registers nothing twice.
+    the tracked runs added to those, so a rerun returns the same rows and registers nothing twice.
     """
     versions = ModelStore(spark, output_folder(spark, output_dir, "register")).versions
     unknown = F.lit(None).cast("string")
@@ -26,7 +26,8 @@ def register_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     uncopied = inherited.join(versions.read(), "run_id", "left_anti")
     versions.append(uncopied.withColumns({"model_uri": unknown, "descriptor": unknown}))
     versions.append(registry.register_runs(_runs(spark, data_dir), versions.read()))
-    return versions.read().where(F.col("descriptor").isNotNull())
+    described = versions.read().where(F.col("descriptor").isNotNull())
+    return described.join(_runs(spark, data_dir), "run_id", "left_semi")
 
 
 def deploy_live_models(

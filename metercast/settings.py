@@ -21,6 +21,9 @@ DAY_START_HOUR = 15
 
 HOLIDAY_COUNTRY = "FI"
 
+# At so many evenly spaced times of a history, its trend may change.
+N_CHANGEPOINTS = 10
+
 
 class Season(NamedTuple):
     """A cycle that the forecaster describes with ``order`` pairs of sine and cosine waves."""

@@ -1,4 +1,7 @@
-"""Looking at locations on any file system that Spark can reach."""
+"""Locations on any file system that Spark can reach."""
+
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +29,17 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder, then make that ``<folder>/<name>``.
+
+    Readers never see half of it. What was there before moves to ``<folder>/superseded``.
+    """
+    version = f"{folder}/superseded/{name}-{uuid.uuid4().hex}"
+    write(f"{version}-next")
+    file_system, target = _locate(spark, f"{folder}/{name}")
+    moves = [(target, _locate(spark, version)[1])] if file_system.exists(target) else []
+    for source, destination in [*moves, (_locate(spark, f"{version}-next")[1], target)]:
+        if not file_system.rename(source, destination):
+            raise OSError(f"could not move {source} to {destination}")

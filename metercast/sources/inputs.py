@@ -29,11 +29,18 @@ def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    optional: bool = False,
 ) -> DataFrame:
-    """Follow a table as a stream: the files it has now, and those that are added to it."""
+    """Follow a table as a stream: the files it has now, and those that are added to it.
+
+    An ``optional`` table may be missing for now.
+    """
     location = _location(data_dir, name)
-    if not folders.exists(spark, location):
+    if not optional and not folders.exists(spark, location):
         raise FileNotFoundError(location)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:

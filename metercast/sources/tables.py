@@ -2,28 +2,26 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metercast.functions.numbers import floor_div
 from metercast.sources import folders
 from metercast.sources.literals import empty_frame
 
-_WRITE_FOLDER = re.compile(r"([0-9]{8})-(append|replace)-([\w.-]+)")
-_OPTIONS = {
-    "csv": {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-}
+_WRITE_FOLDER = re.compile(r"([0-9]{8})(?:_([0-9]{4}))?-(append|replace|merge)-([\w.-]+)")
 
+# So many folders of one size are merged into one of the next size.
+MERGE_WIDTH = 8
 
-class _Write(NamedTuple):
-    folder: str
-    replaces: bool
-    token: str
+FORMAT_OPTIONS = {
+    "csv": {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+}
 
 
 @dataclass
@@ -33,12 +31,14 @@ class Table:
     A write counts once Spark has marked it ``_SUCCESS``, so readers never see half of one, a job
     may read the table it is writing, and nothing is ever deleted. A write can carry a token, such
     as the id of a micro-batch; repeating it is then a no-op. A table has one writer at a time.
+    Appends are merged as they pile up, so a million of them are read from under fifty folders.
 
     Attributes:
         schema: The columns, as DDL. Without it, only a table that has been written can be read.
         keys: If given, an appended row supersedes earlier rows with the same keys.
         file_format: ``parquet``, ``json`` or headed ``csv``.
         partition_by: Columns that divide each write into separate data sets.
+        period: An integer column, such as the day, and how many of its values make a partition.
     """
 
     spark: SparkSession
@@ -47,11 +47,16 @@ class Table:
     keys: Sequence[str] = ()
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
+    period: tuple[str, int] | None = None
 
     def append(self, df: DataFrame, token: str | None = None) -> None:
         """Add rows, unless the write with this token has already succeeded."""
         if token not in self.tokens():
             self._write(df, "append", token or uuid.uuid4().hex)
+        while self.schema and len(last := self._current()[-MERGE_WIDTH:]) == MERGE_WIDTH:
+            if last[0][1] != last[-1][1]:
+                break
+            self._write(self._merged([folder for folder, _ in last]), "merge", self.tokens()[-1])
 
     def replace(self, df: DataFrame, token: str | None = None) -> None:
         """Make ``df`` the whole content, unless the write with this token has already succeeded."""
@@ -65,26 +70,32 @@ class Table:
 
     def tokens(self) -> list[str]:
         """The tokens of all successful writes, oldest first."""
-        return list(dict.fromkeys(write.token for write in self._writes))
+        return list(dict.fromkeys(write[4] for write in self._writes))
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table, for readers that don't use this class."""
-        start = max((i for i, write in enumerate(self._writes) if write.replaces), default=0)
-        return [write.folder for write in self._writes[start:]]
-
-    def read(self) -> DataFrame:
-        """The table as it is now; empty if it is missing. Later writes don't change the result."""
-        current = self.current_folders()
-        if not self.keys or len(current) < 2:
-            return self._load(current, self.schema)
-        rows = self._load(current, f"{self.schema}, write_no int")
-        values = [name for name in self._columns if name not in self.keys]
-        newest = [F.max_by(name, "write_no").alias(name) for name in values]
-        return rows.groupBy(*self.keys).agg(*newest).select(*self._columns)
-
-    def read_write(self, token: str) -> DataFrame:
-        """The rows of the write with this token."""
-        return self._load([w.folder for w in self._writes if w.token == token][:1], self.schema)
+        return [folder for folder, _ in self._current()]
+
+    def read(self, periods: Container[int] | None = None) -> DataFrame:
+        """The table as it is now, or only some partitions. Later writes don't change the result."""
+        locations = self.current_folders()
+        if periods is not None:
+            locations = [
+                f"{folder}/{name}"
+                for folder in locations
+                for name in folders.children(self.spark, folder)
+                if name.startswith("period=") and int(name.removeprefix("period=")) in periods
+            ]
+        return self._merged(locations)
+
+    def stream(self) -> DataFrame:
+        """Follow the appended rows. Those of a write that failed at its end may come twice."""
+        return self.spark.readStream.load(f"{self.path}/*-append-*", self.file_format, self.schema)
+
+    def read_write(self, *tokens: str) -> DataFrame:
+        """The rows of the writes with these tokens."""
+        first = {write[4]: f"{self.path}/{write[0]}" for write in reversed(self._writes)}
+        return self._load([first[token] for token in tokens if token in first], self.schema)
 
     @cached_property
     def _columns(self) -> list[str]:
@@ -96,16 +107,35 @@ class Table:
         return [match for match in map(_WRITE_FOLDER.fullmatch, names) if match]
 
     @cached_property
-    def _writes(self) -> list[_Write]:
-        return [
-            _Write(f"{self.path}/{match[0]}", match[2] == "replace", match[3])
-            for match in self._attempts
-            if folders.exists(self.spark, f"{self.path}/{match[0]}/_SUCCESS")
-        ]
+    def _writes(self) -> list[re.Match]:
+        """A number is tried until it succeeds, so only the very last attempt can be in doubt."""
+        writes = list({attempt[1]: attempt for attempt in self._attempts}.values())
+        if writes and not folders.exists(self.spark, f"{self.path}/{writes[-1][0]}/_SUCCESS"):
+            writes.pop()
+        return writes
+
+    def _current(self) -> list[tuple[str, int]]:
+        """The folders in force, and through how many merges the rows of each have gone."""
+        current = []
+        for write in self._writes:
+            n_merges = current[-1][1] + 1 if write[3] == "merge" else 0
+            del current[{"append": len(current), "merge": -MERGE_WIDTH, "replace": 0}[write[3]] :]
+            current.append((f"{self.path}/{write[0]}", n_merges))
+        return current
+
+    def _merged(self, locations: list[str]) -> DataFrame:
+        if not self.keys or len(locations) < 2:
+            return self._load(locations, self.schema)
+        rows = self._load(locations, f"{self.schema}, write_no int")
+        values = [name for name in self._columns if name not in self.keys]
+        newest = [F.max_by(name, "write_no").alias(name) for name in values]
+        return rows.groupBy(*self.keys).agg(*newest).select(*self._columns)
 
     def _write(self, df: DataFrame, kind: str, token: str) -> None:
-        number = int(self._attempts[-1][1]) + 1 if self._attempts else 1
-        attempt = _WRITE_FOLDER.fullmatch(f"{number:08d}-{kind}-{token}")
+        number = int(self._writes[-1][1]) + 1 if self._writes else 1
+        failed = self._attempts and int(self._attempts[-1][1]) == number
+        retry = f"_{int(self._attempts[-1][2] or 0) + 1:04d}" if failed else ""
+        attempt = _WRITE_FOLDER.fullmatch(f"{number:08d}{retry}-{kind}-{token}")
         if not attempt:
             raise ValueError(f"a token has only letters, digits, '_', '.' and '-', not {token!r}")
         self._attempts.append(attempt)
@@ -113,14 +143,19 @@ class Table:
             df = df.select(*self._columns)
         if self.keys:
             df = df.withColumn("write_no", F.lit(number))
-        folder = f"{self.path}/{attempt[0]}"
-        writer = df.write.options(**_OPTIONS.get(self.file_format, {}))
+        if self.period:
+            column, width = self.period
+            df = df.withColumn("period", floor_div(column, width)).hint("rebalance", "period")
+            df = df.sortWithinPartitions("period", column)
+        partitions = ["period"] if self.period else list(self.partition_by)
+        writer = df.write.options(**FORMAT_OPTIONS.get(self.file_format, {}))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self.file_format, partitionBy=list(self.partition_by))
-        self._writes.append(_Write(folder, kind == "replace", token))
+        writer.save(f"{self.path}/{attempt[0]}", self.file_format, partitionBy=partitions)
+        self._writes.append(attempt)
 
     def _load(self, locations: list[str], schema: str) -> DataFrame:
         if not locations:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.options(**_OPTIONS.get(self.file_format, {}))
+        reader = self.spark.read.options(**FORMAT_OPTIONS.get(self.file_format, {}))
+        reader.option("recursiveFileLookup", bool(self.period))
         return reader.load(locations, self.file_format, schema)

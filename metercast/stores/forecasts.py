@@ -64,11 +64,15 @@ class ForecastStore:
         )
 
     def _unanswered(self, requests: DataFrame) -> DataFrame:
-        parsed, n_answered = serving.parse(requests), 0
+        parsed = serving.parse(requests)
         if self.answers.tokens():
-            answered = self.answers.read()
             lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
-            nearby = answered.where(F.col("request_id").between(lowest, highest))
-            parsed, n_answered = parsed.join(nearby, "request_id", "left_anti"), answered.count()
+            nearby = self.answers.read().where(F.col("request_id").between(lowest, highest))
+            parsed = parsed.join(nearby, "request_id", "left_anti")
         numbered = number_all(parsed, ["received_at", "request_id"], "arrival_no")
-        return numbered.withColumn("arrival_no", F.col("arrival_no") + n_answered)
+        return numbered.withColumn("arrival_no", F.col("arrival_no") + self._n_answered())
+
+    def _n_answered(self) -> int:
+        """The last number given out, which the latest write with any rows has."""
+        writes = map(self.answers.read_write, reversed(self.answers.tokens()))
+        return next(filter(None, (rows.agg(F.max("arrival_no")).first()[0] for rows in writes)), 0)

@@ -1,9 +1,15 @@
 """What the polling monitor remembers between its passes."""
 
+from collections.abc import Container
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.operators import monitor
+from metercast.operators.dashboards import MODEL_MAE, MODEL_MAPE, RETRAINS, monitor_samples
+from metercast.operators.ordering import tail
+from metercast.session import concurrently
 from metercast.settings import RetrainRule
 from metercast.sources.schemas import SCHEMAS
 from metercast.sources.tables import Table
@@ -19,7 +25,8 @@ GAUGES_SCHEMA = "property_id bigint, model_mae double, model_mape double, retrai
 class MonitorStore:
     """Each pass's ``decisions``, and from them retraining ``requests``, ``gauges`` and ``cursors``.
 
-    The cursor log continues the ``inherited`` lines, which stay where they are.
+    The cursor log continues the ``inherited`` lines, which stay where they are. ``samples`` has the
+    gauges over time, also those of the streaming monitors, in the form of ``metric_samples``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inherited: DataFrame):
@@ -28,6 +35,7 @@ class MonitorStore:
         self.requests = Table(spark, f"{folder}/retrain_requests", REQUESTS_SCHEMA)
         self.gauges = Table(spark, f"{folder}/monitor_gauges", GAUGES_SCHEMA, ["property_id"])
         self.cursors = Table(spark, f"{folder}/monitor_cursors", SCHEMAS["monitor_cursors"])
+        self.samples = Table(spark, f"{folder}/metric_samples", SCHEMAS["metric_samples"])
 
     def next_token(self) -> str:
         """The token of the next pass, or of the last one if that wasn't committed."""
@@ -37,16 +45,19 @@ class MonitorStore:
         """The whole cursor log."""
         return self.inherited.unionByName(self.cursors.read())
 
-    def judge(
-        self, readings: DataFrame, log: DataFrame, rule: RetrainRule, token: str
-    ) -> DataFrame:
-        """Record a pass's decisions and return its retraining requests. No cursor moves yet."""
+    def judge(self, readings: DataFrame, log: DataFrame, rule: RetrainRule, token: str) -> None:
+        """Record a pass's decisions and its retraining requests. No cursor moves yet."""
         if token not in self.decisions.tokens():
             cursors = monitor.current_cursors(self.cursor_lines())
             self.decisions.append(monitor.decide_by_position(readings, log, cursors, rule), token)
         fired = self.decisions.read_write(token).where(F.col("status") == "retrain")
         self.requests.append(fired, token)
-        return self.requests.read_write(token)
+
+    def pending_requests(self, trained_passes: Container[str]) -> DataFrame:
+        """Each property's latest request since the last of the ``trained_passes``."""
+        tokens = takewhile(lambda token: token not in trained_passes, self.requests.tokens()[::-1])
+        pending = self.requests.read_write(*tokens)
+        return tail(pending, ["property_id"], ["until_time"], 1).drop("from_end")
 
     def commit(self, token: str) -> None:
         """End a pass: publish its gauges, then append the first and the moved cursors."""
@@ -55,10 +66,14 @@ class MonitorStore:
         gauges = (
             decisions.where(F.col("mae").isNotNull())
             .join(retrains, "property_id", "left")
-            .withColumnsRenamed({"mae": "model_mae", "mape": "model_mape"})
-            .withColumn("retrain_total", F.coalesce("count", F.lit(0)))
+            .withColumn("n_retrains", F.coalesce("count", F.lit(0)))
+        )
+        names = {"mae": MODEL_MAE, "mape": MODEL_MAPE, "n_retrains": RETRAINS}
+        concurrently(
+            gauges.sparkSession,
+            lambda: self.gauges.append(gauges.withColumnsRenamed(names), token),
+            lambda: self.samples.append(monitor_samples(gauges, "until_time"), token),
         )
-        self.gauges.append(gauges, token)
 
         last_lines = self.cursor_lines().groupBy("property_id").agg(F.max("seq").alias("last_seq"))
         first = F.when(F.col("last_seq").isNull(), F.col("cursor_time"))

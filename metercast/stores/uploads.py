@@ -8,7 +8,7 @@ from metercast.sources.tables import Table
 _LINE = "upload_id bigint, line_no int, status string"
 ACCEPTED_SCHEMA = (
     f"{_LINE}, property_id bigint, ds timestamp_ntz, y double, temp double, "
-    "cal_year bigint, cal_month bigint, cal_day bigint, cal_hour bigint"
+    "cal_year bigint, cal_month bigint, cal_day bigint, cal_hour bigint, uploaded_at timestamp_ntz"
 )
 
 

@@ -7,26 +7,38 @@ from pyspark.sql import functions as F
 
 from metercast.operators.days import actual_days
 from metercast.operators.features import holiday_days
+from metercast.operators.ordering import number_all
 from metercast.operators.serving import ServingTables
+from metercast.operators.uploads import as_raw_readings
 from metercast.sources.inputs import read_input, read_or_empty
 from metercast.sources.schemas import SCHEMAS
 from metercast.sources.tables import Table
 from metercast.stores.forecasts import ForecastStore
 from metercast.stores.models import ModelStore
 from metercast.stores.monitor import MonitorStore
+from metercast.stores.uploads import UploadStore
 
-STORED_READINGS_SCHEMA = f"{SCHEMAS['meter_readings']}, upload_id bigint"
+STORED_READINGS_SCHEMA = f"{SCHEMAS['meter_readings']}, upload_id bigint, input_seq bigint"
 SNAPSHOT_SCHEMA = (
     "property_id bigint, ds timestamp_ntz, issued_at timestamp_ntz, temp double, n_hours bigint, "
     "enough boolean"
 )
 
 
+def continued(known: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The accepted lines of the uploads that ``known`` readings lack, as rows that follow those."""
+    new = accepted.join(known.select("upload_id").dropna().distinct(), "upload_id", "left_anti")
+    last_seq = known.select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+    numbered = number_all(new, ["upload_id", "line_no"], "place")
+    sequenced = numbered.withColumn("seq", F.col("place") + last_seq)
+    return as_raw_readings(sequenced, "upload_id").withColumn("input_seq", F.lit(None).cast("long"))
+
+
 class Workspace:
     """Jobs that share an output folder build on each other through this view.
 
-    Appended readings reach training, new models and outlooks reach serving, and served forecasts
-    reach the monitor. The input tables are never written to.
+    Uploaded readings reach training, new models and outlooks reach serving, served forecasts reach
+    the monitor, and its gauges reach the dashboard. The input tables are never written to.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str):
@@ -34,6 +46,7 @@ class Workspace:
         self.stored_readings = Table(spark, f"{folder}/meter_readings", STORED_READINGS_SCHEMA)
         self.outlook_snapshot = Table(spark, f"{folder}/outlook_snapshot", SNAPSHOT_SCHEMA)
         self.forecasts = ForecastStore(spark, folder)
+        self.uploads = UploadStore(spark, folder)
 
     @cached_property
     def models(self) -> ModelStore:
@@ -55,10 +68,26 @@ class Workspace:
         return read_input(self.spark, self.data_dir, "meter_readings")
 
     def readings(self) -> DataFrame:
-        """The stored readings once uploads have been appended to them, else the input table."""
-        if self.stored_readings.tokens():
-            return self.stored_readings.read().drop("upload_id")
-        return self.input_readings()
+        """All readings: those stored, those added to the input since, then the ingested uploads."""
+        known = self.stored_readings.read().unionByName(self.unstored_input())
+        if self.uploads.readings.tokens():
+            known = known.unionByName(continued(known, self.uploads.readings.read()))
+        return known.drop("upload_id", "input_seq")
+
+    def unstored_input(self) -> DataFrame:
+        """The input readings after the last that is stored, numbered to follow all stored rows."""
+        marks = {"upload_id": F.lit(None).cast("long"), "input_seq": F.col("seq")}
+        rows = self.input_readings().withColumns(marks)
+        if not self.stored_readings.tokens():
+            return rows
+        last, copied = self.stored_readings.read().agg(F.max("seq"), F.max("input_seq")).first()
+        if copied is not None:
+            rows = rows.where(F.col("seq") > copied)
+        return rows.withColumn("seq", F.col("seq") + (last or 0) - (copied or 0))
+
+    def metric_samples(self) -> DataFrame:
+        """The scraped samples, which may be missing, and those that the monitors have published."""
+        return self._optional("metric_samples").unionByName(self.monitor.samples.read())
 
     def outlooks(self) -> DataFrame:
         """The issued outlooks and the snapshot; either may be missing."""
@@ -75,11 +104,9 @@ class Workspace:
         served = self.forecasts.log.read().withColumn("seq", F.col("seq") + last_seq)
         return inherited.unionByName(served.select(*inherited.columns))
 
-    def serving_tables(self, properties: DataFrame | None = None) -> ServingTables:
-        """What forecasts would be made from right now, for all or only the given properties."""
+    def serving_tables(self) -> ServingTables:
+        """What forecasts would be made from right now."""
         days = actual_days(self.readings())
-        if properties is not None:
-            days = days.join(properties.select("property_id"), "property_id", "left_semi")
         return ServingTables(days, self.outlooks(), self.models.all_models(), self.holidays)
 
     def _optional(self, name: str) -> DataFrame:

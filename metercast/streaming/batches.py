@@ -16,6 +16,9 @@ from metercast.sources.tables import Table
 # How often a job that keeps running looks for new input.
 POLL_INTERVAL = "5 seconds"
 
+# State tables are partitioned by week, and sorted by day within one.
+BY_WEEK = ("day", 7)
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -44,22 +47,20 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def in_same_periods(stored: DataFrame, batch: DataFrame, period: str) -> DataFrame:
-    """The stored rows whose ``period``, a day or an hour, occurs in the batch.
-
-    The periods are few, and as constants they let the scan skip files by their statistics.
-    """
-    (periods,) = batch.agg(F.collect_set(period)).first()
-    return stored.where(F.col(period).isin(periods))
+def in_same_periods(table: Table, batch: DataFrame) -> DataFrame:
+    """The stored rows whose day or hour occurs in the batch. Only their partitions are opened."""
+    column, width = table.period
+    (values,) = batch.agg(F.collect_set(column)).first()
+    return table.read({value // width for value in values}).where(F.col(column).isin(values))
 
 
 def merge_into(
-    table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], period: str, token: str
+    table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], token: str
 ) -> None:
     """Upsert the keys that ``rows`` touch. ``merge`` reduces new and stored rows to one per key."""
     changes = merge(rows)
     if table.tokens():
         changes = materialize(changes)
-        stored = in_same_periods(table.read(), changes, period)
+        stored = in_same_periods(table, changes)
         changes = merge(stored.join(changes, list(table.keys), "left_semi").unionByName(changes))
     table.append(changes, token)

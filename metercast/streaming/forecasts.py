@@ -1,7 +1,5 @@
 """Serving a stream of requests, and scoring forecasts as their ground truth arrives."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,15 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from metercast.functions import errors
 from metercast.functions.clock import day_number
 from metercast.functions.numbers import finite, is_finite
+from metercast.operators.narrow_serving import answer_few
 from metercast.operators.readings import floored, usable
-from metercast.operators.serving import answer
 from metercast.session import concurrently, materialize, output_folder
 from metercast.settings import HORIZON
 from metercast.sources.inputs import stream_input
 from metercast.sources.tables import Table
 from metercast.stores.forecasts import ForecastStore
 from metercast.stores.workspace import Workspace
-from metercast.streaming.batches import in_same_periods, merge_into, start_batches
+from metercast.streaming.batches import BY_WEEK, in_same_periods, merge_into, start_batches
 
 ERRORS_SCHEMA = (
     "property_id bigint, origin timestamp_ntz, n_points bigint, n_pairs bigint, mae double, "
@@ -35,9 +33,13 @@ def start_serving(
     spark = requests.sparkSession
     store = ForecastStore(spark, folder)
 
+    def answer(questions: DataFrame) -> DataFrame:
+        workspace = Workspace(spark, data_dir, folder)
+        inputs = workspace.readings(), workspace.outlooks(), workspace.models.all_models()
+        return answer_few(questions, *inputs, workspace.holidays)
+
     def serve(batch: DataFrame, token: str) -> None:
-        tables = Workspace(spark, data_dir, folder).serving_tables(properties=batch)
-        store.serve(batch, partial(answer, tables=tables), token)
+        store.serve(batch, answer, token)
 
     return start_batches(requests, serve, folder, "serve", follow)
 
@@ -59,14 +61,13 @@ class ErrorTracker:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         hour = "property_id bigint, ds timestamp_ntz, day int, seq bigint, value double"
-        self.actuals = Table(spark, f"{folder}/scored_actuals", hour, ["day", *_HOUR])
-        self.points = Table(
-            spark,
-            f"{folder}/scored_points",
-            f"{hour}, origin timestamp_ntz, origin_day int",
-            ["day", "origin_day", "origin", *_HOUR],
-        )
-        self.errors = Table(spark, f"{folder}/forecast_errors", ERRORS_SCHEMA, _FORECAST)
+        keys = ["day", *_HOUR]
+        self.actuals = Table(spark, f"{folder}/scored_actuals", hour, keys, period=BY_WEEK)
+        point, keys = f"{hour}, origin timestamp_ntz", [*keys, "origin"]
+        self.points = Table(spark, f"{folder}/scored_points", point, keys, period=BY_WEEK)
+        # A forecast is filed under the day of its origin, and lists the days of its points.
+        scored, keys = f"{ERRORS_SCHEMA}, day int, days array<int>", ["day", *_FORECAST]
+        self.errors = Table(spark, f"{folder}/forecast_errors", scored, keys, period=BY_WEEK)
 
     def update(self, batch: DataFrame, token: str) -> None:
         """Take in a batch of readings and log rows, and score again the forecasts it touches."""
@@ -77,7 +78,6 @@ class ErrorTracker:
         predicted = batch.where(is_logged).withColumns(
             {
                 "day": day_number("ds"),
-                "origin_day": day_number("origin"),
                 "seq": F.when(is_finite("yhat"), F.col("seq")),
                 "value": finite("yhat"),
             }
@@ -87,21 +87,22 @@ class ErrorTracker:
             lambda: _keep_newest(self.actuals, measured, token),
             lambda: _keep_newest(self.points, predicted, token),
         )
-        points, actuals = self.points.read(), self.actuals.read()
         if self.errors.tokens():
-            points = materialize(self._of_touched_forecasts(points, token))
-            actuals = in_same_periods(actuals, points, "day")
+            points = materialize(self._points_of_touched_forecasts(token))
+            actuals = in_same_periods(self.actuals, points)
+        else:
+            points, actuals = self.points.read(), self.actuals.read()
         self.errors.append(_score(points, actuals), token)
 
-    def _of_touched_forecasts(self, points: DataFrame, token: str) -> DataFrame:
+    def _points_of_touched_forecasts(self, token: str) -> DataFrame:
         changed = self.actuals.read_write(token)
-        remeasured = in_same_periods(points, changed, "day").join(changed, _HOUR, "left_semi")
-        touched = materialize(
-            remeasured.unionByName(self.points.read_write(token))
-            .select(*_FORECAST, "origin_day")
-            .distinct()
-        )
-        return in_same_periods(points, touched, "origin_day").join(touched, _FORECAST, "left_semi")
+        remeasured = in_same_periods(self.points, changed).join(changed, _HOUR, "left_semi")
+        points = remeasured.unionByName(self.points.read_write(token))
+        touched = materialize(points.select(*_FORECAST, "day").distinct())
+        scored = in_same_periods(self.errors, touched.select(day_number("origin").alias("day")))
+        days = scored.join(touched, _FORECAST, "left_semi").select(F.explode("days").alias("day"))
+        stored = in_same_periods(self.points, days.union(touched.select("day")))
+        return stored.join(touched, _FORECAST, "left_semi")
 
 
 def _keep_newest(table: Table, rows: DataFrame, token: str) -> None:
@@ -110,7 +111,7 @@ def _keep_newest(table: Table, rows: DataFrame, token: str) -> None:
             F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value")
         )
 
-    merge_into(table, rows, newest, "day", token)
+    merge_into(table, rows, newest, token)
 
 
 def _score(points: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -123,8 +124,9 @@ def _score(points: DataFrame, actuals: DataFrame) -> DataFrame:
             errors.pair_count().alias("n_pairs"),
             errors.mae().alias("mae"),
             errors.mape().alias("mape"),
+            F.collect_set("day").alias("days"),
         )
-        .withColumn("complete", F.col("n_pairs") >= HORIZON)
+        .withColumns({"complete": F.col("n_pairs") >= HORIZON, "day": day_number("origin")})
     )
 
 
@@ -146,4 +148,4 @@ def stream_forecast_errors(
     readings = stream_input(spark, data_dir, "meter_readings")
     log = stream_input(spark, data_dir, "prediction_log")
     start_scoring(readings, log, folder, follow).awaitTermination()
-    return ErrorTracker(spark, folder).errors.read()
+    return ErrorTracker(spark, folder).errors.read().drop("day", "days")

@@ -19,6 +19,8 @@ from metercast.streaming.batches import in_same_periods, start_batches
 
 WINDOW_MINUTES = 5
 
+_BY_HOUR = ("hour", 1)
+
 SAMPLES_SCHEMA = (
     "series_hi bigint, series_lo bigint, metric_name string, instance string, time bigint, "
     "value double, hour bigint"
@@ -46,7 +48,7 @@ class MetricWindows:
     """The monitors' ``samples``, and sliding ``windows`` over them that start every minute."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.samples = Table(spark, f"{folder}/window_samples", SAMPLES_SCHEMA)
+        self.samples = Table(spark, f"{folder}/window_samples", SAMPLES_SCHEMA, period=_BY_HOUR)
         self.windows = Table(
             spark, f"{folder}/metric_windows", WINDOWS_SCHEMA, ["instance", "window_start"]
         )
@@ -68,7 +70,7 @@ class MetricWindows:
             .withColumn("window_start", clock.from_micros(minute * clock.MINUTE))
         )
         hours = F.explode(F.array(floor_div(minute, 60), floor_div(minute + span, 60)))
-        nearby = in_same_periods(self.samples.read(), touched.select(hours.alias("hour")), "hour")
+        nearby = in_same_periods(self.samples, touched.select(hours.alias("hour")))
         revised = _sliding_windows(nearby).join(touched, list(self.windows.keys), "left_semi")
         self.windows.append(revised, token)
 
@@ -118,7 +120,7 @@ class ErrorAlerts:
 
     def __init__(self, spark: SparkSession, folder: str, rule: RetrainRule = DEFAULT_RULE):
         self.spark, self.rule = spark, rule
-        self.samples = Table(spark, f"{folder}/alert_samples", SAMPLES_SCHEMA)
+        self.samples = Table(spark, f"{folder}/alert_samples", SAMPLES_SCHEMA, period=_BY_HOUR)
         self.reach = Table(spark, f"{folder}/alert_reach", "earliest bigint, latest bigint")
         self.alerts = Table(
             spark, f"{folder}/error_alerts", ALERTS_SCHEMA, ["instance", "pending_at"]
@@ -148,7 +150,7 @@ class ErrorAlerts:
         reopened = materialize(self.current().where(touches))
         starts = reopened.groupBy("instance").agg(F.min(clock.micros("pending_at")).alias("start"))
         (earliest,) = starts.agg(F.least(F.min("start"), F.lit(since))).first()
-        recent = self.samples.read().where(F.col("hour") >= (earliest - MAX_AGE) // clock.HOUR)
+        recent = self.samples.read(range((earliest - MAX_AGE) // clock.HOUR, end // clock.HOUR + 1))
         needed = (
             look_up(recent, starts, ["instance"], "left")
             .withColumn("start", F.least("start", F.lit(since)))

@@ -1,101 +1,134 @@
-"""Serving, monitoring and retraining as one stream, in which each feeds the next."""
+"""Serving, monitoring and retraining as one stream, in which each feeds the next.
+
+Everything happens as of the time at which its readings arrived, so working off a backlog gives the
+same forecasts and models as following the input would have. The clock is the latest arrival.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metercast.functions import clock, payloads
 from metercast.operators import serving
-from metercast.operators.days import reading_days
-from metercast.operators.feedback import judge_and_retrain
+from metercast.operators.dashboards import monitor_samples
 from metercast.operators.joins import look_up
 from metercast.operators.monitor import current_cursors
+from metercast.operators.narrow_serving import Reach
+from metercast.operators.outlooks import with_outlook
 from metercast.operators.serving import QUESTION
 from metercast.operators.training import with_holdout_errors
+from metercast.operators.versions import with_first_history
 from metercast.session import concurrently, materialize, output_folder
-from metercast.settings import DEFAULT_RULE, RetrainRule
+from metercast.settings import DEFAULT_RULE, HORIZON, RetrainRule
 from metercast.sources.inputs import stream_input
+from metercast.sources.schemas import SCHEMAS
 from metercast.sources.tables import Table
 from metercast.stores.models import DEFAULT_EXPERIMENT
 from metercast.stores.workspace import Workspace
 from metercast.streaming.batches import start_batches
+from metercast.streaming.feedback import PROGRESS_COLUMNS, judge_and_retrain
+from metercast.streaming.monitor import announce_complete, heartbeats, packed_events
+from metercast.streaming.watch import START_OF_TIME
 
 VERDICTS_SCHEMA = (
-    "property_id bigint, origin timestamp_ntz, until_time timestamp_ntz, model_version int, "
+    "property_id bigint, origin timestamp_ntz, until_time timestamp_ntz, judged_at timestamp_ntz, "
     "n_pairs bigint, mae double, mape double, fired boolean"
 )
-WAITING_SCHEMA = "property_id bigint, origin timestamp_ntz, model_version int, yhat array<double>"
-
-_FORECAST = [*QUESTION, "model_version"]
 
 
 class RetrainingLoop:
-    """Each batch answers its requests, judges the newly measured forecasts and retrains who fired.
+    """Each batch answers requests, judges the newly measured forecasts and retrains who fired.
 
-    All that a batch decides goes into one write of ``steps``. The new models, the ``verdicts``, the
-    forecasts still ``waiting`` for ground truth and, last, the answers are derived from it.
+    All that a batch decides goes into one write of ``steps``. From it come the new models, the
+    ``verdicts``, each property's ``progress``, the answers and, last, the ``pending`` requests.
     """
 
     def __init__(self, workspace: Workspace, rule: RetrainRule = DEFAULT_RULE):
         self.workspace, self.rule = workspace, rule
         spark, folder = workspace.spark, workspace.folder
+        self.clock = Table(spark, f"{folder}/loop_clock", "now bigint")
         self.steps = Table(spark, f"{folder}/loop_steps")
         self.verdicts = Table(spark, f"{folder}/loop_verdicts", VERDICTS_SCHEMA)
-        self.waiting = Table(spark, f"{folder}/loop_waiting", WAITING_SCHEMA)
-
-    def advance(self, requests: DataFrame, token: str) -> None:
-        """Handle a batch of requests, which is empty if only readings have arrived."""
-        self.workspace.forecasts.serve(requests, lambda asked: self._answer(asked, token), token)
-
-    def _answer(self, questions: DataFrame, token: str) -> DataFrame:
+        progress = f"property_id bigint, {PROGRESS_COLUMNS}"
+        self.progress = Table(spark, f"{folder}/loop_progress", progress, ["property_id"])
+        self.pending = Table(spark, f"{folder}/loop_pending", SCHEMAS["forecast_requests"])
+
+    def advance(self, batch: DataFrame, token: str) -> None:
+        """Handle a batch of requests, readings and heartbeats."""
+        earlier = self.pending.read()
+        requests = earlier.union(batch.where("request_id IS NOT NULL").select(*earlier.columns))
+        origin = clock.floor_time(payloads.from_date("payload"), clock.HOUR)
+        requests = materialize(requests.withColumn("origin", origin))
         if token not in self.steps.tokens():
-            self.steps.append(self._decide(questions), token)
-        steps, fired = self.steps.read_write(token), F.col("fired")
-        trained = steps.where(F.col("n_train").isNotNull()).withColumn(
-            "published_at", F.col("until_time")
-        )
-        walked = steps.where(F.col("y").isNotNull())
-        models, holidays = self.workspace.models, self.workspace.holidays
+            self.steps.append(self._decide(requests, batch, self._now(batch, token)), token)
+        steps, kind = self.steps.read_write(token), F.col("kind")
+        verdicts, runs = steps.where(kind == "verdict"), steps.where(kind == "run")
+        waiting = steps.where(kind == "waiting")
+        answers = steps.where(kind == "answer").fillna("ok", "status")
+        workspace = self.workspace
+
+        def publish() -> None:
+            if not runs.isEmpty():
+                workspace.models.publish(runs, workspace.holidays, DEFAULT_EXPERIMENT, token)
+
+        ready = requests.join(waiting, QUESTION, "left_anti")
         concurrently(
-            self.workspace.spark,
-            lambda: models.publish(trained, holidays, DEFAULT_EXPERIMENT, token),
-            lambda: self.verdicts.append(walked.where(fired.isNotNull()), token),
-            lambda: self.waiting.replace(walked.where(fired.isNull()), token),
+            workspace.spark,
+            publish,
+            lambda: self.verdicts.append(verdicts, token),
+            lambda: workspace.monitor.samples.append(monitor_samples(verdicts, "judged_at"), token),
+            lambda: self.progress.append(steps.where(kind == "progress"), token),
+            lambda: workspace.forecasts.serve(ready, lambda questions: answers, token),
         )
-        return steps.where(F.col("status").isNotNull())
-
-    def _decide(self, questions: DataFrame) -> DataFrame:
-        waiting = self.waiting.read()
-        involved = questions.select("property_id").union(waiting.select("property_id"))
-        days = materialize(reading_days(self.workspace.input_readings(), involved))
-        tables = self.workspace.serving_tables()._replace(days=days)
-        gathered = materialize(serving.gather(questions, tables))
-        served = gathered.where(F.col("status") == "ok")
-        inputs = served.select(*QUESTION, "published_at", "lags", "temps", "lowest")
+        self.pending.replace(requests.join(waiting, QUESTION, "left_semi"), token)
+
+    def _now(self, batch: DataFrame, token: str) -> int:
+        times = batch.select(F.greatest("measured_until", clock.micros("appended_at")).alias("now"))
+        latest = F.coalesce(F.max("now"), F.lit(START_OF_TIME)).alias("now")
+        self.clock.replace(times.union(self.clock.read()).agg(latest), token)
+        return self.clock.read().first().now
+
+    def _decide(self, requests: DataFrame, batch: DataFrame, now: int) -> DataFrame:
+        workspace, readings = self.workspace, self.workspace.input_readings()
+        # A forecast that is first asked for after its end is answered, but not monitored.
+        in_time = F.bool_or(F.col("received_at") <= clock.add_hours("origin", HORIZON))
+        questions = requests.groupBy(*QUESTION).agg(in_time.alias("monitored")).dropna()
+        reach = Reach(questions)
+        outlooks = reach.outlooks(workspace.outlooks())
+        models = reach.models(workspace.models.all_models())
+        asked = with_first_history(questions, reach.readings(readings))
+        asked = with_outlook(serving.with_live_model(asked, models), outlooks)
+        gathered = materialize(serving.completed(serving.with_status(asked)))
+        is_due, is_ok = F.col("as_of") < now, F.col("status") == "ok"
+
+        served = gathered.where(is_due & is_ok).withColumn("lowest", F.lit(float("nan")))
+        inputs = served.select(*QUESTION, "monitored", "published_at", "lags", "temps", "as_of")
         forecasts = (
-            serving.forecast(served, tables)
+            serving.forecast(served, models, workspace.holidays)
             .join(inputs, QUESTION)
-            .unionByName(waiting, allowMissingColumns=True)
-            .join(self._progress(), "property_id", "left")
+            .withColumns({name: clock.micros(name) for name in ("origin", "published_at")})
         )
-        walked = with_holdout_errors(judge_and_retrain(forecasts, days, tables.holidays, self.rule))
-        rejected = gathered.where(F.col("status") != "ok").select(*QUESTION, "status")
-        return walked.unionByName(rejected, allowMissingColumns=True)
-
-    def _progress(self) -> DataFrame:
-        """Each property's highest version, and its last firing or else its inherited cursor."""
-        firings = self.verdicts.read().where("fired").select("property_id", "until_time")
+        active = batch.select("property_id").union(served.select("property_id")).distinct()
+        events = packed_events(batch).unionByName(forecasts, allowMissingColumns=True)
+        events = events.unionByName(self._starts(active, now), allowMissingColumns=True)
+        versions = workspace.models.known_versions()
+        steps = judge_and_retrain(events, now, readings, versions, workspace.holidays, self.rule)
+        kind = F.when(is_due, "answer").otherwise("waiting").alias("kind")
+        unserved = gathered.where(~(is_due & is_ok)).select(*QUESTION, kind, "status")
+        return with_holdout_errors(steps).unionByName(unserved, allowMissingColumns=True)
+
+    def _starts(self, active: DataFrame, now: int) -> DataFrame:
+        """The saved state and inherited cursor of each property that is active or has come due."""
+        flagged = active.withColumn("active", F.lit(True))
+        states = self.progress.read().join(flagged, "property_id", "left")
+        cursors = current_cursors(self.workspace.monitor.cursor_lines()).join(active, "property_id")
         return (
-            current_cursors(self.workspace.monitor.cursor_lines())
-            .union(firings)
-            .unionByName(self.workspace.models.known_versions(), allowMissingColumns=True)
-            .groupBy("property_id")
-            .agg(
-                F.max("cursor_time").alias("cursor_time"),
-                F.max("model_version").alias("highest_version"),
-            )
+            states.where(F.col("active") | (F.col("due") < now))
+            .select("property_id", "state")
+            .unionByName(cursors.withColumn("cursor", clock.micros("cursor_time")), True)
         )
 
     def history(self) -> DataFrame:
-        """Every request with its answer, the verdict on that, and the model which it led to."""
+        """Every answered request, the verdict on its forecast, and the model which that led to."""
         runs = self.workspace.models.runs.read().where(F.col("until_time").isNotNull())
         own = runs.selectExpr("property_id", "model_version", "published_at AS retrained_at")
         successors = runs.selectExpr(
@@ -105,12 +138,12 @@ class RetrainingLoop:
         outcomes = (
             self.verdicts.read()
             .join(successors, ["property_id", "until_time", "fired"], "left")
-            .groupBy(*_FORECAST)
+            .groupBy(*QUESTION)
             .agg(F.max(outcome).alias("outcome"))
         )
         answers = self.workspace.forecasts.answers.read()
         answers = answers.join(own, ["property_id", "model_version"], "left")
-        return look_up(answers, outcomes, _FORECAST, "left").select(
+        return look_up(answers, outcomes, QUESTION, "left").select(
             "request_id", *QUESTION, "status", "model_version", "retrained_at", "yhat", "outcome.*"
         )
 
@@ -121,21 +154,26 @@ def continuous_retraining_loop(
     output_dir: str | None = None,
     follow: bool = False,
     rule: RetrainRule = DEFAULT_RULE,
+    complete: bool = False,
 ) -> DataFrame:
     """Serve, monitor and retrain together, so that new models answer and are judged in turn.
 
-    Returns one row per request. ``retrained_at`` is set if a retrained model answered, ``fired``
-    and the errors once the forecast has been judged, and ``next_version`` if that led to a new
-    model. A new model is live from the end of the forecast that fired, also within a backlog.
+    A request waits up to a day for the readings that it looks back on. Forecasts are judged as by
+    ``stream_monitor``, which also explains ``complete``. A new model learns from what had arrived
+    when the monitor fired, and is live for the origins after that.
+
+    Returns one row per answered request. ``retrained_at`` is set if a retrained model answered,
+    ``fired`` and the errors once the forecast has been judged, and ``next_version`` if that led to
+    a new model.
     """
     folder = output_folder(spark, output_dir, "loop")
+    if (complete or not output_dir) and not follow:
+        announce_complete(spark, folder)
     loop = RetrainingLoop(Workspace(spark, data_dir, folder), rule)
-    # New readings start a batch too. It reads them, with their history, from their table.
-    readings = stream_input(spark, data_dir, "meter_readings").select("property_id")
-    requests = (
+    arrivals = (
         stream_input(spark, data_dir, "forecast_requests")
-        .unionByName(readings, allowMissingColumns=True)
-        .where(F.col("request_id").isNotNull())
+        .unionByName(stream_input(spark, data_dir, "meter_readings"), allowMissingColumns=True)
+        .unionByName(heartbeats(spark, folder), allowMissingColumns=True)
     )
-    start_batches(requests, loop.advance, folder, "loop", follow).awaitTermination()
+    start_batches(arrivals, loop.advance, folder, "loop", follow).awaitTermination()
     return loop.history()

@@ -1,12 +1,13 @@
 """The retraining monitor as a stateful stream, and the retraining that its decisions set off.
 
-Readings arrive in order of ``appended_at`` and forecasts no later than their ``origin``. A forecast
-is judged as of the moment its ground truth arrived. More readings of that same moment may follow
-in the next batch, so the verdict waits until the stream's clock has passed it. That makes every
-decision final, and independent of batching.
+Readings arrive in order of ``appended_at`` and forecasts in order of ``origin``, but either may run
+ahead of the other. A forecast is judged as of the moment its ground truth arrived. More readings of
+that moment, or more rows of that forecast, may follow in a later batch or after a stop. So the
+verdict waits until both streams have moved past it, which makes it final, whatever the batching.
 """
 
-from collections.abc import Iterator
+import warnings
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pandas as pd
@@ -17,24 +18,39 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from metercast.functions import clock
 from metercast.functions.numbers import finite
-from metercast.operators.days import reading_days_as_of
+from metercast.operators.dashboards import monitor_samples
 from metercast.operators.readings import floored, usable
-from metercast.operators.training import train
+from metercast.operators.training import train_as_of
 from metercast.session import materialize, output_folder
-from metercast.settings import DEFAULT_RULE, RetrainRule
-from metercast.sources.inputs import read_input, stream_input
+from metercast.settings import DEFAULT_RULE, HORIZON, RetrainRule
+from metercast.sources import folders
+from metercast.sources.inputs import stream_input
+from metercast.sources.literals import literal_frame
 from metercast.stores.models import DEFAULT_EXPERIMENT, with_test_results
 from metercast.stores.workspace import Workspace
 from metercast.streaming.batches import await_all, start, start_batches
-from metercast.streaming.watch import PACKED_SCHEMA, STATE_SCHEMA, Watch, pack, unpack
+from metercast.streaming.watch import (
+    END_OF_TIME,
+    PACKED_SCHEMA,
+    START_OF_TIME,
+    STATE_SCHEMA,
+    Decision,
+    Watch,
+    pack,
+    unpack,
+)
 
 DECISIONS_SCHEMA = (
     "property_id bigint, origin timestamp_ntz, until_time timestamp_ntz, judged_at timestamp_ntz, "
-    "n_pairs bigint, mae double, mape double, fired boolean"
+    "n_pairs bigint, mae double, mape double, fired boolean, n_retrains bigint, status string"
 )
 
+_HEARTBEAT = "measured_until bigint, logged_until bigint"
 _MILLISECOND = 1000
+_AHEAD = HORIZON * clock.HOUR
 _LOWEST_SEQ = -(2**63)
+# Forecasts served here come after all of the input log.
+_FIRST_SERVED_SEQ = 2**62
 
 
 def decisions_folder(folder: str) -> str:
@@ -42,15 +58,28 @@ def decisions_folder(folder: str) -> str:
     return f"{folder}/forecast_decisions"
 
 
-def announce_complete(readings: DataFrame, folder: str) -> None:
-    """Move the monitor's clock past these readings, for when no later ones will soon do that."""
-    newest = F.max(F.greatest("appended_at", "ds"))
-    heartbeat = usable(readings).select((clock.micros(newest) + _MILLISECOND).alias("now"))
+def announce_complete(spark: SparkSession, folder: str) -> None:
+    """Tell the monitor that no more input will come, so that it judges all that it can."""
+    heartbeat = literal_frame(spark, [(END_OF_TIME, END_OF_TIME)], _HEARTBEAT)
     heartbeat.write.mode("append").parquet(f"{folder}/heartbeats")
 
 
-def _events(readings: DataFrame, log: DataFrame) -> DataFrame:
-    """Both streams as versions of an hour's value, folded and packed before the shuffle."""
+def _announce_progress(workspace: Workspace) -> None:
+    """Tell a resumed monitor how far each input has come; Spark only remembers the lower mark."""
+    readings, log = workspace.input_readings(), workspace.prediction_log()
+    logged_until = log.select(clock.micros(F.max("origin"))).scalar()
+    measured = readings.select(clock.micros(F.max("appended_at")).alias("measured_until"))
+    heartbeat = measured.withColumn("logged_until", logged_until)
+    heartbeat.write.mode("append").parquet(f"{workspace.folder}/heartbeats")
+
+
+def heartbeats(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream of announcements of how far the readings and the log have come."""
+    return spark.readStream.schema(_HEARTBEAT).parquet(f"{folder}/heartbeats/*.parquet")
+
+
+def packed_events(readings: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Readings and log rows as versions of an hour's value, folded and packed before a shuffle."""
 
     def versions(rows: DataFrame, is_prediction: bool, time: str, value: Column) -> DataFrame:
         return rows.select(
@@ -62,24 +91,26 @@ def _events(readings: DataFrame, log: DataFrame) -> DataFrame:
             value.alias("value"),
         )
 
-    measured = versions(usable(readings), False, "appended_at", floored("consumption"))
-    predicted = versions(log, True, "origin", F.when(clock.is_whole_hour("ds"), finite("yhat")))
-    return measured.unionByName(predicted).mapInArrow(
-        lambda batches: map(pack, filter(len, batches)), PACKED_SCHEMA
-    )
+    events = versions(usable(readings), False, "appended_at", floored("consumption"))
+    if log is not None:
+        value = F.when(clock.is_whole_hour("ds"), finite("yhat"))
+        events = events.unionByName(versions(log, True, "origin", value))
+    return events.mapInArrow(lambda batches: map(pack, filter(len, batches)), PACKED_SCHEMA)
 
 
-def _with_clock(events: DataFrame, readings: DataFrame, folder: str) -> DataFrame:
-    """Drive the watermark by arrivals and heartbeats. Events carry no time, so none is too late."""
-    heartbeats = events.sparkSession.readStream.schema("now bigint").parquet(
-        f"{folder}/heartbeats/*.parquet"
-    )
-    ticks = readings.select(clock.micros("appended_at").alias("now")).unionByName(heartbeats)
+def _with_clock(events: DataFrame, readings: DataFrame, log: DataFrame, folder: str) -> DataFrame:
+    """Give each stream a watermark; the lower counts. Events carry no time, so none is late."""
+    announced = heartbeats(events.sparkSession, folder)
+
+    def ticks(stream: DataFrame, time: str, mark: str, lead: int = 0) -> DataFrame:
+        times = announced.select(mark).union(stream.select(clock.micros(time))).dropna()
+        now = F.timestamp_micros(F.col(mark) + lead).alias("now")
+        return times.select(now).withWatermark("now", "0 seconds")
+
     return (
-        ticks.where(F.col("now").isNotNull())
-        .select(F.timestamp_micros("now").alias("now"))
+        ticks(readings, "appended_at", "measured_until")
+        .union(ticks(log, "origin", "logged_until", _AHEAD))
         .unionByName(events, allowMissingColumns=True)
-        .withWatermark("now", "0 seconds")
         .where(F.col("now").isNull())
     )
 
@@ -87,19 +118,25 @@ def _with_clock(events: DataFrame, readings: DataFrame, folder: str) -> DataFram
 def _advance(
     rule: RetrainRule, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    # PySpark pads the frames that it sends back with empty rows, which pandas warns about.
+    warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
     watch = Watch.from_state(state.get) if state.exists else Watch()
-    now = state.getCurrentWatermarkMs() * _MILLISECOND
+    now = state.getCurrentWatermarkMs() * _MILLISECOND or START_OF_TIME
+    measured_until, logged_until, late = START_OF_TIME, START_OF_TIME, set()
     for events in () if state.hasTimedOut else chunks:
         versions, is_prediction = events["versions"].to_numpy(), events["is_prediction"].to_numpy()
-        readings = unpack(versions[~is_prediction])
-        watch.take_in(readings, unpack(versions[is_prediction]))
-        now = readings["time"].max(initial=now)
-    decisions = watch.judge_before(now, rule)
+        readings, log = unpack(versions[~is_prediction]), unpack(versions[is_prediction])
+        late.update(watch.take_in(readings, log))
+        measured_until = readings["time"].max(initial=measured_until)
+        logged_until = log["time"].max(initial=logged_until)
+    decisions = watch.judge_before(max(now, min(measured_until, logged_until + _AHEAD)), rule)
     state.update(watch.to_state())
     if (due := watch.next_due()) is not None:
         state.setTimeoutTimestamp(max(due // _MILLISECOND, 1))
-    if decisions:
-        yield pd.DataFrame(decisions).assign(property_id=key[0])
+    unjudged = [Decision(origin, origin + _AHEAD, 0, 0, None, None, False, 0) for origin in late]
+    for status, rows in (("judged", decisions), ("late", unjudged)):
+        if rows:
+            yield pd.DataFrame(rows).assign(property_id=key[0], status=status)
 
 
 def start_monitor(
@@ -109,10 +146,13 @@ def start_monitor(
     follow: bool = False,
     rule: RetrainRule = DEFAULT_RULE,
 ) -> StreamingQuery:
-    """Judge every forecast once, and append the decision to :func:`decisions_folder`."""
-    times = ("origin", "until_time", "judged_at")
+    """Judge every forecast once, and append the decision to :func:`decisions_folder`.
+
+    Log rows that come after their turn are noted there too, with the ``status`` ``late``.
+    """
+    times = {name: clock.from_micros(F.col(name)) for name in ("origin", "until_time", "judged_at")}
     decisions = (
-        _with_clock(_events(readings, log), readings, folder)
+        _with_clock(packed_events(readings, log), readings, log, folder)
         .groupBy("property_id")
         .applyInPandasWithState(
             partial(_advance, rule),
@@ -121,34 +161,19 @@ def start_monitor(
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
-        .withColumns({name: clock.from_micros(F.col(name)) for name in times})
+        .withColumns(times | {"judged_at": F.when(F.col("status") == "judged", times["judged_at"])})
     )
     writer = decisions.writeStream.format("parquet").option("path", decisions_folder(folder))
     return start(writer, folder, "monitor", follow)
 
 
-def _monitor_inputs(
-    spark: SparkSession, data_dir: str, folder: str, follow: bool, rule: RetrainRule
+def start_gauges(
+    decisions: DataFrame, workspace: Workspace, follow: bool = False
 ) -> StreamingQuery:
-    """Start the monitor on the input tables. One that is to end takes them as complete."""
-    if not follow:
-        announce_complete(read_input(spark, data_dir, "meter_readings"), folder)
-    readings = stream_input(spark, data_dir, "meter_readings")
-    log = stream_input(spark, data_dir, "prediction_log")
-    return start_monitor(readings, log, folder, follow, rule)
-
-
-def stream_monitor(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    follow: bool = False,
-    rule: RetrainRule = DEFAULT_RULE,
-) -> DataFrame:
-    """Wait for each forecast's ground truth, judge it once, and keep a cursor per property."""
-    folder = output_folder(spark, output_dir, "stream-monitor")
-    _monitor_inputs(spark, data_dir, folder, follow, rule).awaitTermination()
-    return spark.read.schema(DECISIONS_SCHEMA).parquet(decisions_folder(folder))
+    """Publish each decision's errors and the number of retrains as metric samples."""
+    samples = monitor_samples(decisions.where(F.col("status") == "judged"), "judged_at")
+    publish = workspace.monitor.samples.append
+    return start_batches(samples, publish, workspace.folder, "gauges", follow)
 
 
 def start_retraining(
@@ -159,29 +184,70 @@ def start_retraining(
     def retrain(batch: DataFrame, token: str) -> None:
         causes = materialize(batch)
         if not causes.isEmpty():
-            days = reading_days_as_of(workspace.input_readings(), causes, "judged_at")
-            trained = train(days, workspace.holidays, causes.columns)
+            trained = train_as_of(workspace.input_readings(), causes, workspace.holidays)
             workspace.models.publish(trained, workspace.holidays, DEFAULT_EXPERIMENT, token)
 
     fired = decisions.where("fired").select("property_id", "until_time", "judged_at")
     return start_batches(fired, retrain, workspace.folder, "retrain", follow)
 
 
+def _run(
+    workspace: Workspace, follow: bool, complete: bool, rule: RetrainRule, *consumers: Callable
+) -> None:
+    """Monitor the input log and the forecasts served into the folder, and feed the consumers."""
+    spark, data_dir, folder = workspace.spark, workspace.data_dir, workspace.folder
+    if complete and not follow:
+        announce_complete(spark, folder)
+    elif folders.exists(spark, decisions_folder(folder)):
+        _announce_progress(workspace)
+    inherited = stream_input(spark, data_dir, "prediction_log", optional=True)
+    served = workspace.forecasts.log.stream().select(*inherited.columns)
+    log = inherited.union(served.withColumn("seq", F.col("seq") + _FIRST_SERVED_SEQ))
+    readings = stream_input(spark, data_dir, "meter_readings")
+    monitor = start_monitor(readings, log, folder, follow, rule)
+    if not follow:
+        monitor.awaitTermination()
+    decisions = spark.readStream.schema(DECISIONS_SCHEMA).parquet(decisions_folder(folder))
+    await_all(*(consumer(decisions, workspace, follow) for consumer in consumers), monitor)
+
+
+def stream_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    follow: bool = False,
+    rule: RetrainRule = DEFAULT_RULE,
+    complete: bool = False,
+) -> DataFrame:
+    """Wait for each forecast's ground truth, judge it once, and keep a cursor per property.
+
+    The newest verdicts are held back for the next run, unless the input is declared ``complete``.
+    A run without ``output_dir`` can't be resumed, and always takes its input as complete.
+    """
+    folder = output_folder(spark, output_dir, "stream-monitor")
+    _run(Workspace(spark, data_dir, folder), follow, complete or not output_dir, rule, start_gauges)
+    decisions = spark.read.schema(DECISIONS_SCHEMA).parquet(decisions_folder(folder))
+    return decisions.where(F.col("status") == "judged").drop("n_retrains", "status")
+
+
+def late_forecasts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """List the forecasts that were logged too late for the streaming monitor to judge them."""
+    decisions = spark.read.schema(DECISIONS_SCHEMA).parquet(decisions_folder(output_dir))
+    only_late = F.bool_and(F.col("status") == "late").alias("late")
+    return decisions.groupBy("property_id", "origin").agg(only_late).where("late").drop("late")
+
+
 def stream_retrain(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     follow: bool = False,
     rule: RetrainRule = DEFAULT_RULE,
+    complete: bool = False,
 ) -> DataFrame:
     """Run the streaming monitor, and retrain and republish a property whenever it fires."""
-    folder = output_folder(spark, output_dir, "stream-retrain")
-    workspace = Workspace(spark, data_dir, folder)
-    monitor = _monitor_inputs(spark, data_dir, folder, follow, rule)
-    if not follow:
-        monitor.awaitTermination()
-    decisions = spark.readStream.schema(DECISIONS_SCHEMA).parquet(decisions_folder(folder))
-    await_all(start_retraining(decisions, workspace, follow), monitor)
+    workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "stream-retrain"))
+    _run(workspace, follow, complete or not output_dir, rule, start_retraining, start_gauges)
     results = ["n_train", "test_origin", "yhat", "n_test", "mae", "mape", "model_version"]
     runs = with_test_results(workspace.models.runs.read().where(F.col("judged_at").isNotNull()))
     return runs.select("property_id", "until_time", "judged_at", *results)

@@ -14,7 +14,7 @@ from metercast.session import materialize, output_folder
 from metercast.sources.inputs import stream_input
 from metercast.sources.tables import Table
 from metercast.stores.uploads import UploadStore
-from metercast.streaming.batches import in_same_periods, merge_into, start_batches
+from metercast.streaming.batches import BY_WEEK, in_same_periods, merge_into, start_batches
 
 LEDGER_SCHEMA = (
     "upload_id bigint, object_name string, n_ok bigint, n_bad_header bigint, n_bad_shape bigint, "
@@ -62,7 +62,7 @@ def stream_ingest_uploads(
 
 def cleaned_readings(spark: SparkSession, folder: str) -> Table:
     """The table of first arrivals. It keeps the raw consumption, by which repeats are known."""
-    return Table(spark, f"{folder}/cleaned_readings", CLEANED_SCHEMA)
+    return Table(spark, f"{folder}/cleaned_readings", CLEANED_SCHEMA, period=BY_WEEK)
 
 
 def start_cleaning(readings: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
@@ -73,7 +73,7 @@ def start_cleaning(readings: DataFrame, folder: str, follow: bool = False) -> St
         kept = first_arrivals(batch).withColumn("day", day_number("ds"))
         if cleaned.tokens():
             kept = materialize(kept)
-            stored = in_same_periods(cleaned.read(), kept, "day")
+            stored = in_same_periods(cleaned, kept)
             same = [kept[name].eqNullSafe(stored[name]) for name in _READING]
             kept = kept.join(stored, same, "left_anti")
         cleaned.append(kept, token)
@@ -93,7 +93,8 @@ def stream_clean_readings(
 
 def current_actuals(spark: SparkSession, folder: str) -> Table:
     """The table with the current value of each property and hour."""
-    return Table(spark, f"{folder}/current_actuals", ACTUALS_SCHEMA, ["day", "property_id", "ds"])
+    keys = ["day", "property_id", "ds"]
+    return Table(spark, f"{folder}/current_actuals", ACTUALS_SCHEMA, keys, period=BY_WEEK)
 
 
 def upsert_actuals(actuals: Table, readings: DataFrame, token: str) -> None:
@@ -117,7 +118,7 @@ def upsert_actuals(actuals: Table, readings: DataFrame, token: str) -> None:
             "first_appended_at": F.col("appended_at"),
         }
     )
-    merge_into(actuals, arrived, merged, "day", token)
+    merge_into(actuals, arrived, merged, token)
 
 
 def start_upserting(readings: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:

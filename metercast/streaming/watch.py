@@ -1,6 +1,6 @@
 """What the streaming monitor keeps for one property. Times are microseconds since 1970."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
@@ -9,16 +9,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from metercast.functions.clock import HOUR
-from metercast.operators.ridge import mean_errors
+from metercast.functions.clock import DAY, HOUR
+from metercast.operators.ridge import STEPS, mean_errors
 from metercast.settings import HORIZON, RetrainRule
 
 PACKED_SCHEMA = "property_id bigint, is_prediction boolean, versions binary"
 STATE_SCHEMA = (
-    "cursor bigint, last_origin bigint, waiting binary, readings binary, predictions binary, "
-    "settled binary"
+    "cursor bigint, last_origin bigint, closed_until bigint, n_retrains bigint, waiting binary, "
+    "readings binary, predictions binary, settled binary, unpaired binary"
 )
 
+# The clock before anything has arrived, and after all input has.
+START_OF_TIME = -(2**62)
+END_OF_TIME = 2**62
+
+# For so long, an hour that nothing has predicted keeps its value for a forecast that is late.
+GRACE = 14 * DAY
+
 # One value for the hour ``ds``, known from ``time`` on.
 _VERSION = np.dtype([("ds", "i8"), ("seq", "i8"), ("time", "i8"), ("value", "f8")])
 
@@ -33,6 +40,7 @@ class Decision(NamedTuple):
     mae: float
     mape: float
     fired: bool
+    n_retrains: int
 
 
 def _is_last(*keys: np.ndarray) -> np.ndarray:
@@ -60,6 +68,12 @@ def unpack(packed: Iterable[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(packed), _VERSION)
 
 
+def logged(origin: int, yhat: Sequence[float]) -> np.ndarray:
+    """A whole forecast as versions, which supersede those of earlier origins."""
+    made_at = np.full(HORIZON, origin)
+    return np.rec.fromarrays([origin + STEPS * HOUR, made_at, made_at, yhat], _VERSION)
+
+
 def _no_times() -> np.ndarray:
     return np.empty(0, "i8")
 
@@ -78,48 +92,74 @@ def _newest(versions: np.ndarray, time: int) -> np.ndarray:
     return known[_is_last(versions["ds"][known])]
 
 
+def _toggled(ranges: np.ndarray, hours: np.ndarray) -> np.ndarray:
+    """The starts and ends of ranges of hours, with these hours added or, if present, removed."""
+    return np.setxor1d(ranges, np.setxor1d(hours, hours + HOUR)) if len(hours) else ranges
+
+
+def _within(ranges: np.ndarray, versions: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ranges, versions["ds"], side="right") % 2 == 1
+
+
+def _n_hours(ranges: np.ndarray) -> int:
+    return int((ranges[1::2] - ranges[::2]).sum()) // HOUR
+
+
 @dataclass
 class Watch:
     """A property's cursor, the origins ``waiting`` for ground truth, and the values they may need.
 
     A pair that is older than the judged window only ever counts as one more pair, so its values are
-    dropped and its hour joins ``settled``, the starts and ends of ranges of such hours. The state
-    of a property that never fires thus grows with its gaps, and not with its history.
+    dropped and its hour joins ``settled``, the starts and ends of ranges of such hours. After the
+    ``GRACE``, an hour without a prediction joins ``unpaired`` likewise. The state of a property
+    thus grows with its gaps, and not with its history. Origins up to ``closed_until`` come too late
+    to be judged.
     """
 
     cursor: int | None = None
     last_origin: int | None = None
+    closed_until: int = START_OF_TIME
+    n_retrains: int = 0
     waiting: np.ndarray = field(default_factory=_no_times)
     readings: np.ndarray = field(default_factory=_no_versions)
     predictions: np.ndarray = field(default_factory=_no_versions)
     settled: np.ndarray = field(default_factory=_no_times)
+    unpaired: np.ndarray = field(default_factory=_no_times)
 
     @classmethod
     def from_state(cls, state: tuple) -> "Watch":
         """The inverse of :meth:`to_state`."""
-        return cls(*state[:2], *map(np.frombuffer, state[2:], ("i8", _VERSION, _VERSION, "i8")))
+        kinds = ("i8", _VERSION, _VERSION, "i8", "i8")
+        return cls(*state[:4], *map(np.frombuffer, state[4:], kinds))
 
     def to_state(self) -> tuple:
         """A row of ``STATE_SCHEMA``."""
-        arrays = (self.waiting, self.readings, self.predictions, self.settled)
-        return (self.cursor, self.last_origin, *(array.tobytes() for array in arrays))
+        numbers = (self.cursor, self.last_origin, self.closed_until, self.n_retrains)
+        arrays = (self.waiting, self.readings, self.predictions, self.settled, self.unpaired)
+        return (*numbers, *(array.tobytes() for array in arrays))
 
-    def take_in(self, readings: np.ndarray, logged: np.ndarray) -> None:
-        """Add versions of readings and log rows. One without a value still announces its origin."""
-        origins = logged["time"]
-        if self.last_origin is not None:
-            origins = origins[origins > self.last_origin]
-        self.waiting = np.union1d(self.waiting, origins)
-        if self.last_origin is None and len(self.waiting):
-            self.cursor = int(self.waiting[0]) + HOUR
+    def take_in(self, readings: np.ndarray, log: np.ndarray) -> np.ndarray:
+        """Add versions of readings and log rows, and return the origins that are too late.
+
+        A log row without a value still announces its origin.
+        """
+        origins = np.unique(log["time"])
+        self.waiting = np.union1d(self.waiting, origins[origins > self.closed_until])
 
         def merged(stored, new):
             both = np.concatenate([stored, new])
             both = both.take(np.lexsort([both["seq"], both["ds"]]))
             return self._open(both.compress(_is_last(both["ds"], both["time"])))
 
-        self.readings = merged(self.readings, readings)
-        self.predictions = merged(self.predictions, logged[~np.isnan(logged["value"])])
+        self.readings = merged(self.readings, readings[~_within(self.unpaired, readings)])
+        self.predictions = merged(self.predictions, log[~np.isnan(log["value"])])
+        return origins[origins <= self.closed_until]
+
+    def revise(self, origin: int, yhat: np.ndarray) -> None:
+        """Replace the values of a forecast that has just been taken in."""
+        nearby = _between(self.predictions, origin, origin + HORIZON * HOUR)
+        own = nearby["time"] == origin
+        nearby["value"][own] = yhat[(nearby["ds"][own] - origin) // HOUR - 1]
 
     def next_due(self) -> int | None:
         """When the oldest waiting forecast is judged; None until a reading has reached its end."""
@@ -129,16 +169,17 @@ class Watch:
         arrivals = self.readings["time"][np.searchsorted(self.readings["ds"], until) :]
         return max(int(arrivals.min()), until) if len(arrivals) else None
 
-    def judge_before(self, now: int, rule: RetrainRule) -> list[Decision]:
-        """Judge the forecasts due before ``now``, up to which nothing more can arrive."""
-        decisions, judged_at = [], None
+    def decisions_before(self, now: int, rule: RetrainRule) -> Iterator[Decision]:
+        """Judge, one by one, the forecasts due before ``now``, up to which all has arrived."""
         while (due := self.next_due()) is not None and due < now:
-            decisions.append(self._judge_next(due, rule))
-            judged_at = due
-        if decisions:
-            self._forget(judged_at, rule)
-        elif self.cursor is None:
-            self.readings = self.readings[self.readings["ds"] > now - HORIZON * HOUR]
+            yield self._judge_next(due, rule)
+
+    def judge_before(self, now: int, rule: RetrainRule) -> list[Decision]:
+        """All :meth:`decisions_before` ``now``. What no later one can need is then dropped."""
+        decisions = list(self.decisions_before(now, rule))
+        if self.last_origin is not None:
+            self._settle_pairs(now, rule)
+        self._trim_readings(now)
         return decisions
 
     def _paired(self, judged_at: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -147,39 +188,55 @@ class Watch:
         measured, predicted = _between(self.readings, *span), _between(self.predictions, *span)
         measured = measured.take(_newest(measured, judged_at))
         predicted = predicted.take(_newest(predicted, self.last_origin))
+        overdue = predicted["ds"][_within(self.unpaired, predicted)]
+        self.settled = _toggled(self.settled, overdue)
+        self.unpaired = _toggled(self.unpaired, overdue)
         _, left, right = np.intersect1d(measured["ds"], predicted["ds"], True, return_indices=True)
         return measured.take(left), predicted.take(right), len(measured)
 
     def _judge_next(self, judged_at: int, rule: RetrainRule) -> Decision:
-        self.last_origin, self.waiting = int(self.waiting[0]), self.waiting[1:]
-        until = self.last_origin + HORIZON * HOUR
+        origin, self.waiting = int(self.waiting[0]), self.waiting[1:]
+        self.last_origin = self.closed_until = origin
+        if self.cursor is None:
+            self.cursor = origin + HOUR
         measured, predicted, n_open_actuals = self._paired(judged_at)
-        n_settled = int((self.settled[1::2] - self.settled[::2]).sum()) // HOUR
-        n_pairs, mae, mape = n_settled + len(measured), np.nan, np.nan
-        if n_pairs >= rule.window:
+        n_pairs, mae, mape = _n_hours(self.settled) + len(measured), np.nan, np.nan
+        n_actuals = _n_hours(self.settled) + _n_hours(self.unpaired) + n_open_actuals
+        if n_pairs >= rule.window and len(measured):
             latest = slice(-rule.window, None)
             mae, mape = mean_errors(measured["value"][latest], predicted["value"][latest])
-        fired = rule.breached(mae, mape) and rule.covered(n_pairs, n_settled + n_open_actuals)
-        if fired:
-            self.cursor, self.settled = until, _no_times()
-        return Decision(self.last_origin, until, judged_at, n_pairs, mae, mape, fired)
-
-    def _forget(self, judged_at: int, rule: RetrainRule) -> None:
-        """Settle old pairs, and drop the versions of judged hours that have been superseded."""
-        old = self._paired(judged_at)[0]["ds"][: -rule.window]
-        self.settled = np.setxor1d(self.settled, np.setxor1d(old, old + HOUR))
-
-        def still_needed(versions, time):
-            keep = (versions["time"] > time) | (versions["ds"] > self.last_origin + HORIZON * HOUR)
-            keep[_newest(versions, time)] = True
-            return self._open(versions[keep])
-
-        self.readings = still_needed(self.readings, judged_at)
-        self.predictions = still_needed(self.predictions, self.last_origin)
+        until = origin + HORIZON * HOUR
+        if fired := rule.breached(mae, mape) and rule.covered(n_pairs, n_actuals):
+            self.cursor, self.settled, self.unpaired = until, _no_times(), _no_times()
+            self.n_retrains += 1
+        return Decision(origin, until, judged_at, n_pairs, mae, mape, fired, self.n_retrains)
+
+    def _settle_pairs(self, now: int, rule: RetrainRule) -> None:
+        old = self._paired(now - 1)[0]["ds"][: -rule.window]
+        self.settled = _toggled(self.settled, old)
+        self.predictions = self._still_needed(self.predictions, self.last_origin)
+
+    def _trim_readings(self, now: int) -> None:
+        readings = self._still_needed(self.readings, now - 1)
+        horizon = int(self.waiting.min(initial=now)) - GRACE
+        old = readings["ds"][(readings["ds"] <= horizon) & (readings["time"] < now)]
+        old = np.setdiff1d(old, self.predictions["ds"])
+        if len(old):
+            self.closed_until = max(self.closed_until, int(old[-1]))
+            readings = readings[~np.isin(readings["ds"], old)]
+            if self.cursor is not None:
+                self.unpaired = _toggled(self.unpaired, old[old > self.cursor])
+        self.readings = readings
+
+    def _still_needed(self, versions: np.ndarray, time: int) -> np.ndarray:
+        """Leave out the versions that had been superseded by ``time``, and the closed hours."""
+        keep = versions["time"] > time
+        keep[_newest(versions, time)] = True
+        return self._open(versions[keep])
 
     def _open(self, versions: np.ndarray) -> np.ndarray:
-        """Leave out the hours that lie behind the cursor or are settled."""
+        """Leave out the hours that are settled, or lie behind the cursor and all waiting ends."""
         if self.last_origin is None:
             return versions
-        is_settled = np.searchsorted(self.settled, versions["ds"], side="right") % 2 == 1
-        return versions[(versions["ds"] > self.cursor) & ~is_settled]
+        behind = min(self.cursor, self.last_origin + HORIZON * HOUR)
+        return versions[(versions["ds"] > behind) & ~_within(self.settled, versions)]

@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from metercast.plans import ingest, ingest_sql, series
-from metercast.sources.tables import Table
 from metercast.stores.uploads import UploadStore
 from metercast.stores.workspace import Workspace
 from tests.compare import assert_same_rows, column, records, run_sql
@@ -56,10 +55,9 @@ def test_splits_count_rows_and_replace_the_earlier_files(spark, awkward, data, o
         (2, "test", 24),
         (2, "valid", 36),
     ]
-    (folder,) = Table(spark, f"{out}/splits").current_folders()
     for split in ("train", "valid", "test"):
         expected = result.where(result.split == split).drop("split")
-        written = spark.read.csv(f"{folder}/split={split}", expected.schema, header=True)
+        written = spark.read.csv(f"{out}/splits/split={split}", expected.schema, header=True)
         assert_same_rows(written, expected)
 
 

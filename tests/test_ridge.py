@@ -52,7 +52,47 @@ def test_elimination_solves_the_joint_problem_of_all_steps():
 def test_later_hours_only_add_to_the_gram_matrix():
     y, temp = noisy_series(400)
     earlier = Design(y.until(y.hours[199]), temp, [])
-    assert Design(y, temp, []).gram(0, 200) == pytest.approx(earlier.gram())
+    assert Design(y, temp, []).gram(200) == pytest.approx(earlier.gram())
+
+
+def test_the_design_holds_the_readings_unchanged_and_fills_gaps_on_their_true_line():
+    known = {0: 1.0, 100: 101.0, 101: 5000.0, 104: 2.0}
+    line = {hour: hour + 1.0 for hour in range(100)} | known | {102: 3334.0, 103: 1668.0}
+    y = Measure(np.array(list(known)), np.array(list(known.values())))
+    rows = []
+    for hour, calendar in zip(known, calendar_rows(y.hours, np.zeros(4), 0, [])):
+        window = range(hour, hour - 48, -1)
+        share_known = sum(earlier in known for earlier in window) / 48
+        rows.append(share_known * np.r_[calendar, [line.get(earlier, 1.0) for earlier in window]])
+    assert Design(y, NO_TEMPERATURE, []).gram() == pytest.approx(np.transpose(rows) @ rows)
+
+
+def test_the_height_of_a_weekly_peak_reaches_the_weights():
+    hours = np.arange(8 * 168)
+    sizes = []
+    for peak in (2, 10, 50):
+        y = Measure(hours, np.where(hours % 168 == 30, peak, 1.0))
+        (fit,) = Design(y, NO_TEMPERATURE, []).fit([2.0])
+        sizes.append(np.linalg.norm(fit.to_model(0)["weekly_weights"]))
+    assert np.divide(sizes, sizes[0]) == pytest.approx([1, 9, 49], rel=0.05)
+
+
+def test_a_design_that_goes_on_from_an_earlier_one_sees_corrections():
+    y, temp = noisy_series(1200)
+    earlier = Design(y.until(y.hours[900]), temp, [])
+    earlier.gram()
+    corrected = Measure(y.hours, np.where(np.arange(len(y.hours)) == 600, 9.0, y.values))
+    continued = Design(corrected, temp, [], earlier=earlier).gram()
+    np.testing.assert_array_equal(continued, Design(corrected, temp, []).gram())
+
+
+def test_enormous_measures_are_fitted_in_a_larger_unit():
+    y, temp = noisy_series(300)
+    (plain,) = Design(y, temp, []).fit([2.0])
+    huge = [Measure(own.hours, own.values * 1e250) for own in (y, temp)]
+    (fit,) = Design(*huge, []).fit([2.0])
+    assert fit.lags == pytest.approx(plain.lags)
+    assert [*fit.calendar[:-1] / 1e250, fit.calendar[-1]] == pytest.approx(plain.calendar)
 
 
 def test_planted_effects_are_recovered():
@@ -82,7 +122,7 @@ def test_planted_effects_are_recovered():
 @pytest.mark.parametrize("values", [[2.0], [2.0] * 99, [1e-300] * 60, [1e-5, 1e100] * 40])
 def test_degenerate_series_give_finite_positive_forecasts(values):
     y = Measure(np.arange(len(values)) ** 2, np.array(values))
-    (fit,) = solve(Design(y, NO_TEMPERATURE, []).gram(), [2.0])
+    (fit,) = Design(y, NO_TEMPERATURE, []).fit([2.0])
     ahead = y.hours[-1] + STEPS
     yhat = fit.forecast(calendar_rows(ahead, 0.0 * ahead, 0, []), y.lags(y.hours[-1]))
     assert np.isfinite(yhat).all() and (yhat > 0).all()

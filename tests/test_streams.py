@@ -1,27 +1,18 @@
 """Streams end up with the batch result, although input comes in pieces and a batch is replayed."""
 
 import random
-from itertools import groupby, pairwise
+import re
+from itertools import pairwise
 from operator import itemgetter
 
 import pytest
 
-from metercast.sources.inputs import stream_input
-from metercast.stores.workspace import Workspace
-from metercast.streaming import (
-    forecasts,
-    forecasts_sql,
-    gauges,
-    gauges_sql,
-    loop,
-    monitor,
-    monitor_sql,
-    readings,
-    readings_sql,
-)
+from metercast.operators.narrow_serving import Reach
+from metercast.sources.inputs import read_input, stream_input
+from metercast.streaming import forecasts, forecasts_sql, gauges, gauges_sql, readings, readings_sql
+from metercast.streaming.batches import in_same_periods
 from tests.compare import assert_same_rows, column, records, run_sql
-from tests.holdout import actuals_of, assert_sound_run, highest_versions
-from tests.tables import add_files, forecast, hour, load, model, outlook, reading, request, sample
+from tests.tables import add_files, hour, load, reading, sample
 
 AT_REST = ["meter_readings", "temp_outlooks", "forecast_models", "holiday_calendar"]
 
@@ -63,7 +54,6 @@ STREAMS = {
         "error_alerts",
     ),
 }
-MERGED_IN_TIME = {"meter_readings": "appended_at", "prediction_log": "origin"}
 
 
 def deliveries(source, orders, shares=(0.5, 0.8, 0.97)):
@@ -123,100 +113,25 @@ def test_a_late_sample_joins_two_alerts(spark, data, out):
     assert column(gauges.stream_error_alerts(spark, data, out), "firing_at") == [hour(1 / 60)]
 
 
-def decisions_from(reader, out):
-    return reader.schema(monitor.DECISIONS_SCHEMA).parquet(monitor.decisions_folder(out))
-
-
-def run_monitor(spark, data, out):
-    """Take in what has arrived, without claiming that nothing more will."""
-    streams = [stream_input(spark, data, name) for name in MERGED_IN_TIME]
-    monitor.start_monitor(*streams, out).awaitTermination()
-    return records(decisions_from(spark.read, out))
-
-
-def test_a_verdict_waits_until_the_clock_has_passed_its_moment(spark, data, out):
-    day = [reading(at, 1.0, arrives=26) for at in range(1, 25)]
-    add_files(data, prediction_log=forecast(0, 2.0), meter_readings=day[10:])
-    assert run_monitor(spark, data, out) == []
-    add_files(data, meter_readings=[*day[:10], reading(0, 1.0, property_id=2, arrives=27)])
-    (decision,) = run_monitor(spark, data, out)
-    assert (decision["judged_at"], decision["n_pairs"]) == (hour(26), 23)
-
-
-def test_monitor_and_retraining_ignore_batching(spark, awkward, data, out, crash_before):
-    add_files(data, forecast_models=load(awkward, "forecast_models"))
-    first, second, last = deliveries(awkward, MERGED_IN_TIME, (0.8, 0.9))
-    add_files(data, **first)
-    assert any(decision["fired"] for decision in run_monitor(spark, data, out))
-    decisions = decisions_from(spark.readStream, out)
-    with crash_before("live_models"):
-        monitor.start_retraining(decisions, Workspace(spark, data, out)).awaitTermination()
-    run_monitor(spark, add_files(data, **second), out)
-    runs = records(monitor.stream_retrain(spark, add_files(data, **last), out))
-
-    expected = run_sql(awkward, monitor_sql.STREAM_MONITOR)
-    assert_same_rows(monitor.stream_monitor(spark, data, out), expected)
-    cause = itemgetter("property_id", "until_time", "judged_at")
-    runs.sort(key=cause)
-    assert list(map(cause, runs)) == sorted(cause(row) for row in records(expected) if row["fired"])
-
-    arrived = records(load(awkward, "meter_readings"))
-    for run in runs:
-        known = actuals_of([row for row in arrived if row["appended_at"] <= run["judged_at"]])
-        assert_sound_run(known[run["property_id"]], run, "test_origin")
-    highest = highest_versions(records(load(awkward, "forecast_models")))
-    live = highest_versions(records(Workspace(spark, data, out).models.live.read()))
-    for owner, own in groupby([run for run in runs if run["yhat"]], itemgetter("property_id")):
-        versions = [run["model_version"] for run in own]
-        assert versions == list(range(highest.get(owner, 0) + 1, live[owner] + 1))
-
-
-@pytest.mark.parametrize("is_backlog", [False, True])
-def test_new_models_answer_and_are_judged_in_turn(spark, data, out, crash_before, is_backlog):
-    def measured(hours, level):
-        return [reading(at, level) | {"seq": at} for at in hours]
-
-    add_files(
-        data,
-        forecast_models=[model(1, base_level=1.0)],
-        monitor_cursors=[{"property_id": 1, "cursor_time": hour(0)}],
-        temp_outlooks=[row for issued in (-24, 0, 24, 48, 72) for row in outlook(issued)],
-        meter_readings=measured(range(-200, 1), 2.0),
-        forecast_requests=[request(1, -24), request(2, 0)],
-    )
-    if not is_backlog:
-        history = loop.continuous_retraining_loop(spark, data, out)
-        assert column(history, "fired", by="request_id") == [False, None]
-    add_files(data, meter_readings=measured(range(1, 25), 2.0))
-    if not is_backlog:
-        with crash_before("live_models"):
-            loop.continuous_retraining_loop(spark, data, out)
-    add_files(
-        data,
-        meter_readings=measured(range(25, 49), 2.0) + measured(range(49, 73), 5.0),
-        forecast_requests=[request(3, 24), request(4, 48), request(5, 72), request(6, 96)],
-    )
-    history = loop.continuous_retraining_loop(spark, data, out).toArrow().sort_by("request_id")
-
-    outcome = itemgetter("status", "model_version", "retrained_at", "mae", "fired", "next_version")
-    assert list(map(outcome, records(history))) == [
-        ("ok", 1, None, 1.0, False, None),
-        ("ok", 1, None, 1.0, True, 2),
-        ("ok", 2, hour(24), pytest.approx(0, abs=1e-6), False, None),
-        ("ok", 2, hour(24), pytest.approx(3), True, 3),
-        ("ok", 3, hour(72), None, None, None),
-        ("no_history", None, None, None, None, None),
-    ]
-    workspace = Workspace(spark, data, out)
-    assert column(workspace.models.live.read(), "model_version") == [3]
-    assert workspace.forecasts.log.read().count() == 5 * 24
-
-
-def test_the_loop_answers_as_serving_would_with_the_models_it_published(spark, small, data, out):
-    history = loop.continuous_retraining_loop(spark, small, out).where("status = 'ok'")
-    assert history.where("retrained_at IS NOT NULL AND next_version IS NOT NULL").count() > 0
-    workspace = Workspace(spark, small, out)
-    inputs = {name: load(small, name) for name in (*AT_REST, "forecast_requests")}
-    add_files(add_files(data, **inputs), forecast_models=workspace.models.models.read().toArrow())
-    expected = run_sql(data, forecasts_sql.STREAM_SERVE_FORECASTS)
-    assert_same_rows(workspace.forecasts.log.read().select(*expected.column_names), expected)
+@pytest.mark.parametrize("table", [readings.cleaned_readings, readings.current_actuals])
+def test_a_batch_of_one_day_opens_only_the_files_of_its_week(spark, data, out, table):
+    add_files(data, meter_readings=[reading(24 * day, 1.0) for day in range(70)])
+    is_cleaned = table is readings.cleaned_readings
+    job = readings.stream_clean_readings if is_cleaned else readings.stream_upsert_actuals
+    assert len(job(spark, data, out).inputFiles()) >= 10
+    day = table(spark, out).read().orderBy("day").offset(30).limit(1)
+    stored = in_same_periods(table(spark, out), day)
+    assert len(stored.inputFiles()) == 1
+    assert column(stored, "ds") == [hour(24 * 30)]
+
+
+def test_serving_a_batch_pushes_its_times_into_the_scans(spark, awkward):
+    asked = f"SELECT 1L AS property_id, TIMESTAMP_NTZ '{hour(0)}' AS origin"
+    reach = Reach(spark.sql(asked))
+    for narrow, name, time in [
+        (reach.readings, "meter_readings", "reading_time"),
+        (reach.outlooks, "temp_outlooks", "issued_at"),
+    ]:
+        plan = narrow(read_input(spark, awkward, name))._jdf.queryExecution().sparkPlan()
+        pushed = plan.collectLeaves().head().metadata().apply("PushedFilters")
+        assert re.search(rf"GreaterThan\w*\({time},.*LessThanOrEqual\({time},", pushed)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metercast import session
+from metercast.sources import tables
 from metercast.sources.literals import literal_frame
 from metercast.sources.tables import Table
 
@@ -52,6 +53,18 @@ def test_the_newest_row_of_a_key_wins_and_survives_compaction(spark, out):
     assert content(spark, out, keys=["id"]) == expected
 
 
+def test_appends_are_merged_as_they_pile_up(spark, out, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_WIDTH", 2)
+    options = {"keys": ["id"], "period": ("id", 2)}
+    table = Table(spark, out, SCHEMA, **options)
+    for n in range(1, 8):
+        table.append(literal_frame(spark, [(n % 5 - 1, str(n))], SCHEMA), f"batch-{n}")
+        assert len(table.current_folders()) == n.bit_count()
+    assert content(spark, out, **options) == [(-1, "5"), (0, "6"), (1, "7"), (2, "3"), (3, "4")]
+    assert sorted(map(tuple, table.read({-1, 1}).collect())) == [(-1, "5"), (2, "3"), (3, "4")]
+    assert table.read_write("batch-2").collect() == [(1, "2")]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = spark.conf.get(session.SHARED_FOLDER_SETTING)
     kept = session.materialize(spark.range(3))

@@ -126,6 +126,18 @@ def test_only_a_model_that_passes_is_deployed(spark, awkward, out):
     assert [scaled.f8.mean(), scaled.f8.std(ddof=0)] == pytest.approx([0, 1], abs=1e-6)
 
 
+@pytest.mark.parametrize("features", [(), ("size",)])
+def test_callers_supply_their_own_table(spark, tmp_path, out, features):
+    houses = pd.DataFrame({"house": [f"h{n}" for n in range(80)], "size": np.arange(80.0)})
+    houses = houses.assign(age=np.arange(80) % 7, price=3 * houses["size"] - np.arange(80) % 7)
+    houses.to_parquet(table := f"{tmp_path}/houses.parquet")
+    options = {"table": table, "key": "house", "features": features, "thresholds": {"rmse": 0.01}}
+    result = tabular.gated_regression(spark, "", out, "price", alpha=1e-9, **options).toPandas()
+    assert sorted(result.house) == sorted(houses.house)
+    assert set(result.passed) == {not features}
+    assert np.allclose(result.prediction, result.price, atol=4 if features else 1e-4)
+
+
 def test_callers_supply_their_own_model(spark, awkward):
     result = tabular.classify_instances(
         spark,

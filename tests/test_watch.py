@@ -4,16 +4,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from metercast.functions.clock import HOUR
 from metercast.settings import DEFAULT_RULE, RetrainRule
-from metercast.streaming.watch import Watch, pack, unpack
+from metercast.streaming.watch import END_OF_TIME, Watch, pack, unpack
 from tests.compare import close
 
-END_OF_TIME = 2**62
-
 
 def event(is_prediction: bool, ds: int, time: int, value: float, seq: int) -> dict:
     times = {"ds": ds * HOUR, "time": time * HOUR}
@@ -21,7 +20,7 @@ def event(is_prediction: bool, ds: int, time: int, value: float, seq: int) -> di
 
 
 def replay(batches, rule):
-    """The decisions and the final state, which is saved and restored between batches."""
+    """The decisions, and the last size of the state that is saved between batches."""
     watch, decisions = Watch(), []
     for batch in filter(None, batches):
         packed = pack(pa.RecordBatch.from_pylist(batch)).to_pandas()
@@ -29,7 +28,8 @@ def replay(batches, rule):
         watch.take_in(unpack(versions[~logged]), unpack(versions[logged]))
         decisions += watch.judge_before(batch[-1]["time"], rule)
         watch = Watch.from_state(watch.to_state())
-    return decisions + watch.judge_before(END_OF_TIME, rule), watch
+    size = sum(len(part) for part in watch.to_state() if isinstance(part, bytes))
+    return decisions + watch.judge_before(END_OF_TIME, rule), size
 
 
 def decide_with_hindsight(events, rule):
@@ -37,7 +37,7 @@ def decide_with_hindsight(events, rule):
     readings = [row for row in by_seq if not row["is_prediction"]]
     logged = [row for row in by_seq if row["is_prediction"]]
     origins = sorted({row["time"] for row in logged})
-    cursor = origins[0] + HOUR
+    cursor, n_retrains = origins[0] + HOUR, 0
     for origin in origins:
         until = origin + 24 * HOUR
         arrivals = [row["time"] for row in readings if row["ds"] >= until]
@@ -51,8 +51,8 @@ def decide_with_hindsight(events, rule):
         errors = [(abs(y[ds] - yhat[ds]), 100 * abs(1 - yhat[ds] / y[ds])) for ds in latest]
         mae, mape = np.mean(errors, axis=0) if len(hours) >= rule.window else (np.nan, np.nan)
         fired = bool(rule.breached(mae, mape) and rule.covered(len(hours), len(y)))
-        cursor = until if fired else cursor
-        yield origin, until, at, len(hours), mae, mape, fired
+        cursor, n_retrains = until if fired else cursor, n_retrains + fired
+        yield origin, until, at, len(hours), mae, mape, fired, n_retrains
 
 
 @settings(deadline=None, database=None, max_examples=150)
@@ -80,8 +80,31 @@ def test_the_state_of_a_good_forecaster_does_not_grow():
         return predictions + [event(False, ds, origin + 24, 1.0, ds) for ds in hours]
 
     def size_after(n_days):
-        decisions, watch = replay([day(24 * i) for i in range(n_days)], DEFAULT_RULE)
+        decisions, size = replay([day(24 * i) for i in range(n_days)], DEFAULT_RULE)
         assert decisions[-1].n_pairs == 24 * n_days - 1
-        return sum(map(len, watch.to_state()[2:]))
+        return size
 
     assert size_after(400) == size_after(4)
+
+
+@pytest.mark.parametrize(("n_days", "fires"), [(40, True), (400, False)])
+def test_unpredicted_hours_still_count_but_are_not_kept(n_days, fires):
+    def predicted(origin, hours):
+        return [event(True, ds, origin, 2.0, ds) for ds in hours]
+
+    last = 24 * (n_days - 1)
+    days = [
+        [event(False, ds, end, 1.0, ds) for ds in range(end - 23, end + 1)]
+        for end in range(24, last + 25, 24)
+    ]
+    days[0][:0] = predicted(0, range(1, 25))
+    days[-1][:0] = predicted(last, [30, *range(last + 1, last + 25)])
+    decisions, size = replay(days, DEFAULT_RULE)
+    assert close(decisions, list(decide_with_hindsight(sum(days, []), DEFAULT_RULE)))
+    assert (decisions[-1].n_pairs, decisions[-1].fired) == (48, fires)
+    assert size < 15_000
+
+
+def test_superseded_versions_go_in_every_batch():
+    resent = [[event(False, 1, 1 + n, float(n), n)] for n in range(200)]
+    assert replay(resent, DEFAULT_RULE)[1] == replay(resent[:2], DEFAULT_RULE)[1]
