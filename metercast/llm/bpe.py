@@ -160,7 +160,7 @@ def _unpack(packed: pa.BinaryScalar) -> list[np.ndarray]:
 
 
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each distinct word of a block. Its ``place`` is the block's number plus its slot."""
+    """A row for each distinct word of a block. Its ``place`` is the block plus its slot."""
     for batch in batches:
         for block, packed in zip(batch["block"].to_pylist(), batch["words"]):
             lengths, letters = _unpack(packed)

@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = edges.groupBy("node").agg(F.min("target").alias("parent"))
         above = look_up(edges, parents, ["node"])
         above = look_up(above, parents.toDF("target", "next"), ["target"], "left")
-        source = F.when(F.col("target") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+        source = F.expr("IF(target = parent, node, parent)")
         target = F.coalesce("next", "target")
         moved = (F.col("target") != F.col("parent")) | F.col("next").isNotNull()
         edges = settle(

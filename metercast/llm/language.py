@@ -45,7 +45,7 @@ class LanguageModel:
 
 
 def _subwords(words: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """The bucket of the subword at each byte, for each length; 0 if it would pass the word's end."""
+    """The bucket of the subword at each byte, for each length; 0 past the word's end."""
     marked = pc.binary_join_element_wise(b"<", words.cast(pa.binary()), b">", b"")
     data, sizes = from_binary(marked, np.uint8)
     offsets = offsets_of(sizes)

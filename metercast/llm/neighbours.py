@@ -48,7 +48,8 @@ def usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     """The rows that take part, with their vectors in double precision."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda v: v != 0))
+    non_zero = F.exists("embedding", lambda value: value != 0)
+    rows = rows.where(F.col("vec_id").isNotNull() & finite & non_zero)
     return rows if dimensions is None else rows.where(F.size("embedding") == dimensions)
 
 

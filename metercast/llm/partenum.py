@@ -107,7 +107,8 @@ def signatures(
 
     # One difference spoils all signatures of a part with one filled cell; other parts take two.
     to_spoil = run_sums(np.minimum(sum(content.T > 0), 2), first_part)
-    allowed = similarity.max_differences(sizes + np.minimum(similarity.largest_partner(sizes), band))
+    largest_partner = np.minimum(similarity.largest_partner(sizes), band)
+    allowed = similarity.max_differences(sizes + largest_partner)
     spare = to_spoil - allowed - 1
     wanted = ((subsets > 0) | (spare < 0)[part_set, None]) & (allowed > 0)[part_set, None]
     of_set = np.repeat(part_set, n_cells)[wanted.ravel()]

@@ -67,8 +67,8 @@ def format_preferences(
     turns = left.union(right).where("conv_id IS NOT NULL")
 
     spans = turns.groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("is_long"))
-    long_pairs = _side_by_side(turns.join(join_side(spans.where("is_long")), "conv_id", "left_semi"))
-    parted = long_pairs.where("n_common < greatest(size(chosen), size(rejected))")
+    of_long_pairs = turns.join(join_side(spans.where("is_long")), "conv_id", "left_semi")
+    parted = _side_by_side(of_long_pairs).where("n_common < greatest(size(chosen), size(rejected))")
     partings = parted.groupBy("conv_id").agg(F.min("part").alias("parting"))
     pairs = _side_by_side(turns).join(join_side(partings), "conv_id", "left")
 
@@ -93,16 +93,17 @@ def _side_by_side(turns: DataFrame) -> DataFrame:
     """Both sides' turns in order for each part of a pair, and how many they begin with alike."""
     lists = (F.collect_set(F.when(F.col("side") == name, F.col("turn"))) for name in _SIDES)
     same = F.zip_with(*_SIDES, lambda a, b: a.dropFields("turn").eqNullSafe(b.dropFields("turn")))
+    first_difference = F.array_position(F.array_append(same, False), False).cast("int")
     return (
         turns.groupBy("conv_id", "part")
         .agg(*(F.sort_array(own).alias(name) for name, own in zip(_SIDES, lists)))
-        .withColumn("n_common", F.array_position(F.array_append(same, False), False).cast("int") - 1)
+        .withColumn("n_common", first_difference - 1)
     )
 
 
 def _render(turns: Column, template: ChatTemplate) -> Column:
-    start, newline, end = F.lit(template.start), F.lit("\n"), F.lit(template.end)
-    each = F.transform(turns, lambda t: F.concat(start, t["role"], newline, t["text"], end, newline))
+    start, newline, end = F.lit(template.start), F.lit("\n"), F.lit(f"{template.end}\n")
+    each = F.transform(turns, lambda t: F.concat(start, t["role"], newline, t["text"], end))
     return F.array_join(each, "")
 
 

@@ -81,7 +81,8 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one has too."""
-    return passages.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents")
+    return passages.remove_repeats(docs.select("doc_id", "text"))
 
 
 def token_digests(

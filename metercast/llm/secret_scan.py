@@ -47,7 +47,7 @@ def scan(docs: DataFrame, rate: float = 0.01) -> DataFrame:
 
 
 def redact(docs: DataFrame, rate: float = 0.01, marker: str = MARKER) -> DataFrame:
-    """Put one marker in place of each stretch of secrets. All rows and all else stay as they are."""
+    """Put one marker in place of each stretch of secrets. All else stays as it is."""
     # Secrets are ASCII, and cutting by bytes doesn't have to walk the text for every span.
     first, length = F.col("first_byte"), F.col("end") - F.col("start")
     in_bytes = _find(docs, rate).withColumns({"start": first, "end": first + length})

@@ -24,7 +24,8 @@ def test_ids_and_decoded_texts_equal_the_tokenizer(request, spark, name):
     rows = [*enumerate([*jumbles(400), prose(1, 300, "de"), prose(2, 300, "fr")]), *odd_rows()]
     docs = with_clashes(frame(spark, rows), "ids", "words", "block")
     encoded = bpe.encode(docs, tokenizer, block_bytes=1)
-    decoded = bpe.decode(with_clashes(encoded.withColumn("id", encoded.ids), "row", "text"), tokenizer)
+    encoded = with_clashes(encoded.withColumn("id", encoded.ids), "row", "text")
+    decoded = bpe.decode(encoded, tokenizer)
     expected = []
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
@@ -49,7 +50,8 @@ def test_the_report_digests_every_document_in_one_scan(spark, smallest, word_bpe
     for doc_id, text in tuples(read_table(spark, smallest, "documents"), "doc_id", "text"):
         ids = word_bpe.encode(text, add_special_tokens=False).ids
         texts = " ".join(map(str, ids)), word_bpe.decode(ids, skip_special_tokens=False)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)))
+        digests = (hashlib.sha256(own.encode()).hexdigest() for own in texts)
+        expected.append((doc_id, len(ids), *digests))
     report = token_digests(spark, smallest)
     assert tuples(report) == in_order(expected)
     plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

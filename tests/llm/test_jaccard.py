@@ -17,7 +17,16 @@ from metercast.llm.partenum import Similarity, signatures
 from metercast.llm.queries import jaccard_classes
 from metercast.llm.queries_sql import JACCARD_CLASSES
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, edited, frame, in_order, prose, tuples, with_clashes, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    edited,
+    frame,
+    in_order,
+    prose,
+    tuples,
+    with_clashes,
+    words_of,
+)
 
 
 def shingles(text, width):

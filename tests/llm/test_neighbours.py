@@ -32,7 +32,8 @@ def recall(found, vectors, query_ids):
 
 def test_clustered_vectors_need_few_lists_and_copies_tie_by_id(spark):
     rng = np.random.default_rng(0)
-    vectors = rng.normal(size=(30, 40))[rng.integers(30, size=3000)] + rng.normal(0, 0.4, (3000, 40))
+    vectors = rng.normal(size=(30, 40))[rng.integers(30, size=3000)]
+    vectors += rng.normal(0, 0.4, (3000, 40))
     vectors[::3] = vectors[0]
     table = with_clashes(frame(spark, list(enumerate(vectors.tolist())), VECTORS), "list", "radius")
     index = neighbours.build_index(table, sample_rows=1000, block_rows=100)

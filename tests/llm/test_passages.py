@@ -6,7 +6,16 @@ from collections import defaultdict
 import pytest
 
 from metercast.llm import passages
-from tests.llm.corpus import edited, frame, in_order, odd_rows, prose, tuples, with_clashes, words_of
+from tests.llm.corpus import (
+    edited,
+    frame,
+    in_order,
+    odd_rows,
+    prose,
+    tuples,
+    with_clashes,
+    words_of,
+)
 
 
 def by_every_window(rows, width):

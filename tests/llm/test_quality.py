@@ -40,9 +40,9 @@ def test_counts_equal_plain_python(texts):
 def test_pair_tables_learn_what_single_features_cannot():
     features = np.random.default_rng(0).uniform(-1, 1, (3000, 4))
     labels = (features[:, 1] * features[:, 3] > 0).astype(float)
-    accuracy = {}
+    accuracy, seen = {}, (features[:2000], labels[:2000])
     for n_pairs in (0, 1):
-        model = quality_classifier.fit_additive_model(features[:2000], labels[:2000], n_pairs=n_pairs)
+        model = quality_classifier.fit_additive_model(*seen, n_pairs=n_pairs)
         accuracy[n_pairs] = np.mean((model.score(features[2000:]) >= 0.5) == labels[2000:])
     assert (1, 3) in model.tables
     assert accuracy[0] < 0.6 and accuracy[1] > 0.95

@@ -34,7 +34,8 @@ ORDINARY_TOKENS = [
 
 
 def known_shapes(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
         *(("assign", m) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 6),
         *(("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20),
