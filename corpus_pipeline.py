@@ -42,7 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials and random-looking tokens by a marker. Every row stays; null stays null."""
+    """Replace credentials and random tokens by a marker. Every row stays; null stays null."""
     return _recount(secret_scan.redact(docs))
 
 
@@ -65,7 +65,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each writes a new folder, named for it, in the output."""
-    docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output_dir, "corpus")
+    folder = output_folder(spark, output_dir, "corpus")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
