@@ -72,16 +72,19 @@ def similar_pairs(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """Every link ``left_id`` < ``right_id`` between the representatives of :func:`fold_copies`."""
-    copies = fold_copies(docs, similarity)
-    members, sets = _candidate_groups(docs, copies, similarity, block_shingles)
+    return _links(docs, fold_copies(docs, similarity), similarity, block_shingles)
 
-    def pairs(tile: pa.Table) -> pa.Table:
-        ids = tile["doc_id"].to_numpy()
-        left, right = np.nonzero(_linked(tile, similarity) & (ids[:, None] < ids))
-        return pa.table({"left_id": ids[left], "right_id": ids[right]})
 
-    placed = _tiles(members.withColumn("in_core", F.lit(False)))
-    return _per_tile(placed, sets, pairs, "left_id long, right_id long").distinct()
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Each row's ``doc_id`` and ``n_links``: how many other rows it links with, copies included."""
+    copies, key = fold_copies(docs, similarity), ["representative_id"]
+    sizes = copies.groupBy(*key).agg(F.count("*").alias("n"))
+    both_ways = F.expr("stack(2, left_id, right_id, right_id, left_id)").alias("own", *key)
+    linked = _links(docs, copies, similarity, BLOCK_SHINGLES).select(both_ways)
+    others = look_up(linked, sizes, key).select("own", "n")
+    totals = sizes.withColumn("n", F.col("n") - 1).union(others).groupBy(*key).agg(F.sum("n"))
+    counted = look_up(copies, totals.toDF(*key, "n_links"), key, "left")
+    return counted.select("doc_id", "n_links").fillna(0, "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -112,6 +115,20 @@ def fold_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     return settle(look_up(sets, firsts, ["digest"]).select("doc_id", "n_shingles", first))
 
 
+def _links(
+    docs: DataFrame, copies: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    members, sets = _candidate_groups(docs, copies, similarity, block_shingles)
+
+    def pairs(tile: pa.Table) -> pa.Table:
+        ids = tile["doc_id"].to_numpy()
+        left, right = np.nonzero(_linked(tile, similarity) & (ids[:, None] < ids))
+        return pa.table({"left_id": ids[left], "right_id": ids[right]})
+
+    placed = _tiles(members.withColumn("in_core", F.lit(False)))
+    return _per_tile(placed, sets, pairs, "left_id long, right_id long").distinct()
+
+
 def _map_sets(docs: DataFrame, similarity: Similarity, describe: Callable, ddl: str) -> DataFrame:
     def run(batches):
         for batch in text_slices(batches):

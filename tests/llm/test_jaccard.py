@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -85,6 +86,13 @@ def test_pairs_are_all_links_between_different_sets(spark, families):
     assert tuples(found) == in_order(link for link in links if set(link) <= firsts)
 
 
+def test_link_counts_include_copies(spark, families):
+    sets, links = all_links(families, Similarity())
+    degree = Counter(end for link in links for end in link)
+    found = jaccard.count_links(frame(spark, families))
+    assert tuples(found) == in_order((doc_id, degree[doc_id]) for doc_id in sets)
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     st.integers(1, 300), st.sampled_from([0.5, 0.8, 0.9, 0.97]), st.integers(2, 5), st.integers(0)
