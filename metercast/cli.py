@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -29,13 +30,14 @@ from metercast.streaming import forecasts, gauges, loop, monitor, readings
 _BATCH = (ingest, series, forecasting, tracking, serving, monitoring, accuracy, tabular, drift)
 _METRICS = (dashboards, metrics)
 _STREAMS = (readings, forecasts, monitor, gauges, loop)
+_MODULES = (files, holidays, *_BATCH, *_METRICS, *_STREAMS)
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take a session and return a DataFrame, by name."""
     return {
         name: function
-        for module in (files, holidays, *_BATCH, *_METRICS, *_STREAMS)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -65,11 +67,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind, default) -> No
     parser.add_argument(f"--{name.replace('_', '-')}", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """A parser with a sub-command for each of the :func:`commands`."""
-    parser = argparse.ArgumentParser(prog="metercast", description="Hourly energy forecasting.")
+    parser = argparse.ArgumentParser(prog="metercast", description="Run a job or a report.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function).replace("``", "")
         command = choices.add_parser(name, help=description.split("\n")[0], description=description)
         command.set_defaults(function=function)
@@ -80,9 +82,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run a command, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     function, destination = options.pop("function"), options.pop("save")
     for name, kind in function.__annotations__.items():
         if is_dataclass(kind):
