@@ -7,8 +7,10 @@ import numpy as np
 BLOCK_WIDTH = 16
 
 _PAIRS_AT_ONCE = 1 << 17
+# Distances are rounded to so many bits, so that the noise of the rotation doesn't break ties.
+_DISTANCE_BITS = 16
 # Radii are widened by this factor, so that rounding never abandons a tie.
-_SLACK = 1 + 1e-5
+_SLACK = 1 + 1e-4
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -67,6 +69,8 @@ def scan_block(
             squared += _squared_norms(own.take(query, axis=0) - others.take(row, axis=0))
             alive = squared <= limit[query]
             query, row, squared = query[alive], row[alive], squared[alive]
+        mantissa, exponent = np.frexp(squared)
+        squared = np.ldexp(np.ldexp(mantissa, _DISTANCE_BITS).round(), exponent - _DISTANCE_BITS)
         order = np.lexsort((ids[row], squared, query))
         kept = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
         if len(kept):

@@ -54,6 +54,12 @@ def test_recall_holds_for_vectors_without_any_structure(spark):
     assert neighbours.measure_recall(index) >= 0.95
 
 
+def test_different_vectors_at_one_distance_tie_by_id(spark):
+    table = frame(spark, list(enumerate(np.eye(60).tolist())), VECTORS)
+    found = neighbours.search(neighbours.build_index(table), table.where("vec_id % 50 = 0"))
+    assert recall(found, np.eye(60), [0, 50]) == 1
+
+
 def test_the_tests_hold_their_significance():
     squares = np.random.default_rng(0).normal(size=(40_000, 4, 16)) ** 2
     shares = squares.sum(axis=2).cumsum(axis=1) / squares.sum(axis=(1, 2))[:, None]
