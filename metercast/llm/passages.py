@@ -25,7 +25,10 @@ from metercast.session import spread
 BUCKET_SIZE = 4096
 
 _ROWS_PER_COMPARISON = 4096
-_SUFFIXES = "seed long, id_key long, text_key long, position long, suffix binary, before binary"
+_SUFFIXES = (
+    "seed long, id_key long, text_key long, position long, stretch long, suffix binary, "
+    "before binary, n_parts long"
+)
 _MATCHES = "id_key long, text_key long, later boolean, start long, end long, window long"
 
 
@@ -147,13 +150,14 @@ def _suffixes(texts: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
                     "seed": anchors.seed,
                     **{name: batch[name].take(anchors.text) for name in TEXT_KEY},
                     "position": anchors.word - words.offsets[anchors.text],
+                    "stretch": anchors.stretch,
                     **contexts(anchors, hashes, min_words),
                     "n_parts": wanted.field("n_parts").take(place[repeats]),
                 }
             )
 
     involved = texts.join(join_side(seeds, F.size("seeds")), "id_key")
-    return involved.mapInArrow(sample, f"{_SUFFIXES}, n_parts long")
+    return involved.mapInArrow(sample, _SUFFIXES)
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,17 +16,25 @@ from metercast.llm.words import ODD_MULTIPLIER, Words, window_hashes
 
 
 class Anchors(NamedTuple):
-    """Each minimiser's text, seed hash and word, and where its first and last window start."""
+    """Each minimiser's text, seed hash and word, and where its first and last window start.
+
+    In periodic text, the same windows follow again and again for ``stretch`` more words.
+    """
 
     text: np.ndarray
     seed: np.ndarray
     word: np.ndarray
     first: np.ndarray
     last: np.ndarray
+    stretch: np.ndarray
 
 
 def find_anchors(words: Words, hashes: np.ndarray, min_words: int) -> Anchors:
-    """The minimiser of every window. Of equal seeds in a window, the leftmost is taken."""
+    """The minimiser of every window. Of equal seeds in a window, the leftmost is taken.
+
+    A phrase that is said over and over has a minimiser in every period. Those that follow each
+    other with the same windows would all match alike, so only the first becomes an anchor.
+    """
     seed_words = -(-min_words // 3)
     seeds = window_hashes(hashes, seed_words)
     # With the position in the low half, the running minimum also tells where it lies.
@@ -38,9 +46,16 @@ def find_anchors(words: Words, hashes: np.ndarray, min_words: int) -> Anchors:
     starts, per_text = words.windows(min_words)
     chosen = (least[starts] & 0xFFFFFFFF).view(np.int64)
     opens = run_starts(chosen)
-    word, closes = chosen[opens], np.roll(opens, -1)
-    text, seed = owners(per_text)[opens], seeds[word].view(np.int64)
-    return Anchors(text, seed, word, starts[opens], starts[closes])
+    text, word = owners(per_text)[opens], chosen[opens]
+    first, last = starts[opens], starts[np.roll(opens, -1)]
+
+    # Three seeds cover a window, and the first and last window cover those between.
+    covering = (0, min(seed_words, min_words - seed_words), min_words - seed_words)
+    content = (seeds[start + offset] for start in (first, last) for offset in covering)
+    new = np.any([run_starts(own) for own in (text, last - first, *content)], axis=0)
+    stretch = word[np.roll(new, -1)] - word[new]
+    seed = seeds[word[new]].view(np.int64)
+    return Anchors(text[new], seed, word[new], first[new], last[new], stretch)
 
 
 def contexts(anchors: Anchors, hashes: np.ndarray, min_words: int) -> dict[str, pa.Array]:
@@ -71,6 +86,7 @@ def extend_matches(suffixes: pa.RecordBatch, min_words: int) -> Iterator[tuple[n
     also reported singly, with a ``window`` hash, to be settled against those of the other tasks.
     """
     ids, position = suffixes["id_key"].to_numpy(), suffixes["position"].to_numpy()
+    length = min_words + suffixes["stretch"].to_numpy()
     after, n_after = _padded(suffixes["suffix"], min_words)
     before, n_before = _padded(suffixes["before"], min_words)
     equal = np.logical_and.accumulate(after[1:] == after[:-1], axis=1).sum(axis=1)
@@ -95,7 +111,7 @@ def extend_matches(suffixes: pa.RecordBatch, min_words: int) -> Iterator[tuple[n
     for is_later, found in ((False, shared), (True, later)):
         rows = np.flatnonzero(found.any(axis=1))
         start = position[rows] - shifts[-1] + found[rows, ::-1].argmax(axis=1)
-        end = position[rows] - found[rows].argmax(axis=1) + min_words
+        end = position[rows] - found[rows].argmax(axis=1) + length[rows]
         yield rows, {"start": start, "end": end, "later": is_later}
 
     crowded = suffixes["crowded"].to_numpy(zero_copy_only=False)
@@ -104,4 +120,4 @@ def extend_matches(suffixes: pa.RecordBatch, min_words: int) -> Iterator[tuple[n
     for word in range(min_words):
         window = window * ODD_MULTIPLIER + around[rows, min_words - shift + word]
     start = position[rows] - shift
-    yield rows, {"start": start, "end": start + min_words, "window": window.view(np.int64)}
+    yield rows, {"start": start, "end": start + length[rows], "window": window.view(np.int64)}

@@ -3,9 +3,12 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from metercast.llm import passages
+from metercast.llm.suffixes import find_anchors
+from metercast.llm.words import Words
 from tests.llm.corpus import (
     edited,
     frame,
@@ -50,6 +53,7 @@ def rows():
         texts.append(f"{prose(seed % 40, seed % 30)} {part}\n{prose(seed + 99, seed % 7)}")
     texts += [edited(prose(200, 400), seed, seed % 6) for seed in range(20)]
     texts += [" ".join(rng.choices("ab", [30, 1], k=rng.randint(40, 150))) for _ in range(15)]
+    texts += [prose(n, n % 4) + f" {prose(n % 3, n % 3 + 1)}" * 9 * n + " end" for n in range(20)]
     texts.append(prose(9000, 60_000)[100_000:101_000])
     rng.shuffle(texts)
     return [*enumerate(texts), (None, " ".join(passage)), *odd_rows()]
@@ -73,5 +77,10 @@ def test_the_first_occurrence_and_all_other_text_stay_as_they_were(spark):
     assert tuples(passages.drop_repeats(docs)) == [(*row, "mine") for row in kept]
 
 
+def test_a_phrase_said_over_and_over_gives_few_suffixes():
+    words = Words(pa.array(["tick tock " * 5000]))
+    assert len(find_anchors(words, words.hashes(), 50).word) <= 3
+
+
 def test_an_empty_table_stays_empty(spark):
     assert tuples(passages.remove_repeats(frame(spark, []))) == []
