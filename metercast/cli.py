@@ -73,7 +73,8 @@ def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentP
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in commands(modules).items():
         description = inspect.getdoc(function).replace("``", "")
-        command = choices.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.split("\n")[0].replace("%", "%%")
+        command = choices.add_parser(name, help=summary, description=description)
         command.set_defaults(function=function)
         for parameter in inspect.signature(function).parameters.values():
             if parameter.name != "spark" and parameter.annotation is not Callable:
