@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from metercast.functions import clock
 from metercast.functions.numbers import finite
 from metercast.functions.statistics import kolmogorov_p_value
+from metercast.operators.joins import look_up
 from metercast.operators.ordering import running_sums
+from metercast.session import materialize
 
 BASELINE_ROLE = "reference"
 CURRENT_ROLE = "current"
@@ -42,11 +44,13 @@ def _effective_size(n: str, m: str) -> Column:
     return F.try_divide(F.col(n).cast("double") * F.col(m), F.col(n) + F.col(m))
 
 
-def _test(cumulative: DataFrame, keys: Sequence[str], significance: float) -> DataFrame:
-    """Test each key from the running counts ``baseline`` and ``current`` along its values."""
+def _test_counts(counts: DataFrame, keys: Sequence[str], significance: float) -> DataFrame:
+    """Test each key from the ``n_baseline`` and ``n_current`` of each of its values."""
+    sums = {"baseline": F.col("n_baseline"), "current": F.col("n_current")}
     x = F.col("ks_stat") ** 2 * _effective_size("n_reference", "n_current")
     return (
-        cumulative.groupBy(*keys)
+        running_sums(counts, keys, ["value"], sums)
+        .groupBy(*keys)
         .agg(
             F.max("baseline_total").alias("n_reference"),
             F.max("current_total").alias("n_current"),
@@ -58,7 +62,7 @@ def _test(cumulative: DataFrame, keys: Sequence[str], significance: float) -> Da
 
 
 def _count_in_one_task(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The running counts that :func:`_test` needs, for keys whose size is known to be bounded."""
+    """Running counts of both sides, for keys whose size is known to be bounded."""
     by_value = Window.partitionBy(*keys).orderBy("value")
     whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sides = {"baseline": ~F.col("is_current"), "current": F.col("is_current")}
@@ -83,8 +87,7 @@ def compare_features(
             _count_of(BASELINE_ROLE).alias("n_baseline"), _count_of(CURRENT_ROLE).alias("n_current")
         )
     )
-    sums = {"baseline": F.col("n_baseline"), "current": F.col("n_current")}
-    return _test(running_sums(counts, groups, ["value"], sums), groups, significance)
+    return _test_counts(counts, groups, significance)
 
 
 def compare_weeks(
@@ -146,10 +149,19 @@ def compare_weeks(
 def compare_latest_hours(
     hourly: DataFrame, keys: Sequence[str], hours: int = 168, significance: float = SIGNIFICANCE
 ) -> DataFrame:
-    """Test each hourly series' ``value`` in its last ``hours`` against all of its earlier ones."""
-    latest = F.max("ds").over(Window.partitionBy(*keys))
-    sided = hourly.withColumn("is_current", F.col("ds") > clock.add_hours(latest, -hours))
-    return _test(_count_in_one_task(sided, keys), keys, significance)
+    """Test each series' ``value`` in its last ``hours`` against all of its earlier ones.
+
+    Times need not be whole hours, so a series may be of any size, and no task sorts all of one.
+    """
+    hourly = materialize(hourly)
+    latest = hourly.groupBy(*keys).agg(F.max("ds").alias("latest"))
+    is_current = F.col("ds") > clock.add_hours("latest", -hours)
+    counts = (
+        look_up(hourly, latest, keys)
+        .groupBy(*keys, "value")
+        .agg(F.count_if(~is_current).alias("n_baseline"), F.count_if(is_current).alias("n_current"))
+    )
+    return _test_counts(counts, keys, significance)
 
 
 def screen_features(samples: DataFrame, features: Sequence[str], n_points: int = 500) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions import clock
+from metercast.functions.numbers import floor_div
 
 _STEPS_PER_CHUNK = 4096
 
@@ -18,13 +19,15 @@ def add_missing_steps(
 ) -> DataFrame:
     """Insert a row with null ``values`` for each integer ``index`` that a key skips.
 
-    A gap is generated in chunks, so that even one of centuries builds no large array.
+    A gap is generated in chunks, so that even one of centuries builds no large array. A row without
+    values gives way to another of the same index.
     """
-    following = F.lead(index).over(Window.partitionBy(*keys).orderBy(index))
+    following = F.lead(index).over(Window.partitionBy(*keys).orderBy(index, *values))
     chunk_end = F.least(F.col("_chunk") + (_STEPS_PER_CHUNK - 1), "_last")
     original = F.col("_step") == F.col(index)
     return (
         df.withColumn("_last", F.coalesce(following - 1, index))
+        .where(F.col("_last") >= F.col(index))
         .withColumn("_chunk", F.explode(F.sequence(index, "_last", F.lit(_STEPS_PER_CHUNK))))
         .withColumn("_step", F.explode(F.sequence("_chunk", chunk_end)))
         .select(
@@ -44,6 +47,20 @@ def regular_grid(hourly: DataFrame, keys: Sequence[str] = ("property_id",)) -> D
     )
 
 
+def regular_grid_in_blocks(hourly: DataFrame, keys: Sequence[str] = ("property_id",)) -> DataFrame:
+    """The :func:`regular_grid`, cut into blocks so that many tasks share a gap of centuries.
+
+    A blank row marks either side of every cut. Finding the cuts reads the times once more.
+    """
+    block = floor_div(clock.hour_number("ds"), _STEPS_PER_CHUNK)
+    bounds = hourly.groupBy(*keys).agg(F.min(block).alias("first"), F.max(block).alias("last"))
+    cuts = bounds.where("first < last").selectExpr(*keys, "explode(sequence(first + 1, last)) cut")
+    sides = [clock.from_hour_number(F.col("cut") * _STEPS_PER_CHUNK - back) for back in (0, 1)]
+    marks = cuts.select(*keys, F.explode(F.array(*sides)).alias("ds"))
+    marked = hourly.unionByName(marks, allowMissingColumns=True).withColumn("_block", block)
+    return regular_grid(marked, [*keys, "_block"]).drop("_block")
+
+
 def fill_with_mean(grid: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Replace nulls by the key's mean, and flag those rows in ``<column>_filled``."""
     changes = {}

@@ -30,7 +30,7 @@ def hourly_grid(spark: SparkSession, data_dir: str, on_conflict: str = "last") -
     An hour with conflicting values gets the ``last`` or the ``mean``, or is an ``error``.
     """
     hourly = readings.hourly_values(_readings(spark, data_dir), on_conflict)
-    return grid.regular_grid(hourly).fillna(0, ["n_rows"])
+    return grid.regular_grid_in_blocks(hourly).fillna(0, ["n_rows"])
 
 
 def fill_gaps_with_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def fill_gaps_with_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate the hourly grid's short gaps, smooth over medium ones and leave long ones."""
-    return grid.impute(hourly_grid(spark, data_dir).drop("n_rows"), _MEASURES)
+    hourly = readings.hourly_values(_readings(spark, data_dir)).drop("n_rows")
+    return grid.impute(grid.regular_grid(hourly), _MEASURES)
 
 
 def lag_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,3 +100,13 @@ def test_the_grid_spans_a_gap_of_years(spark, data):
     add_files(data, meter_readings=[reading(0, 1.0), reading(20_000, 2.0)])
     hours = column(series.hourly_grid(spark, data), "ds")
     assert len(hours) == len(set(hours)) == 20_001
+
+
+def test_a_gap_of_years_is_filled_by_several_tasks(spark, data):
+    # Hours -343 and -344 lie on either side of a cut.
+    hours = [-90_000, -344, -343, 0]
+    add_files(data, meter_readings=[reading(at, 1.0) for at in hours])
+    rows = series.hourly_grid(spark, data).selectExpr("*", "spark_partition_id() task").toPandas()
+    assert len(rows) == rows.ds.nunique() == 90_001
+    assert rows.n_rows.sum() == rows.y.count() == len(hours)
+    assert rows.task.value_counts().max() < 0.7 * len(rows)
