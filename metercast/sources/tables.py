@@ -14,7 +14,9 @@ from metercast.functions.numbers import floor_div
 from metercast.sources import folders
 from metercast.sources.literals import empty_frame
 
-_WRITE_FOLDER = re.compile(r"([0-9]{8})(?:_([0-9]{4}))?-(append|replace|merge)-([\w.-]+)")
+_WRITE_FOLDER = re.compile(
+    r"(?P<number>[0-9]{8})(_(?P<retry>[0-9]{4}))?-(?P<kind>append|replace|merge)-(?P<token>[\w.-]+)"
+)
 
 # So many folders of one size are merged into one of the next size.
 MERGE_WIDTH = 8
@@ -54,9 +56,10 @@ class Table:
         if token not in self.tokens():
             self._write(df, "append", token or uuid.uuid4().hex)
         while self.schema and len(last := self._current()[-MERGE_WIDTH:]) == MERGE_WIDTH:
-            if last[0][1] != last[-1][1]:
+            locations, n_merges = zip(*last)
+            if len(set(n_merges)) > 1:
                 break
-            self._write(self._merged([folder for folder, _ in last]), "merge", self.tokens()[-1])
+            self._write(self._merged(list(locations)), "merge", self.tokens()[-1])
 
     def replace(self, df: DataFrame, token: str | None = None) -> None:
         """Make ``df`` the whole content, unless the write with this token has already succeeded."""
@@ -70,7 +73,7 @@ class Table:
 
     def tokens(self) -> list[str]:
         """The tokens of all successful writes, oldest first."""
-        return list(dict.fromkeys(write[4] for write in self._writes))
+        return list(dict.fromkeys(write["token"] for write in self._writes))
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table, for readers that don't use this class."""
@@ -94,7 +97,7 @@ class Table:
 
     def read_write(self, *tokens: str) -> DataFrame:
         """The rows of the writes with these tokens."""
-        first = {write[4]: f"{self.path}/{write[0]}" for write in reversed(self._writes)}
+        first = {write["token"]: f"{self.path}/{write[0]}" for write in reversed(self._writes)}
         return self._load([first[token] for token in tokens if token in first], self.schema)
 
     @cached_property
@@ -109,7 +112,7 @@ class Table:
     @cached_property
     def _writes(self) -> list[re.Match]:
         """A number is tried until it succeeds, so only the very last attempt can be in doubt."""
-        writes = list({attempt[1]: attempt for attempt in self._attempts}.values())
+        writes = list({attempt["number"]: attempt for attempt in self._attempts}.values())
         if writes and not folders.exists(self.spark, f"{self.path}/{writes[-1][0]}/_SUCCESS"):
             writes.pop()
         return writes
@@ -118,8 +121,11 @@ class Table:
         """The folders in force, and through how many merges the rows of each have gone."""
         current = []
         for write in self._writes:
-            n_merges = current[-1][1] + 1 if write[3] == "merge" else 0
-            del current[{"append": len(current), "merge": -MERGE_WIDTH, "replace": 0}[write[3]] :]
+            n_merges = 0
+            if write["kind"] == "replace":
+                current = []
+            elif write["kind"] == "merge":
+                current, n_merges = current[:-MERGE_WIDTH], current[-1][1] + 1
             current.append((f"{self.path}/{write[0]}", n_merges))
         return current
 
@@ -132,9 +138,9 @@ class Table:
         return rows.groupBy(*self.keys).agg(*newest).select(*self._columns)
 
     def _write(self, df: DataFrame, kind: str, token: str) -> None:
-        number = int(self._writes[-1][1]) + 1 if self._writes else 1
-        failed = self._attempts and int(self._attempts[-1][1]) == number
-        retry = f"_{int(self._attempts[-1][2] or 0) + 1:04d}" if failed else ""
+        number = int(self._writes[-1]["number"]) + 1 if self._writes else 1
+        failed = self._attempts and int(self._attempts[-1]["number"]) == number
+        retry = f"_{int(self._attempts[-1]["retry"] or 0) + 1:04d}" if failed else ""
         attempt = _WRITE_FOLDER.fullmatch(f"{number:08d}{retry}-{kind}-{token}")
         if not attempt:
             raise ValueError(f"a token has only letters, digits, '_', '.' and '-', not {token!r}")
