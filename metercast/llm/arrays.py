@@ -91,15 +91,20 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def pooled(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
     """Merge consecutive batches until each has at least ``n_bytes``; the last may have less."""
     held, size = [], 0
+
+    def merged() -> pa.RecordBatch:
+        batch = pa.concat_batches(held) if len(held) > 1 else held[0]
+        held.clear()
+        return batch
+
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
         if size >= n_bytes:
-            merged, held, size = pa.concat_batches(held), [], 0
-            yield merged
+            size = 0
+            yield merged()
     if held:
-        merged, held = pa.concat_batches(held), []
-        yield merged
+        yield merged()
 
 
 def with_text_columns(

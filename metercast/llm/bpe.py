@@ -6,6 +6,7 @@ each position. Only the distinct words meet the word table, a frequent one once
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, decoders
 
-from metercast.llm.arrays import from_binary, offsets_of, pooled, run_starts, to_binary
+from metercast.llm.arrays import from_binary, offsets_of, pooled, run_starts, slices, to_binary
 from metercast.llm.tokenizer import drops_white_space, encode_each, spell_out
 from metercast.session import spread
 
 # Latin-1 letters, which stay letters under normalisation, so a stop after one starts a new word.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
-_BLOCKS = "block long, doc_ids array<long>, positions binary, words binary"
+_BLOCKS = "block long, doc_ids array<long>, positions array<binary>, words binary"
 _ANSWER_BYTES = 16 << 20
+_WORDS_PER_PACK = 1 << 18
+# So many ids share a row when they are decoded, since a row costs far more than a lookup.
+_IDS_PER_ROW = 8
 
 
 def split_words(text: Column | str, tokenizer: Tokenizer) -> Column:
@@ -44,7 +48,9 @@ def word_table(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             yield batch.append_column("ids", encode_each(tokenizer, batch["word"]))
 
     distinct = words.groupBy("word").agg(F.count("place").alias("n_blocks"))
-    return distinct.mapInArrow(encode_words, "word string, n_blocks long, ids array<int>")
+    # Sorted words share their beginnings, and so do their ids, so the table compresses better.
+    in_order = distinct.sortWithinPartitions("word")
+    return in_order.mapInArrow(encode_words, "word string, n_blocks long, ids array<int>")
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 40 << 20) -> DataFrame:
@@ -55,17 +61,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 40 << 20) -
     """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(pooled(batches, block_bytes)):
-            slots, words = _by_frequency(batch["words"].flatten().dictionary_encode())
-            letters, lengths = from_binary(words, np.uint8)
-            yield pa.record_batch(
-                {
-                    "block": [(number << 24 | batch["task"][0].as_py()) << 26],
-                    "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                    "positions": [_pack(batch["words"].value_lengths().to_numpy(), slots)],
-                    "words": [_pack(lengths, letters)],
-                }
-            )
+        yield from map(_fold, count(), pooled(batches, block_bytes))
+        pa.default_memory_pool().release_unused()
 
     # Sorting makes a task that is run again fold the same blocks.
     blocks = spread(
@@ -98,6 +95,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     _check_supported(tokenizer)
     decoder = tokenizer.decoder
+    separator = "" if decoder else " "
     schema = StructType([*encoded.drop("ids", "text").schema]).add("text", "string")
     others = F.struct(encoded.colRegex("`(?!(ids|text)$).*`"), F.lit("").alias("text"))
 
@@ -106,7 +104,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         known = rows["piece"].is_valid().to_numpy(zero_copy_only=False)
         offsets = offsets_of(known)[np.append(firsts, len(rows))]
         pieces = pa.ListArray.from_arrays(offsets, rows["piece"].drop_null())
-        texts = pc.binary_join(pieces, "" if decoder else " ")
+        texts = pc.binary_join(pieces, separator)
         if decoder:
             texts = pa.array([decoder.decode([text]) for text in texts.to_pylist()], pa.string())
         return pa.record_batch([*rows["row"].take(firsts).flatten()[:-1], texts], schema.names)
@@ -122,13 +120,20 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         if held:
             yield glue(pa.concat_batches(held))
 
-    return (
-        encoded.select(others.alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left")
-        .select(F.expr("IF(position > 0, NULL, row) AS row"), "piece")
-        .mapInArrow(glue_all, schema)
-    )
+    def run_from(start: Column) -> Column:
+        first_only = F.when(start == 1, F.col("row")).alias("row")
+        return F.struct(first_only, F.slice("ids", start, _IDS_PER_ROW).alias("run"))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    rows = encoded.select(others.alias("row"), "ids")
+    rows = rows.select(F.inline(F.transform(starts, run_from)))
+    vocabulary = F.broadcast(piece_table(encoded.sparkSession, tokenizer))
+    names = [f"piece_{n}" for n in range(_IDS_PER_ROW)]
+    for n, name in enumerate(names):
+        rows = rows.withColumn("id", F.get("run", n))
+        rows = rows.join(vocabulary.toDF("id", name), "id", "left")
+    piece = F.when(F.coalesce(*names).isNotNull(), F.concat_ws(separator, *names)).alias("piece")
+    return rows.select("row", piece).mapInArrow(glue_all, schema)
 
 
 def _check_supported(tokenizer: Tokenizer) -> None:
@@ -137,12 +142,28 @@ def _check_supported(tokenizer: Tokenizer) -> None:
         raise ValueError("the tokenizer must be byte-level, or drop spaces and have no decoder")
 
 
-def _by_frequency(words: pa.DictionaryArray) -> tuple[np.ndarray, pa.Array]:
-    """Give frequent words the small slots, which compress best."""
-    slots = words.indices.to_numpy()
-    table = pa.table({"count": np.bincount(slots), "word": words.dictionary})
+def _fold(number: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A task's next block. Frequent words get the small slots, which compress best."""
+    words = batch["words"].flatten().dictionary_encode()
+    codes, counts = words.indices.to_numpy(), np.zeros(len(words.dictionary), np.int64)
+    np.add.at(counts, codes, 1)
+    table = pa.table({"count": counts, "word": words.dictionary})
     order = pc.sort_indices(table, [("count", "descending"), ("word", "ascending")]).to_numpy()
-    return np.argsort(order).astype(np.int32)[slots], words.dictionary.take(order)
+    letters, lengths = from_binary(words.dictionary.take(order), np.uint8)
+    slot_of, n_words = np.argsort(order), batch["words"].value_lengths().to_numpy()
+    offsets = offsets_of(n_words)
+    positions = [
+        _pack(n_words[rows], slot_of[codes[offsets[rows.start] : offsets[rows.stop]]])
+        for rows in slices(n_words, _WORDS_PER_PACK)
+    ]
+    return pa.record_batch(
+        {
+            "block": [(number << 24 | batch["task"][0].as_py()) << 26],
+            "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+            "positions": [positions],
+            "words": [_pack(lengths, letters)],
+        }
+    )
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
@@ -182,12 +203,12 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _unfold(block: pa.Table, answers: pa.Table) -> pa.Table:
     """Put the ids of each slot at all positions that hold it."""
-    n_words, positions = _unpack(block["positions"][0])
     steps, lengths, ids = zip(*map(_unpack, answers["answer"]))
     found = pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
     by_slot = found.take(np.argsort(np.concatenate([np.cumsum(own) for own in steps])))
-    doc_ids = block["doc_ids"][0].values
-    return pa.Table.from_batches(
-        pa.record_batch({"doc_id": doc_ids[rows], "ids": ids})
-        for rows, ids in spell_out(by_slot, positions, n_words)
-    )
+    spelled = [
+        ids
+        for n_words, positions in map(_unpack, block["positions"][0].values)
+        for ids in spell_out(by_slot, positions, n_words)
+    ]
+    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": pa.chunked_array(spelled)})

@@ -44,13 +44,13 @@ def encode_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
 
 def spell_out(
     word_ids: pa.ListArray, words: np.ndarray, n_words: np.ndarray
-) -> Iterator[tuple[slice, pa.ListArray]]:
+) -> Iterator[pa.ListArray]:
     """The ids of some texts at a time. ``words`` has the row of ``word_ids`` at each position."""
     offsets = offsets_of(n_words)
     for texts in slices(n_words, _WORDS_PER_SLICE):
         bounds = offsets[texts.start : texts.stop + 1]
         taken = word_ids.take(words[bounds[0] : bounds[-1]])
-        yield texts, pa.ListArray.from_arrays(taken.offsets.take(bounds - bounds[0]), taken.values)
+        yield pa.ListArray.from_arrays(taken.offsets.take(bounds - bounds[0]), taken.values)
 
 
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
@@ -62,4 +62,4 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray
     n_words, words = split.value_lengths().to_numpy(), split.flatten().dictionary_encode()
     del split
     word_ids = encode_each(tokenizer, words.dictionary)
-    yield from (ids for _, ids in spell_out(word_ids, words.indices.to_numpy(), n_words))
+    yield from spell_out(word_ids, words.indices.to_numpy(), n_words)
