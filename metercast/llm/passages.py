@@ -116,22 +116,23 @@ def _without_words(text: bytes, spans: list[dict]) -> bytes:
 
 
 def _repeated_seeds(texts: DataFrame, min_words: int, bucket_size: int) -> DataFrame:
-    """For each id, its seeds that another id has too, and over how many tasks each is spread."""
+    """Each text's seeds that another id has too, and over how many tasks each is spread."""
 
     def sample(batches):
         for batch in text_slices(batches):
             words = Words(batch["text"])
             anchors = find_anchors(words, words.hashes(), min_words)
-            ids = batch["id_key"].take(anchors.text)
-            yield pa.record_batch({"seed": anchors.seed, "id_key": ids})
+            keys = {name: batch[name].take(anchors.text) for name in TEXT_KEY}
+            yield pa.record_batch(keys | {"seed": anchors.seed})
 
-    seeds = settle(texts.drop("text_key").mapInArrow(sample, "seed long, id_key long"))
+    seeds = settle(texts.mapInArrow(sample, "id_key long, text_key long, seed long"))
     totals = seeds.groupBy("seed").agg(
         F.ceil(F.count("*") / bucket_size).alias("n_parts"),
         (F.min("id_key") < F.max("id_key")).alias("repeated"),
     )
     repeated = look_up(seeds, totals.where("repeated").drop("repeated"), ["seed"])
-    return repeated.groupBy("id_key").agg(F.collect_set(F.struct("seed", "n_parts")).alias("seeds"))
+    listed = F.collect_set(F.struct("seed", "n_parts")).alias("seeds")
+    return repeated.groupBy(*TEXT_KEY).agg(listed)
 
 
 def _suffixes(texts: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
@@ -156,7 +157,7 @@ def _suffixes(texts: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
                 }
             )
 
-    involved = texts.join(join_side(seeds, F.size("seeds")), "id_key")
+    involved = texts.join(join_side(seeds, F.size("seeds")), list(TEXT_KEY))
     return involved.mapInArrow(sample, _SUFFIXES)
 
 

@@ -60,7 +60,7 @@ def rows():
 
 
 @pytest.mark.parametrize(("min_words", "bucket_size"), [(50, 4096), (50, 4), (7, 50)])
-def test_removal_equals_brute_force_also_when_seeds_are_crowded(spark, rows, min_words, bucket_size):
+def test_removal_equals_brute_force_also_for_crowded_seeds(spark, rows, min_words, bucket_size):
     docs = with_clashes(frame(spark, rows), "removed", "spans", "row", "id_key")
     found = passages.remove_repeats(docs, min_words, bucket_size)
     columns = tuples(found, "doc_id", "text", "n_repeated_words", "n_removed_words", "spans")
