@@ -10,6 +10,8 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metercast.llm.tables import settle
+
 # The alphabet of each encoding. A token is taken to be in the first that has all its characters.
 ENCODINGS = {
     "hex": digits + "abcdef",
@@ -134,7 +136,7 @@ def rejection_limits(tested: DataFrame, rate: float) -> DataFrame:
 
 
 def keep_random(tokens: DataFrame, rate: float) -> DataFrame:
-    """The rows whose ``token`` the battery doesn't dismiss. ``tokens`` is read twice."""
-    tested = with_p_values(tokens)
+    """The rows whose ``token`` the battery doesn't dismiss."""
+    tested = settle(with_p_values(tokens))
     judged = tested.join(F.broadcast(rejection_limits(tested, rate)), list(STRATUM), "left")
     return judged.where("p_value > coalesce(limit, 0)").select(*tokens.columns)
