@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from metercast.llm.arrays import run_starts, text_slices
 from metercast.llm.spans import TEXT_KEY, attach_spans, merge_spans, restore_rows, text_key
 from metercast.llm.suffixes import Anchors, contexts, extend_matches, find_anchors
-from metercast.llm.tables import join_side, settle
+from metercast.llm.tables import settle
 from metercast.llm.words import Words
 from metercast.operators.arrow_output import arrow_schema, to_table
 from metercast.operators.joins import look_up
@@ -157,7 +157,8 @@ def _suffixes(texts: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
                 }
             )
 
-    involved = texts.join(join_side(seeds, F.size("seeds")), list(TEXT_KEY))
+    # Even a small corpus has too many repeated seeds to broadcast.
+    involved = texts.join(settle(seeds).hint("merge"), list(TEXT_KEY))
     return involved.mapInArrow(sample, _SUFFIXES)
 
 
