@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, decoders
 
 from metercast.llm.arrays import from_binary, offsets_of, pooled, run_starts, slices, to_binary
-from metercast.llm.tokenizer import drops_white_space, encode_each, spell_out
+from metercast.llm.tokenizer import drops_white_space, encode_each, spaces_lead_words, spell_out
 from metercast.session import spread
 
 # Latin-1 letters, which stay letters under normalisation, so a stop after one starts a new word.
@@ -138,7 +138,8 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def _check_supported(tokenizer: Tokenizer) -> None:
     by_words = tokenizer.decoder is None and drops_white_space(tokenizer)
-    if not by_words and not isinstance(tokenizer.decoder, decoders.ByteLevel):
+    by_bytes = isinstance(tokenizer.decoder, decoders.ByteLevel) and spaces_lead_words(tokenizer)
+    if not by_words and not by_bytes:
         raise ValueError("the tokenizer must be byte-level, or drop spaces and have no decoder")
 
 

@@ -4,20 +4,21 @@ The turns that both begin with are the prompt, which is rendered and tokenized o
 on each side is a completion, whose mask marks the tokens to train on: those of the assistant.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from metercast.llm.arrays import offsets_of, ranges
+from metercast.llm.arrays import offsets_of, ranges, run_sums, slices
 from metercast.llm.tables import join_side
-from metercast.llm.tokenizer import encode_each
+from metercast.llm.tokenizer import encode_texts
 
 _SIDES = ("chosen", "rejected")
+_BYTES_AT_ONCE = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -120,11 +121,15 @@ def _tokenizing(tokenizer: Tokenizer, template: ChatTemplate):
     start, end = ([tokenizer.token_to_id(marker)] for marker in (template.start, template.end))
     newline = tokenizer.encode("\n", add_special_tokens=False).ids
 
+    def encode(strings: pa.Array) -> pa.ListArray:
+        parts = list(encode_texts(tokenizer, strings))
+        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+
     def tokenize(roles: pa.Array, texts: pa.Array) -> pa.Array:
         turn_offsets, roles = offsets_of(roles.value_lengths().to_numpy()), roles.flatten()
         fixed = pa.array([start, newline, end], pa.list_(pa.int32()))
         opening, line_break, closing = (fixed.take(np.full(len(roles), n)) for n in range(3))
-        role_ids, text_ids = encode_each(tokenizer, roles), encode_each(tokenizer, texts.flatten())
+        role_ids, text_ids = encode(roles), encode(texts.flatten())
         segments = [opening, role_ids, line_break, text_ids, closing, line_break]
         lengths = np.column_stack([own.value_lengths().to_numpy() for own in segments])
         offsets = offsets_of(lengths.ravel())
@@ -142,10 +147,8 @@ def _tokenizing(tokenizer: Tokenizer, template: ChatTemplate):
     def tokenize_batch(roles: pa.Array, texts: pa.Array) -> pa.Array:
         # This setting is lost when the tokenizer is sent to a task.
         tokenizer.encode_special_tokens = True
-        return pa.concat_arrays([tokenize(roles[rows], texts[rows]) for rows in _steps(len(roles))])
+        n_bytes, n_turns = pc.binary_length(texts.flatten()), texts.value_lengths()
+        steps = slices(run_sums(n_bytes.to_numpy(), offsets_of(n_turns.to_numpy())), _BYTES_AT_ONCE)
+        return pa.concat_arrays([tokenize(roles[rows], texts[rows]) for rows in steps])
 
     return tokenize_batch
-
-
-def _steps(n_rows: int, step: int = 512) -> Iterator[slice]:
-    return (slice(start, start + step) for start in range(0, n_rows, step))

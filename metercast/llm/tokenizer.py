@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from metercast.llm.arrays import offsets_of, slices
+from metercast.llm.arrays import from_binary, offsets_of, slices, to_binary
 
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
@@ -31,6 +32,23 @@ def drops_white_space(tokenizer: Tokenizer) -> bool:
     return not tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
 
 
+def spaces_lead_words(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer splits in the usual byte-level way, with a space before its word."""
+    splitter = tokenizer.pre_tokenizer
+    return isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+
+
+def _split_before_spaces(texts: pa.Array) -> pa.ListArray:
+    """Cut where a space follows a visible ASCII character. No byte is copied or lost."""
+    data, lengths = from_binary(texts, np.uint8)
+    offsets, is_cut = offsets_of(lengths), np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = to_binary(data, np.diff(cuts)).view(pa.string())
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), words)
+
+
 def encode_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
     """The ids of each string, as if it were encoded alone. None may be null."""
     ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
@@ -55,10 +73,13 @@ def spell_out(
 
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
     """The ids of some texts at a time; none for null. If possible, a word is encoded only once."""
-    if not drops_white_space(tokenizer):
+    if drops_white_space(tokenizer):
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+    elif spaces_lead_words(tokenizer):
+        split = _split_before_spaces(texts.fill_null(""))
+    else:
         yield encode_each(tokenizer, texts.fill_null(""))
         return
-    split = pc.ascii_split_whitespace(texts.fill_null(""))
     n_words, words = split.value_lengths().to_numpy(), split.flatten().dictionary_encode()
     del split
     word_ids = encode_each(tokenizer, words.dictionary)

@@ -3,12 +3,14 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from metercast.llm import bpe
 from metercast.llm.queries import token_digests
 from metercast.llm.tables import read_table
-from tests.llm.corpus import frame, in_order, odd_rows, prose, tuples, with_clashes
+from metercast.llm.tokenizer import encode_texts
+from tests.llm.corpus import ODD_TEXTS, frame, in_order, odd_rows, prose, tuples, with_clashes
 
 
 def jumbles(n_texts):
@@ -35,6 +37,13 @@ def test_ids_and_decoded_texts_equal_the_tokenizer(request, spark, name):
         assert [row[-1] for row in expected] == [text or "" for _, text in rows]
 
 
+@pytest.mark.parametrize("name", ["word_bpe", "byte_bpe"])
+def test_encoding_distinct_words_within_a_task_equals_the_tokenizer(request, name):
+    tokenizer, texts = request.getfixturevalue(name), [*ODD_TEXTS, *jumbles(2000)]
+    got = [ids for some in encode_texts(tokenizer, pa.array(texts)) for ids in some.to_pylist()]
+    assert got == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_decoding_skips_what_the_vocabulary_lacks(spark, word_bpe):
     rows = [(1, None), (2, []), (3, [None, 0, -1, 10**6, 1]), (4, [10**6])]
     decoded = bpe.decode(frame(spark, rows, "doc_id long, ids array<int>"), word_bpe)
