@@ -79,12 +79,19 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _examples(docs: DataFrame, max_rows: int, max_per_language: int) -> pa.Table:
     """The bags of a sample in which rare languages are as frequent as they can be."""
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
-    draws = labelled.select("lang", F.xxhash64("doc_id", "lang").alias("draw")).distinct()
+    labelled = labelled.withColumn("draw", F.xxhash64("doc_id", "lang"))
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_rows)
+    # Thinning first leaves a few thousand rows of a language to be ranked, however common it is.
+    draws = (
+        labelled.join(F.broadcast(sizes), "lang")
+        .where(F.pmod("draw", "count") < 2 * max_per_language)
+        .select("lang", "draw")
+        .distinct()
+    )
     ranked = head(draws, ["lang"], ["draw"], max_per_language, "rank")
     chosen = ranked.orderBy("rank", "draw").limit(max_rows).select("draw")
     texts = (
-        labelled.withColumn("draw", F.xxhash64("doc_id", "lang"))
-        .join(F.broadcast(chosen), "draw")
+        labelled.join(F.broadcast(chosen), "draw")
         .where(F.col("text").rlike(r"\p{L}"))
         .groupBy("draw", "lang")
         .agg(F.min("text").alias("text"))
