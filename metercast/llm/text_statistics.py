@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metercast.llm.arrays import owners, run_starts, run_sums, with_text_columns
+from metercast.llm.tables import settle
 from metercast.llm.words import Words, tag_by_text, untag, window_hashes
 
 # The bytes that are counted, by the name of the count.
@@ -105,14 +106,15 @@ def labelled_sample(
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, a document with
     several gets their mean, and repeated rows count once.
     """
-    chosen = (
+    usable = settle(
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
     )
+    draw = F.xxhash64("doc_id")
+    thinned = usable.where(F.pmod(draw, max(usable.count(), 1)) < 2 * max_rows)
+    chosen = thinned.orderBy(draw).limit(max_rows)
     described = with_text_columns(
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"),
         "features array<double>",
