@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from metercast.functions import clock, errors
 from metercast.functions.numbers import bit, finite
 from metercast.operators.accuracy import is_pair, timeline
-from metercast.operators.joins import Ranges
+from metercast.operators.joins import Ranges, look_up
 from metercast.operators.ordering import tail
 from metercast.operators.readings import clean, identified
 from metercast.session import materialize
@@ -175,15 +175,26 @@ def decide_by_time(
     return _verdict(facts, "n_pairs", rule)
 
 
+def _origins(log: DataFrame) -> DataFrame:
+    origins = log.select("property_id", "origin").dropna().distinct()
+    return origins.withColumn("hour", clock.hour_number("origin"))
+
+
 def _events(readings: DataFrame, log: DataFrame) -> DataFrame:
     """Each property's actuals and forecast ends from its ``first_cursor`` to its last actual."""
-    ends = log.select("property_id", "origin", clock.add_hours("origin", HORIZON).alias("ds"))
+    ends = (
+        _origins(log)
+        .groupBy("property_id", "hour")
+        .agg(F.min("origin").alias("origin"), F.count("*").alias("n_origins"))
+        .withColumn("ds", clock.add_hours("origin", HORIZON))
+        .drop("hour")
+    )
     starts = log.groupBy("property_id").agg(F.min("origin").alias("origin"))
     events = (
         timeline(Ranges(starts, "origin").prune(readings, "reading_time"), log)
         .where(F.col("y").isNotNull())
         .select("property_id", "ds", "y", "yhat")
-        .unionByName(ends.distinct(), allowMissingColumns=True)
+        .unionByName(ends, allowMissingColumns=True)
     )
     per_property = Window.partitionBy("property_id")
     first_cursor = F.min(clock.add_hours("origin", 1)).over(per_property)
@@ -199,6 +210,9 @@ def forecast_outcomes(readings: DataFrame, log: DataFrame, window: int = HORIZON
     That is ``mae`` and ``mape`` over the last ``window`` pairs up to its ``until_time``, and the
     running ``pairs`` and ``actuals`` since the property's ``first_cursor``, an hour after its first
     origin. Counts since any later cursor are differences of these.
+
+    Origins within one hour see the same pairs, so the first stands for all ``n_origins`` of them.
+    However much a property logs, it thus has at most one row per hour.
     """
     per_property = Window.partitionBy("property_id")
     so_far = per_property.orderBy("ds").rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -206,21 +220,23 @@ def forecast_outcomes(readings: DataFrame, log: DataFrame, window: int = HORIZON
     counts = {"actuals": F.count("y").over(so_far), "pairs": errors.pair_count().over(so_far)}
     gauges = {"mae": errors.mae().over(latest_pairs), "mape": errors.mape().over(latest_pairs)}
     ends_forecast = F.col("origin").isNotNull()
+    n_measured = F.expr("IF(ds < last_actual, n_origins, 1) AS n_origins")
     return (
         _events(readings, log)
         .withColumns(counts)
         .where(is_pair() | ends_forecast)
         .withColumns(gauges | {"until_time": F.col("ds")})
         .where(ends_forecast)
-        .select("property_id", "origin", "until_time", "first_cursor", *counts, *gauges)
+        .select("property_id", "origin", "until_time", "first_cursor", n_measured, *counts, *gauges)
     )
 
 
 def _in_order(outcomes: DataFrame) -> DataFrame:
-    """One row per property with its ``outcomes`` by origin: a few numbers per forecast made."""
-    outcome = F.struct("origin", "until_time", "pairs", "actuals", "mae", "mape")
+    """One row per property with its ``outcomes`` by origin: a few numbers per hour."""
+    outcome = F.struct("origin", "until_time", "n_origins", "pairs", "actuals", "mae", "mape")
     return outcomes.groupBy("property_id", "first_cursor").agg(
-        F.sort_array(F.collect_list(outcome)).alias("outcomes")
+        F.sort_array(F.collect_list(outcome)).alias("outcomes"),
+        F.sum("n_origins").alias("n_origins"),
     )
 
 
@@ -243,9 +259,11 @@ def _walk(rule: RetrainRule) -> Column:
             & rule.covered(n_pairs, outcome.actuals - cursor.actuals)
             & rule.breached(outcome.mae, outcome.mape)
         )
-        n_judged = cursor.n_judged + judged.cast("long")
+        # A firing leaves no pairs for the other origins of its hour.
         fired = F.array_append(cursor.fired, outcome.place)
-        return F.when(fires, state(outcome.pairs, outcome.actuals, n_judged, fired)).otherwise(
+        moved = state(outcome.pairs, outcome.actuals, cursor.n_judged + 1, fired)
+        n_judged = cursor.n_judged + judged.cast("long") * outcome.n_origins
+        return F.when(fires, moved).otherwise(
             state(cursor.pairs, cursor.actuals, n_judged, cursor.fired)
         )
 
@@ -255,8 +273,32 @@ def _walk(rule: RetrainRule) -> Column:
     return F.aggregate(placed, start, step)
 
 
-def replay(outcomes: DataFrame, rule: RetrainRule = DEFAULT_RULE) -> DataFrame:
-    """Judge :func:`forecast_outcomes` in turn, moving the cursor and counting the retrains."""
+def replay(readings: DataFrame, log: DataFrame, rule: RetrainRule = DEFAULT_RULE) -> DataFrame:
+    """Judge every measured origin in turn, moving the cursor and counting the retrains."""
+    firsts = _replay_hours(forecast_outcomes(readings, log, rule.window), rule).select(
+        "property_id", clock.hour_number("origin").alias("hour"), F.struct("*").alias("first")
+    )
+    first, is_first = F.col("first"), F.col("origin") == F.col("first.origin")
+    after_firing = first["fired"] & ~is_first
+    cursor_time = F.when(after_firing, first["until_time"]).otherwise(first["cursor_time"])
+    return (
+        look_up(_origins(log), firsts, ["property_id", "hour"])
+        .where(is_first | (first["n_origins"] > 1))
+        .select(
+            "property_id",
+            "origin",
+            cursor_time.alias("cursor_time"),
+            clock.add_hours("origin", HORIZON).alias("until_time"),
+            F.when(after_firing, 0).otherwise(first["n_pairs"]).alias("n_pairs"),
+            *(F.when(~after_firing, first[name]).alias(name) for name in ("mae", "mape")),
+            (first["fired"] & is_first).alias("fired"),
+            "first.retrains",
+        )
+    )
+
+
+def _replay_hours(outcomes: DataFrame, rule: RetrainRule) -> DataFrame:
+    """The verdict on the first origin of each hour, which is the only one that can fire."""
     by_origin = Window.partitionBy("property_id").orderBy("origin")
     earlier = by_origin.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -281,6 +323,7 @@ def replay(outcomes: DataFrame, rule: RetrainRule = DEFAULT_RULE) -> DataFrame:
             F.when(n_pairs >= rule.window, F.col("mape")).alias("mape"),
             "fired",
             F.count_if("fired").over(by_origin).alias("retrains"),
+            "n_origins",
         )
     )
 
@@ -302,11 +345,11 @@ def sweep_limits(
     n_fired = F.size("walk.fired").cast("long")
     totals = (
         _in_order(outcomes)
-        .select("outcomes", grid)
+        .select("outcomes", "n_origins", grid)
         .withColumn("walk", _walk(RetrainRule(F.col("max_mae"), F.col("max_mape"))))
         .groupBy(*limits)
         .agg(
-            F.sum(F.size("outcomes")).alias("n_origins"),
+            F.sum("n_origins").alias("n_origins"),
             F.sum("walk.n_judged").alias("n_judged"),
             F.sum(n_fired).alias("n_fired"),
             F.count_if(n_fired > 0).alias("n_properties"),

@@ -97,8 +97,7 @@ def retrain_history(
     spark: SparkSession, data_dir: str, rule: RetrainRule = DEFAULT_RULE
 ) -> DataFrame:
     """Replay the retraining rule over every logged forecast, with its cursor and retrain count."""
-    outcomes = monitor.forecast_outcomes(*_readings_and_log(spark, data_dir), rule.window)
-    return monitor.replay(outcomes, rule)
+    return monitor.replay(*_readings_and_log(spark, data_dir), rule)
 
 
 def retrain_limit_sweep(
