@@ -9,6 +9,7 @@ from metercast.functions import clock
 from metercast.functions.model import waves
 from metercast.operators.days import adjacent_days, hours_from, known_hours
 from metercast.operators.grid import add_missing_steps
+from metercast.session import spread
 from metercast.settings import (
     HOLIDAY_COUNTRY,
     HORIZON,
@@ -21,20 +22,23 @@ from metercast.settings import (
 
 
 def lag_samples(days: DataFrame) -> DataFrame:
-    """One sample per hourly origin: the 24 ``lags`` up to it and the 24 ``targets`` after it."""
+    """One sample per hourly origin: the 24 ``lags`` up to it and the 24 ``targets`` after it.
+
+    Only a property's packed days meet in one task. They are dealt out before they become samples.
+    """
     per_property = Window.partitionBy("property_id")
     slot = F.col("slot")
     hour = F.col("day") * 24 + slot
     sample = hours_from("three_days", slot + 24 - (N_LAGS - 1), N_LAGS + HORIZON)
+    framed = add_missing_steps(days, ["property_id"], "day", ["y"]).select(
+        "property_id",
+        "day",
+        adjacent_days("y", ["property_id"], -1, 1).alias("three_days"),
+        F.min(F.array_min(known_hours("y"))).over(per_property).alias("first_hour"),
+        F.max(F.array_max(known_hours("y"))).over(per_property).alias("last_hour"),
+    )
     return (
-        add_missing_steps(days, ["property_id"], "day", ["y"])
-        .select(
-            "property_id",
-            "day",
-            adjacent_days("y", ["property_id"], -1, 1).alias("three_days"),
-            F.min(F.array_min(known_hours("y"))).over(per_property).alias("first_hour"),
-            F.max(F.array_max(known_hours("y"))).over(per_property).alias("last_hour"),
-        )
+        spread(framed, ["property_id", "day"])
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .where(hour.between(F.col("first_hour") + (N_LAGS - 1), F.col("last_hour") - HORIZON))
         .select(

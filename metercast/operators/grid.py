@@ -82,8 +82,13 @@ def impute(
 
     Gaps of up to ``max_linear`` hours are interpolated. In gaps of up to ``max_rolling`` hours,
     each hour takes the mean of the known values within half that distance. The rest stay null.
+
+    Nothing further away than the longest gap that is filled can matter, so a series is handled in
+    blocks that overlap by that much.
     """
-    per_key = Window.partitionBy(*keys)
+    reach, hour = max(max_linear, max_rolling), F.col("_hour")
+    blocks = F.sequence(*(floor_div(hour + shift, _STEPS_PER_CHUNK) for shift in (-reach, reach)))
+    per_key = Window.partitionBy(*keys, "_block")
     running = (Window.unboundedPreceding, Window.currentRow)
     # A frame that runs to the end of the partition costs quadratic time; a reversed sort doesn't.
     directions = {
@@ -101,10 +106,12 @@ def impute(
     sources = {f"{name}_source": _source(name, max_linear, max_rolling) for name in columns}
     return (
         grid.withColumn("_hour", clock.hour_number("ds"))
+        .withColumn("_block", F.explode(blocks))
         .withColumns(context)
+        .where(F.col("_block") == floor_div(hour, _STEPS_PER_CHUNK))
         .withColumns(sources)
         .withColumns({name: _imputed(name) for name in columns})
-        .drop("_hour", *context)
+        .drop("_hour", "_block", *context)
     )
 
 
