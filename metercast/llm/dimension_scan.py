@@ -1,6 +1,7 @@
 """Comparing queries with one block of rotated vectors, a few dimensions at a time."""
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 
@@ -11,6 +12,10 @@ _PAIRS_AT_ONCE = 1 << 17
 _DISTANCE_BITS = 16
 # Radii are widened by this factor, so that rounding never abandons a tie.
 _SLACK = 1 + 1e-4
+# While more than this share of the pairs is left, a matrix product is cheaper than picking them.
+_DENSE_SHARE = 1 / 16
+# More than the rounding error of a product, as a share of the squared norms.
+_PRODUCT_ERROR = 1e-14
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -18,6 +23,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1)
 
 
+@cache
 def critical_shares(n_blocks: int, significance: float) -> np.ndarray:
     """The share of a squared distance that its first blocks exceed only with that probability.
 
@@ -55,7 +61,7 @@ def scan_block(
             queries[:, start : start + step],
             radii[start : start + step],
         )
-        partial = _squared_norms(asked[0][:, None] - columns[0])
+        partial, seen = _lower_bounds(asked[0], columns[0]), 1
         is_other = own_ids[:, None] != ids
         if len(ids) > k:
             # The k that start best are finished at once; the worst of them bounds the radius.
@@ -63,12 +69,18 @@ def scan_block(
             finished = _squared_norms(asked[:, :, None] - columns[:, best]).sum(axis=0)
             radius = np.minimum(radius, finished.max(axis=1))
         limits = shares[:, None] * radius * _SLACK
-        query, row = np.nonzero(is_other & (partial <= limits[0][:, None]))
-        squared = partial[query, row]
-        for own, others, limit in zip(asked[1:], columns[1:], limits[1:]):
-            squared += _squared_norms(own.take(query, axis=0) - others.take(row, axis=0))
-            alive = squared <= limit[query]
-            query, row, squared = query[alive], row[alive], squared[alive]
+        alive = is_other & (partial <= limits[0][:, None])
+        while seen < len(columns) and np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
+            partial += _lower_bounds(asked[seen], columns[seen])
+            alive &= partial <= limits[seen][:, None]
+            seen += 1
+        query, row = np.nonzero(alive)
+        partial = partial[query, row]
+        for own, others, limit in zip(asked[seen:], columns[seen:], limits[seen:]):
+            partial += _squared_norms(own.take(query, axis=0) - others.take(row, axis=0))
+            alive = partial <= limit[query]
+            query, row, partial = query[alive], row[alive], partial[alive]
+        squared = sum(_squared_norms(own[query] - other[row]) for own, other in zip(asked, columns))
         mantissa, exponent = np.frexp(squared)
         squared = np.ldexp(np.ldexp(mantissa, _DISTANCE_BITS).round(), exponent - _DISTANCE_BITS)
         order = np.lexsort((ids[row], squared, query))
@@ -77,5 +89,12 @@ def scan_block(
             yield own_ids[query[kept]], ids[row[kept]], squared[kept]
 
 
+def _lower_bounds(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All squared distances from one matrix product, whose rounding only ever understates them."""
+    shrunk = [_squared_norms(side) * (1 - _PRODUCT_ERROR) for side in (left, right)]
+    rows = np.column_stack([-2 * left, shrunk[0], np.ones(len(left))])
+    return rows @ np.column_stack([right, np.ones(len(right)), shrunk[1]]).T
+
+
 def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("...d,...d->...", vectors, vectors)

@@ -75,6 +75,13 @@ def test_a_candidate_is_abandoned_on_its_first_dimensions():
     assert ids.tolist() == [1]
 
 
+def test_copies_far_from_the_origin_survive_a_radius_of_zero():
+    columns = np.random.default_rng(0).normal(1e6, 1, size=(4, 1, 16)).repeat(30, axis=1)
+    query = np.array([0]), columns[:, :1], np.array([0.0])
+    ((_, ids, squared),) = scan_block(*query, np.arange(30), columns, k=10, significance=0.01)
+    assert ids.tolist() == list(range(1, 11)) and not squared.any()
+
+
 def test_unusable_vectors_take_no_part_and_repeats_count_once(spark):
     usable = [(0, [1.0, 0]), (0, [1.0, 0]), (1, [1.0, 2]), (2, [1.0, -2]), (2, [1.0, -2])]
     broken = [None, [], [0.0, 0], [1.0, None], [np.nan, 1], [-np.inf, 1], [1.0, 0, 0]]
