@@ -108,6 +108,13 @@ class LinearModel:
         return cls(features, tuple(row.weight for row in rows.values()), intercept)
 
 
+def penalties(alpha: float, l1_ratio: float) -> tuple[float, float]:
+    """The factors of Σ|w| and of Σw²/2 in an elastic net's objective."""
+    if alpha < 0 or not 0 <= l1_ratio <= 1:
+        raise ValueError("alpha must not be negative, and l1_ratio must lie in [0, 1]")
+    return float(alpha * l1_ratio), float(alpha * (1 - l1_ratio))
+
+
 @dataclass(frozen=True)
 class Moments:
     """All that a linear fit needs to know about its training rows.
@@ -125,9 +132,7 @@ class Moments:
 
         This is coordinate descent with covariance updates (Friedman, Hastie and Tibshirani, 2010).
         """
-        if alpha < 0 or not 0 <= l1_ratio <= 1:
-            raise ValueError("alpha must not be negative, and l1_ratio must lie in [0, 1]")
-        l1, l2 = alpha * l1_ratio, alpha * (1 - l1_ratio)
+        l1, l2 = penalties(alpha, l1_ratio)
         gram, reach = self.covariance[:-1, :-1], self.covariance[:-1, -1]
         weights = np.zeros(len(self.features))
         for _ in range(_MAX_SWEEPS):

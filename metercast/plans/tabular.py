@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from metercast.operators import regression, scoring
+from metercast.operators import regression, scoring, table_fits
 from metercast.operators.drift import BASELINE_ROLE, CURRENT_ROLE, has_role
+from metercast.operators.joins import look_up
 from metercast.operators.runs import GATE_THRESHOLDS, passes_gate
-from metercast.session import concurrently, output_folder
+from metercast.operators.uploads import SEPARATORS
+from metercast.session import concurrently, materialize, output_folder
+from metercast.sources.files import read_as_uploads
 from metercast.sources.inputs import read_input, read_inputs
 from metercast.sources.literals import empty_frame, literal_frame
 from metercast.sources.schemas import LAB_FEATURES
 from metercast.sources.tables import Table
-from metercast.stores.regressions import RegressionStore
+from metercast.stores.regressions import RegressionStore, UploadRegressionStore
 
 LABEL = "quality"
+LAB_FOLDER = "lab"
 
 SCALERS_SCHEMA = "model_name string, centres array<double>, spreads array<double>"
 TUNING_SCHEMA = (
@@ -176,6 +180,60 @@ def _record_run(
         Table(spark, f"{folder}/live_scores").append(store.score(tested).select(*logged), run_name)
 
 
+def regression_from_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: str = LABEL,
+    alpha: float = 0.5,
+    l1_ratio: float = 0.5,
+) -> DataFrame:
+    """Train, test and register an elastic net for each table uploaded to the folder ``lab``.
+
+    All columns of a table's own header but ``target`` are features, unscaled. Lines that hold
+    anything but finite decimals are skipped, and a quarter of the others is held out. Returns each
+    line's prediction with its table's test errors. A table is passed over unless it has exactly one
+    target, a feature and two usable lines. Each run registers a new version, without any gate.
+    """
+    uploads = read_input(spark, data_dir, "csv_uploads").where(F.col("folder") == LAB_FOLDER)
+    return _regress_each(uploads, SEPARATORS, output_dir, target, alpha, l1_ratio)
+
+
+def regression_from_files(
+    spark: SparkSession,
+    location: str,
+    separator: str = ";",
+    output_dir: str | None = None,
+    target: str = LABEL,
+    alpha: float = 0.5,
+    l1_ratio: float = 0.5,
+) -> DataFrame:
+    """Train, test and register an elastic net for each headed file, as for an uploaded table."""
+    uploads = read_as_uploads(spark, location, LAB_FOLDER, separator)
+    return _regress_each(uploads, [separator], output_dir, target, alpha, l1_ratio)
+
+
+def _regress_each(
+    uploads: DataFrame,
+    separators: Sequence[str],
+    output_dir: str | None,
+    target: str,
+    alpha: float,
+    l1_ratio: float,
+) -> DataFrame:
+    spark = uploads.sparkSession
+    store = UploadRegressionStore(spark, output_folder(spark, output_dir, "upload-regression"))
+    headers = materialize(table_fits.layouts(uploads, target, separators))
+    lines = table_fits.with_exact_split(table_fits.numeric_lines(uploads, separators))
+    run_name = store.save(table_fits.fit(lines.where("split = 'train'"), headers, alpha, l1_ratio))
+    predicted = materialize(table_fits.predict(lines, store.models.read_write(run_name)))
+    errors = regression.evaluate(predicted.where("split = 'test'"), "actual", ["upload_id"])
+    fits = errors.withColumns({"alpha": F.lit(alpha), "l1_ratio": F.lit(l1_ratio)})
+    concurrently(spark, lambda: store.track(fits, run_name), lambda: store.register(run_name))
+    measured = ["upload_id", "line_no", F.col("actual").alias(target), "split", "prediction"]
+    return look_up(predicted, errors, ["upload_id"]).select(*measured, "rmse", "mae", "r2")
+
+
 def _scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, runs = read_inputs(spark, data_dir, "scoring_requests", "training_runs")
     return scoring.with_artifacts(requests, runs)

@@ -1,14 +1,21 @@
 """Tracked, registered and deployed regression models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from metercast.operators.ordering import tail
 from metercast.operators.regression import TERMS_SCHEMA, LinearModel
 from metercast.operators.runs import as_name_value
+from metercast.operators.table_fits import FIT_COLUMNS
 from metercast.sources.literals import literal_frame
 from metercast.sources.tables import Table
 
 TRACKED = ("alpha", "l1_ratio", "rmse", "mae", "r2")
 VERSIONS_SCHEMA = "model_version int, run_name string, model_uri string"
+UPLOAD_MODELS_SCHEMA = (
+    f"{FIT_COLUMNS}, target string, target_at int, feature_names array<string>, run_name string"
+)
+UPLOAD_VERSIONS_SCHEMA = f"upload_id bigint, {VERSIONS_SCHEMA}, feature_names array<string>"
 
 
 class RegressionStore:
@@ -47,3 +54,38 @@ class RegressionStore:
     def score(self, unscaled: DataFrame) -> DataFrame:
         """Add the live model's ``prediction``, from its stored scaler and weights."""
         return unscaled.withColumn("prediction", LinearModel.from_frame(self.live.read()).predict())
+
+
+class UploadRegressionStore:
+    """The ``models`` of uploaded tables, their ``metrics``, and each upload's ``versions``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.models = Table(spark, f"{folder}/upload_models", UPLOAD_MODELS_SCHEMA)
+        self.versions = Table(spark, f"{folder}/upload_model_versions", UPLOAD_VERSIONS_SCHEMA)
+        self.metrics = Table(spark, f"{folder}/upload_model_metrics")
+
+    def save(self, models: DataFrame) -> str:
+        """Save one model per upload and return the name of their run."""
+        run_name = f"fit-{len(self.models.tokens()) + 1}"
+        self.models.append(models.withColumn("run_name", F.lit(run_name)), run_name)
+        return run_name
+
+    def track(self, fits: DataFrame, run_name: str) -> None:
+        """Log the parameters and errors of each upload's fit as name and value rows."""
+        named, names = fits.withColumn("run_name", F.lit(run_name)), dict(zip(TRACKED, TRACKED))
+        self.metrics.append(as_name_value(named, ["upload_id", "run_name"], names), run_name)
+
+    def register(self, run_name: str) -> None:
+        """Give each model of a run the next version of its upload."""
+        taken = self.versions.read().groupBy("upload_id").agg(F.max("model_version").alias("taken"))
+        entry = {
+            "model_version": F.coalesce("taken", F.lit(0)) + 1,
+            "model_uri": F.concat(F.lit(f"{self.models.path}#{run_name}/"), "upload_id"),
+        }
+        saved = self.models.read_write(run_name).join(taken, "upload_id", "left")
+        self.versions.append(saved.withColumns(entry), run_name)
+
+    def latest(self) -> DataFrame:
+        """Each upload's model of the highest version."""
+        newest = tail(self.versions.read(), ["upload_id"], ["model_version"], 1)
+        return self.models.read().join(newest, ["upload_id", "run_name"], "left_semi")
