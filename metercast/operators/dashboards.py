@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions.clock import floor_time
@@ -95,6 +95,25 @@ def forecast_health(samples: DataFrame, rule: RetrainRule = DEFAULT_RULE) -> Dat
     )
 
 
+def gauge_levels(decisions: DataFrame, before: DataFrame) -> DataFrame:
+    """Each property's last decision of every ``judged_at``, with the errors that then stand.
+
+    A decision without errors keeps the earlier ones: those of ``before``, which has the property's
+    last row of an earlier call, or else 0.
+    """
+    turns = Window.partitionBy("property_id").orderBy("is_new", "origin")
+    held = {name: F.last(name, ignorenulls=True).over(turns) for name in ("mae", "mape")}
+    is_last = ~F.lead("judged_at").over(turns).eqNullSafe(F.col("judged_at"))
+    return (
+        decisions.select(*before.columns, F.lit(True).alias("is_new"))
+        .union(before.withColumn("is_new", F.lit(False)))
+        .withColumns(held | {"is_last": is_last})
+        .where("is_new AND is_last")
+        .select(*before.columns)
+        .fillna(0, list(held))
+    )
+
+
 def monitor_samples(verdicts: DataFrame, time: str) -> DataFrame:
     """Each property's ``mae``, ``mape`` and ``n_retrains`` at a time, as ``metric_samples``."""
     metrics = {MODEL_MAE: "mae", MODEL_MAPE: "mape", RETRAINS: "n_retrains"}
@@ -105,7 +124,7 @@ def monitor_samples(verdicts: DataFrame, time: str) -> DataFrame:
         .select(
             time,
             "metric_name",
-            F.create_map(F.lit("instance"), F.concat(F.lit("property-"), "property_id")),
+            F.create_map(F.lit("instance"), F.col("property_id").cast("string")),
             "sample_value",
             time,
         )

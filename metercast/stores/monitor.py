@@ -13,6 +13,7 @@ from metercast.session import concurrently
 from metercast.settings import RetrainRule
 from metercast.sources.schemas import SCHEMAS
 from metercast.sources.tables import Table
+from metercast.stores.gauges import GaugeStore
 
 DECISIONS_SCHEMA = (
     "property_id bigint, cursor_time timestamp_ntz, until_time timestamp_ntz, n_actuals bigint, "
@@ -25,8 +26,8 @@ GAUGES_SCHEMA = "property_id bigint, model_mae double, model_mape double, retrai
 class MonitorStore:
     """Each pass's ``decisions``, and from them retraining ``requests``, ``gauges`` and ``cursors``.
 
-    The cursor log continues the ``inherited`` lines, which stay where they are. ``samples`` has the
-    gauges over time, also those of the streaming monitors, in the form of ``metric_samples``.
+    The cursor log continues the ``inherited`` lines, which stay where they are. ``published`` has
+    the gauges over time, also those of the streaming monitor and the loop.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inherited: DataFrame):
@@ -35,7 +36,7 @@ class MonitorStore:
         self.requests = Table(spark, f"{folder}/retrain_requests", REQUESTS_SCHEMA)
         self.gauges = Table(spark, f"{folder}/monitor_gauges", GAUGES_SCHEMA, ["property_id"])
         self.cursors = Table(spark, f"{folder}/monitor_cursors", SCHEMAS["monitor_cursors"])
-        self.samples = Table(spark, f"{folder}/metric_samples", SCHEMAS["metric_samples"])
+        self.published = GaugeStore(spark, folder)
 
     def next_token(self) -> str:
         """The token of the next pass, or of the last one if that wasn't committed."""
@@ -72,7 +73,7 @@ class MonitorStore:
         concurrently(
             gauges.sparkSession,
             lambda: self.gauges.append(gauges.withColumnsRenamed(names), token),
-            lambda: self.samples.append(monitor_samples(gauges, "until_time"), token),
+            lambda: self.published.samples.append(monitor_samples(gauges, "until_time"), token),
         )
 
         last_lines = self.cursor_lines().groupBy("property_id").agg(F.max("seq").alias("last_seq"))

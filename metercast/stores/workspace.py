@@ -10,10 +10,11 @@ from metercast.operators.features import holiday_days
 from metercast.operators.ordering import number_all
 from metercast.operators.serving import ServingTables
 from metercast.operators.uploads import as_raw_readings
-from metercast.sources.inputs import read_input, read_or_empty
+from metercast.sources.inputs import read_input, read_or_empty, stream_input
 from metercast.sources.schemas import SCHEMAS
 from metercast.sources.tables import Table
 from metercast.stores.forecasts import ForecastStore
+from metercast.stores.gauges import GaugeStore
 from metercast.stores.models import ModelStore
 from metercast.stores.monitor import MonitorStore
 from metercast.stores.uploads import UploadStore
@@ -47,6 +48,9 @@ class Workspace:
         self.outlook_snapshot = Table(spark, f"{folder}/outlook_snapshot", SNAPSHOT_SCHEMA)
         self.forecasts = ForecastStore(spark, folder)
         self.uploads = UploadStore(spark, folder)
+        # The monitor that judges served forecasts only keeps its cursors and gauges apart.
+        self.served_monitor_folder = f"{folder}/served_monitor"
+        self.served_gauges = GaugeStore(spark, self.served_monitor_folder)
 
     @cached_property
     def models(self) -> ModelStore:
@@ -87,7 +91,14 @@ class Workspace:
 
     def metric_samples(self) -> DataFrame:
         """The scraped samples, which may be missing, and those that the monitors have published."""
-        return self._optional("metric_samples").unionByName(self.monitor.samples.read())
+        published = self.monitor.published.samples.read().union(self.served_gauges.samples.read())
+        return self._optional("metric_samples").unionByName(published)
+
+    def stream_metric_samples(self) -> DataFrame:
+        """Follow the :meth:`metric_samples` as a stream."""
+        scraped = stream_input(self.spark, self.data_dir, "metric_samples", optional=True)
+        published = self.monitor.published.samples.stream()
+        return scraped.unionByName(published).unionByName(self.served_gauges.samples.stream())
 
     def outlooks(self) -> DataFrame:
         """The issued outlooks and the snapshot; either may be missing."""
@@ -104,9 +115,9 @@ class Workspace:
         served = self.forecasts.log.read().withColumn("seq", F.col("seq") + last_seq)
         return inherited.unionByName(served.select(*inherited.columns))
 
-    def serving_tables(self) -> ServingTables:
-        """What forecasts would be made from right now."""
-        days = actual_days(self.readings())
+    def serving_tables(self, readings: DataFrame | None = None) -> ServingTables:
+        """What forecasts would be made from right now, by default with all :meth:`readings`."""
+        days = actual_days(self.readings() if readings is None else readings)
         return ServingTables(days, self.outlooks(), self.models.all_models(), self.holidays)
 
     def _optional(self, name: str) -> DataFrame:

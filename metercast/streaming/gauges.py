@@ -1,4 +1,7 @@
-"""Windows and alerts over the forecast monitors' own metrics. A late sample revises them."""
+"""Windows and alerts over the forecast monitors' own metrics. A late sample revises them.
+
+With an ``output_dir``, both jobs also follow what the monitors of that folder publish.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from metercast.session import concurrently, materialize, output_folder
 from metercast.settings import DEFAULT_RULE, RetrainRule
 from metercast.sources.inputs import stream_input
 from metercast.sources.tables import Table
+from metercast.stores.workspace import Workspace
 from metercast.streaming.batches import in_same_periods, start_batches
 
 WINDOW_MINUTES = 5
@@ -35,6 +39,12 @@ ALERTS_SCHEMA = (
 )
 
 
+def _samples(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    if output_dir is None:
+        return stream_input(spark, data_dir, "metric_samples")
+    return Workspace(spark, data_dir, output_dir).stream_metric_samples()
+
+
 def _distinct_points(samples: DataFrame) -> DataFrame:
     return (
         telemetry.points(samples, instance=label("instance"))
@@ -107,8 +117,7 @@ def stream_metric_windows(
 ) -> DataFrame:
     """Publish each monitor's latest gauges and new retrains per sliding five-minute window."""
     folder = output_folder(spark, output_dir, "stream-windows")
-    samples = stream_input(spark, data_dir, "metric_samples")
-    start_windows(samples, folder, follow).awaitTermination()
+    start_windows(_samples(spark, data_dir, output_dir), folder, follow).awaitTermination()
     return MetricWindows(spark, folder).windows.read()
 
 
@@ -198,6 +207,5 @@ def stream_error_alerts(
 ) -> DataFrame:
     """Raise an alert when a monitor's gauges stay above both error limits for a minute."""
     folder = output_folder(spark, output_dir, "stream-alerts")
-    samples = stream_input(spark, data_dir, "metric_samples")
-    start_alerts(samples, folder, follow, rule).awaitTermination()
+    start_alerts(_samples(spark, data_dir, output_dir), folder, follow, rule).awaitTermination()
     return ErrorAlerts(spark, folder).current()

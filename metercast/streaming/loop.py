@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from metercast.functions import clock, payloads
 from metercast.operators import serving
-from metercast.operators.dashboards import monitor_samples
 from metercast.operators.joins import look_up
 from metercast.operators.monitor import current_cursors
 from metercast.operators.narrow_serving import Reach
@@ -75,7 +74,7 @@ class RetrainingLoop:
             workspace.spark,
             publish,
             lambda: self.verdicts.append(verdicts, token),
-            lambda: workspace.monitor.samples.append(monitor_samples(verdicts, "judged_at"), token),
+            lambda: workspace.monitor.published.publish(verdicts, token),
             lambda: self.progress.append(steps.where(kind == "progress"), token),
             lambda: workspace.forecasts.serve(ready, lambda questions: answers, token),
         )

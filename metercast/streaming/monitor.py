@@ -18,7 +18,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from metercast.functions import clock
 from metercast.functions.numbers import finite
-from metercast.operators.dashboards import monitor_samples
 from metercast.operators.readings import floored, usable
 from metercast.operators.training import train_as_of
 from metercast.session import materialize, output_folder
@@ -26,6 +25,7 @@ from metercast.settings import DEFAULT_RULE, HORIZON, RetrainRule
 from metercast.sources import folders
 from metercast.sources.inputs import stream_input
 from metercast.sources.literals import literal_frame
+from metercast.stores.gauges import GaugeStore
 from metercast.stores.models import DEFAULT_EXPERIMENT, with_test_results
 from metercast.stores.workspace import Workspace
 from metercast.streaming.batches import await_all, start, start_batches
@@ -58,19 +58,28 @@ def decisions_folder(folder: str) -> str:
     return f"{folder}/forecast_decisions"
 
 
+def decisions_stream(session: SparkSession, folder: str) -> DataFrame:
+    """Follow the decisions of the monitor that was started in a folder."""
+    return session.readStream.schema(DECISIONS_SCHEMA).parquet(decisions_folder(folder))
+
+
+def has_run(spark: SparkSession, folder: str) -> bool:
+    """Whether a monitor has been started in the folder before."""
+    return folders.exists(spark, decisions_folder(folder))
+
+
 def announce_complete(spark: SparkSession, folder: str) -> None:
     """Tell the monitor that no more input will come, so that it judges all that it can."""
     heartbeat = literal_frame(spark, [(END_OF_TIME, END_OF_TIME)], _HEARTBEAT)
     heartbeat.write.mode("append").parquet(f"{folder}/heartbeats")
 
 
-def _announce_progress(workspace: Workspace) -> None:
+def announce_progress(readings: DataFrame, log: DataFrame, folder: str) -> None:
     """Tell a resumed monitor how far each input has come; Spark only remembers the lower mark."""
-    readings, log = workspace.input_readings(), workspace.prediction_log()
     logged_until = log.select(clock.micros(F.max("origin"))).scalar()
     measured = readings.select(clock.micros(F.max("appended_at")).alias("measured_until"))
     heartbeat = measured.withColumn("logged_until", logged_until)
-    heartbeat.write.mode("append").parquet(f"{workspace.folder}/heartbeats")
+    heartbeat.write.mode("append").parquet(f"{folder}/heartbeats")
 
 
 def heartbeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,12 +177,14 @@ def start_monitor(
 
 
 def start_gauges(
-    decisions: DataFrame, workspace: Workspace, follow: bool = False
+    decisions: DataFrame, gauges: GaugeStore, folder: str, follow: bool = False
 ) -> StreamingQuery:
-    """Publish each decision's errors and the number of retrains as metric samples."""
-    samples = monitor_samples(decisions.where(F.col("status") == "judged"), "judged_at")
-    publish = workspace.monitor.samples.append
-    return start_batches(samples, publish, workspace.folder, "gauges", follow)
+    """Publish a property's errors and its number of retrains whenever it is judged.
+
+    The monitor gives out all verdicts of one moment together, so each moment is sampled once.
+    """
+    judged = decisions.where(F.col("status") == "judged")
+    return start_batches(judged, gauges.publish, folder, "gauges", follow)
 
 
 def start_retraining(
@@ -198,8 +209,8 @@ def _run(
     spark, data_dir, folder = workspace.spark, workspace.data_dir, workspace.folder
     if complete and not follow:
         announce_complete(spark, folder)
-    elif folders.exists(spark, decisions_folder(folder)):
-        _announce_progress(workspace)
+    elif has_run(spark, folder):
+        announce_progress(workspace.input_readings(), workspace.prediction_log(), folder)
     inherited = stream_input(spark, data_dir, "prediction_log", optional=True)
     served = workspace.forecasts.log.stream().select(*inherited.columns)
     log = inherited.union(served.withColumn("seq", F.col("seq") + _FIRST_SERVED_SEQ))
@@ -207,8 +218,9 @@ def _run(
     monitor = start_monitor(readings, log, folder, follow, rule)
     if not follow:
         monitor.awaitTermination()
-    decisions = spark.readStream.schema(DECISIONS_SCHEMA).parquet(decisions_folder(folder))
-    await_all(*(consumer(decisions, workspace, follow) for consumer in consumers), monitor)
+    decisions = decisions_stream(spark, folder)
+    gauges = start_gauges(decisions, workspace.monitor.published, folder, follow)
+    await_all(*(consumer(decisions, workspace, follow) for consumer in consumers), gauges, monitor)
 
 
 def stream_monitor(
@@ -225,7 +237,7 @@ def stream_monitor(
     A run without ``output_dir`` can't be resumed, and always takes its input as complete.
     """
     folder = output_folder(spark, output_dir, "stream-monitor")
-    _run(Workspace(spark, data_dir, folder), follow, complete or not output_dir, rule, start_gauges)
+    _run(Workspace(spark, data_dir, folder), follow, complete or not output_dir, rule)
     decisions = spark.read.schema(DECISIONS_SCHEMA).parquet(decisions_folder(folder))
     return decisions.where(F.col("status") == "judged").drop("n_retrains", "status")
 
@@ -247,7 +259,7 @@ def stream_retrain(
 ) -> DataFrame:
     """Run the streaming monitor, and retrain and republish a property whenever it fires."""
     workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "stream-retrain"))
-    _run(workspace, follow, complete or not output_dir, rule, start_retraining, start_gauges)
+    _run(workspace, follow, complete or not output_dir, rule, start_retraining)
     results = ["n_train", "test_origin", "yhat", "n_test", "mae", "mape", "model_version"]
     runs = with_test_results(workspace.models.runs.read().where(F.col("judged_at").isNotNull()))
     return runs.select("property_id", "until_time", "judged_at", *results)

@@ -62,9 +62,9 @@ def test_served_forecasts_are_judged_and_the_gauges_reach_the_dashboard(spark, d
     stream_serve_forecasts(spark, data, out)
     decisions = monitor.stream_monitor(spark, data, out, complete=True)
     assert column(decisions, "fired", by="origin") == [False, True]
-    panels = records(forecast_health_dashboard(spark, data, out).where("instance = 'property-1'"))
+    panels = records(forecast_health_dashboard(spark, data, out).where("instance = '1'"))
     shown = {row["tick"]: itemgetter("mae", "mape", "retrains", "mae_band")(row) for row in panels}
-    assert shown[hour(24)] == (None, None, 0, None)
+    assert shown[hour(24)] == (0, 0, 0, "green")
     assert shown[hour(48)] == (1, 50, 1, "red")
 
 
