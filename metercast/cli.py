@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from metercast.plans import (
     accuracy,
+    daily,
     dashboards,
     drift,
     forecasting,
@@ -25,12 +26,13 @@ from metercast.plans import (
 )
 from metercast.session import build_session
 from metercast.sources import files, holidays
-from metercast.streaming import forecasts, gauges, loop, monitor, readings
+from metercast.streaming import forecasts, gauges, loop, monitor, readings, served
 
-_BATCH = (ingest, series, forecasting, tracking, serving, monitoring, accuracy, tabular, drift)
+_BATCH = (ingest, series, forecasting, tracking, serving, monitoring, daily, accuracy)
+_FEATURE_TABLES = (tabular, drift)
 _METRICS = (dashboards, metrics)
-_STREAMS = (readings, forecasts, monitor, gauges, loop)
-_MODULES = (files, holidays, *_BATCH, *_METRICS, *_STREAMS)
+_STREAMS = (readings, forecasts, monitor, served, gauges, loop)
+_MODULES = (files, holidays, *_BATCH, *_FEATURE_TABLES, *_METRICS, *_STREAMS)
 
 
 def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:

@@ -13,6 +13,8 @@ from metercast.sources.inputs import read_input, read_or_empty
 from metercast.stores.models import DEFAULT_EXPERIMENT, with_test_results
 from metercast.stores.workspace import Workspace
 
+RUN_RESULTS = ("n_train", "origin", "yhat", "n_test", "mae", "mape", "model_version")
+
 
 def _readings_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Until the first forecast has been served there is no log, and so nothing to judge."""
@@ -54,7 +56,14 @@ def monitor_and_retrain(
     next one, which publishes no second version.
     """
     workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "retrain"))
-    readings, token = workspace.readings(), workspace.monitor.next_token()
+    token = workspace.monitor.next_token()
+    return judge_and_republish(workspace, workspace.readings(), rule, experiment_name, token)
+
+
+def judge_and_republish(
+    workspace: Workspace, readings: DataFrame, rule: RetrainRule, experiment_name: str, token: str
+) -> DataFrame:
+    """Run or finish the pass with this token, and return its requests with their new models."""
     workspace.monitor.judge(readings, workspace.prediction_log(), rule, token)
     requests = workspace.monitor.pending_requests(set(workspace.models.runs.tokens()) - {token})
     trained = train_requested(readings, requests, workspace.holidays)
@@ -67,10 +76,9 @@ def monitor_and_retrain(
         F.col("mape").alias("trigger_mape"),
         F.col("until_time").alias("next_cursor"),
     )
-    results = ["n_train", "origin", "yhat", "n_test", "mae", "mape", "model_version"]
     return (
         triggers.join(with_test_results(runs), "property_id", "left")
-        .select(*triggers.columns, *results)
+        .select(*triggers.columns, *RUN_RESULTS)
         .fillna(0, ["n_train"])
     )
 

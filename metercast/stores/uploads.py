@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metercast.operators.uploads import parse_readings
+from metercast.session import materialize
 from metercast.sources.tables import Table
 
 _LINE = "upload_id bigint, line_no int, status string"
@@ -24,6 +26,18 @@ class UploadStore:
         accepted = F.col("status") == "ok"
         return [(self.readings, lines.where(accepted)), (self.quarantine, lines.where(~accepted))]
 
+    def load(self, uploads: DataFrame) -> None:
+        """Append the lines of new uploads. An upload counts as loaded once its readings are in."""
+        pending = uploads.join(_upload_ids(self.readings), "upload_id", "left_anti")
+        lines, accepted = materialize(parse_readings(pending)), F.col("status") == "ok"
+        quarantined = _upload_ids(self.quarantine)
+        self.quarantine.append(lines.where(~accepted).join(quarantined, "upload_id", "left_anti"))
+        self.readings.append(lines.where(accepted))
+
     def lines(self) -> DataFrame:
         """All stored lines, from both tables."""
         return self.readings.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
+
+
+def _upload_ids(lines: Table) -> DataFrame:
+    return lines.read().select("upload_id").distinct()
