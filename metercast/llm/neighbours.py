@@ -25,6 +25,7 @@ from metercast.operators.ordering import head
 from metercast.session import spread
 
 _ROWS_PER_PRODUCT = 1024
+_ASSIGNED = "vec_id long, embedding array<float>, list long"
 _FOUND = "query_id long, vec_id long, squared double"
 
 
@@ -76,22 +77,23 @@ def build_index(
         for batch in _pieces(batches):
             rotated = _matrix(batch, dimensions) @ rotation
             nearest = squared_distances(rotated, centroids).argmin(axis=1)
-            yield batch.append_column("list", pa.array(nearest))
+            bounds = np.arange(len(batch) + 1) * width
+            single = pa.ListArray.from_arrays(bounds, rotated.astype(np.float32).ravel())
+            yield pa.record_batch({"vec_id": batch["vec_id"], "embedding": single, "list": nearest})
 
     def store(key: tuple, table: pa.Table) -> pa.Table:
-        rotated = (_matrix(table, dimensions) @ rotation).astype(np.float32)
-        columns = rotated.reshape(len(table), -1, BLOCK_WIDTH).swapaxes(0, 1)
+        columns = _matrix(table, width).reshape(len(table), -1, BLOCK_WIDTH).swapaxes(0, 1)
         ids = table["vec_id"].to_numpy()
         return pa.table({"block": [key[0]], "vec_ids": [ids], "columns": [columns.tobytes()]})
 
-    assigned = settle(rows.mapInArrow(assign, "vec_id long, embedding array<double>, list long"))
+    assigned = settle(rows.mapInArrow(assign, _ASSIGNED).distinct())
     counts = dict(assigned.groupBy("list").count().collect())
     sizes = np.array([counts.get(number, 0) for number in range(len(centroids))])
     first_block = offsets_of(-(-sizes // block_rows))
     bounds = F.expr(f"array({', '.join(map(str, first_block))})")
     first, after = bounds[F.col("list")], bounds[F.col("list") + 1]
     dealt = assigned.withColumn("block", first + F.pmod(F.xxhash64("vec_id"), after - first))
-    grouped = dealt.distinct().groupBy("block")
+    grouped = dealt.groupBy("block")
     blocks = settle(grouped.applyInArrow(store, "block long, vec_ids array<long>, columns binary"))
     return Index(rows, blocks, rotation, centroids, sizes, first_block, sample[-256:])
 
