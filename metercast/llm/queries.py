@@ -10,6 +10,7 @@ from metercast.llm import (
     neighbours,
     packing,
     passages,
+    phrase_dedup,
     quality_classifier,
     quality_rules,
     secret_scan,
@@ -85,6 +86,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_repeats(docs.select("doc_id", "text"))
 
 
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier run of 20, and a digest of the others."""
+    cut = phrase_dedup.remove_repeated_phrases(read_table(spark, data_dir, "documents"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
