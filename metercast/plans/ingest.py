@@ -7,7 +7,7 @@ from metercast.operators import readings, uploads
 from metercast.session import materialize, output_folder
 from metercast.sources import folders
 from metercast.sources.inputs import read_input
-from metercast.sources.tables import FORMAT_OPTIONS, Table
+from metercast.sources.tables import Table
 from metercast.stores.uploads import UploadStore
 from metercast.stores.workspace import Workspace, continued
 
@@ -17,6 +17,8 @@ UPLOAD_COLUMNS_SCHEMA = (
     "n_empty bigint"
 )
 
+_HEADED_CSV = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def ingest_reading_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -60,7 +62,7 @@ def preprocess_readings(
     folder = output_folder(spark, output_dir, "preprocess")
     cleaned = readings.clean(Workspace(spark, data_dir, folder).readings())
     split = readings.chronological_split(cleaned)
-    writer = split.write.options(**FORMAT_OPTIONS["csv"]).partitionBy("split")
+    writer = split.write.options(**_HEADED_CSV).partitionBy("split")
     folders.publish(spark, folder, "splits", writer.csv)
     return split
 

@@ -65,7 +65,8 @@ def judge_and_republish(
 ) -> DataFrame:
     """Run or finish the pass with this token, and return its requests with their new models."""
     workspace.monitor.judge(readings, workspace.prediction_log(), rule, token)
-    requests = workspace.monitor.pending_requests(set(workspace.models.runs.tokens()) - {token})
+    is_trained = workspace.models.runs.has
+    requests = workspace.monitor.pending_requests(lambda own: own != token and is_trained(own))
     trained = train_requested(readings, requests, workspace.holidays)
     runs = workspace.models.publish(trained, workspace.holidays, experiment_name, token)
     workspace.monitor.commit(token)

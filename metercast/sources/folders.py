@@ -1,13 +1,15 @@
 """Locations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable
+from bisect import bisect
+from collections.abc import Callable, Container, Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -31,6 +33,56 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has finished writing a folder."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def complete_children(spark: SparkSession, folder: str) -> list[str]:
+    """The locations inside a folder that Spark has finished writing."""
+    locations = (f"{folder}/{name}" for name in children(spark, folder))
+    return [location for location in locations if is_complete(spark, location)]
+
+
+def partitions(
+    spark: SparkSession, data_sets: Iterable[str], column: str, wanted: Container[int]
+) -> list[str]:
+    """The folders in which data sets, partitioned by an integer column, keep the wanted values."""
+    return [
+        f"{folder}/{name}"
+        for folder in data_sets
+        for name in children(spark, folder)
+        if name.startswith(f"{column}=") and int(name.removeprefix(f"{column}=")) in wanted
+    ]
+
+
+def count_numbered(spark: SparkSession, folder: str) -> int:
+    """How many entries named 1, 2, 3 and so on a folder has, from a fixed number of probes."""
+    file_system, path = _locate(spark, folder)
+
+    def is_missing(number: int) -> bool:
+        return not file_system.exists(path.suffix(f"/{number}"))
+
+    return 0 if is_missing(1) else bisect(range(1, 2**31), False, key=is_missing)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small file appear with all its content. An existing one is an error."""
+    file_system, path = _locate(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"another job has written {location}")
+
+
 def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a new folder, then make that ``<folder>/<name>``.
 

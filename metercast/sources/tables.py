@@ -1,10 +1,11 @@
 """Output tables that survive restarts on a plain file system."""
 
-import re
+import json
 import uuid
-from collections.abc import Container, Sequence
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,31 +15,21 @@ from metercast.functions.numbers import floor_div
 from metercast.sources import folders
 from metercast.sources.literals import empty_frame
 
-_WRITE_FOLDER = re.compile(
-    r"(?P<number>[0-9]{8})(_(?P<retry>[0-9]{4}))?-(?P<kind>append|replace|merge)-(?P<token>[\w.-]+)"
-)
-
 # So many folders of one size are merged into one of the next size.
 MERGE_WIDTH = 8
 
-FORMAT_OPTIONS = {
-    "csv": {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-}
-
 
 @dataclass
 class Table:
-    """A folder with one numbered sub-folder per write.
+    """A Parquet folder for each write, and numbered versions that name the folders in force.
 
-    A write counts once Spark has marked it ``_SUCCESS``, so readers never see half of one, a job
-    may read the table it is writing, and nothing is ever deleted. A write can carry a token, such
-    as the id of a micro-batch; repeating it is then a no-op. A table has one writer at a time.
-    Appends are merged as they pile up, so a million of them are read from under fifty folders.
+    A write counts once Spark has marked it ``_SUCCESS``, and nothing is ever deleted. Repeating a
+    write's token, such as the id of a micro-batch, is a no-op. A table has one writer at a time.
+    Earlier writes are never listed, and a million appends are read from under fifty folders.
 
     Attributes:
         schema: The columns, as DDL. Without it, only a table that has been written can be read.
         keys: If given, an appended row supersedes earlier rows with the same keys.
-        file_format: ``parquet``, ``json`` or headed ``csv``.
         partition_by: Columns that divide each write into separate data sets.
         period: An integer column, such as the day, and how many of its values make a partition.
     """
@@ -47,121 +38,106 @@ class Table:
     path: str
     schema: str | None = None
     keys: Sequence[str] = ()
-    file_format: str = "parquet"
     partition_by: Sequence[str] = ()
     period: tuple[str, int] | None = None
 
     def append(self, df: DataFrame, token: str | None = None) -> None:
         """Add rows, unless the write with this token has already succeeded."""
-        if token not in self.tokens():
-            self._write(df, "append", token or uuid.uuid4().hex)
-        while self.schema and len(last := self._current()[-MERGE_WIDTH:]) == MERGE_WIDTH:
-            locations, n_merges = zip(*last)
-            if len(set(n_merges)) > 1:
+        if not self.has(token):
+            self._write(df, "writes", token or uuid.uuid4().hex, self._version["parts"])
+        while self.schema and len(parts := self._version["parts"]) >= MERGE_WIDTH:
+            if (size := parts[-MERGE_WIDTH][1]) != parts[-1][1]:
                 break
-            self._write(self._merged(list(locations)), "merge", self.tokens()[-1])
+            merged = self._merged(self.current_folders()[-MERGE_WIDTH:])
+            self._write(merged, "merges", self._version["token"], parts[:-MERGE_WIDTH], size + 1)
 
     def replace(self, df: DataFrame, token: str | None = None) -> None:
         """Make ``df`` the whole content, unless the write with this token has already succeeded."""
-        if token not in self.tokens():
-            self._write(df, "replace", token or uuid.uuid4().hex)
+        if not self.has(token):
+            self._write(df, "writes", token or uuid.uuid4().hex, [])
 
     def compact(self) -> None:
         """Gather the content in one folder. Neither the rows nor the tokens change."""
         if len(self.current_folders()) > 1:
-            self._write(self.read(), "replace", self.tokens()[-1])
+            self._write(self.read(), "merges", self._version["token"], [])
+
+    def has(self, token: str | None) -> bool:
+        """Whether the write with this token has succeeded."""
+        return bool(token and self._folders_of(token))
 
-    def tokens(self) -> list[str]:
-        """The tokens of all successful writes, oldest first."""
-        return list(dict.fromkeys(write["token"] for write in self._writes))
+    def n_writes(self) -> int:
+        """How many writes have succeeded."""
+        return self._version["n_writes"]
+
+    def recent_tokens(self) -> Iterator[str]:
+        """The tokens of the successful writes, from the newest back as far as they are asked for."""
+        return (token for token, _ in groupby(version["token"] for version in self._versions()))
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table, for readers that don't use this class."""
-        return [folder for folder, _ in self._current()]
+        return [f"{self.path}/{name}" for name, _ in self._version["parts"]]
 
     def read(self, periods: Container[int] | None = None) -> DataFrame:
         """The table as it is now, or only some partitions. Later writes don't change the result."""
         locations = self.current_folders()
         if periods is not None:
-            locations = [
-                f"{folder}/{name}"
-                for folder in locations
-                for name in folders.children(self.spark, folder)
-                if name.startswith("period=") and int(name.removeprefix("period=")) in periods
-            ]
+            locations = folders.partitions(self.spark, locations, "period", periods)
         return self._merged(locations)
 
     def stream(self) -> DataFrame:
-        """Follow the appended rows. Those of a write that failed at its end may come twice."""
-        return self.spark.readStream.load(f"{self.path}/*-append-*", self.file_format, self.schema)
+        """Follow the written rows. Those of a write that failed at its end may come twice."""
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/writes/*/*")
 
     def read_write(self, *tokens: str) -> DataFrame:
         """The rows of the writes with these tokens."""
-        first = {write["token"]: f"{self.path}/{write[0]}" for write in reversed(self._writes)}
-        return self._load([first[token] for token in tokens if token in first], self.schema)
+        return self._load([own for token in tokens for own in self._folders_of(token)], self.schema)
 
     @cached_property
     def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return StructType.fromDDL(self.schema).names if self.schema else ["*"]
 
     @cached_property
-    def _attempts(self) -> list[re.Match]:
-        names = folders.children(self.spark, self.path)
-        return [match for match in map(_WRITE_FOLDER.fullmatch, names) if match]
+    def _n_versions(self) -> int:
+        return folders.count_numbered(self.spark, f"{self.path}/versions")
 
     @cached_property
-    def _writes(self) -> list[re.Match]:
-        """A number is tried until it succeeds, so only the very last attempt can be in doubt."""
-        writes = list({attempt["number"]: attempt for attempt in self._attempts}.values())
-        if writes and not folders.exists(self.spark, f"{self.path}/{writes[-1][0]}/_SUCCESS"):
-            writes.pop()
-        return writes
-
-    def _current(self) -> list[tuple[str, int]]:
-        """The folders in force, and through how many merges the rows of each have gone."""
-        current = []
-        for write in self._writes:
-            n_merges = 0
-            if write["kind"] == "replace":
-                current = []
-            elif write["kind"] == "merge":
-                current, n_merges = current[:-MERGE_WIDTH], current[-1][1] + 1
-            current.append((f"{self.path}/{write[0]}", n_merges))
-        return current
+    def _version(self) -> dict:
+        return next(self._versions(), {"n_writes": 0, "parts": []})
+
+    def _versions(self) -> Iterator[dict]:
+        for number in range(self._n_versions, 0, -1):
+            version = json.loads(folders.read_text(self.spark, f"{self.path}/versions/{number}"))
+            if folders.is_complete(self.spark, f"{self.path}/{version['parts'][-1][0]}"):
+                yield version
+
+    def _folders_of(self, token: str) -> list[str]:
+        return folders.complete_children(self.spark, f"{self.path}/writes/{token}")
 
     def _merged(self, locations: list[str]) -> DataFrame:
         if not self.keys or len(locations) < 2:
             return self._load(locations, self.schema)
-        rows = self._load(locations, f"{self.schema}, write_no int")
-        values = [name for name in self._columns if name not in self.keys]
-        newest = [F.max_by(name, "write_no").alias(name) for name in values]
-        return rows.groupBy(*self.keys).agg(*newest).select(*self._columns)
-
-    def _write(self, df: DataFrame, kind: str, token: str) -> None:
-        number = int(self._writes[-1]["number"]) + 1 if self._writes else 1
-        failed = self._attempts and int(self._attempts[-1]["number"]) == number
-        retry = f"_{int(self._attempts[-1]["retry"] or 0) + 1:04d}" if failed else ""
-        attempt = _WRITE_FOLDER.fullmatch(f"{number:08d}{retry}-{kind}-{token}")
-        if not attempt:
-            raise ValueError(f"a token has only letters, digits, '_', '.' and '-', not {token!r}")
-        self._attempts.append(attempt)
-        if self.schema:
-            df = df.select(*self._columns)
+        rows = self._load(locations, f"{self.schema}, write_no int").groupBy(*self.keys)
+        newest = (F.max_by(n, "write_no").alias(n) for n in self._columns if n not in self.keys)
+        return rows.agg(*newest).select(*self._columns)
+
+    def _write(self, df: DataFrame, kind: str, token: str, kept: list, size: int = 0) -> None:
+        number, n_writes = self._n_versions + 1, self.n_writes() + (kind == "writes")
+        name, df = f"{kind}/{token}/{number}", df.select(*self._columns)
+        version = {"token": token, "n_writes": n_writes, "parts": [*kept, [name, size]]}
+        folders.create_text(self.spark, f"{self.path}/versions/{number}", json.dumps(version))
+        self._n_versions = number
         if self.keys:
             df = df.withColumn("write_no", F.lit(number))
         if self.period:
-            column, width = self.period
-            df = df.withColumn("period", floor_div(column, width)).hint("rebalance", "period")
-            df = df.sortWithinPartitions("period", column)
+            df = df.withColumn("period", floor_div(*self.period)).hint("rebalance", "period")
+            df = df.sortWithinPartitions("period", self.period[0])
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         partitions = ["period"] if self.period else list(self.partition_by)
-        writer = df.write.options(**FORMAT_OPTIONS.get(self.file_format, {}))
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{attempt[0]}", self.file_format, partitionBy=partitions)
-        self._writes.append(attempt)
+        writer.parquet(f"{self.path}/{name}", partitionBy=partitions)
+        self._version = version
 
     def _load(self, locations: list[str], schema: str) -> DataFrame:
         if not locations:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.options(**FORMAT_OPTIONS.get(self.file_format, {}))
-        reader.option("recursiveFileLookup", bool(self.period))
-        return reader.load(locations, self.file_format, schema)
+        reader = self.spark.read.option("recursiveFileLookup", bool(self.period))
+        return reader.load(locations, "parquet", schema)

@@ -11,6 +11,7 @@ from metercast.session import concurrently
 from metercast.settings import HORIZON
 from metercast.sources.schemas import SCHEMAS
 from metercast.sources.tables import Table
+from metercast.stores.sequences import last_number, unseen
 
 _REQUEST = "request_id bigint, property_id bigint, origin timestamp_ntz"
 ANSWERS_SCHEMA = (
@@ -42,17 +43,20 @@ class ForecastStore:
 
         Answers that an interrupted run has stored but not passed on are passed on first.
         """
-        if token not in self.answers.tokens():
-            parsed = self._unanswered(requests)
-            answers = answer(serving.questions(parsed))
-            self.answers.append(serving.for_requests(parsed, answers), token)
-        derived = (self.log, self.rejected, self.replies)
-        passed_on = set.intersection(*(set(table.tokens()) for table in derived))
-        for stored in self.answers.tokens():
-            if stored not in passed_on:
-                self._pass_on(stored)
+        self._pass_on()
+        if not self.answers.has(token):
+            parsed = serving.parse(unseen(requests, self.answers, "request_id"))
+            numbered = number_all(parsed, ["received_at", "request_id"], "place").withColumn(
+                "arrival_no", F.col("place") + last_number(self.answers, "arrival_no")
+            )
+            answers = answer(serving.questions(numbered))
+            self.answers.append(serving.for_requests(numbered, answers), token)
+            self._pass_on()
 
-    def _pass_on(self, token: str) -> None:
+    def _pass_on(self) -> None:
+        token = next(self.answers.recent_tokens(), None)
+        if not token or all(table.has(token) for table in (self.log, self.rejected, self.replies)):
+            return
         answers, is_served = self.answers.read_write(token), F.col("status") == "ok"
         seq = (F.col("arrival_no") - 1) * HORIZON + F.col("step")
         predictions = serving.by_step(answers.where(is_served)).withColumn("seq", seq)
@@ -62,17 +66,3 @@ class ForecastStore:
             lambda: self.rejected.append(answers.where(~is_served), token),
             lambda: self.replies.append(serving.with_reply(answers.where(is_served)), token),
         )
-
-    def _unanswered(self, requests: DataFrame) -> DataFrame:
-        parsed = serving.parse(requests)
-        if self.answers.tokens():
-            lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
-            nearby = self.answers.read().where(F.col("request_id").between(lowest, highest))
-            parsed = parsed.join(nearby, "request_id", "left_anti")
-        numbered = number_all(parsed, ["received_at", "request_id"], "arrival_no")
-        return numbered.withColumn("arrival_no", F.col("arrival_no") + self._n_answered())
-
-    def _n_answered(self) -> int:
-        """The last number given out, which the latest write with any rows has."""
-        writes = map(self.answers.read_write, reversed(self.answers.tokens()))
-        return next(filter(None, (rows.agg(F.max("arrival_no")).first()[0] for rows in writes)), 0)

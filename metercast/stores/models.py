@@ -62,7 +62,7 @@ class ModelStore:
 
     def next_token(self) -> str:
         """The token of the next training, or of the last one if that didn't go live."""
-        return f"training-{len(self.live.tokens()) + 1}"
+        return f"training-{self.live.n_writes() + 1}"
 
     def all_models(self) -> DataFrame:
         """Every model deployed so far."""
@@ -99,7 +99,7 @@ class ModelStore:
 
     def make_live(self, deployed: DataFrame, token: str | None = None) -> None:
         """Bring the live entries of these models' properties up to date; at first, create all."""
-        changed = deployed if self.live.tokens() else None
+        changed = deployed if self.live.n_writes() else None
         self.live.append(registry.live_models(self.all_models(), changed), token)
 
     def _versioned(self, trained: DataFrame, experiment_name: str) -> DataFrame:

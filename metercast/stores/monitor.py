@@ -1,6 +1,6 @@
 """What the polling monitor remembers between its passes."""
 
-from collections.abc import Container
+from collections.abc import Callable
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,7 @@ class MonitorStore:
 
     def next_token(self) -> str:
         """The token of the next pass, or of the last one if that wasn't committed."""
-        return f"pass-{len(self.cursors.tokens()) + 1}"
+        return f"pass-{self.cursors.n_writes() + 1}"
 
     def cursor_lines(self) -> DataFrame:
         """The whole cursor log."""
@@ -48,15 +48,15 @@ class MonitorStore:
 
     def judge(self, readings: DataFrame, log: DataFrame, rule: RetrainRule, token: str) -> None:
         """Record a pass's decisions and its retraining requests. No cursor moves yet."""
-        if token not in self.decisions.tokens():
+        if not self.decisions.has(token):
             cursors = monitor.current_cursors(self.cursor_lines())
             self.decisions.append(monitor.decide_by_position(readings, log, cursors, rule), token)
         fired = self.decisions.read_write(token).where(F.col("status") == "retrain")
         self.requests.append(fired, token)
 
-    def pending_requests(self, trained_passes: Container[str]) -> DataFrame:
-        """Each property's latest request since the last of the ``trained_passes``."""
-        tokens = takewhile(lambda token: token not in trained_passes, self.requests.tokens()[::-1])
+    def pending_requests(self, is_trained: Callable[[str], bool]) -> DataFrame:
+        """Each property's latest request since the last pass that ``is_trained``."""
+        tokens = takewhile(lambda token: not is_trained(token), self.requests.recent_tokens())
         pending = self.requests.read_write(*tokens)
         return tail(pending, ["property_id"], ["until_time"], 1).drop("from_end")
 

@@ -30,7 +30,7 @@ class RegressionStore:
 
     def save(self, model: LinearModel) -> str:
         """Save a model and return the name of its run."""
-        run_name = f"fit-{len(self.models.tokens()) + 1}"
+        run_name = f"fit-{self.models.n_writes() + 1}"
         self.models.append(model.to_frame(self.spark), run_name)
         return run_name
 
@@ -40,7 +40,7 @@ class RegressionStore:
 
     def register(self, run_name: str) -> None:
         """Give a saved model the next version."""
-        row = (len(self.versions.tokens()) + 1, run_name, f"{self.models.path}#{run_name}")
+        row = (self.versions.n_writes() + 1, run_name, f"{self.models.path}#{run_name}")
         self.versions.append(literal_frame(self.spark, [row], VERSIONS_SCHEMA), run_name)
 
     def track(self, fits: DataFrame) -> None:
@@ -66,7 +66,7 @@ class UploadRegressionStore:
 
     def save(self, models: DataFrame) -> str:
         """Save one model per upload and return the name of their run."""
-        run_name = f"fit-{len(self.models.tokens()) + 1}"
+        run_name = f"fit-{self.models.n_writes() + 1}"
         self.models.append(models.withColumn("run_name", F.lit(run_name)), run_name)
         return run_name
 

@@ -74,7 +74,7 @@ class Workspace:
     def readings(self) -> DataFrame:
         """All readings: those stored, those added to the input since, then the ingested uploads."""
         known = self.stored_readings.read().unionByName(self.unstored_input())
-        if self.uploads.readings.tokens():
+        if self.uploads.readings.n_writes():
             known = known.unionByName(continued(known, self.uploads.readings.read()))
         return known.drop("upload_id", "input_seq")
 
@@ -82,7 +82,7 @@ class Workspace:
         """The input readings after the last that is stored, numbered to follow all stored rows."""
         marks = {"upload_id": F.lit(None).cast("long"), "input_seq": F.col("seq")}
         rows = self.input_readings().withColumns(marks)
-        if not self.stored_readings.tokens():
+        if not self.stored_readings.n_writes():
             return rows
         last, copied = self.stored_readings.read().agg(F.max("seq"), F.max("input_seq")).first()
         if copied is not None:
@@ -109,7 +109,7 @@ class Workspace:
     def prediction_log(self) -> DataFrame:
         """The input log followed by the forecasts served since; either may be missing."""
         inherited = self._optional("prediction_log")
-        if not self.forecasts.log.tokens():
+        if not self.forecasts.log.n_writes():
             return inherited
         (last_seq,) = inherited.agg(F.coalesce(F.max("seq"), F.lit(0))).first()
         served = self.forecasts.log.read().withColumn("seq", F.col("seq") + last_seq)

@@ -59,7 +59,7 @@ def merge_into(
 ) -> None:
     """Upsert the keys that ``rows`` touch. ``merge`` reduces new and stored rows to one per key."""
     changes = merge(rows)
-    if table.tokens():
+    if table.n_writes():
         changes = materialize(changes)
         stored = in_same_periods(table, changes)
         changes = merge(stored.join(changes, list(table.keys), "left_semi").unionByName(changes))

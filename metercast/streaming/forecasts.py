@@ -87,7 +87,7 @@ class ErrorTracker:
             lambda: _keep_newest(self.actuals, measured, token),
             lambda: _keep_newest(self.points, predicted, token),
         )
-        if self.errors.tokens():
+        if self.errors.n_writes():
             points = materialize(self._points_of_touched_forecasts(token))
             actuals = in_same_periods(self.actuals, points)
         else:

@@ -67,7 +67,7 @@ class MetricWindows:
         """Store a batch of the monitors' samples, and compute again the windows they fall in."""
         only_instance = F.create_map(F.lit("instance"), label("instance"))
         self.samples.append(_distinct_points(batch.withColumn("labels", only_instance)), token)
-        if not self.windows.tokens():
+        if not self.windows.n_writes():
             self.windows.append(_sliding_windows(self.samples.read()), token)
             return
 
@@ -150,7 +150,7 @@ class ErrorAlerts:
         since, end = self.reach.read().first()
         if end is None:
             return
-        if not self.alerts.tokens():
+        if not self.alerts.n_writes():
             everything = self.samples.read().withColumn("start", F.lit(since))
             self.alerts.append(self._evaluate(everything, end), token)
             return

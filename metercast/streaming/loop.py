@@ -57,7 +57,7 @@ class RetrainingLoop:
         requests = earlier.union(batch.where("request_id IS NOT NULL").select(*earlier.columns))
         origin = clock.floor_time(payloads.from_date("payload"), clock.HOUR)
         requests = materialize(requests.withColumn("origin", origin))
-        if token not in self.steps.tokens():
+        if not self.steps.has(token):
             self.steps.append(self._decide(requests, batch, self._now(batch, token)), token)
         steps, kind = self.steps.read_write(token), F.col("kind")
         verdicts, runs = steps.where(kind == "verdict"), steps.where(kind == "run")

@@ -71,7 +71,7 @@ def start_cleaning(readings: DataFrame, folder: str, follow: bool = False) -> St
 
     def keep_new(batch: DataFrame, token: str) -> None:
         kept = first_arrivals(batch).withColumn("day", day_number("ds"))
-        if cleaned.tokens():
+        if cleaned.n_writes():
             kept = materialize(kept)
             stored = in_same_periods(cleaned, kept)
             same = [kept[name].eqNullSafe(stored[name]) for name in _READING]

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from metercast import session
-from metercast.sources import tables
+from metercast.sources import folders, tables
 from metercast.sources.literals import literal_frame
 from metercast.sources.tables import Table
+from metercast.stores.sequences import last_number, unseen, with_nearby_ids
 
 SCHEMA = "id int, text string"
 
@@ -49,7 +50,7 @@ def test_the_newest_row_of_a_key_wins_and_survives_compaction(spark, out):
     table.compact()
     table.append(literal_frame(spark, [(1, "replayed")], SCHEMA), "b")
     assert len(table.current_folders()) == 1
-    assert table.tokens() == ["a", "b"] and table.read_write("b").count() == 2
+    assert list(table.recent_tokens()) == ["b", "a"] and table.read_write("b").count() == 2
     assert content(spark, out, keys=["id"]) == expected
 
 
@@ -65,6 +66,59 @@ def test_appends_are_merged_as_they_pile_up(spark, out, monkeypatch):
     assert table.read_write("batch-2").collect() == [(1, "2")]
 
 
+def test_a_table_costs_the_same_after_a_hundred_and_twenty_thousand_writes(
+    spark, tmp_path, monkeypatch
+):
+    calls, locate = [], folders._locate
+
+    class Counted:
+        def __init__(self, file_system):
+            self.file_system = file_system
+
+        def __getattr__(self, name):
+            def call(*arguments):
+                result = getattr(self.file_system, name)(*arguments)
+                calls.append((name, len(result) if name == "listStatus" else 1))
+                return result
+
+            return call
+
+    def calls_after(n_writes):
+        path, rows = tmp_path / str(n_writes), literal_frame(spark, [(1, "x")], SCHEMA)
+        Table(spark, str(path), SCHEMA).append(rows, "last")
+        version = (path / "versions" / "1").read_text()
+        # Stand-ins for the many other writes, which Spark would take an hour to make.
+        for number in range(2, n_writes + 1):
+            (path / "versions" / str(number)).write_text(version)
+            (path / "writes" / f"batch-{number}").mkdir()
+        calls.clear()
+        table = Table(spark, str(path), SCHEMA)
+        for token in ("last", "next"):
+            table.append(rows, token)
+        assert (table.read().count(), last_number(table, "id")) == (2, 1)
+        return list(calls)
+
+    monkeypatch.setattr(folders, "_locate", lambda *at: (Counted(locate(*at)[0]), locate(*at)[1]))
+    assert calls_after(100) == calls_after(20_000)
+
+
+def test_a_second_writer_is_refused(spark, out):
+    rows, behind = literal_frame(spark, [(1, "x")], SCHEMA), Table(spark, out, SCHEMA)
+    behind.append(rows)
+    Table(spark, out, SCHEMA).append(rows)
+    with pytest.raises(FileExistsError):
+        behind.append(rows)
+    assert len(content(spark, out)) == 2
+
+
+def test_one_old_id_does_not_bring_back_all_rows_since(spark, out):
+    table = Table(spark, out, "id bigint")
+    table.append(spark.range(10_000))
+    batch = spark.range(9_998, 10_003).union(spark.range(5, 6))
+    assert sorted(with_nearby_ids(table, batch, "id").collect()) == [(5,), (9_998,), (9_999,)]
+    assert sorted(unseen(batch, table, "id").collect()) == [(10_000,), (10_001,), (10_002,)]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = spark.conf.get(session.SHARED_FOLDER_SETTING)
     kept = session.materialize(spark.range(3))
