@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.operators import readings, uploads
-from metercast.session import materialize, output_folder
+from metercast.session import output_folder
 from metercast.sources import folders
 from metercast.sources.inputs import read_input
 from metercast.sources.tables import Table
 from metercast.stores.uploads import UploadStore
-from metercast.stores.workspace import Workspace, continued
+from metercast.stores.workspace import Workspace
 
 UPLOAD_ROWS_SCHEMA = "upload_id bigint, line_no int, fields array<string>"
 UPLOAD_COLUMNS_SCHEMA = (
@@ -25,12 +25,11 @@ def ingest_reading_uploads(
 ) -> DataFrame:
     """Load uploaded CSV files of readings into a typed table, and quarantine the bad lines.
 
-    Replaces ``uploaded_readings`` and ``quarantine``, and returns every line with its status.
+    An upload that any job has loaded into the folder before is skipped. Returns every stored line
+    with its status.
     """
-    lines = materialize(uploads.parse_readings(read_input(spark, data_dir, "csv_uploads")))
     store = UploadStore(spark, output_folder(spark, output_dir, "ingest"))
-    for table, rows in store.route(lines):
-        table.replace(rows)
+    store.load(read_input(spark, data_dir, "csv_uploads"))
     return store.lines().select("upload_id", "line_no", "status", "property_id", "ds", "y", "temp")
 
 
@@ -43,12 +42,9 @@ def append_daily_readings(
     because cleaning happens on reading, but an upload that is already stored is skipped.
     """
     workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "append"))
-    stored, pending = workspace.stored_readings, read_input(spark, data_dir, "csv_uploads")
-    loaded = stored.read().select("upload_id").dropna().distinct()
-    stored.append(workspace.unstored_input())
-    lines = materialize(uploads.parse_readings(pending.join(loaded, "upload_id", "left_anti")))
-    stored.append(continued(stored.read(), lines.where(F.col("status") == "ok")))
-    return readings.append_report(stored.read())
+    workspace.uploads.load(read_input(spark, data_dir, "csv_uploads"))
+    workspace.store_readings()
+    return readings.append_report(workspace.stored_readings.read())
 
 
 def preprocess_readings(

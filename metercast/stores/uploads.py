@@ -1,43 +1,72 @@
-"""Where uploaded readings are loaded to."""
+"""Where uploaded readings are loaded to, by whichever job comes to them first."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metercast.operators.uploads import parse_readings
-from metercast.session import materialize
+from metercast.operators import uploads
+from metercast.operators.ordering import number_all
+from metercast.session import concurrently
 from metercast.sources.tables import Table
+from metercast.stores.sequences import last_number, unseen
 
 _LINE = "upload_id bigint, line_no int, status string"
 ACCEPTED_SCHEMA = (
-    f"{_LINE}, property_id bigint, ds timestamp_ntz, y double, temp double, "
-    "cal_year bigint, cal_month bigint, cal_day bigint, cal_hour bigint, uploaded_at timestamp_ntz"
+    f"{_LINE}, property_id bigint, ds timestamp_ntz, y double, temp double, cal_year bigint, "
+    "cal_month bigint, cal_day bigint, cal_hour bigint, uploaded_at timestamp_ntz, seq bigint"
+)
+LEDGER_SCHEMA = (
+    "upload_id bigint, object_name string, n_ok bigint, n_bad_header bigint, n_bad_shape bigint, "
+    "n_bad_value bigint, n_properties bigint, first_ds timestamp_ntz, last_ds timestamp_ntz"
 )
 
 
 class UploadStore:
-    """The typed ``readings`` of accepted lines, and the ``quarantine`` of all others."""
+    """The ``readings`` of accepted lines, the ``quarantine`` of all others, and the ``ledger``.
+
+    The ledger has one row for each upload that is loaded. Accepted lines get their ``seq`` once, as
+    they are loaded: it counts from 1, load by load, and by upload and line within a load.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.loads = Table(spark, f"{folder}/upload_loads")
         self.readings = Table(spark, f"{folder}/uploaded_readings", ACCEPTED_SCHEMA)
         self.quarantine = Table(spark, f"{folder}/quarantine", f"{_LINE}, line string")
+        self.ledger = Table(spark, f"{folder}/upload_ledger", LEDGER_SCHEMA)
 
-    def route(self, lines: DataFrame) -> list[tuple[Table, DataFrame]]:
-        """Each table with the parsed lines that belong in it."""
-        accepted = F.col("status") == "ok"
-        return [(self.readings, lines.where(accepted)), (self.quarantine, lines.where(~accepted))]
+    def load(self, files: DataFrame) -> None:
+        """Load the readings uploads that the ledger lacks, after finishing an interrupted load."""
+        self._pass_on()
+        files = files.where(F.col("folder") == uploads.READINGS_FOLDER)
+        new = unseen(files, self.ledger, "upload_id")
+        if not new.isEmpty():
+            names = new.select("upload_id", "folder", "object_name")
+            self.loads.append(uploads.parse_readings(new).unionByName(names, True))
+            self._pass_on()
 
-    def load(self, uploads: DataFrame) -> None:
-        """Append the lines of new uploads. An upload counts as loaded once its readings are in."""
-        pending = uploads.join(_upload_ids(self.readings), "upload_id", "left_anti")
-        lines, accepted = materialize(parse_readings(pending)), F.col("status") == "ok"
-        quarantined = _upload_ids(self.quarantine)
-        self.quarantine.append(lines.where(~accepted).join(quarantined, "upload_id", "left_anti"))
-        self.readings.append(lines.where(accepted))
+    def n_accepted(self) -> int:
+        """How many lines have been accepted, which is the last ``seq``."""
+        return last_number(self.readings, "seq")
+
+    def accepted_after(self, seq: int) -> DataFrame:
+        """The later accepted lines as rows of ``meter_readings``, with their upload and line."""
+        lines = self.readings.read().where(F.col("seq") > seq)
+        return uploads.as_raw_readings(lines, "upload_id", "line_no")
 
     def lines(self) -> DataFrame:
-        """All stored lines, from both tables."""
+        """All stored lines, accepted or not."""
         return self.readings.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
 
+    def _pass_on(self) -> None:
+        token = next(self.loads.recent_tokens(), None)
+        if not token or self.ledger.has(token):
+            return
+        rows, accepted = self.loads.read_write(token), F.col("status") == "ok"
+
+        def store_accepted() -> None:
+            lines = number_all(rows.where(accepted), ["upload_id", "line_no"], "place")
+            self.readings.append(lines.withColumn("seq", F.col("place") + self.n_accepted()), token)
 
-def _upload_ids(lines: Table) -> DataFrame:
-    return lines.read().select("upload_id").distinct()
+        refused = rows.where(~accepted)
+        concurrently(self.spark, store_accepted, lambda: self.quarantine.append(refused, token))
+        self.ledger.append(uploads.ledger(rows, rows.dropna(subset="status")), token)

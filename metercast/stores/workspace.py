@@ -1,16 +1,18 @@
 """The input tables together with what jobs have added to them in an output folder."""
 
-from functools import cached_property
+import uuid
+from functools import cached_property, reduce
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.operators.days import actual_days
 from metercast.operators.features import holiday_days
-from metercast.operators.ordering import number_all
 from metercast.operators.serving import ServingTables
-from metercast.operators.uploads import as_raw_readings
 from metercast.sources.inputs import read_input, read_or_empty, stream_input
+from metercast.sources.literals import literal_frame
 from metercast.sources.schemas import SCHEMAS
 from metercast.sources.tables import Table
 from metercast.stores.forecasts import ForecastStore
@@ -19,20 +21,27 @@ from metercast.stores.models import ModelStore
 from metercast.stores.monitor import MonitorStore
 from metercast.stores.uploads import UploadStore
 
-STORED_READINGS_SCHEMA = f"{SCHEMAS['meter_readings']}, upload_id bigint, input_seq bigint"
+STORED_READINGS_SCHEMA = f"{SCHEMAS['meter_readings']}, upload_id bigint"
 SNAPSHOT_SCHEMA = (
     "property_id bigint, ds timestamp_ntz, issued_at timestamp_ntz, temp double, n_hours bigint, "
     "enough boolean"
 )
 
+# Rows that follow an input table, however far that grows, count their ``seq`` from here.
+AFTER_ALL_INPUT = 2**62
 
-def continued(known: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The accepted lines of the uploads that ``known`` readings lack, as rows that follow those."""
-    new = accepted.join(known.select("upload_id").dropna().distinct(), "upload_id", "left_anti")
-    last_seq = known.select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-    numbered = number_all(new, ["upload_id", "line_no"], "place")
-    sequenced = numbered.withColumn("seq", F.col("place") + last_seq)
-    return as_raw_readings(sequenced, "upload_id").withColumn("input_seq", F.lit(None).cast("long"))
+
+class MonitorFolders(NamedTuple):
+    """Monitors that judge different input keep their cursors, decisions and gauges apart."""
+
+    main: str
+    served: str
+    uploads: str
+
+
+def monitor_folders(folder: str) -> MonitorFolders:
+    """Where the monitors of an output folder write."""
+    return MonitorFolders(folder, f"{folder}/served_monitor", f"{folder}/uploads_monitor")
 
 
 class Workspace:
@@ -45,12 +54,10 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, folder: str):
         self.spark, self.data_dir, self.folder = spark, data_dir, folder
         self.stored_readings = Table(spark, f"{folder}/meter_readings", STORED_READINGS_SCHEMA)
+        self.stored_until = Table(spark, f"{folder}/stored_until", "input_seq long, n_lines long")
         self.outlook_snapshot = Table(spark, f"{folder}/outlook_snapshot", SNAPSHOT_SCHEMA)
         self.forecasts = ForecastStore(spark, folder)
         self.uploads = UploadStore(spark, folder)
-        # The monitor that judges served forecasts only keeps its cursors and gauges apart.
-        self.served_monitor_folder = f"{folder}/served_monitor"
-        self.served_gauges = GaugeStore(spark, self.served_monitor_folder)
 
     @cached_property
     def models(self) -> ModelStore:
@@ -68,37 +75,35 @@ class Workspace:
         return holiday_days(read_input(self.spark, self.data_dir, "holiday_calendar"))
 
     def input_readings(self) -> DataFrame:
-        """The input table of readings as it is now, which is what streams of readings follow."""
+        """The input table of readings as it is now."""
         return read_input(self.spark, self.data_dir, "meter_readings")
 
     def readings(self) -> DataFrame:
-        """All readings: those stored, those added to the input since, then the ingested uploads."""
-        known = self.stored_readings.read().unionByName(self.unstored_input())
-        if self.uploads.readings.n_writes():
-            known = known.unionByName(continued(known, self.uploads.readings.read()))
-        return known.drop("upload_id", "input_seq")
-
-    def unstored_input(self) -> DataFrame:
-        """The input readings after the last that is stored, numbered to follow all stored rows."""
-        marks = {"upload_id": F.lit(None).cast("long"), "input_seq": F.col("seq")}
-        rows = self.input_readings().withColumns(marks)
-        if not self.stored_readings.n_writes():
-            return rows
-        last, copied = self.stored_readings.read().agg(F.max("seq"), F.max("input_seq")).first()
-        if copied is not None:
-            rows = rows.where(F.col("seq") > copied)
-        return rows.withColumn("seq", F.col("seq") + (last or 0) - (copied or 0))
+        """All readings: those stored, those added to the input since, then the lines loaded since.
+
+        Each row's ``seq`` follows from the one it came with, so nothing is sorted or counted.
+        """
+        unstored = self._unstored(self.input_readings(), AFTER_ALL_INPUT)
+        return self.stored_readings.read().unionByName(unstored).drop("upload_id")
+
+    def store_readings(self) -> None:
+        """Append all other :meth:`readings` to the stored ones, whose ``seq`` they continue."""
+        rows, token = self.input_readings(), uuid.uuid4().hex
+        (last,) = rows.agg(F.greatest(F.max("seq"), F.lit(self._stored_until()[0]))).first()
+        until = [(last, self.uploads.n_accepted())]
+        self.stored_until.replace(literal_frame(self.spark, until, self.stored_until.schema), token)
+        self.stored_readings.append(self._unstored(rows, last or 0), token)
 
     def metric_samples(self) -> DataFrame:
         """The scraped samples, which may be missing, and those that the monitors have published."""
-        published = self.monitor.published.samples.read().union(self.served_gauges.samples.read())
-        return self._optional("metric_samples").unionByName(published)
+        published = (table.read() for table in self._published_samples())
+        return reduce(lambda a, b: a.union(b), published, self._optional("metric_samples"))
 
     def stream_metric_samples(self) -> DataFrame:
         """Follow the :meth:`metric_samples` as a stream."""
         scraped = stream_input(self.spark, self.data_dir, "metric_samples", optional=True)
-        published = self.monitor.published.samples.stream()
-        return scraped.unionByName(published).unionByName(self.served_gauges.samples.stream())
+        published = (table.stream() for table in self._published_samples())
+        return reduce(lambda a, b: a.union(b), published, scraped)
 
     def outlooks(self) -> DataFrame:
         """The issued outlooks and the snapshot; either may be missing."""
@@ -122,3 +127,19 @@ class Workspace:
 
     def _optional(self, name: str) -> DataFrame:
         return read_or_empty(self.spark, self.data_dir, name)
+
+    def _published_samples(self) -> list[Table]:
+        return [GaugeStore(self.spark, own).samples for own in monitor_folders(self.folder)]
+
+    def _stored_until(self) -> tuple[int | None, int]:
+        """The last ``seq`` of the input and the number of lines that the stored readings hold."""
+        last_write = list(islice(self.stored_readings.recent_tokens(), 1))
+        return self.stored_until.read_write(*last_write).first() if last_write else (None, 0)
+
+    def _unstored(self, rows: DataFrame, lines_after: int) -> DataFrame:
+        copied, n_lines = self._stored_until()
+        if copied is not None:
+            rows = rows.where(F.col("seq") > copied)
+        lines = self.uploads.accepted_after(n_lines).withColumn("seq", F.col("seq") + lines_after)
+        rows = rows.withColumn("seq", F.col("seq") + n_lines)
+        return rows.unionByName(lines.drop("line_no"), allowMissingColumns=True)

@@ -4,7 +4,7 @@ Most of these jobs have to honour rows of any lateness, so no watermark could bo
 They keep it in their output tables instead of in executor memory.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +36,29 @@ def start_batches(
     return start(writer, folder, name, follow)
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait for queries that feed each other. If one fails, stop the others and raise its error."""
-    try:
-        running = list(queries)
+def run_stages(
+    started: Iterable[StreamingQuery],
+    stages: Iterable[Iterable[Callable[[], StreamingQuery]]],
+    follow: bool,
+) -> None:
+    """Run queries that feed each other. If one fails, stop the others and raise its error.
+
+    Queries that ``follow`` their input all run at once. Otherwise a stage starts when the one before
+    it has caught up.
+    """
+    queries = list(started)
+
+    def wait() -> None:
+        running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+
+    try:
+        for stage in stages:
+            if not follow:
+                wait()
+            queries.extend(start_query() for start_query in stage)
+        wait()
     finally:
         for query in queries:
             query.stop()

@@ -5,7 +5,7 @@ forecasts should have come from a successor, whose errors decide about the next
 That chain is sequential, so it runs per property, and only for those that fired.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from metercast.streaming.watch import STATE_SCHEMA, Watch, logged, unpack
 # A model goes live this long after the verdict, which itself has to wait for its moment to pass.
 PUBLISHING_DELAY = SECOND
 
-PROGRESS_COLUMNS = f"state struct<{STATE_SCHEMA}>, due bigint"
+PROGRESS_COLUMNS = f"state struct<{STATE_SCHEMA}>, due bigint, waiting array<timestamp_ntz>"
 _STEPS = (
     "property_id bigint, kind string, origin timestamp_ntz, model_version int, yhat array<double>, "
     "until_time timestamp_ntz, judged_at timestamp_ntz, n_pairs bigint, mae double, mape double, "
@@ -54,7 +54,8 @@ class _Walk:
             answer["yhat"] = self._floored(np.array(answer["yhat"]), answer)
         log = (logged(row["origin"], row["yhat"]) for row in self.answers if row["monitored"])
         readings = unpack(events["versions"].drop_null().to_pylist())
-        self.watch.take_in(readings, unpack(own.tobytes() for own in log))
+        recalled = len(events["recalled"].drop_null()) > 0
+        self.watch.take_in(readings, unpack(own.tobytes() for own in log), recalled)
         self.verdicts, self.runs, self.successors = [], [], []
 
     def advance(self, now: int) -> None:
@@ -91,7 +92,8 @@ class _Walk:
 
     def steps(self, owner: int, schema: pa.Schema) -> pa.Table:
         """All that the walk has found, as rows of different kinds."""
-        progress = [{"state": self.watch.to_state(), "due": self.watch.next_due()}]
+        state, waiting = self.watch.to_state(), self.watch.waiting.tolist()
+        progress = [{"state": state, "due": self.watch.next_due(), "waiting": waiting}]
         kinds = {"answer": self.answers, "verdict": self.verdicts, "progress": progress}
         rows = [row | {"property_id": owner, "kind": kind} for kind in kinds for row in kinds[kind]]
         label = {"property_id": owner, "kind": "run"}
@@ -102,7 +104,7 @@ class _Walk:
 def judge_and_retrain(
     events: DataFrame,
     now: int,
-    readings: DataFrame,
+    readings_of: Callable[[DataFrame], DataFrame],
     known_versions: DataFrame,
     holidays: Sequence[int],
     rule: RetrainRule,
@@ -110,11 +112,11 @@ def judge_and_retrain(
     """Run the streaming monitor's rule over a batch, and retrain whenever it fires.
 
     Args:
-        events: For each property, its packed new readings (``versions``), its forecasts with their
+        events: For each property, its :func:`packed_events`, its forecasts with their
             inputs, and its saved ``state`` or first ``cursor``. Times are microseconds. A value
             that fell to zero is NaN, and gets the lowest actual so far.
         now: The time before which everything has arrived.
-        readings: All readings. They are only scanned if a property fires or has such a value.
+        readings_of: Gives all readings of some properties: those that fire or have such a value.
 
     Returns:
         Rows of the ``kind`` ``answer``, ``verdict``, ``run`` or ``progress``.
@@ -139,7 +141,8 @@ def judge_and_retrain(
 
         judged = steps.select("property_id", "judged_at")
         moments = judged.union(events.select("property_id", from_micros(F.col("as_of")))).dropna()
-        history = spread(reading_versions(readings, chosen(moments), "judged_at"), ["property_id"])
+        versions = reading_versions(readings_of(redone), chosen(moments), "judged_at")
+        history = spread(versions, ["property_id"])
         highest = chosen(known_versions).groupBy("property_id").agg(F.max("model_version"))
         again = chosen(events).unionByName(highest.toDF("property_id", "highest_version"), True)
         both = again.groupBy("property_id").cogroup(history.groupBy("property_id"))

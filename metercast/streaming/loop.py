@@ -23,10 +23,11 @@ from metercast.sources.schemas import SCHEMAS
 from metercast.sources.tables import Table
 from metercast.stores.models import DEFAULT_EXPERIMENT
 from metercast.stores.workspace import Workspace
+from metercast.streaming import watch
+from metercast.streaming.arrivals import Arrivals, Slice
 from metercast.streaming.batches import start_batches
+from metercast.streaming.events import packed_events
 from metercast.streaming.feedback import PROGRESS_COLUMNS, judge_and_retrain
-from metercast.streaming.monitor import announce_complete, heartbeats, packed_events
-from metercast.streaming.watch import START_OF_TIME
 
 VERDICTS_SCHEMA = (
     "property_id bigint, origin timestamp_ntz, until_time timestamp_ntz, judged_at timestamp_ntz, "
@@ -41,10 +42,12 @@ class RetrainingLoop:
     ``verdicts``, each property's ``progress``, the answers and, last, the ``pending`` requests.
     """
 
-    def __init__(self, workspace: Workspace, rule: RetrainRule = DEFAULT_RULE):
+    def __init__(
+        self, workspace: Workspace, rule: RetrainRule = DEFAULT_RULE, lateness_hours: float = 0
+    ):
         self.workspace, self.rule = workspace, rule
         spark, folder = workspace.spark, workspace.folder
-        self.clock = Table(spark, f"{folder}/loop_clock", "now bigint")
+        self.arrivals = Arrivals(workspace, f"{folder}/loop_input", lateness_hours)
         self.steps = Table(spark, f"{folder}/loop_steps")
         self.verdicts = Table(spark, f"{folder}/loop_verdicts", VERDICTS_SCHEMA)
         progress = f"property_id bigint, {PROGRESS_COLUMNS}"
@@ -52,13 +55,13 @@ class RetrainingLoop:
         self.pending = Table(spark, f"{folder}/loop_pending", SCHEMAS["forecast_requests"])
 
     def advance(self, batch: DataFrame, token: str) -> None:
-        """Handle a batch of requests, readings and heartbeats."""
+        """Handle a batch of requests and readings, and the lines uploaded since the last."""
         earlier = self.pending.read()
         requests = earlier.union(batch.where("request_id IS NOT NULL").select(*earlier.columns))
         origin = clock.floor_time(payloads.from_date("payload"), clock.HOUR)
         requests = materialize(requests.withColumn("origin", origin))
         if not self.steps.has(token):
-            self.steps.append(self._decide(requests, batch, self._now(batch, token)), token)
+            self.steps.append(self._decide(requests, self.arrivals.release(batch, token)), token)
         steps, kind = self.steps.read_write(token), F.col("kind")
         verdicts, runs = steps.where(kind == "verdict"), steps.where(kind == "run")
         waiting = steps.where(kind == "waiting")
@@ -80,21 +83,15 @@ class RetrainingLoop:
         )
         self.pending.replace(requests.join(waiting, QUESTION, "left_semi"), token)
 
-    def _now(self, batch: DataFrame, token: str) -> int:
-        times = batch.select(F.greatest("measured_until", clock.micros("appended_at")).alias("now"))
-        latest = F.coalesce(F.max("now"), F.lit(START_OF_TIME)).alias("now")
-        self.clock.replace(times.union(self.clock.read()).agg(latest), token)
-        return self.clock.read().first().now
-
-    def _decide(self, requests: DataFrame, batch: DataFrame, now: int) -> DataFrame:
-        workspace, readings = self.workspace, self.workspace.input_readings()
+    def _decide(self, requests: DataFrame, released: Slice) -> DataFrame:
+        workspace, history, now = self.workspace, self.arrivals.history(), released.now
         # A forecast that is first asked for after its end is answered, but not monitored.
         in_time = F.bool_or(F.col("received_at") <= clock.add_hours("origin", HORIZON))
         questions = requests.groupBy(*QUESTION).agg(in_time.alias("monitored")).dropna()
         reach = Reach(questions)
         outlooks = reach.outlooks(workspace.outlooks())
         models = reach.models(workspace.models.all_models())
-        asked = with_first_history(questions, reach.readings(readings))
+        asked = with_first_history(questions, reach.readings(history.table.read()))
         asked = with_outlook(serving.with_live_model(asked, models), outlooks)
         gathered = materialize(serving.completed(serving.with_status(asked)))
         is_due, is_ok = F.col("as_of") < now, F.col("status") == "ok"
@@ -106,11 +103,17 @@ class RetrainingLoop:
             .join(inputs, QUESTION)
             .withColumns({name: clock.micros(name) for name in ("origin", "published_at")})
         )
-        active = batch.select("property_id").union(served.select("property_id")).distinct()
-        events = packed_events(batch).unionByName(forecasts, allowMissingColumns=True)
-        events = events.unionByName(self._starts(active, now), allowMissingColumns=True)
+        active = released.readings.select("property_id").union(served.select("property_id"))
+        starts = materialize(self._starts(active.distinct(), now))
+        new = served.where("monitored").selectExpr(*QUESTION, "true AS is_new")
+        watched = new.union(starts.selectExpr("property_id", "explode(waiting)", "false"))
+        events = (
+            packed_events(released, history, watch.GRACE, watched)
+            .unionByName(forecasts, allowMissingColumns=True)
+            .unionByName(starts.drop("waiting"), allowMissingColumns=True)
+        )
         versions = workspace.models.known_versions()
-        steps = judge_and_retrain(events, now, readings, versions, workspace.holidays, self.rule)
+        steps = judge_and_retrain(events, now, history.of, versions, workspace.holidays, self.rule)
         kind = F.when(is_due, "answer").otherwise("waiting").alias("kind")
         unserved = gathered.where(~(is_due & is_ok)).select(*QUESTION, kind, "status")
         return with_holdout_errors(steps).unionByName(unserved, allowMissingColumns=True)
@@ -122,7 +125,7 @@ class RetrainingLoop:
         cursors = current_cursors(self.workspace.monitor.cursor_lines()).join(active, "property_id")
         return (
             states.where(F.col("active") | (F.col("due") < now))
-            .select("property_id", "state")
+            .select("property_id", "state", "waiting")
             .unionByName(cursors.withColumn("cursor", clock.micros("cursor_time")), True)
         )
 
@@ -154,25 +157,23 @@ def continuous_retraining_loop(
     follow: bool = False,
     rule: RetrainRule = DEFAULT_RULE,
     complete: bool = False,
+    lateness_hours: float = 0.0,
 ) -> DataFrame:
     """Serve, monitor and retrain together, so that new models answer and are judged in turn.
 
     A request waits up to a day for the readings that it looks back on. Forecasts are judged as by
-    ``stream_monitor``, which also explains ``complete``. A new model learns from what had arrived
-    when the monitor fired, and is live for the origins after that.
+    ``stream_monitor``, which also explains uploads, ``complete`` and ``lateness_hours``. A new model
+    learns from what had arrived when the monitor fired, and is live for the origins after that.
 
     Returns one row per answered request. ``retrained_at`` is set if a retrained model answered,
     ``fired`` and the errors once the forecast has been judged, and ``next_version`` if that led to
     a new model.
     """
     folder = output_folder(spark, output_dir, "loop")
+    loop = RetrainingLoop(Workspace(spark, data_dir, folder), rule, lateness_hours)
     if (complete or not output_dir) and not follow:
-        announce_complete(spark, folder)
-    loop = RetrainingLoop(Workspace(spark, data_dir, folder), rule)
-    arrivals = (
-        stream_input(spark, data_dir, "forecast_requests")
-        .unionByName(stream_input(spark, data_dir, "meter_readings"), allowMissingColumns=True)
-        .unionByName(heartbeats(spark, folder), allowMissingColumns=True)
-    )
+        loop.arrivals.announce_complete()
+    inputs = (stream_input(spark, data_dir, own) for own in ("forecast_requests", "meter_readings"))
+    arrivals = loop.arrivals.stream(*inputs)
     start_batches(arrivals, loop.advance, folder, "loop", follow).awaitTermination()
     return loop.history()

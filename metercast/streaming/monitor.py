@@ -1,226 +1,181 @@
 """The retraining monitor as a stateful stream, and the retraining that its decisions set off.
 
-Readings arrive in order of ``appended_at`` and forecasts in order of ``origin``, but either may run
-ahead of the other. A forecast is judged as of the moment its ground truth arrived. More readings of
-that moment, or more rows of that forecast, may follow in a later batch or after a stop. So the
-verdict waits until both streams have moved past it, which makes it final, whatever the batching.
+A forecast is judged as of the moment its ground truth arrived. A first query puts all input in order
+of time and folds it into events. A second keeps each property's state and gives the verdicts, which
+are final and the same whatever the batching. Gauges and retraining follow those as streams.
 """
 
 import warnings
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from metercast.functions import clock
-from metercast.functions.numbers import finite
-from metercast.operators.readings import floored, usable
+from metercast.operators.ordering import running_sums
 from metercast.operators.training import train_as_of
 from metercast.session import materialize, output_folder
-from metercast.settings import DEFAULT_RULE, HORIZON, RetrainRule
+from metercast.settings import DEFAULT_RULE, RetrainRule
 from metercast.sources import folders
 from metercast.sources.inputs import stream_input
-from metercast.sources.literals import literal_frame
+from metercast.sources.literals import empty_frame
+from metercast.sources.tables import Table
 from metercast.stores.gauges import GaugeStore
 from metercast.stores.models import DEFAULT_EXPERIMENT, with_test_results
-from metercast.stores.workspace import Workspace
-from metercast.streaming.batches import await_all, start, start_batches
-from metercast.streaming.watch import (
-    END_OF_TIME,
-    PACKED_SCHEMA,
-    START_OF_TIME,
-    STATE_SCHEMA,
-    Decision,
-    Watch,
-    pack,
-    unpack,
-)
+from metercast.stores.uploads import UploadStore
+from metercast.stores.workspace import AFTER_ALL_INPUT, Workspace, monitor_folders
+from metercast.streaming import watch
+from metercast.streaming.arrivals import Arrivals
+from metercast.streaming.batches import run_stages, start, start_batches
+from metercast.streaming.events import EVENTS_SCHEMA, packed_events
+from metercast.streaming.watch import AHEAD, STATE_SCHEMA, Decision, Watch, unpack
 
 DECISIONS_SCHEMA = (
     "property_id bigint, origin timestamp_ntz, until_time timestamp_ntz, judged_at timestamp_ntz, "
     "n_pairs bigint, mae double, mape double, fired boolean, n_retrains bigint, status string"
 )
 
-_HEARTBEAT = "measured_until bigint, logged_until bigint"
-_MILLISECOND = 1000
-_AHEAD = HORIZON * clock.HOUR
-_LOWEST_SEQ = -(2**63)
-# Forecasts served here come after all of the input log.
-_FIRST_SERVED_SEQ = 2**62
-
 
 def decisions_folder(folder: str) -> str:
-    """Where the monitor appends its decisions, as a Parquet table that can be streamed from."""
+    """Where a monitor appends its decisions, as a Parquet table that can be streamed from."""
     return f"{folder}/forecast_decisions"
 
 
-def decisions_stream(session: SparkSession, folder: str) -> DataFrame:
-    """Follow the decisions of the monitor that was started in a folder."""
-    return session.readStream.schema(DECISIONS_SCHEMA).parquet(decisions_folder(folder))
-
-
-def has_run(spark: SparkSession, folder: str) -> bool:
-    """Whether a monitor has been started in the folder before."""
-    return folders.exists(spark, decisions_folder(folder))
-
-
-def announce_complete(spark: SparkSession, folder: str) -> None:
-    """Tell the monitor that no more input will come, so that it judges all that it can."""
-    heartbeat = literal_frame(spark, [(END_OF_TIME, END_OF_TIME)], _HEARTBEAT)
-    heartbeat.write.mode("append").parquet(f"{folder}/heartbeats")
-
-
-def announce_progress(readings: DataFrame, log: DataFrame, folder: str) -> None:
-    """Tell a resumed monitor how far each input has come; Spark only remembers the lower mark."""
-    logged_until = log.select(clock.micros(F.max("origin"))).scalar()
-    measured = readings.select(clock.micros(F.max("appended_at")).alias("measured_until"))
-    heartbeat = measured.withColumn("logged_until", logged_until)
-    heartbeat.write.mode("append").parquet(f"{folder}/heartbeats")
-
-
-def heartbeats(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream of announcements of how far the readings and the log have come."""
-    return spark.readStream.schema(_HEARTBEAT).parquet(f"{folder}/heartbeats/*.parquet")
-
-
-def packed_events(readings: DataFrame, log: DataFrame | None = None) -> DataFrame:
-    """Readings and log rows as versions of an hour's value, folded and packed before a shuffle."""
-
-    def versions(rows: DataFrame, is_prediction: bool, time: str, value: Column) -> DataFrame:
-        return rows.select(
-            "property_id",
-            F.lit(is_prediction).alias("is_prediction"),
-            clock.micros("ds").alias("ds"),
-            clock.micros(time).alias("time"),
-            F.when(value.isNull(), _LOWEST_SEQ).otherwise(F.col("seq")).alias("seq"),
-            value.alias("value"),
-        )
-
-    events = versions(usable(readings), False, "appended_at", floored("consumption"))
-    if log is not None:
-        value = F.when(clock.is_whole_hour("ds"), finite("yhat"))
-        events = events.unionByName(versions(log, True, "origin", value))
-    return events.mapInArrow(lambda batches: map(pack, filter(len, batches)), PACKED_SCHEMA)
-
-
-def _with_clock(events: DataFrame, readings: DataFrame, log: DataFrame, folder: str) -> DataFrame:
-    """Give each stream a watermark; the lower counts. Events carry no time, so none is late."""
-    announced = heartbeats(events.sparkSession, folder)
-
-    def ticks(stream: DataFrame, time: str, mark: str, lead: int = 0) -> DataFrame:
-        times = announced.select(mark).union(stream.select(clock.micros(time))).dropna()
-        now = F.timestamp_micros(F.col(mark) + lead).alias("now")
-        return times.select(now).withWatermark("now", "0 seconds")
-
-    return (
-        ticks(readings, "appended_at", "measured_until")
-        .union(ticks(log, "origin", "logged_until", _AHEAD))
-        .unionByName(events, allowMissingColumns=True)
-        .where(F.col("now").isNull())
-    )
-
-
 def _advance(
-    rule: RetrainRule, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    rule: RetrainRule, grace: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     # PySpark pads the frames that it sends back with empty rows, which pandas warns about.
     warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
-    watch = Watch.from_state(state.get) if state.exists else Watch()
-    now = state.getCurrentWatermarkMs() * _MILLISECOND or START_OF_TIME
-    measured_until, logged_until, late = START_OF_TIME, START_OF_TIME, set()
-    for events in () if state.hasTimedOut else chunks:
-        versions, is_prediction = events["versions"].to_numpy(), events["is_prediction"].to_numpy()
-        readings, log = unpack(versions[~is_prediction]), unpack(versions[is_prediction])
-        late.update(watch.take_in(readings, log))
-        measured_until = readings["time"].max(initial=measured_until)
-        logged_until = log["time"].max(initial=logged_until)
-    decisions = watch.judge_before(max(now, min(measured_until, logged_until + _AHEAD)), rule)
-    state.update(watch.to_state())
-    if (due := watch.next_due()) is not None:
-        state.setTimeoutTimestamp(max(due // _MILLISECOND, 1))
-    unjudged = [Decision(origin, origin + _AHEAD, 0, 0, None, None, False, 0) for origin in late]
+    own = Watch.from_state(state.get) if state.exists else Watch()
+    sides, now, recalled = {False: [], True: []}, watch.START_OF_TIME, False
+    for events in chunks:
+        now, recalled = max(now, *events["now"]), recalled or True in list(events["recalled"])
+        for is_prediction, versions in zip(events["is_prediction"], events["versions"]):
+            if versions is not None:
+                sides[is_prediction].append(versions)
+    late = own.take_in(unpack(sides[False]), unpack(sides[True]), recalled)
+    decisions = own.judge_before(now, rule, grace)
+    state.update(own.to_state())
+    unjudged = [Decision(origin, origin + AHEAD, 0, 0, None, None, False, 0) for origin in late]
     for status, rows in (("judged", decisions), ("late", unjudged)):
         if rows:
             yield pd.DataFrame(rows).assign(property_id=key[0], status=status)
 
 
-def start_monitor(
-    readings: DataFrame,
-    log: DataFrame,
-    folder: str,
-    follow: bool = False,
-    rule: RetrainRule = DEFAULT_RULE,
-) -> StreamingQuery:
-    """Judge every forecast once, and append the decision to :func:`decisions_folder`.
+@dataclass
+class Monitor:
+    """A streaming monitor with its own cursors, decisions and gauges in ``folder``.
 
-    Log rows that come after their turn are noted there too, with the ``status`` ``late``.
+    ``lateness_hours`` and ``by_arrival`` are those of :class:`Arrivals`. Unless the queries are to
+    ``follow`` their input, they end once they have caught up.
     """
-    times = {name: clock.from_micros(F.col(name)) for name in ("origin", "until_time", "judged_at")}
-    decisions = (
-        _with_clock(packed_events(readings, log), readings, log, folder)
-        .groupBy("property_id")
-        .applyInPandasWithState(
-            partial(_advance, rule),
-            DECISIONS_SCHEMA.replace("timestamp_ntz", "bigint"),
-            STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+
+    workspace: Workspace
+    folder: str
+    rule: RetrainRule = DEFAULT_RULE
+    follow: bool = False
+    lateness_hours: float = 0
+    by_arrival: bool = False
+
+    def __post_init__(self):
+        self.spark, own = self.workspace.spark, f"{self.folder}/monitor_input"
+        self.arrivals = Arrivals(self.workspace, own, self.lateness_hours, self.by_arrival)
+        self.events = Table(self.spark, f"{own}/events", f"{EVENTS_SCHEMA}, now bigint")
+
+    def run(
+        self,
+        sources: Sequence[DataFrame],
+        complete: bool,
+        retrain: bool = False,
+        upstream: Sequence[StreamingQuery] = (),
+    ) -> None:
+        """Monitor streams of readings, log rows and uploaded files, and the lines loaded here.
+
+        ``upstream`` are running queries that write what the sources read.
+        """
+        if complete and not self.follow:
+            self.arrivals.announce_complete()
+        consumers = [self.start_retraining, self.start_gauges] if retrain else [self.start_gauges]
+        stages = [partial(self.start_ordering, *sources)], [self.start_judging], consumers
+        run_stages(upstream, stages, self.follow)
+
+    def decisions(self) -> DataFrame:
+        """The verdicts so far."""
+        rows = self.spark.read.schema(DECISIONS_SCHEMA).parquet(decisions_folder(self.folder))
+        return rows.where(F.col("status") == "judged").drop("n_retrains", "status")
+
+    def start_ordering(self, *sources: DataFrame) -> StreamingQuery:
+        """Write the events of each slice of time. A property's lie in one file, to be read at once."""
+
+        def order(batch: DataFrame, token: str) -> None:
+            released = self.arrivals.release(batch, token)
+            events = packed_events(released, self.arrivals.history(), watch.GRACE)
+            timed = events.withColumn("now", F.lit(released.now).cast("long"))
+            self.events.replace(timed.repartition("property_id"), token)
+
+        return start_batches(self.arrivals.stream(*sources), order, self.folder, "order", self.follow)
+
+    def start_judging(self) -> StreamingQuery:
+        """Judge every forecast once, and append the decision to :func:`decisions_folder`.
+
+        A forecast that comes after a later one was judged is noted with the ``status`` ``late``.
+        """
+        times = {n: clock.from_micros(F.col(n)) for n in ("origin", "until_time", "judged_at")}
+        times["judged_at"] = F.when(F.col("status") == "judged", times["judged_at"])
+        decisions = (
+            self.events.stream()
+            .groupBy("property_id")
+            .applyInPandasWithState(
+                partial(_advance, self.rule, watch.GRACE),
+                DECISIONS_SCHEMA.replace("timestamp_ntz", "bigint"),
+                STATE_SCHEMA,
+                "append",
+                GroupStateTimeout.NoTimeout,
+            )
+            .withColumns(times)
         )
-        .withColumns(times | {"judged_at": F.when(F.col("status") == "judged", times["judged_at"])})
-    )
-    writer = decisions.writeStream.format("parquet").option("path", decisions_folder(folder))
-    return start(writer, folder, "monitor", follow)
+        writer = decisions.writeStream.format("parquet")
+        writer = writer.option("path", decisions_folder(self.folder))
+        return start(writer, self.folder, "judge", self.follow)
 
+    def start_gauges(self) -> StreamingQuery:
+        """Publish a property's errors and its number of retrains whenever it is judged.
 
-def start_gauges(
-    decisions: DataFrame, gauges: GaugeStore, folder: str, follow: bool = False
-) -> StreamingQuery:
-    """Publish a property's errors and its number of retrains whenever it is judged.
+        All verdicts of one moment are given out together, so each moment is sampled once.
+        """
+        publish = GaugeStore(self.spark, self.folder).publish
+        return start_batches(self._verdicts(), publish, self.folder, "gauges", self.follow)
 
-    The monitor gives out all verdicts of one moment together, so each moment is sampled once.
-    """
-    judged = decisions.where(F.col("status") == "judged")
-    return start_batches(judged, gauges.publish, folder, "gauges", follow)
-
-
-def start_retraining(
-    decisions: DataFrame, workspace: Workspace, follow: bool = False
-) -> StreamingQuery:
-    """Publish a forecaster for each decision that fired, from the readings known when it did."""
-
-    def retrain(batch: DataFrame, token: str) -> None:
-        causes = materialize(batch)
-        if not causes.isEmpty():
-            trained = train_as_of(workspace.input_readings(), causes, workspace.holidays)
-            workspace.models.publish(trained, workspace.holidays, DEFAULT_EXPERIMENT, token)
-
-    fired = decisions.where("fired").select("property_id", "until_time", "judged_at")
-    return start_batches(fired, retrain, workspace.folder, "retrain", follow)
-
-
-def _run(
-    workspace: Workspace, follow: bool, complete: bool, rule: RetrainRule, *consumers: Callable
-) -> None:
-    """Monitor the input log and the forecasts served into the folder, and feed the consumers."""
-    spark, data_dir, folder = workspace.spark, workspace.data_dir, workspace.folder
-    if complete and not follow:
-        announce_complete(spark, folder)
-    elif has_run(spark, folder):
-        announce_progress(workspace.input_readings(), workspace.prediction_log(), folder)
+    def start_retraining(self) -> StreamingQuery:
+        """Publish a forecaster for each decision that fired, from the readings known when it did."""
+        models, holidays = self.workspace.models, self.workspace.holidays
+
+        def retrain(batch: DataFrame, token: str) -> None:
+            causes = materialize(batch)
+            if not causes.isEmpty():
+                trained = train_as_of(self.arrivals.history().of(causes), causes, holidays)
+                models.publish(trained, holidays, DEFAULT_EXPERIMENT, token)
+
+        fired = self._verdicts().where("fired").select("property_id", "until_time", "judged_at")
+        return start_batches(fired, retrain, self.folder, "retrain", self.follow)
+
+    def _verdicts(self) -> DataFrame:
+        rows = self.spark.readStream.schema(DECISIONS_SCHEMA).parquet(decisions_folder(self.folder))
+        return rows.where(F.col("status") == "judged")
+
+
+def _readings_and_log(workspace: Workspace) -> list[DataFrame]:
+    """Follow the input readings, the input log and, after it, the forecasts served here."""
+    spark, data_dir = workspace.spark, workspace.data_dir
     inherited = stream_input(spark, data_dir, "prediction_log", optional=True)
     served = workspace.forecasts.log.stream().select(*inherited.columns)
-    log = inherited.union(served.withColumn("seq", F.col("seq") + _FIRST_SERVED_SEQ))
-    readings = stream_input(spark, data_dir, "meter_readings")
-    monitor = start_monitor(readings, log, folder, follow, rule)
-    if not follow:
-        monitor.awaitTermination()
-    decisions = decisions_stream(spark, folder)
-    gauges = start_gauges(decisions, workspace.monitor.published, folder, follow)
-    await_all(*(consumer(decisions, workspace, follow) for consumer in consumers), gauges, monitor)
+    log = inherited.union(served.withColumn("seq", F.col("seq") + AFTER_ALL_INPUT))
+    return [stream_input(spark, data_dir, "meter_readings"), log]
 
 
 def stream_monitor(
@@ -230,23 +185,59 @@ def stream_monitor(
     follow: bool = False,
     rule: RetrainRule = DEFAULT_RULE,
     complete: bool = False,
+    lateness_hours: float = 0.0,
 ) -> DataFrame:
     """Wait for each forecast's ground truth, judge it once, and keep a cursor per property.
 
-    The newest verdicts are held back for the next run, unless the input is declared ``complete``.
-    A run without ``output_dir`` can't be resumed, and always takes its input as complete.
+    Lines that any job has loaded into the folder count as readings. A verdict is held back until
+    both readings and forecasts have moved ``lateness_hours`` past its moment, or the input is
+    declared ``complete``. A run without ``output_dir`` can't be resumed, and is always complete.
     """
     folder = output_folder(spark, output_dir, "stream-monitor")
-    _run(Workspace(spark, data_dir, folder), follow, complete or not output_dir, rule)
-    decisions = spark.read.schema(DECISIONS_SCHEMA).parquet(decisions_folder(folder))
-    return decisions.where(F.col("status") == "judged").drop("n_retrains", "status")
+    monitor = Monitor(Workspace(spark, data_dir, folder), folder, rule, follow, lateness_hours)
+    monitor.run(_readings_and_log(monitor.workspace), complete or not output_dir)
+    return monitor.decisions()
+
+
+def monitor_uploaded_readings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    follow: bool = False,
+    rule: RetrainRule = DEFAULT_RULE,
+    complete: bool = False,
+    lateness_hours: float = 0.0,
+) -> DataFrame:
+    """Load readings files as they are uploaded, and judge the waiting forecasts against them.
+
+    An accepted line is a reading that arrived with its file, and of an hour's readings the last to
+    arrive counts. So an upload can complete a forecast or correct any hour, but changes no earlier
+    decision. ``n_uploaded`` counts the property's lines that had arrived when it was judged. All
+    else is as in ``stream_monitor``.
+    """
+    workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "monitor-uploads"))
+    folder = monitor_folders(workspace.folder).uploads
+    monitor = Monitor(workspace, folder, rule, follow, lateness_hours, by_arrival=True)
+    files = stream_input(spark, data_dir, "csv_uploads")
+    monitor.run([*_readings_and_log(workspace), files], complete or not output_dir)
+
+    decisions, lines = monitor.decisions(), UploadStore(spark, workspace.folder).readings.read()
+    arrived = lines.groupBy("property_id", F.col("uploaded_at").alias("judged_at")).count()
+    steps = decisions.withColumn("count", F.lit(0)).unionByName(arrived, allowMissingColumns=True)
+    order, sums = ["judged_at", "origin"], {"n_uploaded": F.col("count")}
+    counted = running_sums(steps, ["property_id"], order, sums).dropna(subset="origin")
+    return counted.select(*decisions.columns[:4], "n_uploaded", *decisions.columns[4:])
 
 
 def late_forecasts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """List the forecasts that were logged too late for the streaming monitor to judge them."""
-    decisions = spark.read.schema(DECISIONS_SCHEMA).parquet(decisions_folder(output_dir))
+    """List the forecasts that came too late for any of a folder's monitors to judge them."""
+    late = empty_frame(spark, "property_id bigint, origin timestamp_ntz")
     only_late = F.bool_and(F.col("status") == "late").alias("late")
-    return decisions.groupBy("property_id", "origin").agg(only_late).where("late").drop("late")
+    for location in map(decisions_folder, monitor_folders(output_dir)):
+        if folders.exists(spark, location):
+            forecasts = spark.read.schema(DECISIONS_SCHEMA).parquet(location).groupBy(*late.columns)
+            late = late.union(forecasts.agg(only_late).where("late").drop("late"))
+    return late.distinct()
 
 
 def stream_retrain(
@@ -256,10 +247,12 @@ def stream_retrain(
     follow: bool = False,
     rule: RetrainRule = DEFAULT_RULE,
     complete: bool = False,
+    lateness_hours: float = 0.0,
 ) -> DataFrame:
     """Run the streaming monitor, and retrain and republish a property whenever it fires."""
     workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "stream-retrain"))
-    _run(workspace, follow, complete or not output_dir, rule, start_retraining)
+    monitor = Monitor(workspace, workspace.folder, rule, follow, lateness_hours)
+    monitor.run(_readings_and_log(workspace), complete or not output_dir, retrain=True)
     results = ["n_train", "test_origin", "yhat", "n_test", "mae", "mape", "model_version"]
     runs = with_test_results(workspace.models.runs.read().where(F.col("judged_at").isNotNull()))
     return runs.select("property_id", "until_time", "judged_at", *results)

@@ -1,5 +1,6 @@
 """The streaming monitor's decisions once all input has arrived, stated in DuckDB SQL."""
 
+from metercast.plans.ingest_sql import INGEST_READING_UPLOADS
 from metercast.plans.shared_sql import IDENTIFIED, MAE, MAPE, floored
 
 STREAM_MONITOR = f"""
@@ -49,3 +50,21 @@ SELECT property_id, origin, until_time, judged_at, n_pairs, if(n_pairs >= 24, k.
        if(n_pairs >= 24, k.mape, NULL) AS mape, fired
 FROM origins JOIN walk USING (property_id, turn) LEFT JOIN known k USING (property_id, turn)
 """
+
+MONITOR_UPLOADED_READINGS = f"""
+WITH uploaded AS MATERIALIZED (
+    SELECT upload_id, line_no, property_id, ds AS reading_time, y AS consumption,
+           uploaded_at AS appended_at
+    FROM ({INGEST_READING_UPLOADS}) JOIN csv_uploads USING (upload_id) WHERE status = 'ok'
+),
+combined AS MATERIALIZED (
+    SELECT * REPLACE (row_number() OVER (
+        ORDER BY appended_at, upload_id NULLS FIRST, line_no, seq) AS seq)
+    FROM (FROM meter_readings UNION ALL BY NAME FROM uploaded)
+)
+SELECT property_id, origin, until_time, judged_at,
+       (SELECT count(*) FROM uploaded u
+        WHERE u.property_id = d.property_id AND appended_at <= judged_at) AS n_uploaded,
+       n_pairs, mae, mape, fired
+FROM (WITH meter_readings AS (FROM combined) FROM ({STREAM_MONITOR})) d
+"""

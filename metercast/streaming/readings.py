@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metercast.functions.clock import day_number
 from metercast.functions.numbers import finite
-from metercast.operators import uploads
 from metercast.operators.readings import first_arrivals, floored, usable
 from metercast.session import materialize, output_folder
 from metercast.sources.inputs import stream_input
@@ -16,10 +15,6 @@ from metercast.sources.tables import Table
 from metercast.stores.uploads import UploadStore
 from metercast.streaming.batches import BY_WEEK, in_same_periods, merge_into, start_batches
 
-LEDGER_SCHEMA = (
-    "upload_id bigint, object_name string, n_ok bigint, n_bad_header bigint, n_bad_shape bigint, "
-    "n_bad_value bigint, n_properties bigint, first_ds timestamp_ntz, last_ds timestamp_ntz"
-)
 CLEANED_SCHEMA = (
     "seq bigint, property_id bigint, ds timestamp_ntz, y double, temp double, consumption double, "
     "day int"
@@ -32,21 +27,11 @@ ACTUALS_SCHEMA = (
 _READING = ("property_id", "ds", "consumption")
 
 
-def upload_ledger(spark: SparkSession, folder: str) -> Table:
-    """The table with one row per loaded upload."""
-    return Table(spark, f"{folder}/upload_ledger", LEDGER_SCHEMA)
-
-
 def start_ingest(files: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
     """Load each upload's lines into the readings or the quarantine, and enter it in the ledger."""
-    store = UploadStore(files.sparkSession, folder)
-    ledger = upload_ledger(files.sparkSession, folder)
 
-    def load(batch: DataFrame, token: str) -> None:
-        lines = materialize(uploads.parse_readings(batch))
-        for table, rows in store.route(lines):
-            table.append(rows, token)
-        ledger.append(uploads.ledger(batch, lines), token)
+    def load(batch: DataFrame, _: str) -> None:
+        UploadStore(files.sparkSession, folder).load(batch)
 
     return start_batches(files, load, folder, "ingest", follow)
 
@@ -57,7 +42,7 @@ def stream_ingest_uploads(
     """Load each newly uploaded readings file exactly once, and return the ledger of all loads."""
     folder = output_folder(spark, output_dir, "stream-ingest")
     start_ingest(stream_input(spark, data_dir, "csv_uploads"), folder, follow).awaitTermination()
-    return upload_ledger(spark, folder).read()
+    return UploadStore(spark, folder).ledger.read()
 
 
 def cleaned_readings(spark: SparkSession, folder: str) -> Table:

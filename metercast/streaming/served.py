@@ -1,16 +1,18 @@
-"""Serving, judging what was served, and publishing the gauges, as three streams in a row."""
+"""Serving, judging what was served, and publishing the gauges, as streams in a row."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
 from metercast.functions import clock
 from metercast.functions.labels import label
 from metercast.session import output_folder
-from metercast.settings import DEFAULT_RULE, RetrainRule
+from metercast.settings import DEFAULT_RULE, HORIZON, RetrainRule
 from metercast.sources.inputs import stream_input
-from metercast.stores.workspace import Workspace
-from metercast.streaming import monitor
-from metercast.streaming.batches import await_all
+from metercast.stores.gauges import GaugeStore
+from metercast.stores.workspace import Workspace, monitor_folders
 from metercast.streaming.forecasts import start_serving
+from metercast.streaming.monitor import Monitor
 
 
 def monitor_served_forecasts(
@@ -20,34 +22,29 @@ def monitor_served_forecasts(
     follow: bool = False,
     rule: RetrainRule = DEFAULT_RULE,
     complete: bool = False,
+    lateness_hours: float = math.inf,
 ) -> DataFrame:
     """Answer requests, judge those forecasts as readings arrive, and publish the monitor's gauges.
 
     Whenever a property is judged, its ``model_mae``, ``model_mape`` and ``retrain_total`` are
     sampled for the dashboard and the alerts. Nothing is retrained, and the input log plays no part.
 
-    The newest verdicts are held back for the next run, unless the input is declared ``complete``.
-    A run without ``output_dir`` can't be resumed, and always takes its input as complete.
+    Requests are answered at once. They may ask about any origin, though, and a verdict depends on
+    all earlier forecasts. So it waits until the input has moved ``lateness_hours`` past it or is
+    declared ``complete``. By default only the latter counts, and any order of requests gives the
+    same samples. A job that follows its input is never complete, so there the default is a day.
+    A run without ``output_dir`` can't be resumed, and is always complete.
     """
     workspace = Workspace(spark, data_dir, output_folder(spark, output_dir, "monitor-served"))
     requests = stream_input(spark, data_dir, "forecast_requests")
     readings = stream_input(spark, data_dir, "meter_readings")
-    serving = start_serving(requests, data_dir, workspace.folder, follow)
-    if not follow:
-        serving.awaitTermination()
-
-    folder, served = workspace.served_monitor_folder, workspace.forecasts.log
-    if (complete or not output_dir) and not follow:
-        monitor.announce_complete(spark, folder)
-    elif monitor.has_run(spark, folder):
-        monitor.announce_progress(workspace.input_readings(), served.read(), folder)
+    folder = monitor_folders(workspace.folder).served
+    lateness = HORIZON if follow and math.isinf(lateness_hours) else lateness_hours
+    monitor = Monitor(workspace, folder, rule, follow, lateness)
+
     # A later origin supersedes an earlier one, in whichever order the two were asked for.
-    log = served.stream().withColumn("seq", clock.micros("origin"))
-    judging = monitor.start_monitor(readings, log, folder, follow, rule)
-    if not follow:
-        judging.awaitTermination()
-
-    gauges, decisions = workspace.served_gauges, monitor.decisions_stream(spark, folder)
-    await_all(monitor.start_gauges(decisions, gauges, folder, follow), judging, serving)
-    instance = label("instance").alias("instance")
-    return gauges.samples.read().select(instance, "metric_name", "ts", "sample_value")
+    log = workspace.forecasts.log.stream().withColumn("seq", clock.micros("origin"))
+    serving = start_serving(requests, data_dir, workspace.folder, follow)
+    monitor.run([readings, log], complete or not output_dir, upstream=[serving])
+    samples = GaugeStore(spark, folder).samples.read()
+    return samples.select(label("instance").alias("instance"), "metric_name", "ts", "sample_value")

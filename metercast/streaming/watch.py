@@ -15,7 +15,7 @@ from metercast.settings import HORIZON, RetrainRule
 
 PACKED_SCHEMA = "property_id bigint, is_prediction boolean, versions binary"
 STATE_SCHEMA = (
-    "cursor bigint, last_origin bigint, closed_until bigint, n_retrains bigint, waiting binary, "
+    "cursor bigint, last_origin bigint, last_judged_at bigint, n_retrains bigint, waiting binary, "
     "readings binary, predictions binary, settled binary, unpaired binary"
 )
 
@@ -23,7 +23,11 @@ STATE_SCHEMA = (
 START_OF_TIME = -(2**62)
 END_OF_TIME = 2**62
 
-# For so long, an hour that nothing has predicted keeps its value for a forecast that is late.
+# From a forecast's origin to its end.
+AHEAD = HORIZON * HOUR
+
+# For so long, the state keeps the value of an hour that nothing has predicted. After that it is
+# looked up in the history if it is needed, so this weighs memory against reads and changes no verdict.
 GRACE = 14 * DAY
 
 # One value for the hour ``ds``, known from ``time`` on.
@@ -74,6 +78,14 @@ def logged(origin: int, yhat: Sequence[float]) -> np.ndarray:
     return np.rec.fromarrays([origin + STEPS * HOUR, made_at, made_at, yhat], _VERSION)
 
 
+def needs_history(origin, ds, now: int, grace: int):
+    """Whether a new prediction may need readings that a state which has reached ``now`` let go.
+
+    It takes numbers, arrays and Spark columns alike.
+    """
+    return (origin < now - AHEAD) | (ds <= now - AHEAD - grace)
+
+
 def _no_times() -> np.ndarray:
     return np.empty(0, "i8")
 
@@ -112,13 +124,13 @@ class Watch:
     A pair that is older than the judged window only ever counts as one more pair, so its values are
     dropped and its hour joins ``settled``, the starts and ends of ranges of such hours. After the
     ``GRACE``, an hour without a prediction joins ``unpaired`` likewise. The state of a property
-    thus grows with its gaps, and not with its history. Origins up to ``closed_until`` come too late
-    to be judged.
+    thus grows with its gaps, and not with its history. Origins up to ``last_origin`` come too late to
+    be judged.
     """
 
     cursor: int | None = None
     last_origin: int | None = None
-    closed_until: int = START_OF_TIME
+    last_judged_at: int | None = None
     n_retrains: int = 0
     waiting: np.ndarray = field(default_factory=_no_times)
     readings: np.ndarray = field(default_factory=_no_versions)
@@ -134,17 +146,21 @@ class Watch:
 
     def to_state(self) -> tuple:
         """A row of ``STATE_SCHEMA``."""
-        numbers = (self.cursor, self.last_origin, self.closed_until, self.n_retrains)
+        numbers = (self.cursor, self.last_origin, self.last_judged_at, self.n_retrains)
         arrays = (self.waiting, self.readings, self.predictions, self.settled, self.unpaired)
         return (*numbers, *(array.tobytes() for array in arrays))
 
-    def take_in(self, readings: np.ndarray, log: np.ndarray) -> np.ndarray:
+    def take_in(self, readings: np.ndarray, log: np.ndarray, recalled: bool = False) -> np.ndarray:
         """Add versions of readings and log rows, and return the origins that are too late.
 
-        A log row without a value still announces its origin.
+        A log row without a value still announces its origin. If any row :func:`needs_history`, the
+        readings have to be ``recalled``, that is all that the property has ever had.
         """
         origins = np.unique(log["time"])
-        self.waiting = np.union1d(self.waiting, origins[origins > self.closed_until])
+        in_time = origins > (START_OF_TIME if self.last_origin is None else self.last_origin)
+        self.waiting = np.union1d(self.waiting, origins[in_time])
+        if recalled:
+            self.unpaired = _no_times()
 
         def merged(stored, new):
             both = np.concatenate([stored, new])
@@ -153,11 +169,11 @@ class Watch:
 
         self.readings = merged(self.readings, readings[~_within(self.unpaired, readings)])
         self.predictions = merged(self.predictions, log[~np.isnan(log["value"])])
-        return origins[origins <= self.closed_until]
+        return origins[~in_time]
 
     def revise(self, origin: int, yhat: np.ndarray) -> None:
         """Replace the values of a forecast that has just been taken in."""
-        nearby = _between(self.predictions, origin, origin + HORIZON * HOUR)
+        nearby = _between(self.predictions, origin, origin + AHEAD)
         own = nearby["time"] == origin
         nearby["value"][own] = yhat[(nearby["ds"][own] - origin) // HOUR - 1]
 
@@ -165,7 +181,7 @@ class Watch:
         """When the oldest waiting forecast is judged; None until a reading has reached its end."""
         if not len(self.waiting):
             return None
-        until = int(self.waiting[0]) + HORIZON * HOUR
+        until = int(self.waiting[0]) + AHEAD
         arrivals = self.readings["time"][np.searchsorted(self.readings["ds"], until) :]
         return max(int(arrivals.min()), until) if len(arrivals) else None
 
@@ -174,29 +190,26 @@ class Watch:
         while (due := self.next_due()) is not None and due < now:
             yield self._judge_next(due, rule)
 
-    def judge_before(self, now: int, rule: RetrainRule) -> list[Decision]:
+    def judge_before(self, now: int, rule: RetrainRule, grace: int = GRACE) -> list[Decision]:
         """All :meth:`decisions_before` ``now``. What no later one can need is then dropped."""
         decisions = list(self.decisions_before(now, rule))
         if self.last_origin is not None:
-            self._settle_pairs(now, rule)
-        self._trim_readings(now)
+            self._settle_pairs(rule)
+        self._trim_readings(now, grace)
         return decisions
 
     def _paired(self, judged_at: int) -> tuple[np.ndarray, np.ndarray, int]:
         """Both sides of the open pairs up to the last judged hour, and the open actuals' count."""
-        span = self.cursor, self.last_origin + HORIZON * HOUR
+        span = self.cursor, self.last_origin + AHEAD
         measured, predicted = _between(self.readings, *span), _between(self.predictions, *span)
         measured = measured.take(_newest(measured, judged_at))
         predicted = predicted.take(_newest(predicted, self.last_origin))
-        overdue = predicted["ds"][_within(self.unpaired, predicted)]
-        self.settled = _toggled(self.settled, overdue)
-        self.unpaired = _toggled(self.unpaired, overdue)
         _, left, right = np.intersect1d(measured["ds"], predicted["ds"], True, return_indices=True)
         return measured.take(left), predicted.take(right), len(measured)
 
     def _judge_next(self, judged_at: int, rule: RetrainRule) -> Decision:
         origin, self.waiting = int(self.waiting[0]), self.waiting[1:]
-        self.last_origin = self.closed_until = origin
+        self.last_origin, self.last_judged_at = origin, judged_at
         if self.cursor is None:
             self.cursor = origin + HOUR
         measured, predicted, n_open_actuals = self._paired(judged_at)
@@ -205,24 +218,23 @@ class Watch:
         if n_pairs >= rule.window and len(measured):
             latest = slice(-rule.window, None)
             mae, mape = mean_errors(measured["value"][latest], predicted["value"][latest])
-        until = origin + HORIZON * HOUR
+        until = origin + AHEAD
         if fired := rule.breached(mae, mape) and rule.covered(n_pairs, n_actuals):
             self.cursor, self.settled, self.unpaired = until, _no_times(), _no_times()
             self.n_retrains += 1
         return Decision(origin, until, judged_at, n_pairs, mae, mape, fired, self.n_retrains)
 
-    def _settle_pairs(self, now: int, rule: RetrainRule) -> None:
-        old = self._paired(now - 1)[0]["ds"][: -rule.window]
+    def _settle_pairs(self, rule: RetrainRule) -> None:
+        old = self._paired(self.last_judged_at)[0]["ds"][: -rule.window]
         self.settled = _toggled(self.settled, old)
         self.predictions = self._still_needed(self.predictions, self.last_origin)
 
-    def _trim_readings(self, now: int) -> None:
+    def _trim_readings(self, now: int, grace: int) -> None:
         readings = self._still_needed(self.readings, now - 1)
-        horizon = int(self.waiting.min(initial=now)) - GRACE
+        horizon = int(self.waiting.min(initial=now - AHEAD)) - grace
         old = readings["ds"][(readings["ds"] <= horizon) & (readings["time"] < now)]
         old = np.setdiff1d(old, self.predictions["ds"])
         if len(old):
-            self.closed_until = max(self.closed_until, int(old[-1]))
             readings = readings[~np.isin(readings["ds"], old)]
             if self.cursor is not None:
                 self.unpaired = _toggled(self.unpaired, old[old > self.cursor])
@@ -238,5 +250,5 @@ class Watch:
         """Leave out the hours that are settled, or lie behind the cursor and all waiting ends."""
         if self.last_origin is None:
             return versions
-        behind = min(self.cursor, self.last_origin + HORIZON * HOUR)
+        behind = min(self.cursor, self.last_origin + AHEAD)
         return versions[(versions["ds"] > behind) & ~_within(self.settled, versions)]

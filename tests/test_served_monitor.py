@@ -4,6 +4,7 @@ from operator import itemgetter
 
 from metercast.plans.dashboards import forecast_health_dashboard
 from metercast.streaming.gauges import stream_error_alerts
+from metercast.streaming.monitor import late_forecasts
 from metercast.streaming.served import monitor_served_forecasts
 from tests.compare import column, records
 from tests.tables import add_files, forecast, hour, model, outlook, reading, request
@@ -49,3 +50,33 @@ def test_one_moment_is_sampled_once_and_the_later_origin_counts(spark, data):
         forecast_requests=[request(1, 12), request(2, 0, received=13)],
     )
     assert levels(monitor_served_forecasts(spark, data)) == {hour(40): [0.5, 25, 1]}
+
+
+def four_days(data):
+    return add_files(
+        data,
+        forecast_models=[model(1, base_level=1.0)],
+        temp_outlooks=[row for issued in range(0, 121, 24) for row in outlook(issued)],
+        meter_readings=[reading(at, 2.0) for at in range(-30, 200)],
+    )
+
+
+def test_requests_in_any_order_over_several_runs_give_the_samples_of_one(spark, data, out):
+    four_days(data)
+    for origins in ([72, 24], [0], [48]):
+        add_files(data, forecast_requests=[request(origin, origin) for origin in origins])
+        samples = monitor_served_forecasts(spark, data, out, complete=48 in origins)
+    later = {hour(24 * day + 24): [1, 50, day] for day in (1, 2, 3)}
+    assert levels(samples) == {hour(24): [0, 0, 0]} | later
+    assert records(late_forecasts(spark, out)) == []
+
+
+def test_a_request_counts_within_the_lateness_and_is_listed_beyond_it(spark, data, out):
+    def run(*origins):
+        add_files(data, forecast_requests=[request(origin, origin) for origin in origins])
+        return levels(monitor_served_forecasts(spark, data, out, lateness_hours=30))
+
+    four_days(data)
+    assert run(24, 72) == {hour(48): [0, 0, 0]}
+    assert run(0, 48, 120) == {hour(48): [0, 0, 0], hour(72): [1, 50, 1], hour(96): [1, 50, 2]}
+    assert records(late_forecasts(spark, out)) == [{"property_id": 1, "origin": hour(0)}]

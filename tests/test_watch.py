@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from metercast.functions.clock import HOUR
+from metercast.functions.clock import DAY, HOUR
 from metercast.settings import DEFAULT_RULE, RetrainRule
-from metercast.streaming.watch import END_OF_TIME, Watch, pack, unpack
+from metercast.streaming.watch import END_OF_TIME, GRACE, Watch, needs_history, pack, unpack
 from tests.compare import close
 
 
@@ -19,14 +19,22 @@ def event(is_prediction: bool, ds: int, time: int, value: float, seq: int) -> di
     return {"property_id": 1, "is_prediction": is_prediction, "seq": seq, "value": value} | times
 
 
-def replay(batches, rule):
+def sides(events):
+    packed = pack(pa.RecordBatch.from_pylist(events)).to_pandas()
+    return (unpack(packed.versions[packed.is_prediction == side]) for side in (False, True))
+
+
+def replay(batches, rule, grace=GRACE):
     """The decisions, and the last size of the state that is saved between batches."""
-    watch, decisions = Watch(), []
+    watch, decisions, history, now = Watch(), [], [], -END_OF_TIME
     for batch in filter(None, batches):
-        packed = pack(pa.RecordBatch.from_pylist(batch)).to_pandas()
-        versions, logged = packed.versions, packed.is_prediction
-        watch.take_in(unpack(versions[~logged]), unpack(versions[logged]))
-        decisions += watch.judge_before(batch[-1]["time"], rule)
+        history += batch
+        readings, log = sides(batch)
+        if recalled := needs_history(log["time"], log["ds"], now, grace).any():
+            readings, _ = sides(history)
+        watch.take_in(readings, log, recalled)
+        now = max(now, batch[-1]["time"])
+        decisions += watch.judge_before(now, rule, grace)
         watch = Watch.from_state(watch.to_state())
     size = sum(len(part) for part in watch.to_state() if isinstance(part, bytes))
     return decisions + watch.judge_before(END_OF_TIME, rule), size
@@ -73,6 +81,26 @@ def test_decisions_do_not_depend_on_batching(rng, cuts):
     assert close(replay(batches, rule)[0], list(decide_with_hindsight(events, rule)))
 
 
+@pytest.mark.parametrize("grace", [0, DAY, GRACE, 1000 * DAY])
+@settings(deadline=None, database=None, max_examples=15)
+@given(st.randoms(use_true_random=True), st.sampled_from([0, 30, 700]))
+def test_the_grace_changes_no_verdict_in_sixty_days(grace, rng, log_delay):
+    rule, n_hours = RetrainRule(max_mae=0.8, window=12, min_coverage_pct=3), 24 * 60
+    seqs = iter(rng.sample(range(3000), 3000))
+    events = [
+        event(False, ds, ds + rng.choice([0, 0, 3, 90, 800, -30]), rng.uniform(1, 3), next(seqs))
+        for ds in rng.choices(range(n_hours), k=2000)
+    ]
+    for origin in rng.sample(range(n_hours), 20):
+        for ds in [*rng.choices(range(origin + 1), k=6), origin + 1, origin + 24]:
+            events.append(event(True, ds, origin, rng.uniform(1, 3), next(seqs)))
+    events.sort(key=lambda row: row["time"] + row["is_prediction"] * log_delay * HOUR)
+    between_readings = [i for i, row in enumerate(events) if not row["is_prediction"]]
+    cuts = [0, *sorted(rng.sample(between_readings, 40)), len(events)]
+    decisions, _ = replay([events[start:end] for start, end in pairwise(cuts)], rule, grace)
+    assert close(decisions, list(decide_with_hindsight(events, rule)))
+
+
 def test_the_state_of_a_good_forecaster_does_not_grow():
     def day(origin):
         hours = range(origin + 1, origin + 25)
