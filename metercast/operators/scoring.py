@@ -1,6 +1,11 @@
 """Scoring the feature vectors in JSON requests with the models that runs have saved."""
 
-from collections.abc import Callable, Mapping
+import sys
+import uuid
+from collections import OrderedDict
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from itertools import starmap
+from types import ModuleType
 from typing import Any
 
 import numpy as np
@@ -14,6 +19,8 @@ from metercast.functions import payloads
 from metercast.functions.numbers import array_sum, finite
 from metercast.operators.arrow_output import arrow_schema, to_table
 
+_MODEL_CACHE = "metercast_worker_models"
+
 
 def with_artifacts(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per request with its run's ``artifact``, null if there is none.
@@ -76,23 +83,44 @@ def score_linear(requests: DataFrame) -> DataFrame:
     return scored.withColumnRenamed("result", "prediction")
 
 
+def _worker_models() -> OrderedDict:
+    """The models that this Python process holds, the least recently used first.
+
+    Every task brings its own copy of this module's globals, so they live in a module of their own.
+    """
+    home = sys.modules.setdefault(_MODEL_CACHE, ModuleType(_MODEL_CACHE))
+    return vars(home).setdefault("models", OrderedDict())
+
+
+def _cached(key: Hashable, load: Callable[[dict], Any], artifact: pa.Scalar, capacity: int) -> Any:
+    models = _worker_models()
+    if key not in models:
+        while models and len(models) >= capacity:
+            models.popitem(last=False)
+        models[key] = load(artifact.as_py())
+    models.move_to_end(key)
+    return models[key]
+
+
 def score_with(
     requests: DataFrame,
     load: Callable[[dict], Any],
     predict: Callable[[Any, np.ndarray], Mapping[str, np.ndarray]],
     result_schema: str,
+    max_models: int = 64,
 ) -> DataFrame:
     """Apply a model of the caller's to the instances of each request.
 
     Args:
         requests: As from :func:`with_artifacts`.
-        load: Makes a model from an artifact. Called once per run in each batch of requests.
+        load: Makes a model from an artifact. A worker calls it once per run, and keeps the model.
         predict: Maps a model and a matrix with one instance per row to named result columns.
         result_schema: Those columns, as DDL.
+        max_models: How many models a worker keeps. The one that was used longest ago goes first.
     """
-    schema = arrow_schema(result_schema)
+    # Another call may load the same run differently.
+    schema, call = arrow_schema(result_schema), uuid.uuid4()
 
-    @F.arrow_udf(f"array<struct<{result_schema}>>")
     def score(run_ids: pa.Array, artifacts: pa.Array, batch: pa.Array) -> pa.Array:
         vectors, owner = batch.flatten(), pc.list_parent_indices(batch).to_numpy()
         good = np.flatnonzero(vectors.is_valid())
@@ -100,14 +128,19 @@ def score_with(
         for _, members in pd.Series(good).groupby(np.asarray(run_ids.take(owner[good]))):
             rows = members.to_numpy()
             matrix = vectors.take(rows).flatten().to_numpy().reshape(len(rows), -1)
-            model = load(artifacts[owner[rows[0]]].as_py())
+            request = owner[rows[0]]
+            model = _cached((call, run_ids[request].as_py()), load, artifacts[request], max_models)
             tables.append(to_table(schema, len(rows), predict(model, matrix)))
             scored.append(rows)
         places = pc.index_in(np.arange(len(vectors)), pa.array(np.concatenate(scored)))
         results = pa.concat_tables(tables).to_struct_array().take(places).combine_chunks()
         return pa.ListArray.from_arrays(batch.offsets, results)
 
-    scored = _by_instance(_with_vectors(requests), score("run_id", "artifact", "vectors"))
+    @F.arrow_udf(f"array<struct<{result_schema}>>")
+    def score_all(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return starmap(score, batches)
+
+    scored = _by_instance(_with_vectors(requests), score_all("run_id", "artifact", "vectors"))
     return scored.select("request_id", "pos", "run_id", "status", "result.*")
 
 
