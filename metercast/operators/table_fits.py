@@ -4,7 +4,7 @@ Rows are summarised where they lie, as their means and the triangular factor of
 Only those summaries meet, and none is larger than its rows or than its number of columns squared.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +18,6 @@ from metercast.operators.arrow_output import arrow_schema
 from metercast.operators.joins import look_up
 from metercast.operators.ordering import number_per_key
 from metercast.operators.regression import penalties
-from metercast.operators.uploads import delimited_rows
 from metercast.session import spread
 
 FIT_COLUMNS = (
@@ -27,20 +26,18 @@ FIT_COLUMNS = (
 )
 
 _SUMMARY = "upload_id bigint, n_rows bigint, means array<double>, factor array<double>"
-_FIRST_LINE = r"\A[^\n]*+\n?"
 # Without an L2 penalty, this share of a feature's deviation keeps collinear features solvable.
 _LEAST_DAMPING = 1e-7
 
 
-def layouts(uploads: DataFrame, target: str, separators: Sequence[str]) -> DataFrame:
-    """The ``feature_names`` and the place ``target_at`` that each upload's header gives.
+def layouts(rows: DataFrame, target: str) -> DataFrame:
+    """The ``feature_names`` and the place ``target_at`` that the header among ``rows`` gives.
 
     An upload is left out unless it names the target exactly once, and some other column.
     """
-    first_lines = uploads.withColumn("csv_text", F.regexp_extract("csv_text", _FIRST_LINE, 0))
     others = F.array_remove("fields", target)
     return (
-        delimited_rows(first_lines, separators)
+        rows.where(F.col("line_no") == 1)
         .where((F.size(others) == F.size("fields") - 1) & (F.size(others) > 0))
         .select(
             "upload_id",
@@ -51,11 +48,11 @@ def layouts(uploads: DataFrame, target: str, separators: Sequence[str]) -> DataF
     )
 
 
-def numeric_lines(uploads: DataFrame, separators: Sequence[str]) -> DataFrame:
+def numeric_lines(rows: DataFrame) -> DataFrame:
     """The ``values`` of every data line that holds nothing but finite decimals."""
     values = F.transform("fields", lambda field: parse_field(field, "measure"))
     usable = F.filter(F.array(values), lambda line: ~F.exists(line, lambda value: value.isNull()))
-    lines = delimited_rows(uploads, separators).where(F.col("line_no") > 1)
+    lines = rows.where(F.col("line_no") > 1)
     return lines.select("upload_id", "line_no", F.explode(usable).alias("values"))
 
 

@@ -10,9 +10,9 @@ from metercast.operators import regression, scoring, table_fits
 from metercast.operators.drift import BASELINE_ROLE, CURRENT_ROLE, has_role
 from metercast.operators.joins import look_up
 from metercast.operators.runs import GATE_THRESHOLDS, passes_gate
-from metercast.operators.uploads import SEPARATORS
+from metercast.operators.uploads import delimited_rows
 from metercast.session import concurrently, materialize, output_folder
-from metercast.sources.files import read_as_uploads
+from metercast.sources.files import read_file_rows
 from metercast.sources.inputs import read_input, read_inputs
 from metercast.sources.literals import empty_frame, literal_frame
 from metercast.sources.schemas import LAB_FEATURES
@@ -196,7 +196,7 @@ def regression_from_uploads(
     target, a feature and two usable lines. Each run registers a new version, without any gate.
     """
     uploads = read_input(spark, data_dir, "csv_uploads").where(F.col("folder") == LAB_FOLDER)
-    return _regress_each(uploads, SEPARATORS, output_dir, target, alpha, l1_ratio)
+    return _regress_each(materialize(delimited_rows(uploads)), output_dir, target, alpha, l1_ratio)
 
 
 def regression_from_files(
@@ -208,23 +208,21 @@ def regression_from_files(
     alpha: float = 0.5,
     l1_ratio: float = 0.5,
 ) -> DataFrame:
-    """Train, test and register an elastic net for each headed file, as for an uploaded table."""
-    uploads = read_as_uploads(spark, location, LAB_FOLDER, separator)
-    return _regress_each(uploads, [separator], output_dir, target, alpha, l1_ratio)
+    """Train, test and register an elastic net for each headed file, as for an uploaded table.
+
+    Each file has its own columns, and a large one is read and fitted by many tasks.
+    """
+    rows = read_file_rows(spark, location, separator)
+    return _regress_each(rows, output_dir, target, alpha, l1_ratio)
 
 
 def _regress_each(
-    uploads: DataFrame,
-    separators: Sequence[str],
-    output_dir: str | None,
-    target: str,
-    alpha: float,
-    l1_ratio: float,
+    rows: DataFrame, output_dir: str | None, target: str, alpha: float, l1_ratio: float
 ) -> DataFrame:
-    spark = uploads.sparkSession
+    spark = rows.sparkSession
     store = UploadRegressionStore(spark, output_folder(spark, output_dir, "upload-regression"))
-    headers = materialize(table_fits.layouts(uploads, target, separators))
-    lines = table_fits.with_exact_split(table_fits.numeric_lines(uploads, separators))
+    headers = materialize(table_fits.layouts(rows, target))
+    lines = table_fits.with_exact_split(table_fits.numeric_lines(rows))
     run_name = store.save(table_fits.fit(lines.where("split = 'train'"), headers, alpha, l1_ratio))
     predicted = materialize(table_fits.predict(lines, store.models.read_write(run_name)))
     errors = regression.evaluate(predicted.where("split = 'test'"), "actual", ["upload_id"])

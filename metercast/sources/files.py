@@ -1,11 +1,13 @@
 """Readers for delimited text files on any file system. A missing location is an error."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metercast.functions import delimited
+from metercast.operators.joins import broadcast_if_small
 from metercast.operators.ordering import number_all
 from metercast.operators.uploads import READINGS_FOLDER, READINGS_HEADER, as_raw_readings
+from metercast.session import materialize
 
 
 def _read_headed(spark: SparkSession, location: str, separator: str, mode: str) -> DataFrame:
@@ -18,6 +20,10 @@ def _modified_at() -> Column:
     return F.col("_metadata.file_modification_time").cast("timestamp_ntz")
 
 
+def _file_id() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1)
+
+
 def read_readings_csv(spark: SparkSession, location: str) -> DataFrame:
     """Read headed CSV files of any size as raw readings; one bad line fails the read.
 
@@ -60,10 +66,44 @@ def read_as_uploads(
 ) -> DataFrame:
     """Read many small files as rows of ``csv_uploads``, with an id that follows from the path."""
     return spark.read.text(location, wholetext=True).select(
-        F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1).alias("upload_id"),
+        _file_id().alias("upload_id"),
         F.lit(folder).alias("folder"),
         F.col("_metadata.file_name").alias("object_name"),
         F.lit(separator).alias("field_sep"),
         _modified_at().alias("uploaded_at"),
         F.col("value").alias("csv_text"),
     )
+
+
+def read_file_rows(spark: SparkSession, location: str, separator: str = ",") -> DataFrame:
+    """Split files of any size into ``fields``, each file by its own header, which is ``line_no`` 1.
+
+    The rows and ids are those that the same files would give as uploads, but a large file is read
+    and split by many tasks. A line's number is its place in its block plus the lines of the blocks
+    before it, so only one count per block is shuffled.
+    """
+    line = F.regexp_replace("value", r"\r\z", "")
+    lines = materialize(
+        spark.read.text(location, lineSep="\n").select(
+            _file_id().alias("upload_id"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.when(line != "", delimited.split_fields(line, separator)).alias("fields"),
+        )
+    )
+    so_far, width = Window.partitionBy("upload_id").orderBy("block"), F.array_size("fields")
+    blocks = (
+        lines.groupBy("upload_id", "block")
+        .agg(F.count("*").alias("n"), F.max("row").alias("last"), F.min_by(width, "row").alias("top"))
+        .select(
+            "upload_id",
+            "block",
+            (F.sum("n").over(so_far) - F.col("last")).alias("offset"),
+            F.first("top").over(so_far).alias("header_width"),
+        )
+    )
+    return (
+        lines.join(broadcast_if_small(blocks), ["upload_id", "block"])
+        .where(width == F.col("header_width"))
+        .select("upload_id", (F.col("row") + F.col("offset")).cast("int").alias("line_no"), "fields")
+    )

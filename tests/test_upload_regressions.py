@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from metercast.operators import table_fits
+from metercast.operators.uploads import delimited_rows
 from metercast.plans.tabular import regression_from_files, regression_from_uploads
 from metercast.sources.inputs import read_input
 from metercast.stores.regressions import UploadRegressionStore
@@ -105,7 +106,7 @@ def test_each_table_is_fitted_registered_and_reloaded(spark, data, out):
     logged = records(store.metrics.read().where("upload_id = 3 AND run_name = 'fit-1'"))
     expected = {"alpha": 0.5, "l1_ratio": 0.5, "rmse": 2, "mae": 2, "r2": None}
     assert {row["name"]: row["value"] for row in logged} == expected
-    lines = table_fits.numeric_lines(read_input(spark, data, "csv_uploads"), ",;")
+    lines = table_fits.numeric_lines(delimited_rows(read_input(spark, data, "csv_uploads")))
     reloaded = table_fits.predict(lines, store.latest()).drop("actual")
     assert_same_rows(reloaded, result.select(reloaded.columns))
 
