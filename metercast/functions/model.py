@@ -1,12 +1,23 @@
 """The forecaster's formula: trend, three seasons, holiday, weather and recent consumption."""
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metercast.settings import N_LAGS, SEASONS, Season
+from metercast.functions import clock
+from metercast.functions.numbers import array_sum
+from metercast.settings import HORIZON, N_LAGS, SEASONS, Season
+
+
+class Holidays(list[int]):
+    """The ascending days since 1970 that are public holidays, and those of each ``by_name``."""
+
+    def __init__(self, by_name: Mapping[str, Sequence[int]]):
+        super().__init__(sorted(set().union(*by_name.values())))
+        self.by_name = by_name
 
 
 def waves(time: str, per_hour: int, season: Season) -> list[str]:
@@ -50,6 +61,36 @@ def calendar_terms(holidays: Sequence[int]) -> dict[str, Column]:
     return {name: F.expr(term) for name, term in terms.items()}
 
 
+def detail_terms(holidays: Holidays) -> dict[str, Column]:
+    """What a model's details add to the trend and the holiday term of each step after ``origin``.
+
+    ``trend_slope`` is the last slope, so each of the ``slope_changes`` counts for the days that are
+    left until its changepoint. A holiday adds what sets its weight apart from ``holiday_weight``, and
+    one that the model doesn't know adds nothing. Both arrays are null for a model without details.
+    """
+    days_of = F.from_json(F.lit(json.dumps(holidays.by_name)), "map<string, array<int>>")
+
+    def bends(time: Column) -> Column:
+        def bend(point: Column, change: Column) -> Column:
+            return change * F.greatest(clock.hours_between(time, point), F.lit(0.0)) / 24
+
+        return array_sum(F.zip_with("changepoints", "slope_changes", bend))
+
+    def own_weights(time: Column) -> Column:
+        def apart(name: Column, weight: Column) -> Column:
+            today = F.array_contains(F.try_element_at(days_of, name), clock.day_number(time))
+            return F.when(today, weight - F.col("holiday_weight")).otherwise(0.0)
+
+        return array_sum(F.zip_with("holiday_names", "holiday_weights", apart))
+
+    steps = F.sequence(F.lit(1), F.lit(HORIZON))
+    times = F.transform(steps, lambda step: clock.add_hours("origin", step))
+    return {
+        "trend": F.when(F.col("changepoints").isNotNull(), F.transform(times, bends)),
+        "holiday": F.when(F.col("holiday_names").isNotNull(), F.transform(times, own_weights)),
+    }
+
+
 def interpolate(values: Column) -> Column:
     """An array with its inner nulls replaced by the straight line between their neighbours."""
     known = F.array_compact(F.transform(values, lambda value, i: F.when(value.isNotNull(), i)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions import clock
-from metercast.functions.model import waves
+from metercast.functions.model import Holidays, waves
 from metercast.operators.days import adjacent_days, hours_from, known_hours
 from metercast.operators.grid import add_missing_steps
 from metercast.session import spread
@@ -78,10 +78,9 @@ def with_holidays(df: DataFrame, calendar: DataFrame, country: str = HOLIDAY_COU
     )
 
 
-def holiday_days(calendar: DataFrame, country: str = HOLIDAY_COUNTRY) -> list[int]:
-    """A country's holidays as days since 1970: at most one number per day of the calendar."""
-    dates = calendar.where(F.col("country") == country).coalesce(1)
-    return sorted(dates.agg(F.collect_set(F.unix_date("holiday_date"))).first()[0])
+def holiday_days(calendar: DataFrame, country: str = HOLIDAY_COUNTRY) -> Holidays:
+    """A country's holidays as days since 1970: at most one number per row of the calendar."""
+    return Holidays(days_by_holiday(calendar, country))
 
 
 def days_by_holiday(calendar: DataFrame, country: str = HOLIDAY_COUNTRY) -> dict[str, list[int]]:

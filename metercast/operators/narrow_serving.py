@@ -1,11 +1,10 @@
 """Answering a micro-batch of questions from only the properties and times that they ask about."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metercast.functions import clock
+from metercast.functions.model import Holidays
 from metercast.operators import serving
 from metercast.operators.days import actual_days
 from metercast.operators.joins import Ranges
@@ -51,7 +50,7 @@ def answer_few(
     readings: DataFrame,
     outlooks: DataFrame,
     models: DataFrame,
-    holidays: Sequence[int],
+    holidays: Holidays,
 ) -> DataFrame:
     """The same answers as :func:`serving.answer` gives, at a cost that follows the questions.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions import clock, payloads
-from metercast.functions.model import calendar_terms, interpolate, lag_terms
+from metercast.functions.model import Holidays, calendar_terms, detail_terms, interpolate, lag_terms
 from metercast.functions.numbers import floor_non_positive, per_slot, total
 from metercast.operators.days import adjacent_days, hours_from, with_day_and_slot
 from metercast.operators.joins import as_of_origin
@@ -21,6 +21,7 @@ from metercast.session import spread
 from metercast.settings import HORIZON, N_LAGS
 
 QUESTION = ["property_id", "origin"]
+TERMS = ("trend", "yearly", "weekly", "daily", "holiday", "weather", "lags")
 
 _MODEL = ["property_id", "run_id"]
 
@@ -38,7 +39,7 @@ class ServingTables(NamedTuple):
     days: DataFrame
     outlooks: DataFrame
     models: DataFrame
-    holidays: Sequence[int]
+    holidays: Holidays
 
 
 def parse(requests: DataFrame) -> DataFrame:
@@ -141,11 +142,16 @@ def with_weights(gathered: DataFrame, models: DataFrame) -> DataFrame:
     return spread(gathered.withColumns(chosen), _MODEL).join(weights, _MODEL, "left")
 
 
-def components(inputs: DataFrame, keys: Sequence[str], holidays: Sequence[int]) -> DataFrame:
+def components(inputs: DataFrame, keys: Sequence[str], holidays: Holidays) -> DataFrame:
     """Each step's seven terms and their ``unfloored`` sum; one row of nulls without weights."""
     terms = calendar_terms(holidays) | {"lags": F.col("lag_term")}
+    per_question = {"origin_hour": clock.hour_number("origin"), "lag_terms": lag_terms()}
+    if "changepoints" in inputs.columns:
+        for name, added in detail_terms(holidays).items():
+            per_question[f"{name}_details"] = added
+            terms[name] += F.coalesce(F.get(f"{name}_details", "index"), F.lit(0.0))
     return (
-        inputs.withColumns({"origin_hour": clock.hour_number("origin"), "lag_terms": lag_terms()})
+        inputs.withColumns(per_question)
         .select("*", F.posexplode_outer("lag_terms").alias("index", "lag_term"))
         .selectExpr("*", "index + 1 AS step", "origin_hour + index + 1 AS hour")
         .select(
@@ -158,21 +164,29 @@ def components(inputs: DataFrame, keys: Sequence[str], holidays: Sequence[int])
     )
 
 
-def forecast(gathered: DataFrame, models: DataFrame, holidays: Sequence[int]) -> DataFrame:
-    """Each gathered question's ``status`` and, if that is ``ok``, 24 ``yhat`` and their version."""
+def forecast(
+    gathered: DataFrame, models: DataFrame, holidays: Holidays, explained: bool = False
+) -> DataFrame:
+    """Each gathered question's ``status`` and, if that is ``ok``, 24 ``yhat`` and their version.
+
+    If it is to be ``explained``, ``terms`` holds the ``TERMS`` of each step.
+    """
     keys = [*_MODEL, "origin", "status", "model_version"]
+    results = {"yhat": per_slot("max(if(step - 1 = {slot}, yhat, null))", HORIZON)}
+    if explained:
+        results["terms"] = F.sort_array(F.collect_list(F.struct("step", *TERMS)))
     return (
         components(with_weights(gathered, models), [*keys, "lowest"], holidays)
         .withColumn("yhat", floor_non_positive("unfloored", F.col("lowest")))
         .groupBy(*keys)
-        .agg(per_slot("max(if(step - 1 = {slot}, yhat, null))", HORIZON).alias("yhat"))
-        .withColumn("yhat", F.when(F.col("status") == "ok", F.col("yhat")))
+        .agg(*(result.alias(name) for name, result in results.items()))
+        .withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in results})
     )
 
 
-def answer(origins: DataFrame, tables: ServingTables) -> DataFrame:
+def answer(origins: DataFrame, tables: ServingTables, explained: bool = False) -> DataFrame:
     """Gather what the questions need, and forecast."""
-    return forecast(gather(origins, tables), tables.models, tables.holidays)
+    return forecast(gather(origins, tables), tables.models, tables.holidays, explained)
 
 
 def by_step(answers: DataFrame, values: str = "yhat") -> DataFrame:

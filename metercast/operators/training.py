@@ -39,7 +39,7 @@ from metercast.settings import (
     TEST_SIZE,
     VALID_SIZE,
 )
-from metercast.sources.schemas import MODEL_WEIGHTS
+from metercast.sources.schemas import MODEL_DETAILS, MODEL_WEIGHTS
 
 # The degrees of regularisation that validation chooses from, and the one used without it.
 PENALTIES = (2.0, 5.0, 10.0, 25.0, 60.0)
@@ -61,10 +61,6 @@ CANDIDATE_COLUMNS = f"{FIT_COLUMNS}, candidate int, last_actual timestamp_ntz" +
 # The pulls on a change of slope, and on what sets one holiday apart from the others.
 _CHANGE_PULL = 1.0
 _HOLIDAY_PULL = 0.5
-_DETAIL_COLUMNS = (
-    "changepoints array<timestamp_ntz>, slope_changes array<double>, holiday_names array<string>, "
-    "holiday_weights array<double>"
-)
 
 
 def _fit(design: Design, penalties: Sequence[float]) -> tuple[list[Weights], dict]:
@@ -177,7 +173,7 @@ def fit_whole_history(
             "holiday_weights": [columns["holiday_weight"][0] + own[n_changepoints:]],
         }
 
-    return _per_series(days, ["property_id"], f"{FIT_COLUMNS}, {_DETAIL_COLUMNS}", fit)
+    return _per_series(days, ["property_id"], f"{FIT_COLUMNS}, {MODEL_DETAILS}", fit)
 
 
 def with_holdout_errors(candidates: DataFrame) -> DataFrame:

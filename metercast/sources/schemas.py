@@ -8,6 +8,12 @@ MODEL_WEIGHTS = (
     "temp_weight double, lag_weights array<array<double>>"
 )
 
+# What a forecaster may have beyond those: changes of its trend, and a weight for each holiday.
+MODEL_DETAILS = (
+    "changepoints array<timestamp_ntz>, slope_changes array<double>, holiday_names array<string>, "
+    "holiday_weights array<double>"
+)
+
 SCHEMAS = {
     "meter_readings": (
         "seq bigint, property_id bigint, reading_time timestamp_ntz, consumption double, "

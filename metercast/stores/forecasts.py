@@ -19,16 +19,20 @@ ANSWERS_SCHEMA = (
 )
 LOG_SCHEMA = f"{SCHEMAS['prediction_log']}, request_id bigint, step int, model_version int"
 
+_TERMS = f"terms array<struct<step int, {', '.join(f'{name} double' for name in serving.TERMS)}>>"
+
 
 class ForecastStore:
     """One row of ``answers`` per request, and from it the ``log``, ``rejected`` and ``replies``.
 
     The log has the columns of the input table ``prediction_log``, so the monitor can read it.
+    Answers that are ``explained`` keep the ``terms`` that they are the sum of.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, explained: bool = False):
         self.spark = spark
-        self.answers = Table(spark, f"{folder}/answers", ANSWERS_SCHEMA)
+        answers = f"{ANSWERS_SCHEMA}, {_TERMS}" if explained else ANSWERS_SCHEMA
+        self.answers = Table(spark, f"{folder}/answers", answers)
         self.log = Table(spark, f"{folder}/prediction_log", LOG_SCHEMA)
         self.rejected = Table(spark, f"{folder}/rejected_requests", f"{_REQUEST}, status string")
         self.replies = Table(spark, f"{folder}/replies", "request_id bigint, reply string")

@@ -1,28 +1,30 @@
 """The registry of forecasters: their weights, versions and training runs, and which are live."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metercast.functions import clock
+from metercast.functions.model import Holidays
 from metercast.functions.payloads import run_descriptor
 from metercast.operators import registry, serving
 from metercast.operators.runs import TRAINING_PREFIX, as_name_value
 from metercast.session import concurrently
 from metercast.sources.literals import empty_frame
-from metercast.sources.schemas import SCHEMAS
+from metercast.sources.schemas import MODEL_DETAILS, SCHEMAS
 from metercast.sources.tables import Table
 
 DEFAULT_EXPERIMENT = "PRODUCTION"
 
 MODELS_SCHEMA = SCHEMAS["forecast_models"]
-LIVE_SCHEMA = f"{MODELS_SCHEMA}, previous_version int, n_deployments bigint"
+DETAILED_SCHEMA = f"{MODELS_SCHEMA}, {MODEL_DETAILS}"
+LIVE_SCHEMA = f"{DETAILED_SCHEMA}, previous_version int, n_deployments bigint"
 VERSIONS_SCHEMA = (
     "run_id bigint, property_id bigint, model_version int, model_uri string, descriptor string"
 )
 RUNS_SCHEMA = (
-    f"{MODELS_SCHEMA}, experiment_name string, until_time timestamp_ntz, judged_at timestamp_ntz, "
+    f"{DETAILED_SCHEMA}, "
+    "experiment_name string, until_time timestamp_ntz, judged_at timestamp_ntz, "
     "n_train bigint, penalty double, train_mae double, train_mape double, valid_mae double, "
     "valid_mape double, test_origin timestamp_ntz, test_lags array<double>, "
     "test_temps array<double>, test_yhat array<double>, test_n bigint, test_mae double, "
@@ -46,8 +48,8 @@ _RUN = ["run_id", "property_id"]
 class ModelStore:
     """Forecasters published from here on. They continue the ``inherited`` ones, which stay put.
 
-    Stored ``models`` have the columns of the input table ``forecast_models``, so serving can't
-    tell the two apart.
+    Stored ``models`` have the columns of the input table ``forecast_models``, and may also have
+    changepoints and a weight for each holiday. Serving takes both kinds side by side.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inherited: DataFrame | None = None):
@@ -57,7 +59,7 @@ class ModelStore:
         self.metrics = Table(spark, f"{folder}/forecaster_metrics")
         self.test_forecasts = Table(spark, f"{folder}/test_forecasts")
         self.versions = Table(spark, f"{folder}/model_versions", VERSIONS_SCHEMA)
-        self.models = Table(spark, f"{folder}/forecast_models", MODELS_SCHEMA)
+        self.models = Table(spark, f"{folder}/forecast_models", DETAILED_SCHEMA)
         self.live = Table(spark, f"{folder}/live_models", LIVE_SCHEMA, ["property_id"])
 
     def next_token(self) -> str:
@@ -66,7 +68,7 @@ class ModelStore:
 
     def all_models(self) -> DataFrame:
         """Every model deployed so far."""
-        return self.inherited.unionByName(self.models.read())
+        return self.inherited.unionByName(self.models.read(), allowMissingColumns=True)
 
     def known_versions(self) -> DataFrame:
         """The versions that are taken, with their ``published_at`` if they have been deployed."""
@@ -74,23 +76,25 @@ class ModelStore:
         return both.select("property_id", "model_version", "published_at")
 
     def publish(
-        self, trained: DataFrame, holidays: Sequence[int], experiment_name: str, token: str
+        self, trained: DataFrame, holidays: Holidays, experiment_name: str, token: str
     ) -> DataFrame:
         """Track, register and deploy freshly trained forecasters, and return their runs.
 
         ``trained`` may say what caused each run in ``until_time`` and ``judged_at``, and fix its
-        ``published_at``. Series too short to train are recorded as runs without a version.
+        ``published_at``. Series too short to train are recorded as runs without a version. A model
+        that held no hours out has no test forecast.
         """
         self.runs.append(self._versioned(trained, experiment_name), token)
         runs = self.runs.read_write(token)
         fitted = runs.where(F.col("model_version").isNotNull())
+        tested = fitted.where(F.col("test_origin").isNotNull())
         uri = F.concat(F.lit(f"{self.models.path}#"), "property_id", F.lit("/"), "model_version")
         versions = fitted.withColumn("model_uri", uri).withColumn("descriptor", run_descriptor())
         metrics = as_name_value(fitted, [*_RUN, "experiment_name"], TRACKED_METRICS)
         concurrently(
             self.spark,
             lambda: self.metrics.append(metrics, token),
-            lambda: self.test_forecasts.append(_explained(fitted, holidays), token),
+            lambda: self.test_forecasts.append(_explained(tested, holidays), token),
             lambda: self.versions.append(versions, token),
             lambda: self.models.append(fitted, token),
         )
@@ -109,9 +113,9 @@ class ModelStore:
             .agg(F.max("model_version").alias("highest"), F.max("published_at").alias("not_before"))
         )
         unstated = {
-            name: F.lit(None).cast("timestamp_ntz")
-            for name in ("until_time", "judged_at", "published_at")
-            if name not in trained.columns
+            field.name: F.lit(None).cast(field.dataType)
+            for field in StructType.fromDDL(f"{RUNS_SCHEMA}, last_actual timestamp_ntz")
+            if field.name not in trained.columns
         }
         fitted = F.col("trained_until").isNotNull()
         place = F.count_if(fitted).over(Window.partitionBy("property_id").orderBy("until_time"))
@@ -120,7 +124,7 @@ class ModelStore:
         # Time is taken from the data, so that reruns agree. The higher version wins a tie, so the
         # new model always supersedes the earlier ones.
         published_at = F.coalesce(
-            "published_at", F.greatest("last_actual", "judged_at", "not_before")
+            "published_at", F.greatest("last_actual", "trained_until", "judged_at", "not_before")
         )
         return (
             trained.withColumns(unstated | {"experiment_name": F.lit(experiment_name)})
@@ -131,7 +135,7 @@ class ModelStore:
         )
 
 
-def _explained(runs: DataFrame, holidays: Sequence[int]) -> DataFrame:
+def _explained(runs: DataFrame, holidays: Holidays) -> DataFrame:
     """Each run's test forecast by step, with the components that its saved weights give."""
     inputs = runs.withColumns(
         {

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metercast.functions.model import Holidays
 from metercast.operators.days import actual_days
 from metercast.operators.features import holiday_days
 from metercast.operators.serving import ServingTables
@@ -70,7 +71,7 @@ class Workspace:
         return MonitorStore(self.spark, self.folder, self._optional("monitor_cursors"))
 
     @cached_property
-    def holidays(self) -> list[int]:
+    def holidays(self) -> Holidays:
         """Public holidays, as days since 1970."""
         return holiday_days(read_input(self.spark, self.data_dir, "holiday_calendar"))
 
