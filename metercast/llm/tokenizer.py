@@ -1,7 +1,9 @@
 """Tokenizer files of the ``tokenizers`` library, read once and sent along with the tasks."""
 
 import os
+import re
 from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +17,11 @@ from metercast.llm.arrays import from_binary, offsets_of, slices, to_binary
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
 
+# Latin-1 letters, which stay letters under normalisation, so a stop after one starts a new word.
+LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+
 _BYTES_PER_CALL = 1 << 14
+_WORDS_PER_CALL = 1 << 9
 _WORDS_PER_SLICE = 1 << 18
 
 
@@ -60,6 +66,46 @@ def encode_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
 
 
+def _model_alphabet(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How letters and a leading space reach the model, if a run of them does so as one piece."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.pre_tokenizer or any(re.fullmatch(r"[\w\s.,]*", own) for own in added):
+        return None
+    letters = " " + "".join(re.findall(LETTER, "".join(map(chr, range(256)))))
+    alphabet = {ord(letter): "".join(pieces(letter)) for letter in letters}
+    return alphabet if pieces(f"{letters}.,") == [letters.translate(alphabet), ".,"] else None
+
+
+def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Like :func:`encode_each`, and several times faster on plain words.
+
+    Most of a tokenizer's time goes into normalising, splitting and keeping track of offsets. Letters
+    that are followed by nothing but stops need none of that, and go straight to its model.
+    """
+    alphabet = _model_alphabet(tokenizer)
+    if not alphabet or not len(words):
+        return encode_each(tokenizer, words)
+    bare = pc.ascii_rtrim(words, ".,")
+    is_plain = pc.match_substring_regex(bare, f"^ ?{LETTER}+$")
+    n_plain = pc.if_else(is_plain, pc.binary_length(bare), 0).to_numpy()
+    data, sizes = from_binary(words, np.uint8)
+    halves = to_binary(data, np.column_stack([n_plain, sizes - n_plain]).ravel()).view(pa.string())
+    stems, rests = (halves[side::2].dictionary_encode() for side in (0, 1))
+
+    tokenize, distinct = tokenizer.model.tokenize, stems.dictionary
+    found = ([token.id for token in tokenize(own.as_py().translate(alphabet))] for own in distinct)
+    stem_ids = (pa.array(some, pa.list_(pa.int32())) for some in batched(found, _WORDS_PER_CALL))
+    table = pa.concat_arrays([*stem_ids, encode_each(tokenizer, rests.dictionary)])
+    rows = np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + len(distinct)])
+    both = table.take(rows.ravel())
+    return pa.ListArray.from_arrays(both.offsets[::2], both.values)
+
+
 def spell_out(
     word_ids: pa.ListArray, words: np.ndarray, n_words: np.ndarray
 ) -> Iterator[pa.ListArray]:
@@ -82,5 +128,5 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray
         return
     n_words, words = split.value_lengths().to_numpy(), split.flatten().dictionary_encode()
     del split
-    word_ids = encode_each(tokenizer, words.dictionary)
+    word_ids = encode_words(tokenizer, words.dictionary)
     yield from spell_out(word_ids, words.indices.to_numpy(), n_words)

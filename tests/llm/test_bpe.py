@@ -1,5 +1,6 @@
 """Encoding and decoding through tables gives what the tokenizer gives on whole texts."""
 
+import copy
 import hashlib
 import random
 
@@ -9,7 +10,7 @@ import pytest
 from metercast.llm import bpe
 from metercast.llm.queries import token_digests
 from metercast.llm.tables import read_table
-from metercast.llm.tokenizer import encode_texts
+from metercast.llm.tokenizer import encode_texts, encode_words
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, odd_rows, prose, tuples, with_clashes
 
 
@@ -44,6 +45,18 @@ def test_encoding_distinct_words_within_a_task_equals_the_tokenizer(request, nam
     assert got == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe", "byte_bpe"])
+@pytest.mark.parametrize("added", [[], ["Za"]])
+def test_plain_words_sent_straight_to_the_model_equal_the_tokenizer(request, name, added):
+    tokenizer = copy.deepcopy(request.getfixturevalue(name))
+    tokenizer.add_tokens(added)
+    rng, characters = random.Random(1), [*map(chr, range(32, 256)), "Za"]
+    stems = ("".join(rng.choices(characters, k=rng.randrange(5))) for _ in range(20_000))
+    words = [rng.choice(["", " "]) + stem + rng.choice(["", ".", ",.", "\n"]) for stem in stems]
+    expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert encode_words(tokenizer, pa.array(words)).to_pylist() == expected
+
+
 def test_decoding_skips_what_the_vocabulary_lacks(spark, word_bpe):
     rows = [(1, None), (2, []), (3, [None, 0, -1, 10**6, 1]), (4, [10**6])]
     decoded = bpe.decode(frame(spark, rows, "doc_id long, ids array<int>"), word_bpe)
