@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from metercast.functions.numbers import floor_div
 from metercast.llm.arrays import offsets_of, ranges, run_sums, slices
-from metercast.llm.tables import join_side
+from metercast.llm.tables import join_side, settle
 from metercast.llm.tokenizer import encode_texts
+from metercast.operators.joins import look_up
+from metercast.operators.ordering import number_per_key
 
 _SIDES = ("chosen", "rejected")
 _BYTES_AT_ONCE = 8 << 20
@@ -39,7 +42,7 @@ def format_preferences(
     rejected: DataFrame,
     tokenizer: Tokenizer,
     template: ChatTemplate = ChatTemplate(),
-    turns_per_row: int = 1024,
+    turns_per_row: int = 8192,
 ) -> DataFrame:
     """Pair two tables of ``conv_id``, ``turn``, ``role`` and ``text`` by their ``conv_id``.
 
@@ -47,33 +50,36 @@ def format_preferences(
     for both completions. The mask is 1 on the assistant's text and on the marker that ends it.
     ``trainable`` says whether both have such a token. Markers inside a text are plain text.
 
-    A pair is one row. Only if its turn numbers pass ``turns_per_row`` does it go on in further
-    rows, by ``part``, so that no task holds a conversation of any length.
+    Turns are compared by their position, however they are numbered. A pair is one row, unless a
+    side has more than ``turns_per_row`` turns. It then comes in ``n_parts`` rows that add up to it
+    in the order of ``part``, so that no task holds it all. Such a part is never trainable by
+    itself.
 
     Equal conversations are all prompt, and one without a partner has none. A repeated row counts
     once; different rows with one turn number are ordered by role and text. A null turn comes
     before turn 0, a null text is empty, and a null role is ``missing_role``. Rows without a
-    ``conv_id`` belong to no pair.
+    ``conv_id`` belong to no pair. Other columns are ignored, and empty tables give no rows.
     """
     turn = F.struct(
         F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    part = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_row)
     left, right = (
-        side.select("conv_id", part.alias("part"), F.lit(name).alias("side"), turn.alias("turn"))
+        side.select("conv_id", F.lit(name).alias("side"), turn.alias("turn"))
         for name, side in zip(_SIDES, (chosen, rejected))
     )
     turns = left.union(right).where("conv_id IS NOT NULL")
 
-    spans = turns.groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("is_long"))
-    of_long_pairs = turns.join(join_side(spans.where("is_long")), "conv_id", "left_semi")
-    parted = _side_by_side(of_long_pairs).where("n_common < greatest(size(chosen), size(rejected))")
-    partings = parted.groupBy("conv_id").agg(F.min("part").alias("parting"))
-    pairs = _side_by_side(turns).join(join_side(partings), "conv_id", "left")
+    long_sides = turns.groupBy("conv_id", "side").count().where(F.col("count") > turns_per_row)
+    long_pairs = join_side(long_sides.select("conv_id"))
+    short = turns.join(long_pairs, "conv_id", "left_anti").selectExpr("*", "0L AS part")
+    pairs = _side_by_side(short).selectExpr("*", "1L AS n_parts")
+    if not long_pairs.isEmpty():
+        cut = _in_parts(turns.join(long_pairs, "conv_id", "left_semi"), turns_per_row)
+        pairs = pairs.unionByName(cut)
 
-    n_prompt = F.expr("IF(part > parting, 0, n_common)")
+    n_prompt = F.col("n_common")
     sections = {"prompt": F.slice("chosen", 1, n_prompt)}
     sections |= {name: F.slice(name, n_prompt + 1, F.size(name)) for name in _SIDES}
     tokenize = _tokenizing(tokenizer, template)
@@ -82,11 +88,12 @@ def format_preferences(
     return pairs.select(
         "conv_id",
         "part",
+        "n_parts",
         n_prompt.alias("n_prompt_turns"),
         *(_render(own, template).alias(name) for name, own in sections.items()),
         *(own["ids"].alias(f"{name}_ids") for name, own in tokens.items()),
         *(tokens[name]["mask"].alias(f"{name}_mask") for name in _SIDES),
-        (speaks[0] & speaks[1]).alias("trainable"),
+        (speaks[0] & speaks[1] & (F.col("n_parts") == 1)).alias("trainable"),
     )
 
 
@@ -102,6 +109,16 @@ def _side_by_side(turns: DataFrame) -> DataFrame:
     )
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Long pairs side by side. No turn is common after the part in which the sides first differ."""
+    numbered = number_per_key(turns.distinct(), ["conv_id", "side"], ["turn"], "place")
+    parts = settle(_side_by_side(numbered.withColumn("part", floor_div(F.col("place") - 1, size))))
+    parting = F.expr("min(IF(n_common < greatest(size(chosen), size(rejected)), part, NULL))")
+    pairs = parts.groupBy("conv_id").agg(parting.alias("parting"), F.count("*").alias("n_parts"))
+    placed = look_up(parts, pairs, ["conv_id"], "left")
+    return placed.withColumn("n_common", F.expr("IF(part > parting, 0, n_common)")).drop("parting")
+
+
 def _render(turns: Column, template: ChatTemplate) -> Column:
     start, newline, end = F.lit(template.start), F.lit("\n"), F.lit(f"{template.end}\n")
     each = F.transform(turns, lambda t: F.concat(start, t["role"], newline, t["text"], end))

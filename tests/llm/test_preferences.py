@@ -1,6 +1,8 @@
 """Preference pairs share one prompt and mask all but the assistant. All turns are made up."""
 
+import random
 from itertools import compress
+from os.path import commonprefix
 
 import pytest
 
@@ -49,7 +51,8 @@ def test_prompt_completions_and_masks(spark, byte_bpe, turns_per_row):
     for conv_id, sections in PAIRS.items():
         own = [row for row in rows if row["conv_id"] == conv_id]
         assert sum(row["n_prompt_turns"] for row in own) == len(sections[0])
-        assert any(row["trainable"] for row in own) == (conv_id in (1, 2, 5, 7, 8))
+        assert {row["n_parts"] for row in own} == {len(own)}
+        assert {row["trainable"] for row in own} == {conv_id in (1, 2, 5, 7, 8) and len(own) == 1}
         for name, turns in zip(("prompt", "chosen", "rejected"), sections):
             ids = [n for row in own for n in row[f"{name}_ids"]]
             assert "".join(row[name] for row in own) == render(turns)
@@ -62,6 +65,24 @@ def test_prompt_completions_and_masks(spark, byte_bpe, turns_per_row):
                 assert tokenizer.decode(list(compress(ids, mask)), False) == spoken
 
 
+def test_the_prompt_is_the_common_prefix_however_turns_are_numbered(spark, byte_bpe):
+    rng, tables, expected = random.Random(0), ([], []), {}
+    for conv_id, n_shared in enumerate([1100, *rng.choices(range(6), k=60)]):
+        shared = rng.choices([ASK, RIGHT], k=n_shared)
+        sides = [shared + rng.choices([ASK, RIGHT, WRONG], k=rng.randint(1, 3)) for _ in tables]
+        for table, turns in zip(tables, sides):
+            numbers = sorted(rng.sample(range(-(10**6), 10**6), len(turns)))
+            table += [(conv_id, number, *said) for number, said in zip(numbers, turns)]
+        prompt = commonprefix(sides)
+        rests = [turns[len(prompt) :] for turns in sides]
+        answered = all({RIGHT, WRONG} & set(rest) for rest in rests)
+        expected[conv_id] = [*map(render, (prompt, *rests)), answered]
+    rows = records(format_preferences(*(frame(spark, own, TURNS) for own in tables), byte_bpe))
+    names = ("prompt", "chosen", "rejected", "trainable")
+    assert len(rows) == len(expected)
+    assert {row["conv_id"]: [row[name] for name in names] for row in rows} == expected
+
+
 def test_nulls_and_tied_turn_numbers(spark, byte_bpe):
     common = [(1, None, None, "first"), (1, 0, "user", None), (1, 0, "system", "tie")]
     chosen = [*common, (1, 5, *RIGHT), (None, 0, *ASK)]
