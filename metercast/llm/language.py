@@ -22,6 +22,8 @@ from metercast.session import spread
 
 UNDETERMINED = "und"
 
+# Every byte takes a number per column, so many languages are summed a few at a time.
+_COLUMNS_AT_ONCE = 5
 _BUCKET_BITS = 16
 _SUBWORD_BYTES = (2, 3, 4, 5)
 # Every training text also lends runs of so many words, which teach the model short texts.
@@ -67,8 +69,13 @@ def _sum_over_subwords(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     split = _split(texts)
     words = split.flatten().dictionary_encode()
     buckets, offsets = _subwords(words.dictionary)
-    per_word = run_sums(sum(table.take(own, axis=0) for own in buckets), offsets)
-    return run_sums(per_word.take(words.indices.to_numpy(), axis=0), split.offsets.to_numpy())
+
+    def summed(first: int) -> np.ndarray:
+        columns = np.ascontiguousarray(table[:, first : first + _COLUMNS_AT_ONCE])
+        per_word = run_sums(sum(columns.take(own, axis=0) for own in buckets), offsets)
+        return run_sums(per_word.take(words.indices.to_numpy(), axis=0), split.offsets.to_numpy())
+
+    return np.hstack([summed(first) for first in range(0, table.shape[1], _COLUMNS_AT_ONCE)])
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -197,7 +204,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A rejected text still shows its likeliest language; ties go to the first in sort order. Texts
     count whole. One that is null or has no letter is ``und``, scores 0 and is rejected. Repeated
-    rows stay.
+    rows stay, and the three results replace columns of the same names.
     """
     # The model is linear, so buckets are projected once. The last column counts the subwords.
     logits = model.embeddings @ model.weights

@@ -1,6 +1,9 @@
 """Language identification is accurate on unseen texts, and its scores mean what they say."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from metercast.llm import language
@@ -69,3 +72,15 @@ def test_held_out_documents_are_identified(spark, small):
     pairs = tuples(found.where("held_out"), "lang", "lang_pred")
     assert 200 < len(pairs) < 300
     assert np.mean([lang == guess for lang, guess in pairs]) >= 0.98
+
+
+def test_long_unspaced_text_takes_little_memory_with_a_hundred_languages():
+    table = np.ones((1 << language._BUCKET_BITS, 1), np.float32) * np.arange(101, dtype=np.float32)
+    text = pa.array(["漢字かな" * 170_000])
+    tracemalloc.start()
+    try:
+        (sums,) = language._sum_over_subwords(text, table)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sums / sums[1] == pytest.approx(np.arange(101), rel=1e-3) and peak < 200e6
