@@ -25,20 +25,49 @@ from metercast.operators.ordering import head
 from metercast.session import spread
 
 _ROWS_PER_PRODUCT = 1024
+# So many units from the centre still fit single precision.
+_FARTHEST = 1e30
 _ASSIGNED = "vec_id long, embedding array<float>, list long"
 _FOUND = "query_id long, vec_id long, squared double"
 
 
+@dataclass(frozen=True)
+class Rotation:
+    """Centres, scales and turns vectors, and pads them to whole column blocks.
+
+    This happens in double precision, and keeps the order of distances.
+    """
+
+    centre: np.ndarray
+    unit: float
+    matrix: np.ndarray
+
+    @classmethod
+    def fit(cls, points: np.ndarray) -> "Rotation":
+        """Take centre and unit from medians, which outliers don't move."""
+        dimensions = points.shape[1]
+        width = -(-dimensions // BLOCK_WIDTH) * BLOCK_WIDTH
+        matrix = np.linalg.qr(np.random.default_rng(0).normal(size=(width, width)))[0][:dimensions]
+        centre = np.median(points, axis=0) if len(points) else np.zeros(dimensions)
+        spreads = np.abs(points - centre).max(axis=1)
+        return cls(centre, np.median(spreads[spreads > 0]) if spreads.any() else 1.0, matrix)
+
+    def __call__(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        scaled = (_matrix(rows, len(self.centre)) - self.centre) / self.unit
+        return scaled.clip(-_FARTHEST, _FARTHEST) @ self.matrix
+
+
 @dataclass(frozen=True)
 class Index:
     """``blocks`` has a row per block of a list. List ``i`` has the blocks from ``first_block[i]``.
 
-    ``rotation`` also pads vectors to whole column blocks. ``sample`` holds a few of the rows.
+    Blocks hold each vector's difference from its centroid, for which single precision is enough
+    however large the values are. ``sample`` holds a few of the rows.
     """
 
     vectors: DataFrame
     blocks: DataFrame
-    rotation: np.ndarray
+    rotation: Rotation
     centroids: np.ndarray
     list_sizes: np.ndarray
     first_block: np.ndarray
@@ -69,16 +98,17 @@ def build_index(
     thinned = rows.where(F.pmod(draw, max(n_rows // sample_rows, 1)) == 0)
     sample = thinned.orderBy(draw).limit(sample_rows).toArrow()
 
-    width = -(-dimensions // BLOCK_WIDTH) * BLOCK_WIDTH
-    rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(width, width)))[0][:dimensions]
-    centroids = _k_means(_matrix(sample, dimensions) @ rotation, min(int(n_rows**0.5), max_lists))
+    rotation = Rotation.fit(_matrix(sample, dimensions))
+    width = rotation.matrix.shape[1]
+    centroids = _k_means(rotation(sample), min(int(n_rows**0.5), max_lists))
 
     def assign(batches):
         for batch in _pieces(batches):
-            rotated = _matrix(batch, dimensions) @ rotation
+            rotated = rotation(batch)
             nearest = squared_distances(rotated, centroids).argmin(axis=1)
             bounds = np.arange(len(batch) + 1) * width
-            single = pa.ListArray.from_arrays(bounds, rotated.astype(np.float32).ravel())
+            residuals = (rotated - centroids[nearest]).astype(np.float32)
+            single = pa.ListArray.from_arrays(bounds, residuals.ravel())
             yield pa.record_batch({"vec_id": batch["vec_id"], "embedding": single, "list": nearest})
 
     def store(key: tuple, table: pa.Table) -> pa.Table:
@@ -115,7 +145,7 @@ def search(
     is the radius that the tests use in the other lists. As many lists are probed as hold the share
     ``coverage`` of the true neighbours of sampled rows.
     """
-    queries = usable(queries, len(index.rotation)).distinct()
+    queries = usable(queries, len(index.rotation.centre)).distinct()
     n_probes = lists_to_probe(index, k, coverage)
     # Rounding to single precision can swap near ties, so a few more are kept for the exact order.
     n_kept = k + 4
@@ -148,9 +178,9 @@ def lists_to_probe(index: Index, k: int, coverage: float) -> int:
     truth = _true_neighbours(index, k)
     if not len(truth):
         return 1
-    rotated = _matrix(index.sample, len(index.rotation)) @ index.rotation
+    rotated = index.rotation(index.sample)
     places = squared_distances(rotated, index.centroids).argsort(axis=1).argsort(axis=1)
-    lists = np.searchsorted(index.first_block, truth["block"].to_numpy(), "right") - 1
+    lists = _list_of(truth["block"].to_numpy(), index.first_block)
     return int(np.quantile(places[truth["row"].to_numpy(), lists], coverage, method="higher")) + 1
 
 
@@ -169,6 +199,10 @@ def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), dimensions)
 
 
+def _list_of(block: np.ndarray | int, first_block: np.ndarray) -> np.ndarray:
+    return np.searchsorted(first_block, block, "right") - 1
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts = range(0, len(batch), _ROWS_PER_PRODUCT)
@@ -199,14 +233,16 @@ def _k_means(points: np.ndarray, n_lists: int, n_steps: int = 8) -> np.ndarray:
 def _true_neighbours(index: Index, k: int) -> pa.Table:
     """By brute force, the ``k`` nearest of each sampled ``row``, and the blocks that hold them."""
     own_ids = index.sample["vec_id"].to_numpy()
-    rotated = _matrix(index.sample, len(index.rotation)) @ index.rotation
+    rotated = index.rotation(index.sample)
+    centroids, first_block = index.centroids, index.first_block
 
     def compare(batches):
         for batch in batches:
             for number, block in enumerate(batch["block"].to_pylist()):
                 ids, columns = _open_block(batch, number)
                 by_id = np.argsort(ids)
-                squared = squared_distances(rotated, np.hstack(columns)[by_id])
+                centroid = centroids[_list_of(block, first_block)]
+                squared = squared_distances(rotated - centroid, np.hstack(columns)[by_id])
                 nearest = squared.argsort(axis=1, kind="stable")[:, : k + 1]
                 row, place = np.nonzero(ids[by_id[nearest]] != own_ids[:, None])
                 yield pa.record_batch(
@@ -231,7 +267,7 @@ def _probes(
 
     def route(batches):
         for batch in _pieces(batches):
-            rotated = _matrix(batch, len(rotation)) @ rotation
+            rotated = rotation(batch)
             lists = squared_distances(rotated, centroids).argsort(axis=1)
             is_near = sizes[lists].cumsum(axis=1) - sizes[lists] < first_rows
             query, place = np.nonzero(is_near if near else ~is_near[:, :n_probes])
@@ -240,15 +276,16 @@ def _probes(
             packs = pa.table({"block": block, "query": np.repeat(query, n_blocks)})
             packs = packs.group_by("block", use_threads=False).aggregate([("query", "list")])
             ids, radii = batch["vec_id"].to_numpy(), batch["radius"].fill_null(np.inf).to_numpy()
-            rotated = rotated.astype(np.float32)
             for some in filter(len, packs.to_batches(64)):
                 asking = some["query_list"].to_numpy(zero_copy_only=False)
+                centres = centroids[_list_of(some["block"].to_numpy(), first_block)]
+                residuals = (rotated[own] - centre for own, centre in zip(asking, centres))
                 yield pa.record_batch(
                     {
                         "block": some["block"],
                         "query_ids": [ids[own] for own in asking],
                         "radii": [radii[own] for own in asking],
-                        "queries": [rotated[own].tobytes() for own in asking],
+                        "queries": [own.astype(np.float32).tobytes() for own in residuals],
                     }
                 )
 

@@ -100,3 +100,14 @@ def test_the_report_asks_for_every_hundredth_row(spark, smallest):
     rows = sorted(tuples(read_table(spark, smallest, "embeddings"), "vec_id", "embedding"))
     vectors = np.array([vector for _, vector in rows])
     assert recall(nearest_embeddings(spark, smallest), vectors, range(0, len(rows), 100)) >= 0.95
+
+
+@pytest.mark.parametrize(("share", "unit"), [(1, 1.0), (0.4, 1.0), (0, 1e-60)])
+def test_a_huge_column_a_tiny_unit_and_an_outlier_lose_no_neighbours(spark, share, unit):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(2000, 24)) * unit
+    vectors[:, 0] = 1.7e9 * (rng.random(2000) < share)
+    vectors[100] = 3e38
+    table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    found = neighbours.search(neighbours.build_index(table), table.where("vec_id % 50 = 0"))
+    assert recall(found, vectors, range(0, 2000, 50)) >= 0.9
