@@ -16,6 +16,9 @@ from metercast.llm.tables import settle
 ENCODINGS = {
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
+    "lower": ascii_lowercase,
+    "upper": ascii_uppercase,
+    "letters": ascii_uppercase + ascii_lowercase,
     "base32": ascii_uppercase + "234567",
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
@@ -26,6 +29,8 @@ ENCODINGS = {
 STRATUM = ("encoding", "length_class")
 
 _CLASSES = ("[a-z]", "[A-Z]", "[^a-zA-Z]")
+# The letters, from the most to the least frequent in English.
+_BY_FREQUENCY = "etaoinsrhldcumfpgwybvkxjqz"
 _STEPS_PER_DECADE = 20
 _SMALLEST_P = 1e-15
 
@@ -58,6 +63,19 @@ def _class_uniformity(token: Column, n: Column, shares: Column) -> Column:
     return _chi_squared_z(_sum(terms), F.size(F.array_remove(shares, 0.0)) - 1)
 
 
+def _frequent_letters(token: Column, alphabet: Column) -> Column:
+    """Words lean towards the frequent letters, also where case and digits give nothing away."""
+
+    def ranks(text: Column) -> Column:
+        letters = F.split(F.translate(text, ascii_uppercase, ascii_lowercase), "")
+        return F.array_remove(F.transform(letters, lambda c: F.instr(F.lit(_BY_FREQUENCY), c)), 0)
+
+    own, possible = ranks(token), ranks(alphabet)
+    mean = _sum(possible) / F.size(possible)
+    variance = _sum(F.transform(possible, lambda rank: rank**2)) / F.size(possible) - mean**2
+    return F.try_divide(F.size(own) * mean - _sum(own), F.sqrt(F.size(own) * variance))
+
+
 def _runs(token: Column, n: Column, shares: Column) -> Column:
     """Runs of one class of characters, against their mean and variance under independence."""
     runs = F.regexp_count(token, F.lit("|".join(f"{pattern}+" for pattern in _CLASSES)))
@@ -73,10 +91,11 @@ def _serial_correlation(values: Column, n: Column, size: Column) -> Column:
 
 
 def with_p_values(tokens: DataFrame) -> DataFrame:
-    """Add the ``STRATUM`` of each ``token`` and its ``p_value``, four tests by Fisher's method.
+    """Add the ``STRATUM`` of each ``token`` and its ``p_value``, five tests by Fisher's method.
 
     Tokens need three characters or more. Those that fit no encoding are left out. The p-values are
     rounded up to a logarithmic grid, which keeps them valid and lets them be counted, not sorted.
+    A test that doesn't apply, such as that of runs in an alphabet of one class, isn't counted.
     """
     token, alphabet, shares = F.col("token"), F.col("alphabet"), F.col("shares")
     n, size = F.length(token), F.length(alphabet)
@@ -89,12 +108,14 @@ def with_p_values(tokens: DataFrame) -> DataFrame:
         "shares": F.array(*(F.regexp_count(alphabet, F.lit(own)) / size for own in _CLASSES)),
         "values": F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c) - (size + 1) / 2),
     }
+    has_classes = F.array_max(shares) < 1
     one_sided = {
         "symbols": _symbol_uniformity(token, alphabet, n, size),
-        "classes": _class_uniformity(token, n, shares),
+        "classes": F.when(has_classes, _class_uniformity(token, n, shares)),
+        "letters": _frequent_letters(token, alphabet),
     }
     two_sided = {
-        "runs": _runs(token, n, shares),
+        "runs": F.when(has_classes, _runs(token, n, shares)),
         "serial": _serial_correlation(F.col("values"), n, size),
     }
     tail = {name: _normal_tail(F.abs(name)) for name in one_sided | two_sided}
@@ -103,14 +124,16 @@ def with_p_values(tokens: DataFrame) -> DataFrame:
         *(2 * tail[name] for name in two_sided),
     ]
     surprise = F.col("surprise")
-    series = sum(surprise**k / math.factorial(k) for k in range(len(p_values)))
+    logs = F.transform("applied", lambda p: F.log(F.greatest(p, F.lit(1e-100))))
+    series = _sum(F.transform("applied", lambda _, k: surprise**k / F.factorial(k)))
     combined = F.greatest(F.exp(-surprise) * series, F.lit(_SMALLEST_P))
     rounded = 10 ** (F.ceil(F.log10(combined) * _STEPS_PER_DECADE) / _STEPS_PER_DECADE)
     return (
         tokens.select("*", inferred)
         .withColumns(profile)
         .withColumns(one_sided | two_sided)
-        .withColumn("surprise", -sum(F.log(F.greatest(p, F.lit(1e-100))) for p in p_values))
+        .withColumn("applied", F.array_compact(F.array(*p_values)))
+        .withColumn("surprise", -_sum(logs))
         .withColumns({"length_class": F.floor(F.log2(n)), "p_value": rounded})
         .select(*tokens.columns, *STRATUM, "p_value")
     )
@@ -121,7 +144,7 @@ def rejection_limits(tested: DataFrame, rate: float) -> DataFrame:
 
     This is the procedure of Benjamini and Hochberg over all distinct tokens: of those dismissed,
     about ``rate`` at most are expected to be random after all. Strata keep the long tokens, which
-    are easy to reject, from loosening the limit for the short ones. There are under 300 strata.
+    are easy to reject, from loosening the limit for the short ones. There are under 400 strata.
     """
     stratum = Window.partitionBy(*STRATUM)
     share = F.sum("count").over(stratum.orderBy("p_value")) / F.sum("count").over(stratum)

@@ -1,8 +1,8 @@
 """Finding and redacting credentials, entirely in built-in Spark functions.
 
-Known shapes are found by pattern. Any other long token that mixes letters and digits is reported
-as ``random`` unless the randomness tests dismiss it. Only matches are shuffled, never texts,
-unless the findings are too many to broadcast.
+Known shapes are found by pattern. Any other long token is reported as ``random`` unless the
+randomness tests dismiss it. Only matches are shuffled, never texts, unless the findings are too
+many to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +23,8 @@ PATTERNS = {
     "random": r"[A-Za-z0-9+/_-]{20,}={0,2}",
 }
 MIN_ASSIGNED_LENGTH = 6
+# Letters of one case carry under five bits each, so like hexadecimal digits a key takes 24 of them.
+_SHORT_WORD = r"\A(?:[a-z]{1,23}|[A-Z]{1,23})=*\z"
 MARKER = "[REDACTED]"
 
 _RANKS = {kind: rank for rank, kind in enumerate(PATTERNS)}
@@ -33,7 +35,8 @@ def scan(docs: DataFrame, rate: float = 0.01) -> DataFrame:
 
     A span is a whole match, in code points from 0, with the end exclusive. Spans of one kind never
     overlap. ``rate`` is the false-discovery rate of the randomness tests. Texts are scanned whole,
-    null and empty ones have no secrets, and repeated rows each get the same.
+    null and empty ones have no secrets, and repeated rows each get the same. A column that is
+    already named ``secrets`` is replaced.
     """
     kinds = F.lit(list(PATTERNS))
     secrets = F.transform(
@@ -69,8 +72,8 @@ def _find(docs: DataFrame, rate: float) -> DataFrame:
     is_candidate = rank == _RANKS["random"]
     value = F.regexp_extract("token", PATTERNS["assign"], 2)
     known = ~is_candidate & ((rank != _RANKS["assign"]) | (F.length(value) >= MIN_ASSIGNED_LENGTH))
-    mixed = is_candidate & F.col("token").rlike("[0-9]") & F.col("token").rlike("[A-Za-z]")
-    unpadded = matches.where(mixed).withColumn("token", F.rtrim("token", F.lit("=")))
+    tested = is_candidate & ~F.col("token").rlike(_SHORT_WORD)
+    unpadded = matches.where(tested).withColumn("token", F.rtrim("token", F.lit("=")))
     in_order = Window.partitionBy(*TEXT_KEY).orderBy("start", "rank")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -76,6 +77,21 @@ def test_random_tokens_are_found_and_ordinary_ones_are_not(spark, random_tokens)
     assert len(whole) >= 0.97 * len(random_tokens)
 
 
+def test_keys_without_a_digit_are_found_and_long_words_and_names_are_not(spark):
+    rng = random.Random(1)
+    shapes = [(string.ascii_letters, 32), (string.ascii_lowercase, 32), (string.ascii_letters, 20)]
+    keys = {"".join(rng.choices(alphabet, k=n)) for alphabet, n in shapes * 200}
+    parts = "abstract handler session manager factory request context default listener stream"
+    chosen = [rng.sample(parts.split(), 4) for _ in range(100)]
+    names = {joint.join(own) for own in chosen for joint in ("", "_", "/", "-")}
+    names |= {"".join(map(str.title, own)) for own in chosen} | {"-" * 30, "1234567890" * 2}
+    names |= {"internationalization", "antidisestablishmentarianism", "Donaudampfschifffahrt"}
+    docs = frame(spark, list(enumerate(keys | names)))
+    flagged = {text for text, spans in tuples(secret_scan.scan(docs), "text", "secrets") if spans}
+    assert len(flagged & keys) >= 0.98 * len(keys)
+    assert len(flagged & names) <= 0.01 * len(names)
+
+
 def test_p_values_of_random_tokens_are_about_uniform(spark, random_tokens):
     tested = randomness.with_p_values(frame(spark, list(zip(random_tokens)), "token string"))
     p_values = tested.toArrow()["p_value"].to_numpy()
