@@ -1,8 +1,9 @@
 """Finding the faults of conversations, and mending their structure with the cheapest edits.
 
 Texts stay in the JVM; only a conversation's shape, one character a turn, goes to Python. A long
-conversation is cut into segments that are worked on in parallel. Only a few numbers per segment meet
-in order to choose how the segments fit together, and the edits are those of the uncut conversation.
+conversation is cut into segments that are worked on in parallel. Only a few numbers per segment
+meet in order to choose how the segments fit together, and the edits are those of the uncut
+conversation.
 """
 
 import hashlib
@@ -33,9 +34,9 @@ _BEFORE = "struct<turn: long, initial: string>"
 def repair(turns: DataFrame, segment_turns: int = 1024) -> DataFrame:
     """Mend the rows (``conv_id``, ``turn``, ``role``, ``text``) of every conversation.
 
-    A row's fault is the first that applies: ``blank``, ``duplicate`` of an earlier role and text, or
-    ``truncated``, which is not ending in ``.``, ``!`` or ``?``. The first two are deleted. The roles'
-    initials then have to spell ``(s?(ua)+)?``, at the costs in :mod:`turn_edits`.
+    A row's fault is the first that applies: ``blank``, ``duplicate`` of an earlier role and text,
+    or ``truncated``, which is not ending in ``.``, ``!`` or ``?``. The first two are deleted. The
+    roles' initials then have to spell ``(s?(ua)+)?``, at the costs in :mod:`turn_edits`.
 
     Rows count in the order of ``turn``, nulls first, then of role and text. A null role or text is
     an empty one, rows without an id form one conversation, and a repeated row is a duplicate. Texts
@@ -153,7 +154,7 @@ def _whole(rows: DataFrame) -> DataFrame:
 
 
 def _in_segments(rows: DataFrame, size: int) -> DataFrame:
-    """Long conversations in segments, each with the row ``before`` it and the states at its ends."""
+    """Long conversations in segments, each with the row ``before`` it and its two end states."""
     # Copies of a row are interchangeable, and the task's number lets the ranking spread them out.
     tagged, said = rows.withColumn("task", F.spark_partition_id()), ["key", "role", "text"]
     numbered = number_per_key(tagged, ["key"], ["turn", "role", "text", "task"], "place")

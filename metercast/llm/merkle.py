@@ -3,8 +3,8 @@
 Documents are the leaves of one tree per source, and the roots of those trees the leaves of one
 more. A node's rank, written in the base of the tree's arity, spells its path. Grouping away one
 digit after the other therefore nests a block of leaves into its subtree, within one partition, and
-unnesting it again passes the siblings down to every leaf. The tops of the blocks are proved the same
-way, so no row and no task ever holds more than a block, however large a source is.
+unnesting it again passes the siblings down to every leaf. The tops of the blocks are proved the
+same way, so no row and no task ever holds more than a block, however large a source is.
 """
 
 from collections.abc import Callable, Sequence
@@ -53,9 +53,10 @@ def manifest(
     A source's leaves ascend by ``doc_id``. While several nodes remain, every ``arity`` of them, and
     those left over at the end, become their digest. Sources follow each other in byte order.
 
-    A null source or id sorts first, and a null field differs from an empty one. Every row is a leaf,
-    also a repeated one; rows of one id ascend by their digest. Texts are hashed whole where they are
-    read, and never shuffled. An empty table has no rows and so no root. Other columns are ignored.
+    A null source or id sorts first, and a null field differs from an empty one. Every row is a
+    leaf, also a repeated one; rows of one id ascend by their digest. Texts are hashed whole where
+    they are read, and never shuffled. An empty table has no rows and so no root. Other columns are
+    ignored.
 
     Args:
         fields: The columns that a leaf commits to.
@@ -103,9 +104,9 @@ def siblings(proof: ColumnOrName = "proof") -> Column:
 def verify(entries: DataFrame, claimed: ColumnOrName | None = None) -> DataFrame:
     """Add the ``folded_root`` that a leaf and its ``proof`` give, and whether it is ``verified``.
 
-    The leaf is ``claimed``, or else the :func:`leaf` of the row as it is now. Each row is checked by
-    itself against its ``root``; one without a proof is not verified. Both columns replace any of the
-    same name.
+    The leaf is ``claimed``, or else the :func:`leaf` of the row as it is now. Each row is checked
+    by itself against its ``root``; one without a proof is not verified. Both columns replace any of
+    the same name.
     """
     folded = F.aggregate(
         "proof",
@@ -118,7 +119,7 @@ def verify(entries: DataFrame, claimed: ColumnOrName | None = None) -> DataFrame
 
 @dataclass(frozen=True)
 class _Forest:
-    """Trees over nodes that have a ``tree``, its ``size``, a ``rank``, a ``hash`` and a ``load``."""
+    """Trees over nodes with a ``tree``, its ``size``, a ``rank``, a ``hash`` and a ``load``."""
 
     arity: int
     block_levels: int

@@ -84,8 +84,8 @@ def _model_alphabet(tokenizer: Tokenizer) -> dict[int, str] | None:
 def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """Like :func:`encode_each`, and several times faster on plain words.
 
-    Most of a tokenizer's time goes into normalising, splitting and keeping track of offsets. Letters
-    that are followed by nothing but stops need none of that, and go straight to its model.
+    Most of a tokenizer's time goes into normalising, splitting and keeping track of offsets.
+    Letters that are followed by nothing but stops need none of that, and go straight to its model.
     """
     alphabet = _model_alphabet(tokenizer)
     if not alphabet or not len(words):

@@ -51,8 +51,8 @@ _MOVES = {character: list(_moves(character)) for character in "suaoSUAOx$"}
 def best_edits(shape: str, entry: int = START, goal: int = END) -> dict:
     """The least ``cost`` from one state to another, its ASCII-least ``audit``, and the ``turns``.
 
-    A resulting turn has the ``index`` of the old one unless it is inserted, and a ``role`` unless it
-    keeps its own.
+    A resulting turn has the ``index`` of the old one unless it is inserted, and a ``role`` unless
+    it keeps its own.
     """
     cost, trail = cheapest(map(_MOVES.get, shape), entry)[goal]
     audit, turns, index, state = bytes(trail.letters()).decode(), [], 0, entry
@@ -67,7 +67,7 @@ def best_edits(shape: str, entry: int = START, goal: int = END) -> dict:
 
 
 def crossings(shape: str) -> list[list[int]]:
-    """All that matters about a part of a conversation, as (entry, goal, cost, rank of the audit)."""
+    """The best ways through a part of a conversation, as (entry, goal, cost, rank of the audit)."""
     found = []
     for entry in _DUE:
         reached = cheapest(map(_MOVES.get, shape), entry)

@@ -34,6 +34,23 @@ def test_pieces_tile_the_documents_and_the_fewest_sequences(lengths, capacity):
     assert (offset + length).max() <= capacity and length.min() > 0
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 70), min_size=1, max_size=40), st.integers(1, 32))
+def test_the_assignment_equals_a_plain_search_for_the_cheapest_sequence(lengths, capacity):
+    sequences = range(-(-sum(lengths) // capacity))
+    rooms, costs, expected = [capacity for _ in sequences], [0.0 for _ in sequences], []
+    left = [(-length, document, 0) for document, length in enumerate(lengths)]
+    while left:
+        (negated, document, start), *left = sorted(left)
+        placed = min(-negated, max(rooms))
+        chosen = min((own for own in sequences if rooms[own] >= placed), key=costs.__getitem__)
+        expected.append([document, start, placed, chosen, capacity - rooms[chosen]])
+        rooms[chosen] -= placed
+        costs[chosen] += packing.attention_cost(placed, 2)
+        left += [(negated + placed, document, start + placed)] if placed < -negated else []
+    assert packing.assign(np.array(lengths), capacity, model_width=2).tolist() == expected
+
+
 def test_a_piece_goes_to_the_cheapest_sequence_and_not_to_the_emptiest():
     # The lone 10 costs 26.7, and 6 + 5 cost 21.2 although they are longer.
     pieces = packing.assign(np.array([1, 5, 10, 6]), capacity=12, model_width=1)
