@@ -65,8 +65,9 @@ def detail_terms(holidays: Holidays) -> dict[str, Column]:
     """What a model's details add to the trend and the holiday term of each step after ``origin``.
 
     ``trend_slope`` is the last slope, so each of the ``slope_changes`` counts for the days that are
-    left until its changepoint. A holiday adds what sets its weight apart from ``holiday_weight``, and
-    one that the model doesn't know adds nothing. Both arrays are null for a model without details.
+    left until its changepoint. A holiday adds what sets its weight apart from ``holiday_weight``,
+    and one that the model doesn't know adds nothing. Both arrays are null for a model without
+    details.
     """
     days_of = F.from_json(F.lit(json.dumps(holidays.by_name)), "map<string, array<int>>")
 

@@ -92,18 +92,19 @@ def read_file_rows(spark: SparkSession, location: str, separator: str = ",") ->
         )
     )
     so_far, width = Window.partitionBy("upload_id").orderBy("block"), F.array_size("fields")
+    first_width = F.min_by(width, "row").alias("first_width")
     blocks = (
         lines.groupBy("upload_id", "block")
-        .agg(F.count("*").alias("n"), F.max("row").alias("last"), F.min_by(width, "row").alias("top"))
+        .agg(F.count("*").alias("n"), F.max("row").alias("last"), first_width)
         .select(
             "upload_id",
             "block",
             (F.sum("n").over(so_far) - F.col("last")).alias("offset"),
-            F.first("top").over(so_far).alias("header_width"),
+            F.first("first_width").over(so_far).alias("header_width"),
         )
     )
     return (
         lines.join(broadcast_if_small(blocks), ["upload_id", "block"])
         .where(width == F.col("header_width"))
-        .select("upload_id", (F.col("row") + F.col("offset")).cast("int").alias("line_no"), "fields")
+        .selectExpr("upload_id", "int(row + offset) AS line_no", "fields")
     )

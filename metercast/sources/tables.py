@@ -70,7 +70,7 @@ class Table:
         return self._version["n_writes"]
 
     def recent_tokens(self) -> Iterator[str]:
-        """The tokens of the successful writes, from the newest back as far as they are asked for."""
+        """The tokens of the successful writes, newest first. They are read as they are needed."""
         return (token for token, _ in groupby(version["token"] for version in self._versions()))
 
     def current_folders(self) -> list[str]:

@@ -22,7 +22,7 @@ def _shelf() -> Column:
 
 
 class ReadingHistory:
-    """Every reading with its arrival, repeats and corrections included, in buckets of properties."""
+    """All readings, repeats and corrections included, in buckets of properties."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema, buckets = f"{READING_COLUMNS}, shelf bigint", ("shelf", N_SHELVES // N_BUCKETS)

@@ -2,8 +2,8 @@
 
 A reading is due when it arrived, and a forecast when it ends. The streams may run ahead of each
 other, so a row waits in a buffer until all of them have moved past its time. Each batch then
-releases a closed slice of time. Whatever is decided on such a slice is final, and the same for every
-way of cutting the input into batches and runs.
+releases a closed slice of time. Whatever is decided on such a slice is final, and the same for
+every way of cutting the input into batches and runs.
 """
 
 import math
@@ -60,8 +60,8 @@ class Arrivals:
     """One stream's reorder buffer and clock, and the history of the readings it has released.
 
     Meter readings rank by their ``seq``, which uploaded lines have no place in. So from the time of
-    the first upload on, all readings are numbered anew, once, as they are released: by arrival, then
-    meter readings by ``seq``, then lines by upload and line.
+    the first upload on, all readings are numbered anew, once, as they are released: by arrival,
+    then meter readings by ``seq``, then lines by upload and line.
 
     Args:
         folder: Where these tables are kept.
@@ -95,10 +95,10 @@ class Arrivals:
         reader = self.spark.readStream.schema("complete boolean")
         notices = reader.parquet(f"{self.folder}/notices/*.parquet")
         loads = self.workspace.uploads.ledger.stream().select("upload_id")
-        return reduce(lambda a, b: a.unionByName(b, True), sources, notices.unionByName(loads, True))
+        return reduce(lambda a, b: a.unionByName(b, True), [notices, loads, *sources])
 
     def release(self, batch: DataFrame, token: str) -> Slice:
-        """Take in a batch of :meth:`stream` and the lines loaded since the last, and release a slice.
+        """Take in a batch of :meth:`stream` and the newly loaded lines, and release a slice.
 
         Uploaded files in the batch are loaded first. A repeated batch gives the same slice.
         """

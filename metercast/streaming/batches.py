@@ -43,8 +43,8 @@ def run_stages(
 ) -> None:
     """Run queries that feed each other. If one fails, stop the others and raise its error.
 
-    Queries that ``follow`` their input all run at once. Otherwise a stage starts when the one before
-    it has caught up.
+    Queries that ``follow`` their input all run at once. Otherwise a stage starts when the one
+    before it has caught up.
     """
     queries = list(started)
 

@@ -162,8 +162,9 @@ def continuous_retraining_loop(
     """Serve, monitor and retrain together, so that new models answer and are judged in turn.
 
     A request waits up to a day for the readings that it looks back on. Forecasts are judged as by
-    ``stream_monitor``, which also explains uploads, ``complete`` and ``lateness_hours``. A new model
-    learns from what had arrived when the monitor fired, and is live for the origins after that.
+    ``stream_monitor``, which also explains uploads, ``complete`` and ``lateness_hours``. A new
+    model learns from what had arrived when the monitor fired, and is live for the origins after
+    that.
 
     Returns one row per answered request. ``retrained_at`` is set if a retrained model answered,
     ``fired`` and the errors once the forecast has been judged, and ``next_version`` if that led to

@@ -1,8 +1,8 @@
 """The retraining monitor as a stateful stream, and the retraining that its decisions set off.
 
-A forecast is judged as of the moment its ground truth arrived. A first query puts all input in order
-of time and folds it into events. A second keeps each property's state and gives the verdicts, which
-are final and the same whatever the batching. Gauges and retraining follow those as streams.
+A forecast is judged as of the moment its ground truth arrived. A first query puts all input in
+order of time and folds it into events. A second keeps each property's state and gives the verdicts,
+which are final and the same whatever the batching. Gauges and retraining follow those as streams.
 """
 
 import warnings
@@ -110,7 +110,7 @@ class Monitor:
         return rows.where(F.col("status") == "judged").drop("n_retrains", "status")
 
     def start_ordering(self, *sources: DataFrame) -> StreamingQuery:
-        """Write the events of each slice of time. A property's lie in one file, to be read at once."""
+        """Write each slice's events. Those of a property share a file, and so a later batch."""
 
         def order(batch: DataFrame, token: str) -> None:
             released = self.arrivals.release(batch, token)
@@ -118,7 +118,8 @@ class Monitor:
             timed = events.withColumn("now", F.lit(released.now).cast("long"))
             self.events.replace(timed.repartition("property_id"), token)
 
-        return start_batches(self.arrivals.stream(*sources), order, self.folder, "order", self.follow)
+        arriving = self.arrivals.stream(*sources)
+        return start_batches(arriving, order, self.folder, "order", self.follow)
 
     def start_judging(self) -> StreamingQuery:
         """Judge every forecast once, and append the decision to :func:`decisions_folder`.
@@ -152,7 +153,7 @@ class Monitor:
         return start_batches(self._verdicts(), publish, self.folder, "gauges", self.follow)
 
     def start_retraining(self) -> StreamingQuery:
-        """Publish a forecaster for each decision that fired, from the readings known when it did."""
+        """Publish a forecaster for each decision that fired, from the readings known by then."""
         models, holidays = self.workspace.models, self.workspace.holidays
 
         def retrain(batch: DataFrame, token: str) -> None:

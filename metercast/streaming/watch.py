@@ -27,7 +27,7 @@ END_OF_TIME = 2**62
 AHEAD = HORIZON * HOUR
 
 # For so long, the state keeps the value of an hour that nothing has predicted. After that it is
-# looked up in the history if it is needed, so this weighs memory against reads and changes no verdict.
+# looked up in the history if it is needed, so this trades memory for reads and changes no verdict.
 GRACE = 14 * DAY
 
 # One value for the hour ``ds``, known from ``time`` on.
@@ -124,8 +124,8 @@ class Watch:
     A pair that is older than the judged window only ever counts as one more pair, so its values are
     dropped and its hour joins ``settled``, the starts and ends of ranges of such hours. After the
     ``GRACE``, an hour without a prediction joins ``unpaired`` likewise. The state of a property
-    thus grows with its gaps, and not with its history. Origins up to ``last_origin`` come too late to
-    be judged.
+    thus grows with its gaps, and not with its history. Origins up to ``last_origin`` come too late
+    to be judged.
     """
 
     cursor: int | None = None

@@ -30,7 +30,7 @@ def test_one_file_is_parsed_by_many_tasks_and_fitted_like_an_upload(spark, tmp_p
     odd = ["", "1;2", '"3";"4";5', "1;x;2", "1\r;2;3"]
     lines = [rng.choice([f"{rng.random()};{n % 7};{n % 5}"] * 20 + odd) for n in range(1500)]
     texts = {
-        "large": '﻿"a;b";quality;ä\r\n' + "\r\n".join(lines),
+        "large": '\ufeff"a;b";quality;ä\r\n' + "\r\n".join(lines),
         "small": "quality;c\n1;2\n\n3;5\n4;9\n2;2\n",
         "headless": "\nquality;c\n1;2\n3;4\n",
         "empty": "",

@@ -1,4 +1,4 @@
-"""What reaches the monitor's state: old hours come back, and re-sends and other properties don't."""
+"""What reaches the monitor's state: old hours when needed, but no re-sends."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def test_hours_that_the_state_has_let_go_are_judged_when_a_forecast_names_them(s
     assert_same_rows(decisions, run_sql(data, monitor_sql.STREAM_MONITOR))
 
 
-def test_a_hot_property_reaches_its_state_in_the_same_size_however_often_it_resends(spark, tmp_path):
+def test_a_hot_property_brings_as_many_bytes_however_often_it_resends(spark, tmp_path):
     def n_bytes(n_resends):
         arrivals = (48 + 72 * n / n_resends for n in range(n_resends))
         resent = [reading(at, late, arrives=late) for late in arrivals for at in range(48)]
