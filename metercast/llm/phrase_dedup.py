@@ -2,7 +2,7 @@
 
 One automaton of all phrases would grow with the corpus, and sending every text through each of its
 shards would take quadratic time. So the shards follow the texts: each block of documents gets the
-phrases that it holds, compiles them, and streams its documents through them. A phrase that is
+phrases that it repeats, compiles them, and streams its documents through them. A phrase that is
 everywhere thus costs one row per block, and no task sees more than its share.
 
 1. Count the anchors of all windows. Only a window whose anchor recurs can recur itself.
@@ -23,7 +23,6 @@ from metercast.llm.phrases import PLACE
 from metercast.llm.spans import TEXT_KEY, text_key
 from metercast.llm.tables import settle
 from metercast.llm.words import Words
-from metercast.operators.arrow_output import arrow_schema
 from metercast.operators.joins import look_up
 from metercast.session import spread
 
@@ -41,15 +40,15 @@ def remove_repeated_phrases(
 ) -> DataFrame:
     """Remove each word that lies in a run of ``width`` words which also starts earlier.
 
-    Earlier is in a document with a smaller ``doc_id``, or further up in the same one. Words are runs
-    of anything but ASCII white space and are compared exactly, in the input as it was.
+    Earlier is in a document with a smaller ``doc_id``, or further up in the same one. Words are
+    runs of anything but ASCII white space and are compared exactly, in the input as it was.
 
     Returns each row's ``doc_id``, the ``text`` that is left, ``n_words``, ``n_removed``, and the
     ``removed`` runs as half-open ranges of word numbers. Other columns are ignored.
 
     A null text stays null and has no words, like an empty one; a long one is read whole. Null ids
-    come last. Rows of one id are ordered by a hash of their text, and repeated rows are one document
-    and get the same result. An empty table gives no rows.
+    come last. Rows of one id are ordered by a hash of their text, and repeated rows are one
+    document and get the same result. An empty table gives no rows.
 
     Args:
         block_bytes: How much text shares its automata.
@@ -64,77 +63,89 @@ def remove_repeated_phrases(
     def cut(block: pa.Table, own: pa.Table) -> pa.Table:
         return phrases.cut_repeats(_opened(block["docs"][0]), own)
 
-    return _by_block(blocks).cogroup(_by_block(settle(found))).applyInArrow(cut, _RESULT)
+    return _by_block(blocks).cogroup(_by_block(found)).applyInArrow(cut, _RESULT)
 
 
 def _by_block(rows: DataFrame):
     return spread(rows, ["block"]).groupBy("block")
 
 
+def _closed(rows: pa.RecordBatch) -> bytes:
+    """Rows as one compressed value, which is cheap to keep and to move."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _opened(closed: pa.BinaryScalar) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(closed.as_py(), options=options).read_next_batch()
+
+
+def _rows_of(closed: DataFrame, column: str, ddl: str) -> DataFrame:
+    def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return filter(len, (_opened(value) for batch in batches for value in batch[column]))
+
+    return closed.select(column).mapInArrow(open_all, ddl)
+
+
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Each ``block`` of ``docs`` as one compressed value, so that it is cheap to move."""
+    """Each ``block`` with its ``docs`` in order."""
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for number, batch in enumerate(pooled(text_slices(batches), block_bytes)):
             ordered = batch.drop_columns("task").sort_by([(key, "ascending") for key in TEXT_KEY])
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, ordered.schema, options=options) as writer:
-                writer.write(ordered)
             block = batch["task"][0].as_py() << 32 | number
-            yield pa.record_batch({"block": [block], "docs": [sink.getvalue().to_pybytes()]})
+            yield pa.record_batch({"block": [block], "docs": [_closed(ordered)]})
 
     task = F.spark_partition_id().alias("task")
     rows = docs.select(F.col("doc_id").cast("long"), *text_key(), "text", task)
     return spread(rows.mapInArrow(close, "block long, docs binary"), ["block"])
 
 
-def _opened(packed: pa.BinaryScalar) -> pa.RecordBatch:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(packed.as_py(), options=options).read_next_batch()
-
-
 def _candidates(blocks: DataFrame, width: int, crowd: int) -> DataFrame:
-    """The :func:`phrases.candidates` of every block."""
-    schema = arrow_schema(_CANDIDATES)
+    """The :func:`phrases.candidates` of every block: ``stretches`` and single ``windows``."""
 
     def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, packed in (row for batch in batches for row in zip(*batch.columns)):
-            anchors, _, _ = phrases.find_stretches(Words(_opened(packed)["text"]), width)
+        for block, closed in (row for batch in batches for row in zip(*batch.columns)):
+            anchors, _, _ = phrases.find_stretches(Words(_opened(closed)["text"]), width)
             anchors, counts = np.unique(anchors, return_counts=True)
             yield pa.record_batch(
                 {"block": pa.repeat(block, len(anchors)), "anchor": anchors, "n": counts}
             )
 
     def gather(block: pa.Table, own: pa.Table) -> pa.Table:
-        anchors = own["anchor"].to_numpy()
+        anchors, found = own["anchor"].to_numpy(), {"stretches": [], "windows": []}
         crowded = anchors[own["crowded"].to_numpy()]
-        found = phrases.candidates(_opened(block["docs"][0]), anchors, crowded, width)
-        rows = (own.append_column("block", pa.repeat(block["block"][0], len(own))) for own in found)
-        return pa.Table.from_batches(rows, schema)
+        for rows in phrases.candidates(_opened(block["docs"][0]), anchors, crowded, width):
+            rows = rows.append_column("block", pa.repeat(block["block"][0], len(rows)))
+            found["stretches"].append(_closed(rows.filter(rows["anchor"].is_valid())))
+            found["windows"].append(_closed(rows.filter(rows["anchor"].is_null())))
+        return pa.table({name: pa.array(values, pa.binary()) for name, values in found.items()})
 
     held = blocks.mapInArrow(count_anchors, "block long, anchor long, n long")
     totals = held.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1")
     recurring = totals.select("anchor", (F.col("total") > crowd).alias("crowded"))
-    marks = look_up(held.drop("n"), recurring, ["anchor"])
-    return _by_block(blocks).cogroup(_by_block(marks)).applyInArrow(gather, _CANDIDATES)
+    both = _by_block(blocks).cogroup(_by_block(look_up(held.drop("n"), recurring, ["anchor"])))
+    return both.applyInArrow(gather, "stretches binary, windows binary")
 
 
 def _confirmed(candidates: DataFrame, width: int) -> DataFrame:
-    """The ``text`` and first place of each phrase, for every ``block`` that holds it."""
+    """The ``text`` and first place of each phrase, for every ``block`` that may repeat it."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (phrases.confirm(stretches, width) for stretches in _whole_anchors(batches))
-
-    stretches = spread(candidates.where("anchor IS NOT NULL"), ["anchor"])
-    windows = candidates.where("anchor IS NULL")
-    counted = windows.groupBy("text").agg(F.sum("n").alias("n"), F.min(F.struct(*PLACE)).alias("at"))
-    recurring = counted.where("n > 1").select("text", "at.*")
-    return (
-        stretches.sortWithinPartitions("anchor")
-        .mapInArrow(confirm, _PHRASES)
-        .unionByName(look_up(windows.select("text", "block"), recurring, ["text"]))
-    )
+        for stretches in _whole_anchors(batches):
+            yield pa.record_batch({"found": [_closed(phrases.confirm(stretches, width))]})
+
+    stretches = spread(_rows_of(candidates, "stretches", _CANDIDATES), ["anchor"])
+    found = settle(stretches.sortWithinPartitions("anchor").mapInArrow(confirm, "found binary"))
+    windows, first = _rows_of(candidates, "windows", _CANDIDATES), F.min(F.struct(*PLACE))
+    counted = windows.groupBy("text").agg(F.sum("n").alias("n"), first.alias("first"))
+    recurring = counted.where("n > 1").select("text", "first.*")
+    singles = look_up(windows.select("text", "block"), recurring, ["text"])
+    return _rows_of(found, "found", _PHRASES).unionByName(singles)
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

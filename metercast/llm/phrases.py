@@ -93,7 +93,7 @@ def candidates(
 
 
 def confirm(stretches: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """The phrases in all :func:`candidates` of some anchors, once for each ``block`` that has them.
+    """The phrases in all :func:`candidates` of some anchors, for each ``block`` that repeats them.
 
     Windows are compared by their text, so no hash has a say in what counts as a repeat.
     """
@@ -120,8 +120,11 @@ def confirm(stretches: pa.RecordBatch, width: int) -> pa.RecordBatch:
         }
     )
     per_kind = np.bincount(kind[recurs], minlength=len(distinct))
-    copies = found.take(ranges(offsets_of(per_kind)[kinds], per_kind[kinds]))
-    return copies.append_column("block", stretches["block"].take(owners(per_kind[kinds])))
+    row, phrase = owners(per_kind[kinds]), ranges(offsets_of(per_kind)[kinds], per_kind[kinds])
+    is_first = (row == distinct[kinds[row]]) & (origin == recurs)[phrase]
+    repeated = ~is_first | (stretches["n"].to_numpy()[row] > 1)
+    blocks = stretches["block"].take(row[repeated])
+    return found.take(phrase[repeated]).append_column("block", blocks)
 
 
 def _as_letters(numbers: np.ndarray, n_letters: int) -> str:

@@ -48,7 +48,7 @@ def plain_manifest(rows: list[tuple], arity: int = 3) -> list[tuple]:
 
 def sources_of_many_sizes() -> list[tuple]:
     """Sizes around the powers of three, and names whose order differs in UTF-8 and UTF-16."""
-    sizes = {None: 4, "": 1, "A": 2, "a": 3, "é": 9, "￿": 10, "😀": 27, "hot": 244}
+    sizes = {None: 4, "": 1, "A": 2, "a": 3, "é": 9, "\uffff": 10, "😀": 27, "hot": 244}
     names = [name for name, size in sizes.items() for _ in range(size)]
     rows = [(n * 37 % 307 - 50, name, "en", n, f"line\n{n}") for n, name in enumerate(names)]
     return rows + [(doc_id, "odd", None, None, text) for doc_id, text in odd_rows()]

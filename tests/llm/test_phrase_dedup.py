@@ -12,7 +12,16 @@ from metercast.llm.queries import repeated_phrases
 from metercast.llm.spans import text_key
 from metercast.llm.words import Words
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.corpus import edited, frame, in_order, odd_rows, prose, tuples, with_clashes, words_of
+from tests.llm.corpus import (
+    edited,
+    frame,
+    in_order,
+    odd_rows,
+    prose,
+    tuples,
+    with_clashes,
+    words_of,
+)
 
 
 def walk_all_windows(docs, width):
