@@ -18,11 +18,15 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, decoders
 
 from metercast.llm.arrays import from_binary, offsets_of, pooled, run_starts, slices, to_binary
-from metercast.llm.tokenizer import drops_white_space, encode_each, spaces_lead_words, spell_out
+from metercast.llm.tokenizer import (
+    LETTER,
+    drops_white_space,
+    encode_words,
+    spaces_lead_words,
+    spell_out,
+)
 from metercast.session import spread
 
-# Latin-1 letters, which stay letters under normalisation, so a stop after one starts a new word.
-_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _BLOCKS = "block long, doc_ids array<long>, positions array<binary>, words binary"
 _ANSWER_BYTES = 16 << 20
 _WORDS_PER_PACK = 1 << 18
@@ -37,20 +41,20 @@ def split_words(text: Column | str, tokenizer: Tokenizer) -> Column:
     """
     _check_supported(tokenizer)
     space = r"[ \n]" if drops_white_space(tokenizer) else r"(?U)(?<=\S)(?=[ \n])"
-    return F.split(F.coalesce(text, F.lit("")), rf"(?=[ \n.,])(?:{space}|(?<={_LETTER}))")
+    return F.split(F.coalesce(text, F.lit("")), rf"(?=[ \n.,])(?:{space}|(?<={LETTER}))")
 
 
 def word_table(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each distinct ``word`` with its ``ids``, and ``n_blocks``, the blocks that have it."""
 
-    def encode_words(batches):
+    def add_ids(batches):
         for batch in batches:
-            yield batch.append_column("ids", encode_each(tokenizer, batch["word"]))
+            yield batch.append_column("ids", encode_words(tokenizer, batch["word"]))
 
     distinct = words.groupBy("word").agg(F.count("place").alias("n_blocks"))
     # Sorted words share their beginnings, and so do their ids, so the table compresses better.
     in_order = distinct.sortWithinPartitions("word")
-    return in_order.mapInArrow(encode_words, "word string, n_blocks long, ids array<int>")
+    return in_order.mapInArrow(add_ids, "word string, n_blocks long, ids array<int>")
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 40 << 20) -> DataFrame:
@@ -77,8 +81,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 40 << 20) -
     words = spread(words.where("word IS NOT NULL"), ["word"])
     encoded = words.join(spread(word_table(words, tokenizer), ["word"]), "word")
     answers = encoded.select("place", "ids").mapInArrow(_gather, "block long, answer binary")
-    both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return both.applyInArrow(_unfold, "doc_id long, ids array<int>")
+    by_block = spread(answers, ["block"]).groupBy("block")
+    gathered = by_block.agg(F.collect_list("answer").alias("answers")).hint("merge")
+    return blocks.join(gathered, "block", "left").mapInArrow(_unfold, "doc_id long, ids array<int>")
 
 
 def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
@@ -202,14 +207,21 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": blocks[firsts] << 26, "answer": answers})
 
 
-def _unfold(block: pa.Table, answers: pa.Table) -> pa.Table:
-    """Put the ids of each slot at all positions that hold it."""
-    steps, lengths, ids = zip(*map(_unpack, answers["answer"]))
+def _by_slot(answers: pa.ListScalar) -> pa.ListArray:
+    """The ids of each of a block's words."""
+    steps, lengths, ids = zip(*map(_unpack, answers.values))
     found = pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
-    by_slot = found.take(np.argsort(np.concatenate([np.cumsum(own) for own in steps])))
-    spelled = [
-        ids
-        for n_words, positions in map(_unpack, block["positions"][0].values)
-        for ids in spell_out(by_slot, positions, n_words)
-    ]
-    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": pa.chunked_array(spelled)})
+    return found.take(np.argsort(np.concatenate([np.cumsum(own) for own in steps])))
+
+
+def _unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the ids of each slot at all positions that hold it, a few texts at a time."""
+    for batch in batches:
+        for doc_ids, packs, answers in zip(batch["doc_ids"], batch["positions"], batch["answers"]):
+            by_slot, n_done = _by_slot(answers), 0
+            for n_words, positions in map(_unpack, packs.values):
+                for ids in spell_out(by_slot, positions, n_words):
+                    own = doc_ids.values[n_done : n_done + len(ids)]
+                    yield pa.record_batch({"doc_id": own, "ids": ids})
+                    n_done += len(ids)
+            pa.default_memory_pool().release_unused()
