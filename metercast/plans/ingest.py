@@ -1,7 +1,6 @@
 """Jobs that bring uploaded files and raw readings into tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metercast.operators import readings, uploads
 from metercast.session import output_folder
