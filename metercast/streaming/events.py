@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from metercast.functions import clock
 from metercast.functions.numbers import finite, floor_div
-from metercast.operators.joins import look_up
+from metercast.operators.joins import broadcast_if_small, look_up
 from metercast.operators.readings import floored, usable
 from metercast.session import materialize
 from metercast.stores.history import ReadingHistory
@@ -15,6 +15,8 @@ from metercast.streaming.watch import AHEAD, PACKED_SCHEMA, START_OF_TIME, needs
 EVENTS_SCHEMA = f"{PACKED_SCHEMA}, recalled boolean"
 
 _LOWEST_SEQ = -(2**63)
+# Folding takes shuffles, which only pay for a property that has more versions than this.
+_VERSIONS_PER_HOUR = 4
 
 
 def _versions(rows: DataFrame, is_prediction: bool, time: str, value: Column) -> DataFrame:
@@ -28,28 +30,32 @@ def _versions(rows: DataFrame, is_prediction: bool, time: str, value: Column) ->
     )
 
 
-def _with_next_moment(versions: DataFrame, ends: DataFrame) -> DataFrame:
-    """Add the first ``moment`` from each version's arrival on at which a verdict can fall.
+def _folded(versions: DataFrame, ends: DataFrame) -> DataFrame:
+    """Keep an hour's last value for each origin, and for each moment at which a verdict can fall.
 
     That is when an hour is first measured, or when a forecast ends. Moments are listed by property
     and day, so the calendar bounds all that meets in one task here.
     """
     time, day = F.col("time"), floor_div("time", clock.DAY).alias("day")
-    firsts = versions.groupBy("property_id", "ds").agg(F.min(time).alias("time")).drop("ds")
+    measured = versions.where("NOT is_prediction")
+    firsts = measured.groupBy("property_id", "ds").agg(F.min(time).alias("time")).drop("ds")
     later = Window.partitionBy("property_id").orderBy(F.desc("day"))
     following = F.min(F.array_min("moments")).over(later.rowsBetween(Window.unboundedPreceding, -1))
     days = (
         firsts.unionByName(ends)
         .select("property_id", day, time)
-        .unionByName(versions.select("property_id", day), allowMissingColumns=True)
+        .unionByName(measured.select("property_id", day), allowMissingColumns=True)
         .groupBy("property_id", "day")
         .agg(F.collect_set(time).alias("moments"))
         .withColumn("following", following)
     )
     same_day = F.array_min(F.filter("moments", lambda moment: moment > time))
-    moment = F.coalesce(F.when(F.array_contains("moments", time), time), same_day, "following")
+    at_once = F.when(F.col("is_prediction") | F.array_contains("moments", time), time)
+    moment = F.coalesce(at_once, same_day, "following").alias("moment")
+    last = (F.max(time), F.max("seq"), F.max_by("value", "seq"))
     placed = look_up(versions.select("*", day), days, ["property_id", "day"], "left")
-    return placed.select(*versions.columns, moment.alias("moment"))
+    kept = placed.groupBy("property_id", "is_prediction", "ds", moment).agg(*last)
+    return kept.drop("moment").toDF(*versions.columns)
 
 
 def packed_events(
@@ -57,8 +63,8 @@ def packed_events(
 ) -> DataFrame:
     """Rows of ``EVENTS_SCHEMA`` with the versions of each hour that a verdict can tell apart.
 
-    Of an hour's values between two possible verdicts only the last is kept, and that is done by
-    partial aggregation. So re-sends add nothing to what the task of a hot property has to read.
+    If a property sends its hours again and again, partial aggregation keeps only the last value
+    between two possible verdicts. So re-sends add nothing to what that property's task has to read.
 
     If a forecast needs hours that the state may have let go after ``grace``, its property is marked
     as ``recalled`` and comes with its whole history. ``others`` are the (property, ``origin``,
@@ -82,15 +88,12 @@ def packed_events(
 
     measured = _versions(usable(readings), False, "appended_at", floored("consumption"))
     ends = forecasts.select("property_id", (F.col("time") + AHEAD).alias("time"))
-    last = (F.max("time").alias("time"), F.max("seq").alias("seq"))
-    return (
-        _with_next_moment(measured, ends)
-        .unionByName(predicted.withColumn("moment", F.col("time")))
-        .groupBy("property_id", "is_prediction", "ds", "moment")
-        .agg(*last, F.max_by("value", "seq").alias("value"))
-        .drop("moment")
-        .hint("rebalance", "property_id")
-        .sortWithinPartitions("property_id")
-        .mapInArrow(lambda batches: map(pack, filter(len, batches)), PACKED_SCHEMA)
-        .unionByName(recalled.withColumn("recalled", F.lit(True)), allowMissingColumns=True)
-    )
+    versions = measured.unionByName(predicted)
+    rate = (F.count("*") / F.approx_count_distinct("ds", 0.2)).alias("rate")
+    rates = versions.groupBy("property_id").agg(rate)
+    busy = broadcast_if_small(rates.where(F.col("rate") > _VERSIONS_PER_HOUR))
+    if not busy.isEmpty():
+        folded = _folded(*(own.join(busy, "property_id", "left_semi") for own in (versions, ends)))
+        versions = versions.join(busy, "property_id", "left_anti").unionByName(folded)
+    packed = versions.mapInArrow(lambda batches: map(pack, filter(len, batches)), PACKED_SCHEMA)
+    return packed.unionByName(recalled.withColumn("recalled", F.lit(True)), True)

@@ -1,5 +1,7 @@
 """What reaches the monitor's state: old hours when needed, but no re-sends."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,16 +39,29 @@ def test_a_hot_property_brings_as_many_bytes_however_often_it_resends(spark, tmp
         events = packed_events(ordered.release(batch, "all"), ordered.history(), GRACE)
         return events.agg(F.sum(F.length("versions"))).first()[0]
 
-    assert n_bytes(3) == n_bytes(1000)
+    assert n_bytes(10) == n_bytes(1000)
 
 
 def test_a_correction_counts_if_it_came_before_the_end_of_a_forecast(spark, data):
     early = [reading(at, 1.0, arrives=0) for at in range(1, 49)]
     resent = [reading(30, level, arrives=at) for level, at in [(25.0, 47.5), (49.0, 48.5)]]
-    add_files(data, meter_readings=early + resent, prediction_log=forecast(0, 1) + forecast(24, 1))
+    log = forecast(0, 1.0) + forecast(24, 1.0)
+    add_files(data, meter_readings=early * 10 + resent, prediction_log=log)
     assert column(monitor.stream_monitor(spark, data), "mae", by="origin") == [None, 1.0]
 
 
+def test_folding_resends_changes_no_decision(spark, data):
+    rng = random.Random(0)
+    readings = [
+        reading(at, rng.uniform(1, 2), arrives=at + rng.uniform(-9, 90))
+        for at in rng.choices(range(200), k=4000)
+    ]
+    origins = [rng.randrange(170) + rng.choice([0, 0, 0.5]) for _ in range(40)]
+    log = [row for origin in origins for row in forecast(origin, rng.uniform(1, 2))]
+    add_files(data, meter_readings=readings, prediction_log=log)
+    assert_same_rows(monitor.stream_monitor(spark, data), run_sql(data, monitor_sql.STREAM_MONITOR))
+
+
 def test_retraining_opens_only_the_bucket_of_who_fired(spark, data, out, monkeypatch):
     opened, train = [], monitor.train_as_of
 
