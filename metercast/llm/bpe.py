@@ -5,8 +5,9 @@ key. So each task first folds a block of texts into its distinct words and the s
 each position. Only the distinct words meet the word table, a frequent one once per block.
 """
 
+import gc
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ from metercast.llm.tokenizer import (
 )
 from metercast.session import spread
 
-_BLOCKS = "block long, doc_ids array<long>, positions array<binary>, words binary"
+_BLOCKS = "block long, part long, doc_ids array<long>, positions binary, words binary"
 _ANSWER_BYTES = 16 << 20
-_WORDS_PER_PACK = 1 << 18
+_WORDS_PER_PART = 1 << 17
 # So many ids share a row when they are decoded, since a row costs far more than a lookup.
 _IDS_PER_ROW = 8
 
@@ -65,8 +66,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 40 << 20) -
     """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(_fold, count(), pooled(batches, block_bytes))
-        pa.default_memory_pool().release_unused()
+        yield from chain.from_iterable(map(_fold, count(), pooled(batches, block_bytes)))
+        _release_memory()
 
     # Sorting makes a task that is run again fold the same blocks.
     blocks = spread(
@@ -82,8 +83,12 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = 40 << 20) -
     encoded = words.join(spread(word_table(words, tokenizer), ["word"]), "word")
     answers = encoded.select("place", "ids").mapInArrow(_gather, "block long, answer binary")
     by_block = spread(answers, ["block"]).groupBy("block")
-    gathered = by_block.agg(F.collect_list("answer").alias("answers")).hint("merge")
-    return blocks.join(gathered, "block", "left").mapInArrow(_unfold, "doc_id long, ids array<int>")
+    gathered = by_block.agg(F.collect_list("answer")).toDF("answered", "answers").hint("merge")
+    return (
+        blocks.join(gathered, F.expr("block = answered AND part = 0"), "left")
+        .sortWithinPartitions("block", "part")
+        .mapInArrow(_unfold, "doc_id long, ids array<int>")
+    )
 
 
 def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
@@ -115,8 +120,9 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return pa.record_batch([*rows["row"].take(firsts).flatten()[:-1], texts], schema.names)
 
     def glue_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
         held = []
-        for batch in pooled(batches, 4 << 20):
+        for batch in pooled(batches, 1 << 20):
             firsts = np.flatnonzero(batch["row"].is_valid())
             if len(firsts):
                 yield glue(pa.concat_batches([*held, batch[: firsts[-1]]]))
@@ -148,8 +154,18 @@ def _check_supported(tokenizer: Tokenizer) -> None:
         raise ValueError("the tokenizer must be byte-level, or drop spaces and have no decoder")
 
 
-def _fold(number: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """A task's next block. Frequent words get the small slots, which compress best."""
+def _release_memory() -> None:
+    """Give back what a reused worker still holds from earlier steps."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _fold(number: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A task's next block, in small parts of which the first has the words.
+
+    Frequent words get the small slots, which compress best.
+    """
     words = batch["words"].flatten().dictionary_encode()
     codes, counts = words.indices.to_numpy(), np.zeros(len(words.dictionary), np.int64)
     np.add.at(counts, codes, 1)
@@ -158,18 +174,18 @@ def _fold(number: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     letters, lengths = from_binary(words.dictionary.take(order), np.uint8)
     slot_of, n_words = np.argsort(order), batch["words"].value_lengths().to_numpy()
     offsets = offsets_of(n_words)
-    positions = [
-        _pack(n_words[rows], slot_of[codes[offsets[rows.start] : offsets[rows.stop]]])
-        for rows in slices(n_words, _WORDS_PER_PACK)
-    ]
-    return pa.record_batch(
-        {
-            "block": [(number << 24 | batch["task"][0].as_py()) << 26],
-            "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-            "positions": [positions],
-            "words": [_pack(lengths, letters)],
-        }
-    )
+    for part, rows in enumerate(slices(n_words, _WORDS_PER_PART)):
+        slots = slot_of[codes[offsets[rows.start] : offsets[rows.stop]]]
+        doc_ids = batch["doc_id"][rows]
+        yield pa.record_batch(
+            {
+                "block": [(number << 24 | batch["task"][0].as_py()) << 26],
+                "part": [part],
+                "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+                "positions": [_pack(n_words[rows], slots)],
+                "words": pa.array([None if part else _pack(lengths, letters)], pa.binary()),
+            }
+        )
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
@@ -189,6 +205,7 @@ def _unpack(packed: pa.BinaryScalar) -> list[np.ndarray]:
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each distinct word of a block. Its ``place`` is the block plus its slot."""
     for batch in batches:
+        batch = batch.filter(batch["words"].is_valid())
         for block, packed in zip(batch["block"].to_pylist(), batch["words"]):
             lengths, letters = _unpack(packed)
             words = to_binary(letters.astype(np.uint8), lengths).view(pa.string())
@@ -216,12 +233,14 @@ def _by_slot(answers: pa.ListScalar) -> pa.ListArray:
 
 def _unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the ids of each slot at all positions that hold it, a few texts at a time."""
+    _release_memory()
     for batch in batches:
-        for doc_ids, packs, answers in zip(batch["doc_ids"], batch["positions"], batch["answers"]):
-            by_slot, n_done = _by_slot(answers), 0
-            for n_words, positions in map(_unpack, packs.values):
-                for ids in spell_out(by_slot, positions, n_words):
-                    own = doc_ids.values[n_done : n_done + len(ids)]
-                    yield pa.record_batch({"doc_id": own, "ids": ids})
-                    n_done += len(ids)
-            pa.default_memory_pool().release_unused()
+        for doc_ids, packed, answers in zip(batch["doc_ids"], batch["positions"], batch["answers"]):
+            if answers.is_valid:
+                by_slot = _by_slot(answers)
+                _release_memory()
+            (n_words, positions), n_done = _unpack(packed), 0
+            for ids in spell_out(by_slot, positions, n_words):
+                own = doc_ids.values[n_done : n_done + len(ids)]
+                yield pa.record_batch({"doc_id": own, "ids": ids})
+                n_done += len(ids)
