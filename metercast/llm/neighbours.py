@@ -6,28 +6,31 @@ abandons the candidates that are very unlikely to end up among the nearest (Gao
 Those that remain are ranked by their exact Euclidean distance on the original vectors.
 
 Vectors come as ``vec_id`` and ``embedding``. A row takes no part if its id is null, or its vector
-is null, zero, of another length than most, or holds a null or a number that isn't finite.
+is null, zero, of another length than most, or holds a null or a number that isn't finite. Other
+columns are ignored, and an empty table has no neighbours.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metercast.llm.arrays import offsets_of, ranges, run_starts
+from metercast.llm import sublists
+from metercast.llm.centroids import ROWS_PER_PRODUCT, k_means, matrix_of, nearest_centroids
 from metercast.llm.dimension_scan import BLOCK_WIDTH, scan_block, squared_distances
+from metercast.llm.sublists import BLOCK, PACK
 from metercast.llm.tables import settle
 from metercast.operators.ordering import head
 from metercast.session import spread
 
-_ROWS_PER_PRODUCT = 1024
 # So many units from the centre still fit single precision.
 _FARTHEST = 1e30
 _ASSIGNED = "vec_id long, embedding array<float>, list long"
+_BLOCKS = "list long, sublist long, piece long, vec_ids array<long>, columns binary"
 _FOUND = "query_id long, vec_id long, squared double"
 
 
@@ -53,27 +56,34 @@ class Rotation:
         return cls(centre, np.median(spreads[spreads > 0]) if spreads.any() else 1.0, matrix)
 
     def __call__(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        scaled = (_matrix(rows, len(self.centre)) - self.centre) / self.unit
+        scaled = (matrix_of(rows, len(self.centre)) - self.centre) / self.unit
         return scaled.clip(-_FARTHEST, _FARTHEST) @ self.matrix
 
 
 @dataclass(frozen=True)
 class Index:
-    """``blocks`` has a row per block of a list. List ``i`` has the blocks from ``first_block[i]``.
+    """``blocks`` has a row per block of a sublist, and ``directory`` names each list's sublists.
 
-    Blocks hold each vector's difference from its centroid, for which single precision is enough
-    however large the values are. ``sample`` holds a few of the rows.
+    Blocks hold each vector's difference from its list's centroid, for which single precision is
+    enough however large the values are. ``sample`` holds a few of the rows.
     """
 
     vectors: DataFrame
     blocks: DataFrame
+    directory: DataFrame
     rotation: Rotation
     centroids: np.ndarray
     list_sizes: np.ndarray
-    first_block: np.ndarray
     sample: pa.Table
 
 
+class Probes(NamedTuple):
+    """How many of its nearest lists a query probes, and how many sublists of each."""
+
+    lists: int
+    sublists: int
+
+
 def usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     """The rows that take part, with their vectors in double precision."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -84,12 +94,18 @@ def usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
 
 
 def build_index(
-    vectors: DataFrame, sample_rows: int = 32_768, max_lists: int = 1024, block_rows: int = 4096
+    vectors: DataFrame,
+    sample_rows: int = 32_768,
+    max_lists: int = 1024,
+    block_rows: int = 4096,
+    sublist_rows: int = 1024,
+    max_sublists: int = 1024,
 ) -> Index:
-    """Index every usable row. The centroids are fitted on at most ``sample_rows`` of them.
+    """Index every usable row. The lists' centroids are fitted on at most ``sample_rows`` of them.
 
-    There are about as many lists as rows in a list. A list of more than ``block_rows`` rows, such
-    as one full of copies, is cut into blocks that are scanned independently.
+    There are about as many lists as rows in a list, up to ``max_lists``. Each is divided into up to
+    ``max_sublists`` sublists of about ``sublist_rows`` rows, which by default is enough for a
+    billion rows. However long a sublist is, it is scanned in blocks of about ``block_rows``.
     """
     lengths = usable(vectors).groupBy(F.size("embedding").alias("length")).count()
     dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -98,34 +114,31 @@ def build_index(
     thinned = rows.where(F.pmod(draw, max(n_rows // sample_rows, 1)) == 0)
     sample = thinned.orderBy(draw).limit(sample_rows).toArrow()
 
-    rotation = Rotation.fit(_matrix(sample, dimensions))
+    rotation = Rotation.fit(matrix_of(sample, dimensions))
     width = rotation.matrix.shape[1]
-    centroids = _k_means(rotation(sample), min(int(n_rows**0.5), max_lists))
+    centroids = k_means(rotation(sample), min(int(n_rows**0.5), max_lists))
 
     def assign(batches):
         for batch in _pieces(batches):
             rotated = rotation(batch)
-            nearest = squared_distances(rotated, centroids).argmin(axis=1)
+            nearest = nearest_centroids(rotated, centroids)
             bounds = np.arange(len(batch) + 1) * width
             residuals = (rotated - centroids[nearest]).astype(np.float32)
             single = pa.ListArray.from_arrays(bounds, residuals.ravel())
             yield pa.record_batch({"vec_id": batch["vec_id"], "embedding": single, "list": nearest})
 
     def store(key: tuple, table: pa.Table) -> pa.Table:
-        columns = _matrix(table, width).reshape(len(table), -1, BLOCK_WIDTH).swapaxes(0, 1)
-        ids = table["vec_id"].to_numpy()
-        return pa.table({"block": [key[0]], "vec_ids": [ids], "columns": [columns.tobytes()]})
+        columns = matrix_of(table, width).reshape(len(table), -1, BLOCK_WIDTH).swapaxes(0, 1)
+        content = {"vec_ids": [table["vec_id"].to_numpy()], "columns": [columns.tobytes()]}
+        return pa.table({name: [value] for name, value in zip(BLOCK, key)} | content)
 
     assigned = settle(rows.mapInArrow(assign, _ASSIGNED).distinct())
     counts = dict(assigned.groupBy("list").count().collect())
     sizes = np.array([counts.get(number, 0) for number in range(len(centroids))])
-    first_block = offsets_of(-(-sizes // block_rows))
-    bounds = F.expr(f"array({', '.join(map(str, first_block))})")
-    first, after = bounds[F.col("list")], bounds[F.col("list") + 1]
-    dealt = assigned.withColumn("block", first + F.pmod(F.xxhash64("vec_id"), after - first))
-    grouped = dealt.groupBy("block")
-    blocks = settle(grouped.applyInArrow(store, "block long, vec_ids array<long>, columns binary"))
-    return Index(rows, blocks, rotation, centroids, sizes, first_block, sample[-256:])
+    n_sublists = (-(-sizes // sublist_rows)).clip(1, max_sublists)
+    dealt, directory = sublists.divide(assigned, sizes, n_sublists, width, block_rows)
+    blocks = settle(dealt.groupBy(*BLOCK).applyInArrow(store, _BLOCKS))
+    return Index(rows, blocks, directory, rotation, centroids, sizes, sample[-256:])
 
 
 def search(
@@ -143,17 +156,17 @@ def search(
 
     The nearest lists, with at least ``first_rows`` rows, are scanned first. The k-th distance there
     is the radius that the tests use in the other lists. As many lists are probed as hold the share
-    ``coverage`` of the true neighbours of sampled rows.
+    ``coverage`` of the true neighbours of sampled rows, and likewise of their sublists.
     """
     queries = usable(queries, len(index.rotation.centre)).distinct()
-    n_probes = lists_to_probe(index, k, coverage)
+    probes = probes_needed(index, k, coverage)
     # Rounding to single precision can swap near ties, so a few more are kept for the exact order.
     n_kept = k + 4
     first_rows = max(first_rows, n_kept + 1)
 
     def scan(asked: DataFrame, near: bool) -> DataFrame:
-        probes = _probes(index, asked, n_probes, first_rows, near)
-        found = _scan(index, probes, n_kept, significance)
+        packs = _packs(index, asked, probes, first_rows, near)
+        found = _scan(index, packs, n_kept, significance)
         return head(found, ["query_id"], ["squared", "vec_id"], n_kept, "rank")
 
     near = settle(scan(queries.withColumn("radius", F.lit(None).cast("double")), True))
@@ -173,15 +186,19 @@ def search(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def lists_to_probe(index: Index, k: int, coverage: float) -> int:
-    """How many of their nearest lists hold that share of the sampled rows' true neighbours."""
+def probes_needed(index: Index, k: int, coverage: float) -> Probes:
+    """How many lists, and sublists, hold that share of the sampled rows' true neighbours."""
+
+    def enough(places: np.ndarray) -> int:
+        return int(np.quantile(places, coverage, method="higher")) if len(places) else 1
+
     truth = _true_neighbours(index, k)
-    if not len(truth):
-        return 1
+    row, in_list, in_sublist = (truth[name].to_numpy() for name in ("row", "list", "sublist"))
     rotated = index.rotation(index.sample)
-    places = squared_distances(rotated, index.centroids).argsort(axis=1).argsort(axis=1)
-    lists = _list_of(truth["block"].to_numpy(), index.first_block)
-    return int(np.quantile(places[truth["row"].to_numpy(), lists], coverage, method="higher")) + 1
+    places = squared_distances(rotated, index.centroids).argsort(axis=1).argsort(axis=1) + 1
+    residuals = rotated[row] - index.centroids[in_list]
+    within = sublists.places(index.directory, residuals, in_list, in_sublist)
+    return Probes(enough(places[row, in_list]), enough(within))
 
 
 def measure_recall(index: Index, k: int = 10, **options) -> float:
@@ -195,18 +212,10 @@ def measure_recall(index: Index, k: int = 10, **options) -> float:
     return len(hits) / len(truth)
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
-    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), dimensions)
-
-
-def _list_of(block: np.ndarray | int, first_block: np.ndarray) -> np.ndarray:
-    return np.searchsorted(first_block, block, "right") - 1
-
-
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        starts = range(0, len(batch), _ROWS_PER_PRODUCT)
-        yield from (batch.slice(start, _ROWS_PER_PRODUCT) for start in starts)
+        starts = range(0, len(batch), ROWS_PER_PRODUCT)
+        yield from (batch.slice(start, ROWS_PER_PRODUCT) for start in starts)
 
 
 def _open_block(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
@@ -215,34 +224,18 @@ def _open_block(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray
     return ids, columns.reshape(-1, len(ids), BLOCK_WIDTH).astype(float)
 
 
-def _k_means(points: np.ndarray, n_lists: int, n_steps: int = 8) -> np.ndarray:
-    """Lloyd's algorithm, starting from the first points. A centroid that loses all is dropped."""
-    if not len(points):
-        return np.zeros((1, points.shape[1]))
-    centroids = np.unique(points[:n_lists], axis=0)
-    pieces = np.array_split(points, -(-len(points) // _ROWS_PER_PRODUCT))
-    for _ in range(n_steps):
-        nearest = np.concatenate([squared_distances(p, centroids).argmin(axis=1) for p in pieces])
-        order = np.argsort(nearest)
-        firsts = np.flatnonzero(run_starts(nearest[order]))
-        sizes = np.diff(firsts, append=len(points))
-        centroids = np.add.reduceat(points[order], firsts) / sizes[:, None]
-    return centroids
-
-
 def _true_neighbours(index: Index, k: int) -> pa.Table:
-    """By brute force, the ``k`` nearest of each sampled ``row``, and the blocks that hold them."""
+    """By brute force, the ``k`` nearest of each sampled ``row``, and where they are stored."""
     own_ids = index.sample["vec_id"].to_numpy()
     rotated = index.rotation(index.sample)
-    centroids, first_block = index.centroids, index.first_block
+    centroids = index.centroids
 
     def compare(batches):
         for batch in batches:
-            for number, block in enumerate(batch["block"].to_pylist()):
+            for number, of_list in enumerate(batch["list"].to_pylist()):
                 ids, columns = _open_block(batch, number)
                 by_id = np.argsort(ids)
-                centroid = centroids[_list_of(block, first_block)]
-                squared = squared_distances(rotated - centroid, np.hstack(columns)[by_id])
+                squared = squared_distances(rotated - centroids[of_list], np.hstack(columns)[by_id])
                 nearest = squared.argsort(axis=1, kind="stable")[:, : k + 1]
                 row, place = np.nonzero(ids[by_id[nearest]] != own_ids[:, None])
                 yield pa.record_batch(
@@ -250,50 +243,49 @@ def _true_neighbours(index: Index, k: int) -> pa.Table:
                         "row": row,
                         "vec_id": ids[by_id[nearest[row, place]]],
                         "squared": squared[row, nearest[row, place]],
-                        "block": np.full(len(row), block),
+                        "list": np.full(len(row), of_list),
+                        "sublist": np.full(len(row), batch["sublist"][number].as_py()),
                     }
                 )
 
-    found = index.blocks.mapInArrow(compare, "row long, vec_id long, squared double, block long")
+    ddl = "row long, vec_id long, squared double, list long, sublist long"
+    found = index.blocks.mapInArrow(compare, ddl)
     return head(found, ["row"], ["squared", "vec_id"], k, "rank").toArrow()
 
 
-def _probes(
-    index: Index, queries: DataFrame, n_probes: int, first_rows: int, near: bool
+def _packs(
+    index: Index, queries: DataFrame, probes: Probes, first_rows: int, near: bool
 ) -> DataFrame:
     """Packs of queries for each block: of their nearest lists, or of the others that they probe."""
-    rotation, centroids = index.rotation, index.centroids
-    sizes, first_block = index.list_sizes, index.first_block
+    rotation, centroids, sizes = index.rotation, index.centroids, index.list_sizes
 
     def route(batches):
         for batch in _pieces(batches):
             rotated = rotation(batch)
             lists = squared_distances(rotated, centroids).argsort(axis=1)
             is_near = sizes[lists].cumsum(axis=1) - sizes[lists] < first_rows
-            query, place = np.nonzero(is_near if near else ~is_near[:, :n_probes])
-            n_blocks = np.diff(first_block)[lists[query, place]]
-            block = ranges(first_block[lists[query, place]], n_blocks)
-            packs = pa.table({"block": block, "query": np.repeat(query, n_blocks)})
-            packs = packs.group_by("block", use_threads=False).aggregate([("query", "list")])
+            query, place = np.nonzero(is_near if near else ~is_near[:, : probes.lists])
+            packs = pa.table({"to": lists[query, place], "query": query})
+            packs = packs.group_by("to", use_threads=False).aggregate([("query", "list")])
             ids, radii = batch["vec_id"].to_numpy(), batch["radius"].fill_null(np.inf).to_numpy()
             for some in filter(len, packs.to_batches(64)):
                 asking = some["query_list"].to_numpy(zero_copy_only=False)
-                centres = centroids[_list_of(some["block"].to_numpy(), first_block)]
+                centres = centroids[some["to"].to_numpy()]
                 residuals = (rotated[own] - centre for own, centre in zip(asking, centres))
                 yield pa.record_batch(
                     {
-                        "block": some["block"],
+                        "list": some["to"],
                         "query_ids": [ids[own] for own in asking],
                         "radii": [radii[own] for own in asking],
                         "queries": [own.astype(np.float32).tobytes() for own in residuals],
                     }
                 )
 
-    ddl = "block long, query_ids array<long>, radii array<double>, queries binary"
-    return queries.mapInArrow(route, ddl)
+    by_list, min_rows = queries.mapInArrow(route, f"list long, {PACK}"), first_rows if near else 0
+    return sublists.forward(by_list, index.directory, centroids.shape[1], probes.sublists, min_rows)
 
 
-def _scan(index: Index, probes: DataFrame, k: int, significance: float) -> DataFrame:
+def _scan(index: Index, packs: DataFrame, k: int, significance: float) -> DataFrame:
     def scan(batches):
         for batch in batches:
             for row in range(len(batch)):
@@ -305,4 +297,4 @@ def _scan(index: Index, probes: DataFrame, k: int, significance: float) -> DataF
                 for found in scan_block(query_ids, queries, radii, ids, columns, k, significance):
                     yield pa.record_batch(list(found), ["query_id", "vec_id", "squared"])
 
-    return spread(probes, ["block"]).join(index.blocks, "block").mapInArrow(scan, _FOUND)
+    return spread(packs, BLOCK).join(index.blocks, BLOCK).mapInArrow(scan, _FOUND)

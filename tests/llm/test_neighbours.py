@@ -4,10 +4,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from metercast.llm import neighbours
 from metercast.llm.dimension_scan import critical_shares, scan_block
 from metercast.llm.queries import nearest_embeddings
+from metercast.llm.sublists import BLOCK
 from metercast.llm.tables import read_table
 from tests.llm.corpus import frame, tuples, with_clashes
 
@@ -39,12 +41,29 @@ def test_clustered_vectors_need_few_lists_and_copies_tie_by_id(spark):
     index = neighbours.build_index(table, sample_rows=1000, block_rows=100)
     assert index.list_sizes.sum() == len(vectors)
     assert max(len(ids) for (ids,) in tuples(index.blocks, "vec_ids")) < 150
-    assert neighbours.lists_to_probe(index, 10, 0.98) < len(index.centroids) / 3
+    assert neighbours.probes_needed(index, 10, 0.98).lists < len(index.centroids) / 3
     found = neighbours.search(index, table.where("vec_id % 50 = 0"), first_rows=20)
     assert recall(found, vectors, range(0, 3000, 50)) >= 0.95
     assert [row[2] for row in sorted(tuples(found))[:10]] == list(range(3, 33, 3))
 
 
+def test_a_query_meets_about_as_many_rows_in_a_table_eight_times_as_large(spark):
+    rng, met = np.random.default_rng(2), []
+    for n_rows in (3000, 24_000):
+        vectors = rng.random((n_rows, 2)) @ rng.normal(size=(2, 32))
+        table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+        queries = table.where("vec_id % 100 = 0")
+        index = neighbours.build_index(table, max_lists=6, sublist_rows=64)
+        assert sum(len(ids) for (ids,) in tuples(index.blocks, "vec_ids")) == n_rows
+        probes = neighbours.probes_needed(index, 10, 0.98)
+        packs = neighbours._packs(index, queries.withColumn("radius", F.lit(1.0)), probes, 0, False)
+        pairs = packs.join(index.blocks, BLOCK).agg(F.sum(F.size("query_ids") * F.size("vec_ids")))
+        met.append(pairs.first()[0] / (n_rows / 100))
+    assert met[1] < 2 * met[0]
+    found = neighbours.search(index, queries, first_rows=20)
+    assert recall(found, vectors, range(0, n_rows, 100)) >= 0.95
+
+
 def test_recall_holds_for_vectors_without_any_structure(spark):
     vectors = np.random.default_rng(1).normal(size=(4000, 64))
     table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
