@@ -1,5 +1,10 @@
 """The corpus tables, and intermediate results that outlive any executor."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +13,11 @@ from metercast.session import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session: how many checkpoints are under way, and its setting before the first of them.
+_under_way: Counter[SparkSession] = Counter()
+_setting_before: dict[SparkSession, str] = {}
+_lock = Lock()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
@@ -19,13 +29,25 @@ def settle(df: DataFrame) -> DataFrame:
 
     Nothing reads those again, so a job needs disk for its largest step, not for the sum of all.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(df.sparkSession):
         return materialize(df.select("*"))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the session's, so of several threads only the last to finish restores it."""
+    with _lock:
+        _setting_before.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _under_way[spark] += 1
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        with _lock:
+            _under_way[spark] -= 1
+            if not _under_way[spark]:
+                del _under_way[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _setting_before.pop(spark))
 
 
 def join_side(df: DataFrame, n_items: Column | None = None) -> DataFrame:
