@@ -67,7 +67,8 @@ def remove_repeats(
     Adds ``removed`` (spans of word positions, from 0, end exclusive), ``n_removed_words``, and
     ``n_repeated_words``, which also counts first occurrences. Every row stays, even if no word
     does. Null, empty and short texts are unchanged. Rows with the same id are one document, whose
-    repeats of itself stay; rows without an id are one document that comes last.
+    repeats of itself stay; rows without an id are one document that comes last. An empty table
+    stays empty, and the results replace columns of the same names.
     """
     attached = attach_spans(docs, repeated_spans(docs, min_words, bucket_size))
     return restore_rows(_cut(attached), {name: F.col(name) for name in _CUT_COLUMNS})

@@ -101,7 +101,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Additiv
 def classify(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5) to every row, in one scan.
 
-    Only the text counts, at any length; null scores as the empty text. Repeated rows stay.
+    Only the text counts, at any length; null scores as the empty text. Repeated rows stay, an
+    empty table stays empty, and the two results replace columns of the same names.
     """
     scored = with_text_columns(
         docs, "score double", lambda texts: {"score": model.score(features_of(count_all(texts)))}

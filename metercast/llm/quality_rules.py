@@ -130,7 +130,8 @@ def judge(
 
     A text fails the fixed limits if it is too short, or if too many of its words lie in three-word
     runs that it repeats. It is kept if it passes them and scores at least 0.5. Texts count whole;
-    null and empty ones have zero counts and fail. Repeated rows stay.
+    null and empty ones have zero counts and fail. Repeated rows stay, an empty table stays empty,
+    and the results replace columns of the same names.
     """
 
     def describe(texts):
