@@ -4,10 +4,12 @@
 2. Each signature that several documents have names its smallest holder as a pivot. A document
    drops its spare signatures, commonest first, and joins the group of each remaining pivot.
    Linked documents always meet in a group, and most unlinked ones are in none.
-3. A group is compared in blocks of bounded size. Candidate pairs never become rows.
+3. Large groups are regrouped by how their members deviate from a common template.
+4. A group is compared in blocks of bounded size. Candidate pairs never become rows.
 
 Shingles are compared by 52-bit hashes. A null or empty text links with nothing, and neither does a
 row without an id. Rows with the same id are one document, which links through any of its texts.
+Other columns are ignored, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from metercast.llm.arrays import from_binary, owners, run_starts, text_slices, to_binary
 from metercast.llm.components import connected_components
+from metercast.llm.crowds import thin_out
 from metercast.llm.partenum import Similarity, shingle_sets, signatures
 from metercast.llm.tables import join_side, settle
 from metercast.operators.joins import look_up
@@ -28,9 +31,13 @@ from metercast.session import spread
 # About so many shingles make a block. A small set counts as a thousandth of one.
 BLOCK_SHINGLES = 1 << 19
 
-# So many documents are sampled to spot the signatures that are too common for one task.
+# Signatures that are too common for one task are spotted in a sample of so many documents, or of
+# one in ``_SPARSEST_SAMPLE`` if that is more. So "too common" doesn't grow with the corpus.
 _SKEW_SAMPLE = 2000
+_SPARSEST_SAMPLE = 1000
 _MAX_COMMON_SIGNATURES = 100_000
+# A group with more members than this is regrouped, together with its members' other groups.
+_CROWD = 128
 # About so many members of a large group sit in all of its blocks, to tie those together.
 _HUBS = 8
 _COLUMNS_PER_PRODUCT = 2048
@@ -167,14 +174,29 @@ def _candidate_groups(
         .groupBy("pivot", "doc_id")
         .agg(F.expr(f"least(1d, greatest(0.001d, min(band) / {block_shingles})) AS weight"))
     )
+    members = _sized(members)
+    needed = texts.join(join_side(members.select("doc_id").distinct()), "doc_id", "left_semi")
+    sets = _map_sets(needed, similarity, store, "doc_id long, shingles binary")
+    sets = settle(sets.where("length(shingles) > 0").distinct())
+
+    in_large = members.where(F.col("size") > _CROWD).select("doc_id")
+    if in_large.isEmpty():
+        return members, sets
+    touched = members.join(in_large, "doc_id", "left_semi").selectExpr("pivot", "true AS crowded")
+    marked = settle(look_up(members, touched.distinct(), ["pivot"], "left"))
+    thinned = thin_out(marked.where("crowded"), sets, similarity)
+    regrouped = marked.where("crowded IS NULL").select(*thinned.columns).union(thinned)
+    regrouped = regrouped.groupBy("pivot", "doc_id").agg(F.max("weight").alias("weight"))
+    return _sized(settle(regrouped)), sets
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """Members that aren't alone, with their group's ``size`` and ``n_blocks``, and ``hub``."""
     groups = members.groupBy("pivot").agg(
         F.count("*").alias("size"), F.ceil(F.sum(_exact("weight"))).alias("n_blocks")
     )
     members = look_up(members, groups.where("size > 1"), ["pivot"])
-    members = settle(members.withColumn("hub", F.pmod(F.hash("doc_id"), "size") < _HUBS))
-    needed = texts.join(join_side(members.select("doc_id").distinct()), "doc_id", "left_semi")
-    sets = _map_sets(needed, similarity, store, "doc_id long, shingles binary")
-    return members, settle(sets.where("length(shingles) > 0").distinct())
+    return settle(members.withColumn("hub", F.pmod(F.hash("doc_id"), "size") < _HUBS))
 
 
 def _shared_signatures(
@@ -185,7 +207,7 @@ def _shared_signatures(
     Those that a sample shows to be very common take both values from the sample, and are salted
     over all tasks. Any values will do for an exact result, so long as all holders get the same.
     """
-    one_in = max(copies.count() // _SKEW_SAMPLE, 10)
+    one_in = min(max(copies.count() // _SKEW_SAMPLE, 10), _SPARSEST_SAMPLE)
     common = (
         sign(docs.where(F.pmod(F.xxhash64("doc_id"), one_in) == 0))
         .groupBy("signature")
