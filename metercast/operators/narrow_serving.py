@@ -1,5 +1,7 @@
 """Answering a micro-batch of questions from only the properties and times that they ask about."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,12 @@ def answer_few(
     outlooks: DataFrame,
     models: DataFrame,
     holidays: Holidays,
+    readings_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The same answers as :func:`serving.answer` gives, at a cost that follows the questions.
 
     Only a forecast that falls to zero needs the lowest actual so far, and so a whole history.
+    ``readings_of`` fetches that for a table of properties; without it, ``readings`` is scanned.
     """
     reach = Reach(questions)
     days = actual_days(reach.readings(readings))
@@ -64,7 +68,8 @@ def answer_few(
     fallen = answers.where(F.exists("yhat", lambda value: value.isNull())).select(*QUESTION)
     if not fallen.count():
         return answers
-    history = actual_days(readings).join(fallen, "property_id", "left_semi")
+    own = readings_of(fallen) if readings_of else readings
+    history = actual_days(own).join(fallen, "property_id", "left_semi")
     floors = serving.with_history(fallen, history).drop("lags")
     floored = F.transform("yhat", lambda value: F.coalesce(value, "lowest"))
     return answers.join(floors, QUESTION, "left").withColumn("yhat", floored)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from metercast.operators.joins import broadcast_if_small
 from metercast.sources.tables import Table
+from metercast.stores.sequences import last_number
 
 READING_COLUMNS = (
     "seq bigint, property_id bigint, reading_time timestamp_ntz, consumption double, "
@@ -28,10 +29,17 @@ class ReadingHistory:
         schema, buckets = f"{READING_COLUMNS}, shelf bigint", ("shelf", N_SHELVES // N_BUCKETS)
         self.table = Table(spark, f"{folder}/reading_history", schema, period=buckets)
 
-    def append(self, readings: DataFrame, token: str) -> None:
+    def append(self, readings: DataFrame, token: str | None = None) -> None:
         """File new readings."""
         self.table.append(readings.withColumn("shelf", _shelf()), token)
 
+    def catch_up(self, readings: DataFrame) -> None:
+        """File what an append-only table has gained. Its scan skips the files with older rows."""
+        if self.table.n_writes():
+            readings = readings.where(F.col("seq") > last_number(self.table, "seq"))
+        if not readings.isEmpty():
+            self.append(readings)
+
     def of(self, properties: DataFrame) -> DataFrame:
         """The readings of some properties. Only the files of their buckets are opened."""
         owners = broadcast_if_small(properties.select("property_id").distinct())

@@ -18,6 +18,7 @@ from metercast.sources.schemas import SCHEMAS
 from metercast.sources.tables import Table
 from metercast.stores.forecasts import ForecastStore
 from metercast.stores.gauges import GaugeStore
+from metercast.stores.history import ReadingHistory
 from metercast.stores.models import ModelStore
 from metercast.stores.monitor import MonitorStore
 from metercast.stores.uploads import UploadStore
@@ -84,8 +85,22 @@ class Workspace:
 
         Each row's ``seq`` follows from the one it came with, so nothing is sorted or counted.
         """
-        unstored = self._unstored(self.input_readings(), AFTER_ALL_INPUT)
-        return self.stored_readings.read().unionByName(unstored).drop("upload_id")
+        return self._in_sequence(**self._reading_tables())
+
+    def readings_of(self, properties: DataFrame) -> DataFrame:
+        """The :meth:`readings` of a few properties, without the meters' calendar fields.
+
+        They come from copies that are filed by property. The first call makes those, and a later
+        one adds only the new rows, so one job at a time may ask.
+        """
+
+        def own(name: str, readings: DataFrame) -> DataFrame:
+            history = ReadingHistory(self.spark, f"{self.folder}/by_property/{name}")
+            history.catch_up(readings)
+            return history.of(properties).drop("shelf")
+
+        tables = self._reading_tables()
+        return self._in_sequence(**{name: own(name, rows) for name, rows in tables.items()})
 
     def store_readings(self) -> None:
         """Append all other :meth:`readings` to the stored ones, whose ``seq`` they continue."""
@@ -93,7 +108,8 @@ class Workspace:
         (last,) = rows.agg(F.greatest(F.max("seq"), F.lit(self._stored_until()[0]))).first()
         until = [(last, self.uploads.n_accepted())]
         self.stored_until.replace(literal_frame(self.spark, until, self.stored_until.schema), token)
-        self.stored_readings.append(self._unstored(rows, last or 0), token)
+        unstored = self._unstored(rows, self.uploads.accepted_after(0), last or 0)
+        self.stored_readings.append(unstored, token)
 
     def metric_samples(self) -> DataFrame:
         """The scraped samples, which may be missing, and those that the monitors have published."""
@@ -137,10 +153,22 @@ class Workspace:
         last_write = list(islice(self.stored_readings.recent_tokens(), 1))
         return self.stored_until.read_write(*last_write).first() if last_write else (None, 0)
 
-    def _unstored(self, rows: DataFrame, lines_after: int) -> DataFrame:
+    def _reading_tables(self) -> dict[str, DataFrame]:
+        """The append-only tables that hold readings, each with a rising ``seq`` of its own."""
+        return {
+            "stored": self.stored_readings.read(),
+            "metered": self.input_readings(),
+            "uploaded": self.uploads.accepted_after(0),
+        }
+
+    def _in_sequence(self, stored: DataFrame, metered: DataFrame, uploaded: DataFrame) -> DataFrame:
+        unstored = self._unstored(metered, uploaded, AFTER_ALL_INPUT)
+        return stored.unionByName(unstored).drop("upload_id")
+
+    def _unstored(self, rows: DataFrame, lines: DataFrame, lines_after: int) -> DataFrame:
         copied, n_lines = self._stored_until()
         if copied is not None:
             rows = rows.where(F.col("seq") > copied)
-        lines = self.uploads.accepted_after(n_lines).withColumn("seq", F.col("seq") + lines_after)
+        lines = lines.where(F.col("seq") > n_lines).withColumn("seq", F.col("seq") + lines_after)
         rows = rows.withColumn("seq", F.col("seq") + n_lines)
         return rows.unionByName(lines.drop("line_no"), allowMissingColumns=True)

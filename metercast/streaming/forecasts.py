@@ -29,14 +29,19 @@ _HOUR = ["property_id", "ds"]
 def start_serving(
     requests: DataFrame, data_dir: str, folder: str, follow: bool = False
 ) -> StreamingQuery:
-    """Answer each request once. Every batch reads the tables anew, so new models take effect."""
+    """Answer each request once. Every batch reads the tables anew, so new models take effect.
+
+    Filing the readings by property costs more than one scan of them. So the first batch scans for
+    the histories that it needs, and all later ones open only those properties' buckets.
+    """
     spark = requests.sparkSession
     store = ForecastStore(spark, folder)
 
     def answer(questions: DataFrame) -> DataFrame:
         workspace = Workspace(spark, data_dir, folder)
         inputs = workspace.readings(), workspace.outlooks(), workspace.models.all_models()
-        return answer_few(questions, *inputs, workspace.holidays)
+        readings_of = workspace.readings_of if store.answers.n_writes() else None
+        return answer_few(questions, *inputs, workspace.holidays, readings_of)
 
     def serve(batch: DataFrame, token: str) -> None:
         store.serve(batch, answer, token)
