@@ -1,10 +1,12 @@
 """Each stage acts on what the one before kept. The junk and the password are made up."""
 
+from collections import Counter
+
 import numpy as np
 
 import corpus_pipeline
 from tests.compare import records
-from tests.llm.corpus import edited, frame, odd_rows, prose, tuples, with_clashes
+from tests.llm.corpus import edited, frame, in_order, odd_rows, prose, tuples, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -48,6 +50,20 @@ def test_every_decision_takes_effect_and_clean_documents_pass(spark, tmp_path, w
         assert packed[doc_id] == [*word_bpe.encode(text, add_special_tokens=False).ids, 1]
 
 
+def test_odd_rows_pass_the_stages_after_the_classifier_whole(spark, tmp_path, word_bpe):
+    docs = with_clashes(frame(spark, odd_rows()), "row", "spans", "ids", "start")
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    distinct = set(odd_rows())
+    assert tuples(docs) == in_order((*row, *["mine"] * 4) for row in distinct)
+
+    pieces = tuples(corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)), "doc_id", "ids")
+    packed = Counter((n, own) for n, ids in pieces for own in np.frombuffer(ids, "<u4").tolist())
+    encoded = ((n, word_bpe.encode(text or "", add_special_tokens=False)) for n, text in distinct)
+    assert packed == Counter((n, own) for n, tokens in encoded for own in [*tokens.ids, 1])
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     _, pieces = run_stages(spark, tmp_path, [], [])
     assert records(pieces) == []

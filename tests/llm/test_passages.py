@@ -7,7 +7,9 @@ import pyarrow as pa
 import pytest
 
 from metercast.llm import passages
+from metercast.llm.queries import repeated_passages
 from metercast.llm.suffixes import find_anchors
+from metercast.llm.tables import read_table
 from metercast.llm.words import Words
 from tests.llm.corpus import (
     edited,
@@ -69,6 +71,15 @@ def test_removal_equals_brute_force_also_for_crowded_seeds(spark, rows, min_word
     assert got == in_order(by_every_window(rows, min_words))
 
 
+def test_the_report_equals_brute_force_on_all_documents(spark, small):
+    rows = tuples(read_table(spark, small, "documents"), "doc_id", "text")
+    names = "doc_id", "text", "n_repeated_words", "n_removed_words"
+    found = tuples(repeated_passages(spark, small), *names)
+    got = in_order((doc_id, words_of(text), *counts) for doc_id, text, *counts in found)
+    assert any(n_removed for *_, n_removed in got)
+    assert got == in_order(by_every_window(rows, 50))
+
+
 def test_the_first_occurrence_and_all_other_text_stay_as_they_were(spark):
     passage = prose(1, 50)
     rows = [(1, f"{passage}\n"), (2, f"Ünë\t{passage}  two\n"), (3, f"end {passage}"), (4, passage)]
