@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. Its
 result is written as Parquet to the shared folder and read again by the next, so a lost executor
-never costs more than a part of one stage. All stages but the last keep the columns of ``docs``.
+never costs more than a part of one stage. Every stage reads texts whole, however long, and turns
+an empty table into an empty one. All but the last keep the columns of ``docs``, also extra ones with
+names that an operator uses itself; the last ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
