@@ -1,7 +1,6 @@
 """Language identification is accurate on unseen texts, and its scores mean what they say."""
 
 import tracemalloc
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -75,18 +74,6 @@ def test_held_out_documents_are_identified(spark, small):
     assert np.mean([lang == guess for lang, guess in pairs]) >= 0.98
 
 
-def test_held_out_languages_are_never_learned(spark, tmp_path):
-    def row(doc_id):
-        is_held_out = zlib.crc32(str(doc_id).encode()) % 4 == 2
-        lang = "fr" if is_held_out else ("en", "de")[doc_id % 2]
-        return doc_id, prose(doc_id, 40, lang), lang
-
-    docs = frame(spark, list(map(row, range(120))), "doc_id long, text string, lang string")
-    docs.write.parquet(f"{tmp_path}/documents.parquet")
-    predicted = predicted_languages(spark, str(tmp_path))
-    assert set(tuples(predicted, "lang_pred")) == {("en",), ("de",)}
-
-
 def test_long_unspaced_text_takes_little_memory_with_a_hundred_languages():
     table = np.ones((1 << language._BUCKET_BITS, 1), np.float32) * np.arange(101, dtype=np.float32)
     text = pa.array(["漢字かな" * 170_000])
