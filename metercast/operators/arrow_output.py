@@ -1,5 +1,8 @@
 """Handing NumPy results back to Spark without a Python object per value."""
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +26,15 @@ def to_table(schema: pa.Schema, n_rows: int, columns: dict) -> pa.Table:
     return pa.table([column(field) for field in schema], schema=schema)
 
 
+def stacked(schema: pa.Schema, rows: Iterable[dict]) -> list[pa.Table]:
+    """Single rows, each given as to :func:`to_table`, in one table for each set of columns."""
+    alike, names = defaultdict(list), set(schema.names)
+    for row in rows:
+        own = {name: v[0] if isinstance(v, list) else v for name, v in row.items() if name in names}
+        alike[tuple(own)].append(own.values())
+    return [to_table(schema, len(own), dict(zip(given, zip(*own)))) for given, own in alike.items()]
+
+
 def _to_array(values: np.ndarray, data_type: pa.DataType) -> pa.Array:
     if values.ndim == 1:
         return pa.array(values, data_type, from_pandas=True)
