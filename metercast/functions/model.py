@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from metercast.functions import clock
-from metercast.functions.numbers import array_sum
+from metercast.functions.numbers import array_sum, is_finite
 from metercast.settings import HORIZON, N_LAGS, SEASONS, Season
 
 
@@ -71,24 +71,41 @@ def detail_terms(holidays: Holidays) -> dict[str, Column]:
     """
     days_of = F.from_json(F.lit(json.dumps(holidays.by_name)), "map<string, array<int>>")
 
-    def bends(time: Column) -> Column:
-        def bend(point: Column, change: Column) -> Column:
-            return change * F.greatest(clock.hours_between(time, point), F.lit(0.0)) / 24
+    def bend(point: Column, change: Column) -> Column:
+        ahead = clock.micros(point) - clock.micros("origin")
+        return F.struct(ahead.alias("ahead"), change.alias("change"))
 
-        return array_sum(F.zip_with("changepoints", "slope_changes", bend))
+    def counts(own: Column) -> Column:
+        return (own["ahead"] > 0) | ~is_finite(own["change"]).eqNullSafe(True)
 
-    def own_weights(time: Column) -> Column:
+    def trend_by_step(bends: Column) -> Column:
+        def added(own: Column, step: Column) -> Column:
+            hours_left = (own["ahead"] - step * clock.HOUR) / clock.HOUR
+            return own["change"] * F.greatest(hours_left, F.lit(0.0)) / 24
+
+        steps = F.sequence(F.lit(1), F.lit(HORIZON))
+        return F.transform(steps, lambda n: array_sum(F.transform(bends, lambda b: added(b, n))))
+
+    def own_weights(day: Column) -> Column:
         def apart(name: Column, weight: Column) -> Column:
-            today = F.array_contains(F.try_element_at(days_of, name), clock.day_number(time))
+            today = F.array_contains(F.try_element_at(days_of, name), day)
             return F.when(today, weight - F.col("holiday_weight")).otherwise(0.0)
 
         return array_sum(F.zip_with("holiday_names", "holiday_weights", apart))
 
-    steps = F.sequence(F.lit(1), F.lit(HORIZON))
-    times = F.transform(steps, lambda step: clock.add_hours("origin", step))
+    def holiday_by_step(by_day: Column) -> Column:
+        slots = F.sequence(F.hour("origin") + 1, F.hour("origin") + HORIZON)
+        return F.transform(slots, lambda slot: F.get(by_day, (slot / 24).cast("int")))
+
+    # What the steps share is worked out once, as the only element of an array: the changepoints
+    # that still count, and the weight of each day that the horizon touches.
+    coming = F.array(F.filter(F.zip_with("changepoints", "slope_changes", bend), counts))
+    first = clock.day_number("origin")
+    daily = F.array(F.transform(F.sequence(first, first + math.ceil(HORIZON / 24)), own_weights))
+    trend, holiday = F.transform(coming, trend_by_step)[0], F.transform(daily, holiday_by_step)[0]
     return {
-        "trend": F.when(F.col("changepoints").isNotNull(), F.transform(times, bends)),
-        "holiday": F.when(F.col("holiday_names").isNotNull(), F.transform(times, own_weights)),
+        "trend": F.when(F.col("changepoints").isNotNull(), trend),
+        "holiday": F.when(F.col("holiday_names").isNotNull(), holiday),
     }
 
 
