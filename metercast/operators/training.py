@@ -6,6 +6,8 @@ many raw readings there were, and properties are fitted in parallel.
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 from metercast.functions import clock
 from metercast.functions.errors import horizon_errors
 from metercast.functions.numbers import floor_non_positive
-from metercast.operators.arrow_output import arrow_schema, to_table
+from metercast.operators.arrow_output import arrow_schema, stacked, to_table
+from metercast.operators.bundles import Bundle, bundled
 from metercast.operators.days import reading_days
 from metercast.operators.ordering import tail
 from metercast.operators.ridge import (
@@ -28,7 +31,6 @@ from metercast.operators.ridge import (
     calendar_rows,
 )
 from metercast.operators.versions import History, reading_versions
-from metercast.session import spread
 from metercast.settings import (
     DAY_START_HOUR,
     FORECAST_FLOOR,
@@ -227,14 +229,18 @@ def train_as_of(readings: DataFrame, causes: DataFrame, holidays: Sequence[int])
     schema = arrow_schema(ddl)
 
     def run(own: pa.Table, versions: pa.Table) -> pa.Table:
-        own, retrainer, runs = own.sort_by("judged_at"), Retrainer(versions, holidays), []
-        for values in zip(*(column.cast(pa.int64()).to_numpy() for column in own.columns)):
-            cause = dict(zip(own.column_names, values))
-            runs.append(to_table(schema, 1, cause | retrainer.train(cause["judged_at"])))
-        return pa.concat_tables(runs).combine_chunks()
-
-    versions = spread(reading_versions(readings, causes, "judged_at"), ["property_id"])
-    grouped = causes.groupBy("property_id").cogroup(versions.groupBy("property_id"))
+        own = own.sort_by([("property_id", "ascending"), ("judged_at", "ascending")])
+        values = zip(*(column.cast(pa.int64()).to_numpy() for column in own.columns))
+        rows = (dict(zip(own.column_names, row)) for row in values)
+        histories, runs = Bundle(versions), []
+        for owner, in_order in groupby(rows, itemgetter("property_id")):
+            retrainer = Retrainer(histories.of(owner), holidays)
+            runs += [cause | retrainer.train(cause["judged_at"]) for cause in in_order]
+        return pa.concat_tables(stacked(schema, runs)).combine_chunks()
+
+    n_properties = causes.select("property_id").distinct().count()
+    versions = reading_versions(readings, causes, "judged_at")
+    grouped = bundled(causes, n_properties).cogroup(bundled(versions, n_properties))
     return with_holdout_errors(grouped.applyInArrow(run, ddl))
 
 

@@ -18,7 +18,8 @@ N_SHELVES = 4096
 N_BUCKETS = 32
 
 
-def _shelf() -> Column:
+def property_shelf() -> Column:
+    """The shelf that a row's property is hashed to."""
     return F.pmod(F.xxhash64("property_id"), N_SHELVES)
 
 
@@ -31,7 +32,7 @@ class ReadingHistory:
 
     def append(self, readings: DataFrame, token: str | None = None) -> None:
         """File new readings."""
-        self.table.append(readings.withColumn("shelf", _shelf()), token)
+        self.table.append(readings.withColumn("shelf", property_shelf()), token)
 
     def catch_up(self, readings: DataFrame) -> None:
         """File what an append-only table has gained. Its scan skips the files with older rows."""
@@ -43,7 +44,7 @@ class ReadingHistory:
     def of(self, properties: DataFrame) -> DataFrame:
         """The readings of some properties. Only the files of their buckets are opened."""
         owners = broadcast_if_small(properties.select("property_id").distinct())
-        (shelves,) = owners.agg(F.collect_set(_shelf())).first()
+        (shelves,) = owners.agg(F.collect_set(property_shelf())).first()
         rows = self.table.read({shelf // self.table.period[1] for shelf in shelves})
         listed = ", ".join(map(str, shelves)) or "NULL"
         return rows.where(f"shelf IN ({listed})").join(owners, "property_id", "left_semi")
