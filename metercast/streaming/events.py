@@ -71,7 +71,8 @@ def packed_events(
     ``is_new``) of forecasts that the state gets or has apart from the slice's log.
     """
     value = F.when(clock.is_whole_hour("ds"), finite("yhat"))
-    predicted = _versions(released.log, True, "origin", value)
+    # No filter reaches a micro-batch's scans, so each use of its log would read its readings too.
+    predicted = materialize(_versions(released.log, True, "origin", value))
     forecasts = predicted.select("property_id", "time", "ds", F.lit(True).alias("is_new"))
     if others is not None:
         origin = clock.micros("origin")
@@ -93,7 +94,8 @@ def packed_events(
     rates = versions.groupBy("property_id").agg(rate)
     busy = broadcast_if_small(rates.where(F.col("rate") > _VERSIONS_PER_HOUR))
     if not busy.isEmpty():
-        folded = _folded(*(own.join(busy, "property_id", "left_semi") for own in (versions, ends)))
+        resent, own_ends = (own.join(busy, "property_id", "left_semi") for own in (versions, ends))
+        folded = _folded(materialize(resent), own_ends)
         versions = versions.join(busy, "property_id", "left_anti").unionByName(folded)
     packed = versions.mapInArrow(lambda batches: map(pack, filter(len, batches)), PACKED_SCHEMA)
     return packed.unionByName(recalled.withColumn("recalled", F.lit(True)), True)
