@@ -19,12 +19,15 @@ COMPARED_DECIMALS = 9
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def timeline(readings: DataFrame, log: DataFrame) -> DataFrame:
+def timeline(readings: DataFrame, log: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """One row per property and ``ds`` that has an actual ``y`` or a row in the prediction log.
 
     ``yhat`` and ``origin`` are those of the last finite prediction, ``n_predictions`` counts the
     finite ones, and ``logged`` tells whether there is any log row. One aggregate over the union
     does the work of two aggregates and a full outer join.
+
+    Given ``n_tasks``, the hours are dealt to that many before they are folded. That is for whole
+    histories, of which a scanning task would otherwise hold every hour that it reads.
     """
     measured = usable(readings).select("property_id", "ds", "seq", "consumption")
     predicted = log.select("property_id", "ds", "seq", "origin", finite("yhat").alias("yhat"))
@@ -32,8 +35,9 @@ def timeline(readings: DataFrame, log: DataFrame) -> DataFrame:
     def last(value, present):
         return F.max_by(value, F.when(F.col(present).isNotNull(), F.col("seq")))
 
+    rows = measured.unionByName(predicted, allowMissingColumns=True)
     return (
-        measured.unionByName(predicted, allowMissingColumns=True)
+        (rows.repartition(n_tasks, "property_id", "ds") if n_tasks else rows)
         .groupBy("property_id", "ds")
         .agg(
             floored(last("consumption", "consumption")).alias("y"),

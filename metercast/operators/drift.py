@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from metercast.functions import clock
 from metercast.functions.numbers import finite
 from metercast.functions.statistics import kolmogorov_p_value
-from metercast.operators.joins import look_up
+from metercast.operators.joins import broadcast_if_small
 from metercast.operators.ordering import running_sums
-from metercast.session import materialize
+from metercast.session import materialize, tasks_for
 
 BASELINE_ROLE = "reference"
 CURRENT_ROLE = "current"
@@ -44,12 +44,14 @@ def _effective_size(n: str, m: str) -> Column:
     return F.try_divide(F.col(n).cast("double") * F.col(m), F.col(n) + F.col(m))
 
 
-def _test_counts(counts: DataFrame, keys: Sequence[str], significance: float) -> DataFrame:
+def _test_counts(
+    counts: DataFrame, keys: Sequence[str], significance: float, n_tasks: int | None = None
+) -> DataFrame:
     """Test each key from the ``n_baseline`` and ``n_current`` of each of its values."""
     sums = {"baseline": F.col("n_baseline"), "current": F.col("n_current")}
     x = F.col("ks_stat") ** 2 * _effective_size("n_reference", "n_current")
     return (
-        running_sums(counts, keys, ["value"], sums)
+        running_sums(counts, keys, ["value"], sums, n_tasks)
         .groupBy(*keys)
         .agg(
             F.max("baseline_total").alias("n_reference"),
@@ -152,16 +154,24 @@ def compare_latest_hours(
     """Test each series' ``value`` in its last ``hours`` against all of its earlier ones.
 
     Times need not be whole hours, so a series may be of any size, and no task sorts all of one.
+    The number of tasks follows the number of rows.
     """
     hourly = materialize(hourly)
-    latest = hourly.groupBy(*keys).agg(F.max("ds").alias("latest"))
+    series = hourly.groupBy(*keys).agg(F.max("ds").alias("latest"), F.count("*").alias("n_rows"))
+    series = broadcast_if_small(series, otherwise="shuffle_hash")
+    n_tasks = tasks_for(hourly.sparkSession, series.agg(F.sum("n_rows")).first()[0] or 0)
     is_current = F.col("ds") > clock.add_hours("latest", -hours)
     counts = (
-        look_up(hourly, latest, keys)
+        hourly.join(series, list(keys))
+        .select(*keys, "value", is_current.alias("is_current"))
+        .repartition(n_tasks, *keys, "value")
         .groupBy(*keys, "value")
-        .agg(F.count_if(~is_current).alias("n_baseline"), F.count_if(is_current).alias("n_current"))
+        .agg(
+            F.count_if(~F.col("is_current")).alias("n_baseline"),
+            F.count_if("is_current").alias("n_current"),
+        )
     )
-    return _test_counts(counts, keys, significance)
+    return _test_counts(counts, keys, significance, n_tasks)
 
 
 def screen_features(samples: DataFrame, features: Sequence[str], n_points: int = 500) -> DataFrame:

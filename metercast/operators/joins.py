@@ -52,10 +52,10 @@ def look_up(
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
+def broadcast_if_small(df: DataFrame, otherwise: str = "merge") -> DataFrame:
     """Materialize a table of a few fixed-width columns, and broadcast it if its count allows."""
     df = materialize(df)
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df.hint("merge")
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df.hint(otherwise)
 
 
 class Ranges:

@@ -19,22 +19,30 @@ from metercast.session import materialize
 _ROW_IN_PARTITION = 2**33 - 1
 
 
-def _cut_into_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _cut_into_slices(
+    df: DataFrame, order: Sequence[ColumnOrName], n_slices: int | None = None
+) -> DataFrame:
     """Number even, consecutive ranges of the sort order, so that a hot key spans many.
 
     Spark samples the range bounds anew in every job; the checkpoint pins them.
     """
-    return materialize(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    ranges = df.repartitionByRange(n_slices, *order) if n_slices else df.repartitionByRange(*order)
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
 def running_sums(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], sums: Mapping[str, Column]
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    sums: Mapping[str, Column],
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add each of ``sums`` as a running sum per key, and as ``<name>_total`` over the whole key.
 
-    Every slice is summed by itself; only one subtotal per slice meets the others.
+    Every slice is summed by itself; only one subtotal per slice meets the others. ``n_tasks``
+    takes the place of the session's number of partitions.
     """
-    sliced = _cut_into_slices(df, [*keys, *order])
+    sliced = _cut_into_slices(df, [*keys, *order], n_tasks)
     per_key = Window.partitionBy(*keys)
     earlier = per_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -52,6 +60,8 @@ def running_sums(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    if n_tasks:
+        sliced = sliced.repartition(n_tasks, "_slice", *keys)
     return sliced.join(offsets, ["_slice", *keys]).select(
         *df.columns,
         *((F.col(f"_{n}_offset") + F.sum(v).over(so_far)).alias(n) for n, v in sums.items()),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from metercast.operators import drift
 from metercast.operators.accuracy import timeline
+from metercast.session import tasks_for
 from metercast.sources.inputs import read_input, read_inputs
 from metercast.sources.schemas import LAB_FEATURES
 
@@ -26,8 +27,9 @@ def weekly_dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each property's consumption and predictions in its latest week against earlier ones."""
     kinds = [F.col("y").alias("target"), F.col("yhat").alias("prediction")]
+    readings, log = read_inputs(spark, data_dir, "meter_readings", "prediction_log")
     values = (
-        timeline(*read_inputs(spark, data_dir, "meter_readings", "prediction_log"))
+        timeline(readings, log, tasks_for(spark, readings.count() + log.count()))
         .unpivot(["property_id", "ds"], kinds, "kind", "value")
         .where(F.col("value").isNotNull())
     )

@@ -1,6 +1,7 @@
 """Spark sessions and the shared folder that holds intermediate results."""
 
 import atexit
+import math
 import re
 import shutil
 import tempfile
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A task can hash and sort this many narrow rows in a few hundred megabytes at most.
+ROWS_PER_TASK = 500_000
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -68,6 +72,12 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks have to share so many rows for their memory not to grow with the input."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side, and raise the first failure once all are done."""
     with ThreadPoolExecutor(len(actions)) as pool:
