@@ -155,6 +155,8 @@ class Arrivals:
         if not history.table.has(token) and not readings.isEmpty():
             start = START_OF_TIME if self.by_arrival else time.first_upload
             if start < time.now:
+                # Numbering stores every column that it is given, and the history needs only some.
+                readings = readings.drop("origin", "ds", "yhat", "day")
                 order, is_renumbered = ["due", "upload_id", "line_no", "seq"], F.col("due") >= start
                 last = max(last_number(history.table, "seq"), AFTER_ALL_INPUT)
                 numbered = number_all(readings.where(is_renumbered), order, "place")
