@@ -65,12 +65,11 @@ _CHANGE_PULL = 1.0
 _HOLIDAY_PULL = 0.5
 
 
-def _fit(design: Design, penalties: Sequence[float]) -> tuple[list[Weights], dict]:
-    """One fit per penalty, and their ``FIT_COLUMNS``: a list with a value for each, or a scalar."""
-    y, fits = design.y, design.fit(penalties)
-    errors = design.daily_errors(fits, DAY_START_HOUR)
+def _described(design: Design, fits: Sequence[Weights], penalties: Sequence[float]) -> dict:
+    """The ``FIT_COLUMNS`` of one fit per penalty: a list with a value for each, or a scalar."""
+    y, errors = design.y, design.daily_errors(fits, DAY_START_HOUR)
     models = [fit.to_model(y.hours[-1] - y.hours[0]) for fit in fits]
-    return fits, {
+    return {
         "n_train": [len(y.hours)] * len(fits),
         "penalty": list(penalties),
         "trained_until": y.hours[-1] * clock.HOUR,
@@ -81,13 +80,19 @@ def _fit(design: Design, penalties: Sequence[float]) -> tuple[list[Weights], dic
 
 
 def _candidates(
-    y: Measure, temp: Measure, holidays: Sequence[int], design: Callable = Design
+    y: Measure,
+    temp: Measure,
+    holidays: Sequence[int],
+    design: Callable = Design,
+    only_best: bool = False,
 ) -> dict:
-    """The ``CANDIDATE_COLUMNS`` of one series."""
+    """The ``CANDIDATE_COLUMNS`` of one series. Only those that are kept go over its history."""
     n_train = max(len(y.hours) - VALID_SIZE - TEST_SIZE, 0)
     if n_train < MIN_TRAIN_SIZE:
         return {"n_train": [n_train]}
-    fits, columns = _fit(design(y.until(y.hours[n_train - 1]), temp, holidays), PENALTIES)
+    rows = design(y.until(y.hours[n_train - 1]), temp, holidays)
+    fits = rows.fit(PENALTIES)
+    columns = {"candidate": list(range(1, len(fits) + 1)), "penalty": list(PENALTIES)}
     for part, n_seen in _HOLDOUTS.items():
         origin = y.hours[n_train + n_seen - 1]
         lags, temps = y.lags(origin), temp.filled(origin + STEPS)
@@ -99,19 +104,20 @@ def _candidates(
             f"{part}_y": [y.exact(origin + STEPS)] * len(fits),
             f"{part}_yhat": [fit.forecast(calendar, lags) for fit in fits],
         }
-    numbers = list(range(1, len(fits) + 1))
-    return columns | {"candidate": numbers, "last_actual": y.hours[-1] * clock.HOUR}
+    if only_best:
+        errors = np.abs(np.subtract(columns["valid_y"], columns["valid_yhat"]))
+        best = np.nansum(errors, axis=1).argmin()
+        columns = {name: [v[best]] if isinstance(v, list) else v for name, v in columns.items()}
+        fits = [fits[best]]
+    columns |= _described(rows, fits, columns["penalty"])
+    return columns | {"last_actual": y.hours[-1] * clock.HOUR}
 
 
 def best_candidate(
     y: Measure, temp: Measure, holidays: Sequence[int], design: Callable = Design
 ) -> dict:
     """The ``CANDIDATE_COLUMNS`` of just the candidate that :func:`mark_chosen` would mark."""
-    columns, best = _candidates(y, temp, holidays, design), 0
-    if "valid_y" in columns:
-        errors = np.abs(np.subtract(columns["valid_y"], columns["valid_yhat"]))
-        best = np.nansum(errors, axis=1).argmin()
-    return {name: [v[best]] if isinstance(v, list) else v for name, v in columns.items()}
+    return _candidates(y, temp, holidays, design, only_best=True)
 
 
 class Retrainer:
@@ -166,7 +172,9 @@ def fit_whole_history(
         days_before = np.maximum(points - y.hours[:, None], 0) / 24
         flags = (np.isin(y.hours // 24, own) for own in holidays.values())
         extra = ExtraTerms(np.column_stack([days_before, *flags]), pulls)
-        (weights,), columns = _fit(Design(y, temp, any_holiday, extra), [penalty])
+        design = Design(y, temp, any_holiday, extra)
+        (weights,) = design.fit([penalty])
+        columns = _described(design, [weights], [penalty])
         own = weights.calendar[len(weights.calendar) - len(pulls) :]
         return columns | {
             "changepoints": [points * clock.HOUR],
