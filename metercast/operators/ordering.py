@@ -69,18 +69,27 @@ def running_sums(
     )
 
 
-def _number_within_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _number_within_slices(
+    df: DataFrame, order: Sequence[ColumnOrName], in_ranges: bool = False
+) -> DataFrame:
     """Like :func:`_cut_into_slices`, with each row's place in its slice as ``_row``, from 0."""
     row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = (df if in_ranges else df.repartitionByRange(*order)).sortWithinPartitions(*order)
     return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_row": row}))
 
 
 def number_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str,
+    in_ranges: bool = False,
 ) -> DataFrame:
-    """Add each row's position within its key, from 1, and the key's size as ``<name>_total``."""
-    numbered = _number_within_slices(df, [*keys, *order])
+    """Add each row's position within its key, from 1, and the key's size as ``<name>_total``.
+
+    Rows that are already partitioned ``in_ranges`` of the keys and the order are not shuffled.
+    """
+    numbered = _number_within_slices(df, [*keys, *order], in_ranges)
     per_key = Window.partitionBy(*keys)
     offsets = broadcast_if_small(
         numbered.groupBy("_slice", *keys)

@@ -22,6 +22,7 @@ from metercast.functions.numbers import (
 )
 from metercast.operators.joins import Ranges
 from metercast.operators.ordering import number_per_key
+from metercast.session import tasks_for
 from metercast.settings import DAY_START_HOUR, READING_FLOOR, TEST_SIZE, VALID_SIZE
 
 
@@ -58,6 +59,17 @@ def during(
     return Ranges(periods, after, "end").prune(readings, "reading_time")
 
 
+def in_time_ranges(readings: DataFrame) -> DataFrame:
+    """Partition the identified readings into even ranges of property and time, of a bounded size.
+
+    The copies of a reading share a range and a hot property spans many, so :func:`clean` and
+    :func:`chronological_split` both do with this one shuffle.
+    """
+    order = ["property_id", "reading_time"]
+    n_ranges = tasks_for(readings.sparkSession, readings.count())
+    return readings.dropna(subset=order).repartitionByRange(n_ranges, *order)
+
+
 def first_arrivals(readings: DataFrame) -> DataFrame:
     """The lowest ``seq`` of each property, time and raw consumption; non-finite counts as null."""
     return (
@@ -112,10 +124,16 @@ def hourly_values(readings: DataFrame, on_conflict: str = "last") -> DataFrame:
 
 
 def chronological_split(
-    cleaned: DataFrame, test_size: int = TEST_SIZE, valid_size: int = VALID_SIZE
+    cleaned: DataFrame,
+    test_size: int = TEST_SIZE,
+    valid_size: int = VALID_SIZE,
+    in_ranges: bool = False,
 ) -> DataFrame:
-    """Number each property's rows in time order and label the last ones ``test`` and ``valid``."""
-    numbered = number_per_key(cleaned, ["property_id"], ["ds", "seq"], "pos")
+    """Number each property's rows in time order and label the last ones ``test`` and ``valid``.
+
+    ``in_ranges`` says that the readings were cleaned :func:`in_time_ranges`.
+    """
+    numbered = number_per_key(cleaned, ["property_id"], ["ds", "seq"], "pos", in_ranges)
     later_rows = F.col("pos_total") - F.col("pos")
     split = (
         F.when(later_rows < test_size, "test")

@@ -55,8 +55,8 @@ def preprocess_readings(
     ``split=valid`` and ``split=test``.
     """
     folder = output_folder(spark, output_dir, "preprocess")
-    cleaned = readings.clean(Workspace(spark, data_dir, folder).readings())
-    split = readings.chronological_split(cleaned)
+    cleaned = readings.clean(readings.in_time_ranges(Workspace(spark, data_dir, folder).readings()))
+    split = readings.chronological_split(cleaned, in_ranges=True)
     writer = split.write.options(**_HEADED_CSV).partitionBy("split")
     folders.publish(spark, folder, "splits", writer.csv)
     return split
