monitor_uploaded_readings: stop rescanning the micro-batch

Symptom: Each micro-batch was scanned about nine times, meter readings included, even by steps that only wanted its files or forecasts.
Evidence: No filter reaches a micro-batch's scans. At sf0.1, loading uploads took three passes over its 1,313,427 rows; the clock, the log and an always empty union branch took one each.
Fix: One pass stores the files, forecasts and notices and observes the last reading's arrival; those steps use that, and the empty branch is gone. All streaming monitors and the retraining loop share this.
Effect: at 1 GB of input CPU 1901 -> 1958 s, shuffle 8.28 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 10.40 -> 6.90 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 8541 -> 7963 s, shuffle 48.75 -> 48.76 GB, spill 0.00 -> 0.00 GB, read 57.30 -> 36.24 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2088 -> 1891 s, shuffle 8.15 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 10.83 -> 6.93 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -10,13 +10,14 @@ import math
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from metercast.functions import clock
 from metercast.functions.numbers import floor_div
 from metercast.operators.ordering import number_all
-from metercast.sources.literals import literal_frame
+from metercast.session import materialize
+from metercast.sources.literals import empty_frame, literal_frame
 from metercast.sources.tables import Table
 from metercast.stores.history import READING_COLUMNS, ReadingHistory
 from metercast.stores.sequences import last_number
@@ -56,6 +57,20 @@ class Slice(NamedTuple):
     log: DataFrame
 
 
+def _without_readings(batch: DataFrame) -> tuple[DataFrame, int | None]:
+    """Store all rows of a batch but its meter readings, and tell when the last of those arrived.
+
+    No filter reaches a micro-batch's scans, so each look at its files, forecasts or notices would
+    otherwise read all its readings too.
+    """
+    telling = "appended_at timestamp_ntz, origin timestamp_ntz, line_no int, folder string"
+    rows = empty_frame(batch.sparkSession, telling).unionByName(batch, True)
+    metered = F.expr("origin IS NULL AND line_no IS NULL AND folder IS NULL AND complete IS NULL")
+    seen, last = Observation(), clock.micros(F.max(F.when(metered, F.col("appended_at"))))
+    others = rows.observe(seen, last.alias("last")).where(~metered).select(*batch.columns)
+    return materialize(others), seen.get["last"]
+
+
 class Arrivals:
     """One stream's reorder buffer and clock, and the history of the readings it has released.
 
@@ -103,21 +118,23 @@ class Arrivals:
         Uploaded files in the batch are loaded first. A repeated batch gives the same slice.
         """
         uploads = UploadStore(self.spark, self.workspace.folder)
+        others, last_arrival = _without_readings(batch)
         if not self.clock.has(token):
             if "csv_text" in batch.columns:
-                uploads.load(batch)
-            moved = literal_frame(self.spark, [self._moved_on(batch, uploads)], self.clock.schema)
-            self.clock.replace(moved, token)
+                uploads.load(others)
+            moved = self._moved_on(others, last_arrival, uploads)
+            self.clock.replace(literal_frame(self.spark, [moved], self.clock.schema), token)
         time, due = self._time(), F.col("due")
         lines = uploads.accepted_after(time.lines_before).where(F.col("seq") <= time.n_lines)
-        arrived = self._with_due(batch, lines).drop("complete")
+        arrived, logged = (self._with_due(own, lines).drop("complete") for own in (batch, others))
         if time.now < END_OF_TIME:
             self.buffer.append(arrived.where(due >= time.now), token)
         week = BY_WEEK[1] * clock.DAY
         held = self.buffer.read(range(time.since // week, time.now // week + 1))
-        rows = arrived.unionByName(held.where(due >= time.since)).where(due < time.now)
+        held = held.where(due >= time.since)
+        rows, log = (own.unionByName(held).where(due < time.now) for own in (arrived, logged))
         readings = self._remember(rows.dropna(subset=["property_id", "reading_time"]), time, token)
-        return Slice(time.since, time.now, readings, rows.dropna(subset="origin"))
+        return Slice(time.since, time.now, readings, log.dropna(subset="origin"))
 
     def _time(self) -> Clock:
         return Clock(*self.clock.read().first()) if self.clock.n_writes() else Clock()
@@ -132,19 +149,20 @@ class Arrivals:
             .select(*nothing.columns, "complete")
         )
 
-    def _moved_on(self, batch: DataFrame, uploads: UploadStore) -> Clock:
+    def _moved_on(self, others: DataFrame, last_arrival: int | None, uploads: UploadStore) -> Clock:
         before, due, is_logged = self._time(), F.col("due"), F.col("origin").isNotNull()
+        last_line = F.max(F.when(~is_logged, due))
         marks = (
-            F.greatest(F.max(F.when(~is_logged, due)), F.lit(before.measured_until)),
+            F.greatest(last_line, F.lit(last_arrival), F.lit(before.measured_until)),
             F.greatest(F.max(F.when(is_logged, due)), F.lit(before.logged_until)),
             F.least(F.min(F.when(F.col("line_no").isNotNull(), due)), F.lit(before.first_upload)),
             F.bool_or("complete"),
         )
-        arrived = self._with_due(batch, uploads.accepted_after(before.n_lines))
+        arrived = self._with_due(others, uploads.accepted_after(before.n_lines))
         measured, logged, first_upload, complete = arrived.agg(*marks).first()
         now = END_OF_TIME if complete else before.now
         if math.isfinite(self.lateness_hours):
-            slowest = min(measured, logged) if "origin" in batch.columns else measured
+            slowest = min(measured, logged) if "origin" in others.columns else measured
             now = max(now, slowest - round(self.lateness_hours * clock.HOUR))
         lines = before.n_lines, uploads.n_accepted()
         return Clock(before.now, now, measured, logged, first_upload, *lines)
@@ -161,6 +179,7 @@ class Arrivals:
                 last = max(last_number(history.table, "seq"), AFTER_ALL_INPUT)
                 numbered = number_all(readings.where(is_renumbered), order, "place")
                 numbered = numbered.withColumn("seq", F.col("place") + last).drop("place")
-                readings = readings.where(~is_renumbered).unionByName(numbered)
+                earlier = readings.where(~is_renumbered)
+                readings = numbered if self.by_arrival else earlier.unionByName(numbered)
             history.append(readings, token)
         return history.table.read_write(token)
