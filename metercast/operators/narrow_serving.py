@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metercast.functions import clock
 from metercast.functions.model import Holidays
-from metercast.operators import serving
+from metercast.operators import joins, serving
 from metercast.operators.days import actual_days
 from metercast.operators.joins import Ranges
 from metercast.operators.serving import QUESTION, ServingTables
@@ -66,10 +66,16 @@ def answer_few(
     gathered = serving.gather(questions, tables).withColumn("lowest", F.lit(None).cast("double"))
     answers = materialize(serving.forecast(gathered, tables.models, holidays))
     fallen = answers.where(F.exists("yhat", lambda value: value.isNull())).select(*QUESTION)
-    if not fallen.count():
+    n_fallen, last = fallen.agg(F.count("*"), F.max(clock.micros("origin"))).first()
+    if not n_fallen:
         return answers
     own = readings_of(fallen) if readings_of else readings
-    history = actual_days(own).join(fallen, "property_id", "left_semi")
+    past = own.where(F.col("reading_time") <= clock.from_micros(last))
+    if n_fallen <= joins.MAX_BROADCAST_ROWS:
+        history = actual_days(past.join(F.broadcast(fallen), "property_id", "left_semi"))
+    else:
+        # A join that shuffles has to wait until a hot property's raw readings have been folded.
+        history = actual_days(past).join(fallen, "property_id", "left_semi")
     floors = serving.with_history(fallen, history).drop("lags")
     floored = F.transform("yhat", lambda value: F.coalesce(value, "lowest"))
     return answers.join(floors, QUESTION, "left").withColumn("yhat", floored)

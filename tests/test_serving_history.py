@@ -2,13 +2,15 @@
 
 import pytest
 
+from metercast.operators import joins, narrow_serving
+from metercast.operators.days import actual_days
 from metercast.plans.ingest import ingest_reading_uploads
 from metercast.sources.literals import literal_frame
 from metercast.stores.history import ReadingHistory
 from metercast.stores.workspace import Workspace
 from metercast.streaming.forecasts import stream_serve_forecasts
 from tests.compare import column
-from tests.tables import add_files, model, outlook, reading, request
+from tests.tables import NAN, add_files, hour, model, outlook, reading, request
 from tests.test_shared_folder import upload
 
 
@@ -74,3 +76,30 @@ def test_a_fallen_forecast_follows_corrections_of_old_hours(spark, data, out, cr
     log = stream_serve_forecasts(spark, data, out)
     assert column(log, "yhat", by="request_id") == [0.25] * 24 + [0.5] * 24 + [0.375] * 24
     assert ReadingHistory(spark, f"{out}/by_property/metered").table.read().count() == 8
+
+
+@pytest.mark.parametrize(("most_broadcast", "folded"), [(100, {1}), (0, {1, 2, None})])
+def test_only_the_past_of_fallen_forecasts_is_folded_again(
+    spark, data, monkeypatch, most_broadcast, folded
+):
+    lookbacks = [reading(at, 1.0, owner) for owner in (1, 2) for at in (-23, 0)]
+    odd = [reading(-90, None), reading(-91, NAN), reading(-9.5, 0.1), reading(-92, 0.1, None)]
+    add_files(
+        data,
+        meter_readings=[*lookbacks, *odd, reading(0, 0.5), reading(0, 0.5), reading(1, 0.1)],
+        forecast_models=[model(1, base_level=-2.0), model(2, property_id=2, base_level=3.0)],
+        temp_outlooks=outlook(0) + outlook(0, 2),
+        forecast_requests=[request(1, 0), request(1, 0), request(2, 0, 2), request(3, 0, None)],
+    )
+    inputs = []
+
+    def noting(readings):
+        inputs.append(readings.toArrow())
+        return actual_days(readings)
+
+    monkeypatch.setattr(narrow_serving, "actual_days", noting)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_broadcast)
+    log = stream_serve_forecasts(spark, data)
+    assert column(log, "yhat", by="request_id") == [0.5] * 24 + [3.0] * 24
+    assert set(column(inputs[-1], "property_id")) == folded
+    assert max(column(inputs[-1], "reading_time")) == hour(0)
