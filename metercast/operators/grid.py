@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from metercast.functions import clock
 from metercast.functions.numbers import floor_div
+from metercast.session import spread
+
+# The longest gap that is imputed by default, in hours.
+MAX_GAP = 30
 
 _STEPS_PER_CHUNK = 4096
 
@@ -38,27 +42,48 @@ def add_missing_steps(
     )
 
 
-def regular_grid(hourly: DataFrame, keys: Sequence[str] = ("property_id",)) -> DataFrame:
-    """One row for every hour ``ds`` from a key's first to its last; added rows hold nulls."""
+def regular_grid(
+    hourly: DataFrame, keys: Sequence[str] = ("property_id",), spread_out: bool = False
+) -> DataFrame:
+    """One row for every hour ``ds`` from a key's first to its last; added rows hold nulls.
+
+    If more work follows in the same tasks, the keys can be ``spread_out`` over all partitions.
+    """
     values = [column for column in hourly.columns if column not in (*keys, "ds")]
     numbered = hourly.withColumn("hour", clock.hour_number("ds"))
+    if spread_out:
+        numbered = spread(numbered, keys)
     return add_missing_steps(numbered, keys, "hour", values).select(
         *keys, clock.from_hour_number(F.col("hour")).alias("ds"), *values
     )
 
 
-def regular_grid_in_blocks(hourly: DataFrame, keys: Sequence[str] = ("property_id",)) -> DataFrame:
+def _overlapping_blocks(hourly: DataFrame, overlap: int) -> DataFrame:
+    """Put each row in its own ``_block``, and in any other at most ``overlap`` hours away."""
+    ends = (floor_div(F.col("_hour") + shift, _STEPS_PER_CHUNK) for shift in (-overlap, overlap))
+    numbered = hourly.withColumn("_hour", clock.hour_number("ds"))
+    return numbered.withColumn("_block", F.explode(F.sequence(*ends))).drop("_hour")
+
+
+def regular_grid_in_blocks(
+    hourly: DataFrame, keys: Sequence[str] = ("property_id",), overlap: int | None = None
+) -> DataFrame:
     """The :func:`regular_grid`, cut into blocks so that many tasks share a gap of centuries.
 
     A blank row marks either side of every cut. Finding the cuts reads the times once more.
+
+    Given an ``overlap``, rows keep their ``_block``, and each block also has its neighbours' values
+    up to that many hours away. :func:`impute` can go on with such blocks without a shuffle.
     """
     block = floor_div(clock.hour_number("ds"), _STEPS_PER_CHUNK)
     bounds = hourly.groupBy(*keys).agg(F.min(block).alias("first"), F.max(block).alias("last"))
     cuts = bounds.where("first < last").selectExpr(*keys, "explode(sequence(first + 1, last)) cut")
     sides = [clock.from_hour_number(F.col("cut") * _STEPS_PER_CHUNK - back) for back in (0, 1)]
     marks = cuts.select(*keys, F.explode(F.array(*sides)).alias("ds"))
-    marked = hourly.unionByName(marks, allowMissingColumns=True).withColumn("_block", block)
-    return regular_grid(marked, [*keys, "_block"]).drop("_block")
+    marked = hourly.unionByName(marks, allowMissingColumns=True)
+    if overlap is None:
+        return regular_grid(marked.withColumn("_block", block), [*keys, "_block"]).drop("_block")
+    return regular_grid(_overlapping_blocks(marked, overlap), [*keys, "_block"], spread_out=True)
 
 
 def fill_with_mean(grid: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -76,7 +101,8 @@ def impute(
     columns: Sequence[str],
     keys: Sequence[str] = ("property_id",),
     max_linear: int = 10,
-    max_rolling: int = 30,
+    max_rolling: int = MAX_GAP,
+    in_blocks: bool = False,
 ) -> DataFrame:
     """Fill the inner gaps of a regular grid, and name the method in ``<column>_source``.
 
@@ -84,31 +110,25 @@ def impute(
     each hour takes the mean of the known values within half that distance. The rest stay null.
 
     Nothing further away than the longest gap that is filled can matter, so a series is handled in
-    blocks that overlap by that much.
+    blocks that overlap by that much. A grid that is ``in_blocks`` already has to come from
+    :func:`regular_grid_in_blocks` with at least that ``overlap``, and is not shuffled again.
     """
-    reach, hour = max(max_linear, max_rolling), F.col("_hour")
-    blocks = F.sequence(*(floor_div(hour + shift, _STEPS_PER_CHUNK) for shift in (-reach, reach)))
-    per_key = Window.partitionBy(*keys, "_block")
-    running = (Window.unboundedPreceding, Window.currentRow)
-    # A frame that runs to the end of the partition costs quadratic time; a reversed sort doesn't.
-    directions = {
-        "left": per_key.orderBy("_hour").rowsBetween(*running),
-        "right": per_key.orderBy(F.desc("_hour")).rowsBetween(*running),
-    }
-    nearby = per_key.orderBy("_hour").rowsBetween(-(max_rolling // 2), max_rolling // 2)
+    blocks = grid if in_blocks else _overlapping_blocks(grid, max(max_linear, max_rolling))
+    by_hour = Window.partitionBy(*keys, "_block").orderBy("_hour")
+    so_far = by_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nearby = by_hour.rowsBetween(-(max_rolling // 2), max_rolling // 2)
     context = {}
     for name in columns:
         context[f"_{name}_mean"] = F.avg(name).over(nearby)
-        known_hour = F.when(F.col(name).isNotNull(), F.col("_hour"))
-        for side, window in directions.items():
-            context[f"_{name}_{side}"] = F.last(name, True).over(window)
-            context[f"_{name}_{side}_hour"] = F.last(known_hour, True).over(window)
+        for suffix, known in (("", f"`{name}`"), ("_hour", f"if(`{name}` IS NULL, NULL, _hour)")):
+            context[f"_{name}_left{suffix}"] = F.expr(f"last({known}) IGNORE NULLS").over(so_far)
+            # This looks ahead in linear time, and without a second, reversed sort.
+            context[f"_{name}_right{suffix}"] = F.expr(f"lead({known}) IGNORE NULLS").over(by_hour)
     sources = {f"{name}_source": _source(name, max_linear, max_rolling) for name in columns}
     return (
-        grid.withColumn("_hour", clock.hour_number("ds"))
-        .withColumn("_block", F.explode(blocks))
+        blocks.withColumn("_hour", clock.hour_number("ds"))
         .withColumns(context)
-        .where(F.col("_block") == floor_div(hour, _STEPS_PER_CHUNK))
+        .where(F.col("_block") == floor_div("_hour", _STEPS_PER_CHUNK))
         .withColumns(sources)
         .withColumns({name: _imputed(name) for name in columns})
         .drop("_hour", "_block", *context)

@@ -44,7 +44,8 @@ def fill_gaps_with_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate the hourly grid's short gaps, smooth over medium ones and leave long ones."""
     hourly = readings.hourly_values(_readings(spark, data_dir)).drop("n_rows")
-    return grid.impute(grid.regular_grid_in_blocks(hourly), _MEASURES)
+    blocks = grid.regular_grid_in_blocks(hourly, overlap=grid.MAX_GAP)
+    return grid.impute(blocks, _MEASURES, in_blocks=True)
 
 
 def lag_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

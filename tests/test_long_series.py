@@ -1,14 +1,15 @@
 """Series that are folded by hour or cut into blocks give the results that their SQL states."""
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
 
-from metercast.operators import monitor
+from metercast.operators import grid, monitor
 from metercast.plans import monitoring, monitoring_sql, series, series_sql
 from metercast.sources.inputs import read_input
 from tests.compare import assert_same_rows, column, run_sql
-from tests.tables import START, add_files, forecast, hour, reading
+from tests.tables import INF, NAN, START, add_files, forecast, hour, reading
 
 # The first hour after the start at which a block of 4,096 hours begins.
 CUT = -((START - datetime(1970, 1, 1)) // timedelta(hours=1)) % 4096
@@ -58,3 +59,33 @@ def test_gaps_across_a_block_boundary_are_imputed_by_their_whole_length(spark, d
     ]
     add_files(data, meter_readings=[*rows, reading(CUT + 9000, 1.0, 0)])
     assert_same_rows(series.impute_gaps(spark, data), run_sql(data, series_sql.IMPUTE_GAPS))
+
+
+def test_gaps_are_imputed_in_the_tasks_that_build_the_grid(spark, awkward):
+    plan = series.impute_gaps(spark, awkward)._jdf.queryExecution().executedPlan().toString()
+    (shuffle,) = [line for line in plan.splitlines() if "Exchange" in line and "_block" in line]
+    assert "REPARTITION_BY_NUM" in shuffle
+    assert "DESC" not in plan
+
+
+def test_whole_blocks_with_odd_readings_are_imputed_like_a_plain_grid(spark, data):
+    rng, hours = random.Random(0), [CUT - 100]
+    while hours[-1] < CUT + 8300:
+        hours.append(hours[-1] + rng.choice([0, 0, 1, 1, 1, 1, 2, 11, 12, 31, 32]))
+
+    def value():
+        return rng.uniform(-1, 9) if rng.random() < 0.8 else rng.choice([None, NAN, INF])
+
+    rows = [reading(at, value(), temp=value()) for at in hours]
+    # These series end or begin within reach of a block that they have no hour in.
+    rows += [reading(CUT - 1, 1.0, 2), reading(CUT, None, 3, None), reading(CUT + 5, None, 3)]
+    rows += [reading(CUT, 1.0, None), reading(CUT + 0.5, 1.0), rows[0] | {"reading_time": None}]
+    add_files(data, meter_readings=rows)
+    expected = run_sql(data, series_sql.IMPUTE_GAPS)
+    assert_same_rows(series.impute_gaps(spark, data), expected)
+    plain = series.hourly_grid(spark, data).drop("n_rows")
+    assert_same_rows(grid.impute(plain, ["y", "temp"]), expected)
+
+
+def test_nothing_is_imputed_without_readings(spark, empty):
+    assert series.impute_gaps(spark, empty).collect() == []
